@@ -1,0 +1,64 @@
+"""Dividing the space of unit vectors into cells, so that near vectors can be shuffled to the same task."""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+MAX_BRANCHES = 512
+_LLOYD_STEPS = 10
+_HOME_BEAM = 4
+_MATRIX_CELLS = 1 << 22
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A residual quantizer (Chen, Guan and Wang, Sensors 2010).
+
+    The centre of a cell is the sum of one row of each codebook. A few small codebooks thus describe any number
+    of cells, and the model stays under a megabyte however large the corpus is.
+    """
+
+    codebooks: tuple[np.ndarray, ...]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_cells: int, max_branches: int = MAX_BRANCHES) -> "Cells":
+        """Learn about ``n_cells`` cells: each codebook is a k-means of what the earlier ones leave unexplained."""
+        n_levels = max(1, math.ceil(math.log(n_cells, max_branches)))
+        n_branches = min(len(sample), math.ceil(n_cells ** (1 / n_levels)))
+        random, residuals, codebooks = np.random.default_rng(0), sample, []
+        for _ in range(n_levels):
+            centres = random.choice(residuals, n_branches, replace=False)
+            for _ in range(_LLOYD_STEPS):
+                nearest = ((centres**2).sum(axis=1) - 2 * residuals @ centres.T).argmin(axis=1)
+                for branch in np.unique(nearest):
+                    centres[branch] = residuals[nearest == branch].mean(axis=0)
+            codebooks.append(centres)
+            residuals = residuals - centres[nearest]
+        return cls(tuple(codebooks))
+
+    @property
+    def count(self) -> int:
+        """The number of cells."""
+        return math.prod(map(len, self.codebooks))
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The one cell that each vector is stored in."""
+        return self.nearest(vectors, _HOME_BEAM)[:, 0]
+
+    def nearest(self, vectors: np.ndarray, n: int) -> np.ndarray:
+        """Up to ``n`` cells for each vector, nearest first."""
+        step = max(1, _MATRIX_CELLS // (n * len(self.codebooks[0])))
+        return np.vstack([self._beam_search(vectors[start : start + step], n) for start in range(0, len(vectors), step)])
+
+    def _beam_search(self, vectors: np.ndarray, width: int) -> np.ndarray:
+        rows = np.arange(len(vectors))[:, None]
+        cells, residuals = np.zeros((len(vectors), 1), np.int64), vectors[:, None, :]
+        for centres in self.codebooks:
+            distances = (residuals**2).sum(axis=2, keepdims=True) - 2 * residuals @ centres.T + (centres**2).sum(axis=1)
+            distances = distances.reshape(len(vectors), -1)
+            best = np.argpartition(distances, min(width, distances.shape[1]) - 1, axis=1)[:, :width]
+            parents, branches = np.divmod(best[rows, distances[rows, best].argsort(axis=1)], len(centres))
+            cells = cells[rows, parents] * len(centres) + branches
+            residuals = residuals[rows, parents] - centres[branches]
+        return cells
