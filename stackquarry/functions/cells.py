@@ -36,9 +36,9 @@ _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]
 _DECIMAL_TEXT = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def missing_to_null(cell: Column) -> Column:
-    """Null for a missing marker. Nothing is trimmed, so a single space is a value."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+def is_missing_sql(column: str) -> str:
+    """The SQL condition that a text column holds a missing marker. A single space is a value."""
+    return f"{column} IN {MISSING_MARKERS}"
 
 
 def has_items(cell: Column) -> Column:

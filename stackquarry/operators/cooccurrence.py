@@ -157,8 +157,7 @@ def _contending_pairs(baskets: DataFrame, by: str, owner: str, k: int) -> DataFr
     """
     owners = baskets.select(by, owner, "items", F.explode("items").alias("item")).groupBy(by, owner)
     owners = owners.agg(F.max_by("items", F.size("items")).alias("certain"), sorted_set("item").alias("possible"))
-    bounds = owners.select(by, F.stack(F.lit(2), F.lit("certain"), "certain", F.lit("possible"), "possible"))
-    counts = pair_counts(bounds.toDF(by, "bound", "items"), [by, "bound"])
+    counts = pair_counts(owners.unpivot(by, ["certain", "possible"], "bound", "items"), [by, "bound"])
     counts = checkpoint(counts.where(F.col("item_a") < F.col("item_b")))
     best = top_per_group(counts.where(F.col("bound") == "certain"), [by], [F.desc("n")], k)
     hurdles = best.where(F.col("rank") == k).select(by, F.col("n").alias("hurdle"))

@@ -18,7 +18,10 @@ _CALL = r"(?<!\w)(\w++)\.(?:New)?+(\w++)\("
 _STRING = r"""(?:"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)*+'|`[^`]*+`)"""
 _LONG_STRING = r'''(?s:""".*?"""|\'\'\'.*?\'\'\')'''
 _COMMENTS = {"python": r"#[^\n]*+", "other": r"//[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"}
-_ASSIGNED = r"(?<!\w)(\w++)(?:[ \t]*+:[ \t]*+[\w.]++)?+[ \t]*+:?=\s*+(?:new\s++)?+(?:\w++\.(?=\w++\.))*+"
+# A variable, then a type annotation or Go's error result, the assignment, and whatever precedes the module.
+_ASSIGNED = (
+    r"(?<!\w)(\w++)(?:[ \t]*+:[ \t]*+[\w.]++|,[ \t]*+(?:err|_)\b)?+[ \t]*+:?=\s*+(?:new\s++)?+(?:\w++\.(?=\w++\.))*+"
+)
 _DEPENDS_ON = r"""(?i)(?<!\w)depends_?on["']?\s*+(?:[:=][^\[({\n]*+)?+[\[({]([^\])}]*+)"""
 _LITERAL = rf"(?:{_STRING}|-?\d[\d.]*+|(?i:true|false)(?!\w))"
 _SETTING = rf"""(?:\.with\(\s*+["'](\w++)["']\s*+,|(?<![\w.])["']?(\w++)["']?\s*+[:=])\s*+({_LITERAL})"""

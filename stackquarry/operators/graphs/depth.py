@@ -69,22 +69,26 @@ def _shorten(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         # Every node still waits for another one, so all of them lead into cycles.
         return nodes.select("program", "name", depth), None
 
-    passable = nodes.where(F.col("n_open") <= 1).withColumnRenamed("name", "target")
-    followed = skew_join(links.where(is_open), passable, ["program", "target"], "left")
+    # Jumps come first, because one may land on a settled node, and those are about to leave.
+    jumped = _pass_through(links.where(is_open), nodes.where(F.col("n_open") == 1))
+    waiting = nodes.where(~is_settled).select("program", "name", "known_depth").toDF("program", "source", "length")
+    remaining = _longest_links(union_all([_pass_through(jumped, nodes.where(is_settled)), waiting]))
+    return nodes.where(is_settled).select("program", "name", depth), checkpoint(remaining)
+
 
-    def extended(by: str) -> Column:
-        return F.least(F.col("length") + F.col(by), F.lit(_LONGEST_WALK)).alias("length")
+def _pass_through(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Replace each link to one of ``nodes``, which have at most one open link, by the links that go on from there."""
+
+    def onward(target: Column, length: str) -> Column:
+        total = F.least(F.col("length") + F.col(length), F.lit(_LONGEST_WALK))
+        return F.struct(target.alias("target"), total.alias("length"))
 
-    no_target = F.lit(None).cast("string").alias("target")
     replacements = F.array(
-        F.when(F.col("n_open").isNull(), F.struct("target", "length")),
-        F.when(F.col("n_open") <= 1, F.struct(no_target, extended("known_depth"))),
-        F.when(F.col("n_open") == 1, F.struct(F.col("next_target").alias("target"), extended("next_length"))),
+        F.when(F.col("n_open").isNull(), F.struct("target", "length")).otherwise(onward(F.lit(None), "known_depth")),
+        F.when(F.col("n_open") == 1, onward(F.col("next_target"), "next_length")),
     )
-    shortened = followed.select("program", "source", F.inline(F.array_compact(replacements)))
-    waiting = nodes.where(~is_settled).select("program", "name", "known_depth").toDF("program", "source", "length")
-    remaining = checkpoint(_longest_links(union_all([shortened, waiting])))
-    return nodes.where(is_settled).select("program", "name", depth), remaining
+    followed = skew_join(links, nodes.withColumnRenamed("name", "target"), ["program", "target"], "left")
+    return followed.select("program", "source", F.inline(F.array_compact(replacements)))
 
 
 def _solve_batch(links: pa.Table) -> pa.Table:

@@ -65,5 +65,6 @@ def _assign(rows: DataFrame, k: int, unit_length: bool) -> DataFrame:
     vectors = item_hasher(HASHED_SIZE, "ones" if unit_length else "features").transform(rows)
     if unit_length:
         vectors = Normalizer(inputCol="ones", outputCol="features").transform(vectors)
-    means = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=0.01, predictionCol="cluster")
+    # The block solver fails when there are fewer different vectors than clusters.
+    means = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=0.01, solver="row", predictionCol="cluster")
     return means.fit(vectors).transform(vectors)

@@ -10,17 +10,23 @@ from stackquarry.functions.arrays import bind, literal
 from stackquarry.operators.ranking import sort_result
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _column(name: str) -> Column:
-    return F.col(f"`{name}`")
+    return F.col(_quoted(name))
 
 
 def null_missing(table: DataFrame) -> DataFrame:
     """Turn missing markers in text columns, and NaN in floating-point ones, into null."""
-    cleaned = {name: cells.missing_to_null(_column(name)) for name, kind in table.dtypes if kind == "string"}
-    for name, kind in table.dtypes:
-        if kind in ("float", "double"):
-            cleaned[name] = F.when(~F.isnan(_column(name)), _column(name))
-    return table.withColumns(cleaned)
+    # Every catalog query starts here, and SQL text reaches the JVM in one call instead of one per marker.
+    conditions = {"string": cells.is_missing_sql, "float": "isnan({})".format, "double": "isnan({})".format}
+
+    def cleaned(column: str, kind: str) -> str:
+        return f"if({conditions[kind](column)}, NULL, {column}) AS {column}" if kind in conditions else column
+
+    return table.selectExpr(*(cleaned(_quoted(name), kind) for name, kind in table.dtypes))
 
 
 def table_shape(table: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def contrastive_edit_model(
     """
     edits = complete_edits(read_table(spark, data_dir, "template_edits")).where(F.col("request").isNotNull())
     pairs = checkpoint(_describe_pairs(_candidate_pairs(checkpoint(_describe_edits(spread(edits))), n_decoys)))
-    numbers = [*_COMPARED_PARTS, "names", "alignment"]
+    numbers = [*(f"in_{part}" for part in _COMPARED_PARTS), "names", "alignment"]
     model = fit_classifier(pairs, "is_right", numbers, regularization=1e-4)
 
     decoy_score = F.when(~F.col("is_right"), F.col("score"))
@@ -98,9 +98,9 @@ def _candidate_pairs(edits: DataFrame, n_decoys: int) -> DataFrame:
 def _describe_pairs(pairs: DataFrame) -> DataFrame:
     """How much of the request recurs in each part of the edit, and each word crossed with the kind of change."""
     names = F.filter("terms", lambda term: term.contains("_"))
-    features = {part: F.log1p(F.size(F.array_intersect("terms", part))) for part in _COMPARED_PARTS} | {
+    features = {f"in_{part}": F.log1p(F.size(F.array_intersect("terms", part))) for part in _COMPARED_PARTS} | {
         "names": F.size(F.array_intersect(names, "context")) / F.greatest(F.size(names), F.lit(1)),
         "alignment": F.coalesce(cosine(F.col("request_embedding"), F.col("expected_embedding")), F.lit(0.0)),
         "items": F.transform("terms", lambda term: F.concat_ws(":", change_kind(), term)),
     }
-    return pairs.withColumns(features).drop("terms", "request_embedding", "expected_embedding")
+    return pairs.withColumns(features).drop(*_COMPARED_PARTS, "terms", "request_embedding", "expected_embedding")

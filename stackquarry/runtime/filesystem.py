@@ -20,10 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of one file in bytes."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, as opposed to a folder or nothing, at ``path``."""
     filesystem, location = _locate(spark, path)
-    return filesystem.getFileStatus(location).getLen()
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
 }
 
 
+def single_machine_settings(cores: int) -> dict[str, str]:
+    """Settings for small data on one machine, where starting tasks costs more than running them."""
+    return {"spark.sql.shuffle.partitions": str(cores)}
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the default settings, overridden by ``settings``.
 

@@ -1,14 +1,7 @@
 """Size checks in front of everything that leaves the executors or changes a scan's parallelism."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, Row
 
-from stackquarry.runtime.filesystem import file_size
-
-# The usual size of a Parquet row group, which is the least that one scan task reads.
-ROW_GROUP_BYTES = 128 << 20
-
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is small by nature, such as a rule set. More than ``limit`` rows is an error."""
@@ -21,12 +14,7 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to do so itself, ahead of costly per-row work.
 
-    A scan with enough files or bytes is returned as it is, so large inputs are never shuffled for this.
+    A scan that already has a task for every core is returned as it is, so large inputs are never shuffled for this.
     """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if not 0 < len(files) < cores:
-        return scan
-    n_bytes = sum(file_size(spark, unquote(file)) for file in files)
-    return scan.repartition(cores) if n_bytes < cores * ROW_GROUP_BYTES // 2 else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 
 from stackquarry.functions import cells
 from stackquarry.operators.profile import infer_column_types, null_missing
+from stackquarry.runtime.filesystem import is_file, read_start
 from stackquarry.sources.schemas import Columns, ddl
 
 _DIALECT = {
@@ -19,6 +20,7 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -43,9 +45,16 @@ def read_cells(spark: SparkSession, path: str | list[str], columns: Columns | No
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False)
     if columns is not None:
         reader = reader.schema(ddl(dict.fromkeys(columns, "string")))
+    if isinstance(path, str) and _ends_lines_with_crlf(spark, path):
+        # Left to detect this itself, Spark would also turn each CRLF inside a cell into a line feed.
+        reader = reader.option("lineSep", "\r\n")
     return reader.csv(path)
 
 
+def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
+    return path.endswith(".csv") and is_file(spark, path) and read_start(spark, path).split(b"\n")[0].endswith(b"\r")
+
+
 def decoded_columns(columns: Columns) -> dict[str, Column]:
     """For each text column, the expression that gives its declared type, or null if it is unreadable."""
     return {name: _DECODERS[kind](F.col(f"`{name}`")) for name, kind in columns.items()}

@@ -2,15 +2,38 @@
 
 import datetime
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from stackquarry.sources.schemas import TABLES
 
 
+def results_ahead(
+    request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, Callable[..., DataFrame]]
+) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
+    """Run the query ``name`` on the data ``folder`` of each selected test of a module, a few at a time.
+
+    On tables this small a single query leaves most cores idle.
+    """
+
+    def compute(name: str, data_dir: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node and "folder" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(compute, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement with the tables of a data folder as views."""
     with duckdb.connect() as connection:
@@ -22,9 +45,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows, in any order and with floats equal to nine digits."""
-    found = actual.toArrow()
     assert _columns(found) == _columns(expected)
     assert found.num_rows == expected.num_rows
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected), strict=True):
