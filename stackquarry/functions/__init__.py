@@ -1 +1 @@
-"""Column expressions. Everything here is lazy and runs inside the JVM."""
+"""Column expressions. They run inside the JVM, but for the two Arrow functions in ``matching``."""

@@ -1,10 +1,8 @@
-"""Tokens, lines and edit distances of whole texts."""
+"""Tokens and lines of whole texts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stackquarry.functions.arrays import bind, literal
-
 ASCII_SPACE = " \t\n\x0b\f\r"
 
 # Only a line feed ends a line, so a carriage return is white space like any other.
@@ -39,29 +37,3 @@ def count_comment_lines(code: Column | str) -> Column:
 def distinct_lines(text: Column | str) -> Column:
     """The different non-blank lines of a text, trimmed."""
     return F.array_remove(F.array_distinct(F.transform(F.split(text, "\n"), trim_space)), "")
-
-
-def edit_distance(before: Column, after: Column, limit: int) -> Column:
-    """The Levenshtein distance in code points; null if it exceeds ``limit``.
-
-    What both texts start or end with cannot change the distance. Skipping it first means that a local edit
-    costs in proportion to the edit, not to the text. Reversing both texts does not change the distance either.
-    """
-    texts = F.array(before, after)
-    middles = bind(bind(texts, _reversed_remainders), _reversed_remainders)
-    distance = bind(middles, lambda pair: F.levenshtein(pair[0], pair[1], limit))
-    return bind(distance, lambda found: F.when(found >= 0, found))
-
-
-def _reversed_remainders(pair: Column) -> Column:
-    """Both texts backwards, without the start they share, which a binary search finds."""
-
-    def extend(shared: Column, step: Column) -> Column:
-        fits = step <= F.least(F.octet_length(pair[0]), F.octet_length(pair[1])) - shared
-        agrees = F.substr(pair[0], shared + 1, step) == F.substr(pair[1], shared + 1, step)
-        return F.when(fits & agrees, shared + step).otherwise(shared)
-
-    steps = literal([1 << bit for bit in reversed(range(31))], "array<int>")
-    return F.aggregate(
-        steps, F.lit(0), extend, lambda shared: F.transform(pair, lambda text: F.reverse(F.substr(text, shared + 1)))
-    )

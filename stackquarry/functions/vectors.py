@@ -23,4 +23,6 @@ def is_usable(vector: Column, size: int = EMBEDDING_SIZE) -> Column:
 
 def cosine(a: Column, b: Column, size: int = EMBEDDING_SIZE) -> Column:
     """The cosine of two vectors; null unless both are usable."""
-    return F.when(is_usable(a, size) & is_usable(b, size), dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b))))
+    # A null, infinite or missing element, or a length of zero, each leave the quotient null or NaN.
+    quotient = F.try_divide(dot(a, b), F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
+    return F.when((F.size(a) == size) & (F.size(b) == size), F.nanvl(quotient, F.lit(None)))

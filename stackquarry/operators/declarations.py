@@ -73,8 +73,8 @@ def code_declarations(code: DataFrame) -> DataFrame:
         F.regexp_replace(content, f"{_LONG_STRING}|({_STRING})|{_COMMENTS['python']}", "$1"),
     ).otherwise(F.regexp_replace(content, f"({_STRING})|{_COMMENTS['other']}", "$1"))
     # Strings are skipped whole. Only the head of a call is consumed, so calls among its arguments are found too.
-    head = f"(?:{_ASSIGNED})?{_CALL}"
-    calls = F.array_remove(_matches(bare, f"{_STRING}|(?=({head}{_arguments()})){head}", 1), "")
+    declaration = f"(?:{_ASSIGNED})?{_CALL}{_arguments()}"
+    calls = F.array_remove(_matches(bare, rf"""(?=["'`]){_STRING}|(?<!\w)(?=({declaration}))[^(]++""", 1), "")
     found = code.select("path", "repository", "language", F.explode(calls).alias("call"))
     found = found.withColumn("arguments", F.substr("call", F.instr("call", "(") + 1))
 

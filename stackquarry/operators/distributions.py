@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stackquarry.functions.numbers import clip_upper
 from stackquarry.operators.frequencies import group_sizes, match_share
 from stackquarry.operators.joins import skew_join
+from stackquarry.operators.ranking import in_order
 
 SKETCH_ACCURACY = 100_000
 
@@ -101,6 +102,6 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     index = F.when(value < edge(guess), guess - 1).when(value >= edge(guess + 1), guess + 1).otherwise(guess)
     hits = values.select(F.least(index, F.lit(bins - 1)).alias("bin"), F.lit(1).alias("n"))
     every_bin = rows.sparkSession.range(bins, numPartitions=1).select(F.col("id").alias("bin"), F.lit(0).alias("n"))
-    counts = hits.unionByName(every_bin).groupBy("bin").agg(F.sum("n").alias("n"))
+    counts = in_order(hits.unionByName(every_bin).groupBy("bin").agg(F.sum("n").alias("n")), "bin")
     number = F.col("bin")
-    return counts.select(number.cast("int"), edge(number).alias("lo"), edge(number + 1).alias("hi"), "n").orderBy("bin")
+    return counts.select(number.cast("int"), edge(number).alias("lo"), edge(number + 1).alias("hi"), "n")

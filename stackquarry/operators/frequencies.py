@@ -2,11 +2,12 @@
 
 import operator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackquarry.functions.numbers import compare_mask, percent
 from stackquarry.functions.periods import quarter_name, quarter_start
+from stackquarry.operators.ranking import in_order
 
 
 def group_sizes(rows: DataFrame, *keys: str) -> DataFrame:
@@ -22,8 +23,9 @@ def value_counts(rows: DataFrame, key: str) -> DataFrame:
 
 
 def value_shares(rows: DataFrame, key: str) -> DataFrame:
-    """Frequencies with ``pct``, their share of all rows, including those without a value."""
-    return value_counts(rows, key).withColumn("pct", percent("n", rows.agg(F.count("*")).scalar()))
+    """The frequencies of a category with ``pct``, their share of all rows, including those without a value."""
+    counts = in_order(rows.groupBy(key).agg(F.count("*").alias("n")), F.desc("n"), key)
+    return counts.withColumn("pct", percent("n", F.sum("n").over(Window.partitionBy()))).where(F.col(key).isNotNull())
 
 
 def flag_rate(rows: DataFrame, key: str, flag: Column, digits: int | None = None) -> DataFrame:
@@ -51,7 +53,7 @@ def period_counts(rows: DataFrame, instant: Column) -> DataFrame:
     # Rows without a time are dropped after counting, where a filter does not parse each time once more.
     counts = rows.select(quarter_start(instant).alias("period_start")).groupBy("period_start")
     quarters = counts.agg(F.count("period_start").alias("n")).where(F.col("n") > 0)
-    return quarters.select(quarter_name("period_start").alias("period"), "period_start", "n").orderBy("period_start")
+    return in_order(quarters, "period_start").select(quarter_name("period_start").alias("period"), "period_start", "n")
 
 
 def item_frequencies(rows: DataFrame, items: Column) -> DataFrame:

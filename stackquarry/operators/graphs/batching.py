@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackquarry.operators.graphs.structure import referenced_names
@@ -22,17 +22,17 @@ _MAX_BROADCAST_PROGRAMS = 50_000
 
 
 class NumberedLinks(NamedTuple):
-    """Links between nodes that are numbered in the order of program and name. A missing target is -1."""
+    """One link of each of the ``nodes``, by program and name, and all links as positions there. No target is -1."""
 
-    programs: pa.ChunkedArray
-    names: pa.ChunkedArray
+    nodes: pa.Table
     sources: np.ndarray
     targets: np.ndarray
 
 
-def resource_links(resources: DataFrame) -> DataFrame:
-    """The links of a resource table. They may repeat and may name unknown targets."""
-    return resources.select("program", F.col("name").alias("source"), F.explode_outer(referenced_names()).alias("target"))
+def resource_links(resources: DataFrame, *attributes: Column) -> DataFrame:
+    """The links of a resource table, with ``attributes`` of their source. They may repeat or have unknown targets."""
+    targets = F.explode_outer(referenced_names()).alias("target")
+    return resources.select("program", F.col("name").alias("source"), targets, *attributes)
 
 
 def known_edges(links: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def solve_small_graphs(
         small, large = (skew_join(links, programs, "program", how) for how in ("left_anti", "left_semi"))
     n_batches = max(links.sparkSession.sparkContext.defaultParallelism, (n_links or 0) // links_per_task)
     batches = small.withColumn("batch", F.pmod(F.xxhash64("program"), F.lit(n_batches))).groupBy("batch")
-    return batches.applyInArrow(solve, schema), large
+    return batches.applyInArrow(lambda batch: solve(batch), schema), large
 
 
 def number_links(links: pa.Table) -> NumberedLinks:
@@ -71,4 +71,4 @@ def number_links(links: pa.Table) -> NumberedLinks:
     nodes, first_rows, sources = np.unique(keys[:n_links], return_index=True, return_inverse=True)
     closest = np.minimum(np.searchsorted(nodes, keys[n_links:]), len(nodes) - 1)
     targets = np.where(nodes[closest] == keys[n_links:], closest, -1)
-    return NumberedLinks(links["program"].take(first_rows), links["source"].take(first_rows), sources, targets)
+    return NumberedLinks(links.take(first_rows), sources, targets)

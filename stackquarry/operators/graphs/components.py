@@ -69,16 +69,16 @@ def _solve_batch(links: pa.Table) -> pa.Table:
     graph = number_links(links)
     known = graph.targets >= 0
     sources, targets = graph.sources[known], graph.targets[known]
-    roots = np.arange(len(graph.names))
+    roots = np.arange(graph.nodes.num_rows)
     while not np.array_equal(left := roots[sources], right := roots[targets]):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(roots, grandparents := roots[roots]):
             roots = grandparents
     return pa.table(
         {
-            "program": graph.programs,
-            "name": graph.names,
-            "component": graph.names.take(roots),
+            "program": graph.nodes["program"],
+            "name": graph.nodes["source"],
+            "component": graph.nodes["source"].take(roots),
             "component_size": np.bincount(roots)[roots],
         }
     )

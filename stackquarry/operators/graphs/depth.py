@@ -94,7 +94,7 @@ def _pass_through(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _solve_batch(links: pa.Table) -> pa.Table:
     """Settle nodes level by level from the ends of the paths. Those that never settle wait for a cycle."""
     graph = number_links(links)
-    n_nodes, lengths = len(graph.names), links["length"].to_numpy()
+    n_nodes, lengths = graph.nodes.num_rows, links["length"].to_numpy()
     ended = links["target"].is_null().to_numpy()
     depths = np.zeros(n_nodes, np.int64)
     np.maximum.at(depths, graph.sources[ended], lengths[ended])
@@ -112,4 +112,4 @@ def _solve_batch(links: pa.Table) -> pa.Table:
         np.subtract.at(n_waiting, sources, 1)
         settled = np.unique(sources[n_waiting[sources] == 0])
     depth = pa.array(depths.astype(np.int32), mask=n_waiting > 0)
-    return pa.table({"program": graph.programs, "name": graph.names, "depth": depth})
+    return pa.table({"program": graph.nodes["program"], "name": graph.nodes["source"], "depth": depth})

@@ -1,48 +1,102 @@
-"""Weisfeiler-Lehman labels (Shervashidze et al., JMLR 2011), which describe a node by its surroundings alone.
+"""Weisfeiler-Lehman signatures (Shervashidze et al., JMLR 2011), which describe a graph by its types and shape.
 
-The usual method sorts and hashes each node's list of neighbours. Here a multiset is the sum of its members'
-128-bit hashes instead. Sums can be merged in any order, so neither a hub nor a huge program is ever gathered.
+In each step a node's label takes in the multisets of its targets' and its sources' labels. The usual method
+sorts and hashes each list of neighbours. Here a multiset is the sum of its members' 128-bit hashes instead. Sums
+can be merged in any order, so neither a hub nor a huge program is ever gathered.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.operators.graphs.structure import resolve_references
-from stackquarry.operators.joins import skew_join
+from stackquarry.operators.graphs.batching import (
+    LINKS_PER_TASK,
+    known_edges,
+    number_links,
+    resource_links,
+    solve_small_graphs,
+)
+from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.runtime.workspace import checkpoint
 
+_SCHEMA = "program string, signature string, n_labels bigint"
 _HALVES = ("high", "low")
+# The increment and the two multipliers of the SplitMix64 generator.
+_SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
 
+def program_signatures(resources: DataFrame, steps: int, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Per ``program``: a ``signature`` of its nodes' final labels, and the ``n_labels`` different ones.
 
-def _hash(*parts: Column | str) -> Column:
-    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in _HALVES))
+    A node's first label is its ``shared_type``, which may be null.
+    """
+    solve = partial(_sign_batch, steps)
+    links = resource_links(resources, F.xxhash64("shared_type").alias("kind"))
+    signed, large = solve_small_graphs(links, solve, _SCHEMA, links_per_task)
+    if large is None:
+        return signed
+    # Tasks and the cluster hash differently. Without repeats and unknown targets, programs that are alike have
+    # the same number of links, and so go the same way.
+    links = checkpoint(union_all([known_edges(large), large.drop("target")]).distinct())
+    shrunk, large = solve_small_graphs(links, solve, _SCHEMA, links_per_task)
+    return union_all([signed, shrunk] if large is None else [signed, shrunk, _sign_across_cluster(large, steps)])
 
 
-def _multiset(*parts: Column | str) -> Column:
+def _multiset(*parts: str) -> Column:
     """Aggregate: a value that is equal for groups with the same rows, in any order."""
     return F.array(*(F.sum(F.xxhash64(F.lit(half), *parts).cast("decimal(20,0)")) for half in _HALVES))
 
 
-def refine_labels(nodes: DataFrame, steps: int) -> DataFrame:
-    """The ``label`` of each typed node after taking in, ``steps`` times, the labels of its targets and sources."""
-    edges = resolve_references(nodes)
-    views = F.stack(F.lit(2), "source", "target", F.lit("target"), "target", "source", F.lit("source"))
-    # A node is also its own neighbour, so each step reads the labels once and keeps nodes without edges.
-    neighbours = checkpoint(
-        edges.select("program", views.alias("name", "neighbour", "role")).unionByName(
-            nodes.select("program", "name", F.col("name").alias("neighbour"), F.lit("self").alias("role"))
-        )
-    )
-    labels = nodes.select("program", "name", _hash("shared_type").alias("label"))
+def _sign_across_cluster(links: DataFrame, steps: int) -> DataFrame:
+    # A node's link without a target makes it its own neighbour, so each step reads the labels only once.
+    role = F.when(F.col("target").isNull(), "self").otherwise("target")
+    views = F.stack(F.lit(2), "source", F.coalesce("target", "source"), role, "target", "source", F.lit("source"))
+    neighbours = links.select("program", views.alias("name", "neighbour", "role")).dropna()
+    nodes = links.where(F.col("target").isNull())
+    labels = nodes.select("program", "source", "kind", "kind").toDF("program", "name", *_HALVES)
     for _ in range(steps):
         seen = skew_join(neighbours, labels.withColumnRenamed("name", "neighbour"), ["program", "neighbour"])
-        labels = seen.groupBy("program", "name").agg(_hash(_multiset("role", "label")).alias("label"))
-    return labels
+        sums = seen.groupBy("program", "name").agg(_multiset("role", *_HALVES).alias("sums"))
+        labels = sums.select("program", "name", *(F.xxhash64(F.lit(half), "sums").alias(half) for half in _HALVES))
+    counts = labels.groupBy("program", *_HALVES).count()
+    return counts.groupBy("program").agg(
+        F.md5(_multiset(*_HALVES, "count").cast("string")).alias("signature"), F.count("*").alias("n_labels")
+    )
 
 
-def program_signatures(nodes: DataFrame, steps: int) -> DataFrame:
-    """Per ``program``: a ``signature`` of the multiset of its refined labels, and ``n_labels`` different ones."""
-    counts = refine_labels(nodes, steps).groupBy("program", "label").count()
-    return counts.groupBy("program").agg(
-        F.md5(_multiset("label", "count").cast("string")).alias("signature"), F.count("*").alias("n_labels")
+def _scramble(labels: np.ndarray, salt: int) -> np.ndarray:
+    """Hash both halves of each label, differently for each half and each salt."""
+    mixed = labels + _SPLITMIX[0] * np.array([2 * salt + 1, 2 * salt + 2], np.uint64)
+    mixed = (mixed ^ mixed >> 30) * _SPLITMIX[1]
+    mixed = (mixed ^ mixed >> 27) * _SPLITMIX[2]
+    return mixed ^ mixed >> 31
+
+
+def _sign_batch(steps: int, links: pa.Table) -> pa.Table:
+    graph = number_links(links)
+    n_nodes, known = graph.nodes.num_rows, graph.targets >= 0
+    sources, targets = np.divmod(np.unique(graph.sources[known] * n_nodes + graph.targets[known]), n_nodes)
+    labels = _scramble(graph.nodes["kind"].to_numpy().astype(np.uint64)[:, None], 0)
+    for _ in range(steps):
+        sums = _scramble(labels, 1)
+        np.add.at(sums, sources, _scramble(labels, 2)[targets])
+        np.add.at(sums, targets, _scramble(labels, 3)[sources])
+        labels = _scramble(sums, 0)
+
+    programs = graph.nodes["program"].unique()
+    owners = pc.index_in(graph.nodes["program"], programs).to_numpy()
+    totals = np.zeros((len(programs), 2), np.uint64)
+    np.add.at(totals, owners, labels)
+    labelled = pa.table({"owner": owners, "high": labels[:, 0], "low": labels[:, 1]})
+    different = labelled.group_by(labelled.column_names, use_threads=False).aggregate([])
+    return pa.table(
+        {
+            "program": programs,
+            "signature": [f"{high:016x}{low:016x}" for high, low in totals.tolist()],
+            "n_labels": np.bincount(different["owner"].to_numpy()),
+        }
     )

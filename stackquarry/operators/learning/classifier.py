@@ -1,14 +1,11 @@
 """Logistic regression over sets of items, fitted on some rows and judged on the others."""
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackquarry.functions.arrays import literal
 from stackquarry.operators.learning.features import item_hasher
 
 HASHED_SIZE = 1 << 13
@@ -17,29 +14,28 @@ MAX_ITERATIONS = 20
 SCORE_LEVELS = 100_000
 
 
-def fit_classifier(
-    rows: DataFrame, label: str, numbers: Sequence[str] = (), regularization: float = 0.003
-) -> PipelineModel | None:
-    """Learn the boolean ``label`` from ``items`` and the ``numbers`` of the rows that are not ``held_out``.
-
-    Returns ``None`` if there is no row to learn from.
-    """
-    training = rows.where(~F.col("held_out")).select("items", *numbers, F.col(label).cast("double").alias("label"))
+def fit_classifier(rows: DataFrame, label: str, regularization: float = 0.003) -> PipelineModel | None:
+    """Learn the boolean ``label`` from the ``items`` of the rows that are not ``held_out``; ``None`` without any."""
+    training = rows.where(~F.col("held_out")).select("items", F.col(label).cast("double").alias("label"))
     if training.isEmpty():
         return None
-    stages = [item_hasher(HASHED_SIZE, "hashed" if numbers else "features")]
-    if numbers:
-        stages.append(VectorAssembler(inputCols=["hashed", *numbers], outputCol="features"))
     # Unstandardised, the penalty holds back rare items most, about which least is known.
     regression = LogisticRegression(regParam=regularization, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
-    return Pipeline(stages=[*stages, regression]).fit(training)
+    return Pipeline(stages=[item_hasher(HASHED_SIZE), regression]).fit(training)
 
 
 def with_scores(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``score``, the modelled chance that the label holds; one half without a model."""
     if model is None:
         return rows.withColumn("score", F.lit(0.5))
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    # A freshly fitted regression sends its whole session to the tasks, which fails once the session has used an
+    # Observation. Its weights alone are enough.
+    hasher, regression = model.stages
+    weights = literal(regression.coefficients.toArray().tolist(), "array<double>")
+    log_odds = F.aggregate(
+        F.unwrap_udt("features")["indices"], F.lit(regression.intercept), lambda total, index: total + F.get(weights, index)
+    )
+    return hasher.transform(rows).select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
 def held_out_quality(scored: DataFrame, label: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Preparing sets of items for MLlib."""
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stackquarry.runtime.workspace import checkpoint
 
@@ -13,6 +14,11 @@ def item_hasher(size: int, output: str = "features") -> HashingTF:
     return HashingTF(inputCol="items", outputCol=output, numFeatures=size, binary=True)
 
 
+def level_items(name: str, level: Column) -> Column:
+    """A small count as the items ``name>=0`` up to ``name>=level``, from which a linear model can learn any curve."""
+    return F.transform(F.sequence(F.lit(0), level.cast("int")), lambda step: F.concat(F.lit(f"{name}>="), step.cast("string")))
+
+
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     """Checkpoint the rows in an order that only their unique ``key`` decides, so that seeded draws repeat."""
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

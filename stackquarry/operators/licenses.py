@@ -36,10 +36,7 @@ def _verdicts(content: Column, rules: RuleBook) -> Column:
     def verdict(label: Column, allowed: Column) -> Column:
         return F.struct(label.alias("label"), allowed.alias("allowed"))
 
-    def recognised(text: Column) -> Column:
-        matching = F.filter(rules.rules("license"), lambda rule: F.forall(rule.terms, lambda term: text.contains(term)))
-        return F.transform(matching, lambda rule: verdict(rule.label, rule.allowed.eqNullSafe(True)))
-
+    matching = rules.matching_text("license", F.regexp_replace(F.lower(content), r"\s+", " "))
+    recognised = F.transform(matching, lambda rule: verdict(rule.label, rule.allowed.eqNullSafe(True)))
     unknown = F.array(verdict(F.lit(UNKNOWN_LICENSE), F.lit(False)))
-    found = bind(F.regexp_replace(F.lower(content), r"\s+", " "), recognised)
-    return bind(found, lambda known: F.when(content.isNotNull() & (F.size(known) > 0), known).otherwise(unknown))
+    return bind(recognised, lambda found: F.when(F.size(found) > 0, found).otherwise(unknown))

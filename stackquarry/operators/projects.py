@@ -28,7 +28,6 @@ def program_metadata(files: DataFrame, rules: RuleBook) -> DataFrame:
     fields = F.when(path.endswith(".json"), _json_fields(content)).otherwise(_yaml_fields(content))
     projects = detect_projects(files).withColumn("fields", fields)
     name, description, runtime = (F.nullif(f"fields.{key}", F.lit("")) for key in ("name", "description", "runtime"))
-    matching = F.filter(rules.rules("runtime"), lambda rule: F.forall(rule.terms, lambda term: runtime.contains(term)))
     problem = (
         F.when(content.isNull(), "not_text")
         .when(trim_space(content) == "", "empty")
@@ -39,7 +38,7 @@ def program_metadata(files: DataFrame, rules: RuleBook) -> DataFrame:
         "repository",
         directory(path).alias("directory"),
         "solution",
-        F.when(runtime.isNotNull(), F.get(matching, 0).label).alias("language"),
+        F.get(rules.matching_text("runtime", runtime), 0).label.alias("language"),
         name.alias("name"),
         description.alias("description"),
         runtime.alias("runtime"),

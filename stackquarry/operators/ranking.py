@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def in_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort the few aggregated rows of a report in one task, which spares ``orderBy``'s sample and shuffle."""
+    return report.coalesce(1).sortWithinPartitions(*order)
+
+
 def sort_result(report: DataFrame, *order: Column | str) -> DataFrame:
     """Order the rows of a report and number them from 0 in ``position``.
 
     One task does the numbering, so this is for aggregated rows, such as the bars of a chart.
     """
-    return report.withColumn("position", F.row_number().over(Window.orderBy(*order)) - 1).orderBy("position")
+    return in_order(report, *order).withColumn("position", F.row_number().over(Window.orderBy(*order)) - 1)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

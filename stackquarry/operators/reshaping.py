@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stackquarry.functions.arrays import literal
 from stackquarry.functions.numbers import percent
 from stackquarry.operators.frequencies import group_sizes
+from stackquarry.operators.ranking import in_order
 from stackquarry.runtime.sizing import collect_bounded
 
 # Spark's own default limit on the width of a pivot.
@@ -37,7 +38,7 @@ def unstack(counts: DataFrame, row: str, column: str, values: Sequence[str] | No
     positions = range(1, len(values) + 1)
     position = F.array_position(literal(values, "array<string>"), F.col(column)).alias("_position")
     wide = counts.select(row, position, "n").groupBy(row).pivot("_position", list(positions)).sum("n")
-    filled = wide.fillna(0, [str(position) for position in positions]).orderBy(row)
+    filled = in_order(wide.fillna(0, [str(position) for position in positions]), row)
     return filled.toDF(*_distinct_headers([row, *values]))
 
 

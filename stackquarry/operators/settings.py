@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.functions.arrays import bind, contains_all, or_empty
+from stackquarry.functions.arrays import or_empty
 from stackquarry.operators.joins import skew_join
 from stackquarry.runtime.workspace import checkpoint
 from stackquarry.sources.rules import RuleBook
@@ -18,29 +18,19 @@ def known_settings() -> Column:
 def fired_rules(rules: RuleBook) -> Column:
     """The setting rules whose ``prop=val`` terms a resource all has, in the order of their ids."""
     facts = F.transform(known_settings(), lambda setting: F.concat_ws("=", setting.prop, setting.val))
-    return bind(facts, lambda found: F.filter(rules.rules("setting"), lambda rule: contains_all(found, rule.terms)))
+    return rules.matching_items("setting", facts)
 
 
 def applicable_rules(rules: RuleBook) -> Column:
     """The setting rules that could fire: the resource sets every property they look at, to any value."""
-
-    def applies(rule: Column, props: Column) -> Column:
-        return contains_all(props, F.transform(rule.terms, lambda term: F.substring_index(term, "=", 1)))
-
-    props = F.transform(known_settings(), lambda setting: F.substring_index(setting.prop, "=", 1))
-    return bind(props, lambda found: F.filter(rules.rules("setting"), lambda rule: applies(rule, found)))
+    return rules.matching_items("setting", known_settings().prop, term_as=lambda term: term.partition("=")[0])
 
 
 def finding_rates(resources: DataFrame, rules: RuleBook, by: str) -> DataFrame:
     """Per ``finding`` and value of ``by``: the ``n_exposed`` resources it applies to, and the ``n_flagged`` ones."""
-
-    def exposures(fired: Column) -> Column:
-        return F.transform(
-            F.array_distinct(applicable_rules(rules).label),
-            lambda finding: F.struct(finding.alias("finding"), F.array_contains(fired, finding).alias("flagged")),
-        )
-
-    exposed = resources.select("program", "name", by, F.inline(bind(fired_rules(rules).label, exposures))).distinct()
+    findings = F.explode(F.array_distinct(applicable_rules(rules).label))
+    flagged = F.array_contains(fired_rules(rules).label, F.col("finding")).alias("flagged")
+    exposed = resources.withColumn("finding", findings).select("program", "name", by, "finding", flagged).distinct()
     return exposed.groupBy("finding", by).agg(F.count("*").alias("n_exposed"), F.count_if("flagged").alias("n_flagged"))
 
 

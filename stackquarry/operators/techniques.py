@@ -1,38 +1,26 @@
 """Recognising testing files by the keywords in them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.functions.arrays import bind, contains_all, literal
+from stackquarry.functions.matching import find_keywords
 from stackquarry.operators.corpus import code_files
 from stackquarry.operators.ownership import assign_to_program, folder_owners
-from stackquarry.runtime.sizing import spread
+from stackquarry.runtime.workspace import checkpoint
 from stackquarry.sources.rules import RuleBook
 
 
-def find_keywords(content: Column, keywords: Sequence[str]) -> Column:
-    """Those of ``keywords`` that occur in the text, literally and with their case, in the given order."""
-    return F.filter(literal(list(keywords), "array<string>"), lambda keyword: content.contains(keyword))
-
-
 def classify_techniques(keywords: Column, rules: RuleBook) -> Column:
     """The sorted techniques that have a rule whose terms are all among ``keywords``."""
-    matching = F.filter(rules.rules("technique"), lambda rule: contains_all(keywords, rule.terms))
-    return F.sort_array(F.array_distinct(matching.label))
+    return F.sort_array(F.array_distinct(rules.matching_items("technique", keywords).label))
 
 
 def testing_files(files: DataFrame, roots: DataFrame, rules: RuleBook) -> DataFrame:
     """The code files that show a technique: the columns of the testing files table, and ``repository``."""
-
-    def evidence(keywords: Column) -> Column:
-        found = F.struct(classify_techniques(keywords, rules).alias("techniques"), keywords.alias("keywords"))
-        return F.filter(F.array(found), lambda file: F.size(file.techniques) > 0)
-
-    code = code_files(files)
-    # A generator drops the other files without the second scan of the content that a filter would cost.
-    found = bind(find_keywords(F.col("content"), rules.labels("keyword")), evidence)
-    tests = spread(code.where(F.col("content").isNotNull())).select("path", "repository", "language", F.inline(found))
-    owned = assign_to_program(tests, folder_owners(code, roots), "left")
+    code = code_files(files).where(F.col("content").isNotNull())
+    scanned = code.withColumn("keywords", find_keywords(F.col("content"), rules.labels("keyword")))
+    # A generator drops the other files. A filter would be pushed down and scan each text a second time.
+    any_found = F.filter(F.array(classify_techniques(F.col("keywords"), rules)), lambda found: F.size(found) > 0)
+    tests = checkpoint(scanned.withColumn("techniques", F.explode(any_found)).drop("content"))
+    owned = assign_to_program(tests, folder_owners(tests, roots), "left")
     return owned.select(F.col("path").alias("file"), "language", "techniques", "keywords", "program", "repository")

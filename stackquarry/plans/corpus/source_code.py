@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions import text
 from stackquarry.functions.arrays import literal, sorted_set
+from stackquarry.functions.matching import find_keywords
 from stackquarry.functions.paths import extension
 from stackquarry.operators import catalog, declarations
 from stackquarry.operators.corpus import code_files
@@ -13,7 +14,6 @@ from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.operators.ownership import assign_to_program, catalog_roots, folder_owners
 from stackquarry.operators.projects import detect_projects
 from stackquarry.operators.ranking import latest_per_key
-from stackquarry.operators.techniques import find_keywords
 from stackquarry.operators.terms import heavy_hitters
 from stackquarry.registry import query
 from stackquarry.runtime.sizing import spread

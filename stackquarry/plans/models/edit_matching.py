@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stackquarry.functions.arrays import bind
 from stackquarry.functions.text import identifiers, words
 from stackquarry.functions.vectors import cosine
 from stackquarry.operators.edits import change_kind, complete_edits, with_line_changes
 from stackquarry.operators.learning.classifier import fit_classifier, with_scores
+from stackquarry.operators.learning.features import level_items
 from stackquarry.plans.models.program_quality import HOLD_OUT_ONE_IN, publish_model
 from stackquarry.registry import query
 from stackquarry.runtime.sizing import spread
@@ -14,6 +16,7 @@ from stackquarry.runtime.workspace import checkpoint
 from stackquarry.sources.tables import read_table
 
 EDITS_PER_POOL = 64
+POOLS_PER_TASK = 1_000
 
 _COMPARED_PARTS = ("added", "removed", "context")
 
@@ -30,8 +33,7 @@ def contrastive_edit_model(
     """
     edits = complete_edits(read_table(spark, data_dir, "template_edits")).where(F.col("request").isNotNull())
     pairs = checkpoint(_describe_pairs(_candidate_pairs(checkpoint(_describe_edits(spread(edits))), n_decoys)))
-    numbers = [*(f"in_{part}" for part in _COMPARED_PARTS), "names", "alignment"]
-    model = fit_classifier(pairs, "is_right", numbers, regularization=1e-4)
+    model = fit_classifier(pairs, "is_right", regularization=1e-4)
 
     decoy_score = F.when(~F.col("is_right"), F.col("score"))
     keys = ["edit_id", "request_id", "template_format", "language", "held_out"]
@@ -79,13 +81,17 @@ def _candidate_pairs(edits: DataFrame, n_decoys: int) -> DataFrame:
     """Deal the edits into small random pools, and offer each request the edits seated after it in its pool."""
     draw = F.xxhash64("request.edit_id")
     pool = Window.partitionBy("pool")
-    seated = edits.withColumn("pool", F.pmod(draw, F.lit(max(1, edits.count() // EDITS_PER_POOL)))).withColumns(
+    n_pools = max(1, edits.count() // EDITS_PER_POOL)
+    # Each edit turns into many pairs, so the tasks are sized here and not by the bytes that go into them.
+    n_tasks = max(edits.sparkSession.sparkContext.defaultParallelism, n_pools // POOLS_PER_TASK)
+    pooled = edits.withColumn("pool", F.pmod(draw, F.lit(n_pools))).repartition(n_tasks, "pool")
+    seated = pooled.withColumns(
         {"seat": F.row_number().over(pool.orderBy(draw)) - 1, "n_seats": F.count("*").over(pool)}
     )
     shifts = F.explode(F.sequence(F.lit(0), F.least(F.lit(n_decoys), F.col("n_seats") - 1)))
     asking = seated.withColumn("shift", shifts).withColumn("seat", (F.col("seat") + F.col("shift")) % F.col("n_seats"))
     offered = seated.select("pool", "seat", "edit", F.col("request.request_id").alias("made_for"))
-    met = asking.drop("edit").join(offered, ["pool", "seat"]).withColumn("is_right", F.col("shift") == 0)
+    met = asking.drop("edit").join(offered.hint("shuffle_hash"), ["pool", "seat"]).withColumn("is_right", F.col("shift") == 0)
     # The same request in another language is no wrong answer.
     pairs = met.where(F.col("is_right") | (F.col("made_for") != F.col("request.request_id")))
     undone = edits.select("request.*", "edit.*", F.lit(False).alias("is_right"))
@@ -98,9 +104,11 @@ def _candidate_pairs(edits: DataFrame, n_decoys: int) -> DataFrame:
 def _describe_pairs(pairs: DataFrame) -> DataFrame:
     """How much of the request recurs in each part of the edit, and each word crossed with the kind of change."""
     names = F.filter("terms", lambda term: term.contains("_"))
-    features = {f"in_{part}": F.log1p(F.size(F.array_intersect("terms", part))) for part in _COMPARED_PARTS} | {
-        "names": F.size(F.array_intersect(names, "context")) / F.greatest(F.size(names), F.lit(1)),
-        "alignment": F.coalesce(cosine(F.col("request_embedding"), F.col("expected_embedding")), F.lit(0.0)),
-        "items": F.transform("terms", lambda term: F.concat_ws(":", change_kind(), term)),
+    alignment = cosine(F.col("request_embedding"), F.col("expected_embedding"))
+    levels = {part: F.size(F.array_intersect(part, "terms")) for part in _COMPARED_PARTS} | {
+        "foreign_names": F.size(F.array_except(names, "context")),
+        "alignment": F.greatest(alignment * 10, F.lit(0)),
     }
-    return pairs.withColumns(features).drop(*_COMPARED_PARTS, "terms", "request_embedding", "expected_embedding")
+    crossed = bind(change_kind(), lambda kind: F.transform("terms", lambda term: F.concat_ws(":", kind, term)))
+    items = F.concat(crossed, *(level_items(name, level) for name, level in levels.items()))
+    return pairs.withColumn("items", items).drop(*_COMPARED_PARTS, "terms", "request_embedding", "expected_embedding")

@@ -49,7 +49,7 @@ def dependency_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def graph_signatures(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
     """Fingerprint each program's architecture, whatever its tool and names, and group the programs that share one."""
-    signatures = checkpoint(program_signatures(checkpoint(inputs.read_nodes(spark, data_dir)), steps))
+    signatures = checkpoint(program_signatures(inputs.read_typed_resources(spark, data_dir), steps))
     groups = signatures.groupBy("signature").agg(F.min("program").alias("representative"), F.count("*").alias("n_alike"))
     alike = skew_join(signatures, groups, "signature")
     return alike.select("program", "signature", "representative", "n_alike", "n_labels")

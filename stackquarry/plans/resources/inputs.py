@@ -23,6 +23,11 @@ def read_known_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_aliases(read_resources(spark, data_dir), read_aliases(spark, data_dir))
 
 
+def read_typed_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All resources; the tool, provider and shared type are null where the type is not known."""
+    return with_aliases(read_resources(spark, data_dir), read_aliases(spark, data_dir), "left")
+
+
 def read_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared types of each program, as ``items``."""
     return type_baskets(read_resources(spark, data_dir), read_aliases(spark, data_dir))

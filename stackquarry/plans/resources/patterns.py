@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stackquarry.functions.numbers import percent
 from stackquarry.operators import cooccurrence, itemsets
 from stackquarry.operators.itemsets import Support, itemset_name
-from stackquarry.operators.resources import type_baskets, with_aliases
+from stackquarry.operators.resources import type_baskets
 from stackquarry.plans.resources import inputs
 from stackquarry.registry import query
 
@@ -27,7 +27,7 @@ def resource_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def cooccurrence_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which share of all pairs of types ever meets in a program, under the tools' names and the shared ones."""
-    resources = with_aliases(inputs.read_resources(spark, data_dir), inputs.read_aliases(spark, data_dir), "left")
+    resources = inputs.read_typed_resources(spark, data_dir)
     names = resources.select(F.col("program").alias("basket"), *(F.col(name).alias(key) for key, name in NAMINGS.items()))
     counts = cooccurrence.count_distinct_pairs(names.unpivot("basket", None, "naming", "item").dropna(), "naming")
     namings = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(NAMINGS))).alias("naming"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stackquarry.functions.matching import edit_distance
 from stackquarry.functions.numbers import correlation
-from stackquarry.functions.text import edit_distance, words
+from stackquarry.functions.text import words
 from stackquarry.functions.vectors import cosine
 from stackquarry.operators.distributions import exact_quantiles
 from stackquarry.operators.edits import change_kind, complete_edits, with_line_changes

@@ -4,11 +4,13 @@ Rules are configuration that people write, so they are read once, behind a size
 the plan. Matching them then needs no join.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from stackquarry.functions.arrays import literal
+from stackquarry.functions.arrays import bind, contains_all, literal
 from stackquarry.runtime.sizing import collect_bounded
 from stackquarry.sources.tables import read_table
 
@@ -32,9 +34,31 @@ class RuleBook:
         """The distinct labels of one rule set, sorted."""
         return sorted({row.label for row in self.rows if row.rule_set == rule_set})
 
-    def rules(self, rule_set: str) -> Column:
-        """One rule set as a constant array of ``rule_id``, ``label``, ``terms`` and ``allowed``."""
-        return literal([row.asDict() for row in self.rows if row.rule_set == rule_set], _RULES_TYPE)
+    def matching_text(self, rule_set: str, text: Column) -> Column:
+        """The rules whose terms are all substrings of ``text``: an array of ``rule_id``, ``label`` and ``allowed``."""
+        rules = literal([row.asDict() for row in self.rows if row.rule_set == rule_set], _RULES_TYPE)
+
+        def matches(rule: Column, found: Column) -> Column:
+            return found.isNotNull() & F.forall(rule.terms, lambda term: found.contains(term))
+
+        return bind(text, lambda found: F.filter(rules, lambda rule: matches(rule, found)))
+
+    def matching_items(self, rule_set: str, items: Column, term_as: Callable[[str], str] = str) -> Column:
+        """Like :meth:`matching_text` for rules whose terms, after ``term_as``, are all elements of ``items``."""
+        rules = [
+            row.asDict() | {"terms": [term_as(term) for term in row.terms]}
+            for row in self.rows
+            if row.rule_set == rule_set and None not in row.terms
+        ]
+        # Most rows have no rule's last term, and one test for that spares them the walk through all rules.
+        last_terms = literal(sorted({term for rule in rules for term in rule["terms"][-1:]}), "array<string>")
+        unconditional = literal([rule for rule in rules if not rule["terms"]], _RULES_TYPE)
+
+        def matching(found: Column) -> Column:
+            walked = F.filter(literal(rules, _RULES_TYPE), lambda rule: contains_all(found, rule.terms))
+            return F.when(F.arrays_overlap(found, last_terms), walked).otherwise(unconditional)
+
+        return bind(items, matching)
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> RuleBook:

@@ -33,10 +33,12 @@ class KeyedTable:
 
     def read(self, before_batch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch; only those whose key columns are in ``matching``, if given."""
-        changes = self._changes(before_batch)
+        snapshots = self._snapshots(before_batch)
+        changes = self._read_changes(snapshots)
         if matching is not None:
             changes = skew_join(changes, matching, matching.columns, "left_semi")
-        return self._merge(changes).select(*self.schema.names)
+        rows = self._merge(changes) if len(snapshots) > 1 else changes.where(~F.col("_deleted"))
+        return rows.select(*self.schema.names)
 
     def apply(self, rows: DataFrame, batch: int, deleted: Column | None = None) -> None:
         """Replace the stored row of each key in ``rows``, or remove it where ``deleted`` holds."""
@@ -47,17 +49,21 @@ class KeyedTable:
         marks = {"_batch": F.lit(batch).cast("bigint"), "_deleted": F.lit(False) if deleted is None else deleted}
         changes = rows.withColumns(marks).select(*self.schema.names, *marks)
         if batch and batch % self.batches_per_full_copy == 0:
-            changes = self._merge(changes.unionByName(self._changes(batch)))
+            changes = self._merge(changes.unionByName(self._read_changes(self._snapshots(batch))))
         with publish(self.spark, self.folder, version=batch) as snapshot:
             changes.write.parquet(snapshot)
 
-    def _changes(self, before_batch: int | None) -> DataFrame:
-        """The rows of the last full copy and of all batches since."""
-        snapshots = published_snapshots(self.spark, self.folder)
-        batches = [batch for batch in snapshots if before_batch is None or batch < before_batch]
+    def _snapshots(self, before_batch: int | None) -> list[str]:
+        """The folders of the last full copy and of all batches since."""
+        folders = published_snapshots(self.spark, self.folder)
+        batches = [batch for batch in folders if before_batch is None or batch < before_batch]
         start = max((batch for batch in batches if batch % self.batches_per_full_copy == 0), default=0)
-        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        return reader.parquet(*(snapshots[batch] for batch in batches if batch >= start))
+        return [folders[batch] for batch in batches if batch >= start]
+
+    def _read_changes(self, snapshots: list[str]) -> DataFrame:
+        changes = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*snapshots)
+        # The limit tells the optimizer that there is nothing to join or merge.
+        return changes if snapshots else changes.limit(0)
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.keys, ["_batch"]).where(~F.col("_deleted"))

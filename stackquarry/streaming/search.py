@@ -49,8 +49,8 @@ def stream_search_progress(
 ) -> DataFrame:
     """Keep each search's hits, repositories and newly found repositories per hour, to tell when to stop retrying.
 
-    A late hit can move a repository's discovery to an earlier hour. So each batch takes back what the
-    repositories that it touches had contributed to the hours, and adds what they contribute now.
+    A late hit can move a repository's discovery to an earlier hour. So each batch looks up the earlier visits
+    of just the repositories that it touches, takes their discovery back from one hour and adds it to another.
     """
     output_dir = output_dir or fresh_folder(spark, "stream")
     hits = _stream_hits(spark, data_dir).withColumn("hour_start", hour_start("fetched_at"))
@@ -61,24 +61,30 @@ def stream_search_progress(
     def handle_batch(changed: DataFrame, batch: int) -> None:
         with cached(changed):
             visits.apply(changed, batch)
-            touched = changed.select("listing", "repository").distinct()
-            before, after = visits.read(batch, touched), visits.read(batch + 1, touched)
-            with cached(_add_up([*_contributions(before, -1), *_contributions(after, 1)])) as corrections:
-                stored = hours.read(batch, corrections.select(*_HOUR))
-                hours.apply(_add_up([stored, corrections]), batch)
+            known = visits.read(batch, matching=changed.select("listing", "repository"))
+            corrections = _corrections(known, changed).withColumn("is_changed", F.lit(True))
+            totals = union_all([hours.read(batch), corrections]).fillna(0).groupBy(*_HOUR)
+            totals = totals.agg(*(F.sum(name).alias(name) for name in _FIGURES), F.bool_or("is_changed").alias("is_changed"))
+            hours.apply(totals.where("is_changed"), batch)
 
     run_streams(updates_to(updates, handle_batch, f"{output_dir}/progress"), every=every)
     return hours.read()
 
 
-def _contributions(visits: DataFrame, sign: int) -> list[DataFrame]:
-    """What the complete visits of some repositories add to the hourly figures, times ``sign``."""
-    discoveries = visits.groupBy("listing", "repository").agg(F.min("hour_start").alias("hour_start"))
-    return [
-        visits.select(*_HOUR, (F.col("n_hits") * sign).alias("n_hits"), F.lit(sign).alias("n_repositories")),
-        discoveries.select(*_HOUR, F.lit(sign).alias("n_new")),
-    ]
-
-
-def _add_up(parts: list[DataFrame]) -> DataFrame:
-    return union_all(parts).fillna(0).groupBy(*_HOUR).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+def _corrections(known: DataFrame, changed: DataFrame) -> DataFrame:
+    """What to add to the hourly figures, from the changed visits and all earlier visits of the same repositories."""
+    visits = (
+        union_all([known.withColumnRenamed("n_hits", "before"), changed])
+        .groupBy(*_HOUR, "repository")
+        .agg(F.coalesce(F.max("before"), F.lit(0)).alias("before"), F.max("n_hits").alias("after"))
+    )
+    growth = visits.where(F.col("after").isNotNull()).select(
+        *_HOUR,
+        (F.col("after") - F.col("before")).alias("n_hits"),
+        (F.col("before") == 0).cast("int").alias("n_repositories"),
+    )
+    discoveries = visits.groupBy("listing", "repository").agg(
+        F.min(F.when(F.col("before") > 0, F.col("hour_start"))).alias("was"), F.min("hour_start").alias("now")
+    )
+    moves = F.stack(F.lit(2), "was", F.lit(-1), "now", F.lit(1)).alias("hour_start", "n_new")
+    return union_all([growth, discoveries.select("listing", moves).dropna()])

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stackquarry.functions import cells, numbers, paths, text
+from stackquarry.functions import cells, matching, numbers, paths, text
 from stackquarry.plans.semantics.template_edits import template_diff
 from tests.tables import stored_rows
 
@@ -98,10 +98,27 @@ def test_words_follow_unicode(spark):
 def test_edit_distance_agrees_with_the_textbook_method(spark, limit):
     draw = random.Random(limit)
     pairs = [["".join(draw.choices("aaé🚀\n", k=draw.randrange(9))) for _ in range(2)] for _ in range(1_500)]
-    found = evaluate(spark, lambda pair: text.edit_distance(pair[0], pair[1], limit), pairs, "array<string>")
+    found = evaluate(spark, lambda pair: matching.edit_distance(pair[0], pair[1], limit), pairs, "array<string>")
     assert found == [distance if (distance := levenshtein(*pair)) <= limit else None for pair in pairs]
 
 
+def test_the_moving_band_loses_no_distance_within_the_limit():
+    draw = random.Random(0)
+    for _ in range(2_000):
+        before = "".join(draw.choices("abc", k=draw.randrange(60)))
+        after = "".join(draw.choices([letter, "", "a", letter + "b"], [20, 1, 1, 1])[0] for letter in before)
+        limit, distance = draw.randrange(12), levenshtein(before, after)
+        found = matching.bounded_distance(before, after, limit, band_step=draw.randint(1, 9))
+        assert found == (distance if distance <= limit else None)
+
+
+def test_keywords_are_literal_and_may_overlap(spark):
+    keywords = ["@aws-cdk/assert", "@aws-cdk", "cdk/a", "[Fact]", "a.s", "é🚀"]
+    expected = {"🚀 @aws-cdk/assert": ["@aws-cdk", "@aws-cdk/assert", "cdk/a"], "[fact] é🚀": ["é🚀"], "": [], None: []}
+    check(spark, lambda content: matching.find_keywords(content, keywords), expected)
+    check(spark, lambda content: matching.find_keywords(content, []), {"text": []})
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_template_diff_agrees_with_brute_force(request, spark, folder):
     def diff(before, after):

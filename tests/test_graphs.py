@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from stackquarry.functions.arrays import sorted_set
 from stackquarry.operators.graphs.components import connected_components
 from stackquarry.operators.graphs.depth import longest_paths
+from stackquarry.operators.graphs.labels import program_signatures
 from stackquarry.plans.resources.dependencies import graph_signatures
 from stackquarry.plans.resources.inputs import read_resources
-from tests.tables import resource, stored_rows
+from tests.tables import resource, stored_rows, tuples
 
 
 def tangled_resources() -> list[dict]:
@@ -70,6 +72,22 @@ def test_depths_agree_with_following_every_path(tangle, links_per_task):
     assert sorted(map(tuple, found)) == sorted((*node, *answer) for node, answer in expected.items())
 
 
+def test_signatures_group_programs_the_same_way_across_the_cluster(spark, make_tables):
+    originals = tangled_resources()
+    copies = [resource("2" + row["program"], f"x{row['name']}", refs=[f"x{ref}" for ref in row["refs"] or []]) for row in originals]
+    turned = [resource("3/star", "hub", refs=[str(number) for number in range(39)])]
+    turned += [resource("3/star", str(number)) for number in range(39)]
+    resources = read_resources(spark, make_tables(program_resources=originals + copies * 9 + turned))
+
+    def groups(links_per_task: int) -> list[tuple]:
+        signed = program_signatures(resources.withColumnRenamed("resource_type", "shared_type"), 3, links_per_task)
+        return tuples(signed.groupBy("signature", "n_labels").agg(sorted_set("program")).drop("signature"))
+
+    in_tasks = groups(10_000)
+    assert groups(20) == in_tasks
+    assert sorted(len(programs) for _, programs in in_tasks) == [1, 2, 2, 2, 2, 2, 2]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_signatures_agree_with_labels_that_are_compared_in_full(request, spark, folder):
     data_dir = request.getfixturevalue(folder)

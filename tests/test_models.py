@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stackquarry.operators.learning.classifier import fit_classifier, with_scores
@@ -101,6 +102,12 @@ def test_held_out_labels_do_not_reach_the_classifier(spark):
     assert tuples(first, "id", "score") == tuples(second, "id", "score")
 
 
+def test_scoring_works_in_a_session_that_has_observed_metrics(spark):
+    rows = spark.range(8).selectExpr("array(string(id % 2)) AS items", "id % 2 = 0 AS tested", "false AS held_out")
+    rows.observe(Observation(), F.count("*")).collect()
+    assert all((row.score > 0.5) == row.tested for row in with_scores(rows, fit_classifier(rows, "tested")).collect())
+
+
 def test_a_classifier_copes_with_a_single_class(spark):
     rows = spark.range(4).selectExpr("array('a') AS items", "false AS tested", "false AS held_out")
     assert {row.score for row in with_scores(rows, fit_classifier(rows, "tested")).collect()} == {0.0}
