@@ -53,6 +53,15 @@ def called_names(code: Column) -> Column:
     return F.transform(_matches(F.regexp_replace(code, _COMMENT_LINE, ""), _CALL), _call_name)
 
 
+def declared_types(template: Column, language: Column) -> Column:
+    """The type of each resource of a template: as YAML and HCL spell it, or the name that code calls."""
+    return (
+        F.when(language == "yaml", _matches(template, r"""(?md)^[ \t]++[tT]ype:[ \t]*+["']?([^\s"']++)""", 1))
+        .when(language == "hcl", _matches(template, r'(?md)^[ \t]*+resource[ \t]++"([^"\n]++)"', 1))
+        .otherwise(called_names(template))
+    )
+
+
 def _arguments() -> str:
     """Text up to the parenthesis that closes a call, or to the end of a file that was cut off."""
     pattern = rf"""(?:[^()"'`]++|{_STRING}|["'`])*+"""

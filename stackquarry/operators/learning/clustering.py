@@ -40,7 +40,10 @@ def cluster_sets(rows: DataFrame, key: str, k: int, unit_length: bool = False) -
             F.sum("weight").alias("total"), F.count("*").alias("n"), F.count_if(F.col("position") == 0).alias("n_first")
         )
     )
-    sizes = sums.groupBy("cluster").agg(F.sum("n_first").alias("size"), F.sum(F.col("total") ** 2).alias("total_square"))
+    # One row per cluster, so at most k rows are broadcast.
+    sizes = sums.groupBy("cluster").agg(
+        F.sum("n_first").alias("size"), F.sum(F.col("total") ** 2).alias("total_square")
+    )
     products = (
         skew_join(entries, sums.select("cluster", "item", "total"), ["cluster", "item"])
         .groupBy(key, "cluster")
@@ -51,7 +54,7 @@ def cluster_sets(rows: DataFrame, key: str, k: int, unit_length: bool = False) -
         )
     )
     distance = F.col("square") - 2 * F.col("product") / F.col("size") + F.col("total_square") / F.col("size") ** 2
-    members = skew_join(products, sizes, "cluster").withColumn("distance", F.greatest(distance, F.lit(0.0)))
+    members = products.join(F.broadcast(sizes), "cluster").withColumn("distance", F.greatest(distance, F.lit(0.0)))
 
     ranked = top_per_group(sums, ["cluster"], [F.desc("n"), "item"], COMMONEST_ITEMS).groupBy("cluster")
     commonest = ranked.agg(F.sort_array(F.collect_list(F.struct("rank", "item", "n"))).alias("commonest"))

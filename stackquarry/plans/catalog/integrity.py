@@ -7,12 +7,13 @@ from stackquarry.functions.cells import decode_list
 from stackquarry.operators import joins, profile
 from stackquarry.operators.catalog import is_tested
 from stackquarry.operators.frequencies import group_sizes
+from stackquarry.operators.projects import program_metadata
 from stackquarry.operators.rollups import compare_roll_up
 from stackquarry.registry import query
 from stackquarry.sources import schemas
 from stackquarry.sources.rules import read_rules
 from stackquarry.sources.sinks import publish_result
-from stackquarry.sources.tables import read_catalog
+from stackquarry.sources.tables import read_catalog, read_table
 
 
 @query
@@ -125,3 +126,18 @@ def roll_up_program_tests(spark: SparkSession, data_dir: str, output_dir: str |
         _differs("testing").alias("testing_differs"),
     )
     return publish_result("program_tests", lists, output_dir).where("tests_differ OR testing_differs")
+
+
+@query
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cells of catalog programs that their project file in the later checkout fills in or contradicts."""
+    fields = ["directory", "solution", "language", "name", "description", "runtime"]
+
+    def described(programs: DataFrame, name: str) -> DataFrame:
+        return programs.select(F.col("id").alias("program"), F.array(*fields).alias(name))
+
+    stored = described(read_catalog(spark, data_dir, "programs"), "stored")
+    found = described(program_metadata(read_table(spark, data_dir, "source_files"), read_rules(spark, data_dir)), "found")
+    cells = F.inline(F.arrays_zip("column_name", "stored", "found"))
+    compared = joins.skew_join(stored, found, "program").withColumn("column_name", F.lit(fields)).select("program", cells)
+    return compared.where(F.col("found").isNotNull() & ~F.col("found").eqNullSafe(F.col("stored"))).distinct()

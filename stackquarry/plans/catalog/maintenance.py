@@ -7,22 +7,22 @@ none, and publish the next snapshot. Running them again on the same input change
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackquarry.functions.cells import parse_timestamp
 from stackquarry.operators.joins import flag_matches, skew_join, union_all
 from stackquarry.operators.listings import REPORTED_FIELDS, latest_hit
+from stackquarry.operators.profile import null_missing
 from stackquarry.operators.projects import detect_projects, program_metadata
 from stackquarry.operators.ranking import latest_per_key
 from stackquarry.registry import query
 from stackquarry.runtime.workspace import checkpoint
-from stackquarry.sources.csv_files import decoded_columns
 from stackquarry.sources.rules import RuleBook, read_rules
-from stackquarry.sources.schemas import CATALOG, TYPED_CATALOG
 from stackquarry.sources.sinks import publish_tables
 from stackquarry.sources.snapshots import current_snapshot
-from stackquarry.sources.tables import has_table, read_catalog, read_table
+from stackquarry.sources.tables import has_table, read_catalog, read_raw_catalog, read_table
 
 
 def merge_search(stored: DataFrame, hits: DataFrame) -> DataFrame:
-    """Merge each repository's latest hit into a typed table with unique ids, and add the ``outcome``.
+    """Merge each repository's latest hit into a table with unique ids and decoded times, and add the ``outcome``.
 
     A hit wins only if it reports a later update. It then replaces all that a search reports, nulls included.
     """
@@ -40,15 +40,15 @@ def merge_search(stored: DataFrame, hits: DataFrame) -> DataFrame:
 def upsert_repositories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert newly found repositories into the stored catalog and refresh those that have changed since.
 
-    Writes the typed table ``repositories``, with one row per id, and sets aside ``rows_without_id``.
+    Writes the table ``repositories``, with one row per id, and sets aside ``rows_without_id``.
     """
     published = read_catalog(spark, data_dir, "repositories")
     if previous := output_dir and current_snapshot(spark, output_dir):
         stored = spark.read.parquet(f"{previous}/repositories")
     else:
-        encoded = dict(TYPED_CATALOG["repositories"].items() - CATALOG["repositories"].items())
-        typed = published.where(F.col("id").isNotNull()).withColumns(decoded_columns(encoded))
-        stored = latest_per_key(typed, ["id"], ["updated", "forks", "url"])
+        times = {name: parse_timestamp(F.col(name)) for name in ("created", "updated", "pushed")}
+        identified = published.where(F.col("id").isNotNull()).withColumns(times)
+        stored = latest_per_key(identified, ["id"], ["updated", "forks", "url"])
     merged = checkpoint(merge_search(stored, read_table(spark, data_dir, "search_hits")))
     without_id = published.where(F.col("id").isNull())
     publish_tables({"repositories": merged.drop("outcome"), "rows_without_id": without_id}, output_dir)
@@ -88,9 +88,9 @@ def sync_program_catalog(spark: SparkSession, data_dir: str, output_dir: str | N
     until they are analysed.
     """
     previous = output_dir and current_snapshot(spark, output_dir)
-    stored = spark.read.parquet(f"{previous}/programs") if previous else read_catalog(spark, data_dir, "programs")
+    stored = spark.read.parquet(f"{previous}/programs") if previous else read_raw_catalog(spark, data_dir, "programs")
     files = read_table(spark, data_dir, "source_files")
-    statuses = checkpoint(compare_with_checkout(stored, files))
+    statuses = checkpoint(compare_with_checkout(null_missing(stored), files))
 
     def ids(status: str) -> DataFrame:
         return statuses.where(F.col("status") == status).select("id")

@@ -12,15 +12,16 @@ from stackquarry.operators.joins import union_all
 from stackquarry.plans.catalog import reports
 from stackquarry.runtime.workspace import checkpoint, run_together, store
 from stackquarry.sources.csv_files import decoded_columns, read_cells
-from stackquarry.sources.schemas import CATALOG, CATALOG_FILES
+from stackquarry.sources.schemas import CATALOG
 from stackquarry.sources.sinks import publish_tables
+from stackquarry.sources.tables import catalog_csv_path
 
 PROFILED_TABLES = ("programs", "repositories")
 
 
 def infer_catalog_types(spark: SparkSession, csv_dir: str) -> DataFrame:
     """The type of each column of the programs and repositories files, judged from all cells and no schema."""
-    paths = [f"{csv_dir}/{CATALOG_FILES[name]}" for name in PROFILED_TABLES]
+    paths = [catalog_csv_path(spark, csv_dir, name) for name in PROFILED_TABLES]
     texts = map(profile.null_missing, run_together(spark, *(partial(read_cells, spark, path) for path in paths)))
     return reports.per_table(dict(zip(PROFILED_TABLES, texts, strict=True)), profile.infer_column_types)
 
@@ -34,7 +35,7 @@ def explore_catalog(
     """
 
     def parse(name: str) -> DataFrame:
-        return store(profile.null_missing(read_cells(spark, f"{csv_dir}/{CATALOG_FILES[name]}", CATALOG[name])))
+        return store(profile.null_missing(read_cells(spark, catalog_csv_path(spark, csv_dir, name), CATALOG[name])))
 
     texts = dict(zip(CATALOG, run_together(spark, *(partial(parse, name) for name in CATALOG)), strict=True))
     tables = {name: text.withColumns(decoded_columns(CATALOG[name])) for name, text in texts.items()}

@@ -17,6 +17,8 @@ from stackquarry.sources.sinks import publish_tables
 from stackquarry.sources.tables import read_table
 
 UNKNOWN_TYPE = "?"
+# Walks are hashed before they are gathered, so that even the largest graph is a row of bounded size.
+WALK_BUCKETS = 1 << 16
 
 
 def _publish_clusters(clustering: Clustering, size_name: str, output_dir: str | None) -> DataFrame:
@@ -33,7 +35,7 @@ def cluster_programs(spark: SparkSession, data_dir: str, output_dir: str | None
 @query
 def cluster_by_topology(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 12) -> DataFrame:
     """Sort programs by which types depend on which, since most have no description to tell their intent from."""
-    edges = resolve_references(inputs.read_nodes(spark, data_dir).where(F.col("shared_type").isNotNull()))
+    edges = inputs.read_typed_edges(spark, data_dir)
     links = edges.groupBy("program").agg(sorted_set(F.concat_ws(" > ", "source_type", "target_type")).alias("items"))
     return _publish_clusters(cluster_sets(links, "program", k, unit_length=True), "n_links", output_dir)
 
@@ -74,7 +76,7 @@ def learned_graph_embeddings(spark: SparkSession, data_dir: str, size: int = 32)
         .agg(
             F.count_if(F.size("types") == 1).alias("n_resources"),
             F.count_if(F.size("types") == 2).alias("n_edges"),
-            F.collect_set(F.array_join("types", " > ")).alias("items"),
+            F.collect_set(F.pmod(F.xxhash64("types"), F.lit(WALK_BUCKETS))).alias("items"),
         )
     )
     return embed_sets(graphs, size)

@@ -1,9 +1,10 @@
 """The dependency graphs of programs: their edges, size, parts, depth and recurring shapes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import sorted_set
+from stackquarry.functions.numbers import chi_square
 from stackquarry.operators.graphs import structure
 from stackquarry.operators.graphs.components import connected_components
 from stackquarry.operators.graphs.depth import longest_paths
@@ -58,9 +59,8 @@ def graph_signatures(spark: SparkSession, data_dir: str, steps: int = 3) -> Data
 @query
 def cross_tool_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dependency chains of three types, such as ``api > function > role``, that several tools build."""
-    edges = structure.resolve_references(inputs.read_nodes(spark, data_dir).where(F.col("shared_type").isNotNull()))
     motifs = (
-        structure.typed_chains(checkpoint(edges))
+        structure.typed_chains(checkpoint(inputs.read_typed_edges(spark, data_dir)))
         .groupBy(F.array_join("types", " > ").alias("motif"))
         .agg(
             sorted_set("solution").alias("solutions"),
@@ -69,3 +69,42 @@ def cross_tool_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return motifs.where(F.size("solutions") > 1)
+
+
+@query
+def cross_tool_architectures(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
+    """List the whole architectures that have been built with more than one tool, with an example for each tool.
+
+    The examples of one ``signature`` say the same thing in different tools, so they show how the tools differ.
+    """
+    tools = inputs.read_known_resources(spark, data_dir).select("program", "repository", "solution").distinct()
+    per_tool = (
+        skew_join(tools, program_signatures(inputs.read_typed_resources(spark, data_dir), steps), "program")
+        .groupBy("signature", "solution")
+        .agg(
+            F.count_distinct("program").alias("n_programs"),
+            F.count_distinct("repository").alias("n_repositories"),
+            F.min("program").alias("example"),
+        )
+    )
+    # A single program that mixes the types of two tools is not yet a second way of building it.
+    same_architecture = Window.partitionBy("signature")
+    is_shared = F.min("example").over(same_architecture) < F.max("example").over(same_architecture)
+    return per_tool.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared")
+
+
+@query
+def contrast_dependencies(spark: SparkSession, data_dir: str, min_programs: int = 5) -> DataFrame:
+    """Test for each kind of dependency whether tested and untested programs wire it equally often."""
+    links = inputs.read_typed_edges(spark, data_dir).select("program", "source_type", "target_type").distinct()
+    links = checkpoint(links.join(inputs.read_test_status(spark, data_dir), "program"))
+    counts = [F.count_if("tested").alias("n_tested"), F.count_if(~F.col("tested")).alias("n_untested")]
+    all_tested, all_untested = map(F.lit, links.select("program", "tested").distinct().agg(*counts).first())
+    tested, untested = F.col("n_tested"), F.col("n_untested")
+    contrasts = {
+        "support_tested": F.try_divide(tested, all_tested),
+        "support_untested": F.try_divide(untested, all_untested),
+        "chi_square": chi_square(tested, all_tested, untested, all_untested),
+    }
+    kinds = links.groupBy("source_type", "target_type").agg(*counts)
+    return kinds.where(tested + untested >= min_programs).withColumns(contrasts)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stackquarry.operators import settings
 from stackquarry.operators.graphs.structure import graph_sizes
+from stackquarry.operators.joins import skew_join
 from stackquarry.operators.outliers import robust_scores
 from stackquarry.plans.resources import inputs
 from stackquarry.registry import query
@@ -40,7 +41,7 @@ def insecure_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.agg(F.min("rule_id").alias("rule_id"))
 
 
-def with_risk_ratio(rates: DataFrame) -> DataFrame:
+def _with_risk_ratio(rates: DataFrame) -> DataFrame:
     """Set each group's ``rate`` of a finding against the ``other_rate`` of all other groups together."""
 
     def elsewhere(count: str) -> Column:
@@ -55,4 +56,11 @@ def with_risk_ratio(rates: DataFrame) -> DataFrame:
 def findings_by_tool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how often each tool's resources get a setting wrong, among those that set it at all."""
     resources = inputs.read_known_resources(spark, data_dir)
-    return with_risk_ratio(settings.finding_rates(resources, read_rules(spark, data_dir), "solution"))
+    return _with_risk_ratio(settings.finding_rates(resources, read_rules(spark, data_dir), "solution"))
+
+
+@query
+def findings_by_testing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether tested programs get settings wrong less often, before taking them as the standard of quality."""
+    resources = skew_join(inputs.read_resources(spark, data_dir), inputs.read_test_status(spark, data_dir), "program")
+    return _with_risk_ratio(settings.finding_rates(resources, read_rules(spark, data_dir), "tested"))

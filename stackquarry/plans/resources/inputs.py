@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stackquarry.operators.catalog import program_test_status
-from stackquarry.operators.graphs.structure import typed_nodes
+from stackquarry.operators.graphs.structure import resolve_references, typed_nodes
 from stackquarry.operators.resources import type_baskets, with_aliases
 from stackquarry.sources.tables import read_catalog, read_table
 
@@ -38,6 +38,11 @@ def read_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_nodes(read_resources(spark, data_dir), read_aliases(spark, data_dir))
 
 
+def read_typed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges whose two ends have a known type."""
+    return resolve_references(read_nodes(spark, data_dir).where("shared_type IS NOT NULL"))
+
+
 def read_test_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each catalog program is ``tested``."""
     return program_test_status(read_catalog(spark, data_dir, "programs"))

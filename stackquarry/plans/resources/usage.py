@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stackquarry.functions.arrays import literal, sorted_set
 from stackquarry.functions.numbers import percent
 from stackquarry.operators.catalog import in_redistributable
+from stackquarry.operators.frequencies import value_counts
 from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.operators.resources import type_baskets, with_aliases
 from stackquarry.plans.resources import inputs
@@ -31,8 +32,8 @@ def normalize_resources(spark: SparkSession, data_dir: str, output_dir: str | No
     with publish(spark, output_dir) as folder:
         normalized.write.parquet(f"{folder}/resources")
         written = spark.read.schema(normalized.schema).parquet(f"{folder}/resources")
-        unmapped = written.where(F.col("status") == "unmapped").groupBy("resource_type")
-        unmapped.agg(F.count("*").alias("n_resources")).write.parquet(f"{folder}/unmapped_types")
+        unmapped = value_counts(written.where(F.col("status") == "unmapped"), "resource_type")
+        unmapped.withColumnRenamed("n", "n_resources").write.parquet(f"{folder}/unmapped_types")
     return written
 
 
@@ -40,23 +41,22 @@ def normalize_resources(spark: SparkSession, data_dir: str, output_dir: str | No
 def provider_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each tool's programs by the cloud, or mix of clouds, that they deploy to."""
     resources = inputs.read_resources(spark, data_dir).select("program", "name", "repository", "resource_type")
-    programs = (
+    parts = checkpoint(
         with_aliases(resources.distinct(), inputs.read_aliases(spark, data_dir))
-        .groupBy("program", "solution")
-        .agg(
-            F.array_join(sorted_set("provider"), "+").alias("providers"),
-            F.collect_set("repository").alias("repositories"),
-            F.count("*").alias("n_resources"),
-        )
+        .groupBy("program", "solution", "repository", "provider")
+        .agg(F.count("*").alias("n"))
+    )
+    programs = parts.groupBy("program", "solution").agg(
+        F.array_join(sorted_set("provider"), "+").alias("providers"),
+        F.min(F.struct("repository", "provider")).alias("first_part"),
     )
-    is_first = F.col("position") == 0
     mixes = (
-        programs.select("*", F.posexplode("repositories").alias("position", "repository"))
+        skew_join(parts, programs, ["program", "solution"])
         .groupBy("solution", "providers")
         .agg(
-            F.count_if(is_first).alias("n_programs"),
+            F.count_if(F.struct("repository", "provider") == F.col("first_part")).alias("n_programs"),
             F.count_distinct("repository").alias("n_repositories"),
-            F.sum(F.when(is_first, F.col("n_resources"))).alias("n_resources"),
+            F.sum("n").alias("n_resources"),
         )
     )
     return mixes.withColumn("pct", percent("n_programs", F.sum("n_programs").over(Window.partitionBy("solution"))))

@@ -7,6 +7,7 @@ from stackquarry.functions.matching import edit_distance
 from stackquarry.functions.numbers import correlation
 from stackquarry.functions.text import words
 from stackquarry.functions.vectors import cosine
+from stackquarry.operators.declarations import declared_types
 from stackquarry.operators.distributions import exact_quantiles
 from stackquarry.operators.edits import change_kind, complete_edits, with_line_changes
 from stackquarry.operators.joins import skew_join
@@ -65,10 +66,41 @@ def request_terms_by_change(spark: SparkSession, data_dir: str, min_edits: int =
     kinds = with_line_changes(edits).select("request", change_kind().alias("change_kind"))
     # Every edit also gives one null token, so the same pass counts the edits of each kind.
     tokens = F.explode(F.array_append(F.array_distinct(words("request")), F.lit(None).cast("string")))
-    counts = checkpoint(kinds.withColumn("token", tokens).groupBy("token", "change_kind").agg(F.count("*").alias("n_edits")))
+    counts = kinds.withColumn("token", tokens).groupBy("token", "change_kind")
+    counts = checkpoint(counts.agg(F.count("*").alias("n_edits")))
+    # One row for each of the four kinds of change.
     totals = counts.where(F.col("token").isNull())
-    shares = totals.select("change_kind", (F.col("n_edits") / totals.agg(F.sum("n_edits")).scalar()).alias("kind_share"))
-    n_token = F.sum("n_edits").over(Window.partitionBy("token"))
-    common = counts.where(F.col("token").isNotNull()).withColumn("n_token", n_token).where(F.col("n_token") >= min_edits)
+    n_all = totals.agg(F.sum("n_edits")).scalar()
+    shares = F.broadcast(totals.select("change_kind", (F.col("n_edits") / n_all).alias("kind_share")))
+    common = (
+        counts.where(F.col("token").isNotNull())
+        .withColumn("n_token", F.sum("n_edits").over(Window.partitionBy("token")))
+        .where(F.col("n_token") >= min_edits)
+    )
     lift = F.col("n_edits") / F.col("n_token") / F.col("kind_share")
-    return skew_join(common, shares, "change_kind").withColumn("lift", lift).drop("kind_share")
+    return common.join(shares, "change_kind").select("token", "change_kind", "n_edits", "n_token", lift.alias("lift"))
+
+
+@query
+def edited_resource_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which resource types the templates of each format hold, and how many edits add or remove one.
+
+    Types go by their shared names, so the formats can be compared with each other and with real programs.
+    """
+    edits = spread(complete_edits(read_table(spark, data_dir, "template_edits")))
+    texts = edits.unpivot(["edit_id", "template_format", "language"], ["initial_text", "expected_text"], "side", "text")
+    declared = texts.withColumn("spelling", F.explode(declared_types(F.col("text"), F.col("language"))))
+    aliases = read_table(spark, data_dir, "resource_aliases")
+    spellings = aliases.withColumn("spelling", F.explode(F.array("resource_type", "call_name"))).groupBy("spelling")
+    growth = F.sum(F.when(F.col("side") == "expected_text", 1).otherwise(-1))
+    return (
+        skew_join(declared, spellings.agg(F.min("shared_type").alias("shared_type")), "spelling")
+        .groupBy("edit_id", "template_format", "shared_type")
+        .agg(growth.alias("growth"))
+        .groupBy("template_format", "shared_type")
+        .agg(
+            F.count("*").alias("n_edits"),
+            F.count_if(F.col("growth") > 0).alias("n_adding"),
+            F.count_if(F.col("growth") < 0).alias("n_removing"),
+        )
+    )

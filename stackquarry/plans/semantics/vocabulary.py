@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackquarry.functions.paths import file_name
+from stackquarry.functions.numbers import percent
+from stackquarry.functions.paths import directory, file_name
 from stackquarry.functions.text import words
 from stackquarry.operators.corpus import exclude_directories
-from stackquarry.operators.joins import union_labelled
+from stackquarry.operators.joins import flag_matches, union_labelled
 from stackquarry.operators.terms import token_distribution, top_keywords
 from stackquarry.registry import query
 from stackquarry.runtime.sizing import spread
@@ -15,6 +16,11 @@ from stackquarry.sources.tables import read_catalog, read_table
 README_NAME = r"(?i)\Areadme(?:\.md)?\z"
 
 
+def _read_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = exclude_directories(read_table(spark, data_dir, "source_files"))
+    return files.where(file_name(F.col("path")).rlike(README_NAME))
+
+
 @query
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each kind of prose in the data, to compare how people and benchmarks describe things."""
@@ -31,7 +37,24 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def readme_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Pick the words that set each repository's readme files apart, as a stand-in for a missing description."""
-    files = exclude_directories(read_table(spark, data_dir, "source_files"))
-    readmes = spread(files.where(file_name(F.col("path")).rlike(README_NAME)))
-    keywords = top_keywords(readmes, "repository", words("content"), k)
+    keywords = top_keywords(spread(_read_readmes(spark, data_dir)), "repository", words("content"), k)
     return keywords.select("repository", "rank", "token", "tf", "df", "score")
+
+
+@query
+def description_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per tool how many programs have any prose to mine: their own, their repository's or a readme beside them."""
+    programs = read_catalog(spark, data_dir, "programs").dropna(subset=["id", "solution"])
+    described = read_catalog(spark, data_dir, "repositories").where(F.col("description").isNotNull())
+    programs = flag_matches(programs, described.withColumnRenamed("id", "repository"), "repository", "in_repository")
+    readmes = _read_readmes(spark, data_dir).withColumn("directory", directory(F.col("path")))
+    sources = {"own": F.col("description").isNotNull(), "repository": F.col("in_repository"), "readme": F.col("in_readme")}
+    sources["any"] = F.greatest(*sources.values())
+    counts = (
+        flag_matches(programs, readmes, "directory", "in_readme")
+        .groupBy("solution", "id")
+        .agg(*(F.bool_or(has_text).alias(name) for name, has_text in sources.items()))
+        .groupBy("solution")
+        .agg(F.count("*").alias("n_programs"), *(F.count_if(name).alias(f"n_{name}") for name in sources))
+    )
+    return counts.withColumn("pct_any", percent("n_any", "n_programs"))

@@ -9,6 +9,7 @@ from stackquarry.operators.profile import null_missing
 from stackquarry.runtime.filesystem import exists
 from stackquarry.sources.csv_files import read_csv
 from stackquarry.sources.schemas import CATALOG, CATALOG_FILES, TABLES, ddl
+from stackquarry.sources.snapshots import current_snapshot
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -22,15 +23,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A catalog table with its missing cells as null, from Parquet or else from its published CSV file."""
+    """A catalog table with its missing cells as null, and its lists and times still as text."""
+    return null_missing(read_raw_catalog(spark, data_dir, name))
+
+
+def read_raw_catalog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A catalog table from Parquet if the folder has it, and else from its published CSV file."""
     if has_table(spark, data_dir, name):
-        return null_missing(read_table(spark, data_dir, name))
-    return read_catalog_csv(spark, data_dir, name)
+        return read_table(spark, data_dir, name)
+    return read_csv(spark, catalog_csv_path(spark, data_dir, name), CATALOG[name])
 
 
-def read_catalog_csv(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
-    """A catalog table from its CSV file, with missing cells as null and lists and times still as text."""
-    return read_csv(spark, f"{csv_dir}/{CATALOG_FILES[name]}", CATALOG[name])
+def catalog_csv_path(spark: SparkSession, csv_dir: str, name: str) -> str:
+    """Where a catalog table's CSV is: a file, a folder of part files, or the snapshot that a build published."""
+    path = f"{csv_dir}/{CATALOG_FILES[name]}"
+    return current_snapshot(spark, path) or path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 256 << 30) -> DataFrame:

@@ -194,6 +194,9 @@ AWKWARD_TABLES = {
         _edit(6, 2, "yaml", "é🚀", "e🚀"),
         _edit(7, 2, "hcl", "a", "a\nb", request="..."),
         _edit(8, 2, "python", "a", "\ta\x0b"),
+        _edit(20, 4, "yaml", "a:\n  type: cdk:aws:role", "a:\n  Type: 'cdk:aws:role'\r\nb:\n  type: cdk:aws:role"),
+        _edit(21, 4, "hcl", 'resource "unused" "a" {\n}', '# resource "unused" "a" {'),
+        _edit(22, 4, "python", "s3.Bucket(a)", "s3.Bucket(b)\nos.getenv(c)"),
         *(_edit(10 + number, 3, "hcl", "a\nb", "a", request_embedding=bad) for number, bad in enumerate(UNUSABLE_VECTORS)),
     ],
     "scenarios": [

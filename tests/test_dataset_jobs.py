@@ -7,7 +7,7 @@ import pytest
 
 from stackquarry.cli import main
 from stackquarry.plans.catalog import integrity, maintenance
-from stackquarry.plans.catalog.exploration import solution_language_matrix
+from stackquarry.plans.catalog.exploration import solution_language_matrix, testing_adoption
 from stackquarry.plans.catalog.loading import load_catalog_csv
 from stackquarry.plans.corpus import analysis, dataset
 from stackquarry.plans.resources.dependencies import dependency_edges
@@ -50,6 +50,8 @@ def test_a_stopped_build_resumes_and_writes_a_catalog_that_loads(spark, awkward_
         ("1/api/cdk.json", [], []),
         ("1/cdk.json", ["awscdk"], ["1/apix/a.test.ts"]),
     ]
+    adoption = testing_adoption(spark, str(tmp_path))
+    assert tuples(adoption, "solution", "tested", "total") == [("AWS CDK", 1, 4), ("CDKTF", 1, 1), ("Pulumi", 1, 1)]
 
 
 def test_a_build_does_not_resume_on_other_input(spark, awkward_dir, empty_dir, tmp_path):
@@ -100,7 +102,7 @@ def test_merging_the_same_hits_again_changes_nothing(spark, awkward_dir, tmp_pat
     maintenance.upsert_repositories(spark, awkward_dir, str(tmp_path))
     first = written("repositories")
     assert first.columns == list(CATALOG["repositories"])
-    assert tuples(first.where("id = 1"), "url", "forks", "fork", "licenses") == [(None, None, False, ["it's"])]
+    assert tuples(first.where("id = 1"), "url", "forks", "fork", "licenses") == [(None, None, False, r"['it\'s']")]
     assert written("rows_without_id").count() == 2
     again = maintenance.upsert_repositories(spark, awkward_dir, str(tmp_path))
     assert tuples(again.select("outcome").distinct()) == [("kept",)]

@@ -9,8 +9,9 @@ from stackquarry.functions.arrays import sorted_set
 from stackquarry.operators.graphs.components import connected_components
 from stackquarry.operators.graphs.depth import longest_paths
 from stackquarry.operators.graphs.labels import program_signatures
-from stackquarry.plans.resources.dependencies import graph_signatures
+from stackquarry.plans.resources.dependencies import cross_tool_architectures, graph_signatures
 from stackquarry.plans.resources.inputs import read_resources
+from tests.awkward_tables import AWKWARD_TABLES
 from tests.tables import resource, stored_rows, tuples
 
 
@@ -116,3 +117,20 @@ def test_signatures_agree_with_labels_that_are_compared_in_full(request, spark,
         program: (min(group), len(group), len(shape)) for shape, group in alike.items() for program in group
     }
     assert len({row.signature for row in found}) == len(alike)
+
+
+def test_an_architecture_is_shared_only_if_two_tools_wire_it_alike(spark, make_tables):
+    def pair(program: str, first: str, second: str) -> list[dict]:
+        return [resource(program, f"{program} a", first, [f"{program} b"]), resource(program, f"{program} b", second)]
+
+    resources = [
+        *pair("1/a", "cdk:aws:function", "cdk:aws:role"),
+        *pair("1/b", "cdk:aws:function", "cdk:aws:role") * 2,
+        *pair("2/c", "pulumi:gcp:function", "pulumi:gcp:role"),
+        *pair("3/reversed", "pulumi:aws:role", "pulumi:aws:function"),
+        *pair("4/mixed", "cdk:aws:queue", "pulumi:aws:queue"),
+        *pair("5/untyped", None, "custom"),
+    ]
+    data_dir = make_tables(program_resources=resources, resource_aliases=AWKWARD_TABLES["resource_aliases"])
+    found = cross_tool_architectures(spark, data_dir).drop("signature")
+    assert tuples(found) == [("AWS CDK", 2, 1, "1/a"), ("Pulumi", 1, 1, "2/c")]
