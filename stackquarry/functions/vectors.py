@@ -1,28 +1,32 @@
 """Expressions over embeddings."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stackquarry.functions.arrays import bind
-
 EMBEDDING_SIZE = 32
 
 
+def is_usable(vector: Column, size: int = EMBEDDING_SIZE) -> Column:
+    """Whether a vector has a direction: the right size, only finite numbers, and not all zero. Never null."""
+    # Spark orders NaN above infinity, and looking for an absent value among null elements gives null.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    usable = (F.size(vector) == size) & (largest > 0) & (largest < math.inf) & ~F.array_contains(vector, math.inf)
+    return F.coalesce(usable, F.lit(False))
+
+
 def dot(a: Column, b: Column) -> Column:
     """The dot product, in doubles."""
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def is_usable(vector: Column, size: int = EMBEDDING_SIZE) -> Column:
-    """Whether a vector has a direction: the right size, only finite numbers, and not all zero. Never null."""
-    # Spark orders NaN above infinity, and a null element makes the whole sum null.
-    has_length = bind(dot(vector, vector), lambda square: (square > 0) & (square < float("inf")))
-    return F.coalesce((F.size(vector) == size) & has_length, F.lit(False))
+def norm(vector: Column) -> Column:
+    """The length of a usable vector; null for any other."""
+    return F.when(is_usable(vector), F.sqrt(dot(vector, vector)))
 
 
-def cosine(a: Column, b: Column, size: int = EMBEDDING_SIZE) -> Column:
+def cosine(a: Column, b: Column) -> Column:
     """The cosine of two vectors; null unless both are usable."""
-    # A null, infinite or missing element, or a length of zero, each leave the quotient null or NaN.
-    quotient = F.try_divide(dot(a, b), F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
-    return F.when((F.size(a) == size) & (F.size(b) == size), F.nanvl(quotient, F.lit(None)))
+    return dot(a, b) / (norm(a) * norm(b))

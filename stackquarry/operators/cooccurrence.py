@@ -13,6 +13,7 @@ from stackquarry.functions.arrays import sorted_set
 from stackquarry.operators.itemsets import baskets_holding, itemset_name
 from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.operators.ranking import top_per_group
+from stackquarry.runtime.sizing import broadcast_if_small
 from stackquarry.runtime.workspace import checkpoint
 
 # The items per side of one block of the product, which bounds a task's memory for any vocabulary.
@@ -65,7 +66,7 @@ def _upper_triangle(baskets: pa.ListArray) -> Iterator[tuple[pa.Array, pa.Array,
 
 
 def cooccurrence(baskets: DataFrame) -> DataFrame:
-    """Each ``item_a`` before an ``item_b`` that shares a basket: ``n_both``, ``n_a``, ``n_b``, ``jaccard``, ``lift``."""
+    """Each ``item_a < item_b`` that share a basket, with ``n_both``, ``n_a``, ``n_b``, ``jaccard`` and ``lift``."""
     baskets = checkpoint(baskets.select("items"))
     singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
     pairs = pair_counts(baskets).where(F.col("item_a") < F.col("item_b")).withColumnRenamed("n", "n_both")
@@ -84,27 +85,29 @@ def count_distinct_pairs(members: DataFrame, by: str, words_per_slice: int = WOR
     needs to be small. An item of a single basket cannot repeat a pair, so its pairs follow from the basket's
     size. The other items are numbered and handled as bits, 64 by 64 at a time.
     """
-    members = checkpoint(members.select(by, "basket", "item").distinct())
-    items = members.groupBy(by, "item").agg(F.count("*").alias("n_baskets"), F.min(F.xxhash64("basket")).alias("home"))
+    basket = F.xxhash64("basket")
+    items = members.groupBy(by, "item").agg(
+        F.count("*").alias("n_uses"), F.min(basket).alias("home"), (F.min(basket) < F.max(basket)).alias("is_shared")
+    )
     # Common items, and rare ones of the same basket, get neighbouring numbers and so fill few words.
-    numbered = items.orderBy(by, F.desc("n_baskets"), "home").withColumn("number", F.monotonically_increasing_id())
-    numbers = checkpoint(numbered.select(by, "item", F.when(F.col("n_baskets") > 1, F.col("number")).alias("number")))
+    ordered = items.orderBy(by, F.when(F.col("is_shared"), F.col("n_uses")).desc(), "home")
+    numbers = broadcast_if_small(ordered.drop("n_uses", "home").withColumn("number", F.monotonically_increasing_id()))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("number") % 64).cast("int"))
     words = checkpoint(
         skew_join(members, numbers, [by, "item"])
-        .groupBy(by, "basket", F.shiftright("number", 6).alias("word"))
-        .agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n_items"))
+        .groupBy(by, "basket", "is_shared", F.shiftright("number", 6).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
     )
     baskets = words.groupBy(by, "basket").agg(
-        F.sum("n_items").alias("size"),
-        F.sum(F.when(F.col("word").isNull(), F.col("n_items")).otherwise(0)).alias("n_private"),
-        F.ceil(F.count("word") / words_per_slice).alias("n_slices"),
+        F.sum(F.bit_count("bits")).alias("size"),
+        F.sum(F.when(F.col("is_shared"), 0).otherwise(F.bit_count("bits"))).alias("n_private"),
+        F.ceil(F.count_if("is_shared") / words_per_slice).alias("n_slices"),
     )
     private_pairs = F.shiftright(F.col("n_private") * (2 * F.col("size") - F.col("n_private") - 1), 1)
     parts = [
         numbers.select(by, F.lit(1).alias("n_items")),
         baskets.select(by, F.lit(1).alias("n_baskets"), private_pairs.alias("n_pairs")),
-        _partner_counts(skew_join(words.where(F.col("word").isNotNull()), baskets, [by, "basket"]), by),
+        _partner_counts(skew_join(words.where("is_shared"), baskets, [by, "basket"]), by),
     ]
     return union_all(parts).groupBy(by).agg(*(F.sum(name).alias(name) for name in ("n_baskets", "n_items", "n_pairs")))
 

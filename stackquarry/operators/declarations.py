@@ -108,7 +108,7 @@ def code_declarations(code: DataFrame) -> DataFrame:
 
 
 def yaml_declarations(projects: DataFrame) -> DataFrame:
-    """The entries under ``resources:`` in YAML project files, like :func:`code_declarations` but by ``resource_type``."""
+    """The entries under ``resources:`` in YAML project files, with ``resource_type`` in place of ``call_name``."""
     text = F.regexp_replace("content", r"(?md)\r|^[ \t]*+#.*", "")
     section = F.regexp_extract(text, r"(?md)^resources:[ \t]*+((?:\n(?!\S).*+)*+)", 1)
     entries = _matches(section, r"(?md)^([ \t]++)[\w.-]++:.*+(?:\n(?:\1[ \t].*+|[ \t]*+$))*+")

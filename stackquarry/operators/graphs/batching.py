@@ -14,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.operators.graphs.structure import referenced_names
+from stackquarry.functions.arrays import or_empty
 from stackquarry.operators.joins import skew_join
+from stackquarry.runtime.sizing import broadcast_if_small
 
 LINKS_PER_TASK = 500_000
-_MAX_BROADCAST_PROGRAMS = 50_000
 
 
 class NumberedLinks(NamedTuple):
@@ -29,6 +29,11 @@ class NumberedLinks(NamedTuple):
     targets: np.ndarray
 
 
+def referenced_names() -> Column:
+    """The distinct names that a resource refers to, without nulls and without its own."""
+    return F.array_except(or_empty("refs"), F.array("name", F.lit(None)))
+
+
 def resource_links(resources: DataFrame, *attributes: Column) -> DataFrame:
     """The links of a resource table, with ``attributes`` of their source. They may repeat or have unknown targets."""
     targets = F.explode_outer(referenced_names()).alias("target")
@@ -53,12 +58,11 @@ def solve_small_graphs(
     n_links, n_large = sizes.agg(F.sum("n"), F.count_if(is_large)).first()
     small, large = links, None
     if n_large:
-        programs = sizes.where(is_large).select("program")
-        programs = F.broadcast(programs) if n_large <= _MAX_BROADCAST_PROGRAMS else programs
+        programs = broadcast_if_small(sizes.where(is_large).select("program"))
         small, large = (skew_join(links, programs, "program", how) for how in ("left_anti", "left_semi"))
     n_batches = max(links.sparkSession.sparkContext.defaultParallelism, (n_links or 0) // links_per_task)
     batches = small.withColumn("batch", F.pmod(F.xxhash64("program"), F.lit(n_batches))).groupBy("batch")
-    return batches.applyInArrow(lambda batch: solve(batch), schema), large
+    return batches.applyInArrow(lambda batch: solve(batch.drop_columns("batch")), schema), large
 
 
 def number_links(links: pa.Table) -> NumberedLinks:

@@ -1,49 +1,9 @@
-"""Nodes, edges and what can be counted from them directly."""
+"""What can be counted from nodes and edges without following paths."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.functions.arrays import or_empty
-from stackquarry.operators.joins import skew_join
-from stackquarry.operators.resources import with_aliases
-
-
-def referenced_names() -> Column:
-    """The distinct names that a resource refers to, without nulls and without its own."""
-    return F.array_except(or_empty("refs"), F.array("name", F.lit(None)))
-
-
-def typed_nodes(resources: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per ``program`` and ``name``, with its ``targets`` and its ``shared_type`` and ``solution``, if known."""
-    nodes = resources.select("program", "name", "resource_type", referenced_names().alias("targets")).distinct()
-    return with_aliases(nodes, aliases, "left")
-
-
-def resolve_references(nodes: DataFrame, how: str = "inner") -> DataFrame:
-    """The edges between :func:`typed_nodes`: ``source``, ``target``, their types and the source's ``solution``.
-
-    With ``how="left"`` references to unknown names stay, with ``resolved`` null.
-    """
-    references = nodes.select(
-        "program",
-        F.col("name").alias("source"),
-        F.explode("targets").alias("target"),
-        F.col("shared_type").alias("source_type"),
-        "solution",
-    )
-    targets = nodes.select(
-        "program",
-        F.col("name").alias("target"),
-        F.col("shared_type").alias("target_type"),
-        F.lit(True).alias("resolved"),
-    )
-    return skew_join(references, targets, ["program", "target"], how)
-
-
-def mark_mutual(edges: DataFrame) -> DataFrame:
-    """Add ``mutual``: whether the reverse edge exists too. A window of at most two rows replaces a self-join."""
-    both_ends = Window.partitionBy("program", F.least("source", "target"), F.greatest("source", "target"))
-    return edges.withColumn("mutual", F.count("*").over(both_ends) > 1)
+from stackquarry.operators.graphs.batching import referenced_names
 
 
 def graph_sizes(resources: DataFrame) -> DataFrame:
@@ -73,19 +33,15 @@ def typed_chains(edges: DataFrame) -> DataFrame:
     Chains are never listed. Each middle node counts its edges by the type at their other end, and the counts
     are multiplied, so a hub costs by its neighbours' types and not by their number.
     """
-    middle = ["program", "middle"]
-    incoming = (
-        mark_mutual(edges)
-        .groupBy("program", F.col("target").alias("middle"), "solution", "source_type", "target_type")
-        .agg(F.count("*").alias("n_in"), F.count_if("mutual").alias("n_returning"))
-    )
+    incoming = edges.groupBy("program", F.col("target").alias("middle"), "solution", "source_type", "target_type")
+    incoming = incoming.agg(F.count("*").alias("n_in"), F.count_if("mutual").alias("n_returning"))
     outgoing = edges.groupBy("program", F.col("source").alias("middle"), F.col("target_type").alias("last_type"))
     outgoing = outgoing.agg(F.count("*").alias("n_out"))
-    round_trips = F.when(F.col("last_type") == F.col("source_type"), F.col("n_returning")).otherwise(0)
-    chains = incoming.join(outgoing, middle).select(
+    there_and_back = F.when(F.col("last_type") == F.col("source_type"), F.col("n_returning")).otherwise(0)
+    chains = incoming.join(outgoing, ["program", "middle"]).select(
         "program",
         "solution",
         F.array("source_type", "target_type", "last_type").alias("types"),
-        (F.col("n_in") * F.col("n_out") - round_trips).alias("n_chains"),
+        (F.col("n_in") * F.col("n_out") - there_and_back).alias("n_chains"),
     )
     return chains.where(F.col("n_chains") > 0)

@@ -49,9 +49,7 @@ def _grow_patterns(baskets: DataFrame, n_baskets: int, support: Support) -> Data
         found = baskets.limit(0).select("items", F.lit(0).cast("bigint").alias("freq"))
     else:
         found = FPGrowth(minSupport=support.fraction(n_baskets)).fit(baskets).freqItemsets
-    return found.select(
-        F.col("items").alias("pattern"), F.col("freq").alias("n"), F.try_divide("freq", F.lit(n_baskets)).alias("support")
-    )
+    return found.toDF("pattern", "n").withColumn("support", F.try_divide("n", F.lit(n_baskets)))
 
 
 def derive_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:

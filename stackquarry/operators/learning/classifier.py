@@ -1,12 +1,15 @@
 """Logistic regression over sets of items, fitted on some rows and judged on the others."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from typing import NamedTuple
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import literal
 from stackquarry.operators.learning.features import item_hasher
+from stackquarry.runtime.workspace import checkpoint
 
 HASHED_SIZE = 1 << 13
 MAX_ITERATIONS = 20
@@ -14,28 +17,31 @@ MAX_ITERATIONS = 20
 SCORE_LEVELS = 100_000
 
 
-def fit_classifier(rows: DataFrame, label: str, regularization: float = 0.003) -> PipelineModel | None:
-    """Learn the boolean ``label`` from the ``items`` of the rows that are not ``held_out``; ``None`` without any."""
-    training = rows.where(~F.col("held_out")).select("items", F.col(label).cast("double").alias("label"))
+class Classified(NamedTuple):
+    """The ``model``, unless there was nothing to learn from, and all rows ``scored`` with the chance of the label."""
+
+    model: PipelineModel | None
+    scored: DataFrame
+
+
+def classify(rows: DataFrame, label: str, regularization: float = 0.003) -> Classified:
+    """Learn the boolean ``label`` from the rows that are not ``held_out``, and replace ``items`` by a ``score``."""
+    hasher = item_hasher(HASHED_SIZE)
+    hashed = checkpoint(hasher.transform(rows).drop("items"))
+    training = hashed.where(~F.col("held_out")).select("features", F.col(label).cast("double").alias("label"))
     if training.isEmpty():
-        return None
+        return Classified(None, hashed.withColumn("score", F.lit(0.5)).drop("features"))
     # Unstandardised, the penalty holds back rare items most, about which least is known.
     regression = LogisticRegression(regParam=regularization, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
-    return Pipeline(stages=[item_hasher(HASHED_SIZE), regression]).fit(training)
-
+    fitted = regression.fit(training)
 
-def with_scores(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``score``, the modelled chance that the label holds; one half without a model."""
-    if model is None:
-        return rows.withColumn("score", F.lit(0.5))
     # A freshly fitted regression sends its whole session to the tasks, which fails once the session has used an
     # Observation. Its weights alone are enough.
-    hasher, regression = model.stages
-    weights = literal(regression.coefficients.toArray().tolist(), "array<double>")
-    log_odds = F.aggregate(
-        F.unwrap_udt("features")["indices"], F.lit(regression.intercept), lambda total, index: total + F.get(weights, index)
-    )
-    return hasher.transform(rows).select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("score"))
+    weights = literal(fitted.coefficients.toArray().tolist(), "array<double>")
+    present = F.unwrap_udt("features")["indices"]
+    log_odds = F.aggregate(present, F.lit(fitted.intercept), lambda total, index: total + F.get(weights, index))
+    scored = hashed.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("features")
+    return Classified(PipelineModel([hasher, fitted]), scored)
 
 
 def held_out_quality(scored: DataFrame, label: str) -> DataFrame:

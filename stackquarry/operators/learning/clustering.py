@@ -18,7 +18,7 @@ COMMONEST_ITEMS = 10
 
 
 class Clustering(NamedTuple):
-    """``members`` has each row's ``n_items``, ``cluster`` and ``distance``; ``clusters`` their ``size`` and ``commonest`` items."""
+    """Each row's ``n_items``, ``cluster`` and ``distance``, and each cluster's ``size`` and ``commonest`` items."""
 
     members: DataFrame
     clusters: DataFrame

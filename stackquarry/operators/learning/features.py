@@ -16,7 +16,8 @@ def item_hasher(size: int, output: str = "features") -> HashingTF:
 
 def level_items(name: str, level: Column) -> Column:
     """A small count as the items ``name>=0`` up to ``name>=level``, from which a linear model can learn any curve."""
-    return F.transform(F.sequence(F.lit(0), level.cast("int")), lambda step: F.concat(F.lit(f"{name}>="), step.cast("string")))
+    steps = F.sequence(F.lit(0), level.cast("int"))
+    return F.transform(steps, lambda step: F.concat(F.lit(f"{name}>="), step.cast("string")))
 
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:

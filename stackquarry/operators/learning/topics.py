@@ -21,7 +21,7 @@ _WEIGHTS_SCHEMA = "topic int, item string, n bigint, weight double"
 
 
 class Topics(NamedTuple):
-    """``weights`` has each ``topic`` with each ``item``, its ``n`` documents and its ``weight``; ``mixtures`` each document's."""
+    """Each ``topic`` with each ``item``, its ``n`` documents and ``weight``; and each document's ``mixture``."""
 
     weights: DataFrame
     mixtures: DataFrame

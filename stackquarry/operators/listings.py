@@ -47,11 +47,12 @@ PROJECT_SEARCHES = (Search("Pulumi", ("yml", "yaml")), Search("cdk", ("json",)),
 
 def search_files(files: DataFrame, searches: Sequence[Search]) -> DataFrame:
     """Run all searches in one pass over names and sizes, giving one row per search and repository with a match."""
-    results = [
-        F.when(search.matches(), F.struct(F.lit(search.listing_name).alias("output"), F.lit(search.stem).alias("listing")))
-        for search in searches
-    ]
-    found = files.select("repository", "path", "size", F.inline(F.array_compact(F.array(*results))))
+
+    def result_of(search: Search) -> Column:
+        names = F.struct(F.lit(search.listing_name).alias("output"), F.lit(search.stem).alias("listing"))
+        return F.when(search.matches(), names)
+
+    found = files.select("repository", "path", "size", F.inline(F.array_compact(F.array(*map(result_of, searches)))))
     return found.groupBy("output", "listing", "repository").agg(
         F.count("*").alias("n_files"), F.sum("size").alias("total_size"), F.min("path").alias("first_path")
     )

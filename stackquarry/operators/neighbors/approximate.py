@@ -25,6 +25,7 @@ from stackquarry.operators.neighbors.exact import (
     unit_rows,
 )
 from stackquarry.operators.ranking import top_per_group
+from stackquarry.runtime.sizing import broadcast_if_small
 from stackquarry.runtime.workspace import checkpoint
 
 VECTORS_PER_CELL = 1_000
@@ -65,7 +66,7 @@ def _plan_search(copies: DataFrame, n_vectors: int, k: int, recall: float) -> tu
     training = _sample(copies, n_sampled, n_vectors, seed=1).select("vector").toArrow()
     cells = Cells.fit(unit_rows(training["vector"]), n_cells)
 
-    # Ids that carry their vector bring both ends of each exact match back without a join.
+    # There are at most k + 1 matches per trial. Its id carries its vector, so only the other end is looked up.
     keyed = copies.select(F.struct("id", "vector").alias("id"), "vector")
     trials = nearest_neighbors(_sample(keyed, _TRIAL_QUERIES, n_vectors, seed=2), copies, k + 1)
     wanted = trials.where(F.col("query.id") != F.col("neighbor")).select("query.vector", F.col("neighbor").alias("id"))
@@ -73,7 +74,9 @@ def _plan_search(copies: DataFrame, n_vectors: int, k: int, recall: float) -> tu
     n_visits = 1
     if pairs.num_rows:
         asking, homes = unit_rows(pairs["vector"]), cells.home(unit_rows(pairs["wanted"]))
-        while n_visits < cells.count and (_visits(cells, asking, n_visits) == homes[:, None]).any(axis=1).mean() < recall:
+        while n_visits < cells.count:
+            if (_visits(cells, asking, n_visits) == homes[:, None]).any(axis=1).mean() >= recall:
+                break
             n_visits = math.ceil(n_visits * 1.25)
     _log.info("Each of %d vectors visits %d of %d cells", n_vectors, n_visits, cells.count)
     return cells, n_visits
@@ -112,7 +115,8 @@ def _search_cells(copies: DataFrame, cells: Cells, n_visits: int, k: int, rows_p
     crowds = crowds.agg(
         F.ceil(F.count_if(F.col("position") == 0) / rows_per_slice).alias("n_resident"),
         F.ceil(F.count("*") / rows_per_slice).alias("n_visitor"),
-    ).where(F.col("n_visitor") > 1)
+    )
+    crowds = broadcast_if_small(crowds.where(F.col("n_visitor") > 1))
 
     def sliced(side: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(F.col(f"n_{role}"), F.lit(1)) for role in (own, other))

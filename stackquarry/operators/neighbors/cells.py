@@ -49,7 +49,7 @@ class Cells:
     def nearest(self, vectors: np.ndarray, n: int) -> np.ndarray:
         """Up to ``n`` cells for each vector, nearest first."""
         step = max(1, _MATRIX_CELLS // (n * len(self.codebooks[0])))
-        return np.vstack([self._beam_search(vectors[start : start + step], n) for start in range(0, len(vectors), step)])
+        return np.vstack([self._beam_search(part, n) for part in np.split(vectors, range(step, len(vectors), step))])
 
     def _beam_search(self, vectors: np.ndarray, width: int) -> np.ndarray:
         rows = np.arange(len(vectors))[:, None]

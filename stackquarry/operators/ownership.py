@@ -32,8 +32,8 @@ def folder_owners(files: DataFrame, roots: DataFrame) -> DataFrame:
     folders = files.select(folder_prefix(F.col("path")).alias("folder")).distinct()
     candidates = folders.withColumn("root", F.explode(enclosing_prefixes(F.col("folder"))))
     # The roots around one folder are prefixes of each other, so the greatest is the nearest.
-    nearest = skew_join(candidates, owners, "root").groupBy("folder").agg(F.max(F.struct("root", "program")).alias("owner"))
-    return nearest.select("folder", "owner.*")
+    nearest = F.max(F.struct("root", "program")).alias("nearest")
+    return skew_join(candidates, owners, "root").groupBy("folder").agg(nearest).select("folder", "nearest.*")
 
 
 def assign_to_program(rows: DataFrame, owners: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,5 +1,6 @@
 """Counting tokens: distributions, characteristic words and heavy hitters."""
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,9 +15,11 @@ from stackquarry.operators.joins import skew_join
 from stackquarry.operators.ranking import top_per_group
 from stackquarry.runtime.workspace import checkpoint
 
+_BLANK_NON_IDENTIFIERS = re.sub(rb"\W", b" ", bytes(range(256)))
+
 
 def token_distribution(documents: DataFrame, by: str, tokens: Column) -> DataFrame:
-    """Per key and ``token``: ``n`` occurrences, the ``n_documents`` that hold it, and its ``share`` of the key's tokens."""
+    """Per key and ``token``: ``n`` occurrences, their ``share`` of all, and the ``n_documents`` that hold it."""
     # Listing a document's distinct tokens beside all of them counts documents without ids or a second shuffle.
     lists = F.posexplode(bind(tokens, lambda found: F.array(found, F.array_distinct(found))))
     listed = documents.select(by, lists.alias("is_distinct", "tokens")).withColumn("token", F.explode("tokens"))
@@ -42,15 +45,15 @@ def top_keywords(texts: DataFrame, document: str, tokens: Column, k: int) -> Dat
     return top_per_group(scored, [document], [F.rint(F.col("score") * 1e9).desc(), "token"], k)
 
 
-def heavy_hitters(rows: DataFrame, by: str, tokens: Column, min_share: float, max_error: float) -> DataFrame:
-    """Per text key: every ``token`` with ``min_share`` of the key's ``total_tokens``, and its ``approx_count``.
+def heavy_hitters(rows: DataFrame, by: str, code: str, min_share: float, max_error: float) -> DataFrame:
+    """Per text key: each identifier, as ``token``, with ``min_share`` of ``total_tokens``, and its ``approx_count``.
 
     Counts fall short by at most ``max_error`` of the total, so tokens that close to the share may appear too.
     Each task keeps a Misra-Gries summary, and these add up without further error (Agarwal et al., PODS 2012).
     The long tail of rare tokens is therefore never shuffled.
     """
     summarise = partial(_summarise, int(1 / max_error))
-    summaries = rows.select(F.col(by).alias("key"), tokens.alias("tokens")).mapInArrow(
+    summaries = rows.select(F.col(by).alias("key"), F.col(code).cast("binary").alias("code")).mapInArrow(
         summarise, "key string, token string, n bigint"
     )
     counts = checkpoint(summaries.groupBy(F.col("key").alias(by), "token").agg(F.sum("n").alias("approx_count")))
@@ -64,7 +67,7 @@ def _summarise(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     summaries: dict[str, list[pa.Table]] = {}
     for batch in batches:
         for key in batch["key"].drop_null().unique().to_pylist():
-            tokens = batch["tokens"].filter(pc.equal(batch["key"], key)).flatten()
+            tokens = _split_identifiers(batch["code"].filter(pc.equal(batch["key"], key)))
             seen = pa.Table.from_struct_array(tokens.value_counts()).rename_columns(["token", "n"])
             summaries[key] = [_merge_counters([*summaries.get(key, []), seen], capacity)]
             yield pa.record_batch({"key": [key], "token": pa.nulls(1, tokens.type), "n": [len(tokens)]})
@@ -72,6 +75,12 @@ def _summarise(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield from counters.add_column(0, "key", pa.repeat(key, counters.num_rows)).to_batches()
 
 
+def _split_identifiers(texts: pa.Array) -> pa.Array:
+    """Blanking all other bytes and splitting at the blanks is several times faster than a regular expression."""
+    spaced = b" ".join(texts.drop_null().to_pylist()).translate(_BLANK_NON_IDENTIFIERS).strip()
+    return pc.ascii_split_whitespace(pa.array([spaced or None], pa.string())).flatten()
+
+
 def _merge_counters(parts: list[pa.Table], capacity: int) -> pa.Table:
     merged = pa.concat_tables(parts).group_by("token", use_threads=False).aggregate([("n", "sum")])
     counts = merged["n_sum"].to_numpy()

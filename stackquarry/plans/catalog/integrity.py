@@ -50,7 +50,9 @@ def link_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     def distinct(table: str, **columns: str) -> DataFrame:
         return read_catalog(spark, data_dir, table).select(*columns.values()).toDF(*columns).distinct()
 
-    programs = distinct("programs", program="id", repository="repository", solution="solution", program_language="language")
+    programs = distinct(
+        "programs", program="id", repository="repository", solution="solution", program_language="language"
+    )
     repositories = distinct("repositories", repository="id", repository_name="name", forks="forks")
     tests = distinct("testing_files", program="program", test_file="file", test_language="language")
     # A left join can only be split on its left, and one program may have a large share of the tests. So this
@@ -137,7 +139,10 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         return programs.select(F.col("id").alias("program"), F.array(*fields).alias(name))
 
     stored = described(read_catalog(spark, data_dir, "programs"), "stored")
-    found = described(program_metadata(read_table(spark, data_dir, "source_files"), read_rules(spark, data_dir)), "found")
-    cells = F.inline(F.arrays_zip("column_name", "stored", "found"))
-    compared = joins.skew_join(stored, found, "program").withColumn("column_name", F.lit(fields)).select("program", cells)
+    analysed = program_metadata(read_table(spark, data_dir, "source_files"), read_rules(spark, data_dir))
+    compared = (
+        joins.skew_join(stored, described(analysed, "found"), "program")
+        .withColumn("column_name", F.lit(fields))
+        .select("program", F.inline(F.arrays_zip("column_name", "stored", "found")))
+    )
     return compared.where(F.col("found").isNotNull() & ~F.col("found").eqNullSafe(F.col("stored"))).distinct()

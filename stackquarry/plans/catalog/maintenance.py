@@ -27,12 +27,11 @@ def merge_search(stored: DataFrame, hits: DataFrame) -> DataFrame:
     A hit wins only if it reports a later update. It then replaces all that a search reports, nulls included.
     """
     latest = hits.groupBy(F.col("repository").alias("id")).agg(latest_hit(*REPORTED_FIELDS).alias("hit"))
-    is_newer = F.col("hit.updated").isNotNull() & (F.col("updated").isNull() | (F.col("updated") < F.col("hit.updated")))
+    hit, updated = F.col("hit"), F.col("updated")
+    is_newer = hit.updated.isNotNull() & (updated.isNull() | (updated < hit.updated))
     outcome = F.when(F.col("is_stored").isNull(), "inserted").when(is_newer, "updated").otherwise("kept")
     matched = stored.withColumn("is_stored", F.lit(True)).join(latest, "id", "full").withColumn("outcome", outcome)
-    fields = {
-        field: F.when(F.col("outcome") == "kept", F.col(field)).otherwise(F.col("hit")[field]) for field in REPORTED_FIELDS
-    }
+    fields = {name: F.when(F.col("outcome") == "kept", F.col(name)).otherwise(hit[name]) for name in REPORTED_FIELDS}
     return matched.withColumns(fields).select(*stored.columns, "outcome")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import or_empty
 from stackquarry.operators.corpus import package_files
+from stackquarry.operators.frequencies import group_sizes
 from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.operators.licenses import classify_licenses
 from stackquarry.operators.listings import mark_downloaded, merge_listings
@@ -74,7 +75,7 @@ def _with_tests(programs: DataFrame, tests: DataFrame) -> DataFrame:
 
 
 def _summarise(repositories: DataFrame, tests: DataFrame, package: DataFrame) -> DataFrame:
-    tested = tests.where(F.col("program").isNotNull()).groupBy("repository", "program").agg(F.count("*").alias("n_tests"))
+    tested = group_sizes(tests, "repository", "program").withColumnRenamed("n", "n_tests")
     counts = (
         union_all([tested, package.select("repository", F.lit(True).alias("is_packaged"))])
         .groupBy(F.col("repository").alias("id"))

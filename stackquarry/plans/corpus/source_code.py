@@ -39,7 +39,10 @@ def read_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def program_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n_files``, ``n_lines`` and ``n_comment_lines`` of each catalog ``program`` and ``language``."""
     measured = read_code(spark, data_dir).select(
-        "path", "language", text.count_lines("content").alias("lines"), text.count_comment_lines("content").alias("comments")
+        "path",
+        "language",
+        text.count_lines("content").alias("lines"),
+        text.count_comment_lines("content").alias("comments"),
     )
     return (
         assign_to_program(measured, read_owners(spark, data_dir))
@@ -89,14 +92,14 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2_
 @query
 def approx_top_code_tokens(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """Find each language's commonest identifiers. Counts are off by at most a quarter of ``min_share``."""
-    return heavy_hitters(read_code(spark, data_dir), "language", text.identifiers("content"), min_share, min_share / 4)
+    return heavy_hitters(read_code(spark, data_dir), "language", "content", min_share, min_share / 4)
 
 
 @query
 def resource_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the kinds of resource that each program's code constructs, by the names that it calls."""
     calls = read_code(spark, data_dir).select("path", declarations.called_names(F.col("content")).alias("calls"))
-    owned = assign_to_program(calls, read_owners(spark, data_dir)).select("program", F.explode("calls").alias("call_name"))
+    owned = assign_to_program(calls, read_owners(spark, data_dir)).withColumn("call_name", F.explode("calls"))
     known = read_table(spark, data_dir, "resource_aliases").select("call_name")
     resource_calls = skew_join(owned, known, "call_name", "left_semi").groupBy("program")
     return resource_calls.agg(sorted_set("call_name").alias("call_names"), F.count("*").alias("n_calls"))
@@ -133,7 +136,8 @@ def training_pairs(spark: SparkSession, data_dir: str, output_dir: str | None =
     programs = read_catalog(spark, data_dir, "programs")
     is_telling = F.regexp_count("description", F.lit(r"\S+")) >= min_words
     described = programs.groupBy(F.col("id").alias("program")).agg(
-        F.min(F.when(is_telling, F.col("description"))).alias("description"), F.bool_or(catalog.is_tested()).alias("tested")
+        F.min(F.when(is_telling, F.col("description"))).alias("description"),
+        F.bool_or(catalog.is_tested()).alias("tested"),
     )
     described = described.dropna()
     code = code_files(read_table(spark, data_dir, "source_files"))

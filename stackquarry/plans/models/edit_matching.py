@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import bind
 from stackquarry.functions.text import identifiers, words
-from stackquarry.functions.vectors import cosine
+from stackquarry.functions.vectors import dot, norm
 from stackquarry.operators.edits import change_kind, complete_edits, with_line_changes
-from stackquarry.operators.learning.classifier import fit_classifier, with_scores
+from stackquarry.operators.learning.classifier import classify
 from stackquarry.operators.learning.features import level_items
 from stackquarry.plans.models.program_quality import HOLD_OUT_ONE_IN, publish_model
 from stackquarry.registry import query
@@ -18,6 +18,7 @@ from stackquarry.sources.tables import read_table
 EDITS_PER_POOL = 64
 POOLS_PER_TASK = 1_000
 
+_IDENTITY = ("edit_id", "request_id", "template_format", "language")
 _COMPARED_PARTS = ("added", "removed", "context")
 
 
@@ -32,13 +33,13 @@ def contrastive_edit_model(
     ``rank`` is 1 where the right edit beats all ``n_candidates``. All formats of a request are held out together.
     """
     edits = complete_edits(read_table(spark, data_dir, "template_edits")).where(F.col("request").isNotNull())
-    pairs = checkpoint(_describe_pairs(_candidate_pairs(checkpoint(_describe_edits(spread(edits))), n_decoys)))
-    model = fit_classifier(pairs, "is_right", regularization=1e-4)
+    model, pairs = classify(_describe_pairs(_candidate_pairs(edits, n_decoys)), "is_right", regularization=1e-4)
 
-    decoy_score = F.when(~F.col("is_right"), F.col("score"))
-    keys = ["edit_id", "request_id", "template_format", "language", "held_out"]
-    contests = with_scores(pairs, model).groupBy(*keys)
-    contests = contests.agg(F.max_by("score", "is_right").alias("score"), F.collect_list(decoy_score).alias("decoys"))
+    keys = [*_IDENTITY, "held_out"]
+    contests = pairs.groupBy(*keys).agg(
+        F.max_by("score", "is_right").alias("score"),
+        F.collect_list(F.when(~F.col("is_right"), F.col("score"))).alias("decoys"),
+    )
     ranked = checkpoint(
         contests.select(
             *keys,
@@ -63,52 +64,53 @@ def _terms(text: Column) -> Column:
 
 
 def _describe_edits(edits: DataFrame) -> DataFrame:
+    """Each request with its ``terms``, and as ``edit`` what a request is compared with."""
+
+    def with_norm(embedding: str) -> Column:
+        return F.struct(F.col(embedding).alias("vector"), norm(F.col(embedding)).alias("norm"))
+
     changes = with_line_changes(edits).withColumn("context", F.concat("added", "removed", "kept"))
-    request = F.struct(
-        "edit_id",
-        "request_id",
-        "template_format",
-        "language",
+    parts = [_terms(F.array_join(part, "\n")).alias(part) for part in _COMPARED_PARTS]
+    return changes.select(
+        *_IDENTITY,
         (F.pmod(F.xxhash64("request_id"), F.lit(HOLD_OUT_ONE_IN)) == 0).alias("held_out"),
         _terms(F.col("request")).alias("terms"),
-        "request_embedding",
+        with_norm("request_embedding").alias("asked"),
+        F.struct(*parts, with_norm("expected_embedding").alias("result"), "request_id").alias("edit"),
     )
-    parts = [_terms(F.array_join(part, "\n")).alias(part) for part in _COMPARED_PARTS]
-    return changes.select(request.alias("request"), F.struct(*parts, "expected_embedding").alias("edit"))
 
 
 def _candidate_pairs(edits: DataFrame, n_decoys: int) -> DataFrame:
-    """Deal the edits into small random pools, and offer each request the edits seated after it in its pool."""
-    draw = F.xxhash64("request.edit_id")
-    pool = Window.partitionBy("pool")
+    """Deal the edits into small random pools, and offer each request the edits that sit next to it in its pool."""
     n_pools = max(1, edits.count() // EDITS_PER_POOL)
     # Each edit turns into many pairs, so the tasks are sized here and not by the bytes that go into them.
     n_tasks = max(edits.sparkSession.sparkContext.defaultParallelism, n_pools // POOLS_PER_TASK)
-    pooled = edits.withColumn("pool", F.pmod(draw, F.lit(n_pools))).repartition(n_tasks, "pool")
-    seated = pooled.withColumns(
-        {"seat": F.row_number().over(pool.orderBy(draw)) - 1, "n_seats": F.count("*").over(pool)}
-    )
-    shifts = F.explode(F.sequence(F.lit(0), F.least(F.lit(n_decoys), F.col("n_seats") - 1)))
-    asking = seated.withColumn("shift", shifts).withColumn("seat", (F.col("seat") + F.col("shift")) % F.col("n_seats"))
-    offered = seated.select("pool", "seat", "edit", F.col("request.request_id").alias("made_for"))
-    met = asking.drop("edit").join(offered.hint("shuffle_hash"), ["pool", "seat"]).withColumn("is_right", F.col("shift") == 0)
+    draw = F.xxhash64("edit_id")
+    pooled = _describe_edits(spread(edits)).withColumn("pool", F.pmod(draw, F.lit(n_pools)))
+    seats = Window.partitionBy("pool").orderBy(draw)
+    after = F.collect_list("edit").over(seats.rowsBetween(1, n_decoys))
+    before = F.collect_list("edit").over(seats.rowsBetween(-n_decoys, -1))
+    seated = pooled.repartition(n_tasks, "pool").withColumn("beside", F.concat(after, before))
+
+    edit = F.col("edit")
+    undone = edit.withField("added", edit.removed).withField("removed", edit.added)
+    own = F.when(F.sort_array(edit.added) == F.sort_array(edit.removed), F.array(edit)).otherwise(F.array(edit, undone))
     # The same request in another language is no wrong answer.
-    pairs = met.where(F.col("is_right") | (F.col("made_for") != F.col("request.request_id")))
-    undone = edits.select("request.*", "edit.*", F.lit(False).alias("is_right"))
-    undone = undone.withColumns({"added": F.col("removed"), "removed": F.col("added")})
-    return pairs.select("request.*", "edit.*", "is_right").unionByName(
-        undone.where(F.sort_array("added") != F.sort_array("removed"))
-    )
+    others = F.slice(F.filter("beside", lambda other: other.request_id != F.col("request_id")), 1, n_decoys)
+    pairs = seated.select("*", F.posexplode(F.concat(own, others)).alias("position", "candidate"))
+    offered = [f"candidate.{part}" for part in (*_COMPARED_PARTS, "result")]
+    return pairs.select(*_IDENTITY, "held_out", "terms", "asked", *offered, (F.col("position") == 0).alias("is_right"))
 
 
 def _describe_pairs(pairs: DataFrame) -> DataFrame:
     """How much of the request recurs in each part of the edit, and each word crossed with the kind of change."""
     names = F.filter("terms", lambda term: term.contains("_"))
-    alignment = cosine(F.col("request_embedding"), F.col("expected_embedding"))
+    asked, result = F.col("asked"), F.col("result")
+    alignment = dot(asked.vector, result.vector) / (asked.norm * result.norm)
     levels = {part: F.size(F.array_intersect(part, "terms")) for part in _COMPARED_PARTS} | {
         "foreign_names": F.size(F.array_except(names, "context")),
         "alignment": F.greatest(alignment * 10, F.lit(0)),
     }
     crossed = bind(change_kind(), lambda kind: F.transform("terms", lambda term: F.concat_ws(":", kind, term)))
     items = F.concat(crossed, *(level_items(name, level) for name, level in levels.items()))
-    return pairs.withColumn("items", items).drop(*_COMPARED_PARTS, "terms", "request_embedding", "expected_embedding")
+    return pairs.select(*_IDENTITY, "held_out", "is_right", items.alias("items"))

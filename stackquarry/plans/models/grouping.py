@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import sorted_set
 from stackquarry.functions.text import words
-from stackquarry.operators.graphs.structure import resolve_references, typed_chains
+from stackquarry.operators.graphs.edges import resolve_references
+from stackquarry.operators.graphs.structure import typed_chains
 from stackquarry.operators.joins import union_all
 from stackquarry.operators.learning.clustering import Clustering, cluster_sets
 from stackquarry.operators.learning.embedding import embed_sets
@@ -63,8 +64,9 @@ def learned_graph_embeddings(spark: SparkSession, data_dir: str, size: int = 32)
     A graph is described by the types along its walks of one, two and three resources, which is what two layers
     of message passing can see. Names, tools and text play no part.
     """
-    nodes = checkpoint(inputs.read_nodes(spark, data_dir).fillna(UNKNOWN_TYPE, ["shared_type"]))
-    edges = checkpoint(resolve_references(nodes))
+    resources = inputs.read_typed_resources(spark, data_dir).fillna(UNKNOWN_TYPE, ["shared_type"])
+    nodes = resources.select("program", "name", "shared_type").distinct()
+    edges = checkpoint(resolve_references(resources).where("resolved"))
     walks = [
         nodes.select("program", F.array("shared_type").alias("types")),
         edges.select("program", F.array("source_type", "target_type").alias("types")),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackquarry.operators.distributions import quantile
-from stackquarry.operators.learning.classifier import fit_classifier, held_out_quality, with_scores
+from stackquarry.operators.learning.classifier import classify, held_out_quality
 from stackquarry.operators.learning.density import DependenceTree
 from stackquarry.operators.resources import with_aliases
 from stackquarry.plans.resources import inputs
@@ -43,9 +43,8 @@ def production_readiness_model(spark: SparkSession, data_dir: str, output_dir: s
             (F.min("repository") % HOLD_OUT_ONE_IN == 0).alias("held_out"),
         )
     )
-    labelled = checkpoint(programs.where(F.col("n_known") > 0).join(inputs.read_test_status(spark, data_dir), "program"))
-    model = fit_classifier(labelled, "tested")
-    scored = with_scores(labelled, model).select("program", "tested", "held_out", "score")
+    labelled = programs.where(F.col("n_known") > 0).join(inputs.read_test_status(spark, data_dir), "program")
+    model, scored = classify(labelled.select("program", "tested", "held_out", "items"), "tested")
     publish_model(model, held_out_quality(scored, "tested"), output_dir)
     return scored
 

@@ -8,6 +8,7 @@ from stackquarry.functions.numbers import chi_square
 from stackquarry.operators.graphs import structure
 from stackquarry.operators.graphs.components import connected_components
 from stackquarry.operators.graphs.depth import longest_paths
+from stackquarry.operators.graphs.edges import resolve_references
 from stackquarry.operators.graphs.labels import program_signatures
 from stackquarry.operators.joins import skew_join
 from stackquarry.plans.corpus.source_code import program_lines
@@ -20,12 +21,16 @@ from stackquarry.sources.sinks import publish_result
 @query
 def dependency_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all dependency graphs as ``nodes`` and ``edges``, with ``unknown_references`` aside; return the edges."""
-    nodes = checkpoint(inputs.read_nodes(spark, data_dir))
-    references = checkpoint(structure.resolve_references(nodes, "left"))
+    resources = inputs.read_typed_resources(spark, data_dir)
+    references = checkpoint(resolve_references(resources))
     ends = ["program", "source", "target"]
-    edges = structure.mark_mutual(references.where("resolved").select(*ends, "source_type", "target_type"))
-    unknown = references.where(F.col("resolved").isNull()).select(*ends)
-    return publish_result("edges", edges, output_dir, nodes=nodes.drop("targets"), unknown_references=unknown)
+    return publish_result(
+        "edges",
+        references.where("resolved").select(*ends, "source_type", "target_type", "mutual"),
+        output_dir,
+        nodes=resources.select("program", "name", "resource_type", "shared_type").distinct(),
+        unknown_references=references.where(~F.col("resolved")).select(*ends),
+    )
 
 
 @query
@@ -51,7 +56,9 @@ def dependency_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_signatures(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
     """Fingerprint each program's architecture, whatever its tool and names, and group the programs that share one."""
     signatures = checkpoint(program_signatures(inputs.read_typed_resources(spark, data_dir), steps))
-    groups = signatures.groupBy("signature").agg(F.min("program").alias("representative"), F.count("*").alias("n_alike"))
+    groups = signatures.groupBy("signature").agg(
+        F.min("program").alias("representative"), F.count("*").alias("n_alike")
+    )
     alike = skew_join(signatures, groups, "signature")
     return alike.select("program", "signature", "representative", "n_alike", "n_labels")
 

@@ -18,8 +18,8 @@ def anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 3.5) -
     resources = inputs.read_resources(spark, data_dir)
     types = resources.groupBy("program").agg(F.count_distinct("resource_type").alias("n_types"))
     features = ["n_resources", "n_types", "n_edges"]
-    programs = graph_sizes(resources).join(types, "program").join(inputs.read_test_status(spark, data_dir), "program", "left")
-    scored = robust_scores(programs, features, "tested")
+    sizes = graph_sizes(resources).join(types, "program")
+    scored = robust_scores(sizes.join(inputs.read_test_status(spark, data_dir), "program", "left"), features, "tested")
     return scored.select("program", *features, "score", (F.col("score") > threshold).alias("is_anomaly"))
 
 

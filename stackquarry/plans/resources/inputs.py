@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stackquarry.operators.catalog import program_test_status
-from stackquarry.operators.graphs.structure import resolve_references, typed_nodes
+from stackquarry.operators.graphs.edges import resolve_references
 from stackquarry.operators.resources import type_baskets, with_aliases
 from stackquarry.sources.tables import read_catalog, read_table
 
@@ -33,14 +33,9 @@ def read_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_baskets(read_resources(spark, data_dir), read_aliases(spark, data_dir))
 
 
-def read_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of all dependency graphs."""
-    return typed_nodes(read_resources(spark, data_dir), read_aliases(spark, data_dir))
-
-
 def read_typed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges whose two ends have a known type."""
-    return resolve_references(read_nodes(spark, data_dir).where("shared_type IS NOT NULL"))
+    return resolve_references(read_known_resources(spark, data_dir)).where("resolved")
 
 
 def read_test_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def resource_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def cooccurrence_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which share of all pairs of types ever meets in a program, under the tools' names and the shared ones."""
     resources = inputs.read_typed_resources(spark, data_dir)
-    names = resources.select(F.col("program").alias("basket"), *(F.col(name).alias(key) for key, name in NAMINGS.items()))
+    names = resources.select("program", *NAMINGS.values()).toDF("basket", *NAMINGS)
     counts = cooccurrence.count_distinct_pairs(names.unpivot("basket", None, "naming", "item").dropna(), "naming")
     namings = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(NAMINGS))).alias("naming"))
     possible = F.shiftright(F.col("n_items") * (F.col("n_items") - 1), 1)
@@ -51,7 +51,10 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_percent: int = 2,
     """Mine every set of resource types, of any size, that enough programs hold."""
     found = itemsets.mine_itemsets(inputs.read_baskets(spark, data_dir), Support(min_percent, min_programs))
     return found.select(
-        itemset_name("pattern").alias("itemset"), F.size("pattern").alias("n_types"), F.col("n").alias("n_programs"), "support"
+        itemset_name("pattern").alias("itemset"),
+        F.size("pattern").alias("n_types"),
+        F.col("n").alias("n_programs"),
+        "support",
     )
 
 

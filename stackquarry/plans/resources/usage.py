@@ -121,7 +121,7 @@ def approx_type_reach(spark: SparkSession, data_dir: str, precision: int = 13) -
     The totals are unions of those sketches.
     """
     units = {"approx_programs": "program", "approx_repositories": "repository"}
-    sketches = inputs.read_known_resources(spark, data_dir).groupBy("provider", "shared_type")
-    sketches = sketches.agg(*(F.hll_sketch_agg(F.xxhash64(unit), precision).alias(name) for name, unit in units.items()))
+    sketches = (F.hll_sketch_agg(F.xxhash64(unit), precision).alias(name) for name, unit in units.items())
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in units)
-    return sketches.cube("provider", "shared_type").agg(*estimates).fillna("ALL")
+    cells = inputs.read_known_resources(spark, data_dir).groupBy("provider", "shared_type").agg(*sketches)
+    return cells.cube("provider", "shared_type").agg(*estimates).fillna("ALL")

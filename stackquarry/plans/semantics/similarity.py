@@ -11,7 +11,8 @@ from stackquarry.sources.tables import read_table
 
 
 def _read_vectors(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
-    return read_table(spark, data_dir, table).select(key, "embedding").toDF("id", "vector").where(is_usable(F.col("vector")))
+    vectors = read_table(spark, data_dir, table).select(key, "embedding").toDF("id", "vector")
+    return vectors.where(is_usable(F.col("vector")))
 
 
 @query

@@ -48,7 +48,9 @@ def description_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     described = read_catalog(spark, data_dir, "repositories").where(F.col("description").isNotNull())
     programs = flag_matches(programs, described.withColumnRenamed("id", "repository"), "repository", "in_repository")
     readmes = _read_readmes(spark, data_dir).withColumn("directory", directory(F.col("path")))
-    sources = {"own": F.col("description").isNotNull(), "repository": F.col("in_repository"), "readme": F.col("in_readme")}
+    sources = {
+        "own": F.col("description").isNotNull(), "repository": F.col("in_repository"), "readme": F.col("in_readme")
+    }
     sources["any"] = F.greatest(*sources.values())
     counts = (
         flag_matches(programs, readmes, "directory", "in_readme")

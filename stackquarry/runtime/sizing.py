@@ -1,6 +1,11 @@
 """Size checks in front of everything that leaves the executors or changes a scan's parallelism."""
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from stackquarry.runtime.workspace import checkpoint
+
+MAX_BROADCAST_ROWS = 100_000
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -11,6 +16,16 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute and count a table of narrow rows, and mark it for broadcasting only if it has few.
+
+    This is for tables that are usually tiny but that Spark cannot estimate, so that it would shuffle the other
+    side of a join before finding out. A larger table is joined by shuffle as usual.
+    """
+    lookup = checkpoint(lookup)
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to do so itself, ahead of costly per-row work.
 

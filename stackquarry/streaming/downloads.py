@@ -60,5 +60,5 @@ def stream_source_inventory(
         catalog = read_catalog(changed.sparkSession, data_dir, "repositories").withColumnRenamed("id", "repository")
         inventory.apply(flag_matches(changed, catalog, "repository", "in_catalog"), batch)
 
-    run_streams(updates_to(updates, handle_batch, f"{output_dir}/progress"), every=every)
+    run_streams(updates_to(updates, handle_batch, output_dir), every=every)
     return inventory.read()

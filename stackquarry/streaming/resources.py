@@ -37,7 +37,7 @@ def stream_resource_state(
     handle_batch = partial(table.apply, deleted=F.col("change_type") == "remove")
     set_aside = changes.where(~is_valid_change()).writeStream.format("parquet")
     run_streams(
-        updates_to(updates, handle_batch, f"{output_dir}/progress"),
+        updates_to(updates, handle_batch, output_dir),
         set_aside.options(path=f"{output_dir}/invalid_changes", checkpointLocation=f"{output_dir}/invalid_progress"),
         every=every,
     )

@@ -9,9 +9,10 @@ from stackquarry.runtime.workspace import fresh_folder
 from stackquarry.streaming.keyed_table import KeyedTable
 
 
-def updates_to(updates: DataFrame, handle_batch: Callable[[DataFrame, int], None], progress_dir: str) -> DataStreamWriter:
-    """A writer that hands each batch's changed rows to ``handle_batch`` and keeps offsets and state in a folder."""
-    return updates.writeStream.outputMode("update").foreachBatch(handle_batch).option("checkpointLocation", progress_dir)
+def updates_to(updates: DataFrame, handle_batch: Callable[[DataFrame, int], None], output_dir: str) -> DataStreamWriter:
+    """A writer that hands each batch's changed rows to ``handle_batch``, with offsets and state in ``progress``."""
+    writer = updates.writeStream.outputMode("update").foreachBatch(handle_batch)
+    return writer.option("checkpointLocation", f"{output_dir}/progress")
 
 
 def run_streams(*writers: DataStreamWriter, every: str | None = None) -> None:
@@ -36,5 +37,5 @@ def maintain_table(updates: DataFrame, keys: Sequence[str], output_dir: str | No
     """Keep ``<output_dir>/table`` equal to a streaming aggregate, and return its rows once the stream ends."""
     output_dir = output_dir or fresh_folder(updates.sparkSession, "stream")
     table = KeyedTable(updates.sparkSession, f"{output_dir}/table", updates.schema, keys)
-    run_streams(updates_to(updates, table.apply, f"{output_dir}/progress"), every=every)
+    run_streams(updates_to(updates, table.apply, output_dir), every=every)
     return table.read()

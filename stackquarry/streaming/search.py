@@ -32,13 +32,17 @@ def stream_discovered_repositories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep one row per search and found repository, with what the most recently fetched hit says about it."""
-    found = (
+    latest = latest_hit("url", "forks")
+    listing = (
         _stream_hits(spark, data_dir, "url", "forks")
         .groupBy("listing", "repository")
-        .agg(F.count("*").alias("n_hits"), F.min("fetched_at").alias("first_seen"), latest_hit("url", "forks").alias("hit"))
-    )
-    listing = found.select(
-        "listing", "repository", "n_hits", "first_seen", F.col("hit.fetched_at").alias("last_seen"), "hit.url", "hit.forks"
+        .agg(
+            F.count("*").alias("n_hits"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            latest["url"].alias("url"),
+            latest["forks"].alias("forks"),
+        )
     )
     return maintain_table(listing, ["listing", "repository"], output_dir, every)
 
@@ -63,11 +67,11 @@ def stream_search_progress(
             visits.apply(changed, batch)
             known = visits.read(batch, matching=changed.select("listing", "repository"))
             corrections = _corrections(known, changed).withColumn("is_changed", F.lit(True))
-            totals = union_all([hours.read(batch), corrections]).fillna(0).groupBy(*_HOUR)
-            totals = totals.agg(*(F.sum(name).alias(name) for name in _FIGURES), F.bool_or("is_changed").alias("is_changed"))
+            sums = [*(F.sum(name).alias(name) for name in _FIGURES), F.bool_or("is_changed").alias("is_changed")]
+            totals = union_all([hours.read(batch), corrections]).fillna(0).groupBy(*_HOUR).agg(*sums)
             hours.apply(totals.where("is_changed"), batch)
 
-    run_streams(updates_to(updates, handle_batch, f"{output_dir}/progress"), every=every)
+    run_streams(updates_to(updates, handle_batch, output_dir), every=every)
     return hours.read()
 
 

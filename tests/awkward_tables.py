@@ -79,16 +79,22 @@ def _edit(edit_id: int, request_id: int, language: str, before: str | None, afte
     }
 
 
-UNUSABLE_VECTORS = [None, [], [1.0] * 31, [0.0] * 32, *([bad] + [1.0] * 31 for bad in (None, float("nan"), float("inf")))]
+UNUSABLE_VECTORS = [
+    None, [], [1.0] * 31, [0.0] * 32, *([bad] + [1.0] * 31 for bad in (None, float("nan"), float("inf")))
+]
 _COPIED_VECTOR = _vector()
 _CHANGES = [_random_change(number) for number in range(200)]
 
 AWKWARD_TABLES = {
     "repositories": [
-        _repository(1, licenses="['MIT', \"it's\", 'MIT']", created="2020-03-31T23:30:00-01:00", forks=0, programs="[ ]"),
+        _repository(
+            1, licenses="['MIT', \"it's\", 'MIT']", created="2020-03-31T23:30:00-01:00", forks=0, programs="[ ]"
+        ),
         _repository(1, licenses="['it\\'s']", created="2019-12-31", updated="2022-01-01 00:00:00", forks=9),
         *[_repository(2, licenses="['MIT'", created="2021-02-30", forks=100, programs="['2/cdk.json']")] * 2,
-        _repository(3, redistributable=None, licenses="[None]", created="2020-07-01T00:00:00.123456789+05:45", forks=10),
+        _repository(
+            3, redistributable=None, licenses="[None]", created="2020-07-01T00:00:00.123456789+05:45", forks=10
+        ),
         _repository(3, licenses="[1]", created="17/03/2021", updated="2030-01-01", pushed="2020-01-01T24:00:00"),
         _repository(4, redistributable=False, licenses="[]", created="2020-06-30 23:59:59", forks=-1, fork=True),
         _repository(6, licenses="['a'] x", created="2020-01-01\n", programs='["6/gone/cdk.json", "\\u00e9\\\\"]'),
@@ -117,7 +123,7 @@ AWKWARD_TABLES = {
         ),
     ],
     "testing_files": [
-        *[{"file": "1/apix/a.test.ts", "language": "typescript", "techniques": "['awscdk']", "program": "1/cdk.json"}] * 2,
+        *[{"file": "1/apix/a.test.ts", "language": "go", "techniques": "['awscdk']", "program": "1/cdk.json"}] * 2,
         {"file": "1/t.cs", "language": "yaml", "keywords": "['[Fact]', 'new', 'new']", "program": "1/api/cdk.json"},
         {"file": "1/t.cs", "language": "csharp", "keywords": "['[Fact]", "program": "nowhere"},
         {"file": "nan", "techniques": "['cdktf']", "program": "2/cdk.json"},
@@ -197,27 +203,46 @@ AWKWARD_TABLES = {
         _edit(20, 4, "yaml", "a:\n  type: cdk:aws:role", "a:\n  Type: 'cdk:aws:role'\r\nb:\n  type: cdk:aws:role"),
         _edit(21, 4, "hcl", 'resource "unused" "a" {\n}', '# resource "unused" "a" {'),
         _edit(22, 4, "python", "s3.Bucket(a)", "s3.Bucket(b)\nos.getenv(c)"),
-        *(_edit(10 + number, 3, "hcl", "a\nb", "a", request_embedding=bad) for number, bad in enumerate(UNUSABLE_VECTORS)),
+        *(
+            _edit(10 + number, 3, "hcl", "a\nb", "a", request_embedding=bad)
+            for number, bad in enumerate(UNUSABLE_VECTORS)
+        ),
     ],
     "scenarios": [
         {"scenario_id": 1, "prompt": "NA", "difficulty": 1, "resource_types": None, "embedding": _COPIED_VECTOR},
-        {"scenario_id": 2, "prompt": "A role", "difficulty": 2, "resource_types": ["cdk:aws:role"] * 2, "embedding": _vector()},
+        {
+            "scenario_id": 2,
+            "prompt": "A role",
+            "difficulty": 2,
+            "resource_types": ["cdk:aws:role"] * 2,
+            "embedding": _vector(),
+        },
         {"scenario_id": 3, "prompt": "", "difficulty": 5, "resource_types": ["unused", "pulumi:gcp:role", None, "?"]},
     ],
     "scan_rules": _rules(
-        keyword=[(word, [word]) for word in ("@aws-cdk", "@aws-cdk/assert", "test(", "test(", "[Fact]", "Pulumi", "a.s")],
+        keyword=[
+            (word, [word]) for word in ("@aws-cdk", "@aws-cdk/assert", "test(", "test(", "[Fact]", "Pulumi", "a.s")
+        ],
         technique=[
             ("awscdk", ["@aws-cdk", "test("]),
             ("awscdk_assert", ["@aws-cdk/assert"]),
             ("pulumi_unit", ["Pulumi", "[Fact]"]),
             ("cdktf", ["import"]),
         ],
-        license=[("MIT", ["mit license"], True), ("Proprietary", ["proprietary"], False), ("Open", ["undecided"], None)],
+        license=[
+            ("MIT", ["mit license"], True), ("Proprietary", ["proprietary"], False), ("Open", ["undecided"], None)
+        ],
         runtime=[("typescript", ["ts-node"]), ("typescript", ["nodejs"]), ("javascript", ["node"]), ("go", ["go"])],
         setting=[("public", ["access=public-read"]), ("public", ["public=true"]), ("open_port", ["port=22", "cidr=*"])],
     ),
     "resource_aliases": [
-        {"resource_type": "unused", "solution": "CDKTF", "provider": "azure", "shared_type": "vault", "call_name": "a.b"},
+        {
+            "resource_type": "unused",
+            "solution": "CDKTF",
+            "provider": "azure",
+            "shared_type": "vault",
+            "call_name": "a.b",
+        },
         *(
             {
                 "resource_type": f"{tool}:{provider}:{kind}",

@@ -25,7 +25,8 @@ def results_ahead(
     def compute(name: str, data_dir: str) -> pa.Table:
         return queries[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.parent is request.node and "folder" in item.fixturenames]
+    tests = [item for item in request.session.items if item.parent is request.node]
+    cases = [test.callspec.params for test in tests if "folder" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["folder"]): pool.submit(compute, case["name"], request.getfixturevalue(case["folder"]))

@@ -16,6 +16,7 @@ from stackquarry.registry import equivalent_sql
 from stackquarry.sources.csv_files import read_cells
 from stackquarry.sources.schemas import CATALOG, CATALOG_FILES
 from stackquarry.sources.snapshots import current_snapshot
+from stackquarry.sources.tables import read_table
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import source_file, tuples
@@ -61,7 +62,9 @@ def test_a_build_does_not_resume_on_other_input(spark, awkward_dir, empty_dir, t
 
 
 def test_a_search_keeps_to_its_size_bounds(spark, make_tables, tmp_path):
-    files = [source_file(f"{size}/main.{ending}", "x" * size) for size in (1, 2, 3, 4) for ending in ("tf", "hcl", "TF")]
+    files = [
+        source_file(f"{size}/main.{ending}", "x" * size) for size in (1, 2, 3, 4) for ending in ("tf", "hcl", "TF")
+    ]
     main(["search", make_tables(source_files=files), str(tmp_path), "found.csv", "main", "tf,hcl", "2", "3"])
     listing = read_cells(spark, f"{current_snapshot(spark, str(tmp_path))}/found.csv")
     assert tuples(listing) == [("main", "2", "2", "4", "2/main.hcl"), ("main", "3", "2", "6", "3/main.hcl")]
@@ -112,7 +115,12 @@ def test_merging_the_same_hits_again_changes_nothing(spark, awkward_dir, tmp_pat
 def test_syncing_again_adds_and_removes_nothing(spark, awkward_dir, tmp_path, written):
     statuses = dict(tuples(maintenance.sync_program_catalog(spark, awkward_dir, str(tmp_path)), "id", "status"))
     first = written("programs")
-    assert {row.id for row in first.collect()} == {None, *(id_ for id_, status in statuses.items() if status != "removed")}
+    stored = tuples(read_table(spark, awkward_dir, "programs"))
+    added = sorted(id_ for id_, status in statuses.items() if status == "added")
+    assert [row for row in tuples(first) if row[0] not in added] == [
+        row for row in stored if statuses.get(row[0]) != "removed"
+    ]
+    assert sorted(row.id for row in first.collect() if row.id in added) == added
     assert tuples(first.where("id = '4/Pulumi.yml'"), "solution", "language", "testing") == [("Pulumi", "go", None)]
     again = maintenance.sync_program_catalog(spark, awkward_dir, str(tmp_path))
     assert tuples(again.select("status").distinct()) == [("kept",), ("unchecked",)]
@@ -129,7 +137,9 @@ def test_rebuilt_lists_are_written_for_every_parent(spark, awkward_dir, tmp_path
 def test_the_wide_matrix_has_a_column_for_every_spelling(spark, awkward_dir, tmp_path, written):
     solution_language_matrix(spark, awkward_dir, str(tmp_path))
     wide = written("solution_language_matrix")
-    assert wide.columns == ["solution", "Python", "a.b`c", "go", "python (2)", "python ", "solution (2)", "typescript", "yaml"]
+    assert wide.columns == [
+        "solution", "Python", "a.b`c", "go", "python (2)", "python ", "solution (2)", "typescript", "yaml"
+    ]
     assert [row[0] for row in wide.collect()] == ["AWS CDK", "CDKTF", "Pulumi", "aws cdk", "ｚ", "🚀"]
 
 

@@ -60,7 +60,8 @@ def test_every_language_gives_the_same_resources(spark, make_tables):
     )
     found = parse_program_resources(spark, data_dir).collect()
     for program in programs:
-        assert {row.name: (row.shared_type, dict(row.settings), row.refs) for row in found if row.program == program} == {
+        rows = [row for row in found if row.program == program]
+        assert {row.name: (row.shared_type, dict(row.settings), row.refs) for row in rows} == {
             "files": ("bucket", {"url": "https://x/(", "days": "7"}, []),
             "worker": ("function", {}, ["files"]),
         }, program
@@ -80,8 +81,8 @@ def test_parsed_resources_match_those_that_the_tools_report(spark, sample_dir):
     def share(agrees) -> float:
         return sum(agrees(row, found) for row, found in pairs) / len(pairs)
 
-    def known_refs(program, refs):
-        return {name for name in refs or [] if (program, name) in parsed}
+    def known_refs(row):
+        return {name for name in row["refs"] or [] if (row["program"], name) in parsed}
 
     def values(row):
         return {(setting["prop"], setting["val"]) for setting in row["settings"] or []}
@@ -90,4 +91,4 @@ def test_parsed_resources_match_those_that_the_tools_report(spark, sample_dir):
     assert len(pairs) / len(reported) > 0.8
     assert share(lambda row, found: shared[row["resource_type"]] == found.shared_type) > 0.99
     assert share(lambda row, found: values(row) == set(found.settings)) > 0.9
-    assert share(lambda row, found: known_refs(found.program, row["refs"]) == known_refs(found.program, found.refs)) > 0.9
+    assert share(lambda row, found: known_refs(row) == known_refs(found)) > 0.9

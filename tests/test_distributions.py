@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from stackquarry.operators.distributions import exact_quantiles, histogram
 from stackquarry.operators.terms import heavy_hitters
@@ -57,7 +56,8 @@ def test_size_quantiles_have_nearly_the_right_rank(spark, sample_dir):
 
 def test_type_reach_is_close_to_the_exact_counts(spark, sample_dir):
     exact = run_sql(
-        """SELECT coalesce(provider, 'ALL'), coalesce(shared_type, 'ALL'), count(DISTINCT program), count(DISTINCT repository)
+        """SELECT coalesce(provider, 'ALL'), coalesce(shared_type, 'ALL'),
+                  count(DISTINCT program), count(DISTINCT repository)
            FROM program_resources JOIN resource_aliases USING (resource_type) GROUP BY CUBE (provider, shared_type)""",
         sample_dir,
     )
@@ -77,8 +77,10 @@ def assert_heavy_hitters(found, counts, min_share, max_error):
 
 def test_heavy_hitters_keep_their_bounds_under_a_long_tail(spark):
     tokens = np.random.default_rng(1).zipf(1.2, (600, 100)).astype(str).tolist()
-    rows = spark.createDataFrame([("k", found) for found in [*tokens, [], None]], "key string, tokens array<string>")
-    found = heavy_hitters(rows.repartition(3), "key", F.col("tokens"), 0.02, 0.01).collect()
+    rows = spark.createDataFrame(
+        [("k", text) for text in [*map("é(".join, tokens), "", None]], "key string, code string"
+    )
+    found = heavy_hitters(rows.repartition(3), "key", "code", 0.02, 0.01).collect()
     counts = Counter(token for row in tokens for token in row)
     assert_heavy_hitters(found, counts, 0.02, 0.01)
     assert any(row.approx_count < counts[row.token] for row in found)

@@ -104,7 +104,8 @@ def test_distributions(report):
         pytest.approx((1, 20.6, 96.08, 100 / 3))
     ]
     assert {index: n for index, n in report("fork_histogram", "bin", "n") if n} == {0: 3, 1: 1, 49: 1}
-    assert {index: n for index, n in report("programs_per_repository_histogram", "bin", "n") if n} == {0: 3, 10: 1, 19: 1}
+    sizes = report("programs_per_repository_histogram", "bin", "n")
+    assert {index: n for index, n in sizes if n} == {0: 3, 10: 1, 19: 1}
     assert report("repositories_per_quarter", "period", "n") == [("2020Q1", 2), ("2020Q4", 1), ("2021Q1", 1)]
 
 

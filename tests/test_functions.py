@@ -35,8 +35,12 @@ def levenshtein(before: str, after: str) -> int:
 
 
 def test_lists_are_decoded_or_null(spark):
-    readable = {"[]": [], " [ ] ": [], "['a', \"it's\", 'a']": ["a", "it's", "a"], r"['\'[x]\\', '\u00e9']": ["'[x]\\", "é"]}
-    unreadable = [None, "a", "['a'", "['a',]", "[None]", "[null]", "[1]", "[['a']]", "['a'] b", r"['\x41']", "['a' 'b']"]
+    readable = {
+        "[]": [], " [ ] ": [], "['a', \"it's\", 'a']": ["a", "it's", "a"], r"['\'[x]\\', '\u00e9']": ["'[x]\\", "é"]
+    }
+    unreadable = [
+        None, "a", "['a'", "['a',]", "[None]", "[null]", "[1]", "[['a']]", "['a'] b", r"['\x41']", "['a' 'b']"
+    ]
     check(spark, cells.decode_list, readable | dict.fromkeys(unreadable))
 
 
@@ -57,7 +61,9 @@ def test_times_are_utc_instants_or_null(spark):
         "2020-01-01 10:00:00": datetime(2020, 1, 1, 10, tzinfo=UTC),
         "2020-01-01T00:00:00.25+01:30": datetime(2019, 12, 31, 22, 30, 0, 250_000, tzinfo=UTC),
     }
-    unreadable = [None, "2021-02-29", "2020", "2020-1-1", " 2020-01-01", "2020-01-01T10:00", "2020-01-01T25:00:00", "now"]
+    unreadable = [
+        None, "2021-02-29", "2020", "2020-1-1", " 2020-01-01", "2020-01-01T10:00", "2020-01-01T25:00:00", "now"
+    ]
     check(spark, cells.parse_timestamp, readable | dict.fromkeys(unreadable))
 
 

@@ -8,6 +8,7 @@ import pytest
 from stackquarry.functions.arrays import sorted_set
 from stackquarry.operators.graphs.components import connected_components
 from stackquarry.operators.graphs.depth import longest_paths
+from stackquarry.operators.graphs.edges import resolve_references
 from stackquarry.operators.graphs.labels import program_signatures
 from stackquarry.plans.resources.dependencies import cross_tool_architectures, graph_signatures
 from stackquarry.plans.resources.inputs import read_resources
@@ -29,7 +30,9 @@ def tangled_resources() -> list[dict]:
 
 def targets_of(resources: list[dict]) -> dict[tuple, set[tuple]]:
     refs = {(row["program"], row["name"]): row["refs"] or [] for row in resources}
-    return {node: {(node[0], name) for name in names if (node[0], name) in refs} - {node} for node, names in refs.items()}
+    return {
+        node: {(node[0], name) for name in names if (node[0], name) in refs} - {node} for node, names in refs.items()
+    }
 
 
 def sources_of(targets: dict[tuple, set[tuple]]) -> dict[tuple, set[tuple]]:
@@ -46,6 +49,19 @@ def tangle(spark, make_tables):
     return read_resources(spark, make_tables(program_resources=rows)), targets_of(rows)
 
 
+@pytest.mark.parametrize("links_per_task", [10_000, 20])
+def test_references_resolve_within_their_program(tangle, links_per_task):
+    resources, targets = tangle
+    typed = resources.selectExpr("*", "upper(name) AS shared_type", "'tool' AS solution")
+    references = resolve_references(typed, links_per_task).collect()
+    assert sorted(row for row in references if row.resolved) == sorted(
+        (*node, end[1], node[1].upper(), "tool", end[1].upper(), True, node in targets[end])
+        for node, ends in targets.items()
+        for end in ends
+    )
+    assert [row[-3:] for row in references if row.target == "unknown"] == [(None, False, False)] * 40
+
+
 @pytest.mark.parametrize("links_per_task", [10_000, 20])
 def test_components_agree_with_a_flood_fill(tangle, links_per_task):
     resources, targets = tangle
@@ -75,7 +91,10 @@ def test_depths_agree_with_following_every_path(tangle, links_per_task):
 
 def test_signatures_group_programs_the_same_way_across_the_cluster(spark, make_tables):
     originals = tangled_resources()
-    copies = [resource("2" + row["program"], f"x{row['name']}", refs=[f"x{ref}" for ref in row["refs"] or []]) for row in originals]
+    copies = [
+        resource("2" + row["program"], f"x{row['name']}", refs=[f"x{ref}" for ref in row["refs"] or []])
+        for row in originals
+    ]
     turned = [resource("3/star", "hub", refs=[str(number) for number in range(39)])]
     turned += [resource("3/star", str(number)) for number in range(39)]
     resources = read_resources(spark, make_tables(program_resources=originals + copies * 9 + turned))

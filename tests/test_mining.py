@@ -41,7 +41,9 @@ def test_distinct_pairs_are_exact_with_huge_overlapping_baskets(spark):
 
 
 def test_pruning_loses_no_top_pattern_when_one_owner_has_many_baskets(spark):
-    baskets = [("aws", max(0, number - 70) // 3, number, items) for number, items in enumerate(random_baskets(200, 25, 9))]
+    baskets = [
+        ("aws", max(0, number - 70) // 3, number, items) for number, items in enumerate(random_baskets(200, 25, 9))
+    ]
     holders = defaultdict(list)
     for _, owner, _, items in baskets:
         for pattern in (*combinations(items, 2), *combinations(items, 3)):

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from stackquarry.operators.learning.classifier import fit_classifier, with_scores
+from stackquarry.operators.learning.classifier import classify
 from stackquarry.operators.learning.density import DependenceTree
 from stackquarry.plans.models import grouping, program_quality
 from stackquarry.plans.models.edit_matching import contrastive_edit_model
@@ -22,7 +22,8 @@ from tests.tables import resource, stored_rows, tuples
 NODES = "(SELECT * FROM program_resources JOIN resource_aliases USING (resource_type))"
 BASKETS = f"SELECT program, list(DISTINCT shared_type) FROM {NODES} GROUP BY 1"
 LINKS = f"""SELECT s.program, list(DISTINCT s.shared_type || ' > ' || t.shared_type)
-            FROM {NODES} s JOIN {NODES} t ON s.program = t.program AND s.name <> t.name AND t.name IN s.refs GROUP BY 1"""
+            FROM {NODES} s JOIN {NODES} t ON s.program = t.program AND s.name <> t.name AND t.name IN s.refs
+            GROUP BY 1"""
 REQUESTS = r"""SELECT edit_id, list_distinct(regexp_extract_all(lower(request), '[\p{L}\p{Nd}]+')) AS tokens
                FROM template_edits WHERE len(tokens) > 0"""
 
@@ -49,7 +50,8 @@ def area_under_roc(scores: np.ndarray, positive: np.ndarray) -> float:
 def test_clusters_are_tight_and_distances_exact(spark, sample_dir, tmp_path, job, statement, k, unit_length, most_left):
     keys, items, ones = incidence(statement, sample_dir)
     vectors = ones / np.sqrt(ones.sum(axis=1, keepdims=True)) if unit_length else ones
-    found_keys, sizes, clusters, distances = map(np.array, zip(*sorted(job(spark, sample_dir, str(tmp_path)).collect())))
+    rows = sorted(job(spark, sample_dir, str(tmp_path)).collect())
+    found_keys, sizes, clusters, distances = map(np.array, zip(*rows))
     means = {cluster: vectors[clusters == cluster].mean(axis=0) for cluster in set(clusters)}
     assert found_keys.tolist() == keys and np.array_equal(sizes, ones.sum(axis=1)) and set(means) <= set(range(k))
     assert distances == pytest.approx(((vectors - [means[cluster] for cluster in clusters]) ** 2).sum(axis=1), abs=1e-9)
@@ -98,19 +100,19 @@ def test_held_out_labels_do_not_reach_the_classifier(spark):
         "id", "array(string(id % 4)) AS items", "id % 4 = 0 AS tested", "id >= 40 AS held_out"
     )
     flipped = rows.withColumn("tested", F.col("tested") != F.col("held_out"))
-    first, second = (with_scores(table, fit_classifier(table, "tested")) for table in (rows, flipped))
+    first, second = (classify(table, "tested").scored for table in (rows, flipped))
     assert tuples(first, "id", "score") == tuples(second, "id", "score")
 
 
 def test_scoring_works_in_a_session_that_has_observed_metrics(spark):
     rows = spark.range(8).selectExpr("array(string(id % 2)) AS items", "id % 2 = 0 AS tested", "false AS held_out")
     rows.observe(Observation(), F.count("*")).collect()
-    assert all((row.score > 0.5) == row.tested for row in with_scores(rows, fit_classifier(rows, "tested")).collect())
+    assert all((row.score > 0.5) == row.tested for row in classify(rows, "tested").scored.collect())
 
 
 def test_a_classifier_copes_with_a_single_class(spark):
     rows = spark.range(4).selectExpr("array('a') AS items", "false AS tested", "false AS held_out")
-    assert {row.score for row in with_scores(rows, fit_classifier(rows, "tested")).collect()} == {0.0}
+    assert {row.score for row in classify(rows, "tested").scored.collect()} == {0.0}
 
 
 def test_the_dependence_tree_is_a_distribution_that_knows_companions(spark):
@@ -143,10 +145,16 @@ def test_graph_embeddings_tell_apart_intents_that_only_differ_in_wiring(spark, m
     intents, resources = [TYPES, TYPES[::-1], TYPES[::2] + TYPES[1::2]], []
     for number in range(90):
         program, chain, tool = f"{100 + number}/cdk.json", intents[number % 3], draw.choice(["cdk", "pulumi"])
-        resources += [resource(program, f"r{at}", f"{tool}:aws:{kind}", [f"r{at + 1}"]) for at, kind in enumerate(chain)]
-        resources.append(resource(program, "extra", f"{tool}:aws:{draw.choice([*TYPES, 'odd'])}", [f"r{draw.randrange(5)}"]))
+        resources += [
+            resource(program, f"r{at}", f"{tool}:aws:{kind}", [f"r{at + 1}"]) for at, kind in enumerate(chain)
+        ]
+        resources.append(
+            resource(program, "extra", f"{tool}:aws:{draw.choice([*TYPES, 'odd'])}", [f"r{draw.randrange(5)}"])
+        )
     data_dir = make_tables(program_resources=resources, resource_aliases=AWKWARD_TABLES["resource_aliases"])
-    vectors = np.array([row.embedding for row in sorted(grouping.learned_graph_embeddings(spark, data_dir, 8).collect())])
+    vectors = np.array(
+        [row.embedding for row in sorted(grouping.learned_graph_embeddings(spark, data_dir, 8).collect())]
+    )
     cosines, same_intent = vectors @ vectors.T, np.subtract.outer(range(90), range(90)) % 3 == 0
     assert vectors.shape == (90, 8) and np.diag(cosines) == pytest.approx(1, abs=1e-5)
     assert cosines[same_intent].min() > cosines[~same_intent].max()

@@ -30,9 +30,8 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, plan_of):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     rows = session.range(90_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "xxhash64(id) AS x")
     totals = rows.groupBy("key").agg(F.count("*").alias("n"))
-    plain, safe = (
-        joined.groupBy("key").agg(F.max("x"), F.sum("n")) for joined in (rows.join(totals, "key"), skew_join(rows, totals, "key"))
-    )
+    joins = rows.join(totals, "key"), skew_join(rows, totals, "key")
+    plain, safe = (joined.groupBy("key").agg(F.max("x"), F.sum("n")) for joined in joins)
     assert sorted(safe.collect()) == sorted(plain.collect())
     assert "skew=true" in plan_of(safe)
     assert "skew=true" not in plan_of(plain)

@@ -42,7 +42,9 @@ def test_types_are_inferred_after_missing_markers_are_removed(spark, tmp_path):
     (tmp_path / "table.csv").write_bytes("\r\n".join(lines).encode())
     table = read_csv(spark, str(tmp_path / "table.csv"))
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "double", "boolean", "string", "double", "string"]
-    assert tuples(table) == [(1, 1.0, 2.0**63, True, "2020-01-01", None, " 1"), (None, 5.0, 1.0, False, None, None, "2")]
+    assert tuples(table) == [
+        (1, 1.0, 2.0**63, True, "2020-01-01", None, " 1"), (None, 5.0, 1.0, False, None, None, "2")
+    ]
 
 
 def test_listings_merge_the_same_from_csv_as_from_the_table(spark, awkward_dir, tmp_path):

@@ -25,7 +25,9 @@ from tests.tables import append_rows, stored_rows, tuples
         (resources.stream_resource_state, "resource_changes"),
     ],
 )
-def test_shuffled_deliveries_and_a_crash_change_nothing(spark, sample_dir, make_tables, tmp_path, monkeypatch, job, table):
+def test_shuffled_deliveries_and_a_crash_change_nothing(
+    spark, sample_dir, make_tables, tmp_path, monkeypatch, job, table
+):
     rows = stored_rows(f"{sample_dir}/{table}.parquet")
     random.Random(1).shuffle(rows)
     data_dir = make_tables(repositories=stored_rows(f"{sample_dir}/repositories.parquet"), **{table: rows[0::3]})
