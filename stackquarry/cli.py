@@ -16,6 +16,7 @@ from stackquarry.runtime.session import build_session
 from stackquarry.sources.file_tree import list_tree, write_tree
 from stackquarry.sources.sinks import FORMATS, write_report
 from stackquarry.sources.tables import read_table
+from stackquarry.streaming.keyed_table import KeyedTable
 
 _ARGUMENT_TYPES = {str: str, str | None: str, int: int, float: float}
 
@@ -46,7 +47,21 @@ def unpack(spark: SparkSession, package: str, root: str) -> DataFrame:
     return list_tree(spark, root)
 
 
-FILE_JOBS = (explore_catalog, infer_catalog_types, load_catalog_csv, search, merge_downloads, write_file_table, unpack)
+def read_stream_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Show the current rows of the table that a stream keeps in its output folder."""
+    return KeyedTable.open(spark, f"{output_dir}/table").read()
+
+
+FILE_JOBS = (
+    explore_catalog,
+    infer_catalog_types,
+    load_catalog_csv,
+    search,
+    merge_downloads,
+    write_file_table,
+    unpack,
+    read_stream_table,
+)
 
 
 def build_parser() -> argparse.ArgumentParser:

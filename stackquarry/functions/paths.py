@@ -1,6 +1,6 @@
 """What a file's path says about it."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,9 +76,19 @@ def is_project_file(path: Column) -> Column:
     return file_name(path).isin(*PROJECT_FILES)
 
 
-def code_language(path: Column, endings: Mapping[str, str] = CODE_ENDINGS) -> Column:
+def is_license_file(path: Column) -> Column:
+    """Whether the file is named like a license text, in any case and with any ending."""
+    return file_name(path).rlike(r"(?i)\A(?:license|licence|copying)")
+
+
+def is_readme(path: Column) -> Column:
+    """Whether the file is a plain or Markdown readme, in any case."""
+    return file_name(path).rlike(r"(?i)\Areadme(?:\.md)?\z")
+
+
+def code_language(path: Column) -> Column:
     """The programming language of a file; null if it is not code."""
-    return F.coalesce(*(F.when(path.endswith(ending), language) for ending, language in endings.items()))
+    return F.coalesce(*(F.when(path.endswith(ending), language) for ending, language in CODE_ENDINGS.items()))
 
 
 def repository_of(path: Column) -> Column:

@@ -11,28 +11,40 @@ from pyspark.sql import functions as F
 from stackquarry.functions.arrays import or_empty, sorted_set
 from stackquarry.operators.joins import skew_join
 
-MAX_NESTING = 12
+# Regular expressions cannot count. The arguments of a call are read up to the first that nests deeper than this.
+MAX_NESTING = 24
 
 _COMMENT_LINE = r"(?md)^[ \t]*+(?://|#).*"
 _CALL = r"(?<!\w)(\w++)\.(?:New)?+(\w++)\("
-_STRING = r"""(?:"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)*+'|`[^`]*+`)"""
+# A string that is never closed ends with its line, so that no text is searched for its end more than once.
+_STRING = r"""(?:"(?:[^"\\\n]++|\\.)*+"?+|'(?:[^'\\\n]++|\\.)*+'?+|`[^`]*+`)"""
 _LONG_STRING = r'''(?s:""".*?"""|\'\'\'.*?\'\'\')'''
-_COMMENTS = {"python": r"#[^\n]*+", "other": r"//[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"}
+_HASH_COMMENT = r"#[^\n]*+"
+_SLASH_COMMENT = r"//[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
 # A variable, then a type annotation or Go's error result, the assignment, and whatever precedes the module.
 _ASSIGNED = (
     r"(?<!\w)(\w++)(?:[ \t]*+:[ \t]*+[\w.]++|,[ \t]*+(?:err|_)\b)?+[ \t]*+:?=\s*+(?:new\s++)?+(?:\w++\.(?=\w++\.))*+"
 )
-_DEPENDS_ON = r"""(?i)(?<!\w)depends_?on["']?\s*+(?:[:=][^\[({\n]*+)?+[\[({]([^\])}]*+)"""
+_DEPENDS_ON = r"""(?i)(?<!\w)depends_?on["']?\s*+(?:[:=][^\[({:=\n]*+)?+[\[({]([^\])}]*+)"""
 _LITERAL = rf"(?:{_STRING}|-?\d[\d.]*+|(?i:true|false)(?!\w))"
 _SETTING = rf"""(?:\.with\(\s*+["'](\w++)["']\s*+,|(?<![\w.])["']?(\w++)["']?\s*+[:=])\s*+({_LITERAL})"""
+# The first string argument, which may follow a scope and may be wrapped in a call.
+_GIVEN_NAME = rf"\A\s*+(?:[\w.]++\s*+,\s*+)?+(?:[\w.]++\()?+({_STRING})"
+# A value starts with the name it uses: ``vpc.id`` mentions ``vpc``. Keys and called names do not count.
+_USED_NAME = r"(?<![\w.])(?:(?:self|this)\.)?+([A-Za-z_]\w*+)(?!\s*+[:=(])"
+
+_YAML_TYPE = r"""(?md)^[ \t]++[tT]ype:[ \t]*+["']?([^\s"']++)"""
+_YAML_SETTING = r"(?md)^[ \t]++(?!type:|dependsOn:)(\w++):[ \t]++([^\s\[{$|>](?:.*\S)?)"
+_YAML_DEPENDS_ON = r"(?d)dependsOn:(.*+(?:\n[ \t]*+- .*+)*+)"
+_HCL_TYPE = r'(?md)^[ \t]*+resource[ \t]++"([^"\n]++)"'
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def _first(text: Column, pattern: str, group: int = 1) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+def _first(text: Column, pattern: str) -> Column:
+    return F.get(_matches(text, pattern, 1), 0)
 
 
 def _call_name(call: Column) -> Column:
@@ -56,81 +68,86 @@ def called_names(code: Column) -> Column:
 def declared_types(template: Column, language: Column) -> Column:
     """The type of each resource of a template: as YAML and HCL spell it, or the name that code calls."""
     return (
-        F.when(language == "yaml", _matches(template, r"""(?md)^[ \t]++[tT]ype:[ \t]*+["']?([^\s"']++)""", 1))
-        .when(language == "hcl", _matches(template, r'(?md)^[ \t]*+resource[ \t]++"([^"\n]++)"', 1))
+        F.when(language == "yaml", _matches(template, _YAML_TYPE, 1))
+        .when(language == "hcl", _matches(template, _HCL_TYPE, 1))
         .otherwise(called_names(template))
     )
 
 
 def _arguments() -> str:
     """Text up to the parenthesis that closes a call, or to the end of a file that was cut off."""
-    pattern = rf"""(?:[^()"'`]++|{_STRING}|["'`])*+"""
+    pattern = rf"""(?:[^()"'`]++|{_STRING}|`)*+"""
     for _ in range(MAX_NESTING):
-        pattern = rf"""(?:[^()"'`]++|{_STRING}|["'`]|\({pattern}\)?+)*+"""
+        pattern = rf"""(?:[^()"'`]++|{_STRING}|`|\({pattern}(?:\)|\z))*+"""
     return pattern
 
 
-def code_declarations(code: DataFrame) -> DataFrame:
-    """Every call in the code files that may declare a resource.
+def find_declarations(sources: DataFrame) -> DataFrame:
+    """Replace the ``content`` of code and YAML files by one row for everything in it that may declare a resource.
 
-    Returns ``path``, ``repository``, ``language``, ``call_name``, the ``variable`` it is assigned to, the ``name``
-    it is given, its literal ``settings``, the names it ``depends_on`` and the other names it ``mentions``.
+    Adds the ``spelling`` of its type, the ``variable`` it is assigned to, the ``name`` it is given, its literal
+    ``settings``, the names it ``depends_on`` and the other names it ``mentions``.
     """
-    content = F.col("content")
-    bare = F.when(
-        F.col("language") == "python",
-        F.regexp_replace(content, f"{_LONG_STRING}|({_STRING})|{_COMMENTS['python']}", "$1"),
-    ).otherwise(F.regexp_replace(content, f"({_STRING})|{_COMMENTS['other']}", "$1"))
-    # Strings are skipped whole. Only the head of a call is consumed, so calls among its arguments are found too.
-    declaration = f"(?:{_ASSIGNED})?{_CALL}{_arguments()}"
-    calls = F.array_remove(_matches(bare, rf"""(?=["'`]){_STRING}|(?<!\w)(?=({declaration}))[^(]++""", 1), "")
-    found = code.select("path", "repository", "language", F.explode(calls).alias("call"))
-    found = found.withColumn("arguments", F.substr("call", F.instr("call", "(") + 1))
-
-    call, arguments = F.col("call"), F.col("arguments")
-    settings = F.transform(
-        F.array_remove(_matches(arguments, f"({_SETTING})|{_STRING}", 1), ""),
-        lambda text: _setting(F.regexp_replace(text, _SETTING, "$1$2"), F.regexp_extract(text, _SETTING, 3)),
+    content, language, text = F.col("content"), F.col("language"), F.col("text")
+    texts = F.when(language == "yaml", _yaml_entries(content)).otherwise(_calls(content, language))
+    parts = F.when(language == "yaml", _read_yaml_entry(text)).otherwise(_read_call(text))
+    return sources.withColumn("text", F.explode(texts)).select(
+        *sources.drop("content").columns, F.inline(F.array(parts))
     )
-    # A value starts with the name it uses: ``vpc.id`` mentions ``vpc``. Keys and called names do not count.
-    used_name = r"(?<![\w.])(?:(?:self|this)\.)?+([A-Za-z_]\w*+)(?!\s*+[:=(])"
-    return found.select(
-        "path",
-        "repository",
-        "language",
-        _call_name(F.regexp_extract(call, _CALL, 0)).alias("call_name"),
-        _first(call, rf"\A{_ASSIGNED}").alias("variable"),
-        _unquote(_first(arguments, rf"\A\s*+(?:[\w.]++\s*+,\s*+)?+(?:[\w.]++\()?+({_STRING})")).alias("name"),
-        settings.alias("settings"),
-        _matches(F.array_join(_matches(arguments, _DEPENDS_ON, 1), ","), used_name, 1).alias("depends_on"),
-        F.array_remove(_matches(arguments, f"{_STRING}|{used_name}", 1), "").alias("mentions"),
+
+
+def _named(**parts: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in parts.items()))
+
+
+def _calls(code: Column, language: Column) -> Column:
+    """The text of each call outside comments and strings, from its variable to the end of its arguments."""
+    without_python_comments = F.regexp_replace(code, f"{_LONG_STRING}|({_STRING})|{_HASH_COMMENT}", "$1")
+    without_other_comments = F.regexp_replace(code, f"({_STRING})|{_SLASH_COMMENT}", "$1")
+    bare = F.when(language == "python", without_python_comments).otherwise(without_other_comments)
+    # Only the head of a call is consumed, so calls among its arguments are found too.
+    return _outside_strings(bare, rf"(?<!\w)(?=((?:{_ASSIGNED})?{_CALL}{_arguments()}))[^(]++")
+
+
+def _outside_strings(code: Column, pattern: str) -> Column:
+    """The first group of each match of ``pattern`` that does not start inside a string."""
+    return F.array_remove(_matches(code, f"{pattern}|{_STRING}", 1), "")
+
+
+def _read_call(call: Column) -> Column:
+    def setting(text: Column) -> Column:
+        return _setting(F.regexp_replace(text, _SETTING, "$1$2"), F.regexp_extract(text, _SETTING, 3))
+
+    arguments = F.substr(call, F.instr(call, "(") + 1)
+    return _named(
+        spelling=_call_name(F.regexp_extract(call, _CALL, 0)),
+        variable=_first(call, rf"\A{_ASSIGNED}"),
+        name=_unquote(_first(arguments, _GIVEN_NAME)),
+        settings=F.transform(_outside_strings(arguments, f"({_SETTING})"), setting),
+        depends_on=_matches(F.array_join(_matches(arguments, _DEPENDS_ON, 1), ","), _USED_NAME, 1),
+        mentions=_outside_strings(arguments, _USED_NAME),
     )
 
 
-def yaml_declarations(projects: DataFrame) -> DataFrame:
-    """The entries under ``resources:`` in YAML project files, with ``resource_type`` in place of ``call_name``."""
-    text = F.regexp_replace("content", r"(?md)\r|^[ \t]*+#.*", "")
-    section = F.regexp_extract(text, r"(?md)^resources:[ \t]*+((?:\n(?!\S).*+)*+)", 1)
-    entries = _matches(section, r"(?md)^([ \t]++)[\w.-]++:.*+(?:\n(?:\1[ \t].*+|[ \t]*+$))*+")
-    found = projects.select("path", "repository", F.explode(entries).alias("entry"))
+def _yaml_entries(project: Column) -> Column:
+    """The text of each entry under the top-level key ``resources``."""
+    bare = F.regexp_replace(project, r"(?md)\r|^[ \t]*+#.*", "")
+    section = F.regexp_extract(bare, r"(?md)^resources:[ \t]*+((?:\n(?!\S).*+)*+)", 1)
+    return _matches(section, r"(?md)^([ \t]++)[\w.-]++:.*+(?:\n(?:\1[ \t].*+|[ \t]*+$))*+")
+
+
+def _read_yaml_entry(entry: Column) -> Column:
+    def setting(line: Column) -> Column:
+        return _setting(F.regexp_extract(line, _YAML_SETTING, 1), F.regexp_extract(line, _YAML_SETTING, 2))
 
-    entry = F.col("entry")
-    scalar = r"(?md)^[ \t]++(?!type:|dependsOn:)(\w++):[ \t]++([^\s\[{$|>].*?)[ \t]*+$"
-    dependencies = F.regexp_extract(entry, r"(?d)dependsOn:(.*+(?:\n[ \t]*+- .*+)*+)", 1)
     name = _first(entry, r"\A\s*+([\w.-]++):")
-    return found.select(
-        "path",
-        "repository",
-        F.lit("yaml").alias("language"),
-        _unquote(_first(entry, r"(?md)^[ \t]++type:[ \t]*+(\S++)")).alias("resource_type"),
-        name.alias("variable"),
-        name.alias("name"),
-        F.transform(
-            _matches(entry, scalar),
-            lambda line: _setting(F.regexp_extract(line, scalar, 1), F.regexp_extract(line, scalar, 2)),
-        ).alias("settings"),
-        _matches(dependencies, r"\w[\w-]*+").alias("depends_on"),
-        _matches(entry, r"\$\{([\w-]++)", 1).alias("mentions"),
+    return _named(
+        spelling=_first(entry, _YAML_TYPE),
+        variable=name,
+        name=name,
+        settings=F.transform(_matches(entry, _YAML_SETTING), setting),
+        depends_on=_matches(F.regexp_extract(entry, _YAML_DEPENDS_ON, 1), r"\w[\w-]*+"),
+        mentions=_matches(entry, r"\$\{([\w-]++)", 1),
     )
 
 

@@ -30,9 +30,8 @@ def cluster_sets(rows: DataFrame, key: str, k: int, unit_length: bool = False) -
     The search runs on hashed vectors. Distances are exact all the same: they are squared distances to the true
     mean of each cluster, found by joining on the items, so the vocabulary never has to fit one machine.
     """
-    rows = in_fixed_order(rows.select(key, "items"), key)
     weight = F.size("items") ** -0.5 if unit_length else F.lit(1.0)
-    assigned = checkpoint(_assign(rows, k, unit_length).select(key, "items", "cluster"))
+    assigned = _assign(checkpoint(rows.select(key, "items")), key, k, unit_length)
     entries = assigned.select(key, "cluster", weight.alias("weight"), F.posexplode("items").alias("position", "item"))
 
     sums = checkpoint(
@@ -62,12 +61,13 @@ def cluster_sets(rows: DataFrame, key: str, k: int, unit_length: bool = False) -
     return Clustering(members.select(key, "n_items", "cluster", "distance"), clusters)
 
 
-def _assign(rows: DataFrame, k: int, unit_length: bool) -> DataFrame:
-    if rows.isEmpty():
+def _assign(rows: DataFrame, key: str, k: int, unit_length: bool) -> DataFrame:
+    if not (n_rows := rows.count()):
         return rows.withColumn("cluster", F.lit(0))
     vectors = item_hasher(HASHED_SIZE, "ones" if unit_length else "features").transform(rows)
     if unit_length:
         vectors = Normalizer(inputCol="ones", outputCol="features").transform(vectors)
+    vectors = in_fixed_order(vectors, key, n_rows)
     # The block solver fails when there are fewer different vectors than clusters.
     means = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=0.01, solver="row", predictionCol="cluster")
-    return means.fit(vectors).transform(vectors)
+    return checkpoint(means.fit(vectors).transform(vectors).select(key, "items", "cluster"))

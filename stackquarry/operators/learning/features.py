@@ -1,5 +1,7 @@
 """Preparing sets of items for MLlib."""
 
+import math
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 from stackquarry.runtime.workspace import checkpoint
 
 SEED = 7
+MIN_ROWS_PER_TASK = 1_000
+MAX_ROWS_PER_TASK = 500_000
 
 
 def item_hasher(size: int, output: str = "features") -> HashingTF:
@@ -20,7 +24,10 @@ def level_items(name: str, level: Column) -> Column:
     return F.transform(steps, lambda step: F.concat(F.lit(f"{name}>="), step.cast("string")))
 
 
-def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
-    """Checkpoint the rows in an order that only their unique ``key`` decides, so that seeded draws repeat."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def in_fixed_order(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Lay out the rows in a way that only their unique ``key`` and their number decide, so that seeded draws repeat.
+
+    Every iteration of a fit starts one task per partition, so few rows get few partitions.
+    """
+    n_partitions = max(math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_TASK)), n_rows // MAX_ROWS_PER_TASK)
     return checkpoint(rows.repartition(n_partitions, key).sortWithinPartitions(key))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stackquarry.operators.learning.features import SEED, in_fixed_order
 from stackquarry.runtime.sizing import collect_bounded
+from stackquarry.runtime.workspace import checkpoint
 
 MAX_VOCABULARY = 1 << 18
 UPDATES = 10
@@ -30,7 +31,7 @@ class Topics(NamedTuple):
 def fit_topics(documents: DataFrame, key: str, k: int) -> Topics:
     """Learn ``k`` topics by online variational Bayes, in mini-batches that add up to at least one pass."""
     spark = documents.sparkSession
-    documents = in_fixed_order(documents.select(key, "items"), key)
+    documents = checkpoint(documents.select(key, "items"))
     uses = documents.select(F.posexplode("items").alias("position", "item")).groupBy("item")
     uses = uses.agg(F.count("*"), F.count_if(F.col("position") == 0))
     vocabulary = sorted(collect_bounded(uses, MAX_VOCABULARY, "different items"))
@@ -39,8 +40,10 @@ def fit_topics(documents: DataFrame, key: str, k: int) -> Topics:
         return Topics(spark.createDataFrame([], _WEIGHTS_SCHEMA), no_mixtures)
 
     items, counts, firsts = map(list, zip(*vocabulary, strict=True))
-    vectors = CountVectorizerModel.from_vocabulary(items, inputCol="items", outputCol="features").transform(documents)
-    batch_share = min(1.0, max(1 / UPDATES, MIN_DOCUMENTS_PER_UPDATE / sum(firsts)))
+    n_documents = sum(firsts)
+    counter = CountVectorizerModel.from_vocabulary(items, inputCol="items", outputCol="features")
+    vectors = in_fixed_order(counter.transform(documents).drop("items"), key, n_documents)
+    batch_share = min(1.0, max(1 / UPDATES, MIN_DOCUMENTS_PER_UPDATE / n_documents))
     # MLlib's default offset assumes thousands of updates and would barely leave the random start after ten.
     model = LDA(
         k=k, seed=SEED, maxIter=UPDATES, subsamplingRate=batch_share, learningOffset=0.1, optimizeDocConcentration=False

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import bind, sorted_set
-from stackquarry.functions.paths import file_name, is_inside
+from stackquarry.functions.paths import is_inside, is_license_file
 from stackquarry.sources.rules import RuleBook
 
-LICENSE_FILE_NAME = r"(?i)\A(?:license|licence|copying)"
 UNKNOWN_LICENSE = "Other"
 
 
@@ -17,7 +16,7 @@ def classify_licenses(files: DataFrame, rules: RuleBook) -> DataFrame:
     When in doubt it is not: that takes a license file, and every one must be recognised and permit it.
     """
     path = F.col("path")
-    is_license = file_name(path).rlike(LICENSE_FILE_NAME) & ~is_inside(path)
+    is_license = is_license_file(path) & ~is_inside(path)
     verdicts = F.posexplode_outer(F.when(is_license, _verdicts(F.col("content"), rules)))
     return (
         files.select("repository", verdicts.alias("position", "verdict"))

@@ -21,9 +21,9 @@ def axis_values(counts: DataFrame, column: str) -> list[str]:
     return sorted(row[0] for row in values)
 
 
-def fill_grid(counts: DataFrame, row: str, column: str) -> DataFrame:
-    """Add a cell with ``n`` 0 for each combination of a seen row and a seen text column that has none."""
-    columns = literal(axis_values(counts, column), "array<string>")
+def fill_grid(counts: DataFrame, row: str, column: str, values: Sequence[str] | None = None) -> DataFrame:
+    """Give every row a cell for each value of a text column, with ``n`` 0 if it had none. By default all seen ones."""
+    columns = literal(axis_values(counts, column) if values is None else list(values), "array<string>")
     rows = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, "n"))).alias("cells"))
     grid = rows.select(row, "cells", F.explode(columns).alias(column))
     return grid.select(row, column, F.coalesce(F.try_element_at("cells", F.col(column)), F.lit(0)).alias("n"))

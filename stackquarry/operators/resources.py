@@ -16,6 +16,12 @@ def with_aliases(rows: DataFrame, aliases: DataFrame, how: str = "inner") -> Dat
     return skew_join(rows, known, "resource_type", how)
 
 
+def type_spellings(aliases: DataFrame) -> DataFrame:
+    """The ``shared_type`` of each ``spelling`` in source text, be it a tool's type name or a name that code calls."""
+    spellings = aliases.withColumn("spelling", F.explode(F.array("resource_type", "call_name")))
+    return spellings.groupBy("spelling").agg(F.min("shared_type").alias("shared_type"))
+
+
 def type_baskets(resources: DataFrame, aliases: DataFrame, by: Sequence[str] = ("program",)) -> DataFrame:
     """The sorted shared types, as ``items``, of each group of resources that has any.
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackquarry.functions.matching import find_keywords
-from stackquarry.operators.corpus import code_files
+from stackquarry.functions.paths import code_language
+from stackquarry.operators.corpus import exclude_directories
 from stackquarry.operators.ownership import assign_to_program, folder_owners
 from stackquarry.runtime.workspace import checkpoint
 from stackquarry.sources.rules import RuleBook
@@ -15,12 +16,18 @@ def classify_techniques(keywords: Column, rules: RuleBook) -> Column:
     return F.sort_array(F.array_distinct(rules.matching_items("technique", keywords).label))
 
 
-def testing_files(files: DataFrame, roots: DataFrame, rules: RuleBook) -> DataFrame:
-    """The code files that show a technique: the columns of the testing files table, and ``repository``."""
-    code = code_files(files).where(F.col("content").isNotNull())
-    scanned = code.withColumn("keywords", find_keywords(F.col("content"), rules.labels("keyword")))
-    # A generator drops the other files. A filter would be pushed down and scan each text a second time.
-    any_found = F.filter(F.array(classify_techniques(F.col("keywords"), rules)), lambda found: F.size(found) > 0)
-    tests = checkpoint(scanned.withColumn("techniques", F.explode(any_found)).drop("content"))
+def with_techniques(files: DataFrame, rules: RuleBook) -> DataFrame:
+    """The repositories' own files with ``language``, ``keywords`` and ``techniques``. Only code can show any."""
+    own = exclude_directories(files).withColumn("language", code_language(F.col("path")))
+    code = F.when(F.col("language").isNotNull(), F.col("content"))
+    scanned = own.withColumn("keywords", find_keywords(code, rules.labels("keyword")))
+    techniques = F.when(code.isNotNull(), classify_techniques(F.col("keywords"), rules)).otherwise(F.array())
+    # A later filter cannot be pushed below a generator, where it would scan each text a second time.
+    return scanned.withColumn("techniques", F.explode(F.array(techniques)))
+
+
+def testing_files(scanned: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of :func:`with_techniques` that show one: the columns of the testing files table, and ``repository``."""
+    tests = checkpoint(scanned.where(F.size("techniques") > 0).drop("content"))
     owned = assign_to_program(tests, folder_owners(tests, roots), "left")
     return owned.select(F.col("path").alias("file"), "language", "techniques", "keywords", "program", "repository")

@@ -88,8 +88,9 @@ def programs_per_repository_histogram(spark: SparkSession, data_dir: str) -> Dat
 def solution_language_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the programs of every tool with every language. Returns one row per cell and writes the wide table."""
     counts = checkpoint(frequencies.group_sizes(read_catalog(spark, data_dir, "programs"), "solution", "language"))
-    publish_tables({"solution_language_matrix": reshaping.unstack(counts, "solution", "language")}, output_dir)
-    return reshaping.fill_grid(counts, "solution", "language")
+    languages = reshaping.axis_values(counts, "language")
+    publish_tables({"matrix": reshaping.unstack(counts, "solution", "language", languages)}, output_dir)
+    return reshaping.fill_grid(counts, "solution", "language", languages)
 
 
 @query

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from stackquarry.functions.paths import is_inside
 from stackquarry.operators import ownership
 from stackquarry.operators.catalog import redistributable_subset
-from stackquarry.operators.corpus import exclude_directories, package_files
+from stackquarry.operators.corpus import code_files, exclude_directories, package_files
 from stackquarry.operators.joins import union_all
 from stackquarry.operators.licenses import classify_licenses
 from stackquarry.operators.projects import program_metadata
-from stackquarry.operators.techniques import testing_files
+from stackquarry.operators.techniques import testing_files, with_techniques
 from stackquarry.registry import query
 from stackquarry.runtime.workspace import cached, checkpoint
 from stackquarry.sources.rules import read_rules
@@ -30,7 +30,8 @@ def analyze_programs(spark: SparkSession, data_dir: str, output_dir: str | None
 def analyze_testing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the code files whose keywords show a testing technique, and the nearest program around each."""
     files = read_table(spark, data_dir, "source_files")
-    tests = testing_files(files, ownership.checkout_roots(files), read_rules(spark, data_dir))
+    scanned = with_techniques(code_files(files), read_rules(spark, data_dir))
+    tests = testing_files(scanned, ownership.checkout_roots(files))
     return publish_result("testing_files", tests.drop("repository"), output_dir)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import or_empty
+from stackquarry.functions.paths import is_license_file, is_project_file
 from stackquarry.operators.corpus import package_files
 from stackquarry.operators.frequencies import group_sizes
 from stackquarry.operators.joins import skew_join, union_all
@@ -14,11 +15,11 @@ from stackquarry.operators.listings import mark_downloaded, merge_listings
 from stackquarry.operators.ownership import checkout_roots
 from stackquarry.operators.projects import program_metadata
 from stackquarry.operators.rollups import roll_up_children
-from stackquarry.operators.techniques import testing_files
+from stackquarry.operators.techniques import testing_files, with_techniques
 from stackquarry.registry import query
 from stackquarry.runtime.filesystem import qualified
 from stackquarry.runtime.workspace import fresh_folder, run_together
-from stackquarry.sources.rules import read_rules
+from stackquarry.sources.rules import RuleBook, read_rules
 from stackquarry.sources.schemas import CATALOG, CATALOG_FILES
 from stackquarry.sources.stages import StagedRun
 from stackquarry.sources.tables import read_table
@@ -36,16 +37,12 @@ def build_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = N
     rules = read_rules(spark, data_dir)
 
     listing = run.table("listing", lambda: mark_downloaded(merge_listings(hits), files))
-
-    def listed(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, listing.select(F.col("id").alias("repository")), "repository")
-
-    # Unlisted repositories are dropped after each analysis, so that no file content is ever shuffled for it.
+    evidence = run.table("evidence", lambda: _gather_evidence(files, listing, rules))
     programs, tests, licenses = run_together(
         spark,
-        partial(run.table, "programs", lambda: listed(program_metadata(files, rules))),
-        partial(run.table, "testing_files", lambda: listed(testing_files(files, checkout_roots(listed(files)), rules))),
-        partial(run.table, "licenses", lambda: listed(classify_licenses(files, rules))),
+        partial(run.table, "programs", lambda: program_metadata(evidence, rules)),
+        partial(run.table, "testing_files", lambda: testing_files(evidence, checkout_roots(evidence))),
+        partial(run.table, "licenses", lambda: classify_licenses(evidence, rules)),
     )
     repositories = run.table("repositories", lambda: _describe_repositories(listing, licenses, programs))
 
@@ -61,6 +58,17 @@ def build_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _summarise(repositories, tests, package)
 
 
+def _gather_evidence(files: DataFrame, listing: DataFrame, rules: RuleBook) -> DataFrame:
+    """The project, license and testing files of the listed repositories, so that all analyses share one scan.
+
+    Other files and the text of tests are dropped before the join, so only a sliver of the sources is shuffled.
+    """
+    is_descriptive = is_project_file(F.col("path")) | is_license_file(F.col("path"))
+    telling = with_techniques(files, rules).where(is_descriptive | (F.size("techniques") > 0))
+    trimmed = telling.withColumn("content", F.when(is_descriptive, F.col("content")))
+    return skew_join(trimmed, listing.select(F.col("id").alias("repository")), "repository")
+
+
 def _describe_repositories(listing: DataFrame, licenses: DataFrame, programs: DataFrame) -> DataFrame:
     lists = roll_up_children(programs, "repository", {"programs": F.array("id")})
     analysed = licenses.join(lists, "repository", "left").withColumnRenamed("repository", "id")

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from stackquarry.functions import text
 from stackquarry.functions.arrays import literal, sorted_set
 from stackquarry.functions.matching import find_keywords
-from stackquarry.functions.paths import extension
+from stackquarry.functions.paths import code_language, extension, project_solution
 from stackquarry.operators import catalog, declarations
-from stackquarry.operators.corpus import code_files
+from stackquarry.operators.corpus import code_files, exclude_directories
 from stackquarry.operators.distributions import median_count
 from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.operators.ownership import assign_to_program, catalog_roots, folder_owners
-from stackquarry.operators.projects import detect_projects
 from stackquarry.operators.ranking import latest_per_key
+from stackquarry.operators.resources import type_spellings
 from stackquarry.operators.terms import heavy_hitters
 from stackquarry.registry import query
 from stackquarry.runtime.sizing import spread
@@ -112,21 +112,21 @@ def parse_program_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     This needs no cloud account and no build, so it also covers programs that their own tool cannot run. It sees
     what is written down: resources that a tool adds by itself, and computed values, are not among the results.
     """
-    files = read_table(spark, data_dir, "source_files")
-    aliases = read_table(spark, data_dir, "resource_aliases")
-    call_types = aliases.groupBy("call_name").agg(F.min("shared_type").alias("shared_type"))
-    in_code = skew_join(declarations.code_declarations(read_code(spark, data_dir)), call_types, "call_name")
-    in_code = assign_to_program(in_code, read_owners(spark, data_dir)).drop("root")
-
-    in_yaml = declarations.yaml_declarations(detect_projects(files).where(F.col("solution") == "Pulumi"))
-    in_yaml = skew_join(in_yaml, aliases.select("resource_type", "call_name", "shared_type"), "resource_type")
-    listed = read_catalog(spark, data_dir, "programs").select(F.col("id").alias("program")).distinct()
-    in_yaml = skew_join(in_yaml.drop("resource_type").withColumn("program", F.col("path")), listed, "program")
-
-    named = union_all([in_code, in_yaml]).withColumn("name", F.coalesce("name", "variable", "call_name"))
-    resources = declarations.link_declarations(checkpoint(latest_per_key(named, ["program", "name"], ["path"])))
+    path = F.col("path")
+    language = F.when(project_solution(path) == "Pulumi", "yaml").otherwise(code_language(path))
+    files = exclude_directories(read_table(spark, data_dir, "source_files")).withColumn("language", language)
+    found = declarations.find_declarations(spread(files.dropna(subset=["language", "content"])).drop("size"))
+    typed = skew_join(found, type_spellings(read_table(spark, data_dir, "resource_aliases")), "spelling")
+    # A YAML program is its project file, even where it shares its folder with another program.
+    identity = {
+        "program": F.when(F.col("language") == "yaml", path).otherwise(F.col("program")),
+        "name": F.coalesce("name", "variable", "spelling"),
+    }
+    owners = folder_owners(files.dropna(subset=["language"]), catalog_roots(read_catalog(spark, data_dir, "programs")))
+    owned = assign_to_program(typed, owners).withColumns(identity).drop("root")
+    resources = declarations.link_declarations(checkpoint(latest_per_key(owned, ["program", "name"], ["path"])))
     return resources.select(
-        "program", "name", "repository", "path", "language", "call_name", "shared_type", "settings", "refs"
+        "program", "name", "repository", "path", "language", "spelling", "shared_type", "settings", "refs"
     )
 
 

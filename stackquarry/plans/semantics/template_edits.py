@@ -11,6 +11,7 @@ from stackquarry.operators.declarations import declared_types
 from stackquarry.operators.distributions import exact_quantiles
 from stackquarry.operators.edits import change_kind, complete_edits, with_line_changes
 from stackquarry.operators.joins import skew_join
+from stackquarry.operators.resources import type_spellings
 from stackquarry.registry import query
 from stackquarry.runtime.sizing import spread
 from stackquarry.runtime.workspace import checkpoint
@@ -90,11 +91,10 @@ def edited_resource_types(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = spread(complete_edits(read_table(spark, data_dir, "template_edits")))
     texts = edits.unpivot(["edit_id", "template_format", "language"], ["initial_text", "expected_text"], "side", "text")
     declared = texts.withColumn("spelling", F.explode(declared_types(F.col("text"), F.col("language"))))
-    aliases = read_table(spark, data_dir, "resource_aliases")
-    spellings = aliases.withColumn("spelling", F.explode(F.array("resource_type", "call_name"))).groupBy("spelling")
+    spellings = type_spellings(read_table(spark, data_dir, "resource_aliases"))
     growth = F.sum(F.when(F.col("side") == "expected_text", 1).otherwise(-1))
     return (
-        skew_join(declared, spellings.agg(F.min("shared_type").alias("shared_type")), "spelling")
+        skew_join(declared, spellings, "spelling")
         .groupBy("edit_id", "template_format", "shared_type")
         .agg(growth.alias("growth"))
         .groupBy("template_format", "shared_type")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackquarry.functions.numbers import percent
-from stackquarry.functions.paths import directory, file_name
+from stackquarry.functions.paths import directory, is_readme
 from stackquarry.functions.text import words
 from stackquarry.operators.corpus import exclude_directories
 from stackquarry.operators.joins import flag_matches, union_labelled
@@ -13,12 +13,10 @@ from stackquarry.registry import query
 from stackquarry.runtime.sizing import spread
 from stackquarry.sources.tables import read_catalog, read_table
 
-README_NAME = r"(?i)\Areadme(?:\.md)?\z"
-
 
 def _read_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
     files = exclude_directories(read_table(spark, data_dir, "source_files"))
-    return files.where(file_name(F.col("path")).rlike(README_NAME))
+    return files.where(is_readme(F.col("path")))
 
 
 @query

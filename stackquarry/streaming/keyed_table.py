@@ -1,5 +1,6 @@
 """The stored result of a stream: Parquet snapshots of the rows that each batch changed."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,10 +10,12 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from stackquarry.operators.joins import skew_join
 from stackquarry.operators.ranking import latest_per_key
-from stackquarry.sources.snapshots import publish, published_snapshots
+from stackquarry.runtime.filesystem import create_text, read_start
+from stackquarry.sources.snapshots import current_snapshot, publish, published_snapshots
 
 BATCHES_PER_FULL_COPY = 20
 
+_DESCRIPTION = "_table.json"
 _BOOKKEEPING = (StructField("_batch", LongType()), StructField("_deleted", BooleanType()))
 
 
@@ -31,6 +34,14 @@ class KeyedTable:
     keys: Sequence[str]
     batches_per_full_copy: int = BATCHES_PER_FULL_COPY
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
+        """The table in a folder, for reading it while or after its stream runs."""
+        if (snapshot := current_snapshot(spark, folder)) is None:
+            raise FileNotFoundError(f"No batch has been published to {folder}.")
+        schema, keys, batches_per_full_copy = json.loads(read_start(spark, f"{snapshot}/{_DESCRIPTION}"))
+        return cls(spark, folder, StructType.fromJson(schema), keys, batches_per_full_copy)
+
     def read(self, before_batch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch; only those whose key columns are in ``matching``, if given."""
         snapshots = self._snapshots(before_batch)
@@ -52,6 +63,8 @@ class KeyedTable:
             changes = self._merge(changes.unionByName(self._read_changes(self._snapshots(batch))))
         with publish(self.spark, self.folder, version=batch) as snapshot:
             changes.write.parquet(snapshot)
+            description = [self.schema.jsonValue(), self.keys, self.batches_per_full_copy]
+            create_text(self.spark, f"{snapshot}/{_DESCRIPTION}", json.dumps(description))
 
     def _snapshots(self, before_batch: int | None) -> list[str]:
         """The folders of the last full copy and of all batches since."""

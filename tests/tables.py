@@ -17,7 +17,9 @@ def append_rows(data_dir: Path | str, name: str, rows: list[dict]) -> None:
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(ddl(TABLES[name])))
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_incomplete")
+    (folder / "_incomplete").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: list[dict]) -> str:

@@ -136,7 +136,7 @@ def test_rebuilt_lists_are_written_for_every_parent(spark, awkward_dir, tmp_path
 
 def test_the_wide_matrix_has_a_column_for_every_spelling(spark, awkward_dir, tmp_path, written):
     solution_language_matrix(spark, awkward_dir, str(tmp_path))
-    wide = written("solution_language_matrix")
+    wide = written("matrix")
     assert wide.columns == [
         "solution", "Python", "a.b`c", "go", "python (2)", "python ", "solution (2)", "typescript", "yaml"
     ]

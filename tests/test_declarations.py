@@ -1,6 +1,6 @@
 """Resources parsed from source code, against hand-read programs and against what the tools report."""
 
-from stackquarry.plans.corpus.source_code import parse_program_resources
+from stackquarry.plans.corpus.source_code import parse_program_resources, resource_baskets
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.tables import source_file, stored_rows
 
@@ -92,3 +92,19 @@ def test_parsed_resources_match_those_that_the_tools_report(spark, sample_dir):
     assert share(lambda row, found: shared[row["resource_type"]] == found.shared_type) > 0.99
     assert share(lambda row, found: values(row) == set(found.settings)) > 0.9
     assert share(lambda row, found: known_refs(row) == known_refs(found)) > 0.9
+
+
+def test_declarations_are_found_after_huge_hostile_lines(spark, make_tables):
+    # Damaged lines made up for the test, each of which makes a careless pattern quadratic or overflow the stack.
+    fillers = ['\\"', "log.info(", "a.", "a = ", "x", " ", "((", "dependsOn: ", "'a', "]
+    files = [
+        source_file(f"1/{number}.ts", f"log.info({filler * 200_000}\nconst found = new s3.Bucket(this, 'b{number}');")
+        for number, filler in enumerate(fillers)
+    ]
+    data_dir = make_tables(
+        source_files=files,
+        programs=[{"id": "1/cdk.json", "directory": "1"}],
+        resource_aliases=AWKWARD_TABLES["resource_aliases"],
+    )
+    assert parse_program_resources(spark, data_dir).count() == len(fillers)
+    assert resource_baskets(spark, data_dir).first().n_calls == len(fillers)

@@ -1,6 +1,8 @@
 """Streams give the batch result however their input is ordered, split or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stackquarry.registry import equivalent_sql
+from stackquarry.sources.snapshots import published_snapshots
 from stackquarry.streaming import downloads, resources, search
 from stackquarry.streaming.keyed_table import KeyedTable
 from tests.awkward_tables import AWKWARD_TABLES
@@ -48,6 +51,29 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(
     assert_same_rows(job(spark, data_dir, str(tmp_path)).toArrow(), run_sql(equivalent_sql(job), data_dir))
 
 
+def test_a_running_stream_can_be_read_and_takes_up_new_files(spark, make_tables, tmp_path):
+    program = {"id": "1/cdk.json", "solution": "AWS CDK", "language": "go", "testing": "[]"}
+    data_dir, folder = make_tables(programs=[program]), str(tmp_path / "table")
+
+    def counts_after(batch: int) -> list[tuple]:
+        deadline = time.monotonic() + 120
+        while batch not in published_snapshots(spark, folder) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return tuples(KeyedTable.open(spark, folder).read(), "tested", "total")
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(downloads.stream_testing_adoption, spark, data_dir, str(tmp_path), every="1 second")
+        try:
+            assert counts_after(0) == [(0, 1)]
+            append_rows(data_dir, "programs", [program | {"testing": "['awscdk']"}])
+            assert counts_after(1) == [(1, 1)]
+        finally:
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    assert running.result().count() == 1
+
+
 def test_invalid_changes_are_set_aside_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         resources.stream_resource_state(spark, awkward_dir, str(tmp_path))
