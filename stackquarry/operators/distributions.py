@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackquarry.functions.numbers import clip_upper
 from stackquarry.operators.frequencies import group_sizes, match_share
 from stackquarry.operators.joins import skew_join
 from stackquarry.operators.ranking import in_order
+from stackquarry.runtime.sizing import broadcast_if_small
+from stackquarry.runtime.workspace import checkpoint
 
-SKETCH_ACCURACY = 100_000
+VALUES_PER_TASK = 500_000
 
 
 def exact_quantiles(
@@ -19,30 +21,46 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     by: Sequence[str] = (),
     also: Sequence[Column] = (),
-    accuracy: int = SKETCH_ACCURACY,
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
-    """The named, linearly interpolated quantiles of each group, next to the aggregates in ``also``.
+    """The named, linearly interpolated quantiles of each group.
 
-    Spark's ``percentile`` keeps all distinct values of a group in one buffer. So a first pass brackets each
-    quantile with a sketch, and the second moves every value outside the bracket onto its edge. That leaves the
-    quantile as it is, while the buffer only sees the few values, about 6 in ``accuracy``, inside the bracket.
+    The rows are first counted by value, as ``n``, and the aggregates in ``also`` run over those counts. Spark's
+    ``percentile`` keeps all different values of a group in one buffer. If there are too many for that, every value
+    outside the range that holds a quantile is moved onto that range's edge, which leaves the quantile as it is.
     """
-    value = F.col(column).cast("double")
-    margin = 3 / accuracy
-    ranks = [min(1.0, max(0.0, q + side * margin)) for q in quantiles.values() for side in (-1, 1)]
-    # In a smaller group the margin might not reach the two values that are interpolated, and is not needed.
-    edges = F.when(F.count(value) > accuracy, F.percentile_approx(value, ranks, accuracy)).alias("_edges")
-    if by:
-        bracketed = skew_join(rows, rows.groupBy(*by).agg(edges), by)
-    else:
-        bracketed = rows.withColumn("_edges", rows.agg(edges).scalar())
+    counts = checkpoint(rows.groupBy(*by, column).agg(F.count("*").alias("n")))
+    value = F.col(column)
+    clamped = dict.fromkeys(quantiles, value)
+    if (n_ranges := counts.count() // values_per_task + 1) > 1:
+        # As a struct, the key also joins where it is null and where there is none.
+        counts = counts.withColumn("_group", F.struct(F.lit(0), *by))
+        counts = skew_join(counts, _quantile_ranges(counts, column, quantiles, n_ranges), "_group")
+        for name in quantiles:
+            low, high = F.col(name)["low"], F.col(name)["high"]
+            clamped[name] = F.when(value < low, low).when(value > high, high).otherwise(value)
+    exact = [F.percentile(clamped[name], q, F.col("n")).alias(name) for name, q in quantiles.items()]
+    return counts.groupBy(*by).agg(*exact, *also)
+
+
+def _quantile_ranges(counts: DataFrame, column: str, quantiles: Mapping[str, float], n_ranges: int) -> DataFrame:
+    """Sort the values into ranges across the cluster, and give the ``low`` and ``high`` end around each quantile."""
+    ranges = (
+        counts.where(F.col(column).isNotNull())
+        .repartitionByRange(n_ranges, "_group", column)
+        .groupBy("_group", F.spark_partition_id())
+        .agg(F.min(column).alias("low"), F.max(column).alias("high"), F.sum("n").alias("n"))
+    )
+    group = Window.partitionBy("_group")
+    placed = ranges.withColumns({"end": F.sum("n").over(group.orderBy("low")), "total": F.sum("n").over(group)})
 
-    def quantile(index: int, q: float) -> Column:
-        low, high = F.col("_edges")[2 * index], F.col("_edges")[2 * index + 1]
-        return F.percentile(F.when(value < low, low).when(value > high, high).otherwise(value), q)
+    def around(q: float) -> Column:
+        index = (F.col("total") - 1) * q
+        holds = (F.floor(index) < F.col("end")) & (F.ceil(index) >= F.col("end") - F.col("n"))
+        low, high = F.min(F.when(holds, F.col("low"))), F.max(F.when(holds, F.col("high")))
+        return F.struct(low.alias("low"), high.alias("high"))
 
-    exact = [quantile(index, q).alias(name) for index, (name, q) in enumerate(quantiles.items())]
-    return bracketed.groupBy(*by).agg(*exact, *also)
+    return broadcast_if_small(placed.groupBy("_group").agg(*(around(q).alias(name) for name, q in quantiles.items())))
 
 
 def quantile(rows: DataFrame, column: str, q: float) -> float | None:
@@ -59,8 +77,10 @@ def median_count(count: Column | str) -> Column:
 
 
 def numeric_summary(rows: DataFrame, column: str, also: Sequence[Column] = ()) -> DataFrame:
-    """One row: ``median``, ``p99``, ``mean`` and ``max`` of a column, ``n_rows``, and the aggregates in ``also``."""
-    moments = [F.avg(column).alias("mean"), F.max(column).alias("max"), F.count("*").alias("n_rows")]
+    """One row: ``median``, ``p99``, ``mean``, ``max`` and ``n_rows``, and ``also`` as for the quantiles."""
+    value, n = F.col(column), F.col("n")
+    mean = F.sum(value.cast("double") * n) / F.sum(F.when(value.isNotNull(), n))
+    moments = [mean.alias("mean"), F.max(value).alias("max"), F.zeroifnull(F.sum(n)).alias("n_rows")]
     return exact_quantiles(rows, column, {"median": 0.5, "p99": 0.99}, also=[*moments, *also])
 
 

@@ -35,10 +35,14 @@ def flag_rate(rows: DataFrame, key: str, flag: Column, digits: int | None = None
     return counts.withColumn("pct", percent("n_true", "n", digits))
 
 
-def match_share(column: str, value: object, name: str) -> list[Column]:
-    """Aggregates ``n_<name>`` and ``pct_<name>``: the rows equal to ``value``, and their share of all rows."""
-    n_matching = F.count_if(compare_mask(F.col(column), operator.eq, value))
-    return [n_matching.alias(f"n_{name}"), percent(n_matching, F.count("*")).alias(f"pct_{name}")]
+def match_share(column: str, value: object, name: str, weight: str | None = None) -> list[Column]:
+    """Aggregates ``n_<name>`` and ``pct_<name>``: the rows equal to ``value``, and their share of all rows.
+
+    Where rows have been counted already, ``weight`` names their count.
+    """
+    n = F.col(weight) if weight else F.lit(1)
+    n_matching = F.zeroifnull(F.sum(n * compare_mask(F.col(column), operator.eq, value).cast("int")))
+    return [n_matching.alias(f"n_{name}"), percent(n_matching, F.sum(n)).alias(f"pct_{name}")]
 
 
 def condition_shares(rows: DataFrame, **conditions: Column) -> DataFrame:

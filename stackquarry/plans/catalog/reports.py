@@ -69,7 +69,8 @@ def fork_histogram(repositories: DataFrame) -> DataFrame:
 
 def fork_summary(repositories: DataFrame) -> DataFrame:
     """One row of statistics on fork counts."""
-    summary = distributions.numeric_summary(repositories, "forks", frequencies.match_share("forks", 0, "zero"))
+    never_forked = frequencies.match_share("forks", 0, "zero", weight="n")
+    summary = distributions.numeric_summary(repositories, "forks", never_forked)
     statistics = (F.col(name).alias(f"{name}_forks") for name in ("median", "mean", "p99"))
     return summary.select("n_rows", *statistics, "n_zero", "pct_zero")
 

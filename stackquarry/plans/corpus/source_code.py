@@ -23,6 +23,8 @@ from stackquarry.sources.sinks import publish_result
 from stackquarry.sources.tables import read_catalog, read_table
 
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# One task merges all sketches of an extension, so their number must not grow with the input.
+MAX_SKETCHES = 10_000
 
 
 def read_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,8 @@ def code_structure_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_size_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2_000) -> DataFrame:
     """Sketch typical and extreme file sizes per extension. Ranks are off by at most one in ``accuracy``."""
     sketch = F.percentile_approx("size", list(SIZE_QUANTILES.values()), accuracy)
-    extensions = read_table(spark, data_dir, "source_files").groupBy(extension(F.col("path")).alias("extension"))
+    files = read_table(spark, data_dir, "source_files").coalesce(MAX_SKETCHES)
+    extensions = files.groupBy(extension(F.col("path")).alias("extension"))
     sizes = (sketch[index].alias(name) for index, name in enumerate(SIZE_QUANTILES))
     return extensions.agg(F.count("*").alias("n_files"), *sizes)
 

@@ -1,39 +1,38 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line and the tests use. Results are the same in any other session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams remember every id that they have seen, which outgrows the heap of an executor.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+CLUSTER_DEFAULTS = {
+    # Adaptive execution merges partitions that turn out small, but splits only those of joins.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    # The streams remember every id that they have seen, which outgrows the heap of an executor.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def single_machine_settings(cores: int) -> dict[str, str]:
-    """Settings for small data on one machine: one task per core, and the state of streams in memory."""
-    return {
-        "spark.sql.shuffle.partitions": str(cores),
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with defaults for a cluster or for one machine, where ``settings`` and the launcher set none."""
+    builder = SparkSession.builder.appName("stackquarry").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    single_machine = {
+        "spark.sql.shuffle.partitions": str(context.defaultParallelism),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
     }
-
-
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the default settings, overridden by ``settings``.
-
-    Results do not depend on these settings, so any other session works as well.
-    """
-    builder = SparkSession.builder.appName("stackquarry").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    defaults = single_machine if context.master.startswith("local") else CLUSTER_DEFAULTS
+    for name, value in {"spark.sql.session.timeZone": "UTC", **defaults}.items():
+        if not context.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark

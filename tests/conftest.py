@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from stackquarry.runtime.session import build_session, single_machine_settings
+from stackquarry.runtime.session import build_session
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.tables import write_tables
 
@@ -17,7 +17,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone that is no whole number of hours from UTC, on which no result may depend."""
     settings = {
-        **single_machine_settings(4),
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

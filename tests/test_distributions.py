@@ -18,13 +18,13 @@ from tests.tables import stored_rows
 
 
 @pytest.mark.parametrize("by", [(), ("group",)])
-def test_quantiles_stay_exact_when_a_coarse_sketch_brackets_them(spark, by):
+def test_quantiles_stay_exact_when_the_values_do_not_fit_one_task(spark, by):
     draw = np.random.default_rng(3)
     groups = [draw.normal(size=4_000), draw.zipf(1.5, 3_001).astype(float), draw.random(51), np.array([1.0, 4.0])]
     table = {"group": np.repeat(range(4), [len(group) for group in groups]), "value": np.concatenate(groups)}
     rows = spark.createDataFrame(pa.table(table)).union(spark.sql("SELECT 0, NULL")).repartition(5)
     wanted = {"least": 0.0, "median": 0.5, "tail": 0.99, "most": 1.0}
-    found = sorted(exact_quantiles(rows, "value", wanted, by, accuracy=50).collect())
+    found = sorted(exact_quantiles(rows, "value", wanted, by, values_per_task=100).collect())
     for row, values in zip(found, groups if by else [table["value"]], strict=True):
         assert [row[name] for name in wanted] == pytest.approx(np.quantile(values, list(wanted.values())), rel=1e-12)
 

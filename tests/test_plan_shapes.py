@@ -52,7 +52,9 @@ def test_top_rows_are_limited_before_the_shuffle(spark, plan_of):
         (assign_files_to_programs, {"path", "id", "directory"}),
     ],
 )
-def test_scans_read_only_the_columns_that_are_used(spark, sample_dir, plan_of, job, columns):
+def test_scans_read_only_the_columns_that_are_used(spark, sample_dir, plan_of, monkeypatch, job, columns):
+    # A checkpoint would hide the scans behind it from the plan.
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
     plan = plan_of(job(spark, sample_dir))
     assert set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan)))) == columns
     assert not re.search("Cartesian|NestedLoop|Python", plan)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stackquarry.registry import equivalent_sql
+from stackquarry.runtime.session import CLUSTER_DEFAULTS
 from stackquarry.sources.snapshots import published_snapshots
 from stackquarry.streaming import downloads, resources, search
 from stackquarry.streaming.keyed_table import KeyedTable
@@ -74,6 +75,18 @@ def test_a_running_stream_can_be_read_and_takes_up_new_files(spark, make_tables,
     assert running.result().count() == 1
 
 
+def test_a_stream_resumes_from_the_state_store_that_clusters_use(spark, make_tables, tmp_path):
+    session = spark.newSession()
+    for name, value in CLUSTER_DEFAULTS.items():
+        if "stateStore" in name:
+            session.conf.set(name, value)
+    changes, job = AWKWARD_TABLES["resource_changes"], resources.stream_resource_state
+    data_dir = make_tables(resource_changes=changes[:100])
+    job(session, data_dir, str(tmp_path))
+    append_rows(data_dir, "resource_changes", changes[100:])
+    assert_same_rows(job(session, data_dir, str(tmp_path)).toArrow(), run_sql(equivalent_sql(job), data_dir))
+
+
 def test_invalid_changes_are_set_aside_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         resources.stream_resource_state(spark, awkward_dir, str(tmp_path))
