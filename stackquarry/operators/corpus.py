@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions.paths import VENDORED_FOLDERS, code_language, is_inside
 from stackquarry.operators.joins import skew_join
+from stackquarry.runtime.sizing import broadcast_if_small
+
+MAX_BROADCAST_REPOSITORIES = 5_000_000
 
 
 def exclude_directories(files: DataFrame, names: Iterable[str] = VENDORED_FOLDERS) -> DataFrame:
@@ -20,11 +23,17 @@ def code_files(files: DataFrame) -> DataFrame:
     return own.where(F.col("language").isNotNull())
 
 
+def files_of(files: DataFrame, repositories: DataFrame) -> DataFrame:
+    """The files of the given, distinct repositories. Unless there are millions, no content is shuffled for this."""
+    ids = broadcast_if_small(repositories.select("repository"), MAX_BROADCAST_REPOSITORIES)
+    return skew_join(files, ids, "repository")
+
+
 def package_files(files: DataFrame, repositories: DataFrame) -> DataFrame:
     """The own files of the given, distinct repositories, laid out for writing.
 
     Files are grouped by repository and sorted by path, so a reader skips to one repository by Parquet's
     statistics. Rebalancing packs small repositories together and cuts a huge one into several output files.
     """
-    kept = skew_join(exclude_directories(files), repositories.select("repository"), "repository")
+    kept = files_of(exclude_directories(files), repositories)
     return kept.hint("rebalance", "repository").sortWithinPartitions("repository", "path")

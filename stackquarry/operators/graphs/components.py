@@ -26,14 +26,14 @@ def connected_components(resources: DataFrame, links_per_task: int = LINKS_PER_T
         return solved
     edges = checkpoint(_both_ways(known_edges(large)))
     nodes = large.select("program", F.col("source").alias("name")).distinct().withColumn("label", F.col("name"))
-    labelled = checkpoint(_relabel(nodes, "label", _contract(edges, links_per_task, seed=0)))
+    labelled = checkpoint(_relabel(nodes, "label", _shrink(edges, links_per_task, seed=0)))
     components = labelled.groupBy("program", "label").agg(
         F.min("name").alias("component"), F.count("*").alias("component_size")
     )
     return solved.unionByName(skew_join(labelled, components, ["program", "label"]).drop("label"))
 
 
-def _contract(edges: DataFrame, links_per_task: int, seed: int) -> DataFrame:
+def _shrink(edges: DataFrame, links_per_task: int, seed: int) -> DataFrame:
     """Give each ``name`` of a symmetric edge list a ``label`` that exactly the nodes connected to it share.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into whichever of itself and
@@ -49,7 +49,7 @@ def _contract(edges: DataFrame, links_per_task: int, seed: int) -> DataFrame:
     merges = checkpoint(choices.select("program", "name", "choice.label"))
     one_way = large.where(F.col("source") < F.col("target"))
     shrunk = checkpoint(_both_ways(_relabel(_relabel(one_way, "source", merges), "target", merges)))
-    return checkpoint(labels.unionByName(_relabel(merges, "label", _contract(shrunk, links_per_task, seed + 1))))
+    return checkpoint(labels.unionByName(_relabel(merges, "label", _shrink(shrunk, links_per_task, seed + 1))))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import contains_all
 from stackquarry.functions.numbers import chi_square
-from stackquarry.operators.joins import skew_join
+from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.runtime.workspace import checkpoint
 
 
@@ -87,10 +87,15 @@ def contrast_itemsets(baskets: DataFrame, flag: str, support: Support = DEFAULT_
     """
     stored = checkpoint(baskets.select("items", flag))
     n_baskets, n_flagged = stored.agg(F.count("*"), F.count_if(flag)).first()
-    patterns = _grow_patterns(stored, n_baskets, support).select("pattern")
-    kinds = stored.groupBy("items").agg(F.count_if(flag).alias("n_with"), F.count_if(~F.col(flag)).alias("n_without"))
-    counts = baskets_holding(kinds, patterns).groupBy("pattern")
-    counts = counts.agg(F.sum("n_with").alias("n_with"), F.sum("n_without").alias("n_without"))
+    patterns = _grow_patterns(stored, n_baskets, support).select(F.sort_array("pattern").alias("name"), "pattern", "n")
+    # Only the different flagged baskets are matched. The others follow from each pattern's total.
+    kinds = stored.where(F.col(flag)).groupBy("items").agg(F.count("*").alias("n_with"))
+    held = baskets_holding(kinds, patterns.drop("n")).select("name", "n_with")
+    counts = (
+        union_all([held, patterns.select("name", "n", F.lit(0).alias("n_with"))])
+        .groupBy(F.col("name").alias("pattern"))
+        .agg(F.sum("n_with").alias("n_with"), (F.sum("n") - F.sum("n_with")).alias("n_without"))
+    )
     size_with, size_without = F.lit(n_flagged), F.lit(n_baskets - n_flagged)
     return counts.withColumns(
         {

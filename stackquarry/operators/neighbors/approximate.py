@@ -33,6 +33,8 @@ ROWS_PER_SLICE = 50_000
 _TRAINING_VECTORS_PER_CELL = 50
 _MAX_TRAINING_VECTORS = 50_000
 _TRIAL_QUERIES = 500
+# Among vectors this close, any is as good a neighbour as another, so they must not drive up the visits.
+_SAME_DIRECTION = 1 - 1e-7
 
 _log = logging.getLogger(__name__)
 
@@ -69,7 +71,7 @@ def _plan_search(copies: DataFrame, n_vectors: int, k: int, recall: float) -> tu
     # There are at most k + 1 matches per trial. Its id carries its vector, so only the other end is looked up.
     keyed = copies.select(F.struct("id", "vector").alias("id"), "vector")
     trials = nearest_neighbors(_sample(keyed, _TRIAL_QUERIES, n_vectors, seed=2), copies, k + 1)
-    wanted = trials.where(F.col("query.id") != F.col("neighbor")).select("query.vector", F.col("neighbor").alias("id"))
+    wanted = trials.where(F.col("similarity") < _SAME_DIRECTION).select("query.vector", F.col("neighbor").alias("id"))
     pairs = copies.select("id", F.col("vector").alias("wanted")).join(F.broadcast(wanted), "id").toArrow()
     n_visits = 1
     if pairs.num_rows:
@@ -120,6 +122,7 @@ def _search_cells(copies: DataFrame, cells: Cells, n_visits: int, k: int, rows_p
 
     def sliced(side: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(F.col(f"n_{role}"), F.lit(1)) for role in (own, other))
+        # Both sides come from one table, and a cogroup needs columns that it can tell apart.
         return skew_join(side, crowds, "cell", "left").select(
             F.col("id").alias("id"),
             F.col("vector").alias("vector"),
@@ -131,6 +134,4 @@ def _search_cells(copies: DataFrame, cells: Cells, n_visits: int, k: int, rows_p
     task = ("cell", "resident", "visitor")
     meetings = sliced(visitors, "visitor", "resident").groupBy(*task)
     meetings = meetings.cogroup(sliced(residents, "resident", "visitor").groupBy(*task))
-    return meetings.applyInArrow(
-        lambda asking, offered: best_matches(asking, offered, k), matches_schema(rows, rows)
-    )
+    return meetings.applyInArrow(lambda asking, offered: best_matches(asking, offered, k), matches_schema(rows, rows))

@@ -62,7 +62,7 @@ def infer_column_types(text: DataFrame) -> DataFrame:
     """
     integer, decimal, boolean, other = 1, 2, 4, 8
 
-    def judge(cell: Column) -> dict[str, Column]:
+    def verdict(cell: Column) -> dict[str, Column]:
         kinds = F.bit_or(
             F.when(cells.parse_integer(cell).isNotNull(), integer)
             .when(cells.parse_decimal(cell).isNotNull(), decimal)
@@ -77,7 +77,7 @@ def infer_column_types(text: DataFrame) -> DataFrame:
         )
         return {"data_type": data_type, "has_missing": F.count(cell) < F.count("*")}
 
-    return _per_column(text, [judge(_column(name)) for name in text.columns])
+    return _per_column(text, [verdict(_column(name)) for name in text.columns])
 
 
 def preview(table: DataFrame, n: int = 3) -> DataFrame:

@@ -5,6 +5,7 @@ SELECT solution,
        count(DISTINCT id) FILTER (has_tests) AS tested_programs,
        count(DISTINCT repository) FILTER (has_tests) AS tested_repositories,
        tested_programs / n_programs * 100 AS pct_tested
-FROM v_programs LEFT JOIN (SELECT id AS repository, max(forks) AS forks FROM repositories GROUP BY id) USING (repository)
+FROM v_programs
+LEFT JOIN (SELECT id AS repository, max(forks) AS forks FROM repositories GROUP BY id) USING (repository)
 WHERE id IS NOT NULL AND repository IS NOT NULL AND solution IS NOT NULL
 GROUP BY solution, fork_band

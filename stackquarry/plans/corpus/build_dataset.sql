@@ -1,7 +1,8 @@
 WITH listed AS (SELECT DISTINCT repository FROM search_hits),
 own AS (SELECT path, folder, repository, solution FROM v_files JOIN listed USING (repository) WHERE NOT vendored),
 contents AS (
-    SELECT repository, count(*) AS n_files, list(path ORDER BY path) FILTER (solution IS NOT NULL) AS paths FROM own GROUP BY ALL
+    SELECT repository, count(*) AS n_files, list(path ORDER BY path) FILTER (solution IS NOT NULL) AS paths FROM own
+    GROUP BY ALL
 ), tests AS (
     SELECT t.repository, p.path AS program
     FROM v_found_tests t JOIN own p ON p.solution IS NOT NULL AND starts_with(t.path, p.folder)
@@ -14,4 +15,5 @@ SELECT repository AS id, n_license_files IS NOT NULL AS downloaded, coalesce(lic
 FROM listed
 LEFT JOIN v_found_licenses USING (repository)
 LEFT JOIN contents USING (repository)
-LEFT JOIN (SELECT repository, count(*) AS n_tests, count(DISTINCT program) AS n_tested FROM tests GROUP BY ALL) USING (repository)
+LEFT JOIN (SELECT repository, count(*) AS n_tests, count(DISTINCT program) AS n_tested FROM tests GROUP BY ALL)
+    USING (repository)

@@ -142,15 +142,12 @@ def training_pairs(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.min(F.when(is_telling, F.col("description"))).alias("description"),
         F.bool_or(catalog.is_tested()).alias("tested"),
     )
-    described = described.dropna()
-    code = code_files(read_table(spark, data_dir, "source_files"))
-    # The files are chosen by their paths alone, so that their contents go through only one join.
-    paths = catalog.in_redistributable(code.select("path", "repository"), read_catalog(spark, data_dir, "repositories"))
+    described = checkpoint(described.dropna())
+    code = code_files(read_table(spark, data_dir, "source_files")).where(F.col("content") != "")
+    shareable = files_of(code, catalog.redistributable_repositories(read_catalog(spark, data_dir, "repositories")))
     owners = skew_join(read_owners(spark, data_dir), described.select("program"), "program")
-    chosen = assign_to_program(paths, owners).select("path", "program")
     sources = (
-        code.where(F.col("content") != "")
-        .join(chosen, "path")
+        assign_to_program(shareable, owners)
         .groupBy("program")
         .agg(F.sort_array(F.collect_list(F.struct("path", "content"))).alias("files"))
     )

@@ -1,5 +1,6 @@
 WITH sizes AS (
-    SELECT program, count(*) AS n_resources, count(DISTINCT resource_type) AS n_types, coalesce(any_value(n), 0) AS n_edges
+    SELECT program, count(*) AS n_resources, count(DISTINCT resource_type) AS n_types,
+           coalesce(any_value(n), 0) AS n_edges
     FROM v_nodes LEFT JOIN (SELECT program, count(*) AS n FROM v_edges GROUP BY program) USING (program)
     GROUP BY program
 ), features AS (

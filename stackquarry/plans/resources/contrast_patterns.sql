@@ -8,7 +8,8 @@ held(program, tested, items) AS (
     QUALIFY count(*) OVER (PARTITION BY items, shared_type) >= (SELECT greatest(5, count(*) / 50) FROM members)
 ), cells AS (
     SELECT items, count(*) FILTER (tested) AS a, count(*) FILTER (NOT tested) AS b,
-           (SELECT count(*) FROM members WHERE tested) - a AS c, (SELECT count(*) FROM members WHERE NOT tested) - b AS d
+           (SELECT count(*) FROM members WHERE tested) - a AS c,
+           (SELECT count(*) FROM members WHERE NOT tested) - b AS d
     FROM held WHERE len(items) > 0 GROUP BY items
 )
 SELECT array_to_string(items, ',') AS itemset, a AS n_tested, b AS n_untested,

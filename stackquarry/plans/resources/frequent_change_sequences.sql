@@ -8,7 +8,8 @@ WITH steps AS (
     FROM singles JOIN steps USING (program) WHERE committed_at > reached GROUP BY ALL
 ), shown AS (
     SELECT program, sequence, 2 AS n_steps FROM doubles
-    UNION SELECT program, sequence || ' > ' || step, 3 FROM doubles JOIN steps USING (program) WHERE committed_at > completed
+    UNION SELECT program, sequence || ' > ' || step, 3 FROM doubles JOIN steps USING (program)
+    WHERE committed_at > completed
 )
 SELECT sequence, n_steps, count(*) AS n_programs, n_programs / (SELECT count(DISTINCT program) FROM steps) AS support
 FROM shown

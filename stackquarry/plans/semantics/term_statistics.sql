@@ -7,6 +7,7 @@ WITH documents AS (
         UNION ALL SELECT 'template_edits', request FROM template_edits
     )
 )
-SELECT corpus, token, count(*) AS n, count(DISTINCT document) AS n_documents, n / sum(n) OVER (PARTITION BY corpus) AS share
+SELECT corpus, token, count(*) AS n, count(DISTINCT document) AS n_documents,
+       n / sum(n) OVER (PARTITION BY corpus) AS share
 FROM (SELECT corpus, document, lower(unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+'))) AS token FROM documents)
 GROUP BY corpus, token

@@ -8,4 +8,5 @@ held(program, items) AS (
     WHERE len(items) = 0 OR shared_type > items[-1]
     QUALIFY count(*) OVER (PARTITION BY items, shared_type) >= (SELECT greatest(5, n / 50) FROM total)
 )
-SELECT items, count(*) AS n_programs, count(*) / (SELECT n FROM total) AS support FROM held WHERE len(items) > 0 GROUP BY items
+SELECT items, count(*) AS n_programs, count(*) / (SELECT n FROM total) AS support FROM held WHERE len(items) > 0
+GROUP BY items

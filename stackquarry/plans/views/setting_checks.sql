@@ -7,4 +7,4 @@ FROM (
            coalesce([setting.prop FOR setting IN settings IF setting.val IS NOT NULL], []) AS props
     FROM v_nodes
 )
-JOIN scan_rules ON rule_set = 'setting'
+JOIN scan_rules ON rule_set = 'setting' AND list_count(terms) = len(terms)

@@ -228,6 +228,7 @@ AWKWARD_TABLES = {
             ("awscdk_assert", ["@aws-cdk/assert"]),
             ("pulumi_unit", ["Pulumi", "[Fact]"]),
             ("cdktf", ["import"]),
+            ("cdktf_tf", ["test(", None]),
         ],
         license=[
             ("MIT", ["mit license"], True), ("Proprietary", ["proprietary"], False), ("Open", ["undecided"], None)

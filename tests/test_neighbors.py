@@ -55,6 +55,10 @@ def test_programs_get_nearly_all_of_their_exact_neighbors(request, spark, folder
     "vectors",
     [
         pytest.param(np.repeat(clustered_vectors(1_000), [500] + [1] * 999, axis=0), id="a third are copies"),
+        pytest.param(
+            np.vstack([clustered_vectors(1_000), clustered_vectors(1) * np.arange(1, 500, dtype=np.float32)[:, None]]),
+            id="a third are multiples of one vector",
+        ),
         pytest.param(clustered_vectors(1_000, noise=100), id="no structure"),
         pytest.param(clustered_vectors(3), id="fewer than wanted"),
     ],

@@ -11,6 +11,7 @@ from stackquarry.operators.ranking import top_per_group
 from stackquarry.plans.catalog import exploration
 from stackquarry.plans.corpus.analysis import assign_files_to_programs
 from stackquarry.plans.corpus.source_code import approx_size_quantiles
+from stackquarry.runtime.sizing import broadcast_if_small
 
 
 @pytest.fixture
@@ -37,6 +38,14 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, plan_of):
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (11, False)])
+def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, plan_of, n_rows, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = skew_join(session.range(100), broadcast_if_small(session.range(n_rows), max_rows=10), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined), joined.count()) == (is_broadcast, n_rows)
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, plan_of):
     top = top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3)
     assert "row_number(), 3, Partial" in plan_of(top)
