@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stackquarry.operators.catalog import is_tested
 from stackquarry.operators.profile import null_missing
-from stackquarry.runtime.workspace import cached
+from stackquarry.runtime.workspace import checkpoint
 from stackquarry.sources.csv_files import decoded_columns, read_cells
 from stackquarry.sources.schemas import CATALOG_KEYS, TYPED_CATALOG, Columns
 from stackquarry.sources.sinks import publish_result
@@ -39,7 +39,7 @@ def load_catalog_csv(spark: SparkSession, path: str, table: str, output_dir: str
     text = null_missing(read_cells(spark, path, columns))
     if table == "programs":
         text = text.withColumn("has_tests", is_tested())
-    with cached(decode_table(text, columns)) as decoded:
-        typed = decoded.withColumn("n_unreadable", F.size("unreadable")).drop("unreadable")
-        unreadable = decoded.select(CATALOG_KEYS[table], F.inline("unreadable"))
-        return publish_result(table, typed, output_dir, unreadable_cells=unreadable)
+    decoded = checkpoint(decode_table(text, columns))
+    typed = decoded.withColumn("n_unreadable", F.size("unreadable")).drop("unreadable")
+    unreadable = decoded.select(CATALOG_KEYS[table], F.inline("unreadable"))
+    return publish_result(table, typed, output_dir, unreadable_cells=unreadable)

@@ -12,7 +12,7 @@ from stackquarry.operators.licenses import classify_licenses
 from stackquarry.operators.projects import program_metadata
 from stackquarry.operators.techniques import testing_files, with_techniques
 from stackquarry.registry import query
-from stackquarry.runtime.workspace import cached, checkpoint
+from stackquarry.runtime.workspace import checkpoint
 from stackquarry.sources.rules import read_rules
 from stackquarry.sources.sinks import publish_result
 from stackquarry.sources.tables import read_catalog, read_table
@@ -21,9 +21,9 @@ from stackquarry.sources.tables import read_catalog, read_table
 @query
 def analyze_programs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe every program of the checkout from its project file, and list the files that could not be read."""
-    with cached(program_metadata(read_table(spark, data_dir, "source_files"), read_rules(spark, data_dir))) as programs:
-        unreadable = programs.where(F.col("problem").isNotNull()).select("id", "repository", "problem")
-        return publish_result("programs", programs.drop("problem"), output_dir, unreadable_project_files=unreadable)
+    programs = checkpoint(program_metadata(read_table(spark, data_dir, "source_files"), read_rules(spark, data_dir)))
+    unreadable = programs.where(F.col("problem").isNotNull()).select("id", "repository", "problem")
+    return publish_result("programs", programs.drop("problem"), output_dir, unreadable_project_files=unreadable)
 
 
 @query

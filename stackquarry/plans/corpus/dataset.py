@@ -47,14 +47,13 @@ def build_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = N
     repositories = run.table("repositories", lambda: _describe_repositories(listing, licenses, programs))
 
     shareable = repositories.where(F.col("redistributable") & (F.size("programs") > 0))
-    package = run.table("package", lambda: package_files(files, shareable.withColumnRenamed("id", "repository")))
-
+    pack = partial(run.table, "package", lambda: package_files(files, shareable.withColumnRenamed("id", "repository")))
     catalog = {"repositories": repositories, "programs": _with_tests(programs, tests), "testing_files": tests}
     exports = [
         partial(run.export, CATALOG_FILES[name], partial(table.select, *CATALOG[name]), "csv")
         for name, table in catalog.items()
     ]
-    run_together(spark, *exports)
+    package, *_ = run_together(spark, pack, *exports)
     return _summarise(repositories, tests, package)
 
 

@@ -8,7 +8,7 @@ from stackquarry.functions.arrays import literal, sorted_set
 from stackquarry.functions.matching import find_keywords
 from stackquarry.functions.paths import code_language, extension, project_solution
 from stackquarry.operators import catalog, declarations
-from stackquarry.operators.corpus import code_files, exclude_directories
+from stackquarry.operators.corpus import code_files, exclude_directories, files_of
 from stackquarry.operators.distributions import median_count
 from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.operators.ownership import assign_to_program, catalog_roots, folder_owners
@@ -102,7 +102,8 @@ def approx_top_code_tokens(spark: SparkSession, data_dir: str, min_share: float
 def resource_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the kinds of resource that each program's code constructs, by the names that it calls."""
     calls = read_code(spark, data_dir).select("path", declarations.called_names(F.col("content")).alias("calls"))
-    owned = assign_to_program(calls, read_owners(spark, data_dir)).withColumn("call_name", F.explode("calls"))
+    # From a plain explode Spark would infer a filter on the calls, and search each text twice more for it.
+    owned = assign_to_program(calls, read_owners(spark, data_dir)).withColumn("call_name", F.explode_outer("calls"))
     known = read_table(spark, data_dir, "resource_aliases").select("call_name")
     resource_calls = skew_join(owned, known, "call_name", "left_semi").groupBy("program")
     return resource_calls.agg(sorted_set("call_name").alias("call_names"), F.count("*").alias("n_calls"))

@@ -15,6 +15,7 @@ from stackquarry.sources.schemas import CATALOG_FILES
 from stackquarry.sources.snapshots import current_snapshot
 from tests.tables import stored_rows, tuples
 
+# A catalog made up for the tests, with one cut-off list and one unreadable time on purpose.
 CSV_FILES = {
     "repositories.csv": '''\
 ID,url,downloaded,name,description,licenses,redistributable,created,updated,pushed,fork,forks,archive,programs

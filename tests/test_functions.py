@@ -1,4 +1,4 @@
-"""Column expressions, against plain Python."""
+"""Column expressions, against plain Python. The damaged cells here are made up for the tests."""
 
 import random
 from datetime import UTC, datetime
