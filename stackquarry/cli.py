@@ -64,11 +64,11 @@ FILE_JOBS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per file job and query."""
+def build_parser(jobs: Sequence[Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default, per file job and query."""
     parser = argparse.ArgumentParser("stackquarry", description="Catalog, profile and mine infrastructure programs.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in (*FILE_JOBS, *all_queries().values()):
+    for job in jobs or (*FILE_JOBS, *all_queries().values()):
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(job.__name__, help=summary, description=inspect.getdoc(job)), job)
     return parser
@@ -89,9 +89,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
     command.add_argument("--save-as", choices=FORMATS, default="parquet", help="default: parquet")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] | None = None) -> None:
     """Run one command, and print or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, n_shown, folder, file_format = (arguments.pop(name) for name in ("job", "show", "save", "save_as"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stackquarry").setLevel(logging.INFO)

@@ -1,7 +1,13 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -14,6 +20,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def arrow_uri(address: str) -> str:
+    """The URI under which Arrow reaches a qualified Hadoop path, which is not escaped."""
+    scheme, _, rest = address.partition(":")
+    rest = rest if rest.startswith("//") else f"//{rest}"
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=':/@')}"
+
+
+def arrow_location(address: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a qualified Hadoop path and the path within it, for tasks that open files themselves."""
+    return fs.FileSystem.from_uri(arrow_uri(address))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _locate(spark, path)
