@@ -95,4 +95,4 @@ def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
     n_lines = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0)).cast("bigint")
     row = F.col("row").withField("text", F.array_join(remaining, "\n"))
     row = row.withField("n_lines", n_lines).withField("n_removed", n_lines - F.size("kept"))
-    return rows.withColumn("blank", blank).select(F.inline(F.array(row)))
+    return rows.withColumn("blank", blank).select(row.alias("row")).select("row.*")
