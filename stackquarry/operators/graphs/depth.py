@@ -17,12 +17,14 @@ from stackquarry.operators.graphs.batching import (
     solve_small_graphs,
 )
 from stackquarry.operators.joins import skew_join, union_all
+from stackquarry.runtime.sizing import broadcast_if_small
 from stackquarry.runtime.workspace import checkpoint
 
 _SCHEMA = "program string, name string, depth int"
 # Walks around a cycle double in length with each step. No real path reaches this, as depths are 32-bit.
 _LONGEST_WALK = 2**31 - 1
 _MAX_PENDING_RESULTS = 32
+_MORE_LEVELS_PER_REWRITE = 8
 
 
 def longest_paths(resources: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -33,8 +35,10 @@ def longest_paths(resources: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     if large is not None:
         starts = large.select("program", "source", F.lit(0).alias("length"))
         large = checkpoint(_longest_links(union_all([known_edges(large), starts])))
+    n_levels = 0
     while large is not None:
-        settled, large = _shorten(large)
+        n_levels += _MORE_LEVELS_PER_REWRITE
+        settled, large = _shorten(large, n_levels)
         results.append(settled)
         if large is not None:
             solved, large = solve_small_graphs(large, _solve_batch, _SCHEMA, links_per_task)
@@ -48,11 +52,12 @@ def _longest_links(links: DataFrame) -> DataFrame:
     return links.groupBy("program", "source", "target").agg(F.max("length").alias("length"))
 
 
-def _shorten(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _shorten(links: DataFrame, n_levels: int) -> tuple[DataFrame, DataFrame | None]:
     """One step across the cluster: the nodes whose depth is settled, and the links that remain, if any.
 
     A link to a settled node ends there, and a link to a node with a single open link jumps over it. So the
-    links never multiply, and a chain takes a logarithmic number of steps.
+    links never multiply, and a chain takes a logarithmic number of steps. Where most nodes branch, jumps gain
+    little, so up to ``n_levels`` further levels are settled before the links are rewritten.
     """
     is_open = F.col("target").isNotNull()
     nodes = checkpoint(
@@ -65,9 +70,18 @@ def _shorten(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     )
     is_settled = F.col("n_open") == 0
     depth = F.when(is_settled, F.col("known_depth")).cast("int").alias("depth")
-    if nodes.where(is_settled).isEmpty():
+    n_settled, n_chained, n_nodes = nodes.agg(
+        F.count_if(is_settled), F.count_if(F.col("n_open") == 1), F.count("*")
+    ).first()
+    if not n_settled:
         # Every node still waits for another one, so all of them lead into cycles.
         return nodes.select("program", "name", depth), None
+    if 2 * (n_settled + n_chained) < n_nodes:
+        levels = _settle_levels(links, nodes, n_levels)
+        nodes = checkpoint(union_all([nodes.join(levels, ["program", "name"], "left_anti"), levels]))
+        links = skew_join(
+            links, levels.select("program", F.col("name").alias("source")), ["program", "source"], "left_anti"
+        )
 
     # Jumps come first, because one may land on a settled node, and those are about to leave.
     jumped = _pass_through(links.where(is_open), nodes.where(F.col("n_open") == 1))
@@ -76,6 +90,28 @@ def _shorten(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return nodes.where(is_settled).select("program", "name", depth), checkpoint(remaining)
 
 
+def _settle_levels(links: DataFrame, nodes: DataFrame, n_levels: int) -> DataFrame:
+    """The nodes of the next levels. Only the frontier and the nodes that it has reached in part are carried along."""
+    sources = nodes.select("program", "name", "n_open", "known_depth")
+    incoming = checkpoint(skew_join(links.dropna().withColumnRenamed("source", "name"), sources, ["program", "name"]))
+    frontier, waiting, levels = nodes.where(F.col("n_open") == 0), [], []
+    for _ in range(n_levels):
+        targets = broadcast_if_small(
+            frontier.select("program", "name", "known_depth").toDF("program", "target", "below")
+        )
+        depth = F.greatest("known_depth", F.col("length") + F.col("below")).alias("known_depth")
+        reached = skew_join(incoming, targets, ["program", "target"])
+        reached = reached.select("program", "name", "n_open", depth, F.lit(1).alias("n_done"))
+        touched = union_all([reached, *waiting]).groupBy("program", "name", "n_open")
+        touched = checkpoint(touched.agg(F.max("known_depth").alias("known_depth"), F.sum("n_done").alias("n_done")))
+        is_done = F.col("n_done") == F.col("n_open")
+        frontier, waiting = touched.where(is_done), [touched.where(~is_done)]
+        levels.append(frontier)
+        if frontier.isEmpty():
+            break
+    return checkpoint(union_all(levels).drop("n_done").withColumn("n_open", F.lit(0)).hint("rebalance"))
+
+
 def _pass_through(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Replace each link to one of ``nodes``, which have at most one open link, by the links that go on from there."""
 

@@ -2,7 +2,8 @@
 
 In each step a node's label takes in the multisets of its targets' and its sources' labels. The usual method
 sorts and hashes each list of neighbours. Here a multiset is the sum of its members' 128-bit hashes instead. Sums
-can be merged in any order, so neither a hub nor a huge program is ever gathered.
+can be merged in any order, so neither a hub nor a huge program is ever gathered. Tasks and the cluster compute
+the same hashes bit for bit, so a signature does not depend on the way that its program took.
 """
 
 from functools import partial
@@ -25,8 +26,13 @@ from stackquarry.runtime.workspace import checkpoint
 
 _SCHEMA = "program string, signature string, n_labels bigint"
 _HALVES = ("high", "low")
-# The increment and the two multipliers of the SplitMix64 generator.
-_SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# How a label enters a sum: as the node's own, a target's, a source's, or as part of the program's signature.
+_OWN, _TARGET, _SOURCE, _MEMBER = range(4)
+# The five primes of XXH64, and the seed with which Spark's xxhash64 starts.
+_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+_SEED = 42
 
 
 def program_signatures(resources: DataFrame, steps: int, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -39,58 +45,62 @@ def program_signatures(resources: DataFrame, steps: int, links_per_task: int = L
     signed, large = solve_small_graphs(links, solve, _SCHEMA, links_per_task)
     if large is None:
         return signed
-    # Tasks and the cluster hash differently. Without repeats and unknown targets, programs that are alike have
-    # the same number of links, and so go the same way.
     links = checkpoint(union_all([known_edges(large), large.drop("target")]).distinct())
-    shrunk, large = solve_small_graphs(links, solve, _SCHEMA, links_per_task)
-    return union_all([signed, shrunk] if large is None else [signed, shrunk, _sign_across_cluster(large, steps)])
+    return signed.unionByName(_sign_across_cluster(links, steps))
 
 
-def _multiset(*parts: str) -> Column:
-    """Aggregate: a value that is equal for groups with the same rows, in any order."""
-    return F.array(*(F.sum(F.xxhash64(F.lit(half), *parts).cast("decimal(20,0)")) for half in _HALVES))
+def _hash_sums(role: Column) -> list[Column]:
+    """Aggregates: both halves of the sum of the rows' hashed labels, wrapping around like unsigned integers."""
+    offset, period = (F.lit(str(2**bits)).cast("decimal(20,0)") for bits in (63, 64))
+    hashes = (F.xxhash64((2 * role + half).cast("bigint"), *_HALVES).cast("decimal(20,0)") for half in (0, 1))
+    return [(F.pmod(F.sum(hashed) + offset, period) - offset).cast("bigint") for hashed in hashes]
 
 
 def _sign_across_cluster(links: DataFrame, steps: int) -> DataFrame:
     # A node's link without a target makes it its own neighbour, so each step reads the labels only once.
-    role = F.when(F.col("target").isNull(), "self").otherwise("target")
-    views = F.stack(F.lit(2), "source", F.coalesce("target", "source"), role, "target", "source", F.lit("source"))
+    role = F.when(F.col("target").isNull(), _OWN).otherwise(_TARGET)
+    views = F.stack(F.lit(2), "source", F.coalesce("target", "source"), role, "target", "source", F.lit(_SOURCE))
     neighbours = links.select("program", views.alias("name", "neighbour", "role")).dropna()
     nodes = links.where(F.col("target").isNull())
     labels = nodes.select("program", "source", "kind", "kind").toDF("program", "name", *_HALVES)
     for _ in range(steps):
         seen = skew_join(neighbours, labels.withColumnRenamed("name", "neighbour"), ["program", "neighbour"])
-        sums = seen.groupBy("program", "name").agg(_multiset("role", *_HALVES).alias("sums"))
-        labels = sums.select("program", "name", *(F.xxhash64(F.lit(half), "sums").alias(half) for half in _HALVES))
-    counts = labels.groupBy("program", *_HALVES).count()
-    return counts.groupBy("program").agg(
-        F.md5(_multiset(*_HALVES, "count").cast("string")).alias("signature"), F.count("*").alias("n_labels")
-    )
+        labels = seen.groupBy("program", "name").agg(*_hash_sums(F.col("role"))).toDF("program", "name", *_HALVES)
+    signature = F.format_string("%016x%016x", *_hash_sums(F.lit(_MEMBER)))
+    return labels.groupBy("program").agg(signature.alias("signature"), F.count_distinct(*_HALVES).alias("n_labels"))
+
+
+def _hash_labels(labels: np.ndarray, role: int) -> np.ndarray:
+    """Both halves of the hash of each label, as ``xxhash64(2 * role + half, high, low)`` gives them in Spark."""
 
+    def rotate(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << bits | values >> 64 - bits
 
-def _scramble(labels: np.ndarray, salt: int) -> np.ndarray:
-    """Hash both halves of each label, differently for each half and each salt."""
-    mixed = labels + _SPLITMIX[0] * np.array([2 * salt + 1, 2 * salt + 2], np.uint64)
-    mixed = (mixed ^ mixed >> 30) * _SPLITMIX[1]
-    mixed = (mixed ^ mixed >> 27) * _SPLITMIX[2]
-    return mixed ^ mixed >> 31
+    hashes = np.full(labels.shape, _SEED, np.uint64)
+    for value in (np.array([2 * role, 2 * role + 1], np.uint64), labels[:, :1], labels[:, 1:]):
+        hashes = (hashes + _PRIMES[4] + 8) ^ rotate(value * _PRIMES[1], 31) * _PRIMES[0]
+        hashes = rotate(hashes, 27) * _PRIMES[0] + _PRIMES[3]
+        hashes = (hashes ^ hashes >> 33) * _PRIMES[1]
+        hashes = (hashes ^ hashes >> 29) * _PRIMES[2]
+        hashes ^= hashes >> 32
+    return hashes
 
 
 def _sign_batch(steps: int, links: pa.Table) -> pa.Table:
     graph = number_links(links)
     n_nodes, known = graph.nodes.num_rows, graph.targets >= 0
     sources, targets = np.divmod(np.unique(graph.sources[known] * n_nodes + graph.targets[known]), n_nodes)
-    labels = _scramble(graph.nodes["kind"].to_numpy().astype(np.uint64)[:, None], 0)
+    labels = graph.nodes["kind"].to_numpy().astype(np.uint64)[:, None].repeat(2, axis=1)
     for _ in range(steps):
-        sums = _scramble(labels, 1)
-        np.add.at(sums, sources, _scramble(labels, 2)[targets])
-        np.add.at(sums, targets, _scramble(labels, 3)[sources])
-        labels = _scramble(sums, 0)
+        sums = _hash_labels(labels, _OWN)
+        np.add.at(sums, sources, _hash_labels(labels, _TARGET)[targets])
+        np.add.at(sums, targets, _hash_labels(labels, _SOURCE)[sources])
+        labels = sums
 
     programs = graph.nodes["program"].unique()
     owners = pc.index_in(graph.nodes["program"], programs).to_numpy()
     totals = np.zeros((len(programs), 2), np.uint64)
-    np.add.at(totals, owners, labels)
+    np.add.at(totals, owners, _hash_labels(labels, _MEMBER))
     labelled = pa.table({"owner": owners, "high": labels[:, 0], "low": labels[:, 1]})
     different = labelled.group_by(labelled.column_names, use_threads=False).aggregate([])
     return pa.table(

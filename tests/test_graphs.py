@@ -89,7 +89,7 @@ def test_depths_agree_with_following_every_path(tangle, links_per_task):
     assert sorted(map(tuple, found)) == sorted((*node, *answer) for node, answer in expected.items())
 
 
-def test_signatures_group_programs_the_same_way_across_the_cluster(spark, make_tables):
+def test_signatures_are_the_same_text_across_the_cluster(spark, make_tables):
     originals = tangled_resources()
     copies = [
         resource("2" + row["program"], f"x{row['name']}", refs=[f"x{ref}" for ref in row["refs"] or []])
@@ -101,11 +101,12 @@ def test_signatures_group_programs_the_same_way_across_the_cluster(spark, make_t
 
     def groups(links_per_task: int) -> list[tuple]:
         signed = program_signatures(resources.withColumnRenamed("resource_type", "shared_type"), 3, links_per_task)
-        return tuples(signed.groupBy("signature", "n_labels").agg(sorted_set("program")).drop("signature"))
+        return tuples(signed.groupBy("signature", "n_labels").agg(sorted_set("program")))
 
     in_tasks = groups(10_000)
-    assert groups(20) == in_tasks
-    assert sorted(len(programs) for _, programs in in_tasks) == [1, 2, 2, 2, 2, 2, 2]
+    # At 200 links an original stays in a task, while its copy with repeated rows does not.
+    assert groups(20) == groups(200) == in_tasks
+    assert sorted(len(programs) for *_, programs in in_tasks) == [1, 2, 2, 2, 2, 2, 2]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
