@@ -1,42 +1,46 @@
-"""Reading resource declarations out of source code with regular expressions, inside the JVM.
+"""Reading resource declarations out of code, HCL and YAML, and resolving the references between them."""
 
-All supported languages declare a resource by calling ``module.Class(...)``, so one set of patterns serves them
-all, and code that does not compile is read as well as code that does. The alias table tells which calls are
-resources.
-"""
+from collections.abc import Sequence
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from stackquarry.functions.arrays import or_empty, sorted_set
+from stackquarry.functions.arrays import bind, or_empty, sorted_set
+from stackquarry.functions.scanning import scan_declarations
 from stackquarry.operators.joins import skew_join
+from stackquarry.runtime.sizing import collect_bounded
+from stackquarry.runtime.workspace import checkpoint
 
-# Regular expressions cannot count. The arguments of a call are read up to the first that nests deeper than this.
-MAX_NESTING = 24
+MAX_CALL_NAMES = 100_000
 
 _COMMENT_LINE = r"(?md)^[ \t]*+(?://|#).*"
 _CALL = r"(?<!\w)(\w++)\.(?:New)?+(\w++)\("
-# A string that is never closed ends with its line, so that no text is searched for its end more than once.
-_STRING = r"""(?:"(?:[^"\\\n]++|\\.)*+"?+|'(?:[^'\\\n]++|\\.)*+'?+|`[^`]*+`)"""
-_LONG_STRING = r'''(?s:""".*?"""|\'\'\'.*?\'\'\')'''
-_HASH_COMMENT = r"#[^\n]*+"
-_SLASH_COMMENT = r"//[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
-# A variable, then a type annotation or Go's error result, the assignment, and whatever precedes the module.
-_ASSIGNED = (
-    r"(?<!\w)(\w++)(?:[ \t]*+:[ \t]*+[\w.]++|,[ \t]*+(?:err|_)\b)?+[ \t]*+:?=\s*+(?:new\s++)?+(?:\w++\.(?=\w++\.))*+"
-)
-_DEPENDS_ON = r"""(?i)(?<!\w)depends_?on["']?\s*+(?:[:=][^\[({:=\n]*+)?+[\[({]([^\])}]*+)"""
-_LITERAL = rf"(?:{_STRING}|-?\d[\d.]*+|(?i:true|false)(?!\w))"
-_SETTING = rf"""(?:\.with\(\s*+["'](\w++)["']\s*+,|(?<![\w.])["']?(\w++)["']?\s*+[:=])\s*+({_LITERAL})"""
-# The first string argument, which may follow a scope and may be wrapped in a call.
-_GIVEN_NAME = rf"\A\s*+(?:[\w.]++\s*+,\s*+)?+(?:[\w.]++\()?+({_STRING})"
-# A value starts with the name it uses: ``vpc.id`` mentions ``vpc``. Keys and called names do not count.
-_USED_NAME = r"(?<![\w.])(?:(?:self|this)\.)?+([A-Za-z_]\w*+)(?!\s*+[:=(])"
-
-_YAML_TYPE = r"""(?md)^[ \t]++[tT]ype:[ \t]*+["']?([^\s"']++)"""
-_YAML_SETTING = r"(?md)^[ \t]++(?!type:|dependsOn:)(\w++):[ \t]++([^\s\[{$|>](?:.*\S)?)"
-_YAML_DEPENDS_ON = r"(?d)dependsOn:(.*+(?:\n[ \t]*+- .*+)*+)"
 _HCL_TYPE = r'(?md)^[ \t]*+resource[ \t]++"([^"\n]++)"'
+_YAML_TYPE = r"""(?md)^[ \t]++[tT]ype:[ \t]*+["']?([^\s"']++)"""
+_YAML_QUOTED = r""""(?:[^"\\\n]++|\\.)*+"|'[^'\n]*+'"""
+# A key with all that is indented under it, and with a list that follows at its own indentation.
+_YAML_ENTRY = r"""(?md)^([ \t]++)(?!- )[^\s:][^:\n]*+:.*+(?:\n(?:\1(?:[ \t]|- ).*+|[ \t]*+$))*+"""
+_YAML_LITERAL = r"(?!.*\$\{|null\s*$)[^\s\[{|>!~](?:.*\S)?"
+_YAML_SETTING = rf"(?md)^[ \t]++(?![tT]ype:|[dD]ependsOn:|Ref:)([\w.-]++):[ \t]++({_YAML_LITERAL})"
+_YAML_DEPENDS_ON = r"(?d)[dD]ependsOn:(.*+(?:\n[ \t]*+- .*+)*+)"
+_YAML_MENTION = r"(?U)(?:\$\{|(?:!Ref|!GetAtt|\bRef:|Fn::GetAtt:)[ \t\[]++)([\w-]++)"
+
+_SETTINGS = pa.list_(pa.struct({"prop": pa.string(), "val": pa.string()}))
+_DECLARATION = pa.struct(
+    {
+        "spelling": pa.string(),
+        "variable": pa.string(),
+        "parent": pa.int32(),
+        "name": pa.string(),
+        "settings": _SETTINGS,
+        "inner_settings": _SETTINGS,
+        "depends_on": pa.list_(pa.string()),
+        "mentions": pa.list_(pa.string()),
+    }
+)
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -56,10 +60,6 @@ def _unquote(value: Column) -> Column:
     return F.regexp_replace(value, r"""(?s)\A(["'`])(.*)\1\z""", "$2")
 
 
-def _setting(prop: Column, value: Column) -> Column:
-    return F.struct(prop.alias("prop"), _unquote(value).alias("val"))
-
-
 def called_names(code: Column) -> Column:
     """The name of every ``module.Class(`` call outside comment lines, repeats included."""
     return F.transform(_matches(F.regexp_replace(code, _COMMENT_LINE, ""), _CALL), _call_name)
@@ -74,99 +74,117 @@ def declared_types(template: Column, language: Column) -> Column:
     )
 
 
-def _arguments() -> str:
-    """Text up to the parenthesis that closes a call, or to the end of a file that was cut off."""
-    pattern = rf"""(?:[^()"'`]++|{_STRING}|`)*+"""
-    for _ in range(MAX_NESTING):
-        pattern = rf"""(?:[^()"'`]++|{_STRING}|`|\({pattern}(?:\)|\z))*+"""
-    return pattern
-
-
-def find_declarations(sources: DataFrame) -> DataFrame:
-    """Replace the ``content`` of code and YAML files by one row for everything in it that may declare a resource.
+def find_declarations(
+    sources: DataFrame, aliases: DataFrame, yaml_section: str = "resources", follow_imports: bool = True
+) -> DataFrame:
+    """Replace the whole ``content`` of texts in some ``language`` by one row for each resource that they declare.
 
-    Adds the ``spelling`` of its type, the ``variable`` it is assigned to, the ``name`` it is given, its literal
-    ``settings``, the names it ``depends_on`` and the other names it ``mentions``.
+    Adds its ``position`` from 1, the ``spelling`` of its type, its ``variable``, its literal ``name`` and the
+    ``parent`` that it is declared inside. ``settings`` are its own literal properties and ``inner_settings`` those
+    of the objects in them. It ``depends_on`` some names and ``mentions`` others. In code, the alias table tells
+    which calls are resources.
     """
-    content, language, text = F.col("content"), F.col("language"), F.col("text")
-    texts = F.when(language == "yaml", _yaml_entries(content)).otherwise(_calls(content, language))
-    parts = F.when(language == "yaml", _read_yaml_entry(text)).otherwise(_read_call(text))
-    return sources.withColumn("text", F.explode(texts)).select(
-        *sources.drop("content").columns, F.inline(F.array(parts))
-    )
-
-
-def _named(**parts: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in parts.items()))
+    known = collect_bounded(aliases.select("call_name").distinct(), MAX_CALL_NAMES, "call names")
+    call_names = frozenset(row.call_name for row in known)
+    as_row = attrgetter(*_DECLARATION.names)
 
+    @F.arrow_udf(from_arrow_type(pa.list_(_DECLARATION)))
+    def scan(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        pairs = ((text.as_py() or "", language.as_py()) for text, language in zip(texts, languages, strict=True))
+        found = (list(map(as_row, scan_declarations(*pair, call_names, follow_imports))) for pair in pairs)
+        return pa.array(found, pa.list_(_DECLARATION))
 
-def _calls(code: Column, language: Column) -> Column:
-    """The text of each call outside comments and strings, from its variable to the end of its arguments."""
-    without_python_comments = F.regexp_replace(code, f"{_LONG_STRING}|({_STRING})|{_HASH_COMMENT}", "$1")
-    without_other_comments = F.regexp_replace(code, f"({_STRING})|{_SLASH_COMMENT}", "$1")
-    bare = F.when(language == "python", without_python_comments).otherwise(without_other_comments)
-    # Only the head of a call is consumed, so calls among its arguments are found too.
-    return _outside_strings(bare, rf"(?<!\w)(?=((?:{_ASSIGNED})?{_CALL}{_arguments()}))[^(]++")
+    content, is_yaml = F.col("content"), F.col("language") == "yaml"
+    entries = F.transform(_yaml_entries(content, yaml_section), _read_yaml_entry)
+    declarations = F.when(is_yaml, entries).otherwise(scan(F.when(~is_yaml, content), "language"))
+    kept = sources.drop("content").columns
+    found = sources.select(*kept, F.posexplode(declarations).alias("position", "declaration"))
+    return found.select(*kept, (F.col("position") + 1).alias("position"), "declaration.*")
 
 
-def _outside_strings(code: Column, pattern: str) -> Column:
-    """The first group of each match of ``pattern`` that does not start inside a string."""
-    return F.array_remove(_matches(code, f"{pattern}|{_STRING}", 1), "")
-
-
-def _read_call(call: Column) -> Column:
-    def setting(text: Column) -> Column:
-        return _setting(F.regexp_replace(text, _SETTING, "$1$2"), F.regexp_extract(text, _SETTING, 3))
-
-    arguments = F.substr(call, F.instr(call, "(") + 1)
-    return _named(
-        spelling=_call_name(F.regexp_extract(call, _CALL, 0)),
-        variable=_first(call, rf"\A{_ASSIGNED}"),
-        name=_unquote(_first(arguments, _GIVEN_NAME)),
-        settings=F.transform(_outside_strings(arguments, f"({_SETTING})"), setting),
-        depends_on=_matches(F.array_join(_matches(arguments, _DEPENDS_ON, 1), ","), _USED_NAME, 1),
-        mentions=_outside_strings(arguments, _USED_NAME),
-    )
-
-
-def _yaml_entries(project: Column) -> Column:
-    """The text of each entry under the top-level key ``resources``."""
-    bare = F.regexp_replace(project, r"(?md)\r|^[ \t]*+#.*", "")
-    section = F.regexp_extract(bare, r"(?md)^resources:[ \t]*+((?:\n(?!\S).*+)*+)", 1)
-    return _matches(section, r"(?md)^([ \t]++)[\w.-]++:.*+(?:\n(?:\1[ \t].*+|[ \t]*+$))*+")
+def _yaml_entries(text: Column, section: str) -> Column:
+    """The text of each entry under a top-level key, without comments."""
+    bare = F.regexp_replace(text, rf"(?d)(?<=\s)({_YAML_QUOTED})|\r|(?<!\S)#.*", "$1")
+    return _matches(F.regexp_extract(bare, rf"(?md)^{section}:[ \t]*+((?:\n(?!\S).*+)*+)", 1), _YAML_ENTRY)
 
 
 def _read_yaml_entry(entry: Column) -> Column:
-    def setting(line: Column) -> Column:
-        return _setting(F.regexp_extract(line, _YAML_SETTING, 1), F.regexp_extract(line, _YAML_SETTING, 2))
-
-    name = _first(entry, r"\A\s*+([\w.-]++):")
-    return _named(
-        spelling=_first(entry, _YAML_TYPE),
-        variable=name,
-        name=name,
-        settings=F.transform(_matches(entry, _YAML_SETTING), setting),
-        depends_on=_matches(F.regexp_extract(entry, _YAML_DEPENDS_ON, 1), r"\w[\w-]*+"),
-        mentions=_matches(entry, r"\$\{([\w-]++)", 1),
-    )
-
-
-def link_declarations(declarations: DataFrame) -> DataFrame:
-    """Replace ``depends_on`` and ``mentions`` by ``refs``, the names of the resources that they stand for.
-
-    The input has one row per ``program`` and ``name``. A variable of the same file comes before one from
-    elsewhere in the program. A stated dependency that matches no variable stays as written, whereas any other
-    name that matches none was not a resource.
+    def children(parent: Column) -> Column:
+        return _matches(F.regexp_replace(parent, r"(?d)\A.*", ""), _YAML_ENTRY)
+
+    def properties(child: Column) -> Column:
+        return F.when(child.rlike(r"\A\s++[pP]roperties:"), children(child)).otherwise(F.array(child))
+
+    def settings(lines: Column) -> Column:
+        def setting(line: Column) -> Column:
+            prop, value = (F.regexp_extract(line, _YAML_SETTING, group) for group in (1, 2))
+            return F.struct(prop.alias("prop"), _unquote(value).alias("val"))
+
+        return F.transform(lines, setting)
+
+    def read(own: Column) -> Column:
+        name = _unquote(_first(entry, r"\A\s*+([^:]++):"))
+        parts = (
+            _first(F.array_join(first_lines(children(entry)), "\n"), _YAML_TYPE),
+            name,
+            F.lit(None).cast("int"),
+            name,
+            settings(own),
+            settings(F.array_except(_matches(entry, _YAML_SETTING), own)),
+            _matches(F.regexp_extract(entry, _YAML_DEPENDS_ON, 1), r"(?U)\w[\w-]*+"),
+            _matches(entry, _YAML_MENTION, 1),
+        )
+        return F.struct(*(part.alias(field.name) for part, field in zip(parts, _DECLARATION, strict=True)))
+
+    def first_lines(entries: Column) -> Column:
+        return F.transform(entries, lambda text: F.substring_index(text, "\n", 1))
+
+    own_lines = F.array_join(first_lines(F.flatten(F.transform(children(entry), properties))), "\n")
+    return bind(_matches(own_lines, _YAML_SETTING), read)
+
+
+def link_declarations(declarations: DataFrame, text: Sequence[str], program: str | None = None) -> DataFrame:
+    """Resolve the names that declarations use into ``targets``, and list the targets' names as ``refs``.
+
+    The columns ``text`` and ``position`` identify a declaration. A variable means the nearest declaration of it
+    before its use, or else the first one after it, and a declaration refers to those that stand inside it. A stated
+    dependency may also give a resource's name. With a ``program`` column, variables are looked up in the program's
+    other texts next, and stated dependencies that match nothing stay in ``refs`` as written.
     """
-    uses = F.transform(
-        F.array_union("depends_on", "mentions"),
-        lambda used: F.struct(used.alias("variable"), F.array_contains("depends_on", used).alias("is_stated")),
+    declarations, identity = checkpoint(declarations), [*text, "position"]
+    itself = F.struct(*identity, "name")
+
+    def events(names: Column | str, is_stated: bool = False, **defined: Column) -> Column:
+        meanings = [defined.get(kind, F.when(F.lit(False), itself)).alias(kind) for kind in ("assigned", "named")]
+        return F.transform(
+            names, lambda name: F.struct(name.alias("word"), F.lit(is_stated).alias("is_stated"), *meanings)
+        )
+
+    definitions = events(F.array("variable"), assigned=itself), events(F.array("name"), named=itself)
+    uses = events(F.array_distinct("depends_on"), is_stated=True), events(F.array_distinct("mentions"))
+    words = declarations.select(*identity, *filter(None, [program]), F.inline(F.concat(*definitions, *uses)))
+    so_far = Window.partitionBy(*text, "word").orderBy("position")
+    anywhere = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    target = F.coalesce(
+        F.max("assigned").over(so_far.rangeBetween(Window.unboundedPreceding, -1)),
+        F.min("assigned").over(anywhere),
+        F.when(F.col("is_stated"), F.min("named").over(anywhere)),
+    )
+    used = words.dropna(subset="word").withColumn("target", target).where(F.coalesce("assigned", "named").isNull())
+    unresolved = F.lit(None)
+    if program:
+        elsewhere = declarations.groupBy(program, F.col("variable").alias("word")).agg(F.min(itself).alias("elsewhere"))
+        used = skew_join(used, elsewhere, [program, "word"], "left").withColumn(
+            "target", F.coalesce("target", "elsewhere")
+        )
+        unresolved = F.when(F.col("is_stated"), F.col("word"))
+
+    nested = declarations.dropna(subset="parent").select(*text, "parent", itself, "name")
+    links = used.select(
+        *identity, "target", F.when(F.isnull("target"), unresolved).otherwise(F.col("target.name")).alias("ref")
     )
-    used = declarations.select("program", "path", "name", F.inline(uses))
-    for scope, keys in {"in_file": ["program", "path", "variable"], "in_program": ["program", "variable"]}.items():
-        used = skew_join(used, declarations.groupBy(*keys).agg(F.min("name").alias(scope)), keys, "left")
-    target = F.coalesce("in_file", "in_program", F.when(F.col("is_stated"), F.col("variable")))
-    others = F.when(target != F.col("name"), target)
-    refs = used.groupBy("program", "name").agg(sorted_set(others).alias("refs"))
-    linked = declarations.drop("variable", "depends_on", "mentions").join(refs, ["program", "name"], "left")
-    return linked.withColumn("refs", or_empty("refs"))
+    is_own = F.struct(*identity).eqNullSafe(F.col("target").dropFields("name"))
+    links = links.where(~is_own).union(nested).groupBy(*identity)
+    links = links.agg(sorted_set("ref").alias("refs"), sorted_set("target").alias("targets"))
+    linked = declarations.drop("variable", "parent", "depends_on", "mentions").join(links, identity, "left")
+    return linked.withColumns({name: or_empty(name) for name in ("refs", "targets")})

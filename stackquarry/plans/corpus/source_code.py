@@ -12,7 +12,6 @@ from stackquarry.operators.corpus import code_files, exclude_directories, files_
 from stackquarry.operators.distributions import median_count
 from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.operators.ownership import assign_to_program, catalog_roots, folder_owners
-from stackquarry.operators.ranking import latest_per_key
 from stackquarry.operators.resources import type_spellings
 from stackquarry.operators.terms import heavy_hitters
 from stackquarry.registry import query
@@ -116,22 +115,32 @@ def parse_program_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     This needs no cloud account and no build, so it also covers programs that their own tool cannot run. It sees
     what is written down: resources that a tool adds by itself, and computed values, are not among the results.
     """
-    path = F.col("path")
+    return _parse_resources(spark, data_dir, "source_files")
+
+
+@query
+def parse_archived_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the resources of the catalog programs whose code is only left in the archive."""
+    return _parse_resources(spark, data_dir, "archived_files")
+
+
+def _parse_resources(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One row per ``path`` and ``position``. A computed name is replaced by the variable, or by type and position."""
+    path, aliases = F.col("path"), read_table(spark, data_dir, "resource_aliases")
     language = F.when(project_solution(path) == "Pulumi", "yaml").otherwise(code_language(path))
-    files = exclude_directories(read_table(spark, data_dir, "source_files")).withColumn("language", language)
-    found = declarations.find_declarations(spread(files.dropna(subset=["language", "content"])).drop("size"))
-    typed = skew_join(found, type_spellings(read_table(spark, data_dir, "resource_aliases")), "spelling")
-    # A YAML program is its project file, even where it shares its folder with another program.
-    identity = {
+    files = exclude_directories(read_table(spark, data_dir, table)).withColumn("language", language)
+    found = declarations.find_declarations(spread(files.dropna(subset=["language", "content"])).drop("size"), aliases)
+    completed = {
+        # A YAML program is its project file, even where it shares its folder with another program.
         "program": F.when(F.col("language") == "yaml", path).otherwise(F.col("program")),
-        "name": F.coalesce("name", "variable", "spelling"),
+        "name": F.coalesce("name", "variable", F.concat_ws("#", "spelling", "position")),
+        "settings": F.concat("settings", "inner_settings"),
     }
     owners = folder_owners(files.dropna(subset=["language"]), catalog_roots(read_catalog(spark, data_dir, "programs")))
-    owned = assign_to_program(typed, owners).withColumns(identity).drop("root")
-    resources = declarations.link_declarations(checkpoint(latest_per_key(owned, ["program", "name"], ["path"])))
-    return resources.select(
-        "program", "name", "repository", "path", "language", "spelling", "shared_type", "settings", "refs"
-    )
+    owned = assign_to_program(skew_join(found, type_spellings(aliases), "spelling"), owners).withColumns(completed)
+    resources = declarations.link_declarations(owned.drop("root", "inner_settings"), ["path"], "program")
+    described = ("repository", "language", "spelling", "shared_type", "settings", "refs", "targets")
+    return resources.select("program", "path", "position", "name", *described)
 
 
 @query

@@ -53,6 +53,8 @@ CATALOG_FILES = {"programs": "programs.csv", "repositories": "repositories.csv",
 TABLES: dict[str, Columns] = {
     **CATALOG,
     "source_files": {"path": "string", "repository": "bigint", "size": "bigint", "content": "string"},
+    "archived_files": {"path": "string", "repository": "bigint", "size": "bigint", "content": "string"},
+    "intent_votes": {"vote_id": "bigint", "program": "string", "intent": "string"},
     "search_hits": {
         "hit_id": "bigint",
         "repository": "bigint",

@@ -165,6 +165,15 @@ AWKWARD_TABLES = {
         source_file(f"{BIG_ID}/cdk.json", "[1]"),
         source_file("loose", "no folder", repository=8),
     ],
+    "archived_files": [
+        source_file("1/old.ts", "import { Bucket } from 'cdk/s3';\r\nnew Bucket(scope, name("),
+        source_file("1/lost.py", None),
+    ],
+    "intent_votes": [
+        *[{"vote_id": 1, "program": "1/cdk.json", "intent": "web_app"}] * 2,
+        {"vote_id": 2, "program": "2/cdk.json", "intent": None},
+        {"vote_id": 3, "program": "unknown", "intent": "other"},
+    ],
     "search_hits": [
         *[_hit(5, 1, 59, url="old", forks=1, updated=START)] * 2,
         _hit(3, 1, 60, "Pulumi", url="tie loser", updated=START),

@@ -1,8 +1,11 @@
 """Resources parsed from source code, against hand-read programs and against what the tools report."""
 
-from stackquarry.plans.corpus.source_code import parse_program_resources, resource_baskets
+import pytest
+
+from stackquarry.functions.scanning import scan_declarations
+from stackquarry.plans.corpus.source_code import parse_archived_resources, parse_program_resources, resource_baskets
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.tables import source_file, stored_rows
+from tests.tables import source_file, stored_rows, tuples
 
 # One architecture, made up for the test, in every supported language and with distractions on purpose.
 SOURCES = {
@@ -67,8 +70,54 @@ def test_every_language_gives_the_same_resources(spark, make_tables):
         }, program
 
 
-def test_parsed_resources_match_those_that_the_tools_report(spark, sample_dir):
-    parsed = {(row.program, row.name): row for row in parse_program_resources(spark, sample_dir).collect()}
+@pytest.mark.parametrize(
+    ("language", "code"),
+    [
+        ("typescript", "import { Role, Bucket } from 'aws-cdk-lib/aws-s3'; new Bucket(this, 'b', { days: 7 })"),
+        ("typescript", "import { Bucket as Store } from 'lib/s3'; new Store(this, 'b', { days: 7 })"),
+        ("typescript", "import * as store from 'lib/s3'; new store.Bucket(this, 'b', { days: 7 })"),
+        ("javascript", "const { Bucket: Store } = require('lib/s3'); new Store(this, 'b', { days: 7 })"),
+        ("javascript", "const store = require('lib/s3'); new store.Bucket(this, 'b', { days: 7 })"),
+        ("python", "from lib.s3 import (Role,\n Bucket as Store)\nStore(self, 'b', days=7)"),
+        ("python", "from lib import s3 as store\nstore.Bucket(self, 'b', days=7)"),
+        ("python", "import lib.s3 as store\nstore.Bucket(self, 'b', days=7)"),
+        ("java", 'import lib.s3.Bucket; Bucket.Builder.create(this, "b").days(7).build(); log.days(8);'),
+        ("java", 'import lib.s3.*; new Bucket(this, "b", Props.builder().days(7).build());'),
+        ("csharp", 'using Store = Lib.S3.Bucket; new Store(this, "b", new() { days = 7 });'),
+        ("go", 'import store "code.example/s3"\nstore.NewBucket(scope, jsii.String("b"), &Args{days: 7})'),
+    ],
+)
+def test_imported_names_and_builders_are_followed(language, code):
+    (found,) = scan_declarations(f"{code}\nQueue(this, 'not imported')", language, {"s3.bucket", "sqs.queue"}, True)
+    assert (found.spelling, found.name, found.settings) == ("s3.bucket", "b", [("days", "7")])
+
+
+def test_equal_computed_and_nested_declarations_each_keep_a_row(spark, make_tables):
+    first = """
+        const store = new s3.Bucket(this, 'main', { before: 1, deep: %s, after: 2 });
+        new lambda.Function(this, 'main', { source: store, logs: new s3.Bucket(this, 'a' + b, { public: true }) });
+        const store = new s3.Bucket(this, computed);
+        new iam.Role(this, 'reader', { on: store.arn });
+    """ % ("f(" * 100 + ")" * 100)
+    data_dir = make_tables(
+        source_files=[source_file("1/a.ts", first), source_file("1/b.ts", "new s3.Bucket(this, 'main');")],
+        programs=[{"id": "1/cdk.json", "directory": "1"}],
+        resource_aliases=AWKWARD_TABLES["resource_aliases"],
+    )
+    found = parse_program_resources(spark, data_dir)
+    assert tuples(found, "path", "position", "name", "settings", "refs", "targets") == [
+        ("1/a.ts", 1, "main", [("before", "1"), ("after", "2")], [], []),
+        ("1/a.ts", 2, "main", [], ["main", "s3.bucket#3"], [("1/a.ts", 1, "main"), ("1/a.ts", 3, "s3.bucket#3")]),
+        ("1/a.ts", 3, "s3.bucket#3", [("public", "true")], [], []),
+        ("1/a.ts", 4, "store", [], [], []),
+        ("1/a.ts", 5, "reader", [], ["store"], [("1/a.ts", 4, "store")]),
+        ("1/b.ts", 1, "main", [], [], []),
+    ]
+
+
+@pytest.mark.parametrize("parse", [parse_program_resources, parse_archived_resources])
+def test_parsed_resources_match_those_that_the_tools_report(spark, sample_dir, parse):
+    parsed = {(row.program, row.name): row for row in parse(spark, sample_dir).collect()}
     shared = {row["resource_type"]: row["shared_type"] for row in stored_rows(f"{sample_dir}/resource_aliases.parquet")}
     programs = {program for program, _ in parsed}
     reported = [
