@@ -34,6 +34,10 @@ class RuleBook:
         """The distinct labels of one rule set, sorted."""
         return sorted({row.label for row in self.rows if row.rule_set == rule_set})
 
+    def terms(self, rule_set: str) -> set[str]:
+        """Every term of one rule set."""
+        return {term for row in self.rows if row.rule_set == rule_set for term in row.terms} - {None}
+
     def matching_text(self, rule_set: str, text: Column) -> Column:
         """The rules whose terms are all substrings of ``text``: an array of ``rule_id``, ``label`` and ``allowed``."""
         rules = literal([row.asDict() for row in self.rows if row.rule_set == rule_set], _RULES_TYPE)
