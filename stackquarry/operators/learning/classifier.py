@@ -2,46 +2,78 @@
 
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import literal
-from stackquarry.operators.learning.features import item_hasher
+from stackquarry.operators.learning.features import number_items, with_features
+from stackquarry.operators.ranking import total_before
+from stackquarry.runtime.sizing import collect_bounded
 from stackquarry.runtime.workspace import checkpoint
 
-HASHED_SIZE = 1 << 13
 MAX_ITERATIONS = 20
-# Scores that agree this closely count as ties when the model is judged.
-SCORE_LEVELS = 100_000
+MAX_CLASSES = 1_000
+# Scores are ranked within this many ranges of equal width, side by side.
+_SCORE_RANGES = 100_000
+
+
+class ItemModel(NamedTuple):
+    """A fitted ``regression``, and the table that gives each ``item`` of the training rows its ``index`` in it."""
+
+    regression: LogisticRegressionModel
+    items: DataFrame
 
 
 class Classified(NamedTuple):
-    """The ``model``, unless there was nothing to learn from, and all rows ``scored`` with the chance of the label."""
+    """The ``model``, unless there was nothing to learn from, and all rows ``scored`` by it."""
 
-    model: PipelineModel | None
+    model: ItemModel | None
     scored: DataFrame
 
 
 def classify(rows: DataFrame, label: str, regularization: float = 0.003) -> Classified:
-    """Learn the boolean ``label`` from the rows that are not ``held_out``, and replace ``items`` by a ``score``."""
-    hasher = item_hasher(HASHED_SIZE)
-    hashed = checkpoint(hasher.transform(rows).drop("items"))
-    training = hashed.where(~F.col("held_out")).select("features", F.col(label).cast("double").alias("label"))
-    if training.isEmpty():
-        return Classified(None, hashed.withColumn("score", F.lit(0.5)).drop("features"))
+    """Learn the boolean ``label`` from the rows that are not ``held_out``, and replace ``items`` by its ``score``."""
+    model, scored = _fit(rows, F.col(label), "binomial", regularization)
+    score = 1 / (1 + F.exp(-F.col("margins")[0])) if model else F.lit(0.5)
+    return Classified(model, scored.withColumn("score", score).drop("margins"))
+
+
+def predict_class(rows: DataFrame, label: str, prediction: str, regularization: float = 0.01) -> Classified:
+    """Like :func:`classify` for a text ``label`` that may be null. Adds the ``prediction`` and its ``confidence``."""
+    rows = checkpoint(rows)
+    known = rows.where(~F.col("held_out")).select(label).dropna().distinct()
+    classes = literal(sorted(row[0] for row in collect_bounded(known, MAX_CLASSES, "classes")), "array<string>")
+    model, scored = _fit(rows, F.array_position(classes, F.col(label)) - 1, "multinomial", regularization)
+    best = F.array_max("margins")
+    # With a single class the margin is infinite, and its distance from itself is no number.
+    odds = F.aggregate("margins", F.lit(0.0), lambda total, margin: total + F.exp(F.nanvl(margin - best, F.lit(0.0))))
+    verdict = {prediction: F.get(classes, F.array_position("margins", best).cast("int") - 1), "confidence": 1 / odds}
+    return Classified(model, scored.withColumns(verdict).drop("margins"))
+
+
+def _fit(rows: DataFrame, label: Column, family: str, regularization: float) -> Classified:
+    """Replace ``items`` by the ``margins`` of a regression, or by null if there are no rows to fit it on."""
+    rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    is_example = ~F.col("held_out") & label.isNotNull()
+    if rows.where(is_example).isEmpty():
+        return Classified(None, rows.withColumn("margins", F.lit(None).cast("array<double>")).drop("_row", "items"))
+    items = number_items(rows.where(is_example))
+    vectors = checkpoint(with_features(rows, "_row", items).drop("_row", "items"))
     # Unstandardised, the penalty holds back rare items most, about which least is known.
-    regression = LogisticRegression(regParam=regularization, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
-    fitted = regression.fit(training)
+    regression = LogisticRegression(
+        family=family, regParam=regularization, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+    ).fit(vectors.where(is_example).select("features", label.cast("double").alias("label")))
 
     # A freshly fitted regression sends its whole session to the tasks, which fails once the session has used an
     # Observation. Its weights alone are enough.
-    weights = literal(fitted.coefficients.toArray().tolist(), "array<double>")
-    present = F.unwrap_udt("features")["indices"]
-    log_odds = F.aggregate(present, F.lit(fitted.intercept), lambda total, index: total + F.get(weights, index))
-    scored = hashed.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("features")
-    return Classified(PipelineModel([hasher, fitted]), scored)
+    def margin(weights: np.ndarray, intercept: float) -> Column:
+        known, present = literal(weights.tolist(), "array<double>"), F.unwrap_udt("features")["indices"]
+        return F.aggregate(present, F.lit(float(intercept)), lambda total, index: total + F.get(known, index))
+
+    margins = F.array(*map(margin, regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()))
+    return Classified(ItemModel(regression, items), vectors.withColumn("margins", margins).drop("features"))
 
 
 def held_out_quality(scored: DataFrame, label: str) -> DataFrame:
@@ -49,18 +81,19 @@ def held_out_quality(scored: DataFrame, label: str) -> DataFrame:
     is_positive = F.col(label)
     levels = (
         scored.where("held_out")
-        .groupBy(F.rint(F.col("score") * SCORE_LEVELS).alias("level"))
+        .groupBy("score")
         .agg(
             F.count_if(is_positive).alias("positives"),
             F.count_if(~is_positive).alias("negatives"),
             F.sum((F.col("score") - is_positive.cast("int")) ** 2).alias("error"),
         )
     )
-    outranked = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
+    ranked = total_before(levels, "negatives", "outranked", [], F.floor(F.col("score") * _SCORE_RANGES), ["score"])
+    wins = F.sum(F.col("positives") * (F.col("outranked") + F.col("negatives") / 2))
     n_positive, n_negative = (F.coalesce(F.sum(count), F.lit(0)) for count in ("positives", "negatives"))
-    return levels.withColumn("wins", F.col("positives") * outranked).agg(
+    return ranked.agg(
         (n_positive + n_negative).alias("n_rows"),
         n_positive.alias("n_positive"),
-        F.try_divide(F.sum("wins"), n_positive.cast("double") * n_negative).alias("area_under_roc"),
+        F.try_divide(wins, n_positive.cast("double") * n_negative).alias("area_under_roc"),
         F.try_divide(F.sum("error"), n_positive + n_negative).alias("brier_score"),
     )

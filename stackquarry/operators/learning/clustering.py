@@ -3,16 +3,14 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackquarry.operators.joins import skew_join
-from stackquarry.operators.learning.features import SEED, in_fixed_order, item_hasher
+from stackquarry.operators.learning.features import SEED, in_fixed_order, number_items, with_features
 from stackquarry.operators.ranking import top_per_group
-from stackquarry.runtime.workspace import checkpoint
+from stackquarry.runtime.workspace import checkpoint, store
 
-HASHED_SIZE = 1 << 12
 MAX_ITERATIONS = 12
 COMMONEST_ITEMS = 10
 
@@ -27,11 +25,10 @@ class Clustering(NamedTuple):
 def cluster_sets(rows: DataFrame, key: str, k: int, unit_length: bool = False) -> Clustering:
     """Cluster rows by their non-empty, distinct ``items``, as vectors of ones or, if asked, of length 1.
 
-    The search runs on hashed vectors. Distances are exact all the same: they are squared distances to the true
-    mean of each cluster, found by joining on the items, so the vocabulary never has to fit one machine.
+    Every item has a dimension of its own. Distances are squared distances to the true mean of each cluster.
     """
     weight = F.size("items") ** -0.5 if unit_length else F.lit(1.0)
-    assigned = _assign(checkpoint(rows.select(key, "items")), key, k, unit_length)
+    assigned = assign_clusters(rows, key, k, unit_length)
     entries = assigned.select(key, "cluster", weight.alias("weight"), F.posexplode("items").alias("position", "item"))
 
     sums = checkpoint(
@@ -55,19 +52,22 @@ def cluster_sets(rows: DataFrame, key: str, k: int, unit_length: bool = False) -
     distance = F.col("square") - 2 * F.col("product") / F.col("size") + F.col("total_square") / F.col("size") ** 2
     members = products.join(F.broadcast(sizes), "cluster").withColumn("distance", F.greatest(distance, F.lit(0.0)))
 
-    ranked = top_per_group(sums, ["cluster"], [F.desc("n"), "item"], COMMONEST_ITEMS).groupBy("cluster")
-    commonest = ranked.agg(F.sort_array(F.collect_list(F.struct("rank", "item", "n"))).alias("commonest"))
-    clusters = sizes.select("cluster", "size").join(commonest, "cluster")
+    clusters = sizes.select("cluster", "size").join(commonest_items(sums, "cluster"), "cluster")
     return Clustering(members.select(key, "n_items", "cluster", "distance"), clusters)
 
 
-def _assign(rows: DataFrame, key: str, k: int, unit_length: bool) -> DataFrame:
+def commonest_items(counts: DataFrame, group: str) -> DataFrame:
+    """The ``commonest`` items of each group in order, from rows with an ``item`` and its count ``n``."""
+    ranked = top_per_group(counts, [group], [F.desc("n"), "item"], COMMONEST_ITEMS).groupBy(group)
+    return ranked.agg(F.sort_array(F.collect_list(F.struct("rank", "item", "n"))).alias("commonest"))
+
+
+def assign_clusters(rows: DataFrame, key: str, k: int, unit_length: bool = False) -> DataFrame:
+    """The ``key``, ``items`` and ``cluster`` of each row."""
+    rows = store(rows.select(key, "items"))
     if not (n_rows := rows.count()):
         return rows.withColumn("cluster", F.lit(0))
-    vectors = item_hasher(HASHED_SIZE, "ones" if unit_length else "features").transform(rows)
-    if unit_length:
-        vectors = Normalizer(inputCol="ones", outputCol="features").transform(vectors)
-    vectors = in_fixed_order(vectors, key, n_rows)
+    vectors = in_fixed_order(with_features(rows, key, number_items(rows), unit_length), key, n_rows)
     # The block solver fails when there are fewer different vectors than clusters.
     means = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=0.01, solver="row", predictionCol="cluster")
-    return checkpoint(means.fit(vectors).transform(vectors).select(key, "items", "cluster"))
+    return means.fit(vectors).transform(vectors).select(key, "items", "cluster")

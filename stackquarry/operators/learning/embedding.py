@@ -1,48 +1,70 @@
-"""Dense vectors for sets, by a truncated singular value decomposition.
+"""Dense vectors for sets, by a randomized singular value decomposition (Halko, Martinsson and Tropp, 2011).
 
 Items that tend to occur together end up along the same directions. Two sets are therefore close if they draw on
-the same themes, even where they have few items in common, and one-off items fade out.
+the same themes, even where they have few items in common, and one-off items fade out. The matrix is a table with
+one row per set and item, and every product with it is a join and a sum. So neither the vocabulary nor any one set
+has to fit a machine, and no two items are merged.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.operators.learning.features import item_hasher
+from stackquarry.operators.joins import skew_join
 from stackquarry.runtime.workspace import checkpoint
 
-HASHED_SIZE = 1 << 10
+EXTRA_DIRECTIONS = 8
+
 
+def embed_sets(members: DataFrame, key: str, size: int) -> DataFrame:
+    """Give each ``key`` of distinct rows with an ``item`` an ``embedding`` of length 1 with ``size`` numbers."""
+    sizes = members.groupBy(key).agg((F.count("*") ** -0.5).alias("weight"))
+    matrix, width = checkpoint(skew_join(members.select(key, "item"), sizes, key)), size + EXTRA_DIRECTIONS
 
-def embed_sets(rows: DataFrame, size: int) -> DataFrame:
-    """Replace the non-empty ``items`` of each row by an ``embedding`` of length 1 with ``size`` numbers.
+    def product(rows: DataFrame, by: str) -> DataFrame:
+        sums = ", ".join(f"sum(weight * vector[{index}])" for index in range(width))
+        return rows.groupBy(by).agg(F.expr(f"array({sums})").alias("vector"))
 
-    The cluster sums the Gram matrix of all rows; only that matrix, of fixed size, is decomposed in one place.
-    """
-    hashed = checkpoint(item_hasher(HASHED_SIZE, "ones").transform(rows).drop("items"))
-    directions = np.zeros((HASHED_SIZE, size))
-    if not hashed.isEmpty():
-        units = Normalizer(inputCol="ones", outputCol="unit").transform(hashed).select("unit")
-        gram = RowMatrix(MLUtils.convertVectorColumnsFromML(units), numCols=HASHED_SIZE).computeGramianMatrix()
-        directions = np.linalg.eigh(gram.toArray()).eigenvectors[:, : -size - 1 : -1]
-        # The sign of a direction is arbitrary; fixing it makes reruns agree.
-        directions = directions * np.where(directions.sum(axis=0) < 0, -1, 1)
+    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda index: F.xxhash64(key, index) / 2.0**63)
+    sets = product(skew_join(matrix, product(matrix.withColumn("vector", noise), "item"), "item"), key)
+    items = checkpoint(product(skew_join(matrix, sets, key), "item"))
+    sets = checkpoint(product(skew_join(matrix, items, "item"), key))
+    rotation = _strongest_directions(_gram_matrix(items, width), _gram_matrix(sets, width), size)
 
     @F.arrow_udf("array<float>")
-    def project(positions: pa.Array) -> pa.Array:
-        return _project(directions, positions)
+    def project(vectors: pa.Array) -> pa.Array:
+        points = vectors.flatten().to_numpy().reshape(-1, width) @ rotation
+        # A set that shares nothing with the learned directions gets the weakest of them.
+        points[np.linalg.norm(points, axis=1) < 1e-9, -1] = 1.0
+        units = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+        return pa.FixedSizeListArray.from_arrays(units.ravel(), size).cast(pa.list_(pa.float32()))
+
+    return sets.select(key, project("vector").alias("embedding"))
+
+
+def _gram_matrix(rows: DataFrame, width: int) -> np.ndarray:
+    """The sum of the outer product of each ``vector`` with itself."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (batch["vector"].flatten().to_numpy().reshape(-1, width) for batch in batches)
+        total = sum((block.T @ block for block in blocks), np.zeros((width, width)))
+        yield pa.record_batch({"cell": np.arange(width * width), "value": total.ravel()})
 
-    return hashed.withColumn("embedding", project(F.unwrap_udt("ones")["indices"])).drop("ones")
+    gram = np.zeros(width * width)
+    cells = rows.select("vector").mapInArrow(multiply, "cell bigint, value double").groupBy("cell").sum("value")
+    for cell, value in cells.collect():
+        gram[cell] = value
+    return gram.reshape(width, width)
 
 
-def _project(directions: np.ndarray, positions: pa.Array) -> pa.Array:
-    sums = np.zeros((len(positions), directions.shape[1]))
-    np.add.at(sums, positions.value_parent_indices().to_numpy(), directions[positions.flatten().to_numpy()])
-    # A set that shares nothing with the learned directions gets the weakest of them.
-    sums[np.linalg.norm(sums, axis=1) < 1e-9, -1] = 1.0
-    units = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
-    return pa.FixedSizeListArray.from_arrays(units.ravel(), units.shape[1]).cast(pa.list_(pa.float32()))
+def _strongest_directions(of_items: np.ndarray, of_sets: np.ndarray, size: int) -> np.ndarray:
+    """The matrix that makes the item vectors orthonormal, and turns them to where the sets spread most."""
+    lengths, axes = np.linalg.eigh(of_items)
+    is_real = lengths > 1e-12 * lengths[-1]
+    basis = axes * np.divide(1, np.sqrt(np.abs(lengths)), out=np.zeros_like(lengths), where=is_real)
+    rotation = basis @ np.linalg.eigh(basis.T @ of_sets @ basis).eigenvectors[:, : -size - 1 : -1]
+    # The sign of a direction is arbitrary; fixing it makes reruns agree.
+    return rotation * np.where(rotation.sum(axis=0) < 0, -1, 1)

@@ -2,20 +2,41 @@
 
 import math
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from stackquarry.runtime.workspace import checkpoint
+from stackquarry.functions.arrays import or_empty, sorted_set
+from stackquarry.operators.joins import skew_join
+from stackquarry.operators.ranking import total_before
+from stackquarry.runtime.workspace import checkpoint, store
 
 SEED = 7
 MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 500_000
-
-
-def item_hasher(size: int, output: str = "features") -> HashingTF:
-    """Turns ``items`` into a vector of zeros and ones. Hashing needs no vocabulary, however many items there are."""
-    return HashingTF(inputCol="items", outputCol=output, numFeatures=size, binary=True)
+_ITEM_BUCKETS = 4_096
+
+
+def number_items(rows: DataFrame) -> DataFrame:
+    """A table that gives each different ``item`` of the rows an ``index`` of its own, from 0 and without gaps."""
+    items = rows.select(F.explode("items").alias("item"), F.lit(1).alias("one")).distinct()
+    numbered = total_before(items, "one", "index", [], F.pmod(F.xxhash64("item"), F.lit(_ITEM_BUCKETS)), ["item"])
+    return store(numbered.select("item", F.col("index").cast("int")))
+
+
+def with_features(rows: DataFrame, key: str, items: DataFrame, unit_length: bool = False) -> DataFrame:
+    """Add to rows with a unique ``key`` the sparse ``features`` of their numbered items: ones, or of length 1."""
+    present = skew_join(rows.select(key, F.explode("items").alias("item")), items, "item")
+    indices = or_empty("_indices")
+    value = F.size(indices) ** -0.5 if unit_length else F.lit(1.0)
+    # Spark has no function that makes a sparse vector, but it reads one from the JSON of its four fields.
+    fields = F.lit(0), F.lit(max(items.count(), 1)), indices, F.array_repeat(value, F.size(indices))
+    stored = F.struct(*(field.alias(name) for field, name in zip(fields, VectorUDT.sqlType().names, strict=True)))
+    rows = rows.join(present.groupBy(key).agg(sorted_set("index").alias("_indices")), key, "left")
+    return rows.withColumn(
+        "features", F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
+    ).drop("_indices")
 
 
 def level_items(name: str, level: Column) -> Column:

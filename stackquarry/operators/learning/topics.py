@@ -16,7 +16,6 @@ from stackquarry.runtime.workspace import checkpoint
 
 MAX_VOCABULARY = 1 << 18
 UPDATES = 10
-MIN_DOCUMENTS_PER_UPDATE = 2_000
 
 _WEIGHTS_SCHEMA = "topic int, item string, n bigint, weight double"
 
@@ -29,7 +28,7 @@ class Topics(NamedTuple):
 
 
 def fit_topics(documents: DataFrame, key: str, k: int) -> Topics:
-    """Learn ``k`` topics by online variational Bayes, in mini-batches that add up to at least one pass."""
+    """Learn ``k`` topics by online variational Bayes, each of whose updates draws as many documents as there are."""
     spark = documents.sparkSession
     documents = checkpoint(documents.select(key, "items"))
     uses = documents.select(F.posexplode("items").alias("position", "item")).groupBy("item")
@@ -43,10 +42,9 @@ def fit_topics(documents: DataFrame, key: str, k: int) -> Topics:
     n_documents = sum(firsts)
     counter = CountVectorizerModel.from_vocabulary(items, inputCol="items", outputCol="features")
     vectors = in_fixed_order(counter.transform(documents).drop("items"), key, n_documents)
-    batch_share = min(1.0, max(1 / UPDATES, MIN_DOCUMENTS_PER_UPDATE / n_documents))
     # MLlib's default offset assumes thousands of updates and would barely leave the random start after ten.
     model = LDA(
-        k=k, seed=SEED, maxIter=UPDATES, subsamplingRate=batch_share, learningOffset=0.1, optimizeDocConcentration=False
+        k=k, seed=SEED, maxIter=UPDATES, subsamplingRate=1.0, learningOffset=0.1, optimizeDocConcentration=False
     ).fit(vectors)
 
     topics = model.topicsMatrix().toArray().T

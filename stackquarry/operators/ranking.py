@@ -38,3 +38,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def running_total(value: str, series: str, order: str) -> Column:
     """The sum of ``value`` up to and including each row of an aggregated series."""
     return F.sum(value).over(Window.partitionBy(series).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+
+
+def total_before(
+    rows: DataFrame, value: str, name: str, keys: Sequence[str], bucket: Column, order: Sequence[Column | str]
+) -> DataFrame:
+    """Add as ``name`` the sum of ``value`` over the earlier rows of the same keys, by ``bucket`` and then ``order``.
+
+    One window runs within each bucket and another over the buckets' totals, so no task gets all rows of a key.
+    """
+    rows, cell = rows.withColumn("_bucket", bucket), [*keys, "_bucket"]
+    totals = rows.groupBy(*cell).agg(F.sum(value).alias(name))
+    totals = totals.withColumn(name, F.sum(name).over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col(name))
+    so_far = F.sum(value).over(Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return rows.join(totals, cell).withColumn(name, F.col(name) + so_far - F.col(value)).drop("_bucket")

@@ -15,8 +15,8 @@ from stackquarry.runtime.sizing import spread
 from stackquarry.runtime.workspace import checkpoint
 from stackquarry.sources.tables import read_table
 
-EDITS_PER_POOL = 64
-POOLS_PER_TASK = 1_000
+EDITS_PER_POOL = 256
+POOLS_PER_TASK = 250
 
 _IDENTITY = ("edit_id", "request_id", "template_format", "language")
 _COMPARED_PARTS = ("added", "removed", "context")
@@ -33,7 +33,7 @@ def contrastive_edit_model(
     ``rank`` is 1 where the right edit beats all ``n_candidates``. All formats of a request are held out together.
     """
     edits = complete_edits(read_table(spark, data_dir, "template_edits")).where(F.col("request").isNotNull())
-    model, pairs = classify(_describe_pairs(_candidate_pairs(edits, n_decoys)), "is_right", regularization=1e-4)
+    model, pairs = classify(_describe_pairs(candidate_pairs(edits, n_decoys)), "is_right", regularization=1e-4)
 
     keys = [*_IDENTITY, "held_out"]
     contests = pairs.groupBy(*keys).agg(
@@ -54,7 +54,7 @@ def contrastive_edit_model(
         F.avg((F.col("rank") == 1).cast("int")).alias("accuracy"),
         F.avg(1 / F.col("rank")).alias("mean_reciprocal_rank"),
     )
-    publish_model(model, quality, output_dir)
+    publish_model(model, output_dir, quality)
     return ranked
 
 
@@ -80,14 +80,17 @@ def _describe_edits(edits: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(edits: DataFrame, n_decoys: int) -> DataFrame:
-    """Deal the edits into small random pools, and offer each request the edits that sit next to it in its pool."""
+def candidate_pairs(edits: DataFrame, n_decoys: int) -> DataFrame:
+    """Deal the edits into small random pools, and offer each request the edits that sit next to it in its pool.
+
+    Held-out edits have pools of their own, so that the model never sees one, not even as a decoy.
+    """
     n_pools = max(1, edits.count() // EDITS_PER_POOL)
     # Each edit turns into many pairs, so the tasks are sized here and not by the bytes that go into them.
     n_tasks = max(edits.sparkSession.sparkContext.defaultParallelism, n_pools // POOLS_PER_TASK)
     draw = F.xxhash64("edit_id")
     pooled = _describe_edits(spread(edits)).withColumn("pool", F.pmod(draw, F.lit(n_pools)))
-    seats = Window.partitionBy("pool").orderBy(draw)
+    seats = Window.partitionBy("pool", "held_out").orderBy(draw)
     after = F.collect_list("edit").over(seats.rowsBetween(1, n_decoys))
     before = F.collect_list("edit").over(seats.rowsBetween(-n_decoys, -1))
     seated = pooled.repartition(n_tasks, "pool").withColumn("beside", F.concat(after, before))

@@ -18,8 +18,13 @@ from stackquarry.sources.sinks import publish_tables
 from stackquarry.sources.tables import read_table
 
 UNKNOWN_TYPE = "?"
-# Walks are hashed before they are gathered, so that even the largest graph is a row of bounded size.
-WALK_BUCKETS = 1 << 16
+LINK = " > "
+
+
+def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of dependency of each program that has any, such as ``function > role``, as ``items``."""
+    link = F.concat_ws(LINK, "source_type", "target_type")
+    return inputs.read_typed_edges(spark, data_dir).groupBy("program").agg(sorted_set(link).alias("items"))
 
 
 def _publish_clusters(clustering: Clustering, size_name: str, output_dir: str | None) -> DataFrame:
@@ -36,9 +41,8 @@ def cluster_programs(spark: SparkSession, data_dir: str, output_dir: str | None
 @query
 def cluster_by_topology(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 12) -> DataFrame:
     """Sort programs by which types depend on which, since most have no description to tell their intent from."""
-    edges = inputs.read_typed_edges(spark, data_dir)
-    links = edges.groupBy("program").agg(sorted_set(F.concat_ws(" > ", "source_type", "target_type")).alias("items"))
-    return _publish_clusters(cluster_sets(links, "program", k, unit_length=True), "n_links", output_dir)
+    clustering = cluster_sets(read_links(spark, data_dir), "program", k, unit_length=True)
+    return _publish_clusters(clustering, "n_links", output_dir)
 
 
 @query
@@ -72,13 +76,7 @@ def learned_graph_embeddings(spark: SparkSession, data_dir: str, size: int = 32)
         edges.select("program", F.array("source_type", "target_type").alias("types")),
         typed_chains(edges).select("program", "types"),
     ]
-    graphs = (
-        union_all(walks)
-        .groupBy("program")
-        .agg(
-            F.count_if(F.size("types") == 1).alias("n_resources"),
-            F.count_if(F.size("types") == 2).alias("n_edges"),
-            F.collect_set(F.pmod(F.xxhash64("types"), F.lit(WALK_BUCKETS))).alias("items"),
-        )
-    )
-    return embed_sets(graphs, size)
+    kinds = checkpoint(union_all(walks).groupBy("program", F.col("types").alias("item")).count())
+    sizes = (F.sum(F.when(F.size("item") == length, F.col("count")).otherwise(0)) for length in (1, 2))
+    graphs = kinds.groupBy("program").agg(*sizes).toDF("program", "n_resources", "n_edges")
+    return graphs.join(embed_sets(kinds, "program", size), "program")

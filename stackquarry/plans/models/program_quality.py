@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackquarry.operators.distributions import quantile
-from stackquarry.operators.learning.classifier import classify, held_out_quality
+from stackquarry.operators.learning.classifier import ItemModel, classify, held_out_quality
 from stackquarry.operators.learning.density import DependenceTree
 from stackquarry.operators.resources import with_aliases
 from stackquarry.plans.resources import inputs
@@ -18,11 +18,13 @@ from stackquarry.sources.snapshots import publish
 HOLD_OUT_ONE_IN = 5
 
 
-def publish_model(model: PipelineModel | None, quality: DataFrame, output_dir: str | None) -> None:
-    """Publish a ``model``, which ``PipelineModel.load`` reads, together with the table of its ``quality``."""
+def publish_model(model: ItemModel | None, output_dir: str | None, quality: DataFrame, **tables: DataFrame) -> None:
+    """Publish a ``model`` that ``PipelineModel.load`` reads, the index of its ``items``, its ``quality`` and more."""
+    tables |= {"quality": quality} | ({"items": model.items} if model else {})
     with publish(quality.sparkSession, output_dir) as folder:
-        saves = [partial(model.save, f"{folder}/model")] if model else []
-        run_together(quality.sparkSession, partial(quality.write.parquet, f"{folder}/quality"), *saves)
+        writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
+        saves = [partial(PipelineModel([model.regression]).save, f"{folder}/model")] if model else []
+        run_together(quality.sparkSession, *writes, *saves)
 
 
 @query
@@ -45,7 +47,7 @@ def production_readiness_model(spark: SparkSession, data_dir: str, output_dir: s
     )
     labelled = programs.where(F.col("n_known") > 0).join(inputs.read_test_status(spark, data_dir), "program")
     model, scored = classify(labelled.select("program", "tested", "held_out", "items"), "tested")
-    publish_model(model, held_out_quality(scored, "tested"), output_dir)
+    publish_model(model, output_dir, held_out_quality(scored, "tested"))
     return scored
 
 

@@ -7,14 +7,19 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stackquarry.operators.learning.classifier import classify
+from stackquarry.operators.learning.clustering import assign_clusters
 from stackquarry.operators.learning.density import DependenceTree
-from stackquarry.plans.models import grouping, program_quality
-from stackquarry.plans.models.edit_matching import contrastive_edit_model
+from stackquarry.operators.learning.features import number_items
+from stackquarry.operators.learning.topics import fit_topics
+from stackquarry.plans.models import grouping, intents, program_quality
+from stackquarry.plans.models.edit_matching import candidate_pairs, contrastive_edit_model
 from stackquarry.sources.snapshots import current_snapshot
+from stackquarry.sources.tables import read_table
 from tests.awkward_tables import AWKWARD_TABLES, TYPES
 from tests.comparison import run_sql
 from tests.tables import resource, stored_rows, tuples
@@ -91,7 +96,7 @@ def test_readiness_is_predicted_for_held_out_repositories(spark, sample_dir, tmp
     assert area >= 0.65
     folder = current_snapshot(spark, str(tmp_path))
     (quality,) = stored_rows(f"{folder}/quality")
-    assert (quality["n_rows"], quality["area_under_roc"]) == (len(held_out), pytest.approx(area, abs=1e-3))
+    assert (quality["n_rows"], quality["area_under_roc"]) == (len(held_out), pytest.approx(area, abs=1e-12))
     assert PipelineModel.load(f"{folder}/model").stages[-1].coefficients.norm(2) > 0
 
 
@@ -168,3 +173,78 @@ def test_held_out_requests_find_their_edit_in_every_format(spark, sample_dir, tm
     accuracy = ranked[ranked.held_out].assign(hit=lambda rows: rows["rank"] == 1).groupby("template_format").hit.mean()
     assert {row["template_format"]: row["accuracy"] for row in quality} == pytest.approx(accuracy.to_dict())
     assert len(accuracy) == 3 and accuracy.min() >= 0.8
+
+
+def test_no_held_out_edit_is_a_decoy_in_training(spark, make_tables):
+    edits = [
+        {
+            "edit_id": n, "request_id": n, "request": "add", "initial_text": "", "expected_text": f"w{n}"
+        } for n in range(300)
+    ]
+    pairs = candidate_pairs(read_table(spark, make_tables(template_edits=edits), "template_edits"), 8).collect()
+    is_held_out = {f"w{pair.edit_id}": pair.held_out for pair in pairs}
+    assert all(is_held_out[word] == pair.held_out for pair in pairs for word in pair.added + pair.removed)
+
+
+def test_items_whose_hashes_collide_are_told_apart(spark):
+    slots, hasher = {}, HashingTF(numFeatures=1 << 13)
+    twins = next((word, other) for word in map(str, range(9999)) if (other := slots.setdefault(hasher.indexOf(word), word)) != word)
+    rows = spark.createDataFrame(
+        [(n, [twins[n % 2]], n % 2 == 0, False) for n in range(20)], ["id", "items", "even", "held_out"]
+    )
+    assert len({(row.id % 2, row.cluster) for row in assign_clusters(rows, "id", 2).collect()} & {(0, 0), (1, 0)}) == 1
+    assert all(abs(row.score - row.even) < 0.1 for row in classify(rows, "even").scored.collect())
+    numbered = number_items(spark.range(10_000).selectExpr("array(string(id), '0') AS items"))
+    assert sorted(row["index"] for row in numbered.collect()) == list(range(10_000))
+
+
+def test_topics_learn_from_every_basket_of_a_large_corpus(spark):
+    baskets = spark.range(21_000).selectExpr(
+        "id", "array(string(id % 2), if(id < 100, concat('own', id), 'x')) AS items"
+    )
+    weights = fit_topics(baskets, "id", 2).weights.where("item LIKE 'own%'").toPandas()
+    # An item that the fit never saw would have just the prior, and so the least weight, in every topic.
+    above_floor = weights.weight / weights.groupby("topic").weight.transform("min")
+    assert above_floor.groupby(weights["item"]).max().min() > 1.01
+
+
+@pytest.fixture(scope="module")
+def voted_dir(make_tables):
+    """Two intents with the same types and opposite wiring. The votes on held-out programs are wrong on purpose."""
+    resources, votes = [resource("200/cdk.json", "untyped")], []
+    for number in range(101, 141):
+        program, chain = f"{number}/cdk.json", TYPES[:: 1 if number % 2 else -1]
+        resources += [resource(program, f"r{at}", f"cdk:aws:{kind}", [f"r{at + 1}"]) for at, kind in enumerate(chain)]
+        votes.append((program, "other" if number % 5 == 0 else "web_app" if number % 2 else "ml_system"))
+    votes += [("101/cdk.json", "other"), ("102/cdk.json", None), ("102/cdk.json", None)]
+    votes = [
+        {"vote_id": number, "program": program, "intent": intent} for number, (program, intent) in enumerate(votes)
+    ]
+    return make_tables(
+        program_resources=resources, intent_votes=[*votes, votes[0]], resource_aliases=AWKWARD_TABLES["resource_aliases"]
+    )
+
+
+def test_intents_are_learned_from_wiring_and_never_from_held_out_votes(spark, voted_dir, tmp_path):
+    found = {row.program: row for row in intents.classify_program_intents(spark, voted_dir, str(tmp_path)).collect()}
+    assert [found[f"{number}/cdk.json"].intent for number in range(101, 141)] == ["web_app", "ml_system"] * 20
+    labels = [found[f"{number}/cdk.json"][1:3] for number in (101, 102, 105, 200)]
+    assert labels == [(None, False), ("ml_system", False), ("other", True), (None, True)]
+    assert 0.5 <= found["200/cdk.json"].confidence < 0.6 < found["103/cdk.json"].confidence < 1
+    folder = current_snapshot(spark, str(tmp_path))
+    assert stored_rows(f"{folder}/quality") == [{"label": "other", "n_programs": 8, "recall": 0.0}]
+    links = {row["intent"]: row["commonest_links"][0]["item"] for row in stored_rows(f"{folder}/intents")}
+    assert links == {"web_app": "bucket > function", "ml_system": "function > bucket"}
+
+
+def test_only_the_grouping_that_sees_wiring_agrees_with_the_votes(spark, voted_dir):
+    judged = intents.cluster_intent_agreement(spark, voted_dir)
+    figures = {row[0]: row[1:] for row in judged.groupBy("method", "purity", "nmi").count().collect()}
+
+    def entropy(*counts: int) -> float:
+        return -sum(n / 39 * math.log(n / 39) for n in counts)
+
+    of_clusters, of_labels = entropy(19, 20), entropy(15, 16, 8)
+    nmi = (of_clusters + of_labels - entropy(15, 4, 16, 4)) / ((of_clusters + of_labels) / 2)
+    assert figures["cluster_by_topology"] == pytest.approx((31 / 39, nmi, 39))
+    assert figures["cluster_programs"] == figures["resource_topics"] == pytest.approx((16 / 39, 0, 39))
