@@ -1,137 +1,134 @@
 """Near neighbours for every vector of a corpus, without comparing all with all.
 
-Each vector is stored in one cell and visits the few cells nearest to it. How many it has to visit depends on the
-data, so that number is measured against exact answers for a sample before the search runs.
+Several random layouts each sort all vectors into cells of bounded size, within which all are compared. If the
+layouts keep finding different neighbours, the graph is refined by comparing the neighbours of each vector with
+one another (Dong, Charikar and Li, WWW 2011). A layout or a round costs a fixed number of comparisons per vector.
 """
 
 import logging
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.operators.joins import skew_join
-from stackquarry.operators.neighbors.cells import Cells
-from stackquarry.operators.neighbors.exact import (
-    best_matches,
-    matches_schema,
-    nearest_neighbors,
-    rank_matches,
-    unit_rows,
-)
+from stackquarry.operators.joins import skew_join, union_all
+from stackquarry.operators.neighbors.exact import rank_matches, unit_rows
 from stackquarry.operators.ranking import top_per_group
-from stackquarry.runtime.sizing import broadcast_if_small
-from stackquarry.runtime.workspace import checkpoint
+from stackquarry.runtime.workspace import checkpoint, store
 
-VECTORS_PER_CELL = 1_000
-ROWS_PER_SLICE = 50_000
-_TRAINING_VECTORS_PER_CELL = 50
-_MAX_TRAINING_VECTORS = 50_000
-_TRIAL_QUERIES = 500
-# Among vectors this close, any is as good a neighbour as another, so they must not drive up the visits.
-_SAME_DIRECTION = 1 - 1e-7
+ROWS_PER_CELL = 1_024
+N_LAYOUTS = 8
+GRAPH_DEGREE = 24
+_ROWS_PER_TASK = 500_000
+_MATCHES = "query bigint, neighbor bigint, similarity double"
 
+Batches = Iterator[pa.RecordBatch]
 _log = logging.getLogger(__name__)
 
 
 def approximate_neighbors(
-    vectors: DataFrame, k: int, recall: float = 0.97, rows_per_slice: int = ROWS_PER_SLICE
+    vectors: DataFrame, k: int, recall: float = 0.97, rows_per_cell: int = ROWS_PER_CELL
 ) -> DataFrame:
     """Up to ``k`` other rows near each ``query``, with their true ``similarity``; about ``recall`` of the exact ones.
 
     Equal vectors search once and share the answer. Only the first ``k + 1`` of them can be anyone's neighbours,
     since ties go to the smallest id, so a flood of copies costs no more than a handful.
     """
-    copies = checkpoint(top_per_group(vectors, ["vector"], ["id"], k + 1).withColumn("asks", F.col("rank") == 1))
-    n_vectors = copies.count()
-    if n_vectors:
-        cells, n_visits = _plan_search(copies, n_vectors, k, recall)
-        matches = _search_cells(copies, cells, n_visits, k + 1, rows_per_slice)
-    else:
-        matches = vectors.sparkSession.createDataFrame([], matches_schema(vectors, vectors))
-    askers = copies.where("asks").select("vector", F.col("id").alias("asker"))
-    followers = skew_join(vectors, askers, "vector").select(F.col("id").alias("query"), "asker")
-    answers = rank_matches(matches, k + 1).select(F.col("query").alias("asker"), "neighbor", "similarity")
-    shared = skew_join(followers, answers, "asker").drop("asker")
+    copies = store(
+        top_per_group(vectors, ["vector"], ["id"], k + 1).withColumn("node", F.monotonically_increasing_id())
+    )
+    graph = _neighbor_graph(copies.select("node", "vector"), k + 1, recall, rows_per_cell)
+    answers = skew_join(graph, copies.select(F.col("node").alias("neighbor"), "id"), "neighbor")
+    answers = answers.select(F.col("query").alias("node"), F.col("id").alias("neighbor"), "similarity")
+    followers = skew_join(vectors, copies.where(F.col("rank") == 1).select("vector", "node"), "vector")
+    shared = skew_join(followers.select(F.col("id").alias("query"), "node"), answers, "node").drop("node")
     return rank_matches(shared.where(F.col("query") != F.col("neighbor")), k)
 
 
-def _plan_search(copies: DataFrame, n_vectors: int, k: int, recall: float) -> tuple[Cells, int]:
-    """Learn the cells from a sample of bounded size, and find the number of visits that reaches ``recall``."""
-    n_cells = max(n_vectors // VECTORS_PER_CELL, math.ceil(math.sqrt(n_vectors) / 4))
-    n_sampled = min(_MAX_TRAINING_VECTORS, n_cells * _TRAINING_VECTORS_PER_CELL)
-    training = _sample(copies, n_sampled, n_vectors, seed=1).select("vector").toArrow()
-    cells = Cells.fit(unit_rows(training["vector"]), n_cells)
+def _neighbor_graph(points: DataFrame, k: int, recall: float, rows_per_cell: int) -> DataFrame:
+    """The ``k`` best matches found for each ``node``, itself included.
 
-    # There are at most k + 1 matches per trial. Its id carries its vector, so only the other end is looked up.
-    keyed = copies.select(F.struct("id", "vector").alias("id"), "vector")
-    trials = nearest_neighbors(_sample(keyed, _TRIAL_QUERIES, n_vectors, seed=2), copies, k + 1)
-    wanted = trials.where(F.col("similarity") < _SAME_DIRECTION).select("query.vector", F.col("neighbor").alias("id"))
-    pairs = copies.select("id", F.col("vector").alias("wanted")).join(F.broadcast(wanted), "id").toArrow()
-    n_visits = 1
-    if pairs.num_rows:
-        asking, homes = unit_rows(pairs["vector"]), cells.home(unit_rows(pairs["wanted"]))
-        while n_visits < cells.count:
-            if (_visits(cells, asking, n_visits) == homes[:, None]).any(axis=1).mean() >= recall:
-                break
-            n_visits = math.ceil(n_visits * 1.25)
-    _log.info("Each of %d vectors visits %d of %d cells", n_vectors, n_visits, cells.count)
-    return cells, n_visits
+    The share of them that was found only once, by one layout or by the latest round, estimates what is still missed.
+    """
+    n_points, degree = points.count(), max(GRAPH_DEGREE, 2 * k)
+    n_tasks = max(points.sparkSession.sparkContext.defaultParallelism, N_LAYOUTS * n_points // _ROWS_PER_TASK)
+    order = ("layout", "region", "height")
+    placed = points.mapInArrow(_place, f"{points.schema.toDDL()}, layout bigint, region bigint, height double")
+    placed = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    found = placed.mapInArrow(partial(_search_cells, 2 * k, rows_per_cell), _MATCHES).withColumn("times", F.lit(1))
+    n_compared, tally = N_LAYOUTS * n_points * rows_per_cell, F.sum
+    while True:
+        pairs = found.groupBy("query", "neighbor").agg(
+            F.max("similarity").alias("similarity"), tally("times").alias("times")
+        )
+        graph = checkpoint(rank_matches(pairs, degree))
+        is_new = F.when(F.col("rank").between(2, k), (F.col("times") == 1).cast("int"))
+        if (graph.agg(F.avg(is_new)).first()[0] or 0) <= (1 - recall) / 2:
+            _log.info("Compared at most %d pairs of %d vectors", n_compared, n_points)
+            return graph.where(F.col("rank") <= k)
+        found = union_all([graph.drop("rank").withColumn("times", F.lit(2)), _introduce(graph, points, degree)])
+        found, n_compared, tally = found.fillna({"times": 1}), n_compared + n_points * (2 * degree) ** 2, F.max
 
 
-def _sample(rows: DataFrame, n: int, n_rows: int, seed: int) -> DataFrame:
-    """``n`` rows chosen by hash, and so the same ones however the input is split."""
-    draw = F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5
-    return rows.where(draw <= 2 * n / n_rows).orderBy(draw).limit(n)
+def _place(batches: Batches) -> Batches:
+    """Per layout, each vector's side of 62 random planes. Its height above one more orders those that all agree."""
+    for batch in batches:
+        units = unit_rows(batch["vector"])
+        for layout in range(N_LAYOUTS):
+            heights = units @ np.random.default_rng(layout).normal(size=(units.shape[1], 63))
+            regions = (heights[:, 1:] > 0) @ (1 << np.arange(62))
+            columns = [*batch.columns, np.full(len(batch), layout), regions, heights[:, 0]]
+            yield pa.record_batch(columns, [*batch.column_names, "layout", "region", "height"])
 
 
-def _visits(cells: Cells, vectors: np.ndarray, n_visits: int) -> np.ndarray:
-    """The cells to search for each vector. The first is its home, where its own copies are."""
-    return np.column_stack([cells.home(vectors), cells.nearest(vectors, n_visits)])
+def _search_cells(k: int, rows_per_cell: int, batches: Batches) -> Batches:
+    """Halve each run of a layout along the line between two of its vectors, until the parts are small enough."""
+    for batch in batches:
+        nodes, units, layouts = batch["node"].to_numpy(), unit_rows(batch["vector"]), batch["layout"].to_numpy()
+        random = np.random.default_rng(layouts[0])
+        parts = [np.flatnonzero(layouts == layout) for layout in np.unique(layouts)]
+        for rows in parts:
+            if len(rows) > rows_per_cell:
+                first, second = units[random.choice(rows, 2, replace=False)]
+                parts += np.array_split(rows[np.argsort(units[rows] @ (first - second))], 2)
+            else:
+                cosines = units[rows] @ units[rows].T
+                best = np.argpartition(-cosines, min(k, len(rows)) - 1, axis=1)[:, :k]
+                yield _as_matches(nodes[rows], cosines, np.arange(len(rows)).repeat(best.shape[1]), best.ravel())
+
+
+def _introduce(graph: DataFrame, points: DataFrame, degree: int) -> DataFrame:
+    """Matches among the vectors that a node points to and the ``degree`` nearest of those that point to it."""
+    backward = rank_matches(
+        graph.select(F.col("neighbor").alias("query"), F.col("query").alias("neighbor"), "similarity"), degree
+    )
+    circles = union_all([graph, backward]).select("query", F.col("neighbor").alias("node")).distinct()
+    hurdle = F.when(F.count("*") == degree, F.min("similarity")).otherwise(-2.0).alias("hurdle")
+    members = points.join(graph.groupBy(F.col("query").alias("node")).agg(hurdle), "node")
+    circles = skew_join(circles, members, "node").groupBy("query")
+    return circles.agg(
+        F.collect_list(F.struct("node", "vector", "hurdle")).alias("members")
+    ).mapInArrow(_search_circles, _MATCHES)
 
 
-def _route(cells: Cells, n_visits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        visits = _visits(cells, unit_rows(batch["vector"]), n_visits)
-        lists = pa.FixedSizeListArray.from_arrays(visits.ravel(), visits.shape[1])
-        yield batch.append_column("visits", pc.cast(lists, pa.list_(pa.int64())))
+def _search_circles(batches: Batches) -> Batches:
+    """Only a match that beats the worst one that its query has is worth a row."""
 
+    def improvements(members: pa.ListScalar) -> pa.RecordBatch:
+        nodes, vectors, hurdles = members.values.flatten()
+        units = unit_rows(vectors)
+        cosines = units @ units.T
+        return _as_matches(nodes.to_numpy(), cosines, *np.nonzero(cosines > hurdles.to_numpy()[:, None] + 1e-9))
 
-def _search_cells(copies: DataFrame, cells: Cells, n_visits: int, k: int, rows_per_slice: int) -> DataFrame:
-    """The best matches of each asking vector in each cell that it visits.
+    for batch in batches:
+        for start in range(0, len(batch), 1_000):
+            found = pa.Table.from_batches(map(improvements, batch["members"][start : start + 1_000]))
+            distinct = found.group_by(["query", "neighbor"], use_threads=False).aggregate([("similarity", "max")])
+            yield from distinct.rename_columns({"similarity_max": "similarity"}).to_batches()
 
-    The residents and the visitors of a crowded cell are cut into slices, and every two slices meet in a task of
-    their own. No candidate is dropped.
-    """
-    rows = copies.select("id", "vector", "asks")
-    schema = rows.withColumn("visits", F.lit(None).cast("array<bigint>")).schema
-    routed = checkpoint(rows.mapInArrow(partial(_route, cells, n_visits), schema))
-    residents = routed.select("id", "vector", F.col("visits")[0].alias("cell"))
-    visitors = routed.where("asks").select("id", "vector", F.explode(F.array_distinct("visits")).alias("cell"))
-    crowds = routed.select(F.posexplode(F.array_distinct("visits")).alias("position", "cell")).groupBy("cell")
-    crowds = crowds.agg(
-        F.ceil(F.count_if(F.col("position") == 0) / rows_per_slice).alias("n_resident"),
-        F.ceil(F.count("*") / rows_per_slice).alias("n_visitor"),
-    )
-    crowds = broadcast_if_small(crowds.where(F.col("n_visitor") > 1))
-
-    def sliced(side: DataFrame, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.greatest(F.col(f"n_{role}"), F.lit(1)) for role in (own, other))
-        # Both sides come from one table, and a cogroup needs columns that it can tell apart.
-        return skew_join(side, crowds, "cell", "left").select(
-            F.col("id").alias("id"),
-            F.col("vector").alias("vector"),
-            F.col("cell").alias("cell"),
-            F.pmod(F.xxhash64("id"), n_own).alias(own),
-            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
-        )
 
-    task = ("cell", "resident", "visitor")
-    meetings = sliced(visitors, "visitor", "resident").groupBy(*task)
-    meetings = meetings.cogroup(sliced(residents, "resident", "visitor").groupBy(*task))
-    return meetings.applyInArrow(lambda asking, offered: best_matches(asking, offered, k), matches_schema(rows, rows))
+def _as_matches(nodes: np.ndarray, cosines: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"query": nodes[rows], "neighbor": nodes[columns], "similarity": cosines[rows, columns]})

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from stackquarry.operators.neighbors.approximate import approximate_neighbors
-from stackquarry.operators.neighbors.cells import Cells
 from stackquarry.operators.neighbors.exact import nearest_neighbors
 from stackquarry.plans.semantics.similarity import approx_program_neighbors
 from tests.tables import stored_rows
@@ -60,11 +59,12 @@ def test_programs_get_nearly_all_of_their_exact_neighbors(request, spark, folder
             id="a third are multiples of one vector",
         ),
         pytest.param(clustered_vectors(1_000, noise=100), id="no structure"),
+        pytest.param(clustered_vectors(1) + clustered_vectors(1_000, noise=100) / 5_000, id="nearly equal"),
         pytest.param(clustered_vectors(3), id="fewer than wanted"),
     ],
 )
-def test_recall_holds_when_crowded_cells_are_sliced(spark, vectors):
-    found = approximate_neighbors(as_table(spark, vectors), 5, rows_per_slice=100)
+def test_recall_holds_with_small_cells(spark, vectors):
+    found = approximate_neighbors(as_table(spark, vectors), 5, rows_per_cell=100)
     matches = found.select("query", "rank", "neighbor", "similarity").collect()
     assert checked_recall(matches, list(range(len(vectors))), vectors, 5) >= 0.93
 
@@ -73,12 +73,15 @@ def test_a_lone_vector_has_no_neighbor(spark):
     assert approximate_neighbors(as_table(spark, clustered_vectors(1)), 5).isEmpty()
 
 
-def test_a_wide_beam_orders_the_cells_of_several_levels_by_distance():
-    vectors = unit(clustered_vectors(400))
-    cells = Cells.fit(vectors, 25, max_branches=6)
-    centres = (cells.codebooks[0][:, None] + cells.codebooks[1][None, :]).reshape(cells.count, -1)
-    distances = ((vectors[:, None] - centres) ** 2).sum(axis=2)
-    assert np.array_equal(cells.nearest(vectors, cells.count), distances.argsort(axis=1))
+def test_four_times_the_vectors_take_far_less_than_sixteen_times_the_comparisons(spark, caplog):
+    caplog.set_level("INFO", "stackquarry.operators.neighbors")
+    for n in (1_000, 4_000):
+        vectors = clustered_vectors(n, noise=100)
+        found = approximate_neighbors(as_table(spark, vectors), 5, rows_per_cell=100)
+        matches = found.select("query", "rank", "neighbor", "similarity").collect()
+        assert checked_recall(matches, list(range(n)), vectors, 5) >= 0.93
+    fewer, more = (record.args[0] for record in caplog.records if record.msg.startswith("Compared"))
+    assert more < 9 * fewer
 
 
 def test_exact_search_is_the_same_in_several_passes(spark):
