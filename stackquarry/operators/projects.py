@@ -9,7 +9,7 @@ from stackquarry.functions.text import trim_space
 from stackquarry.operators.corpus import exclude_directories
 from stackquarry.sources.rules import RuleBook
 
-_JSON_ENVELOPE = "project struct<name:variant,description:variant,app:variant>, complete boolean"
+_JSON_ENVELOPE = "array<struct<name:variant,description:variant,app:variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -57,13 +57,14 @@ def _json_fields(content: Column) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
     def read(parsed: Column) -> Column:
-        project = parsed["project"]
+        project, closing = F.get(parsed, 0), F.get(parsed, 1)
         fields = _fields(text(project["name"]), text(project["description"]), text(project["app"]))
-        return F.when(parsed["complete"] & project.isNotNull(), fields)
+        return F.when((text(closing["name"]) == seal) & project.isNotNull(), fields)
 
-    # Spark keeps what it read before an error and ignores what follows a value. Only a text that is valid to
-    # its very end lets the parser reach the closing member of the envelope.
-    enveloped = F.concat(F.lit('{"project":'), content, F.lit(',"complete":true}'))
+    # Spark keeps what it read before an error and ignores what follows a value. The second element of the envelope
+    # is the sealed one only if the text is exactly one value, and no text can hold its own hash to forge it.
+    seal = F.sha2(content, 256)
+    enveloped = F.concat(F.lit("["), content, F.lit(',{"name":"'), seal, F.lit('"}]'))
     return bind(F.from_json(enveloped, _JSON_ENVELOPE, _STRICT_JSON), read)
 
 

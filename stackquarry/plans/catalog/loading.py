@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stackquarry.operators.catalog import is_tested
 from stackquarry.operators.profile import null_missing
 from stackquarry.runtime.workspace import checkpoint
-from stackquarry.sources.csv_files import decoded_columns, read_cells
+from stackquarry.sources.csv_files import RAGGED_ROW, decoded_columns, read_cells
 from stackquarry.sources.schemas import CATALOG_KEYS, TYPED_CATALOG, Columns
 from stackquarry.sources.sinks import publish_result
 
@@ -32,14 +32,17 @@ def decode_table(text: DataFrame, columns: Columns) -> DataFrame:
 def load_catalog_csv(spark: SparkSession, path: str, table: str, output_dir: str | None = None) -> DataFrame:
     """Publish one catalog file as a typed table, with ``n_unreadable`` cells per row, and return that table.
 
-    A wrong header stops the load; a bad cell does not, and goes to the side output ``unreadable_cells``.
+    A wrong header stops the load; a bad cell does not, and goes to the side output ``unreadable_cells``. So does
+    a row with too few or too many cells, under a null ``column_name``.
     Programs also get ``has_tests``, which is judged before decoding so that a damaged list still counts.
     """
     columns = TYPED_CATALOG[table]
-    text = null_missing(read_cells(spark, path, columns))
+    text = null_missing(read_cells(spark, path, columns, mark_ragged=True))
     if table == "programs":
         text = text.withColumn("has_tests", is_tested())
-    decoded = checkpoint(decode_table(text, columns))
+    ragged = F.struct(F.lit(None).cast("string").alias("column_name"), F.col(RAGGED_ROW).alias("raw_text"))
+    problems = F.when(F.isnull(RAGGED_ROW), F.col("unreadable")).otherwise(F.concat("unreadable", F.array(ragged)))
+    decoded = checkpoint(decode_table(text, columns).withColumn("unreadable", problems).drop(RAGGED_ROW))
     typed = decoded.withColumn("n_unreadable", F.size("unreadable")).drop("unreadable")
     unreadable = decoded.select(CATALOG_KEYS[table], F.inline("unreadable"))
     return publish_result(table, typed, output_dir, unreadable_cells=unreadable)

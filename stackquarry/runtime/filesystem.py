@@ -38,12 +38,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file, as opposed to a folder or nothing, at ``path``."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)

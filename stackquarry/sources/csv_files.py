@@ -3,18 +3,27 @@
 Cells may hold line breaks, so a file cannot be split between tasks. Large tables are folders of part files.
 """
 
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from stackquarry.functions import cells
+from stackquarry.operators.joins import union_all
 from stackquarry.operators.profile import infer_column_types, null_missing
-from stackquarry.runtime.filesystem import is_file, read_start
+from stackquarry.runtime.filesystem import read_start
 from stackquarry.sources.schemas import Columns, ddl
 
+RAGGED_ROW = "_ragged_row"
+
+_HEADERS_AT_ONCE = 32
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -36,23 +45,35 @@ _DECODERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def read_cells(spark: SparkSession, path: str | list[str], columns: Columns | None = None) -> DataFrame:
-    """Read every cell as text: null if it is empty, and the empty string if it is ``""``.
+def read_cells(
+    spark: SparkSession, path: str | list[str], columns: Columns | None = None, mark_ragged: bool = False
+) -> DataFrame:
+    """Read every cell of some files or folders as text: null if it is empty, and the empty string if it is ``""``.
 
-    With ``columns``, reading fails on any file whose header names other columns or another order.
+    With ``columns``, reading fails on any file whose header names other columns or another order. A row with too
+    few or too many cells is padded or cut; ``mark_ragged`` then adds its text as the column :data:`RAGGED_ROW`.
     """
-    # Spark turns a quoted empty cell into null too, unless null is given a spelling that no cell has.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False)
-    if columns is not None:
-        reader = reader.schema(ddl(dict.fromkeys(columns, "string")))
-    if isinstance(path, str) and _ends_lines_with_crlf(spark, path):
-        # Left to detect this itself, Spark would also turn each CRLF inside a cell into a line feed.
-        reader = reader.option("lineSep", "\r\n")
-    return reader.csv(path)
-
-
-def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
-    return path.endswith(".csv") and is_file(spark, path) and read_start(spark, path).split(b"\n")[0].endswith(b"\r")
+
+    def read(paths: str | list[str], **options: str | None) -> DataFrame:
+        # Spark turns a quoted empty cell into null too, unless null is given a spelling that no cell has.
+        reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False)
+        if columns is not None:
+            reader = reader.schema(ddl(dict.fromkeys([*columns, RAGGED_ROW] if mark_ragged else columns, "string")))
+        return reader.csv(paths, columnNameOfCorruptRecord=RAGGED_ROW, **options)
+
+    table, by_line_end = read(path), defaultdict(list)
+    files = list(map(unquote, table.inputFiles()))
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, line_end in zip(files, pool.map(partial(_line_end, spark), files), strict=True):
+            by_line_end[line_end].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    if not any(by_line_end):
+        return table
+    # Left to detect CRLF itself, Spark would also turn each one inside a cell into a line feed.
+    return union_all(read(paths, lineSep=line_end) for line_end, paths in by_line_end.items())
+
+
+def _line_end(spark: SparkSession, file: str) -> str | None:
+    return "\r\n" if read_start(spark, file).partition(b"\n")[0].endswith(b"\r") else None
 
 
 def decoded_columns(columns: Columns) -> dict[str, Column]:

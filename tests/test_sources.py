@@ -8,7 +8,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from stackquarry.operators.listings import merge_listings
+from stackquarry.plans.catalog.loading import load_catalog_csv
 from stackquarry.plans.corpus import collecting
+from stackquarry.plans.corpus.analysis import analyze_programs
+from stackquarry.runtime.filesystem import arrow_uri
 from stackquarry.runtime.sizing import collect_bounded
 from stackquarry.runtime.workspace import fresh_folder, shared_folder
 from stackquarry.sources.csv_files import read_cells, read_csv, write_csv
@@ -18,7 +21,7 @@ from stackquarry.sources.sinks import write_report
 from stackquarry.sources.snapshots import current_snapshot, publish
 from stackquarry.sources.tables import read_table
 from tests.awkward_tables import AWKWARD_TABLES, HARD_TEXTS
-from tests.tables import source_file, tuples
+from tests.tables import source_file, stored_rows, tuples
 
 CELLS = st.none() | st.text(' ,"\\\n\r\t\x00#\'aé\ufeff')
 
@@ -37,6 +40,45 @@ def test_line_ends_inside_cells_survive_in_a_crlf_file(spark, tmp_path):
     assert tuples(read_cells(spark, str(tmp_path / "table.csv"))) == [("x\r\ny\nz", "1")]
 
 
+def test_each_file_of_a_folder_or_list_has_its_own_line_ends(spark, tmp_path):
+    (tmp_path / "a [1]%.csv").write_bytes(b'a,b\r\n"x\r\ny",1\r\n')
+    (tmp_path / "b.csv").write_bytes(b'a,b\n"x\r\ny",2\n')
+    for path in (str(tmp_path), [f"{tmp_path}/a*", f"{tmp_path}/b.csv"]):
+        assert tuples(read_cells(spark, path, {"a": "string", "b": "string"})) == [("x\r\ny", "1"), ("x\r\ny", "2")]
+
+
+def test_ragged_rows_are_loaded_and_reported(spark, tmp_path):
+    lines = ["file,language,techniques,keywords,program", "long,go,[],[],p,extra", "right,go,[],[],p", "short,go"]
+    (tmp_path / "table.csv").write_text("\n".join(lines))
+    loaded = load_catalog_csv(spark, str(tmp_path / "table.csv"), "testing_files", str(tmp_path / "out"))
+    assert tuples(loaded, "file", "n_unreadable") == [("long", 1), ("right", 0), ("short", 1)]
+    reported = stored_rows(f"{current_snapshot(spark, str(tmp_path / 'out'))}/unreadable_cells")
+    assert sorted(row["raw_text"].strip() for row in reported) == lines[1::2]
+
+
+@pytest.mark.parametrize(
+    ("address", "uri"),
+    [
+        ("s3a://bucket/a b%", "s3://bucket/a%20b%25"),
+        ("hdfs://name:8020/a", "hdfs://name:8020/a"),
+        ("wasbs://box@account.example/a", "abfss://box@account.example/a"),
+        ("file:/a", "file:///a"),
+    ],
+)
+def test_hadoop_addresses_are_translated_for_arrow(address, uri):
+    assert arrow_uri(address) == uri
+
+
+def test_a_project_file_must_be_exactly_one_json_object(spark, make_tables, tmp_path):
+    # All but the last text are damaged on purpose.
+    valid = '{"name":"a","app":"node x"}'
+    texts = [valid + ',"context":{}', valid + "," + valid, valid + "]", valid + " x", valid[:-1], f"[{valid}]", valid]
+    files = [source_file(f"{number}/cdk.json", text) for number, text in enumerate(texts)]
+    programs = analyze_programs(spark, make_tables(source_files=files), str(tmp_path))
+    assert [name for _, name in tuples(programs, "id", "name")] == [None] * 6 + ["a"]
+    assert len(stored_rows(f"{current_snapshot(spark, str(tmp_path))}/unreadable_project_files")) == 6
+
+
 def test_types_are_inferred_after_missing_markers_are_removed(spark, tmp_path):
     lines = ["whole,mixed,huge,flag,day,none,spaced", f"+1,1,{2**63},TRUE,2020-01-01,NA, 1", "None,.5e1,1,false,,,2"]
     (tmp_path / "table.csv").write_bytes("\r\n".join(lines).encode())
@@ -74,10 +116,13 @@ def test_a_file_table_survives_a_tree(spark, awkward_dir, tmp_path):
     assert tuples(scanned) == sorted((tuple(file.values()) for file in expected), key=repr)
 
 
-def test_unsafe_paths_and_existing_roots_are_refused(spark, tmp_path):
+def test_unsafe_paths_and_existing_roots_are_refused(spark, tmp_path, tmp_path_factory):
     paths = ["../escape", "/absolute", "1//a", "1/./a", "1/a/", "1/b", "1/b/c/kept", "1/nul\x00", "1/" + "é" * 200]
     files = spark.createDataFrame([source_file(path, "x", 1) for path in paths], ddl(TABLES["source_files"]))
-    write_tree(files, str(tmp_path / "root"))
+    report_dir = str(tmp_path_factory.mktemp("report"))
+    write_tree(files, str(tmp_path / "root"), report_dir)
+    refused = stored_rows(f"{current_snapshot(spark, report_dir)}/refused_paths")
+    assert {row["path"] for row in refused} == set(paths) - {"1/b/c/kept"}
     assert [file.name for file in tmp_path.rglob("*") if file.is_file()] == ["kept"]
     with pytest.raises(FileExistsError):
         write_tree(files, str(tmp_path / "root"))
