@@ -1,6 +1,7 @@
 """The stored result of a stream: Parquet snapshots of the rows that each batch changed."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from stackquarry.operators.ranking import latest_per_key
 from stackquarry.runtime.filesystem import create_text, read_start
 from stackquarry.sources.snapshots import current_snapshot, publish, published_snapshots
 
-BATCHES_PER_FULL_COPY = 20
+BATCHES_PER_MERGE = 20
 
 _DESCRIPTION = "_table.json"
 _BOOKKEEPING = (StructField("_batch", LongType()), StructField("_deleted", BooleanType()))
@@ -24,23 +25,24 @@ class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes batch by batch.
 
     A batch publishes only its changes, under its own number, so it costs by its size and a replayed batch is
-    recognised and skipped. Every ``batches_per_full_copy``-th batch publishes all rows instead, which bounds the
-    snapshots that a reader has to merge.
+    recognised and skipped. Every 20th batch also takes in the changes of the 19 before it, every 400th those of
+    the 399 before it, and so on. So a change is rewritten, and a reader merges snapshots, only in proportion to the
+    logarithm of the number of batches, and the first batch with its backlog is never rewritten.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
-    batches_per_full_copy: int = BATCHES_PER_FULL_COPY
+    batches_per_merge: int = BATCHES_PER_MERGE
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
         """The table in a folder, for reading it while or after its stream runs."""
         if (snapshot := current_snapshot(spark, folder)) is None:
             raise FileNotFoundError(f"No batch has been published to {folder}.")
-        schema, keys, batches_per_full_copy = json.loads(read_start(spark, f"{snapshot}/{_DESCRIPTION}"))
-        return cls(spark, folder, StructType.fromJson(schema), keys, batches_per_full_copy)
+        schema, keys, batches_per_merge = json.loads(read_start(spark, f"{snapshot}/{_DESCRIPTION}"))
+        return cls(spark, folder, StructType.fromJson(schema), keys, batches_per_merge)
 
     def read(self, before_batch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch; only those whose key columns are in ``matching``, if given."""
@@ -48,8 +50,8 @@ class KeyedTable:
         changes = self._read_changes(snapshots)
         if matching is not None:
             changes = skew_join(changes, matching, matching.columns, "left_semi")
-        rows = self._merge(changes) if len(snapshots) > 1 else changes.where(~F.col("_deleted"))
-        return rows.select(*self.schema.names)
+        rows = latest_per_key(changes, self.keys, ["_batch"]) if len(snapshots) > 1 else changes
+        return rows.where(~F.col("_deleted")).select(*self.schema.names)
 
     def apply(self, rows: DataFrame, batch: int, deleted: Column | None = None) -> None:
         """Replace the stored row of each key in ``rows``, or remove it where ``deleted`` holds."""
@@ -59,24 +61,30 @@ class KeyedTable:
             return
         marks = {"_batch": F.lit(batch).cast("bigint"), "_deleted": F.lit(False) if deleted is None else deleted}
         changes = rows.withColumns(marks).select(*self.schema.names, *marks)
-        if batch and batch % self.batches_per_full_copy == 0:
-            changes = self._merge(changes.unionByName(self._read_changes(self._snapshots(batch))))
+        if merged := self._snapshots(batch, after_batch=batch - self._span(batch)):
+            changes = latest_per_key(changes.unionByName(self._read_changes(merged)), self.keys, ["_batch"])
         with publish(self.spark, self.folder, version=batch) as snapshot:
             changes.write.parquet(snapshot)
-            description = [self.schema.jsonValue(), self.keys, self.batches_per_full_copy]
+            description = [self.schema.jsonValue(), self.keys, self.batches_per_merge]
             create_text(self.spark, f"{snapshot}/{_DESCRIPTION}", json.dumps(description))
 
-    def _snapshots(self, before_batch: int | None) -> list[str]:
-        """The folders of the last full copy and of all batches since."""
-        folders = published_snapshots(self.spark, self.folder)
-        batches = [batch for batch in folders if before_batch is None or batch < before_batch]
-        start = max((batch for batch in batches if batch % self.batches_per_full_copy == 0), default=0)
-        return [folders[batch] for batch in batches if batch >= start]
+    def _span(self, batch: int) -> int:
+        """How many batches, up to and including itself, the snapshot of a batch covers."""
+        span = 1
+        while batch and batch % (span * self.batches_per_merge) == 0:
+            span *= self.batches_per_merge
+        return span
+
+    def _snapshots(self, before_batch: int | None, after_batch: int = -1) -> list[str]:
+        """The fewest folders that cover the batches between two."""
+        chosen, uncovered = [], math.inf if before_batch is None else before_batch - 1
+        for batch, folder in sorted(published_snapshots(self.spark, self.folder).items(), reverse=True):
+            if after_batch < batch <= uncovered:
+                chosen.append(folder)
+                uncovered = batch - self._span(batch)
+        return chosen
 
     def _read_changes(self, snapshots: list[str]) -> DataFrame:
         changes = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*snapshots)
         # The limit tells the optimizer that there is nothing to join or merge.
         return changes if snapshots else changes.limit(0)
-
-    def _merge(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.keys, ["_batch"]).where(~F.col("_deleted"))

@@ -4,7 +4,7 @@ A hit may be delivered again at any later time and none is too late to count, so
 and remember the id of every hit. Giving a job the same ``output_dir`` again resumes it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from stackquarry.functions.periods import hour_start
 from stackquarry.operators.joins import union_all
 from stackquarry.operators.listings import latest_hit
 from stackquarry.registry import query
-from stackquarry.runtime.workspace import cached, fresh_folder
+from stackquarry.runtime.workspace import fresh_folder
 from stackquarry.sources.tables import stream_table
 from stackquarry.streaming.keyed_table import KeyedTable
 from stackquarry.streaming.runner import maintain_table, run_streams, updates_to
@@ -53,42 +53,42 @@ def stream_search_progress(
 ) -> DataFrame:
     """Keep each search's hits, repositories and newly found repositories per hour, to tell when to stop retrying.
 
-    A late hit can move a repository's discovery to an earlier hour. So each batch looks up the earlier visits
-    of just the repositories that it touches, takes their discovery back from one hour and adds it to another.
+    A late hit can move a repository's discovery to an earlier hour. So the stream's state holds the hours in which
+    each repository was seen, with the batch that brought them, and a batch corrects the hourly figures from the
+    state of just the repositories that it touches.
     """
     output_dir = output_dir or fresh_folder(spark, "stream")
-    hits = _stream_hits(spark, data_dir).withColumn("hour_start", hour_start("fetched_at"))
-    updates = hits.groupBy(*_HOUR, "repository").agg(F.count("*").alias("n_hits"))
-    visits = KeyedTable(spark, f"{output_dir}/visits", updates.schema, [*_HOUR, "repository"])
+    hits = _stream_hits(spark, data_dir).withColumn("hour", hour_start("fetched_at"))
+    # A stream has one aggregate, so each hit enters it twice: under its hour, and under its repository.
+    key = F.stack(F.lit(2), "hour", F.lit(None), F.lit(None), "repository").alias("hour_start", "repository")
+    # In a stream the current time is that of the batch, also when it is replayed.
+    visit = F.struct("hour", F.current_timestamp().alias("batch")).alias("visit")
+    updates = hits.select("listing", key, visit).groupBy(*_HOUR, "repository")
+    visits = F.collect_set(F.when(F.col("repository").isNotNull(), F.col("visit"))).alias("visits")
+    updates = updates.agg(F.count("*").alias("n_hits"), visits).withColumn("batch", F.current_timestamp())
     hours = KeyedTable(spark, f"{output_dir}/table", StructType.fromDDL(_HOURS_SCHEMA), _HOUR)
 
     def handle_batch(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            visits.apply(changed, batch)
-            known = visits.read(batch, matching=changed.select("listing", "repository"))
-            corrections = _corrections(known, changed).withColumn("is_changed", F.lit(True))
-            sums = [*(F.sum(name).alias(name) for name in _FIGURES), F.bool_or("is_changed").alias("is_changed")]
-            totals = union_all([hours.read(batch), corrections]).fillna(0).groupBy(*_HOUR).agg(*sums)
-            hours.apply(totals.where("is_changed"), batch)
+        figures = union_all([hours.read(batch), _corrections(changed).withColumn("is_changed", F.lit(True))])
+        sums = (F.sum(name).alias(name) for name in ("n_repositories", "n_new"))
+        totals = figures.groupBy(*_HOUR).agg(
+            F.max("n_hits").alias("n_hits"), *sums, F.bool_or("is_changed").alias("is_changed")
+        )
+        hours.apply(totals.where("is_changed"), batch)
 
     run_streams(updates_to(updates, handle_batch, output_dir), every=every)
     return hours.read()
 
 
-def _corrections(known: DataFrame, changed: DataFrame) -> DataFrame:
-    """What to add to the hourly figures, from the changed visits and all earlier visits of the same repositories."""
-    visits = (
-        union_all([known.withColumnRenamed("n_hits", "before"), changed])
-        .groupBy(*_HOUR, "repository")
-        .agg(F.coalesce(F.max("before"), F.lit(0)).alias("before"), F.max("n_hits").alias("after"))
-    )
-    growth = visits.where(F.col("after").isNotNull()).select(
-        *_HOUR,
-        (F.col("after") - F.col("before")).alias("n_hits"),
-        (F.col("before") == 0).cast("int").alias("n_repositories"),
-    )
-    discoveries = visits.groupBy("listing", "repository").agg(
-        F.min(F.when(F.col("before") > 0, F.col("hour_start"))).alias("was"), F.min("hour_start").alias("now")
-    )
-    moves = F.stack(F.lit(2), "was", F.lit(-1), "now", F.lit(1)).alias("hour_start", "n_new")
-    return union_all([growth, discoveries.select("listing", moves).dropna()])
+def _corrections(changed: DataFrame) -> DataFrame:
+    """From the changed state: each hour's hits so far, and what to add to its repositories and discoveries."""
+
+    def figures(hour: Column, n_hits: Column | int = 0, n_repositories: int = 0, n_new: int = 0) -> Column:
+        values = (F.lit(value).cast("bigint") for value in (n_hits, n_repositories, n_new))
+        return F.struct(hour.alias("hour_start"), *(value.alias(name) for value, name in zip(values, _FIGURES)))
+
+    now, before = F.col("visits.hour"), F.filter("visits", lambda visit: visit.batch != F.col("batch")).hour
+    first_visits = F.transform(F.array_except(now, before), lambda hour: figures(hour, n_repositories=1))
+    discovery = figures(F.array_min(before), n_new=-1), figures(F.array_min(now), n_new=1)
+    hits = figures(F.col("hour_start"), F.col("n_hits"))
+    return changed.select("listing", F.inline(F.concat(first_visits, F.array(*discovery, hits)))).dropna()

@@ -95,16 +95,18 @@ def test_invalid_changes_are_set_aside_once(spark, awkward_dir, tmp_path):
     assert sorted(row["change_id"] for row in stored_rows(Path(tmp_path, "invalid_changes"))) == sorted(invalid)
 
 
-def test_a_keyed_table_follows_a_dictionary_through_full_copies_and_replays(spark, tmp_path):
+def test_a_keyed_table_follows_a_dictionary_through_merges_and_replays(spark, tmp_path):
     def batch_of(changes: dict):
         return spark.createDataFrame(list(changes.items()), "key int, value string").coalesce(1)
 
-    table = KeyedTable(spark, str(tmp_path), batch_of({}).schema, ["key"], batches_per_full_copy=2)
+    table = KeyedTable(spark, str(tmp_path), batch_of({}).schema, ["key"], batches_per_merge=2)
     assert table.read().isEmpty()
     expected = {}
-    for batch, changes in enumerate([{1: "a", 2: "b", 5: "e"}, {1: None, 3: "c"}, {2: None, 4: None}, {1: "again"}]):
+    batches = [{1: "a", 2: "b", 5: "e"}, {1: None, 3: "c"}, {2: None, 4: None}, {1: "again"}, {3: None}, {6: "f"}]
+    for batch, changes in enumerate(batches):
         table.apply(batch_of(changes), batch, deleted=F.col("value").isNull())
         table.apply(batch_of({9: "replayed"}), batch)
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert dict(tuples(table.read())) == expected
     assert tuples(table.read(before_batch=2, matching=batch_of({2: "", 1: ""}).select("key"))) == [(2, "b")]
+    assert 5 not in [row["key"] for row in stored_rows(published_snapshots(spark, str(tmp_path))[4])]
