@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackquarry.functions.numbers import clip_upper
-from stackquarry.operators.frequencies import group_sizes, match_share
+from stackquarry.operators.frequencies import COPIES, copies, count_rows, group_sizes, match_share, tally
 from stackquarry.operators.joins import skew_join
 from stackquarry.operators.ranking import in_order
 from stackquarry.runtime.sizing import broadcast_if_small
@@ -29,13 +29,14 @@ def exact_quantiles(
     ``percentile`` keeps all different values of a group in one buffer. If there are too many for that, every value
     outside the range that holds a quantile is moved onto that range's edge, which leaves the quantile as it is.
     """
-    counts = checkpoint(rows.groupBy(*by, column).agg(F.count("*").alias("n")))
+    counts = rows if COPIES in rows.columns else checkpoint(tally(rows, *by, column))
+    counts = counts.select(*by, column, F.col(COPIES).alias("n"))
     value = F.col(column)
     clamped = dict.fromkeys(quantiles, value)
     if (n_ranges := counts.count() // values_per_task + 1) > 1:
         # As a struct, the key also joins where it is null and where there is none.
         counts = counts.withColumn("_group", F.struct(F.lit(0), *by))
-        counts = skew_join(counts, _quantile_ranges(counts, column, quantiles, n_ranges), "_group")
+        counts = skew_join(counts, _quantile_ranges(counts, column, quantiles, n_ranges), "_group", "left")
         for name in quantiles:
             low, high = F.col(name)["low"], F.col(name)["high"]
             clamped[name] = F.when(value < low, low).when(value > high, high).otherwise(value)
@@ -84,14 +85,19 @@ def numeric_summary(rows: DataFrame, column: str, also: Sequence[Column] = ()) -
     return exact_quantiles(rows, column, {"median": 0.5, "p99": 0.99}, also=[*moments, *also])
 
 
-def group_size_summary(rows: DataFrame, key: str) -> DataFrame:
-    """One row on the rows per key: ``n_groups``, ``median``, ``mean``, ``max``, ``n_single`` and ``pct_single``."""
-    return group_sizes(rows, key).agg(
-        F.count("*").alias("n_groups"),
-        median_count("n").alias("median"),
-        F.avg("n").alias("mean"),
+def size_tally(rows: DataFrame, key: str) -> DataFrame:
+    """A tally of the keys by their number of rows, ``n``. It takes about k * k / 2 rows to make k different sizes."""
+    return tally(group_sizes(rows, key), "n")
+
+
+def group_size_summary(sizes: DataFrame) -> DataFrame:
+    """From a :func:`size_tally`, one row: ``n_groups``, ``median``, ``mean``, ``max``, ``n_single``, ``pct_single``."""
+    return sizes.agg(
+        count_rows(sizes).alias("n_groups"),
+        F.percentile("n", 0.5, copies(sizes)).alias("median"),
+        (F.sum(F.col("n") * copies(sizes)) / F.sum(copies(sizes))).alias("mean"),
         F.max("n").alias("max"),
-        *match_share("n", 1, "single"),
+        *match_share("n", 1, "single", weight=COPIES),
     )
 
 
@@ -120,8 +126,9 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     # The division can land one bin off for a value next to an edge, so the edges have the last word.
     guess = F.least(F.floor(F.try_divide(value - low, F.lit(high - low)) * bins), F.lit(bins - 1))
     index = F.when(value < edge(guess), guess - 1).when(value >= edge(guess + 1), guess + 1).otherwise(guess)
-    hits = values.select(F.least(index, F.lit(bins - 1)).alias("bin"), F.lit(1).alias("n"))
+    hits = values.select(F.least(index, F.lit(bins - 1)).alias("bin"), copies(rows).alias("n"))
     every_bin = rows.sparkSession.range(bins, numPartitions=1).select(F.col("id").alias("bin"), F.lit(0).alias("n"))
-    counts = in_order(hits.unionByName(every_bin).groupBy("bin").agg(F.sum("n").alias("n")), "bin")
+    filled = hits.groupBy("bin").agg(F.sum("n").alias("n")).unionByName(every_bin).coalesce(1)
+    counts = in_order(filled.groupBy("bin").agg(F.sum("n").alias("n")), "bin")
     number = F.col("bin")
     return counts.select(number.cast("int"), edge(number).alias("lo"), edge(number + 1).alias("hi"), "n")

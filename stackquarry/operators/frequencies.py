@@ -1,4 +1,7 @@
-"""Counts and shares by value. Rows with a null key form no group."""
+"""Counts and shares by value. Rows with a null key form no group.
+
+Counts can also be taken from a *tally*, in which each row stands for many, so that several reports share one scan.
+"""
 
 import operator
 
@@ -9,12 +12,29 @@ from stackquarry.functions.numbers import compare_mask, percent
 from stackquarry.functions.periods import quarter_name, quarter_start
 from stackquarry.operators.ranking import in_order
 
+COPIES = "_copies"
+
+
+def copies(rows: DataFrame) -> Column:
+    """How many rows each row stands for: 1, unless the table is a tally."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
+def count_rows(rows: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate: the number of rows of a table or tally, or of those that meet a condition."""
+    return F.zeroifnull(F.sum(copies(rows) if condition is None else F.when(condition, copies(rows))))
+
+
+def tally(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The different rows of some columns, nulls included, each with the number that it stands for."""
+    return rows.groupBy(*columns).agg(count_rows(rows).alias(COPIES))
+
 
 def group_sizes(rows: DataFrame, *keys: str) -> DataFrame:
     """The number of rows ``n`` of each combination of ``keys`` that occurs."""
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
-    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    return rows.groupBy(*keys).agg(count_rows(rows).alias("n"))
 
 
 def value_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -24,14 +44,14 @@ def value_counts(rows: DataFrame, key: str) -> DataFrame:
 
 def value_shares(rows: DataFrame, key: str) -> DataFrame:
     """The frequencies of a category with ``pct``, their share of all rows, including those without a value."""
-    counts = in_order(rows.groupBy(key).agg(F.count("*").alias("n")), F.desc("n"), key)
+    counts = in_order(rows.groupBy(key).agg(count_rows(rows).alias("n")), F.desc("n"), key)
     return counts.withColumn("pct", percent("n", F.sum("n").over(Window.partitionBy()))).where(F.col(key).isNotNull())
 
 
 def flag_rate(rows: DataFrame, key: str, flag: Column, digits: int | None = None) -> DataFrame:
     """Per key: ``n_true`` rows with the flag, ``n`` rows where it is known, and their ratio ``pct``."""
     groups = rows.where(F.col(key).isNotNull()).groupBy(key)
-    counts = groups.agg(F.count_if(flag).alias("n_true"), F.count(flag).alias("n"))
+    counts = groups.agg(count_rows(rows, flag).alias("n_true"), count_rows(rows, flag.isNotNull()).alias("n"))
     return counts.withColumn("pct", percent("n_true", "n", digits))
 
 

@@ -49,10 +49,7 @@ def _per_column(table: DataFrame, statistics: Sequence[Mapping[str, Column]]) ->
 
 def null_counts(table: DataFrame) -> DataFrame:
     """``n_missing`` and ``n_rows`` for each ``column_name`` and ``position``, zeros included."""
-    n_rows = F.count("*")
-    return _per_column(
-        table, [{"n_missing": n_rows - F.count(_column(name)), "n_rows": n_rows} for name in table.columns]
-    )
+    return _per_column(table, [_gaps(_column(name)) for name in table.columns])
 
 
 def infer_column_types(text: DataFrame) -> DataFrame:
@@ -60,24 +57,33 @@ def infer_column_types(text: DataFrame) -> DataFrame:
 
     A column without any value is a double, as in pandas. Dates and lists stay strings.
     """
-    integer, decimal, boolean, other = 1, 2, 4, 8
+    return _per_column(text, [_narrowest_type(_column(name)) for name in text.columns])
+
+
+def column_profile(text: DataFrame) -> DataFrame:
+    """:func:`null_counts` and :func:`infer_column_types` together."""
+    return _per_column(text, [_gaps(cell) | _narrowest_type(cell) for cell in map(_column, text.columns)])
 
-    def verdict(cell: Column) -> dict[str, Column]:
-        kinds = F.bit_or(
-            F.when(cells.parse_integer(cell).isNotNull(), integer)
-            .when(cells.parse_decimal(cell).isNotNull(), decimal)
-            .when(cells.parse_boolean(cell).isNotNull(), boolean)
-            .when(cell.isNotNull(), other)
-        )
-        data_type = (
-            F.when(kinds == integer, "bigint")
-            .when(kinds.isNull() | kinds.isin(decimal, integer | decimal), "double")
-            .when(kinds == boolean, "boolean")
-            .otherwise("string")
-        )
-        return {"data_type": data_type, "has_missing": F.count(cell) < F.count("*")}
 
-    return _per_column(text, [verdict(_column(name)) for name in text.columns])
+def _gaps(cell: Column) -> dict[str, Column]:
+    return {"n_missing": F.count("*") - F.count(cell), "n_rows": F.count("*")}
+
+
+def _narrowest_type(cell: Column) -> dict[str, Column]:
+    integer, decimal, boolean, other = 1, 2, 4, 8
+    kinds = F.bit_or(
+        F.when(cells.parse_integer(cell).isNotNull(), integer)
+        .when(cells.parse_decimal(cell).isNotNull(), decimal)
+        .when(cells.parse_boolean(cell).isNotNull(), boolean)
+        .when(cell.isNotNull(), other)
+    )
+    data_type = (
+        F.when(kinds == integer, "bigint")
+        .when(kinds.isNull() | kinds.isin(decimal, integer | decimal), "double")
+        .when(kinds == boolean, "boolean")
+        .otherwise("string")
+    )
+    return {"data_type": data_type, "has_missing": F.count(cell) < F.count("*")}
 
 
 def preview(table: DataFrame, n: int = 3) -> DataFrame:

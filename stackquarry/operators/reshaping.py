@@ -2,36 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import literal
 from stackquarry.functions.numbers import percent
 from stackquarry.operators.frequencies import group_sizes
 from stackquarry.operators.ranking import in_order
-from stackquarry.runtime.sizing import collect_bounded
 
 # Spark's own default limit on the width of a pivot.
-MAX_AXIS_VALUES = 10_000
+MAX_PIVOT_COLUMNS = 10_000
 
 
-def axis_values(counts: DataFrame, column: str) -> list[str]:
-    """The sorted values that become the columns of a table or the series of a chart."""
-    values = collect_bounded(counts.select(column).distinct(), MAX_AXIS_VALUES, f"values of {column}")
-    return sorted(row[0] for row in values)
+def fill_grid(counts: DataFrame, row: str, column: str) -> DataFrame:
+    """Give every row a cell for each seen value of a column, with ``n`` 0 if it had none.
 
+    The values are numbered, each row gets an empty cell per number, and each number takes its name from the
+    counted cells. So no axis leaves the executors, however long it is.
+    """
+    numbered = counts.withColumn("_place", F.dense_rank().over(Window.orderBy(column)))
+    rows = numbered.select(row, F.max("_place").over(Window.partitionBy()).alias("_last")).distinct()
+    empty = rows.select(row, F.explode(F.sequence(F.lit(1), "_last")).alias("_place"), F.lit(0).alias("n"))
+    cells = numbered.unionByName(empty, allowMissingColumns=True)
+    named = cells.withColumn(column, F.max(column).over(Window.partitionBy("_place")))
+    return named.groupBy("_place", row, column).agg(F.sum("n").alias("n")).drop("_place")
 
-def fill_grid(counts: DataFrame, row: str, column: str, values: Sequence[str] | None = None) -> DataFrame:
-    """Give every row a cell for each value of a text column, with ``n`` 0 if it had none. By default all seen ones."""
-    columns = literal(axis_values(counts, column) if values is None else list(values), "array<string>")
-    rows = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, "n"))).alias("cells"))
-    grid = rows.select(row, "cells", F.explode(columns).alias(column))
-    return grid.select(row, column, F.coalesce(F.try_element_at("cells", F.col(column)), F.lit(0)).alias("n"))
 
+def wide_table(counts: DataFrame, row: str, column: str) -> DataFrame:
+    """One row per ``row`` with a column per seen value; or, with too many for columns, one sorted map ``cells``."""
+    values = counts.select(column).distinct().take(MAX_PIVOT_COLUMNS + 1)
+    if len(values) <= MAX_PIVOT_COLUMNS:
+        return unstack(counts, row, column, sorted(value for (value,) in values))
+    cells = F.map_from_entries(F.sort_array(F.collect_list(F.struct(column, "n")))).alias("cells")
+    return fill_grid(counts, row, column).groupBy(row).agg(cells).orderBy(row)
 
-def unstack(counts: DataFrame, row: str, column: str, values: Sequence[str] | None = None) -> DataFrame:
-    """Spread ``n`` into one column per value, with 0 in empty cells. By default all seen values are used."""
-    values = axis_values(counts, column) if values is None else list(values)
+
+def unstack(counts: DataFrame, row: str, column: str, values: Sequence[str]) -> DataFrame:
+    """Spread ``n`` into one column per value, with 0 in empty cells."""
     if not values:
         return counts.select(row).distinct()
     # Pivoting on positions keeps dots, backticks and case in the values away from Spark's name resolution.
@@ -61,7 +68,7 @@ def row_totals(columns: Sequence[str]) -> Column:
 
 def crosstab(rows: DataFrame, row: str, column: str) -> DataFrame:
     """The wide table of counts of the rows that have both values, without margins."""
-    return unstack(group_sizes(rows, row, column), row, column)
+    return wide_table(group_sizes(rows, row, column), row, column)
 
 
 def crosstab_density(rows: DataFrame, row: str, column: str) -> DataFrame:
@@ -74,4 +81,4 @@ def crosstab_density(rows: DataFrame, row: str, column: str) -> DataFrame:
 
 def reindex_by(rows: DataFrame, order: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in ``order``, with and sorted by the ``position`` that it has there."""
-    return rows.join(order.select(key, "position"), key).orderBy("position")
+    return in_order(rows.join(order.select(key, "position"), key), "position")

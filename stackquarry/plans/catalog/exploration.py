@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stackquarry.operators import frequencies, profile, reshaping
+from stackquarry.operators import distributions, frequencies, profile, reshaping
 from stackquarry.plans.catalog import reports
 from stackquarry.registry import query
-from stackquarry.runtime.workspace import checkpoint
+from stackquarry.runtime.workspace import keep_summary
 from stackquarry.sources.schemas import CATALOG
 from stackquarry.sources.sinks import publish_tables
 from stackquarry.sources.tables import read_catalog
@@ -14,7 +14,8 @@ from stackquarry.sources.tables import read_catalog
 @query
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows and columns of the three catalog tables."""
-    return reports.per_table({name: read_catalog(spark, data_dir, name) for name in CATALOG}, reports.shape)
+    tables = {name: read_catalog(spark, data_dir, name) for name in CATALOG}
+    return reports.with_shape_labels(reports.per_table(tables, profile.table_shape))
 
 
 @query
@@ -45,7 +46,8 @@ def language_by_solution(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def language_stacked_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out one bar per language, stacked from one segment per tool."""
-    return reports.language_stacked_series(read_catalog(spark, data_dir, "programs"))
+    pairs = frequencies.tally(read_catalog(spark, data_dir, "programs"), "solution", "language")
+    return reports.language_stacked_series(keep_summary(pairs))
 
 
 @query
@@ -57,7 +59,8 @@ def testing_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def fork_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how forks are distributed, in 50 bins up to their 99th percentile."""
-    return reports.fork_histogram(read_catalog(spark, data_dir, "repositories"))
+    forks = frequencies.tally(read_catalog(spark, data_dir, "repositories"), "forks")
+    return reports.fork_histogram(keep_summary(forks))
 
 
 @query
@@ -75,22 +78,25 @@ def repositories_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def programs_per_repository(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many programs the repositories that have any usually hold."""
-    return reports.programs_per_repository(read_catalog(spark, data_dir, "programs"))
+    return reports.programs_per_repository(_repository_sizes(spark, data_dir))
 
 
 @query
 def programs_per_repository_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how programs are distributed over repositories, in 20 bins up to 20 programs."""
-    return reports.programs_per_repository_histogram(read_catalog(spark, data_dir, "programs"))
+    return reports.programs_per_repository_histogram(keep_summary(_repository_sizes(spark, data_dir)))
+
+
+def _repository_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.size_tally(read_catalog(spark, data_dir, "programs"), "repository")
 
 
 @query
 def solution_language_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the programs of every tool with every language. Returns one row per cell and writes the wide table."""
-    counts = checkpoint(frequencies.group_sizes(read_catalog(spark, data_dir, "programs"), "solution", "language"))
-    languages = reshaping.axis_values(counts, "language")
-    publish_tables({"matrix": reshaping.unstack(counts, "solution", "language", languages)}, output_dir)
-    return reshaping.fill_grid(counts, "solution", "language", languages)
+    counts = keep_summary(frequencies.group_sizes(read_catalog(spark, data_dir, "programs"), "solution", "language"))
+    publish_tables({"matrix": reshaping.wide_table(counts, "solution", "language")}, output_dir)
+    return reshaping.fill_grid(counts, "solution", "language")
 
 
 @query

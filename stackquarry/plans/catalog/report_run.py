@@ -1,17 +1,18 @@
 """The whole exploration as one job, from the three CSV files to a folder of reports."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackquarry.operators import profile, reshaping
+from stackquarry.operators import distributions, profile, reshaping
 from stackquarry.operators.catalog import is_tested
+from stackquarry.operators.frequencies import count_rows, tally
 from stackquarry.operators.joins import union_all
 from stackquarry.plans.catalog import reports
-from stackquarry.runtime.workspace import checkpoint, run_together, store
-from stackquarry.sources.csv_files import decoded_columns, read_cells
+from stackquarry.runtime.workspace import keep_summary, run_together, store
+from stackquarry.sources.csv_files import RAGGED_ROW, decoded_columns, read_cells
 from stackquarry.sources.schemas import CATALOG
 from stackquarry.sources.sinks import publish_tables
 from stackquarry.sources.tables import catalog_csv_path
@@ -31,66 +32,73 @@ def explore_catalog(
 ) -> DataFrame:
     """Publish every report on the CSV files in ``csv_dir``, and return the headline figures.
 
-    Each file is parsed once, into a columnar copy from which every report reads only the columns it needs.
+    Each file is parsed once, into a columnar copy. Four small summaries are taken from the copies, and all reports
+    but the sample, the quarters and the ``ragged_rows`` are derived from those.
     """
 
     def parse(name: str) -> DataFrame:
-        return store(profile.null_missing(read_cells(spark, catalog_csv_path(spark, csv_dir, name), CATALOG[name])))
+        path = catalog_csv_path(spark, csv_dir, name)
+        return store(profile.null_missing(read_cells(spark, path, CATALOG[name], mark_ragged=True)))
 
-    texts = dict(zip(CATALOG, run_together(spark, *(partial(parse, name) for name in CATALOG)), strict=True))
-    tables = {name: text.withColumns(decoded_columns(CATALOG[name])) for name, text in texts.items()}
-    profiled = {name: texts[name] for name in PROFILED_TABLES}
-    programs, repositories = tables["programs"], tables["repositories"]
+    files = dict(zip(CATALOG, run_together(spark, *(partial(parse, name) for name in CATALOG)), strict=True))
+    texts = {name: rows.drop(RAGGED_ROW) for name, rows in files.items()}
+    programs, repositories = (texts[name].withColumns(decoded_columns(CATALOG[name])) for name in PROFILED_TABLES)
+    summaries = (
+        reports.per_table({name: texts[name] for name in PROFILED_TABLES}, profile.column_profile),
+        tally(programs, "solution", "language", F.when(is_tested(), "some").alias("testing")),
+        tally(repositories, "forks"),
+        distributions.size_tally(programs, "repository"),
+    )
+    columns, kinds, forks, sizes = run_together(spark, *(partial(keep_summary, rows) for rows in summaries))
+    shapes = columns.groupBy("table_name", "n_rows").agg(F.count("*").cast("int").alias("n_cols"))
+    shapes = shapes.union(reports.per_table({"testing_files": texts["testing_files"]}, profile.table_shape))
     builders = {
-        "headline_figures": lambda: checkpoint(headline_figures(tables)),
-        "dataset_overview": partial(reports.per_table, tables, reports.shape),
-        "schema_report": partial(reports.per_table, profiled, profile.infer_column_types),
-        "missing_values": partial(reports.per_table, profiled, profile.null_counts),
+        "dataset_overview": partial(reports.with_shape_labels, shapes),
+        "schema_report": partial(columns.drop, "n_missing", "n_rows"),
+        "missing_values": partial(columns.drop, "data_type", "has_missing"),
+        "ragged_rows": partial(
+            reports.per_table, files, lambda rows: rows.select(RAGGED_ROW).toDF("raw_text").dropna()
+        ),
         "preview_programs": partial(profile.preview, programs),
-        "solution_distribution": partial(reports.solution_distribution, programs),
-        "language_by_solution": partial(reports.language_by_solution, programs),
-        "language_stacked_series": partial(reports.language_stacked_series, programs),
-        "testing_adoption": partial(reports.testing_adoption, programs),
-        "fork_histogram": partial(reports.fork_histogram, repositories),
-        "fork_summary": partial(reports.fork_summary, repositories),
+        "solution_distribution": partial(reports.solution_distribution, kinds),
+        "language_by_solution": partial(reports.language_by_solution, kinds),
+        "language_stacked_series": partial(reports.language_stacked_series, kinds),
+        "testing_adoption": partial(reports.testing_adoption, kinds),
+        "fork_histogram": partial(reports.fork_histogram, forks),
+        "fork_summary": partial(reports.fork_summary, forks),
         "repositories_per_quarter": partial(reports.repositories_per_quarter, repositories),
-        "programs_per_repository": partial(reports.programs_per_repository, programs),
-        "programs_per_repository_histogram": partial(reports.programs_per_repository_histogram, programs),
-        "solution_language_matrix": partial(reshaping.crosstab, programs, "solution", "language"),
-        "solution_language_density": partial(reports.solution_language_density, programs),
+        "programs_per_repository": partial(reports.programs_per_repository, sizes),
+        "programs_per_repository_histogram": partial(reports.programs_per_repository_histogram, sizes),
+        "solution_language_matrix": partial(reshaping.crosstab, kinds, "solution", "language"),
+        "solution_language_density": partial(reports.solution_language_density, kinds),
     }
     built = dict(zip(builders, run_together(spark, *builders.values()), strict=True))
-    publish_tables(built, output_dir, file_format)
-    return built["headline_figures"]
+    headline = headline_figures(built, kinds)
+    publish_tables({"headline_figures": headline, **built}, output_dir, file_format)
+    return headline
 
 
-def headline_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The figures that sum up the exploration, as ``metric`` and ``value``."""
-    programs, repositories = tables["programs"], tables["repositories"]
+def headline_figures(built: Mapping[str, DataFrame], programs: DataFrame) -> DataFrame:
+    """The figures that sum up the reports, as ``metric`` and ``value``."""
 
-    def missing_cells(table: DataFrame) -> Column:
-        return sum(F.count_if(F.col(name).isNull()) for name in table.columns)
+    def per_table(report: str, value: str, tables: Iterable[str], suffix: str) -> DataFrame:
+        sums = {table: F.sum(F.when(F.col("table_name") == table, F.col(value))) for table in tables}
+        return built[report].agg(*(total.alias(f"{table}_{suffix}") for table, total in sums.items()))
 
     summaries = [
-        programs.agg(
-            F.count("*").alias("programs_rows"),
-            missing_cells(programs).alias("programs_missing_cells"),
-            F.count_if(is_tested()).alias("tested_programs"),
-        ),
-        repositories.agg(
-            F.count("*").alias("repositories_rows"), missing_cells(repositories).alias("repositories_missing_cells")
-        ),
-        tables["testing_files"].agg(F.count("*").alias("testing_files_rows")),
-        reports.fork_summary(repositories).select(
+        per_table("dataset_overview", "n_rows", CATALOG, "rows"),
+        per_table("missing_values", "n_missing", PROFILED_TABLES, "missing_cells"),
+        programs.agg(count_rows(programs, is_tested()).alias("tested_programs")),
+        built["fork_summary"].select(
             F.col("median_forks").alias("forks_median"),
             F.col("mean_forks").alias("forks_mean"),
             F.col("n_zero").alias("zero_fork_repositories"),
         ),
-        reports.programs_per_repository(programs).select(
+        built["programs_per_repository"].select(
             *(F.col(f"{name}_programs").alias(f"programs_per_repository_{name}") for name in ("median", "mean", "max")),
             F.col("n_single").alias("single_program_repositories"),
         ),
-        reports.solution_language_density(programs).select(
+        built["solution_language_density"].select(
             F.col("nonzero").alias("nonzero_cells"), F.col("cells").alias("total_cells")
         ),
     ]

@@ -1,4 +1,4 @@
-"""The exploration reports as functions of catalog tables whose missing cells are null.
+"""The exploration reports as functions of catalog tables whose missing cells are null, or of tallies of them.
 
 They describe the files as they are: repeated rows count each time, and a misspelt value is a value of its own.
 """
@@ -27,10 +27,9 @@ def per_table(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], Dat
     return union_labelled("table_name", {name: report(table) for name, table in tables.items()})
 
 
-def shape(table: DataFrame) -> DataFrame:
-    """The size of a table, as numbers and as a ``label``."""
-    label = F.format_string("%s rows, %d columns", format_count("n_rows"), "n_cols")
-    return profile.table_shape(table).withColumn("label", label)
+def with_shape_labels(shapes: DataFrame) -> DataFrame:
+    """Add a ``label`` to the numbers of rows and columns of some tables."""
+    return shapes.withColumn("label", F.format_string("%s rows, %d columns", format_count("n_rows"), "n_cols"))
 
 
 def solution_distribution(programs: DataFrame) -> DataFrame:
@@ -80,16 +79,15 @@ def repositories_per_quarter(repositories: DataFrame) -> DataFrame:
     return frequencies.period_counts(repositories, parse_timestamp(F.col("created")))
 
 
-def programs_per_repository(programs: DataFrame) -> DataFrame:
-    """One row of statistics on the programs per repository."""
-    summary = distributions.group_size_summary(programs, "repository")
+def programs_per_repository(sizes: DataFrame) -> DataFrame:
+    """One row of statistics on the programs per repository, from a tally of the repositories by size."""
+    summary = distributions.group_size_summary(sizes)
     return summary.toDF("n_repositories", "median_programs", "mean_programs", "max_programs", "n_single", "pct_single")
 
 
-def programs_per_repository_histogram(programs: DataFrame) -> DataFrame:
-    """The histogram of programs per repository, with larger galleries folded into the last bin."""
-    sizes = frequencies.group_sizes(programs, "repository").withColumn("n", clip_upper(F.col("n"), PROGRAM_CAP))
-    return distributions.histogram(sizes, "n", PROGRAM_BINS)
+def programs_per_repository_histogram(sizes: DataFrame) -> DataFrame:
+    """The histogram of the same tally, with larger galleries folded into the last bin."""
+    return distributions.histogram(sizes.withColumn("n", clip_upper(F.col("n"), PROGRAM_CAP)), "n", PROGRAM_BINS)
 
 
 def solution_language_density(programs: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def request_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     alignment = cosine(F.col("request_embedding"), F.col("expected_embedding")).alias("alignment")
     edits = checkpoint(read_table(spark, data_dir, "template_edits").select("edit_id", "template_format", alignment))
     medians = exact_quantiles(edits, "alignment", {"format_median": 0.5}, by=["template_format"])
-    return skew_join(edits, medians, "template_format")
+    return skew_join(edits, medians, "template_format", "left")
 
 
 @query

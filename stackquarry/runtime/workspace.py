@@ -3,9 +3,8 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,6 +44,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def keep_summary(rows: DataFrame) -> DataFrame:
+    """Checkpoint an aggregate as one partition, so that the reports that are derived from it need no shuffle."""
+    return checkpoint(rows).coalesce(1)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later steps read only the columns they need."""
     folder = fresh_folder(rows.sparkSession, "table")
@@ -52,16 +56,6 @@ def store(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for several actions. Lost blocks are recomputed from the lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's idle cores work for another."""
     with ThreadPoolExecutor(len(actions)) as pool:

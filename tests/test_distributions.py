@@ -29,6 +29,13 @@ def test_quantiles_stay_exact_when_the_values_do_not_fit_one_task(spark, by):
         assert [row[name] for name in wanted] == pytest.approx(np.quantile(values, list(wanted.values())), rel=1e-12)
 
 
+@pytest.mark.parametrize("values_per_task", [2, 100])
+def test_a_group_without_values_keeps_its_row(spark, values_per_task):
+    rows = spark.range(12).selectExpr("id < 3 AS is_empty", "if(id < 3, NULL, id) AS value")
+    medians = exact_quantiles(rows, "value", {"median": 0.5}, ["is_empty"], values_per_task=values_per_task)
+    assert dict(medians.collect()) == {True: None, False: 7.0}
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.integers(-1_000, 1_000), min_size=30), st.integers(1, 60))
 @example([], 4)
