@@ -55,11 +55,12 @@ def link_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     repositories = distinct("repositories", repository="id", repository_name="name", forks="forks")
     tests = distinct("testing_files", program="program", test_file="file", test_language="language")
-    # A left join can only be split on its left, and one program may have a large share of the tests. So this
-    # is an inner join, and the programs without tests are added to it.
+    # A left join can only be split on its left, but one id may have a large share of the tests or of the versions
+    # of repositories. So these are inner joins, and the rows without a match are added to them.
     untested = joins.find_orphans(programs, "program", tests, "program")
     with_tests = joins.union_all([joins.skew_join(programs, tests, "program"), untested])
-    linked = joins.skew_join(with_tests, repositories.withColumn("matched", F.lit(True)), "repository", "left")
+    placed = joins.skew_join(with_tests, repositories.withColumn("matched", F.lit(True)), "repository")
+    linked = joins.union_all([placed, joins.find_orphans(with_tests, "repository", repositories, "repository")])
     return linked.select(
         *programs.columns,
         "repository_name",

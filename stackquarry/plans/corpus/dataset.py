@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import or_empty
 from stackquarry.functions.paths import is_license_file, is_project_file
-from stackquarry.operators.corpus import package_files
+from stackquarry.operators.corpus import files_of, package_files
 from stackquarry.operators.frequencies import group_sizes
-from stackquarry.operators.joins import skew_join, union_all
+from stackquarry.operators.joins import union_all
 from stackquarry.operators.licenses import classify_licenses
 from stackquarry.operators.listings import mark_downloaded, merge_listings
 from stackquarry.operators.ownership import checkout_roots
@@ -58,14 +58,11 @@ def build_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def _gather_evidence(files: DataFrame, listing: DataFrame, rules: RuleBook) -> DataFrame:
-    """The project, license and testing files of the listed repositories, so that all analyses share one scan.
-
-    Other files and the text of tests are dropped before the join, so only a sliver of the sources is shuffled.
-    """
+    """The project, license and testing files of the listed repositories, so that all analyses share one scan."""
     is_descriptive = is_project_file(F.col("path")) | is_license_file(F.col("path"))
-    telling = with_techniques(files, rules).where(is_descriptive | (F.size("techniques") > 0))
-    trimmed = telling.withColumn("content", F.when(is_descriptive, F.col("content")))
-    return skew_join(trimmed, listing.select(F.col("id").alias("repository")), "repository")
+    listed = files_of(files, listing.select(F.col("id").alias("repository")))
+    telling = with_techniques(listed, rules).where(is_descriptive | (F.size("techniques") > 0))
+    return telling.withColumn("content", F.when(is_descriptive, F.col("content")))
 
 
 def _describe_repositories(listing: DataFrame, licenses: DataFrame, programs: DataFrame) -> DataFrame:
