@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.functions.arrays import contains_all
+from stackquarry.functions.arrays import contains_all, literal
 from stackquarry.functions.numbers import chi_square
 from stackquarry.operators.joins import skew_join, union_all
-from stackquarry.runtime.workspace import checkpoint
+from stackquarry.runtime.sizing import collect_bounded
+from stackquarry.runtime.workspace import checkpoint, run_together
+
+MAX_GROUPS = 100
 
 
 @dataclass(frozen=True)
@@ -104,3 +108,39 @@ def contrast_itemsets(baskets: DataFrame, flag: str, support: Support = DEFAULT_
             "chi_square": chi_square(F.col("n_with"), size_with, F.col("n_without"), size_without),
         }
     )
+
+
+def itemsets_by_group(baskets: DataFrame, group: str, flag: str, support: Support = DEFAULT_SUPPORT) -> DataFrame:
+    """Each ``pattern`` that is frequent within any of a few groups, counted in all of them.
+
+    Returns the group, its ``n`` baskets with the pattern, the ``n_with`` of them that have ``flag``, and ``support``.
+    """
+    sizes = dict(collect_bounded(baskets.groupBy(group).count(), MAX_GROUPS, f"values of {group}"))
+    # Without any group, an empty one gives the columns.
+    fits = [
+        partial(_grow_patterns, baskets.where(F.col(group) == key), n, support) for key, n in sizes.items() or [("", 0)]
+    ]
+    found = union_all(run_together(baskets.sparkSession, *fits))
+    patterns = checkpoint(found.select(F.sort_array("pattern").alias("pattern")).distinct())
+    kinds = baskets.groupBy(group, "items").agg(F.count("*").alias("n"), F.count_if(flag).alias("n_with"))
+    cells = patterns.select("pattern", F.explode(literal(sizes, "map<string,bigint>")).alias(group, "size"))
+    counts = union_all([baskets_holding(kinds, patterns), cells]).fillna(0).groupBy("pattern", group)
+    return counts.agg(
+        F.sum("n").alias("n"), F.sum("n_with").alias("n_with"), (F.sum("n") / F.sum("size")).alias("support")
+    )
+
+
+def broken_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each basket, every ``consequent`` that it lacks although it holds the antecedent of ``n_rules`` for it.
+
+    ``antecedent`` and ``confidence`` are those of the strongest such rule, or of the simplest among equals. Equal
+    baskets are checked once.
+    """
+    held = baskets_holding(baskets.select("items").distinct(), rules.withColumnRenamed("antecedent", "pattern"))
+    strength = (-F.round("confidence", 9)).alias("doubt"), F.size("pattern").alias("n_types")
+    strongest = F.min(F.struct(*strength, itemset_name("pattern").alias("antecedent"), "confidence"))
+    broken = held.where(~F.array_contains("items", F.col("consequent"))).groupBy("items", "consequent")
+    broken = broken.agg(
+        F.count("*").alias("n_rules"), *(strongest[name].alias(name) for name in ("antecedent", "confidence"))
+    )
+    return skew_join(baskets, broken, "items").drop("items")

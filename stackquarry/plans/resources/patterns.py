@@ -12,6 +12,7 @@ from stackquarry.operators.itemsets import Support, itemset_name
 from stackquarry.operators.resources import type_baskets
 from stackquarry.plans.resources import inputs
 from stackquarry.registry import query
+from stackquarry.runtime.workspace import checkpoint
 
 # The two ways of naming a resource's type, and the column of each.
 NAMINGS = {"raw": "resource_type", "shared": "shared_type"}
@@ -68,6 +69,14 @@ def association_rules(
     return rules.withColumn("antecedent", itemset_name("antecedent")).withColumnRenamed("n", "n_programs")
 
 
+@query
+def missing_companions(spark: SparkSession, data_dir: str, min_confidence: float = 0.9) -> DataFrame:
+    """List the resource types that a program lacks although they nearly always come with those that it has."""
+    baskets = checkpoint(inputs.read_baskets(spark, data_dir))
+    rules = itemsets.derive_rules(itemsets.mine_itemsets(baskets), 0).where(F.round("confidence", 9) >= min_confidence)
+    return itemsets.broken_rules(baskets, rules).withColumnRenamed("consequent", "missing_type")
+
+
 @query
 def contrast_patterns(spark: SparkSession, data_dir: str, min_percent: int = 2, min_programs: int = 5) -> DataFrame:
     """Test for each frequent set of types whether tested and untested catalog programs hold it equally often."""
