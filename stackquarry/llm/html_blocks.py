@@ -13,7 +13,9 @@ _BLOCK_TAGS = HEADINGS | set(
     "thead tr ul".split()
 )
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN_TAGS = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_HIDDEN_TAGS = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _CLOSED_BY |= {"tr": {"tr"}, "p": _BLOCK_TAGS} | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 # Tags, ARIA roles and words in class names and ids that authors use for the furniture of a page and for its article.

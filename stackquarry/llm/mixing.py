@@ -17,6 +17,7 @@ from stackquarry.functions.arrays import bind
 from stackquarry.llm.tables import settle
 from stackquarry.llm.texts import WORD_PATTERN, document_key
 from stackquarry.operators.joins import skew_join
+from stackquarry.operators.ranking import total_before
 from stackquarry.runtime.sizing import broadcast_if_small
 
 MAX_BLOCK_WORDS = 2048
@@ -73,7 +74,9 @@ def plan_mix(
 
     rows = skew_join(rows, sources, "origin")
     lottery = F.xxhash64(F.lit(seed), "document")
-    placed = _total_before(rows, "size", "start", ["origin"], _bucket(lottery, F.col("n_rows")), [lottery, "document", "row"])
+    placed = total_before(
+        rows, "size", "start", ["origin"], _bucket(lottery, F.col("n_rows")), [lottery, "document", "row"]
+    )
     spans = settle(_cut_into_blocks(placed, max_epochs, block_words))
     blocks = skew_join(spans.where(F.col("offset") == 0).select("origin", "block", "epoch"), sources, "origin")
     seats = settle(_apportion(blocks, int(n_seats), total_weight, quota + n_sources))
@@ -143,20 +146,6 @@ def _bucket(lottery: Column, n_rows: Column) -> Column:
     return F.pmod(lottery, F.ceil(F.sqrt(n_rows)))
 
 
-def _total_before(
-    rows: DataFrame, value: str, name: str, keys: Sequence[str], bucket: Column, order: Sequence[Column | str]
-) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the same keys, ordered by bucket and then by ``order``.
-
-    One window runs within each bucket and another over the buckets' totals, so no task gets all rows of a key.
-    """
-    rows, cell = rows.withColumn("bucket", bucket), [*keys, "bucket"]
-    totals = rows.groupBy(*cell).agg(F.sum(value).alias(name))
-    totals = totals.withColumn(name, F.sum(name).over(Window.partitionBy(*keys).orderBy("bucket")) - F.col(name))
-    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(totals, cell).withColumn(name, F.col(name) + F.sum(value).over(so_far) - F.col(value)).drop("bucket")
-
-
 def _cut_into_blocks(placed: DataFrame, max_epochs: int, block_words: int) -> DataFrame:
     """One row for each epoch of a document and each block that it overlaps then."""
     placed = placed.where((F.col("size") > 0) & (F.col("target") > 0))
@@ -178,7 +167,7 @@ def _apportion(blocks: DataFrame, n_seats: int, total_weight: float, max_turns:
     bids = blocks.where(F.col("block") <= max_turns).select("origin", "weight", F.col("block").alias("turn"))
     inverse_quotient = (2 * F.col("turn") + 1) / F.col("weight")
     bucket = F.floor(inverse_quotient * (total_weight / math.sqrt(4 * n_seats + 1)))
-    ranked = _total_before(bids.withColumn("one", F.lit(1)), "one", "seat", [], bucket, [inverse_quotient, "origin"])
+    ranked = total_before(bids.withColumn("one", F.lit(1)), "one", "seat", [], bucket, [inverse_quotient, "origin"])
     return ranked.where(F.col("seat") < n_seats).select("origin", "turn", "seat")
 
 
@@ -186,5 +175,5 @@ def _draw(blocks: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The ``turn`` at which each block of a source is used."""
     lottery = F.xxhash64(F.lit(seed), "origin", "block")
     bucket = F.struct("epoch", _bucket(lottery, F.col("source_size") / block_words).alias("lot"))
-    drawn = _total_before(blocks.withColumn("one", F.lit(1)), "one", "turn", ["origin"], bucket, [lottery, "block"])
+    drawn = total_before(blocks.withColumn("one", F.lit(1)), "one", "turn", ["origin"], bucket, [lottery, "block"])
     return drawn.select("origin", "block", "turn")

@@ -32,22 +32,28 @@ def count_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> Dat
     tables = compile_tokenizer(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     # The tables are as large as the vocabulary. A worker keeps them, with the transitions it adds, between tasks.
     shared = documents.sparkSession.sparkContext.broadcast(tables)
-    return documents.withColumn("n_tokens", per_text("text", lambda: token_counter(shared.value), "bigint", _COUNTED_BYTES))
+    return documents.withColumn(
+        "n_tokens", per_text("text", lambda: token_counter(shared.value), "bigint", _COUNTED_BYTES)
+    )
 
 
 def compile_tokenizer(file: str | Path) -> dict:
-    """The tables of the transducers for a ``tokenizers`` file. Kinds of tokenizer that they cannot match are refused."""
+    """The tables of the transducers for a ``tokenizers`` file. Other kinds of tokenizer are refused."""
     tokenizer = json.loads(Path(file).read_text(encoding="utf-8"))
     model, splitting, added = tokenizer["model"], tokenizer["pre_tokenizer"] or {}, tokenizer["added_tokens"]
     extras = [tokenizer["normalizer"], splitting.get("add_prefix_space"), not splitting.get("use_regex", True)]
-    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += [
+        model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    ]
     extras += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip")]
     if model.get("type") != "BPE" or splitting.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{file} is not a plain byte-level BPE tokenizer.")
 
     to_bytes = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE_BYTES), start=0x100))
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    ranks = {tuple(part.translate(to_bytes).encode("latin-1") for part in pair): rank for rank, pair in enumerate(pairs)}
+    ranks = {
+        tuple(part.translate(to_bytes).encode("latin-1") for part in pair): rank for rank, pair in enumerate(pairs)
+    }
     unfinished = frozenset(token[:n] for token in map(b"".join, ranks) for n in range(1, len(token)))
     special = sorted((token["content"] for token in added), key=len, reverse=True)
     return {"ranks": ranks, "unfinished": unfinished, "states": {}, "special": "|".join(map(re.escape, special))}

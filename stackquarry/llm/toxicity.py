@@ -57,7 +57,9 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFr
     """
     density = _density(F.col("score"))
     score = density**2 / (density**2 + lexicon.threshold**2)
-    return documents.withColumn("score", _matches(lexicon)).withColumns({"score": score, "n_hits": F.col("score.n_hits")})
+    return documents.withColumn("score", _matches(lexicon)).withColumns(
+        {"score": score, "n_hits": F.col("score.n_hits")}
+    )
 
 
 def drop_toxic(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -65,7 +67,9 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     return documents.where(F.transform(F.array(_matches(lexicon)), _density)[0] < lexicon.threshold)
 
 
-def fit_lexicon(documents: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_terms: int = 50_000) -> Lexicon:
+def fit_lexicon(
+    documents: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_terms: int = 50_000
+) -> Lexicon:
     """Extend a lexicon by the words and stems that mark documents labelled ``toxic``, and choose its threshold.
 
     All labelled documents are used. A term qualifies if toxic texts hold it ten times as often as clean texts
@@ -149,7 +153,9 @@ def text_folder() -> Callable[[pa.Array], list[str]]:
 
 def _matcher(lexicon: Lexicon) -> Callable[[pa.Array], pa.Array]:
     fold, automaton = text_folder(), ahocorasick.Automaton()
-    phrases = [*sorted(lexicon.weights.items(), key=lambda item: item[1]), *((text, None) for text in lexicon.exceptions)]
+    phrases = [
+        *sorted(lexicon.weights.items(), key=lambda item: item[1]), *((text, None) for text in lexicon.exceptions)
+    ]
     for (term, weight), pattern in zip(phrases, fold(pa.array([term for term, _ in phrases], pa.string()))):
         if pattern.strip():
             pattern = pattern.rstrip() if term.endswith("*") else pattern

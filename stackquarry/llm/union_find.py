@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
     if n_tasks == 1:
         return forest
 
-    parents = settle(forest.groupBy("id").agg(F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("root")))
+    parents = settle(
+        forest.groupBy("id").agg(F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("root"))
+    )
     ties = skew_join(forest, parents, "id").where(F.col("component") != F.col("root"))
     smaller = settle(ties.select(F.col("component").alias("left"), F.col("root").alias("right")).distinct())
     roots = connected_components(smaller, edges_per_task, seed + 1).withColumnRenamed("id", "root")

@@ -54,7 +54,9 @@ def test_leaks_equal_those_of_all_windows(spark, part_bytes):
 def test_odd_rows_and_clashing_columns(spark):
     item = "which river is the longest in the world"
     benchmark = spark.createDataFrame([(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "the")], BENCHMARK)
-    rows = [(None, None, "a"), (1, "", "b"), (2, "the", "c"), (2, "the", "c"), (3, "x " * 300_000 + item.upper() + "?", "d")]
+    rows = [
+        (None, None, "a"), (1, "", "b"), (2, "the", "c"), (2, "the", "c"), (3, "x " * 300_000 + item.upper() + "?", "d")
+    ]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, leaks string")
     leaks = [list(map(tuple, row.leaks)) for row in find_leaks(documents, benchmark).collect()]
     assert leaks == [[], [], [], [], [(None, 300_000, 8, 1.0), (1, 300_000, 8, 1.0)]]

@@ -50,7 +50,9 @@ def test_any_allocation_finds_a_pair_at_the_threshold(min_percent):
 
 
 def test_allocation_skips_the_longest_lists():
-    segments, is_deletion, costs = np.array([0, 1, 1, 2, 2]), np.array([0, 0, 1, 0, 1], bool), np.array([900, 1, 2, 3, 50])
+    segments, is_deletion, costs = np.array([0, 1, 1, 2, 2]), np.array(
+        [0, 0, 1, 0, 1], bool
+    ), np.array([900, 1, 2, 3, 50])
     assert cheapest_probes(segments, is_deletion, costs, n_spare=3).tolist() == [False, True, True, True, False]
 
 

@@ -19,11 +19,14 @@ PAGES = {
     f"<aside><article><p>{FIRST}</p></article></aside><footer>{FIRST}</footer>": f"Flood\n{TEXT}",
     f"<article><p>{FIRST}</p><div class='inline-ad'>{SECOND}</div><p>Ok<form><label>Mail</label></form><p>{SECOND}"
     f"<section id='userComments'>{BODY * 5}</section></article>": TEXT,
-    f"<div>{LINKS}</div><div><div><h2>Flood</h2>{BODY}</div></div><div>© Site <a href='/i'>Imprint</a></div>": f"Flood\n{TEXT}",
-    f"<form><div class='has-sidebar'><main><h1>Flood</h1>{BODY}</main><div class='sidebar'>{FIRST}</div>": f"Flood\n{TEXT}",
+    f"<div>{LINKS}</div><div><div><h2>Flood</h2>{BODY}</div></div>"
+    "<div>© Site <a href='/i'>Imprint</a></div>": f"Flood\n{TEXT}",
+    f"<form><div class='has-sidebar'><main><h1>Flood</h1>{BODY}</main>"
+    f"<div class='sidebar'>{FIRST}</div>": f"Flood\n{TEXT}",
     f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Contact</table>": TEXT,
     f"<article><h1>A</h1><p><b>B<br><p>C</p></article><div><p>{FIRST}</p></div>": "A\nB\nC",
-    "<article><p> a&amp;b&#33;&nbsp;\n<i>c</i>d<br>e &lt;p&gt; <!-- no --><span hidden>no</span><![x]></article>": "a&b! cd e <p>",
+    "<article><p> a&amp;b&#33;&nbsp;\n<i>c</i>d<br>e &lt;p&gt; "
+    "<!-- no --><span hidden>no</span><![x]></article>": "a&b! cd e <p>",
     f"<article></article><div class='cookie-notice'>{FIRST}</div>": "",
     "<div>" * 5000 + FIRST + "</span>" * 5000: FIRST,
     "<article>" + BODY * 3000: "\n".join([TEXT] * 3000),
@@ -53,7 +56,9 @@ def test_only_the_article_is_left(html):
 def test_neighbours_keep_a_doubtful_block():
     doubtful, weights = "<p>See the <a href='/m'>map</a></p>", list(PRIOR_WEIGHTS.values())
     assert main_text(f"<main>{doubtful}</main>", weights) == ""
-    assert main_text(f"<main><p>{FIRST}</p>{doubtful}<p>{SECOND}</p></main>", weights) == f"{FIRST}\nSee the map\n{SECOND}"
+    assert main_text(
+        f"<main><p>{FIRST}</p>{doubtful}<p>{SECOND}</p></main>", weights
+    ) == f"{FIRST}\nSee the map\n{SECOND}"
 
 
 def test_fitted_weights_on_odd_rows_and_clashing_columns(spark):

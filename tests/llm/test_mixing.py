@@ -73,13 +73,17 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark, mix, rows):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(None, "a b", "x"), (1, None, "x"), (2, " ", "y"), (3, "c", "x"), (3, "c", "x"), (4, "d e f g", "unweighted")]
+    rows = [
+        (None, "a b", "x"), (1, None, "x"), (2, " ", "y"), (3, "c", "x"), (3, "c", "x"), (4, "d e f g", "unweighted")
+    ]
     documents = spark.createDataFrame([(*row, "clash", 1) for row in rows], f"{DOCUMENTS}, size string, seat int")
     mix = plan_mix(documents, spark.createDataFrame([("x", 1), ("x", None), ("y", 5)], "source string, weight int"))
     assert Counter(map(tuple, mix.documents.collect())) == Counter(
         [(None, 2, 4, 8, 4), (1, 0, 4, 8, 0), (2, 0, 0, 0, 0), (3, 1, 4, 8, 2), (3, 1, 4, 8, 2), (4, 4, 4, 0, 0)]
     )
-    assert sorted((span.seat, span.size) for span in mixed_texts(documents, mix).collect()) == [(n, "clash") for n in range(8)]
+    assert sorted(
+        (span.seat, span.size) for span in mixed_texts(documents, mix).collect()
+    ) == [(n, "clash") for n in range(8)]
 
 
 def test_no_documents(spark):

@@ -47,7 +47,9 @@ def test_main_texts_are_the_articles_of_the_pages(spark, sample_dir):
     expected = {}
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        expected[page["page_id"]] = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+        expected[page["page_id"]] = "\n".join(
+            filter(None, (" ".join(html.unescape(block).split()) for block in blocks))
+        )
     assert {row.page_id: row.text for row in queries.main_texts(spark, sample_dir).collect()} == expected
 
 
@@ -83,7 +85,9 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, documents=[*documents, documents[0]], benchmark=[(1, clean[3])])
     mixed = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
 
-    stages = [spark.read.parquet(current_snapshot(spark, f"{tmp_path}/out/{name}")) for name, _ in corpus_pipeline.STAGES]
+    stages = [
+        spark.read.parquet(current_snapshot(spark, f"{tmp_path}/out/{name}")) for name, _ in corpus_pipeline.STAGES
+    ]
     assert all(stage.columns == list(corpus_pipeline.COLUMNS) for stage in stages[:-1])
     assert [sorted(row.doc_id or 0 for row in stage.collect()) for stage in stages[:-1]] == [
         [0, 1, 1, 2, 4, 5, 6, 7, 8],

@@ -50,7 +50,9 @@ def test_glued_tokens_and_long_runs_while_states_are_dropped(count, expected, fo
 
 def test_odd_rows_and_clashing_columns(spark, expected):
     texts = [None, "", "It's here", "It's here", "word " * 500_000]
-    documents = spark.createDataFrame([(None, text, "x") for text in texts], "doc_id bigint, text string, n_tokens string")
+    documents = spark.createDataFrame(
+        [(None, text, "x") for text in texts], "doc_id bigint, text string, n_tokens string"
+    )
     assert [row.n_tokens for row in count_tokens(documents).collect()] == expected(texts)
     assert count_tokens(documents.limit(0)).collect() == []
 

@@ -10,14 +10,16 @@ from tests.llm.corpora import SYLLABLES, as_documents, by_id, invent_words
 
 
 def test_disguises_are_folded():
-    texts = ["You 1D10T!", "іdіοt", "ｉｄｉｏｔ", "id​iot", "lo$er$$$ b@d", "Café", "", None]
+    texts = ["You 1D10T!", "іdіοt", "ｉｄｉｏｔ", "id\u200biot", "lo$er$$$ b@d", "Café", "", None]
     expected = [" you idiot ", " idiot ", " idiot ", " idiot ", " loser bad ", " café ", " ", " "]
     assert text_folder()(pa.array(texts)) == expected
 
 
 def test_terms_match_whole_words_or_stems_outside_exceptions(spark):
     lexicon = Lexicon({"scum": 1.0, "go away": 0.5, "vil*": 0.25, "vile": 0.5}, ("pond scum",), threshold=0.02)
-    texts = ["scum, scum", "scumble", "Pond  scum is scum", "go\naway", "vile villain", "a " * 100_000 + "5cum", "", None]
+    texts = [
+        "scum, scum", "scumble", "Pond  scum is scum", "go\naway", "vile villain", "a " * 100_000 + "5cum", "", None
+    ]
     scored = score_toxicity(as_documents(spark, texts), lexicon)
     assert list(by_id(scored, "n_hits").values()) == [2, 0, 1, 1, 2, 1, 0, 0]
     densities = [2 / 27, 0, 1 / 29, 0.5 / 27, 0.75 / 27, 1 / 100_026, 0, 0]

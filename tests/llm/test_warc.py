@@ -31,9 +31,13 @@ def test_pages_come_back_once_and_copies_revisit_the_first(spark, tmp_path):
     for record in records:
         stored = ids[record.headers["warc-refers-to"]] if record.record_type == "revisit" else record
         assert stored.record_type == "response" and (stored is record or not record.payload)
-        assert record.headers["warc-payload-digest"] == "sha1:" + base64.b32encode(hashlib.sha1(stored.payload).digest()).decode()
+        assert record.headers["warc-payload-digest"] == "sha1:" + base64.b32encode(
+            hashlib.sha1(stored.payload).digest()
+        ).decode()
         assert record.http_headers["content-length"] == str(len(stored.payload))
-        found[record.headers.get("warc-page-id"), bytes(stored.payload), record.headers.get("warc-refers-to-page-id")] += 1
+        found[
+            record.headers.get("warc-page-id"), bytes(stored.payload), record.headers.get("warc-refers-to-page-id")
+        ] += 1
     originals = {7: "3", 5: "4"} | dict.fromkeys(range(11, 300), "10")
     assert found == Counter((page and str(page), (html or "").encode(), originals.get(page)) for page, _, html in rows)
 
@@ -47,7 +51,9 @@ def test_small_payloads_are_not_revisited(spark):
 def test_an_archive_stored_inside_a_payload_gives_no_records(spark, tmp_path):
     generator = random.Random(1)
     nested = b"".join(member(generator.randbytes(300)) for _ in range(400))
-    payloads = [b"first", nested, b"\x1f\x8b\x08" * 2000, *(generator.randbytes(2000) for _ in range(50)), nested[:9000]]
+    payloads = [
+        b"first", nested, b"\x1f\x8b\x08" * 2000, *(generator.randbytes(2000) for _ in range(50)), nested[:9000]
+    ]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(member(payload, level=0) for payload in payloads))
     records = read_archives(list_archives(spark, str(tmp_path)), split_bytes=7_001).collect()
     assert [record.payload for record in sorted(records, key=lambda record: record.offset)] == payloads
