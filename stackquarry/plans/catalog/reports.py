@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions.cells import parse_timestamp
 from stackquarry.functions.numbers import clip_upper, format_count, format_percent
-from stackquarry.operators import charts, distributions, frequencies, profile, reshaping
+from stackquarry.operators import charts, distributions, frequencies, reshaping
 from stackquarry.operators.catalog import is_tested
 from stackquarry.operators.joins import union_labelled
 from stackquarry.operators.ranking import sort_result

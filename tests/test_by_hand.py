@@ -223,7 +223,8 @@ ON_RESOURCES = {
     "cross_tool_motifs": [("function > role > bucket", [CDK, PULUMI], 6, 6)],
     "anomaly_scores": [
         ("1/cdk.json", 1, 1, 0, 1 / 1.4826, False),
-        *((f"{n}/cdk.json", *((3, 3, 2, 1 / 1.4826) if n in WITH_BUCKET else (2, 2, 1, 0.0)), False) for n in NUMBERS[1:]),
+        *((f"{n}/cdk.json", 3, 3, 2, 1 / 1.4826, False) for n in WITH_BUCKET),
+        *((f"{n}/cdk.json", 2, 2, 1, 0.0, False) for n in NUMBERS[1:] if n not in WITH_BUCKET),
     ],
     "rare_settings": [("1/cdk.json", "f", "public", "true", "function", 1, 20, 0.05)],
     "insecure_configurations": [

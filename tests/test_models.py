@@ -188,11 +188,12 @@ def test_no_held_out_edit_is_a_decoy_in_training(spark, make_tables):
 
 def test_items_whose_hashes_collide_are_told_apart(spark):
     slots, hasher = {}, HashingTF(numFeatures=1 << 13)
-    twins = next((word, other) for word in map(str, range(9999)) if (other := slots.setdefault(hasher.indexOf(word), word)) != word)
+    pairs = ((word, slots.setdefault(hasher.indexOf(word), word)) for word in map(str, range(9999)))
+    twins = next(pair for pair in pairs if pair[0] != pair[1])
     rows = spark.createDataFrame(
         [(n, [twins[n % 2]], n % 2 == 0, False) for n in range(20)], ["id", "items", "even", "held_out"]
     )
-    assert len({(row.id % 2, row.cluster) for row in assign_clusters(rows, "id", 2).collect()} & {(0, 0), (1, 0)}) == 1
+    assert len({(row.id + row.cluster) % 2 for row in assign_clusters(rows, "id", 2).collect()}) == 1
     assert all(abs(row.score - row.even) < 0.1 for row in classify(rows, "even").scored.collect())
     numbered = number_items(spark.range(10_000).selectExpr("array(string(id), '0') AS items"))
     assert sorted(row["index"] for row in numbered.collect()) == list(range(10_000))
@@ -221,7 +222,9 @@ def voted_dir(make_tables):
         {"vote_id": number, "program": program, "intent": intent} for number, (program, intent) in enumerate(votes)
     ]
     return make_tables(
-        program_resources=resources, intent_votes=[*votes, votes[0]], resource_aliases=AWKWARD_TABLES["resource_aliases"]
+        program_resources=resources,
+        intent_votes=[*votes, votes[0]],
+        resource_aliases=AWKWARD_TABLES["resource_aliases"],
     )
 
 
