@@ -28,8 +28,6 @@ SUBSTITUTIONS = dict(zip("0134578@$", "oieastbas"))
 INSULTS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "jerk", "loser", "moron", "scum", "stupid")
 EXCEPTIONS = ("bastard sword", "idiot proof", "jerk chicken", "knee jerk", "pond scum", "soap scum", "trash can")
 
-# Added to the length of every text, so that one hit among a few words is not infinitely dense.
-_PADDING_WORDS = 25
 _STEM_LENGTHS = range(4, 9)
 _MIN_WORDS_PER_STEM = 3
 _MIN_LIFT = 10
@@ -43,11 +41,17 @@ class Lexicon:
     """The ``weights`` of words and phrases, and the weight per word of text at which the score is 0.5.
 
     A term that ends in ``*`` is a stem. Terms that lie inside one of the ``exceptions`` do not count.
+    Every text is taken to be ``padding`` words longer, so that a stray hit does not condemn a short one.
     """
 
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 0.7))
     exceptions: tuple[str, ...] = EXCEPTIONS
     threshold: float = 0.005
+    padding: int = 100
+
+    def density(self, matches: Column) -> Column:
+        """The weight per word, from the ``weight`` and ``n_words`` of a text."""
+        return matches["weight"] / (matches["n_words"] + self.padding)
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -55,7 +59,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFr
 
     A null or empty text scores 0. Columns of these two names are replaced; all others and all rows pass through.
     """
-    density = _density(F.col("score"))
+    density = lexicon.density(F.col("score"))
     score = density**2 / (density**2 + lexicon.threshold**2)
     return documents.withColumn("score", _matches(lexicon)).withColumns(
         {"score": score, "n_hits": F.col("score.n_hits")}
@@ -64,7 +68,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFr
 
 def drop_toxic(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """The unchanged rows that :func:`score_toxicity` scores below 0.5."""
-    return documents.where(F.transform(F.array(_matches(lexicon)), _density)[0] < lexicon.threshold)
+    return documents.where(F.transform(F.array(_matches(lexicon)), lexicon.density)[0] < lexicon.threshold)
 
 
 def fit_lexicon(
@@ -101,7 +105,7 @@ def fit_lexicon(
 
 def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:
     """The threshold at which the scores have the least squared error, from a histogram of a few hundred bins."""
-    bins = F.round(F.log2(_density(F.col("matches"))) * _BINS_PER_DOUBLING).alias("bin")
+    bins = F.round(F.log2(lexicon.density(F.col("matches"))) * _BINS_PER_DOUBLING).alias("bin")
     histogram = examples.withColumn("matches", _matches(lexicon)).groupBy(bins, "toxic").count().dropna().collect()
     if not histogram:
         return lexicon.threshold
@@ -112,10 +116,6 @@ def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:
     return float(lexicon.threshold * 2 ** steps[np.argmin((scores - is_toxic) ** 2 @ counts + steps**2)])
 
 
-def _density(matches: Column) -> Column:
-    return matches["weight"] / (matches["n_words"] + _PADDING_WORDS)
-
-
 def _matches(lexicon: Lexicon) -> Column:
     return per_text("text", partial(_matcher, lexicon), "struct<n_words: bigint, n_hits: bigint, weight: double>")
 

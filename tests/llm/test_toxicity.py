@@ -16,7 +16,9 @@ def test_disguises_are_folded():
 
 
 def test_terms_match_whole_words_or_stems_outside_exceptions(spark):
-    lexicon = Lexicon({"scum": 1.0, "go away": 0.5, "vil*": 0.25, "vile": 0.5}, ("pond scum",), threshold=0.02)
+    lexicon = Lexicon(
+        {"scum": 1.0, "go away": 0.5, "vil*": 0.25, "vile": 0.5}, ("pond scum",), threshold=0.02, padding=25
+    )
     texts = [
         "scum, scum", "scumble", "Pond  scum is scum", "go\naway", "vile villain", "a " * 100_000 + "5cum", "", None
     ]
