@@ -106,15 +106,19 @@ def clip_at_quantile(rows: DataFrame, column: str, q: float) -> DataFrame:
     return rows.withColumn(column, clip_upper(F.col(column).cast("double"), quantile(rows, column, q)))
 
 
-def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
+def histogram(rows: DataFrame, column: str, bins: int, cap_quantile: float | None = None) -> DataFrame:
     """Count the values in equal bins over their range: ``bin``, ``lo``, ``hi`` and ``n``, empty bins included.
 
     Edges are NumPy's: bins are half-open but for the last, a constant column spans its value plus and minus
-    0.5, and a column without values spans 0 to 1.
+    0.5, and a column without values spans 0 to 1. Values above the ``cap_quantile`` are lowered to it.
     """
     value = F.col(column).cast("double")
     values = rows.where(value.isNotNull())
-    low, high = values.agg(F.min(value), F.max(value)).first()
+    if cap_quantile is None:
+        low, high = values.agg(F.min(value), F.max(value)).first()
+    else:
+        high, low = exact_quantiles(values, column, {"cap": cap_quantile}, also=[F.min(value)]).first()
+        value = clip_upper(value, high)
     if low is None:
         low, high = 0.0, 1.0
     elif low == high:

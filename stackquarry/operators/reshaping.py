@@ -81,4 +81,4 @@ def crosstab_density(rows: DataFrame, row: str, column: str) -> DataFrame:
 
 def reindex_by(rows: DataFrame, order: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in ``order``, with and sorted by the ``position`` that it has there."""
-    return in_order(rows.join(order.select(key, "position"), key), "position")
+    return in_order(rows.join(order.select(key, "position").hint("merge"), key), "position")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stackquarry.operators import distributions, profile, reshaping
 from stackquarry.operators.catalog import is_tested
 from stackquarry.operators.frequencies import count_rows, tally
-from stackquarry.operators.joins import union_all
+from stackquarry.operators.joins import union_all, union_labelled
 from stackquarry.plans.catalog import reports
 from stackquarry.runtime.workspace import keep_summary, run_together, store
 from stackquarry.sources.csv_files import RAGGED_ROW, decoded_columns, read_cells
@@ -43,15 +43,17 @@ def explore_catalog(
     files = dict(zip(CATALOG, run_together(spark, *(partial(parse, name) for name in CATALOG)), strict=True))
     texts = {name: rows.drop(RAGGED_ROW) for name, rows in files.items()}
     programs, repositories = (texts[name].withColumns(decoded_columns(CATALOG[name])) for name in PROFILED_TABLES)
+    profiles = {name: profile.column_profile(texts[name]) for name in PROFILED_TABLES}
     summaries = (
-        reports.per_table({name: texts[name] for name in PROFILED_TABLES}, profile.column_profile),
+        union_labelled("table_name", profiles | {"testing_files": profile.table_shape(texts["testing_files"])}),
         tally(programs, "solution", "language", F.when(is_tested(), "some").alias("testing")),
         tally(repositories, "forks"),
         distributions.size_tally(programs, "repository"),
     )
     columns, kinds, forks, sizes = run_together(spark, *(partial(keep_summary, rows) for rows in summaries))
-    shapes = columns.groupBy("table_name", "n_rows").agg(F.count("*").cast("int").alias("n_cols"))
-    shapes = shapes.union(reports.per_table({"testing_files": texts["testing_files"]}, profile.table_shape))
+    n_cols = F.coalesce(F.max("n_cols"), F.count("*").cast("int")).alias("n_cols")
+    shapes = columns.groupBy("table_name", "n_rows").agg(n_cols)
+    columns = columns.where(F.isnull("n_cols")).drop("n_cols")
     builders = {
         "dataset_overview": partial(reports.with_shape_labels, shapes),
         "schema_report": partial(columns.drop, "n_missing", "n_rows"),

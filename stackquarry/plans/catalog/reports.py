@@ -62,8 +62,7 @@ def testing_adoption(programs: DataFrame) -> DataFrame:
 
 def fork_histogram(repositories: DataFrame) -> DataFrame:
     """The histogram of fork counts, with the long tail folded into the last bin."""
-    capped = distributions.clip_at_quantile(repositories, "forks", FORK_CAP_QUANTILE)
-    return distributions.histogram(capped, "forks", FORK_BINS)
+    return distributions.histogram(repositories, "forks", FORK_BINS, FORK_CAP_QUANTILE)
 
 
 def fork_summary(repositories: DataFrame) -> DataFrame:

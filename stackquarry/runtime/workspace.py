@@ -44,11 +44,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def keep_summary(rows: DataFrame) -> DataFrame:
-    """Checkpoint an aggregate as one partition, so that the reports that are derived from it need no shuffle."""
-    return checkpoint(rows).coalesce(1)
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later steps read only the columns they need."""
     folder = fresh_folder(rows.sparkSession, "table")
@@ -56,6 +51,11 @@ def store(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def keep_summary(rows: DataFrame) -> DataFrame:
+    """Store an aggregate and give it as one partition, so that the reports derived from it need no shuffle."""
+    return store(rows).coalesce(1)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's idle cores work for another."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from stackquarry.operators.distributions import exact_quantiles, histogram
+from stackquarry.operators.distributions import clip_at_quantile, exact_quantiles, histogram
 from stackquarry.operators.terms import heavy_hitters
 from stackquarry.plans.corpus.source_code import approx_size_quantiles, approx_top_code_tokens, read_code
 from stackquarry.plans.resources.usage import approx_type_reach
@@ -47,6 +47,13 @@ def test_histogram_has_the_bins_of_numpy(spark, values, bins):
     assert [row[1:] for row in found] == list(zip(edges[:-1], edges[1:], counts, strict=True))
 
 
+def test_a_capped_histogram_is_that_of_the_clipped_values(spark):
+    rows = spark.createDataFrame([(value,) for value in (0, 1, 2, 100, None)], "x long")
+    clipped = clip_at_quantile(rows, "x", 0.5)
+    assert [row.x for row in clipped.collect()] == [0, 1, 1.5, 1.5, None]
+    assert histogram(rows, "x", 3, cap_quantile=0.5).collect() == histogram(clipped, "x", 3).collect()
+
+
 def test_size_quantiles_have_nearly_the_right_rank(spark, sample_dir):
     sizes = defaultdict(list)
     for file in stored_rows(f"{sample_dir}/source_files.parquet"):

@@ -190,3 +190,13 @@ def test_reports_on_files_written_by_pandas_agree_with_pandas(spark, sample_dir,
 def test_the_command_line_passes_options_and_saves_results(spark, csv_dir, tmp_path):
     main(["preview_programs", csv_dir, "--n", "5", "--save", str(tmp_path / "sample")])
     assert [row["position"] for row in stored_rows(tmp_path / "sample")] == [0, 1, 2, 3, 4]
+
+
+def test_grids_are_complete_with_more_spellings_than_a_pivot_takes(spark, make_tables, tmp_path):
+    programs = [{"solution": "a" if number else "b", "language": str(number)} for number in range(10_001)]
+    data_dir = make_tables(programs=programs)
+    matrix = exploration.solution_language_matrix(spark, data_dir, str(tmp_path))
+    for grid in (matrix, exploration.language_stacked_series(spark, data_dir)):
+        assert dict(grid.groupBy("n").count().collect()) == {0: 10_001, 1: 10_001}
+    wide = stored_rows(f"{current_snapshot(spark, str(tmp_path))}/matrix")
+    assert [(row["solution"], len(row["cells"])) for row in wide] == [("a", 10_001), ("b", 10_001)]
