@@ -34,8 +34,8 @@ _LINKS_PER_BATCH = 10_000
 
 class _Member(NamedTuple):
     tile: int
+    side: int
     id: int
-    component: int
     keys: np.ndarray
     probed: np.ndarray
     text: bytes
@@ -62,7 +62,7 @@ def verified_components(
         F.collect_set("key").alias("keys"),
         F.collect_set(F.when(F.col("probes"), F.col("key"))).alias("probed"),
     )
-    size = F.octet_length("text") + 16 * F.size("keys")
+    size = F.octet_length("text") + F.size("keys")
     members = settle(indexed.join(texts.select("id", "text"), "id").withColumn("size", size))
     members = _count_blocks(members, "home", block_bytes)
 
@@ -71,8 +71,8 @@ def verified_components(
         tiles = tiles.repartition("tile").sortWithinPartitions("tile", "id")
         return settle(tiles.mapInArrow(partial(_verify_tiles, shingles_of, min_percent), "left bigint, right bigint"))
 
-    two_tiles = F.explode(F.array_distinct(F.array(_block("home", salt=0), _block("home", salt=1))))
-    links = verify(members.withColumn("tile", two_tiles).withColumn("component", F.col("id")))
+    two_tiles = F.array_distinct(F.array(*(F.xxhash64("home", _block_number(salt)) for salt in (0, 1))))
+    links = verify(members.withColumn("tile", F.explode(two_tiles)).withColumn("side", F.lit(0)))
     components = connected_components(links)
 
     placed = members.drop("text").join(components, "id", "left")
@@ -89,8 +89,8 @@ def _count_blocks(members: DataFrame, group: str, block_bytes: int) -> DataFrame
     return skew_join(members.drop("n_blocks"), crowded, group, "left").fillna({"n_blocks": 1})
 
 
-def _block(group: str, salt: int = 0) -> Column:
-    return F.xxhash64(group, F.pmod(F.xxhash64("id", F.lit(salt)), F.col("n_blocks")))
+def _block_number(salt: int = 0) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(salt)), F.col("n_blocks"))
 
 
 def _open_visits(members: DataFrame, block_bytes: int) -> DataFrame | None:
@@ -117,22 +117,38 @@ def _open_visits(members: DataFrame, block_bytes: int) -> DataFrame | None:
     # A large component gets blocks of its own, so that the few texts outside it are not strewn among them.
     texts = _count_blocks(settle(entries.select("id", "home", "size", "component").distinct()), "component", block_bytes)
     texts = texts.withColumn("group", F.when(F.col("n_blocks") > 1, F.xxhash64("component")).otherwise(F.col("home")))
-    blocks = _count_blocks(texts, "group", block_bytes).select("id", _block("group").alias("block"))
-    return _meetings(settle(entries.drop("home", "size").join(blocks, "id")))
+    blocks = _count_blocks(texts, "group", block_bytes).select("id", "group", _block_number().alias("number"))
+    cells = entries.join(blocks, "id").groupBy("key", "in_main", "probes", "group", "number")
+    return _meetings(settle(cells.agg(F.collect_list("id").alias("ids"), *_component_range("component", "component"))))
 
 
-def _meetings(entries: DataFrame) -> DataFrame:
-    """Send each text to the tile of its own block and every block that holds a candidate of it."""
-    cells = entries.groupBy("key", "block", "in_main", "probes").agg(
-        F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component")
-    )
-    # A cell is listed under the roles that must meet it, so that the join never pairs rows only to discard them.
-    either = F.array(F.lit(False), F.lit(True))
+def _component_range(low: str, high: str) -> tuple[Column, Column]:
+    return F.min(low).alias("low"), F.max(high).alias("high")
+
+
+def _meetings(cells: DataFrame) -> DataFrame:
+    """Send texts to the tile of their block and each block with candidates. A cell is one bucket's share of a block.
+
+    Buckets are matched cell against group, with up to 64 blocks of the group as the bits of one number.
+    """
+    # A cell is offered under the roles that must meet it, so that the join never pairs rows only to discard them.
+    roles, either = ["key", "in_main", "probes"], F.array(F.lit(False), F.lit(True))
     offers = cells.withColumn("in_main", F.explode(F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(either)))
     offers = offers.withColumn("probes", F.explode(F.when(F.col("probes"), either).otherwise(F.array(F.lit(True)))))
-    met = skew_join(entries, offers.withColumnRenamed("block", "other_block"), ["key", "in_main", "probes"])
-    tile = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block")).alias("tile")
-    return met.where(~F.col("component").eqNullSafe(F.col("only_component"))).select("id", "component", tile).distinct()
+    offers = offers.groupBy(*roles, "group", F.shiftright("number", 6))
+    offers = offers.agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))"), *_component_range("low", "high"))
+    met = skew_join(cells, offers.toDF(*roles, "other_group", "word", "bits", "other_low", "other_high"), roles)
+    met = met.where(F.least("low", "other_low") < F.greatest("high", "other_high"))
+    met = met.groupBy("group", "number", "other_group", "word")
+    met = met.agg(F.bit_or("bits").alias("bits"), F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
+
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get("bits", place) == 1)
+    own, other = F.xxhash64("group", "number"), F.xxhash64("other_group", F.col("word") * 64 + F.col("place"))
+    return met.withColumn("place", F.explode(places)).select(
+        F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
+        F.when(own < other, 1).when(own > other, 2).otherwise(0).alias("side"),
+        F.explode("ids").alias("id"),
+    )
 
 
 def _verify_tiles(
@@ -151,30 +167,36 @@ def _verify_tiles(
 def _spanning_links(
     tile: Sequence[_Member], shingles_of: Callable[[bytes], set], min_percent: int
 ) -> Iterator[tuple[int, int]]:
-    """Verify each member against its earlier candidates that it is not connected with. Sets of members are bit masks."""
+    """Verify each member against its earlier candidates that it is not yet connected with.
+
+    A tile of two blocks has the sides 1 and 2, and only pairs across them count. Sets of members are bit masks.
+    """
     shingles = cache(lambda position: shingles_of(tile[position].text))
-    holders, probers, connected = defaultdict(int), defaultdict(int), defaultdict(int)
-    parents = {member.component: member.component for member in tile}
+    holders, probers, sides, connected = defaultdict(int), defaultdict(int), [0, 0, 0], {}
+    parents = list(range(len(tile)))
 
-    def root_of(component: int) -> int:
-        while (parent := parents[component]) != component:
-            parents[component], component = parents[parent], parent
-        return component
+    def root_of(position: int) -> int:
+        while (parent := parents[position]) != position:
+            parents[position], position = parents[parent], parent
+        return position
 
     for position, member in enumerate(tile):
-        own, root, waiting = 1 << position, root_of(member.component), 0
+        own, root, waiting = 1 << position, position, 0
         for key in member.probed.tolist():
             waiting |= holders[key]
             probers[key] |= own
         for key in member.keys.tolist():
             waiting |= probers[key]
             holders[key] |= own
-        connected[root] |= own
+        if member.side:
+            sides[member.side] |= own
+            waiting &= ~sides[member.side]
+        connected[root] = own
         while waiting := waiting & ~connected[root]:
             other = waiting.bit_length() - 1
             waiting ^= 1 << other
             if _are_similar(shingles(position), shingles(other), min_percent):
-                parents[root] = root_of(tile[other].component)
+                parents[root] = root_of(other)
                 connected[parents[root]] |= connected.pop(root)
                 root = parents[root]
                 yield tile[other].id, member.id
