@@ -23,7 +23,17 @@ from stackquarry.llm.batches import offsets_of, places_in_runs, portions
 from stackquarry.llm.collisions import Entries, shared_entries
 from stackquarry.llm.linking import BLOCK_BYTES, verified_components
 from stackquarry.llm.tables import settle
-from stackquarry.llm.texts import Runs, document_key, fingerprint, hash_shingles, hash_words, scramble, split_words
+from stackquarry.llm.texts import (
+    Runs,
+    as_sets,
+    document_key,
+    fingerprint,
+    hash_shingles,
+    hash_words,
+    number_shingles,
+    scramble,
+    split_words,
+)
 from stackquarry.operators.joins import skew_join
 from stackquarry.runtime.sizing import broadcast_if_small, spread
 
@@ -48,20 +58,14 @@ class Partitioning:
         if self.width < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("Shingles need at least one word, and min_percent must be from 1 to 100.")
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The exact shingles of a text."""
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.width, len(words))))))
+    def shingles(self, texts: pa.Array) -> Runs:
+        """The shingles of some texts, as numbers that are equal exactly where the words are."""
+        words, offsets = split_words(texts)
+        return number_shingles(Runs(words.dictionary_encode().indices.to_numpy(), offsets), self.width)
 
     def hashed_sets(self, texts: pa.Array) -> Runs:
         """The distinct shingle hashes of each text."""
-        hashes, offsets = hash_shingles(hash_words(split_words(texts)), self.width)
-        for start, stop in pairwise(offsets.tolist()):
-            hashes[start:stop].sort()
-        is_new = np.ones(len(hashes) + 1, bool)
-        is_new[1:-1] = hashes[1:] != hashes[:-1]
-        is_new[offsets] = True
-        return Runs(hashes[is_new[:-1]], offsets - np.searchsorted(np.flatnonzero(~is_new), offsets))
+        return as_sets(hash_shingles(hash_words(split_words(texts)), self.width))
 
     def visits(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per set and visit: the largest size in the band, and its number of segments or 0 if there is no visit."""
@@ -81,7 +85,7 @@ class Partitioning:
         return n_segments - self._differences(sizes[:, None], partners) - 1
 
     def spare_probes(self, sizes: np.ndarray) -> np.ndarray:
-        """Per set and visit: how many of two probes per segment it may skip and still find all links to no larger sets."""
+        """Per set and visit: how many probes, of two per segment, it can skip and still find all no larger sets."""
         tops, n_segments = self.visits(sizes)
         return 2 * n_segments - self._differences(sizes[:, None], np.minimum(sizes[:, None], tops)) - 1
 
@@ -89,7 +93,7 @@ class Partitioning:
         return (100 - self.min_percent) * (sizes + other_sizes) // (100 + self.min_percent)
 
     def entries(self, texts: pa.RecordBatch, with_deletions: bool) -> Entries:
-        """The key of each segment subset, which is the sum of its hashes, and optionally its one-deletion neighbours."""
+        """Each segment subset, keyed by the sum of its hashes, and optionally its one-deletion neighbours."""
         sets, ids, found = self.hashed_sets(texts["text"]), texts["id"].to_numpy(), []
         for visit, (tops, n_segments) in enumerate(zip(*(table.T for table in self.visits(sets.lengths)))):
             sizes = np.where(n_segments > 0, sets.lengths, 0)
@@ -156,7 +160,9 @@ def _label(documents: DataFrame, partitioning: Partitioning, block_bytes: int) -
 def _measure(partitioning: Partitioning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         sizes = partitioning.hashed_sets(batch["text"]).lengths
-        spare = pa.ListArray.from_arrays(np.arange(0, 2 * len(sizes) + 1, 2), partitioning.spare_segments(sizes).ravel())
+        spare = pa.ListArray.from_arrays(
+            np.arange(0, 2 * len(sizes) + 1, 2), partitioning.spare_segments(sizes).ravel()
+        )
         measured = batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
         measured = measured.append_column("n_segments", pa.array(partitioning.visits(sizes)[1].sum(axis=1)))
         yield measured.append_column("spare", spare)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stackquarry.llm.collisions import Entries, shared_entries
 from stackquarry.llm.linking import BLOCK_BYTES, verified_components
 from stackquarry.llm.tables import settle
-from stackquarry.llm.texts import WORD_PATTERN, code_points, document_key, fingerprint, hash_shingles, scramble
+from stackquarry.llm.texts import WORD_PATTERN, Runs, code_points, document_key, fingerprint, hash_shingles, number_shingles, scramble
 from stackquarry.operators.joins import skew_join
 
 
@@ -29,10 +29,9 @@ class Banding:
         """The chance that two lines with this Jaccard index become candidates."""
         return 1 - (1 - similarity**self.band_rows) ** self.n_bands
 
-    def shingles(self, line: bytes) -> set[str]:
-        """The exact shingles of a line. A line shorter than the width is its only shingle."""
-        text, width = line.decode(errors="replace"), self.width
-        return {text[start : start + width] for start in range(max(len(text) - width + 1, 1))}
+    def shingles(self, lines: pa.Array) -> Runs:
+        """The exact shingles of some lines. A line shorter than the width is its only shingle."""
+        return number_shingles(code_points(lines), self.width)
 
     def band_entries(self, lines: pa.RecordBatch) -> Entries:
         """One key per band for each ``id`` and non-empty ``text``."""

@@ -13,8 +13,8 @@ So every candidate pair is verified or known to be connected, and only links tha
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache, partial
-from itertools import groupby
+from functools import partial
+from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,45 +24,54 @@ from pyspark.sql import functions as F
 
 from stackquarry.llm.batches import gathered, portions
 from stackquarry.llm.tables import settle
+from stackquarry.llm.texts import Runs, as_sets, scramble
 from stackquarry.llm.union_find import connected_components
 from stackquarry.operators.joins import skew_join
 from stackquarry.runtime.sizing import broadcast_if_small
 
 BLOCK_BYTES = 1 << 19
+_LOAD_BYTES = 1 << 16
 _LINKS_PER_BATCH = 10_000
+_SLOT_BITS = 18
 
 
 class _Member(NamedTuple):
     tile: int
     side: int
     id: int
-    keys: np.ndarray
     probed: np.ndarray
+    unprobed: np.ndarray
     text: bytes
 
 
+class _Set(NamedTuple):
+    numbers: np.ndarray
+    slots: np.ndarray
+
+
 def verified_components(
     entries: DataFrame,
     texts: DataFrame,
-    shingles_of: Callable[[bytes], set],
+    shingles_of: Callable[[pa.Array], Runs],
     min_percent: int,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The ``component`` of each ``id`` that has a link: a candidate with a Jaccard index of ``min_percent`` or more.
 
-    ``entries`` is a stored table of ``key``, ``id`` and ``probes``. ``texts`` has one ``text`` per ``id``.
+    ``entries`` is a stored table of ``key``, ``id`` and ``probes``. ``texts`` has one ``text`` per ``id``,
+    and ``shingles_of`` numbers the shingles of an array of them.
     """
     buckets = entries.groupBy("key").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.bool_or("probes").alias("is_probed")
     )
     buckets = buckets.where(F.col("is_probed") & (F.col("first") < F.col("last"))).select("key", "first")
-    indexed = skew_join(entries, buckets, "key").groupBy("id")
+    indexed = skew_join(entries, buckets.hint("shuffle_hash"), "key").groupBy("id")
     indexed = indexed.agg(
         F.min("first").alias("home"),
-        F.collect_set("key").alias("keys"),
         F.collect_set(F.when(F.col("probes"), F.col("key"))).alias("probed"),
+        F.collect_set(F.when(~F.col("probes"), F.col("key"))).alias("unprobed"),
     )
-    size = F.octet_length("text") + F.size("keys")
+    size = F.octet_length("text") + F.size("probed") + F.size("unprobed")
     members = settle(indexed.join(texts.select("id", "text"), "id").withColumn("size", size))
     members = _count_blocks(members, "home", block_bytes)
 
@@ -97,17 +106,17 @@ def _open_visits(members: DataFrame, block_bytes: int) -> DataFrame | None:
     """The tiles that each ``id`` must visit to meet its remaining candidates, or nothing if no bucket is open."""
     # Members of a home that fitted one tile have met. Those of a crowded home count as having met nobody.
     met_in = F.when(F.col("n_blocks") == 1, F.col("home")).otherwise(F.xxhash64("id")).alias("met_in")
-    keys = F.posexplode(F.array_union("probed", "keys")).alias("place", "key")
+    keys = F.posexplode(F.concat("probed", "unprobed")).alias("place", "key")
     entries = members.select("id", "home", "size", "component", met_in, F.size("probed").alias("n_probed"), keys)
     parts = entries.groupBy("key", "component").agg(
         F.count("*").alias("n"), F.min("met_in").alias("low"), F.max("met_in").alias("high")
     )
     buckets = parts.groupBy("key").agg(
-        F.max(F.struct("n", "component")).alias("main"),
+        F.max(F.struct("n", "component"))["component"].alias("main"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
     )
-    entries = skew_join(entries, buckets.where(F.col("is_open")), "key")
-    in_main, probes = F.col("component") == F.col("main.component"), F.col("place") < F.col("n_probed")
+    entries = skew_join(entries, buckets.where(F.col("is_open")).hint("shuffle_hash"), "key")
+    in_main, probes = F.col("component") == F.col("main"), F.col("place") < F.col("n_probed")
     entries = settle(
         entries.select("key", "id", "home", "size", "component", in_main.alias("in_main"), probes.alias("probes"))
     )
@@ -115,7 +124,9 @@ def _open_visits(members: DataFrame, block_bytes: int) -> DataFrame | None:
         return None
 
     # A large component gets blocks of its own, so that the few texts outside it are not strewn among them.
-    texts = _count_blocks(settle(entries.select("id", "home", "size", "component").distinct()), "component", block_bytes)
+    texts = _count_blocks(
+        settle(entries.select("id", "home", "size", "component").distinct()), "component", block_bytes
+    )
     texts = texts.withColumn("group", F.when(F.col("n_blocks") > 1, F.xxhash64("component")).otherwise(F.col("home")))
     blocks = _count_blocks(texts, "group", block_bytes).select("id", "group", _block_number().alias("number"))
     cells = entries.join(blocks, "id").groupBy("key", "in_main", "probes", "group", "number")
@@ -152,26 +163,50 @@ def _meetings(cells: DataFrame) -> DataFrame:
 
 
 def _verify_tiles(
-    shingles_of: Callable[[bytes], set], min_percent: int, batches: Iterator[pa.RecordBatch]
+    shingles_of: Callable[[pa.Array], Runs], min_percent: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def members() -> Iterator[_Member]:
         for batch in portions(batches):
             yield from map(_Member, *(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
 
-    tiles = (list(tile) for _, tile in groupby(members(), lambda member: member.tile))
-    links = (link for tile in tiles for link in _spanning_links(tile, shingles_of, min_percent))
-    for found in gathered(links, lambda _: 1, _LINKS_PER_BATCH):
+    def links() -> Iterator[tuple[int, int]]:
+        tiles, judge = (list(tile) for _, tile in groupby(members(), lambda member: member.tile)), _Judge(min_percent)
+        for load in gathered(tiles, lambda tile: sum(len(member.text) for member in tile), _LOAD_BYTES):
+            numbers, offsets = as_sets(shingles_of(pa.array([member.text for tile in load for member in tile])))
+            slots = (scramble(numbers) >> (64 - _SLOT_BITS)).view(np.int64)
+            sets = (_Set(numbers[start:stop], slots[start:stop]) for start, stop in pairwise(offsets.tolist()))
+            for tile in load:
+                yield from _spanning_links(tile, list(islice(sets, len(tile))), judge)
+
+    for found in gathered(links(), lambda _: 1, _LINKS_PER_BATCH):
         yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*found)], ["left", "right"])
 
 
-def _spanning_links(
-    tile: Sequence[_Member], shingles_of: Callable[[bytes], set], min_percent: int
-) -> Iterator[tuple[int, int]]:
+class _Judge:
+    """Decides exactly whether two sets are similar, and is quickest when the first one stays the same."""
+
+    def __init__(self, min_percent: int) -> None:
+        self._min_percent, self._marks, self._marked = min_percent, np.zeros(1 << _SLOT_BITS, bool), np.empty(0, int)
+
+    def are_similar(self, first: _Set, second: _Set) -> bool:
+        sizes = len(first.numbers), len(second.numbers)
+        needed = -(-self._min_percent * sum(sizes) // (100 + self._min_percent))
+        if min(sizes) < needed:
+            return False
+        if self._marked is not first.slots:
+            self._marks[self._marked] = False
+            self._marks[first.slots], self._marked = True, first.slots
+        # Equal shingles have equal slots, so this count is never below the size of the intersection.
+        if np.count_nonzero(self._marks.take(second.slots)) < needed:
+            return False
+        return len(np.intersect1d(first.numbers, second.numbers, assume_unique=True)) >= needed
+
+
+def _spanning_links(tile: Sequence[_Member], sets: Sequence[_Set], judge: _Judge) -> Iterator[tuple[int, int]]:
     """Verify each member against its earlier candidates that it is not yet connected with.
 
     A tile of two blocks has the sides 1 and 2, and only pairs across them count. Sets of members are bit masks.
     """
-    shingles = cache(lambda position: shingles_of(tile[position].text))
     holders, probers, sides, connected = defaultdict(int), defaultdict(int), [0, 0, 0], {}
     parents = list(range(len(tile)))
 
@@ -184,8 +219,9 @@ def _spanning_links(
         own, root, waiting = 1 << position, position, 0
         for key in member.probed.tolist():
             waiting |= holders[key]
+            holders[key] |= own
             probers[key] |= own
-        for key in member.keys.tolist():
+        for key in member.unprobed.tolist():
             waiting |= probers[key]
             holders[key] |= own
         if member.side:
@@ -195,15 +231,8 @@ def _spanning_links(
         while waiting := waiting & ~connected[root]:
             other = waiting.bit_length() - 1
             waiting ^= 1 << other
-            if _are_similar(shingles(position), shingles(other), min_percent):
+            if judge.are_similar(sets[position], sets[other]):
                 parents[root] = root_of(other)
                 connected[parents[root]] |= connected.pop(root)
                 root = parents[root]
                 yield tile[other].id, member.id
-
-
-def _are_similar(first: set, second: set, min_percent: int) -> bool:
-    if 100 * min(len(first), len(second)) < min_percent * max(len(first), len(second)):
-        return False
-    n_common = len(first & second)
-    return 100 * n_common >= min_percent * (len(first) + len(second) - n_common)

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -66,9 +67,13 @@ def joined_bytes(texts: pa.Array, ending: bytes = b"") -> tuple[bytes, np.ndarra
 
 def code_points(texts: pa.Array, ending: str = "") -> Runs:
     """The characters of each text, followed by ``ending``. Bytes that are not UTF-8 become U+FFFD."""
-    decoded = [text.decode(errors="replace") + ending for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
-    characters = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")
-    return Runs(characters, offsets_of(np.fromiter(map(len, decoded), np.int64, len(decoded))))
+    texts = texts.cast(pa.binary()).fill_null(b"")
+    try:
+        lengths = pc.utf8_length(texts.cast(pa.string())).to_numpy() + len(ending)
+    except pa.ArrowInvalid:
+        return code_points(pa.array([text.decode(errors="replace") for text in texts.to_pylist()]), ending)
+    data, _ = joined_bytes(texts, ending.encode())
+    return Runs(np.frombuffer(data.decode().encode("utf-32-le"), "<u4"), offsets_of(lengths))
 
 
 class CharacterMap:
@@ -110,16 +115,51 @@ def hash_words(words: Runs) -> Runs:
 
 
 def hash_shingles(units: Runs, width: int) -> Runs:
-    """A 64-bit hash of every ``width`` consecutive units. A shorter text is one shingle, and an empty one none."""
-    values, lengths = units.values.astype(np.uint64, copy=False), units.lengths
-    missing = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
+    """A hash, of the units' type, of every ``width`` units in a row. A shorter text that has any is one shingle."""
+    half = 4 * units.values.itemsize
+    padding, first_mix, second_mix = np.array([_GOLDEN, _FIRST_MIX, _SECOND_MIX]).astype(units.values.dtype)
+    columns, inside, offsets = _shingle_columns(units.values, units, width, padding)
+    hashes = columns[0] * first_mix
+    for column in columns[1:]:
+        hashes += column
+        hashes *= first_mix
+    hashes ^= hashes >> half
+    hashes *= second_mix
+    hashes ^= hashes >> half
+    return Runs(hashes[inside], offsets)
+
+
+def number_shingles(units: Runs, width: int) -> Runs:
+    """Like :func:`hash_shingles` for small units, with numbers that are equal exactly where the shingles are."""
+    base = int(units.values.max(initial=0)) + 2
+    columns, inside, offsets = _shingle_columns(units.values.astype(np.int64), units, width, base - 1)
+    numbers, limit = columns[0], base
+    for column in columns[1:]:
+        if limit * base >= 2**63:
+            numbers, limit = np.unique_inverse(numbers).inverse_indices, len(numbers)
+        numbers, limit = numbers * base + column, limit * base
+    return Runs(numbers[inside], offsets)
+
+
+def as_sets(runs: Runs) -> Runs:
+    """The distinct values of each text in ascending order. The given values are sorted in place."""
+    values, offsets = runs
+    for start, stop in pairwise(offsets.tolist()):
+        values[start:stop].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[offsets] = True
+    return Runs(values[is_new[:-1]], offsets - np.searchsorted(np.flatnonzero(~is_new), offsets))
+
+
+def _shingle_columns(
+    values: np.ndarray, units: Runs, width: int, padding: int
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The units at each place of every window, which windows lie inside one text, and the offsets of those."""
+    missing = np.where(units.lengths > 0, np.maximum(width - units.lengths, 0), 0)
     if missing.any():
-        values, lengths = np.insert(values, np.repeat(units.offsets[1:], missing), _GOLDEN), lengths + missing
-    n_starts = max(len(values) - width + 1, 0)
-    rolled = values[:n_starts].copy()
-    for shift in range(1, width):
-        rolled *= _FIRST_MIX
-        rolled += values[shift : shift + n_starts]
+        values = np.insert(values, np.repeat(units.offsets[1:], missing), padding)
+    lengths, n_windows = units.lengths + missing, max(len(values) - width + 1, 0)
     counts = np.maximum(lengths - width + 1, 0)
     inside = np.repeat(np.tile([True, False], len(lengths)), np.column_stack([counts, lengths - counts]).ravel())
-    return Runs(scramble(rolled[inside[:n_starts]]), offsets_of(counts))
+    return [values[shift : shift + n_windows] for shift in range(width)], inside[:n_windows], offsets_of(counts)

@@ -20,7 +20,9 @@ def test_one_line_of_each_component_stays(spark):
     documents = [lines[start : start + 4] for start in range(0, len(lines), 4)]
 
     places = {(doc, at): line for doc, document in enumerate(documents) for at, line in enumerate(document)}
-    shingles = {place: {line[at : at + 5] for at in range(max(len(line) - 4, 1))} - {""} for place, line in places.items()}
+    shingles = {
+        place: {line[at : at + 5] for at in range(max(len(line) - 4, 1))} - {""} for place, line in places.items()
+    }
     firsts = jaccard_components(shingles)
     expected = {
         doc: "\n".join(line for at, line in enumerate(document) if firsts[doc, at] == (doc, at))
@@ -35,9 +37,11 @@ def test_bands_find_pairs_just_above_the_threshold():
     while len(lines) < 4000:
         words = invent_words(generator, 25)
         pair = [" ".join(words), " ".join(edited(generator, words, 3))]
-        first, second = (banding.shingles(line.encode()) for line in pair)
+        first, second = ({line[at : at + 5] for at in range(len(line) - 4)} for line in pair)
         lines += pair if 0.8 <= len(first & second) / len(first | second) < 0.83 else []
-    keys = banding.band_entries(pa.record_batch({"id": np.arange(len(lines)), "text": lines})).keys.reshape(-1, len(lines))
+    keys = banding.band_entries(
+        pa.record_batch({"id": np.arange(len(lines)), "text": lines})
+    ).keys.reshape(-1, len(lines))
     assert (keys[:, ::2] == keys[:, 1::2]).any(axis=0).mean() > 0.995
     assert banding.recall(0.8) > 0.997
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from stackquarry.llm.collisions import Entries, shared_entries
 from stackquarry.llm.linking import verified_components
-from stackquarry.llm.texts import hash_shingles, hash_words, scramble, split_words
+from stackquarry.llm.texts import code_points, hash_shingles, hash_words, number_shingles, scramble, split_words
 from stackquarry.llm.union_find import connected_components
 from tests.llm.corpora import by_id, smallest_reachable
 
@@ -34,10 +34,20 @@ def test_hashes_of_shingles_are_equal_where_the_words_are(texts):
     assert len(set(zip(shingles, hashes, strict=True))) == len(set(shingles)) == len(set(hashes))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("a\0語\U0010ffff", max_size=30), min_size=1, max_size=6), st.integers(1, 9))
+def test_numbers_of_shingles_are_equal_where_the_characters_are(texts, width):
+    shingles = [text[at : at + width] for text in texts if text for at in range(max(len(text) - width + 1, 1))]
+    numbers = number_shingles(code_points(pa.array(texts)), width).values.tolist()
+    assert len(set(zip(shingles, numbers, strict=True))) == len(set(shingles)) == len(set(numbers))
+
+
 def test_shared_entries_keep_all_of_a_hot_key_and_no_purely_passive_key(spark):
     entries = {(0, number, -1 if number else 0) for number in range(500)}
     entries |= {(1, 1, 5), (1, 2, -3), (2, 1, -1), (2, 2, -1), (3, 3, 0)} | {(key, 4, 0) for key in range(10, 200)}
-    rows = spark.createDataFrame([(*entry, "") for entry in [*entries, (3, 3, 0)]], "key long, id long, tag int, text string")
+    rows = spark.createDataFrame(
+        [(*entry, "") for entry in [*entries, (3, 3, 0)]], "key long, id long, tag int, text string"
+    )
 
     def entries_of(batch):
         return Entries(scramble(batch["key"].to_numpy()), batch["id"].to_numpy(), batch["tag"].to_numpy())
@@ -68,7 +78,7 @@ def test_every_candidate_pair_counts_and_no_other(spark):
     found = verified_components(
         spark.createDataFrame(entries, "key bigint, id bigint, probes boolean"),
         spark.createDataFrame(list(enumerate(map("".join, sets))), "id bigint, text string"),
-        set,
+        lambda texts: number_shingles(code_points(texts), 1),
         min_percent=60,
         block_bytes=600,
     )
