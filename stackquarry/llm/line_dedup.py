@@ -1,6 +1,7 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by MinHash (Broder 1997)."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from stackquarry.operators.joins import skew_join
 class Banding:
     """MinHash signatures over shingles of ``width`` characters, cut into ``n_bands`` bands of ``band_rows`` values.
 
-    By default a pair with a Jaccard index of 0.8 shares a band with a chance of 99.8%, and one of 0.85 of 99.99%.
+    By default a pair with a Jaccard index of 0.8 shares a band with a chance of 99.7%, and one of 0.85 of 99.99%.
     """
 
     width: int = 5
@@ -26,26 +27,44 @@ class Banding:
     band_rows: int = 6
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines with this Jaccard index become candidates."""
+        """About the chance that two lines with this Jaccard index become candidates."""
         return 1 - (1 - similarity**self.band_rows) ** self.n_bands
 
     def shingles(self, lines: pa.Array) -> Runs:
         """The exact shingles of some lines. A line shorter than the width is its only shingle."""
         return number_shingles(code_points(lines), self.width)
 
+    def signatures(self, lines: pa.Array) -> np.ndarray:
+        """One row per non-empty line, whose values each equal another line's with the chance of their Jaccard index.
+
+        One permutation is cut into a bin per value. An empty bin takes the minimum of the first filled one in a
+        random order of its own (Shrivastava, ICML 2017).
+        """
+        hashes, n_bins, empty = hash_shingles(code_points(lines), self.width), len(self._lenders), np.uint32(2**32 - 1)
+        cells = np.repeat(np.arange(len(lines)) * n_bins, hashes.lengths)
+        cells += (hashes.values >> 16) * n_bins >> 16
+        minima = np.full(len(lines) * n_bins, empty)
+        np.minimum.at(minima, cells, hashes.values)
+        signatures, waiting, tried = minima.copy(), np.flatnonzero(minima == empty), 0
+        while len(waiting) and tried < n_bins:
+            bins = waiting % n_bins
+            offers = minima.take(self._lenders[:, tried : 3 * tried + 2][bins] + (waiting - bins)[:, None])
+            signatures[waiting] = offers[np.arange(len(offers)), (offers != empty).argmax(axis=1)]
+            waiting, tried = waiting[signatures[waiting] == empty], 3 * tried + 2
+        return signatures.reshape(-1, n_bins)
+
     def band_entries(self, lines: pa.RecordBatch) -> Entries:
         """One key per band for each ``id`` and non-empty ``text``."""
-        shingles = hash_shingles(code_points(lines["text"]), self.width)
-        hashes, permuted = shingles.values.astype(np.uint32), np.empty(len(shingles.values), np.uint32)
-        # Multiplying by an odd number permutes the 32-bit hashes.
-        multipliers = scramble(np.arange(self.n_bands * self.band_rows)).astype(np.uint32) | 1
-        signatures = np.empty((len(multipliers), len(lines)), np.uint32)
-        for multiplier, minima in zip(multipliers, signatures):
-            np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), shingles.offsets[:-1], out=minima)
-        numbered = scramble(signatures + (np.arange(len(multipliers))[:, None] << 32))
-        keys = numbered.reshape(self.n_bands, self.band_rows, -1).sum(axis=1).ravel()
+        signatures = self.signatures(lines["text"]).reshape(-1, self.n_bands, self.band_rows)
+        multipliers = scramble(np.arange(self.n_bands * self.band_rows).reshape(self.n_bands, -1))
+        keys = scramble(np.einsum("lbr,br->bl", signatures, multipliers).ravel())
         return Entries(keys, np.tile(lines["id"].to_numpy(), self.n_bands), np.zeros(len(keys), np.int32))
 
+    @cached_property
+    def _lenders(self) -> np.ndarray:
+        n_bins = self.n_bands * self.band_rows
+        return scramble(np.arange(n_bins**2)).reshape(n_bins, n_bins).argsort(axis=1)
+
 
 def deduplicate_lines(
     documents: DataFrame, min_percent: int = 80, banding: Banding = Banding(), block_bytes: int = BLOCK_BYTES
