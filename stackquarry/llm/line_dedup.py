@@ -8,12 +8,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackquarry.functions.arrays import or_empty
+from stackquarry.functions.text import ASCII_SPACE
 from stackquarry.llm.collisions import Entries, shared_entries
 from stackquarry.llm.linking import BLOCK_BYTES, verified_components
 from stackquarry.llm.tables import settle
-from stackquarry.llm.texts import WORD_PATTERN, Runs, code_points, document_key, fingerprint, hash_shingles, number_shingles, scramble
+from stackquarry.llm.texts import Runs, code_points, document_key, fingerprint, hash_shingles, number_shingles, scramble
 from stackquarry.operators.joins import skew_join
 
+MAX_FILTER_WORDS = 1 << 21
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -82,32 +86,44 @@ def deduplicate_lines(
     """
     lines = documents.select(document_key().alias("document"), "text")
     lines = lines.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    lines = lines.where(_has_words(F.col("text"))).withColumn("line", fingerprint("text"))
-    firsts = settle(lines.groupBy("line").agg(F.min(F.struct("document", "number")).alias("first")))
-
-    entries = settle(shared_entries(lines.select("line.id", "text"), banding.band_entries, firsts.count() * banding.n_bands))
-    wanted = entries.select("id").distinct().hint("shuffle_hash")
-    texts = settle(skew_join(lines.select("line.id", "line", "text"), wanted, "id", "left_semi").dropDuplicates(["id"]))
+    lines = lines.where(_has_words(F.col("text"))).withColumn("line", fingerprint("text")).select("*", "line.*")
+    first = F.min(F.struct("document", "number")).alias("first")
+    firsts = lines.groupBy("id", "check").agg(first).groupBy(F.col("first.document.version"), "first.document")
+    firsts = settle(firsts.agg(F.collect_list("first.number").alias("kept")).drop("version"))
+
+    n_entries = (firsts.agg(F.sum(F.size("kept"))).first()[0] or 0) * banding.n_bands
+    entries = settle(shared_entries(lines.select("id", "text"), banding.band_entries, n_entries))
+    # Should two lines share an id, only the one with the smaller check is compared, and the other stays.
+    texts = _probably_among(lines, entries).groupBy("id").agg(F.min(F.struct("check", "document", "number", "text")))
+    texts = settle(texts.toDF("id", "first").select("id", "first.*"))
     components = verified_components(
         entries.withColumn("probes", F.lit(True)), texts, banding.shingles, min_percent, block_bytes
     )
 
-    linked = settle(components.join(texts.drop("text"), "id").join(firsts, "line"))
-    keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
-    outdone = skew_join(linked, keepers, "component").where(F.col("first") != F.col("keeper"))
-    kept = firsts.join(outdone, "line", "left_anti").groupBy("first.document")
-    return _keep_lines(documents, kept.agg(F.collect_list("first.number").alias("kept")))
+    linked = components.join(texts, "id")
+    linked = skew_join(linked, linked.groupBy("component").agg(first), "component")
+    outdone = linked.where(F.struct("document", "number") != F.col("first")).groupBy("document")
+    kept = firsts.join(outdone.agg(F.collect_list("number").alias("outdone")), "document", "left")
+    return _keep_lines(documents, kept.select("document", F.array_except("kept", or_empty("outdone")).alias("kept")))
 
 
 def _has_words(line: Column) -> Column:
-    return line.rlike(WORD_PATTERN)
+    return F.ltrim(line, F.lit(ASCII_SPACE)) != ""
+
+
+def _probably_among(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The lines whose ``id`` has entries, and some others. The test is a Bloom filter of bounded size, as a table."""
+    word = F.pmod(F.shiftright("id", 24), F.lit(min(entries.count() // 16 + 1, MAX_FILTER_WORDS))).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(id, {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    words = F.broadcast(entries.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+    return lines.withColumn("word", word).join(words, "word").where(F.col("bits").bitwiseAND(bits) == bits)
 
 
 def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those whose numbers ``kept`` lists for the document."""
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     rows = skew_join(rows, kept.hint("shuffle_hash"), "document", "left")
-    rows = rows.withColumns({"lines": F.split("row.text", "\n"), "kept": F.coalesce("kept", F.array())})
+    rows = rows.withColumns({"lines": F.split("row.text", "\n"), "kept": or_empty("kept")})
     blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~_has_words(line), number)))
     remaining = F.transform(F.sort_array(F.concat("kept", "blank")), lambda number: F.col("lines")[number])
     n_lines = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0)).cast("bigint")
