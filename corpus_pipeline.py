@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words give no row.
     """
-    docs = _declared(docs)
+    docs = docs.select(*COLUMNS)
     return _recounted(mixed_texts(docs, plan_mix(docs, cycle_weights(docs))))
 
 

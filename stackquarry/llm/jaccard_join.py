@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stackquarry.llm.batches import offsets_of, places_in_runs, portions
 from stackquarry.llm.collisions import Entries, shared_entries
-from stackquarry.llm.linking import BLOCK_BYTES, verified_components
+from stackquarry.llm.linking import BLOCK_BYTES, count_links, verified_components
 from stackquarry.llm.tables import settle
 from stackquarry.llm.texts import (
     Runs,
@@ -121,16 +121,33 @@ def similar_components(
     ids are judged by their own texts. A null id links like any other, and names no component that has another id.
     Other columns are ignored.
     """
-    labelled = _label(documents, partitioning, block_bytes)
+    labelled, _ = _label(documents, partitioning, block_bytes)
     return labelled.select("document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
+def similar_links(
+    documents: DataFrame, partitioning: Partitioning = Partitioning(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """:func:`similar_components` with ``n_links``, the exact number of other rows that each row is linked with.
+
+    Copies are counted without being compared, but all different texts of a component are compared with each other.
+    """
+    labelled, linked = _label(documents, partitioning, block_bytes)
+    copies = labelled.where(F.col("n_shingles") > 0).groupBy("content").agg(F.count("*").alias("n_copies"))
+    members = settle(linked.join(copies, "content"))
+    counts = count_links(members, partitioning.shingles, partitioning.min_percent, block_bytes)
+    counts = copies.join(counts.join(members.select("id", "content"), "id"), "content", "left")
+    n_links = F.zeroifnull(F.col("n_copies") - 1 + F.zeroifnull("n_links")).alias("n_links")
+    counted = skew_join(labelled, counts, "content", "left")
+    return counted.select("document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), n_links)
+
+
 def drop_near_duplicates(documents: DataFrame, partitioning: Partitioning = Partitioning()) -> DataFrame:
     """Keep one row, with all its columns, of each component of :func:`similar_components`: that of the least id.
 
     Of rows with equal id and text, the one with the least hash of its other columns stays.
     """
-    labelled = _label(documents, partitioning, BLOCK_BYTES)
+    labelled, _ = _label(documents, partitioning, BLOCK_BYTES)
     keepers = settle(labelled.where(F.col("document") == F.col("first")).groupBy("document").count())
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     kept = skew_join(rows, keepers.where(F.col("count") == 1).hint("shuffle_hash"), "document", "left_semi")
@@ -140,8 +157,8 @@ def drop_near_duplicates(documents: DataFrame, partitioning: Partitioning = Part
     return kept.select("row.*")
 
 
-def _label(documents: DataFrame, partitioning: Partitioning, block_bytes: int) -> DataFrame:
-    """Per row: its ``document`` key, ``n_shingles`` and the ``first`` document key of its component."""
+def _label(documents: DataFrame, partitioning: Partitioning, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``document`` key with the ``first`` one of its component, and the different texts that have links."""
     rows = documents.select(document_key().alias("document"), fingerprint("text").alias("content"), "text")
     schema = f"{rows.drop('text').schema.toDDL()}, n_shingles bigint, n_segments bigint, spare array<bigint>"
     sets = settle(rows.mapInArrow(partial(_measure, partitioning), schema))
@@ -150,11 +167,13 @@ def _label(documents: DataFrame, partitioning: Partitioning, block_bytes: int) -
     components = verified_components(probes, texts, partitioning.shingles, partitioning.min_percent, block_bytes)
 
     # Copies of a text without links are a family of their own. A text without shingles has no family.
-    linked = skew_join(sets, components.join(texts, "id").select("content", "component"), "content", "left")
+    linked = components.join(texts, "id")
     family = F.struct("component", F.when(F.col("component").isNull(), F.col("content")).alias("content"))
-    families = settle(linked.select("document", "n_shingles", F.when(F.col("n_shingles") > 0, family).alias("family")))
+    families = skew_join(sets, linked.select("content", "component"), "content", "left")
+    families = families.withColumn("family", F.when(F.col("n_shingles") > 0, family))
+    families = settle(families.select("document", "content", "n_shingles", "family"))
     firsts = families.groupBy("family").agg(F.min("document").alias("first"))
-    return skew_join(families, firsts, "family", "left").withColumn("first", F.coalesce("first", "document"))
+    return skew_join(families, firsts, "family", "left").withColumn("first", F.coalesce("first", "document")), linked
 
 
 def _measure(partitioning: Partitioning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,10 +11,10 @@ Two texts are candidates if they share a key that at least one of them probes. C
 So every candidate pair is verified or known to be connected, and only links that join components become rows.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter, defaultdict, namedtuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import combinations, groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,19 +31,10 @@ from stackquarry.runtime.sizing import broadcast_if_small
 
 BLOCK_BYTES = 1 << 19
 _LOAD_BYTES = 1 << 16
-_LINKS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 _SLOT_BITS = 18
 
 
-class _Member(NamedTuple):
-    tile: int
-    side: int
-    id: int
-    probed: np.ndarray
-    unprobed: np.ndarray
-    text: bytes
-
-
 class _Set(NamedTuple):
     numbers: np.ndarray
     slots: np.ndarray
@@ -76,9 +67,8 @@ def verified_components(
     members = _count_blocks(members, "home", block_bytes)
 
     def verify(tiles: DataFrame) -> DataFrame:
-        tiles = tiles.withColumn("text", F.col("text").cast("binary")).select(*_Member._fields)
-        tiles = tiles.repartition("tile").sortWithinPartitions("tile", "id")
-        return settle(tiles.mapInArrow(partial(_verify_tiles, shingles_of, min_percent), "left bigint, right bigint"))
+        tiles = tiles.select("tile", "side", "id", "text", "probed", "unprobed")
+        return settle(_in_tiles(tiles, _spanning_links, shingles_of, min_percent).toDF("left", "right"))
 
     two_tiles = F.array_distinct(F.array(*(F.xxhash64("home", _block_number(salt)) for salt in (0, 1))))
     links = verify(members.withColumn("tile", F.explode(two_tiles)).withColumn("side", F.lit(0)))
@@ -91,6 +81,26 @@ def verified_components(
     return connected_components(links.union(verify(skew_join(visits, members, "id"))))
 
 
+def count_links(
+    members: DataFrame, shingles_of: Callable[[pa.Array], Runs], min_percent: int, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """As ``n_links``, the total ``n_copies`` of the other texts of its ``component`` that each ``id`` is similar to.
+
+    Every block of a component meets every other, so the work grows with the square of a component's size.
+    """
+    members = _count_blocks(members.withColumn("size", F.octet_length("text")), "component", block_bytes)
+    visits = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    tile = _tile_of(F.xxhash64("component", _block_number()), F.xxhash64("component", "other"))
+    counts = _in_tiles(visits.select(*tile, "id", "text", "n_copies"), _link_counts, shingles_of, min_percent)
+    return counts.groupBy("id").agg(F.sum("value").alias("n_links"))
+
+
+def _tile_of(own: Column, other: Column) -> tuple[Column, Column]:
+    """The ``tile`` of two blocks, and on which ``side`` the first one lies: 1 or 2, or 0 if they are the same."""
+    side = F.when(own < other, 1).when(own > other, 2).otherwise(0)
+    return F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"), side.alias("side")
+
+
 def _count_blocks(members: DataFrame, group: str, block_bytes: int) -> DataFrame:
     """Set ``n_blocks`` to the number of blocks that each member's group fills."""
     loads = members.groupBy(group).agg(F.ceil(F.sum("size") / block_bytes).alias("n_blocks"))
@@ -155,31 +165,38 @@ def _meetings(cells: DataFrame) -> DataFrame:
 
     places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get("bits", place) == 1)
     own, other = F.xxhash64("group", "number"), F.xxhash64("other_group", F.col("word") * 64 + F.col("place"))
-    return met.withColumn("place", F.explode(places)).select(
-        F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.when(own < other, 1).when(own > other, 2).otherwise(0).alias("side"),
-        F.explode("ids").alias("id"),
-    )
+    return met.withColumn("place", F.explode(places)).select(*_tile_of(own, other), F.explode("ids").alias("id"))
+
 
+def _in_tiles(
+    visits: DataFrame,
+    compare: Callable[[Sequence, Sequence[_Set], "_Judge"], Iterable[tuple[int, int]]],
+    shingles_of: Callable[[pa.Array], Runs],
+    min_percent: int,
+) -> DataFrame:
+    """The ``id`` and ``value`` pairs that ``compare`` makes of the members of each ``tile`` and their sets."""
+    member_type = namedtuple("Member", visits.columns)
 
-def _verify_tiles(
-    shingles_of: Callable[[pa.Array], Runs], min_percent: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def members() -> Iterator[_Member]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in portions(batches):
-            yield from map(_Member, *(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+            yield from map(member_type, *(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
 
-    def links() -> Iterator[tuple[int, int]]:
-        tiles, judge = (list(tile) for _, tile in groupby(members(), lambda member: member.tile)), _Judge(min_percent)
+    def results(tiles: Iterator[list]) -> Iterator[tuple[int, int]]:
+        judge = _Judge(min_percent)
         for load in gathered(tiles, lambda tile: sum(len(member.text) for member in tile), _LOAD_BYTES):
             numbers, offsets = as_sets(shingles_of(pa.array([member.text for tile in load for member in tile])))
             slots = (scramble(numbers) >> (64 - _SLOT_BITS)).view(np.int64)
             sets = (_Set(numbers[start:stop], slots[start:stop]) for start, stop in pairwise(offsets.tolist()))
             for tile in load:
-                yield from _spanning_links(tile, list(islice(sets, len(tile))), judge)
+                yield from compare(tile, list(islice(sets, len(tile))), judge)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = (list(tile) for _, tile in groupby(members(batches), lambda member: member.tile))
+        for found in gathered(results(tiles), lambda _: 1, _ROWS_PER_BATCH):
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*found)], ["id", "value"])
 
-    for found in gathered(links(), lambda _: 1, _LINKS_PER_BATCH):
-        yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*found)], ["left", "right"])
+    visits = visits.withColumn("text", F.col("text").cast("binary")).repartition("tile")
+    return visits.sortWithinPartitions("tile", "id").mapInArrow(work, "id bigint, value bigint")
 
 
 class _Judge:
@@ -202,7 +219,7 @@ class _Judge:
         return len(np.intersect1d(first.numbers, second.numbers, assume_unique=True)) >= needed
 
 
-def _spanning_links(tile: Sequence[_Member], sets: Sequence[_Set], judge: _Judge) -> Iterator[tuple[int, int]]:
+def _spanning_links(tile: Sequence, sets: Sequence[_Set], judge: _Judge) -> Iterator[tuple[int, int]]:
     """Verify each member against its earlier candidates that it is not yet connected with.
 
     A tile of two blocks has the sides 1 and 2, and only pairs across them count. Sets of members are bit masks.
@@ -236,3 +253,12 @@ def _spanning_links(tile: Sequence[_Member], sets: Sequence[_Set], judge: _Judge
                 connected[parents[root]] |= connected.pop(root)
                 root = parents[root]
                 yield tile[other].id, member.id
+
+
+def _link_counts(tile: Sequence, sets: Sequence[_Set], judge: _Judge) -> Iterable[tuple[int, int]]:
+    counts = Counter()
+    for (first, first_set), (second, second_set) in combinations(zip(tile, sets), 2):
+        if (not first.side or first.side != second.side) and judge.are_similar(first_set, second_set):
+            counts[first.id] += second.n_copies
+            counts[second.id] += first.n_copies
+    return counts.items()

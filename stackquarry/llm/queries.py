@@ -107,7 +107,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Mix the sources at weights of 1, 2 and 3 in turn, and tell how many words each document gives."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return plan_mix(spread(documents), cycle_weights(documents), seed=seed).documents
+    return plan_mix(documents, cycle_weights(documents), seed=seed).documents
 
 
 QUERIES = (

@@ -7,12 +7,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stackquarry.llm.jaccard_join import Partitioning, cheapest_probes, drop_near_duplicates, similar_components
+from stackquarry.llm.jaccard_join import (
+    Partitioning,
+    cheapest_probes,
+    drop_near_duplicates,
+    similar_components,
+    similar_links,
+)
 from tests.llm.corpora import as_documents, edited, invent_words, jaccard_components
 
 
 @pytest.mark.parametrize(("width", "min_percent"), [(5, 80), (2, 50)])
-def test_components_equal_those_of_all_pairs(spark, width, min_percent):
+def test_components_and_link_counts_equal_those_of_all_pairs(spark, width, min_percent):
     generator, texts = random.Random(width), []
     for length in [*range(1, 60, 3), 100, 150, 230, 340, 20_000]:
         words = invent_words(generator, length)
@@ -26,8 +32,13 @@ def test_components_equal_those_of_all_pairs(spark, width, min_percent):
         doc: {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
         for doc, words in enumerate(texts)
     }
-    expected = {(doc, len(sets[doc]), first) for doc, first in jaccard_components(sets, min_percent).items()}
-    found = similar_components(as_documents(spark, map(" ".join, texts)), Partitioning(width, min_percent), 20_000)
+
+    def n_links(own: set) -> int:
+        return sum(100 * len(own & other) >= min_percent * len(own | other) for other in sets.values()) - 1
+
+    firsts = jaccard_components(sets, min_percent)
+    expected = {(doc, len(own), firsts[doc], n_links(own) if own else 0) for doc, own in sets.items()}
+    found = similar_links(as_documents(spark, map(" ".join, texts)), Partitioning(width, min_percent), 20_000)
     assert set(map(tuple, found.collect())) == expected
 
 
