@@ -23,7 +23,8 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
 
 
 def _copy_of(key: str) -> Column:
-    return F.when(F.col(key).isNotNull(), F.col(key))
+    """The key's value as an expression that the optimizer does not see through, even if the key is never null."""
+    return F.greatest(key, key)
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, on: str, flag: str) -> DataFrame:
