@@ -5,21 +5,21 @@ outweigh the corpus, so they cross the shuffle as packed arrays, one per task po
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stackquarry.llm.batches import gathered, places_in_runs, portions, run_starts
-from stackquarry.llm.texts import scramble
+from stackquarry.llm.texts import joined_bytes, scramble
 
 ENTRIES_PER_SHARD = 1 << 19
 # A few entries of a key prove that it is shared. The others need not meet them, so a hot key fills no shard.
 _WITNESSES = 4
 _PORTION_BYTES = 1 << 17
-_PACKED_TYPES = (np.dtype("<u4"), np.dtype("<i8"), np.dtype("<i4"))
+_PACKED_TYPES = {"keys": np.dtype("<u4"), "ids": np.dtype("<i8"), "tags": np.dtype("<i4")}
 
 
 class Entries(NamedTuple):
@@ -49,11 +49,11 @@ def shared_entries(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entr
         for entries in _in_loads(map(entries_of, portions(batches, _PORTION_BYTES))):
             keys = (entries.keys >> 32) % np.uint64(n_shards) << 32 | entries.keys & 0xFFFFFFFF
             witnesses, surplus = _set_surplus_aside(entries._replace(keys=keys.view(np.int64)))
-            yield _packets(witnesses, is_surplus=False)
-            yield _packets(surplus, is_surplus=True)
+            yield _packets(witnesses)
+            yield _packets(surplus, route=-1 - int(scramble(surplus.ids).sum() >> 1))
 
-    packets = texts.mapInArrow(pack, "shard bigint, salt bigint, entries binary")
-    return packets.groupBy("shard", "salt").applyInArrow(_shared_in_shard, "key bigint, id bigint, tag int")
+    packets = texts.mapInArrow(pack, "route bigint, shard bigint, keys binary, ids binary, tags binary")
+    return packets.groupBy("route").applyInArrow(_shared_on_route, "key bigint, id bigint, tag int")
 
 
 def _in_loads(parts: Iterable[Entries]) -> Iterator[Entries]:
@@ -90,30 +90,29 @@ def _set_surplus_aside(entries: Entries) -> tuple[Entries, Entries]:
     return entries.take(np.delete(order, np.concatenate([repeated[is_copy], surplus]))), entries.take(order[surplus])
 
 
-def _packets(entries: Entries, is_surplus: bool) -> pa.RecordBatch:
-    """One row per shard. Surplus entries get a salt other than 0, which scatters them."""
+def _packets(entries: Entries, route: int | None = None) -> pa.RecordBatch:
+    """One row per shard, which is its route unless another is given. Negative routes are for surplus entries."""
     starts = run_starts(entries.keys >> 32)
-    columns = [column.astype(kind, copy=False) for column, kind in zip(entries, _PACKED_TYPES)]
-    bounds = pairwise([*starts.tolist(), len(entries.keys)])
-    packed = [b"".join(column[start:stop].tobytes() for column in columns) for start, stop in bounds]
-    salts = (scramble(entries.ids[starts]).view(np.int64) | 1) * is_surplus
-    return pa.record_batch({"shard": entries.keys[starts] >> 32, "salt": salts, "entries": pa.array(packed, "binary")})
+    shards, bounds = entries.keys[starts] >> 32, np.append(starts, len(entries.keys)).astype(np.int32)
+    columns = {"route": shards if route is None else np.full_like(shards, route), "shard": shards}
+    for values, (name, kind) in zip(entries, _PACKED_TYPES.items()):
+        buffers = [None, pa.py_buffer(bounds * kind.itemsize), pa.py_buffer(values.astype(kind, copy=False))]
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch(columns)
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Entries]:
-    for batch in batches:
-        for shard, packed in zip(batch["shard"].to_pylist(), batch["entries"].to_pylist()):
-            n = len(packed) // 16
-            keys, ids, tags = (np.frombuffer(packed, kind, n, n * at) for kind, at in zip(_PACKED_TYPES, (0, 4, 12)))
-            yield Entries(keys + np.int64(shard << 32), ids, tags)
+def _unpack(packets: pa.RecordBatch) -> Entries:
+    keys, ids, tags = (np.frombuffer(joined_bytes(packets[name])[0], kind) for name, kind in _PACKED_TYPES.items())
+    counts = pc.binary_length(packets["keys"]).to_numpy() // keys.itemsize
+    return Entries(np.repeat(packets["shard"].to_numpy() << 32, counts) + keys, ids, tags)
 
 
-def _shared_in_shard(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_on_route(route: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_rows(entries: Entries) -> pa.RecordBatch:
         return pa.record_batch(list(entries), ["key", "id", "tag"])
 
-    loads = _in_loads(_unpack(batches))
-    if group[1].as_py():
+    loads = _in_loads(map(_unpack, batches))
+    if route[0].as_py() < 0:
         yield from map(as_rows, loads)
         return
     held = Entries(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32))
