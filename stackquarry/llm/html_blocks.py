@@ -57,8 +57,10 @@ class TextBlock:
 def read_blocks(html: str) -> tuple[list[TextBlock], list[Element]]:
     """The blocks and the elements of a page, both in page order. Missing end tags are implied as browsers do."""
     reader = _BlockReader()
-    # Browsers take marked sections for comments, whereas the standard parser rejects unknown ones.
-    reader.feed(html.replace("<![", "<!-["))
+    # The standard parser rejects unknown marked sections and endless character numbers, which browsers pass over.
+    html = re.sub(r"&#\d{1000,};?", "\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!-["))
+    # A closing comment ends any tag or comment that was cut off, whose end would else be searched again and again.
+    reader.feed(html + "<!-- -->")
     reader.close()
     reader.end_block()
     for element in reversed(reader.elements[1:]):

@@ -30,9 +30,14 @@ PAGES = {
     f"<article></article><div class='cookie-notice'>{FIRST}</div>": "",
     "<div>" * 5000 + FIRST + "</span>" * 5000: FIRST,
     "<article>" + BODY * 3000: "\n".join([TEXT] * 3000),
+    FIRST + "<a " * 50_000: FIRST,
+    FIRST + "<!-- a" * 50_000: FIRST,
     FIRST: FIRST,
     "": "",
 }
+TAGS = "p a li td tr h1 article nav html body script title svg button br hr".split()
+BROKEN_MARKUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+BROKEN_MARKUP += ["<", "<!", "<![", "<!--", "<?", "<a href", "<p class>", "&#", "&#xd800;", "&#" + "9" * 5000, FIRST]
 
 
 @settings(deadline=None, max_examples=300)
@@ -53,6 +58,13 @@ def test_only_the_article_is_left(html):
     assert main_text(html, list(PRIOR_WEIGHTS.values())) == PAGES[html]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(BROKEN_MARKUP) | st.text(max_size=3)).map("".join))
+def test_broken_markup_gives_tidy_blocks(html):
+    blocks = main_text(html, list(PRIOR_WEIGHTS.values())).split("\n")
+    assert all(block == " ".join(block.split()) for block in blocks)
+
+
 def test_neighbours_keep_a_doubtful_block():
     doubtful, weights = "<p>See the <a href='/m'>map</a></p>", list(PRIOR_WEIGHTS.values())
     assert main_text(f"<main>{doubtful}</main>", weights) == ""
