@@ -2,7 +2,7 @@
 
 Run it as ``python corpus_pipeline.py run <data folder> --save <output folder>``. The data folder holds the tables
 ``documents``, ``labels`` and ``benchmark``. Every stage treats nulls, ties and repeated rows as its operator
-states, gives no rows for none, and leaves out columns that ``documents`` does not declare.
+states, gives no rows for none, and passes further columns through.
 """
 
 from functools import partial
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stackquarry.cli import main
 from stackquarry.llm.decontamination import drop_contaminated, with_long_lines
 from stackquarry.llm.jaccard_join import drop_near_duplicates
-from stackquarry.llm.line_dedup import deduplicate_lines
+from stackquarry.llm.line_dedup import drop_repeated_lines
 from stackquarry.llm.mixing import cycle_weights, mixed_texts, plan_mix
 from stackquarry.llm.tables import read_corpus_table
 from stackquarry.llm.toxicity import drop_toxic, fit_lexicon
@@ -21,12 +21,6 @@ from stackquarry.runtime.sizing import spread
 from stackquarry.runtime.workspace import fresh_folder
 from stackquarry.sources.stages import StagedRun
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
-
-def _declared(docs: DataFrame) -> DataFrame:
-    return spread(docs.select(*COLUMNS))
-
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -34,25 +28,23 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from all labels rejects. Null and empty texts stay."""
-    docs = _declared(docs)
+    docs = spread(docs)
     return drop_toxic(docs, fit_lexicon(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of similar lines. A document that loses all its lines goes; one that had none stays."""
-    shortened = deduplicate_lines(_declared(docs))
-    is_emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_lines"))
-    return _recounted(shortened.where(~is_emptied).select(*COLUMNS))
+    return _recounted(drop_repeated_lines(spread(docs)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies. Texts without words are no copies."""
-    return drop_near_duplicates(_declared(docs))
+    return drop_near_duplicates(spread(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, or a long line that is left of one. Null texts stay."""
-    return drop_contaminated(_declared(docs), with_long_lines(read_corpus_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(spread(docs), with_long_lines(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +52,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words give no row.
     """
-    docs = docs.select(*COLUMNS)
     return _recounted(mixed_texts(docs, plan_mix(docs, cycle_weights(docs))))
 
 

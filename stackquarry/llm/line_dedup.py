@@ -84,6 +84,19 @@ def deduplicate_lines(
     after all others. Rows of equal id and text are one document, and each of them gets its result. Different
     texts of one id are ordered by their hashes.
     """
+    shortened = _keep_lines(documents, _first_lines(documents, min_percent, banding, block_bytes))
+    row = F.col("row").withField("n_lines", F.col("n_lines")).withField("n_removed", F.col("n_removed"))
+    return shortened.select(row.alias("row")).select("row.*")
+
+
+def drop_repeated_lines(documents: DataFrame, min_percent: int = 80, banding: Banding = Banding()) -> DataFrame:
+    """:func:`deduplicate_lines` without its two counts, and without the rows that had lines and lost them all."""
+    shortened = _keep_lines(documents, _first_lines(documents, min_percent, banding, BLOCK_BYTES))
+    return shortened.where((F.size("kept") > 0) | (F.col("n_lines") == 0)).select("row.*")
+
+
+def _first_lines(documents: DataFrame, min_percent: int, banding: Banding, block_bytes: int) -> DataFrame:
+    """For each ``document`` that has any, the numbers of the lines that come first in their groups, as ``kept``."""
     lines = documents.select(document_key().alias("document"), "text")
     lines = lines.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.where(_has_words(F.col("text"))).withColumn("line", fingerprint("text")).select("*", "line.*")
@@ -104,7 +117,7 @@ def deduplicate_lines(
     linked = skew_join(linked, linked.groupBy("component").agg(first), "component")
     outdone = linked.where(F.struct("document", "number") != F.col("first")).groupBy("document")
     kept = firsts.join(outdone.agg(F.collect_list("number").alias("outdone")), "document", "left")
-    return _keep_lines(documents, kept.select("document", F.array_except("kept", or_empty("outdone")).alias("kept")))
+    return kept.select("document", F.array_except("kept", or_empty("outdone")).alias("kept"))
 
 
 def _has_words(line: Column) -> Column:
@@ -120,7 +133,7 @@ def _probably_among(lines: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rebuild each text from its blank lines and those whose numbers ``kept`` lists for the document."""
+    """Each input ``row`` with a text of just its blank and its ``kept`` lines, beside the counts of lines."""
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     rows = skew_join(rows, kept.hint("shuffle_hash"), "document", "left")
     rows = rows.withColumns({"lines": F.split("row.text", "\n"), "kept": or_empty("kept")})
@@ -128,5 +141,5 @@ def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
     remaining = F.transform(F.sort_array(F.concat("kept", "blank")), lambda number: F.col("lines")[number])
     n_lines = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0)).cast("bigint")
     row = F.col("row").withField("text", F.array_join(remaining, "\n"))
-    row = row.withField("n_lines", n_lines).withField("n_removed", n_lines - F.size("kept"))
-    return rows.withColumn("blank", blank).select(row.alias("row")).select("row.*")
+    counts = {"n_lines": n_lines, "n_removed": n_lines - F.size("kept")}
+    return rows.withColumn("blank", blank).withColumns({"row": row, **counts})

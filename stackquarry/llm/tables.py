@@ -1,6 +1,8 @@
 """The input tables of a corpus folder, and the intermediate tables of a job."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stackquarry.runtime.workspace import store
 
@@ -15,8 +17,10 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of the Parquet file or folder ``name.parquet``. Further columns are not read."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The Parquet file or folder ``name.parquet``, with the declared types. Embeddings keep their precision."""
+    table, declared = spark.read.parquet(f"{data_dir}/{name}.parquet"), StructType.fromDDL(SCHEMAS[name])
+    scalars = [column for column, kind in table.dtypes if column in declared.names and not kind.startswith("array")]
+    return table.withColumns({column: F.col(column).cast(declared[column].dataType) for column in scalars})
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 
 import corpus_pipeline
 from stackquarry.llm import queries
-from stackquarry.llm.tables import SCHEMAS
+from stackquarry.llm.tables import SCHEMAS, read_corpus_table
 from stackquarry.registry import equivalent_sql
 from stackquarry.sources.snapshots import current_snapshot
 from tests.comparison import assert_same_rows
@@ -88,7 +88,7 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
     stages = [
         spark.read.parquet(current_snapshot(spark, f"{tmp_path}/out/{name}")) for name, _ in corpus_pipeline.STAGES
     ]
-    assert all(stage.columns == list(corpus_pipeline.COLUMNS) for stage in stages[:-1])
+    assert all(stage.dtypes == read_corpus_table(spark, data_dir, "documents").dtypes for stage in stages[:-1])
     assert [sorted(row.doc_id or 0 for row in stage.collect()) for stage in stages[:-1]] == [
         [0, 1, 1, 2, 4, 5, 6, 7, 8],
         [0, 1, 1, 2, 5, 6, 7, 8],
@@ -100,5 +100,10 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")).inputFiles() == mixed.inputFiles()
 
 
+def test_a_column_of_untyped_nulls_is_read_as_declared(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": [1], "text": [None]}), tmp_path / "documents.parquet")
+    assert list(map(tuple, queries.token_counts(spark, str(tmp_path)).collect())) == [(1, 0, 0, False)]
+
+
 def test_the_pipeline_on_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
