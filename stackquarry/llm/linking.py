@@ -13,7 +13,6 @@ So every candidate pair is verified or known to be connected, and only links tha
 
 from collections import Counter, defaultdict, namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 from itertools import combinations, groupby, islice, pairwise
 from typing import NamedTuple
 
@@ -117,33 +116,28 @@ def _open_visits(members: DataFrame, block_bytes: int) -> DataFrame | None:
     # Members of a home that fitted one tile have met. Those of a crowded home count as having met nobody.
     met_in = F.when(F.col("n_blocks") == 1, F.col("home")).otherwise(F.xxhash64("id")).alias("met_in")
     keys = F.posexplode(F.concat("probed", "unprobed")).alias("place", "key")
-    entries = members.select("id", "home", "size", "component", met_in, F.size("probed").alias("n_probed"), keys)
-    parts = entries.groupBy("key", "component").agg(
-        F.count("*").alias("n"), F.min("met_in").alias("low"), F.max("met_in").alias("high")
-    )
+    parts = members.select("component", met_in, keys).groupBy("key", "component")
+    parts = parts.agg(F.count("*").alias("n"), *_value_range("met_in", "met_in"))
     buckets = parts.groupBy("key").agg(
         F.max(F.struct("n", "component"))["component"].alias("main"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
     )
-    entries = skew_join(entries, buckets.where(F.col("is_open")).hint("shuffle_hash"), "key")
-    in_main, probes = F.col("component") == F.col("main"), F.col("place") < F.col("n_probed")
-    entries = settle(
-        entries.select("key", "id", "home", "size", "component", in_main.alias("in_main"), probes.alias("probes"))
-    )
-    if entries.isEmpty():
+    buckets = settle(buckets.where(F.col("is_open")))
+    if buckets.isEmpty():
         return None
 
     # A large component gets blocks of its own, so that the few texts outside it are not strewn among them.
-    texts = _count_blocks(
-        settle(entries.select("id", "home", "size", "component").distinct()), "component", block_bytes
-    )
-    texts = texts.withColumn("group", F.when(F.col("n_blocks") > 1, F.xxhash64("component")).otherwise(F.col("home")))
-    blocks = _count_blocks(texts, "group", block_bytes).select("id", "group", _block_number().alias("number"))
-    cells = entries.join(blocks, "id").groupBy("key", "in_main", "probes", "group", "number")
-    return _meetings(settle(cells.agg(F.collect_list("id").alias("ids"), *_component_range("component", "component"))))
+    group = F.when(F.col("n_blocks") > 1, F.xxhash64("component")).otherwise(F.col("home"))
+    members = _count_blocks(members, "component", block_bytes).withColumn("group", group)
+    members = _count_blocks(members, "group", block_bytes).withColumn("number", _block_number())
+    entries = members.select("id", "component", "group", "number", F.size("probed").alias("n_probed"), keys)
+    entries = skew_join(entries, buckets.hint("shuffle_hash"), "key")
+    roles = {"in_main": F.col("component") == F.col("main"), "probes": F.col("place") < F.col("n_probed")}
+    cells = entries.withColumns(roles).groupBy("key", *roles, "group", "number")
+    return _meetings(settle(cells.agg(F.collect_list("id").alias("ids"), *_value_range("component", "component"))))
 
 
-def _component_range(low: str, high: str) -> tuple[Column, Column]:
+def _value_range(low: str, high: str) -> tuple[Column, Column]:
     return F.min(low).alias("low"), F.max(high).alias("high")
 
 
@@ -157,7 +151,7 @@ def _meetings(cells: DataFrame) -> DataFrame:
     offers = cells.withColumn("in_main", F.explode(F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(either)))
     offers = offers.withColumn("probes", F.explode(F.when(F.col("probes"), either).otherwise(F.array(F.lit(True)))))
     offers = offers.groupBy(*roles, "group", F.shiftright("number", 6))
-    offers = offers.agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))"), *_component_range("low", "high"))
+    offers = offers.agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))"), *_value_range("low", "high"))
     met = skew_join(cells, offers.toDF(*roles, "other_group", "word", "bits", "other_low", "other_high"), roles)
     met = met.where(F.least("low", "other_low") < F.greatest("high", "other_high"))
     met = met.groupBy("group", "number", "other_group", "word")
