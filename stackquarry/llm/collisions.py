@@ -39,7 +39,7 @@ class Entries(NamedTuple):
 def shared_entries(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries], n_entries: int) -> DataFrame:
     """``key``, ``id`` and ``tag`` of every entry whose key also occurs with another id.
 
-    ``entries_of`` indexes a batch of rows that have a ``text``, and gives about ``n_entries`` for all of them.
+    ``entries_of`` indexes a batch of rows with ``id`` and ``text``, and gives about ``n_entries`` for all of them.
     No shared entry is missed. Some come twice, and since keys are shortened to their shard and 32 bits, about
     one in 8,000 of the others comes too.
     """
@@ -52,6 +52,9 @@ def shared_entries(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entr
             yield _packets(witnesses)
             yield _packets(surplus, route=-1 - int(scramble(surplus.ids).sum() >> 1))
 
+    # A task that is run again must route each entry as before, but rows arrive from a shuffle in any order.
+    if "Exchange" in texts._jdf.queryExecution().executedPlan().toString():
+        texts = texts.sortWithinPartitions("id")
     packets = texts.mapInArrow(pack, "route bigint, shard bigint, keys binary, ids binary, tags binary")
     return packets.groupBy("route").applyInArrow(_shared_on_route, "key bigint, id bigint, tag int")
 
