@@ -163,6 +163,8 @@ AWKWARD_TABLES = {
         source_file("7/orphan.test.js", "@aws-cdk test("),
         source_file("7/archive.tar.gz", "not compressed"),
         source_file(f"{BIG_ID}/cdk.json", "[1]"),
+        *(source_file(f"30/{number}/cdk.json", "{}") for number in range(6)),
+        *(source_file(f"30/{number}/a.ts", "S3.Bucket(\r\n" + "iam.NewRole(" * number) for number in range(6)),
         source_file("loose", "no folder", repository=8),
     ],
     "archived_files": [
@@ -193,6 +195,8 @@ AWKWARD_TABLES = {
         resource("2/cdk.json", "a", "CDK:AWS:ROLE", ["c"]) | {"settings": None},
         resource("2/cdk.json", "b", "cdk:aws:role") | {"settings": [None, {"prop": None, "val": "x"}]},
         resource("8/only/untyped", "a"),
+        *(resource(f"30/{number}/cdk.json", "key", "cdk:aws:key") for number in range(10)),
+        *(resource(f"30/{number}/cdk.json", "role", "cdk:aws:role") for number in range(9)),
         *(row for number in range(60) for row in _random_program(number)),
     ],
     "resource_changes": _CHANGES + _CHANGES[::9],
@@ -253,6 +257,13 @@ AWKWARD_TABLES = {
             "shared_type": "vault",
             "call_name": "a.b",
         },
+        {
+            "resource_type": "cdk:aws:key",
+            "solution": "AWS CDK",
+            "provider": "aws",
+            "shared_type": "key",
+            "call_name": "kms.key",
+        },
         *(
             {
                 "resource_type": f"{tool}:{provider}:{kind}",
