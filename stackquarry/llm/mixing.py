@@ -102,22 +102,23 @@ def mixed_texts(documents: DataFrame, mix: Mix) -> DataFrame:
     places = ("shard", "seat", "offset", "epoch")
     span = F.struct(*places, "first_word", "n_words")
     wanted = mix.spans.groupBy("row", "document", "origin", "size").agg(F.collect_list(span).alias("spans"))
-    rows = documents.select(*_keys(), F.struct("*").alias("whole")).dropDuplicates(["document", "origin"])
-    rows = rows.join(wanted, ["document", "origin"])
+    # The other columns are copied to every span, so the text is kept apart from them.
+    rows = documents.select(*_keys(), "text", F.struct("*").withField("text", F.lit("")).alias("others"))
+    rows = rows.dropDuplicates(["document", "origin"]).join(wanted, ["document", "origin"])
 
     def cut(words: Column) -> Column:
         def text_of(span: Column) -> Column:
             part = F.slice(words, (span["first_word"] + 1).cast("int"), span["n_words"].cast("int"))
-            return F.coalesce(F.array_join(part, ""), F.col("whole.text"))
+            return F.coalesce(F.array_join(part, ""), F.col("text"))
 
         return F.transform("spans", lambda span: span.withField("text", text_of(span)))
 
     is_split = F.exists("spans", lambda span: span["n_words"] < F.col("size"))
     words = F.when(is_split, F.regexp_extract_all("whole.text", F.lit(r"\s*+\S++\s*+"), 0))
-    row = F.col("whole")
+    row = F.col("others")
     for name in ("text", *places):
         row = row.withField(name, F.col(f"span.{name}"))
-    return rows.select("whole", F.explode(bind(words, cut)).alias("span")).select(row.alias("row")).select("row.*")
+    return rows.select("others", F.explode(bind(words, cut)).alias("span")).select(row.alias("row")).select("row.*")
 
 
 def _keys() -> list[Column]:
