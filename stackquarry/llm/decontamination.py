@@ -73,9 +73,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
     """The items, and their long lines as further items, for documents that have lost some lines of a leak."""
     lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
-    return benchmark.select("item_id", "text").union(
-        lines.where(F.regexp_count("text", F.lit(WORD_PATTERN)) >= min_words)
-    )
+    is_long = F.regexp_count("text", F.lit(WORD_PATTERN)) >= min_words
+    return benchmark.select("item_id", "text").union(lines.where(is_long))
 
 
 class HammingIndex:
@@ -171,9 +170,8 @@ def leak_finder(benchmark: Sequence[tuple[int | None, bytes]], matching: Matchin
         suspects = np.flatnonzero(might_be_known.take((hashes >> (64 - _FILTER_BITS)).view(np.int64)))
         found, entries = find_all(known, hashes[suspects])
         owners = np.searchsorted(offsets, suspects[found], side="right") - 1
-        for text, length, place in zip(
-            owners.tolist(), known_lengths[entries].tolist(), suspects[found] - offsets[owners]
-        ):
+        positions = suspects[found] - offsets[owners]
+        for text, length, place in zip(owners.tolist(), known_lengths[entries].tolist(), positions.tolist()):
             hits[text, length].append(place)
         for (text, length), places in hits.items():
             leaks[text] += verified(texts, text, length, places)

@@ -101,6 +101,7 @@ def _first_lines(documents: DataFrame, min_percent: int, banding: Banding, block
     lines = lines.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.where(_has_words(F.col("text"))).withColumn("line", fingerprint("text")).select("*", "line.*")
     first = F.min(F.struct("document", "number")).alias("first")
+    # The version is part of the document key, but a plain number in front gives the sort a prefix to use.
     firsts = lines.groupBy("id", "check").agg(first).groupBy(F.col("first.document.version"), "first.document")
     firsts = settle(firsts.agg(F.collect_list("first.number").alias("kept")).drop("version"))
 

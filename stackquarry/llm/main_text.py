@@ -87,9 +87,8 @@ def _decoded(htmls: pa.Array) -> Iterator[str]:
 
 def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
-        features, shifts = map(
-            np.concatenate, zip(*(_describe(*read_blocks(html)) for html in _decoded(batch["text"])))
-        )
+        pages = (_describe(*read_blocks(html)) for html in _decoded(batch["text"]))
+        features, shifts = map(np.concatenate, zip(*pages))
         rows = pa.array(features[shifts != 0].tolist(), pa.list_(pa.float64()))
         yield pa.record_batch({"features": rows, "is_content": shifts[shifts != 0] > 0})
 

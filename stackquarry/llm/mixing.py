@@ -73,10 +73,8 @@ def plan_mix(
     n_seats, total_weight = (total or 0 for total in sources.agg(F.round(F.sum(quota)), F.sum("weight")).first())
 
     rows = skew_join(rows, sources, "origin")
-    lottery = F.xxhash64(F.lit(seed), "document")
-    placed = total_before(
-        rows, "size", "start", ["origin"], _bucket(lottery, F.col("n_rows")), [lottery, "document", "row"]
-    )
+    order = [F.xxhash64(F.lit(seed), "document"), "document", "row"]
+    placed = total_before(rows, "size", "start", ["origin"], _bucket(order[0], F.col("n_rows")), order)
     spans = settle(_cut_into_blocks(placed, max_epochs, block_words))
     blocks = skew_join(spans.where(F.col("offset") == 0).select("origin", "block", "epoch"), sources, "origin")
     seats = settle(_apportion(blocks, int(n_seats), total_weight, quota + n_sources))
@@ -114,7 +112,7 @@ def mixed_texts(documents: DataFrame, mix: Mix) -> DataFrame:
         return F.transform("spans", lambda span: span.withField("text", text_of(span)))
 
     is_split = F.exists("spans", lambda span: span["n_words"] < F.col("size"))
-    words = F.when(is_split, F.regexp_extract_all("whole.text", F.lit(r"\s*+\S++\s*+"), 0))
+    words = F.when(is_split, F.regexp_extract_all("text", F.lit(r"\s*+\S++\s*+"), 0))
     row = F.col("others")
     for name in ("text", *places):
         row = row.withField(name, F.col(f"span.{name}"))

@@ -63,14 +63,10 @@ def nearest_neighbors(
     merge = F.arrow_udf(lambda groups: _merge_lists(k, groups), _NEIGHBORS)
     while n_blocks > 1:
         n_blocks = math.ceil(n_blocks / _LISTS_PER_MERGE)
-        lists = lists.groupBy(
-            "query_id", (F.col("block") % n_blocks).alias("block")
-        ).agg(F.collect_list("best").alias("all"))
-        lists = lists.select("query_id", "block", merge("all").alias("best"))
-    found = lists.select("query_id", F.posexplode("best"))
-    return found.select(
-        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (0 - F.col("col.loss")).alias("score")
-    )
+        groups = lists.groupBy("query_id", (F.col("block") % n_blocks).alias("block"))
+        lists = groups.agg(F.collect_list("best").alias("best")).withColumn("best", merge("best"))
+    rank, score = (F.col("pos") + 1).alias("rank"), (0 - F.col("col.loss")).alias("score")
+    return lists.select("query_id", F.posexplode("best")).select("query_id", rank, "col.vec_id", score)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -122,9 +118,7 @@ def _search_tiles(width: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iter
         for number, query_rows, rows in zip(batch["block"].to_pylist(), batch["queries"], batch["candidates"]):
             queries, (ids, vectors) = quantise(*_unpack(query_rows.values, width)), _unpack(rows.values, width)
             # Equal vectors tie, so beyond a query's own only the k smallest ids among them can be its neighbours.
-            _, groups, counts = np.unique(
-                vectors.view(f"V{8 * width}").ravel(), return_inverse=True, return_counts=True
-            )
+            _, _, groups, counts = np.unique_all(vectors.view(f"V{8 * width}").ravel())
             useful = np.sort(np.argsort(groups, kind="stable")[places_in_runs(counts) <= k])
             candidates, step = quantise(ids[useful], vectors[useful]), max(1, _SCORES_AT_ONCE // len(useful))
             for start in range(0, len(queries.ids), step):
@@ -154,6 +148,5 @@ def _merge_lists(k: int, groups: pa.Array) -> pa.Array:
     def pairs(neighbors: pa.ListScalar) -> Iterator[tuple[float, int]]:
         return zip(*(column.to_numpy().tolist() for column in neighbors.values.flatten()))
 
-    return pa.array(
-        (list(islice(heapq.merge(*map(pairs, lists.values)), k)) for lists in groups), groups.type.value_type
-    )
+    merged = (list(islice(heapq.merge(*map(pairs, lists.values)), k)) for lists in groups)
+    return pa.array(merged, groups.type.value_type)

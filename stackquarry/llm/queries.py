@@ -46,12 +46,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive all pages, storing equal ones once, and list each page's record as read back from the archives."""
     records = read_archives(write_archives(read_corpus_table(spark, data_dir, "pages"), output_dir))
     headers, is_response = F.col("headers"), F.col("record_type") == "response"
-    payload_bytes = F.when(is_response, F.length("payload")).otherwise(
-        F.col("http_headers")["content-length"].cast("bigint")
-    )
+    stated_bytes = F.col("http_headers")["content-length"].cast("bigint")
     return records.select(
         headers["warc-page-id"].cast("bigint").alias("page_id"),
-        payload_bytes.alias("payload_bytes"),
+        F.when(is_response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
         F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
         "record_type",
         headers["warc-refers-to-page-id"].cast("bigint").alias("refers_to"),
@@ -66,9 +64,8 @@ def jaccard_components(spark: SparkSession, data_dir: str, width: int = 5, min_p
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents for toxicity, with a lexicon learned from the labels of four fifths of them."""
     documents, held_out = _documents(spark, data_dir), _is_in_fold(0, 5)
-    scores = score_toxicity(
-        documents, fit_lexicon(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    )
+    lexicon = fit_lexicon(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scores = score_toxicity(documents, lexicon)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_hits")
 

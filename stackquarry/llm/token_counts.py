@@ -32,9 +32,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> Dat
     tables = compile_tokenizer(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     # The tables are as large as the vocabulary. A worker keeps them, with the transitions it adds, between tasks.
     shared = documents.sparkSession.sparkContext.broadcast(tables)
-    return documents.withColumn(
-        "n_tokens", per_text("text", lambda: token_counter(shared.value), "bigint", _COUNTED_BYTES)
-    )
+    n_tokens = per_text("text", lambda: token_counter(shared.value), "bigint", _COUNTED_BYTES)
+    return documents.withColumn("n_tokens", n_tokens)
 
 
 def compile_tokenizer(file: str | Path) -> dict:

@@ -60,10 +60,8 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFr
     A null or empty text scores 0. Columns of these two names are replaced; all others and all rows pass through.
     """
     density = lexicon.density(F.col("score"))
-    score = density**2 / (density**2 + lexicon.threshold**2)
-    return documents.withColumn("score", _matches(lexicon)).withColumns(
-        {"score": score, "n_hits": F.col("score.n_hits")}
-    )
+    results = {"score": density**2 / (density**2 + lexicon.threshold**2), "n_hits": F.col("score.n_hits")}
+    return documents.withColumn("score", _matches(lexicon)).withColumns(results)
 
 
 def drop_toxic(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:

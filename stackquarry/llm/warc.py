@@ -69,9 +69,8 @@ def write_archives(
     pages = pages.select("page_id", "url", payload.alias("text"), F.unhex(F.sha2(payload, 256)).alias("content"))
     originals = pages.where((F.length("text") >= min_revisit_bytes) & F.col("page_id").isNotNull()).groupBy("content")
     originals = originals.agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    records = skew_join(
-        pages, settle(originals.where(F.col("n") > 1).drop("n")).hint("shuffle_hash"), "content", "left"
-    )
+    repeated = settle(originals.where(F.col("n") > 1).drop("n"))
+    records = skew_join(pages, repeated.hint("shuffle_hash"), "content", "left")
     records = records.withColumn("original", F.when(F.col("page_id") != F.col("original.page_id"), F.col("original")))
     with publish(spark, output_dir) as folder:
         write = partial(_write_partition, qualified(spark, f"{folder}/archives"), date, archive_bytes)
