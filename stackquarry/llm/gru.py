@@ -2,7 +2,7 @@
 
 Symbols are numbered from the most frequent one, and each class holds ``CLASS_SIZE`` consecutive numbers. A symbol's
 probability is that of its class times its own within the class. Documents are arrays of symbols that end with the
-end symbol. Many run side by side in *lanes*; arrays have one row per feature and one column per lane.
+end symbol. Many run side by side in *lanes*; a state has one row per unit and one column per lane.
 """
 
 import math
@@ -17,6 +17,8 @@ CLASS_SIZE = 64
 _MAX_LANES = 256
 _MIN_UPDATES = 64
 _SCORED_AT_ONCE = 4096
+# States lie within -1 and 1, so output weights whose sizes add up to no more than this cannot overflow a softmax.
+_MAX_LOGIT = 64
 
 
 class Network:
@@ -49,7 +51,7 @@ class Network:
             matrix[:] = random.normal(0, width**-0.5, matrix.shape)
         # The units start with memories from one word to dozens.
         network.gate_bias[width : 2 * width, 0] = np.linspace(-1, 3, width)
-        shares = np.pad(counts / counts.sum(), (0, -len(counts) % CLASS_SIZE), constant_values=1e-20)
+        shares = np.pad(counts / counts.sum(), (0, -len(counts) % CLASS_SIZE), constant_values=1e-12)
         shares = shares.reshape(-1, CLASS_SIZE)
         network.to_class[:, -1] = np.log(shares.sum(axis=1))
         network.to_member[:, :, -1] = np.log(shares / shares.sum(axis=1, keepdims=True))
@@ -71,9 +73,10 @@ class Network:
             lanes = places_in_runs(counts)
             positions = starts[lanes] + np.repeat(np.arange(first, last), counts)
             inputs = self.from_input @ self.embedding.take(previous[positions], axis=0).T + self.gate_bias
-            states = np.ones((self.width + 1, len(lanes)), state.dtype)
+            states = np.ones((len(lanes), self.width + 1), state.dtype)
             for start, stop in pairwise(offsets_of(counts).tolist()):
-                state = states[:-1, start:stop] = self._advance(inputs[:, start:stop], state[:, : stop - start])[0]
+                state = self._advance(inputs[:, start:stop], state[:, : stop - start])[0]
+                states[start:stop, :-1] = state.T
             scores, _ = self._predict(states, documents.values[positions])
             totals[: counts[0]] += np.bincount(lanes, scores)
         return totals[np.argsort(order)]
@@ -87,32 +90,33 @@ class Network:
         """
         gradient, width, (n_steps, n_lanes) = self.with_weights(np.zeros_like(self.weights)), self.width, targets.shape
         embedded, carries = self.embedding.take(previous, axis=0), (previous != end).astype(state.dtype)
-        states, trace = np.ones((width + 1, n_steps, n_lanes), state.dtype), []
+        states, trace = np.ones((n_steps, n_lanes, width + 1), state.dtype), []
         for step in range(n_steps):
             before = state * carries[step]
             state, *inner = self._advance(self.from_input @ embedded[step].T + self.gate_bias, before)
-            states[:-1, step] = state
+            states[step, :, :-1] = state.T
             trace.append((before, *inner))
-        _, d_states = self._predict(states.reshape(width + 1, -1), targets.ravel(), gradient)
+        _, d_states = self._predict(states.reshape(-1, width + 1), targets.ravel(), gradient)
 
         d_states = d_states.reshape(states.shape)
         d_state, d_gates = np.zeros_like(state), np.empty((3 * width, n_lanes), state.dtype)
-        d_embedded = np.empty((width, n_steps, n_lanes))
+        d_embedded, d_bias = np.empty_like(embedded), np.zeros_like(d_gates)
         for step, (before, reset, keep, recalled, proposal) in reversed(list(enumerate(trace))):
-            d_state += d_states[:-1, step]
+            d_state += d_states[step, :, :-1].T
             d_fresh = d_state * (1 - keep)
             d_gates[2 * width :] = d_proposal = d_fresh * (1 - proposal * proposal)
             d_gates[width : 2 * width] = d_fresh * keep * (before - proposal)
             d_gates[:width] = d_proposal * recalled * reset * (1 - reset)
             gradient.from_input += d_gates @ embedded[step]
-            gradient.gate_bias += d_gates.sum(axis=1, keepdims=True)
-            d_embedded[:, step] = self.from_input.T @ d_gates
+            d_bias += d_gates
+            np.dot(d_gates.T, self.from_input, out=d_embedded[step])
             d_gates[2 * width :] *= reset
             gradient.from_state += d_gates @ before.T
             d_state = (d_state * keep + self.from_state.T @ d_gates) * carries[step]
-        symbols = previous.ravel().astype(np.intp)
-        for feature, values in enumerate(d_embedded):
-            gradient.embedding[:, feature] = np.bincount(symbols, values.ravel(), len(self.embedding))
+        gradient.gate_bias[:, 0] = d_bias.sum(axis=1)
+        np.add.at(
+            gradient.embedding.ravel(), (previous[..., None] * width + np.arange(width)).ravel(), d_embedded.ravel()
+        )
         return gradient.weights, state
 
     def _advance(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -127,43 +131,51 @@ class Network:
         self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log probability of each target. With ``gradient``, fill its output layers and give that of the states."""
-        classes, members = np.divmod(targets, CLASS_SIZE)
+        classes = targets // CLASS_SIZE
         order = np.argsort(classes.astype(np.int16), kind="stable")
         groups = [slice(*bounds) for bounds in pairwise(offsets_of(np.bincount(classes)).tolist())]
-        grouped = states.take(order, axis=1)
-        class_errors, member_errors = self.to_class @ states, np.empty((CLASS_SIZE, len(targets)), states.dtype)
-        for weights, group in zip(self.to_member, groups):
-            np.matmul(weights, grouped[:, group], out=member_errors[:, group])
-        scores = _softmax_errors(class_errors, classes)
-        scores[order] += _softmax_errors(member_errors, members[order])
+        grouped = states.take(order, axis=0)
+        class_errors = states @ (self.to_class.T / math.log(2))
+        member_errors = np.empty((len(targets), CLASS_SIZE), states.dtype)
+        scores, class_totals = _softmax_errors(class_errors, classes)
+        for weights, group in zip(self.to_member * (1 / math.log(2)), groups):
+            np.dot(grouped[group], weights.T, out=member_errors[group])
+        member_scores, member_totals = _softmax_errors(member_errors, (targets - classes * CLASS_SIZE)[order])
+        scores[order] += member_scores
         if gradient is None:
             return scores, None
 
-        gradient.to_class[:] = class_errors @ states.T
+        grouped /= member_totals
         for weights, d_weights, group in zip(self.to_member, gradient.to_member, groups):
-            np.matmul(member_errors[:, group], grouped[:, group].T, out=d_weights)
-            np.matmul(weights.T, member_errors[:, group], out=grouped[:, group])
+            np.dot(member_errors[group].T, grouped[group], out=d_weights)
+            np.dot(member_errors[group], weights, out=grouped[group])
+        gradient.to_class[:] = class_errors.T @ (states / class_totals)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return scores, self.to_class.T @ class_errors + grouped.take(places, axis=1)
+        return scores, class_errors @ self.to_class / class_totals + (grouped / member_totals).take(places, axis=0)
 
 
-def _softmax_errors(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The log probability of each column's target. The logits are overwritten with the gradient of its loss."""
-    cells = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
-    logits -= logits.max(axis=0)
+def _softmax_errors(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From logits to base 2: the natural log probability of each row's target, and the row's total.
+
+    The logits are overwritten with the gradient of the loss times that total.
+    """
+    cells = np.arange(0, logits.size, logits.shape[1]) + targets
     chosen = logits.take(cells)
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    logits.ravel()[cells] -= 1
-    return chosen - np.log(totals)
+    totals = np.exp2(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
+    logits.ravel()[cells] -= totals
+    return chosen * math.log(2) - np.log(totals), totals[:, None]
 
 
 class Trainer:
     """Trains a copy of a network by truncated backpropagation through ``window`` steps, with Adam."""
 
     def __init__(self, network: Network, end: int, window: int, rate: float) -> None:
-        self.network, self._end, self._window, self._rate = network.with_weights(network.weights.copy()), end, window, rate
+        self.network = network.with_weights(network.weights.copy())
+        self._end, self._window, self._rate = end, window, rate
+        limits = network.with_weights(np.full_like(network.weights, np.inf))
+        limits.to_class[:, :-1] = limits.to_member[:, :, :-1] = _MAX_LOGIT / network.width
+        self._lower, self._upper = -limits.weights, limits.weights
         self._mean, self._square, self._n_updates = np.zeros_like(network.weights), np.zeros_like(network.weights), 0
 
     def learn(self, symbols: np.ndarray) -> None:
@@ -175,13 +187,22 @@ class Trainer:
         for start in range(0, len(targets), self._window):
             steps = slice(start, start + self._window)
             gradient, state = self.network.window_gradient(previous[steps], targets[steps], state, self._end)
-            self._update(gradient / max(self._window * n_lanes, float(np.linalg.norm(gradient))))
+            gradient *= 1 / max(self._window * n_lanes, float(np.linalg.norm(gradient)))
+            self._update(gradient)
 
     def _update(self, gradient: np.ndarray) -> None:
         self._n_updates += 1
         # The offset keeps the moments of unused weights out of the subnormal range, where arithmetic is slow.
         gradient += 1e-15
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._rate * math.sqrt(1 - 0.99**self._n_updates) / (1 - 0.9**self._n_updates)
-        self.network.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-5)
+        # Both moments are decayed sums, which the rate turns into means. The gradient's memory serves for the step.
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
+        np.sqrt(self._square, out=gradient)
+        gradient += 1e-4
+        np.divide(self._mean, gradient, out=gradient)
+        gradient *= self._rate * math.sqrt(1 - 0.99**self._n_updates) / (1 - 0.9**self._n_updates)
+        self.network.weights -= gradient
+        np.minimum(self.network.weights, self._upper, out=self.network.weights)
+        np.maximum(self.network.weights, self._lower, out=self.network.weights)
