@@ -26,6 +26,8 @@ def portions(batches: Iterable[pa.RecordBatch], n_bytes: int = PORTION_BYTES) ->
     for batch in batches:
         for rows in text_slices(batch["text"], n_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and NumPy cannot reuse what Arrow's allocator holds on to.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(

@@ -7,8 +7,9 @@ exact corpus count plus one, and all unknown words together have one. The counts
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.llm.batches import gathered, offsets_of, portions
+from stackquarry.llm.batches import gathered, offsets_of, portions, run_starts
 from stackquarry.llm.gru import Network, Trainer
 from stackquarry.llm.tables import settle
 from stackquarry.llm.texts import Runs, joined_bytes, split_words
 from stackquarry.operators.joins import skew_join
 
 N_SPELLING_GROUPS = 251
-_COUNTED_BYTES = 4 << 20
+_COUNTED_BYTES = 2 << 20
 _SCORED_BYTES = 8 << 20
 _WORDS_PER_FLUSH = 600_000
 _SYMBOLS_PER_LESSON = 1 << 20
-_MODELS_PER_TASK = 64
+_WEIGHTS_PER_SLICE = 512
 
 
 @dataclass(frozen=True)
@@ -48,19 +49,19 @@ class Vocabulary:
     def end(self) -> int:
         return int(self.symbols[0])
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's position among the commonest ones or -1, and its position among listed words and groups."""
-        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        unlisted = np.flatnonzero((ranks < 0) | (ranks >= self.n_listed))
-        spellings, starts = joined_bytes(words.take(unlisted), b"\0")
-        first_bytes = np.frombuffer(spellings, np.uint8)[starts[:-1, None] + [0, 1]]
-        slots = ranks.copy()
-        slots[unlisted] = self.n_listed + first_bytes @ [256, 1] % N_SPELLING_GROUPS
-        return ranks, slots
+    def slots_of(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Each word's position among the listed words and the groups, and the words that are not listed."""
+        slots = pc.index_in(words, self.words[: self.n_listed]).fill_null(-1).to_numpy().copy()
+        unlisted = words.filter(slots < 0)
+        spellings, starts = joined_bytes(unlisted, b"\0")
+        letters = np.frombuffer(spellings, np.uint8)
+        first_bytes = 256 * letters[starts[:-1]].astype(np.int32) + letters[starts[:-1] + 1]
+        slots[slots < 0] = self.n_listed + first_bytes % N_SPELLING_GROUPS
+        return slots, unlisted
 
     def to_symbols(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The network's symbols for the words of some documents, with the end symbol after each document."""
-        return np.insert(self.symbols[slots], offsets[1:], self.end)
+        return np.insert(self.symbols.take(slots), offsets[1:], self.end)
 
 
 @dataclass(frozen=True)
@@ -97,13 +98,12 @@ def train_language_model(
     vocabulary, frequencies = _choose_vocabulary(counts, groups, n_listed, max(n_cached, n_listed))
 
     network = Network.from_frequencies(frequencies, width, seed)
-    n_tasks = texts.rdd.getNumPartitions()
     for turn, rate in enumerate(rates):
         share = texts.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(len(rates))) == turn)
         train = partial(_train_copy, Trainer(network, vocabulary.end, window, rate), _listed_only(vocabulary))
-        total = _add_up(share.mapInArrow(train, "vector binary"), n_tasks)
-        if total is not None:
-            network = network.with_weights((total[:-1] / total[-1]).astype(np.float32))
+        copies = share.mapInArrow(train, "start bigint, n_tokens bigint, weights binary")
+        if slices := sorted(copies.groupBy("start").applyInArrow(_average, "start bigint, weights binary").collect()):
+            network = network.with_weights(np.concatenate([np.frombuffer(part, np.float32) for _, part in slices]))
     n_tokens, n_types = (int(groups[name].to_numpy().sum()) for name in ("n", "n_types"))
     return LanguageModel(network, vocabulary, counts, n_tokens, n_types)
 
@@ -138,7 +138,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _spelling_group() -> Column:
-    """The group of a ``word`` by its first two bytes, as :meth:`Vocabulary.look_up` finds it."""
+    """The group of a ``word`` by its first two bytes, as :meth:`Vocabulary.slots_of` finds it."""
     first_bytes = F.conv(F.rpad(F.hex(F.substring("word", 1, 2)), 4, "0"), 16, 10).cast("int")
     return (first_bytes % N_SPELLING_GROUPS).alias("group")
 
@@ -175,65 +175,73 @@ def _choose_vocabulary(
 def _listed_only(vocabulary: Vocabulary) -> Vocabulary:
     """The part of a vocabulary that training needs."""
     n = vocabulary.n_listed
-    return Vocabulary(vocabulary.words.take(np.arange(n)), vocabulary.counts[:n], n, vocabulary.symbols, vocabulary.group_totals)
+    return replace(vocabulary, words=vocabulary.words.take(np.arange(n)), counts=vocabulary.counts[:n])
 
 
-def _train_copy(trainer: Trainer, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for a partition with documents: its trained weights and a 1, both times its number of tokens."""
+def _train_copy(
+    trainer: Trainer, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The weights after training on a partition, in slices, so that no task has to average whole copies."""
 
     def encode(batch: pa.RecordBatch) -> np.ndarray:
         words = split_words(batch["text"])
-        return vocabulary.to_symbols(vocabulary.look_up(words.values)[1], words.offsets)
+        return vocabulary.to_symbols(vocabulary.slots_of(words.values)[0], words.offsets)
 
     n_tokens = 0
     for lesson in map(np.concatenate, gathered(map(encode, portions(batches)), len, _SYMBOLS_PER_LESSON)):
         trainer.learn(lesson)
         n_tokens += len(lesson)
     if n_tokens:
-        yield pa.record_batch({"vector": [(np.append(trainer.network.weights.astype(float), 1) * n_tokens).tobytes()]})
-
-
-def _add_up(vectors: DataFrame, n_vectors: int) -> np.ndarray | None:
-    """The sum of at most ``n_vectors`` rows, through a tree of tasks that leaves one row to collect."""
+        starts = np.arange(0, len(trainer.network.weights), _WEIGHTS_PER_SLICE)
+        slices = [part.tobytes() for part in np.split(trainer.network.weights, starts[1:])]
+        yield pa.record_batch({"start": starts, "n_tokens": np.full(len(starts), n_tokens), "weights": slices})
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(vector.as_buffer()) for batch in batches for vector in batch["vector"])
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"vector": [total.tobytes()]})
 
-    while n_vectors > 1:
-        n_vectors = -(-n_vectors // _MODELS_PER_TASK)
-        vectors = vectors.repartition(n_vectors).mapInArrow(add, vectors.schema)
-    rows = vectors.collect()
-    return sum(np.frombuffer(row.vector) for row in rows) if rows else None
+def _average(key: tuple[pa.Scalar, ...], copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = n_tokens = 0
+    for batch in copies:
+        weights = np.frombuffer(joined_bytes(batch["weights"])[0], np.float32).reshape(len(batch), -1)
+        total, n_tokens = total + batch["n_tokens"].to_numpy() @ weights, n_tokens + batch["n_tokens"].to_numpy().sum()
+    yield pa.record_batch({"start": [key[0].as_py()], "weights": [(total / n_tokens).astype(np.float32).tobytes()]})
 
 
 def _score_batches(
     network: Network, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Score all that the cached counts allow, and list the ``rare`` words whose counts are still to be added."""
-    for batch in portions(batches, _SCORED_BYTES):
-        parts = [_count_terms(vocabulary, part) for part in portions([batch], _SCORED_BYTES // 4)]
-        rows = pa.concat_batches([rows for rows, _ in parts])
-        symbols = Runs(np.concatenate([symbols for _, symbols in parts]), offsets_of(rows["n_tokens"].to_numpy()))
-        scores = rows["score"].to_numpy() + network.log_likelihoods(symbols, vocabulary.end) / math.log(10)
-        yield rows.set_column(rows.schema.get_field_index("score"), "score", pa.array(scores))
+    for batch in portions(batches, 8 * _SCORED_BYTES):
+        # A portion takes as many steps as its longest document, so documents of like length go together.
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        order = np.argsort(sizes)
+        for rows in np.split(order, run_starts(offsets_of(sizes[order])[:-1] // _SCORED_BYTES))[1:]:
+            columns, symbols = _count_terms(vocabulary, batch.take(rows))
+            columns["score"] += network.log_likelihoods(symbols, vocabulary.end) / math.log(10)
+            yield pa.record_batch(columns)
 
 
-def _count_terms(vocabulary: Vocabulary, batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+def _count_terms(vocabulary: Vocabulary, batch: pa.RecordBatch) -> tuple[dict, Runs]:
     """The part of each document's result that comes from counts, and the symbols for the network."""
-    words = split_words(batch["text"])
-    (ranks, slots), owners, n_ends = vocabulary.look_up(words.values), words.owners, vocabulary.counts[0]
-    rare, grouped = np.flatnonzero(ranks < 0), np.flatnonzero(slots >= vocabulary.n_listed)
-    log_counts = np.log10(np.append(vocabulary.counts, 0) + 1)[ranks]
-    in_group = log_counts[grouped] - np.log10(vocabulary.group_totals)[slots[grouped] - vocabulary.n_listed]
-    rare_offsets = np.searchsorted(rare, words.offsets)
-    rows = {
+    parts = (split_words(part["text"]) for part in portions([batch]))
+    slots, unlisted, lengths = zip(*((*vocabulary.slots_of(words.values), words.lengths) for words in parts))
+    slots, unlisted, lengths = np.concatenate(slots), pa.concat_arrays(unlisted), np.concatenate(lengths)
+    offsets, grouped = offsets_of(lengths), np.flatnonzero(slots >= vocabulary.n_listed)
+    ranks = pc.index_in(unlisted, vocabulary.words).fill_null(-1).to_numpy()
+    unlisted_offsets = np.searchsorted(grouped, offsets)
+    rare_offsets = np.searchsorted(grouped[ranks < 0], offsets)
+
+    def sums(table: np.ndarray, entries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return np.array([table.take(entries[start:stop]).sum() for start, stop in pairwise(bounds.tolist())])
+
+    log_counts = np.log10(np.append(vocabulary.counts, 0) + 1)
+    of_listed = sums(np.pad(log_counts[: vocabulary.n_listed], (0, N_SPELLING_GROUPS)), slots, offsets) + log_counts[0]
+    of_unlisted = sums(log_counts, ranks, unlisted_offsets)
+    of_groups = sums(np.log10(vocabulary.group_totals), slots[grouped] - vocabulary.n_listed, unlisted_offsets)
+    columns = {
         "doc_id": batch["doc_id"],
-        "n_tokens": words.lengths + 1,
-        "n_known": words.lengths - np.diff(rare_offsets) + (n_ends > 0),
-        "log_counts": np.bincount(owners, log_counts, len(batch)) + math.log10(n_ends + 1),
-        "score": np.bincount(owners[grouped], in_group, len(batch)).astype(float),
-        "rare": pa.ListArray.from_arrays(rare_offsets, words.values.take(rare)),
+        "n_tokens": lengths + 1,
+        "n_known": lengths - np.diff(rare_offsets) + (vocabulary.counts[0] > 0),
+        "log_counts": of_listed + of_unlisted,
+        "score": of_unlisted - of_groups,
+        "rare": pa.ListArray.from_arrays(rare_offsets, unlisted.filter(ranks < 0)),
     }
-    return pa.record_batch(rows), vocabulary.to_symbols(slots, words.offsets)
+    return columns, Runs(vocabulary.to_symbols(slots, offsets), offsets_of(lengths + 1))
