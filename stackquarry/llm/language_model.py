@@ -94,7 +94,8 @@ def train_language_model(
     texts = documents.select("text")
     counted = texts.mapInArrow(_count_words, "word binary, n bigint")
     counts = settle(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    groups = counts.groupBy(_spelling_group()).agg(F.sum("n").alias("n"), F.count("*").alias("n_types")).toArrow()
+    groups = counts.groupBy(_spelling_group(), F.floor(8 * F.log2("n")))
+    groups = groups.agg(F.sum("n").alias("n"), F.count("*").alias("n_types"), F.min("n").alias("least")).toArrow()
     vocabulary, frequencies = _choose_vocabulary(counts, groups, n_listed, max(n_cached, n_listed))
 
     network = Network.from_frequencies(frequencies, width, seed)
@@ -156,11 +157,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _choose_vocabulary(
     counts: DataFrame, groups: pa.Table, n_listed: int, n_cached: int
 ) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary, and the smoothed count of each of its symbols."""
-    by_frequency = counts.orderBy(F.length("word") > 0, F.desc("n"), "word")
+    """The vocabulary and the smoothed count of each symbol. ``groups`` sums up the words by spelling and frequency."""
+    # Without a floor, every partition would send its own commonest words to the task that picks among them.
+    levels = groups.sort_by([("least", "descending")])
+    floor = int(levels["least"].to_numpy()[levels["n_types"].to_numpy().cumsum() >= n_cached].max(initial=0))
+    is_word = F.length("word") > 0
+    by_frequency = counts.where((F.col("n") >= floor) | ~is_word).orderBy(is_word, F.desc("n"), "word")
     cached = by_frequency.limit(n_cached).select("word", "n", _spelling_group()).toArrow()
     totals = np.ones(N_SPELLING_GROUPS, np.int64)
-    totals[groups["group"].to_numpy()] += groups["n"].to_numpy() + groups["n_types"].to_numpy()
+    np.add.at(totals, groups["group"].to_numpy(), groups["n"].to_numpy() + groups["n_types"].to_numpy())
     listed = cached[:n_listed]
     np.subtract.at(totals, listed["group"].to_numpy(), listed["n"].to_numpy() + 1)
     if not len(cached):
