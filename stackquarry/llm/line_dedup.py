@@ -12,12 +12,10 @@ from stackquarry.functions.arrays import or_empty
 from stackquarry.functions.text import ASCII_SPACE
 from stackquarry.llm.collisions import Entries, shared_entries
 from stackquarry.llm.linking import BLOCK_BYTES, verified_components
-from stackquarry.llm.tables import settle
+from stackquarry.llm.tables import probably_among, settle
 from stackquarry.llm.texts import Runs, code_points, document_key, fingerprint, hash_shingles, number_shingles, scramble
 from stackquarry.operators.joins import skew_join
 
-MAX_FILTER_WORDS = 1 << 21
-
 
 @dataclass(frozen=True)
 class Banding:
@@ -107,8 +105,10 @@ def _first_lines(documents: DataFrame, min_percent: int, banding: Banding, block
 
     n_entries = (firsts.agg(F.sum(F.size("kept"))).first()[0] or 0) * banding.n_bands
     entries = settle(shared_entries(lines.select("id", "text"), banding.band_entries, n_entries))
+    # A line that has shared entries at all usually has several.
+    texts = probably_among(lines, entries, "id", entries.count() // 8)
     # Should two lines share an id, only the one with the smaller check is compared, and the other stays.
-    texts = _probably_among(lines, entries).groupBy("id").agg(F.min(F.struct("check", "document", "number", "text")))
+    texts = texts.groupBy("id").agg(F.min(F.struct("check", "document", "number", "text")))
     texts = settle(texts.toDF("id", "first").select("id", "first.*"))
     components = verified_components(
         entries.withColumn("probes", F.lit(True)), texts, banding.shingles, min_percent, block_bytes
@@ -125,14 +125,6 @@ def _has_words(line: Column) -> Column:
     return F.ltrim(line, F.lit(ASCII_SPACE)) != ""
 
 
-def _probably_among(lines: DataFrame, entries: DataFrame) -> DataFrame:
-    """The lines whose ``id`` has entries, and some others. The test is a Bloom filter of bounded size, as a table."""
-    word = F.pmod(F.shiftright("id", 24), F.lit(min(entries.count() // 16 + 1, MAX_FILTER_WORDS))).alias("word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(id, {shift}) & 63))" for shift in (0, 6, 12, 18)))
-    words = F.broadcast(entries.groupBy(word).agg(F.bit_or(bits).alias("bits")))
-    return lines.withColumn("word", word).join(words, "word").where(F.col("bits").bitwiseAND(bits) == bits)
-
-
 def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """Each input ``row`` with a text of just its blank and its ``kept`` lines, beside the counts of lines."""
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))

@@ -13,6 +13,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
+MAX_FILTER_WORDS = 1 << 21
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -37,3 +38,17 @@ def settle(rows: DataFrame) -> DataFrame:
         return store(rows)
     finally:
         settings.unset(_RELEASE_SHUFFLES)
+
+
+def probably_among(rows: DataFrame, others: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """The rows whose ``key`` is among the about ``n_keys`` of ``others``, and a few more, without shuffling them.
+
+    The test is a Bloom filter, kept as a table of 64-bit words. It stops growing at a size that can be broadcast,
+    and from there on lets more rows through to the exact join that has to follow.
+    """
+    hashed, n_words = f"xxhash64(bigint({key}))", min(n_keys // 2 + 1, MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(shiftright({hashed}, 24), {n_words})").alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    words = F.broadcast(others.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    passed = rows.select("*", word).join(words, "_word").where(F.col("_bits").bitwiseAND(bits) == bits)
+    return passed.drop("_word", "_bits")

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackquarry.llm.batches import per_text, portions
-from stackquarry.llm.tables import settle
+from stackquarry.llm.tables import probably_among, settle
 from stackquarry.llm.texts import CharacterMap, code_points, hash_words, scramble, split_words
 from stackquarry.operators.joins import skew_join
-from stackquarry.runtime.sizing import broadcast_if_small
 
 # Lower-case Cyrillic and Greek letters, and the Latin ones that they pass for.
 HOMOGLYPHS = dict(zip("авекмнорстухѕіјһԁԛԝ", "abekmhopctyxsijhdqw")) | dict(zip("αβεηικνορτυχ", "abenikvoptux"))
@@ -79,9 +78,9 @@ def fit_lexicon(
     neighbours, so that many copies of one text do not make its vocabulary toxic. Null labels and ids are ignored,
     and of conflicting labels the toxic one holds. Unless both labels occur, the result is ``start``.
     """
-    labels = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic")).dropna()
-    examples = skew_join(documents.select("doc_id", "text"), broadcast_if_small(labels, 2_000_000), "doc_id")
-    examples = settle(examples.select("text", "toxic"))
+    labels = settle(labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic")).dropna())
+    examples = probably_among(documents.select("doc_id", "text"), labels, "doc_id", labels.count())
+    examples = settle(skew_join(examples, labels.hint("shuffle_hash"), "doc_id").select("text", "toxic"))
     uses = examples.mapInArrow(_word_uses, "word string, context bigint, n_clean bigint")
     words = uses.groupBy("word").agg(F.count_distinct("context").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
     words = settle(words)
