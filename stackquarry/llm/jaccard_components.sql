@@ -3,8 +3,11 @@ WITH RECURSIVE words AS (
     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
   FROM documents),
 shingles AS (
-  SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
-  FROM words WHERE len(w) > 0),
+  SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                                    lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+  FROM (SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS place, len(w) AS n_words FROM words)
+  WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+  QUALIFY place <= greatest(n_words - 5, 0)),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS (
