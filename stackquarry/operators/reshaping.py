@@ -73,9 +73,10 @@ def crosstab(rows: DataFrame, row: str, column: str) -> DataFrame:
 
 def crosstab_density(rows: DataFrame, row: str, column: str) -> DataFrame:
     """One row: the ``nonzero`` cells of the cross table, all its ``cells``, and their ratio ``pct``."""
-    sizes = group_sizes(rows, row, column).agg(
-        F.count("*").alias("nonzero"), (F.count_distinct(row) * F.count_distinct(column)).alias("cells")
-    )
+    # Each cell counts towards both margins. Two distinct counts would shuffle even a summary in one partition.
+    margins = F.array(F.struct(row, F.lit(None).alias(column)), F.struct(F.lit(None).alias(row), column))
+    filled = group_sizes(rows, row, column).select(F.inline(margins)).groupBy(row, column).agg(F.count(row).alias("n"))
+    sizes = filled.agg(F.zeroifnull(F.sum("n")).alias("nonzero"), (F.count(row) * F.count(column)).alias("cells"))
     return sizes.withColumn("pct", percent("nonzero", "cells"))
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from stackquarry.operators.joins import skew_join
 from stackquarry.operators.ranking import top_per_group
+from stackquarry.operators.reshaping import crosstab_density
 from stackquarry.plans.catalog import exploration
 from stackquarry.plans.corpus.analysis import assign_files_to_programs
 from stackquarry.plans.corpus.source_code import approx_size_quantiles
 from stackquarry.runtime.sizing import broadcast_if_small
+from stackquarry.runtime.workspace import keep_summary
 
 
 @pytest.fixture
@@ -51,6 +53,13 @@ def test_top_rows_are_limited_before_the_shuffle(spark, plan_of):
     assert "row_number(), 3, Partial" in plan_of(top)
 
 
+def test_the_density_of_a_summary_takes_no_shuffle(spark, plan_of):
+    pairs = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 3), ("c", None)], "tool string, version int")
+    density = crosstab_density(keep_summary(pairs), "tool", "version")
+    assert density.collect() == [(3, 6, 50.0)]
+    assert "Exchange" not in plan_of(density)
+
+
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
