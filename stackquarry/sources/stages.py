@@ -6,7 +6,8 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stackquarry.runtime.filesystem import create_text, read_start
 from stackquarry.sources.sinks import write_report
@@ -45,16 +46,23 @@ class StagedRun:
         started = time.monotonic()
         with publish(self.spark, stage_dir) as folder:
             rows = build()
-            write_report(rows, folder, file_format)
-            # Parquet files know their row counts.
-            written = self.spark.read.schema(rows.schema).parquet(folder) if file_format == "parquet" else rows
+            n_rows = self._write(rows, folder, file_format)
             record = {
                 "stage": stage,
                 "arguments": dict(self.arguments),
-                "rows": written.count(),
+                "rows": n_rows,
                 "seconds": time.monotonic() - started,
                 "schema": rows.schema.toDDL(),
             }
             create_text(self.spark, f"{folder}/{_RECORD}", json.dumps(record, indent=2))
         _log.info("Stage %s with %s wrote %d rows", stage, record["arguments"], record["rows"])
         return folder, record
+
+    def _write(self, rows: DataFrame, folder: str, file_format: str) -> int:
+        """Write the rows and tell their number, without computing them twice. Parquet files know it themselves."""
+        if file_format == "parquet":
+            write_report(rows, folder)
+            return self.spark.read.schema(rows.schema).parquet(folder).count()
+        written = Observation()
+        write_report(rows.observe(written, F.count("*").alias("rows")), folder, file_format)
+        return written.get["rows"]

@@ -1,11 +1,14 @@
 """CSV files, file trees, snapshots and the shared folder."""
 
 import hashlib
+import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stackquarry.operators.listings import merge_listings
 from stackquarry.plans.catalog.loading import load_catalog_csv
@@ -19,6 +22,7 @@ from stackquarry.sources.file_tree import list_tree, scan_sources, write_tree
 from stackquarry.sources.schemas import TABLES, ddl
 from stackquarry.sources.sinks import write_report
 from stackquarry.sources.snapshots import current_snapshot, publish
+from stackquarry.sources.stages import StagedRun
 from stackquarry.sources.tables import read_table
 from tests.awkward_tables import AWKWARD_TABLES, HARD_TEXTS
 from tests.tables import source_file, stored_rows, tuples
@@ -172,3 +176,18 @@ def test_an_oversized_table_is_not_collected(spark):
     assert len(collect_bounded(spark.range(3), 3, "rules")) == 3
     with pytest.raises(ValueError, match="at most 2 rules"):
         collect_bounded(spark.range(3), 2, "rules")
+
+
+@pytest.mark.parametrize(("file_format", "n_rows"), [("csv", 5), ("csv", 0), ("json", 5), ("parquet", 5)])
+def test_a_stage_counts_its_rows_without_computing_them_again(spark, tmp_path, file_format, n_rows):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value: int) -> int:
+        n_computed.add(1)
+        return value
+
+    groups = spark.range(9, numPartitions=2).groupBy("id").count().where(F.col("count") * F.col("id") < n_rows)
+    rows = groups.orderBy("id").select(counted("id").alias("id"))
+    folder = StagedRun(spark, str(tmp_path), {}).export("numbers", lambda: rows, file_format)
+    assert json.loads(Path(folder, "_stage.json").read_text())["rows"] == n_computed.value == n_rows
