@@ -33,14 +33,13 @@ def current_snapshot(spark: SparkSession, output_dir: str) -> str | None:
 
 
 @contextmanager
-def publish(spark: SparkSession, output_dir: str | None, version: int | None = None) -> Iterator[str]:
+def publish(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
     """Give a new folder to write into, and make it the current snapshot if the block succeeds.
 
     Without ``output_dir`` the snapshot goes to a fresh place in the shared folder.
     """
     output_dir = output_dir or fresh_folder(spark, "output")
-    if version is None:
-        version = max(published_snapshots(spark, output_dir), default=0) + 1
+    version = max(published_snapshots(spark, output_dir), default=0) + 1
     folder = f"{output_dir}/v{version:06d}-{uuid.uuid4().hex[:12]}"
     yield folder
     create_text(spark, f"{folder}.published")

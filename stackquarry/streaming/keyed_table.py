@@ -1,7 +1,6 @@
 """The stored result of a stream: Parquet snapshots of the rows that each batch changed."""
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,15 +10,32 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from stackquarry.operators.joins import skew_join
 from stackquarry.operators.ranking import latest_per_key
-from stackquarry.runtime.filesystem import create_text, read_start
-from stackquarry.sources.snapshots import current_snapshot, publish, published_snapshots
+from stackquarry.runtime.filesystem import create_text, list_names, read_start
+from stackquarry.sources.snapshots import current_snapshot, publish
 
 BATCHES_PER_MERGE = 20
 
+_BATCH_PREFIX = "batch-"
 _DESCRIPTION = "_table.json"
 _BOOKKEEPING = (StructField("_batch", LongType()), StructField("_deleted", BooleanType()))
 
 
+def batch_snapshot(spark: SparkSession, folder: str, batch: int) -> str | None:
+    """The snapshot that a batch has published to the table in ``folder``, if any."""
+    return current_snapshot(spark, _batch_folder(folder, batch))
+
+
+def _batch_folder(folder: str, batch: int) -> str:
+    return f"{folder}/{_BATCH_PREFIX}{batch:09d}"
+
+
+def _last_batch(spark: SparkSession, folder: str) -> int:
+    """The latest batch that has published a snapshot, or -1."""
+    names = (name for name in list_names(spark, folder) if name.startswith(_BATCH_PREFIX))
+    started = sorted((int(name.removeprefix(_BATCH_PREFIX)) for name in names), reverse=True)
+    return next((batch for batch in started if batch_snapshot(spark, folder, batch)), -1)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes batch by batch.
@@ -27,7 +43,8 @@ class KeyedTable:
     A batch publishes only its changes, under its own number, so it costs by its size and a replayed batch is
     recognised and skipped. Every 20th batch also takes in the changes of the 19 before it, every 400th those of
     the 399 before it, and so on. So a change is rewritten, and a reader merges snapshots, only in proportion to the
-    logarithm of the number of batches, and the first batch with its backlog is never rewritten.
+    logarithm of the number of batches, and the first batch with its backlog is never rewritten. A batch finds the
+    snapshots that it needs by their numbers, without listing the table's history.
     """
 
     spark: SparkSession
@@ -39,7 +56,7 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
         """The table in a folder, for reading it while or after its stream runs."""
-        if (snapshot := current_snapshot(spark, folder)) is None:
+        if (snapshot := batch_snapshot(spark, folder, _last_batch(spark, folder))) is None:
             raise FileNotFoundError(f"No batch has been published to {folder}.")
         schema, keys, batches_per_merge = json.loads(read_start(spark, f"{snapshot}/{_DESCRIPTION}"))
         return cls(spark, folder, StructType.fromJson(schema), keys, batches_per_merge)
@@ -55,7 +72,7 @@ class KeyedTable:
 
     def apply(self, rows: DataFrame, batch: int, deleted: Column | None = None) -> None:
         """Replace the stored row of each key in ``rows``, or remove it where ``deleted`` holds."""
-        if batch in published_snapshots(self.spark, self.folder):
+        if batch_snapshot(self.spark, self.folder, batch):
             # A stateful stream has to run through a replayed batch all the same, to rebuild its state.
             rows.write.format("noop").mode("append").save()
             return
@@ -63,7 +80,7 @@ class KeyedTable:
         changes = rows.withColumns(marks).select(*self.schema.names, *marks)
         if merged := self._snapshots(batch, after_batch=batch - self._span(batch)):
             changes = latest_per_key(changes.unionByName(self._read_changes(merged)), self.keys, ["_batch"])
-        with publish(self.spark, self.folder, version=batch) as snapshot:
+        with publish(self.spark, _batch_folder(self.folder, batch)) as snapshot:
             changes.write.parquet(snapshot)
             description = [self.schema.jsonValue(), self.keys, self.batches_per_merge]
             create_text(self.spark, f"{snapshot}/{_DESCRIPTION}", json.dumps(description))
@@ -77,11 +94,12 @@ class KeyedTable:
 
     def _snapshots(self, before_batch: int | None, after_batch: int = -1) -> list[str]:
         """The fewest folders that cover the batches between two."""
-        chosen, uncovered = [], math.inf if before_batch is None else before_batch - 1
-        for batch, folder in sorted(published_snapshots(self.spark, self.folder).items(), reverse=True):
-            if after_batch < batch <= uncovered:
-                chosen.append(folder)
-                uncovered = batch - self._span(batch)
+        chosen, batch = [], _last_batch(self.spark, self.folder) if before_batch is None else before_batch - 1
+        while batch > after_batch:
+            if (snapshot := batch_snapshot(self.spark, self.folder, batch)) is None:
+                raise FileNotFoundError(f"The snapshot of batch {batch} is missing from {self.folder}.")
+            chosen.append(snapshot)
+            batch -= self._span(batch)
         return chosen
 
     def _read_changes(self, snapshots: list[str]) -> DataFrame:

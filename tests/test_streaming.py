@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from stackquarry.registry import equivalent_sql
 from stackquarry.runtime.session import CLUSTER_DEFAULTS
-from stackquarry.sources.snapshots import published_snapshots
-from stackquarry.streaming import downloads, resources, search
-from stackquarry.streaming.keyed_table import KeyedTable
+from stackquarry.streaming import downloads, keyed_table, resources, search
+from stackquarry.streaming.keyed_table import KeyedTable, batch_snapshot
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import append_rows, stored_rows, tuples
@@ -58,7 +57,7 @@ def test_a_running_stream_can_be_read_and_takes_up_new_files(spark, make_tables,
 
     def counts_after(batch: int) -> list[tuple]:
         deadline = time.monotonic() + 120
-        while batch not in published_snapshots(spark, folder) and time.monotonic() < deadline:
+        while not batch_snapshot(spark, folder, batch) and time.monotonic() < deadline:
             time.sleep(0.1)
         return tuples(KeyedTable.open(spark, folder).read(), "tested", "total")
 
@@ -109,4 +108,21 @@ def test_a_keyed_table_follows_a_dictionary_through_merges_and_replays(spark, tm
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert dict(tuples(table.read())) == expected
     assert tuples(table.read(before_batch=2, matching=batch_of({2: "", 1: ""}).select("key"))) == [(2, "b")]
-    assert 5 not in [row["key"] for row in stored_rows(published_snapshots(spark, str(tmp_path))[4])]
+    assert 5 not in [row["key"] for row in stored_rows(batch_snapshot(spark, str(tmp_path), 4))]
+
+
+def test_a_batch_does_not_list_the_history_and_notices_a_gap(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), spark.range(1).schema, ["id"], batches_per_merge=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_table, "list_names", lambda *_: pytest.fail("The whole table was listed."))
+        for batch in range(3):
+            table.apply(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert table.read(before_batch=3).count() == 3
+    with pytest.raises(FileNotFoundError, match="batch 3 is missing"):
+        table.apply(spark.range(1), 4)
+
+
+def test_readers_pass_over_a_batch_that_was_stopped(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), spark.range(1).schema, ["id"]).apply(spark.range(2), 0)
+    (tmp_path / "batch-000000001" / "v000001-0a").mkdir(parents=True)
+    assert KeyedTable.open(spark, str(tmp_path)).read().count() == 2
