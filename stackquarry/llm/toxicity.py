@@ -21,12 +21,17 @@ from stackquarry.operators.joins import skew_join
 
 # Lower-case Cyrillic and Greek letters, and the Latin ones that they pass for.
 HOMOGLYPHS = dict(zip("авекмнорстухѕіјһԁԛԝ", "abekmhopctyxsijhdqw")) | dict(zip("αβεηικνορτυχ", "abenikvoptux"))
+# Greek capitals that pass for a Latin letter although their small forms do not, or for another one.
+CAPITAL_HOMOGLYPHS = dict(zip("ΖΗΜΝΥ", "zhmny"))
 # Digits and signs that are written for letters. A sign counts as a letter only in front of one.
 SUBSTITUTIONS = dict(zip("0134578@$", "oieastbas"))
+# The digit 1 is written for two letters, so a text that holds it is matched in both readings.
+READINGS_OF_ONE = "il"
 # Common English insults, with which every lexicon starts, and harmless phrases that contain them.
 INSULTS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "jerk", "loser", "moron", "scum", "stupid")
 EXCEPTIONS = ("bastard sword", "idiot proof", "jerk chicken", "knee jerk", "pond scum", "soap scum", "trash can")
 
+_ACCENTS = re.compile(r"[\u0300-\u036f]")
 _STEM_LENGTHS = range(4, 9)
 _MIN_WORDS_PER_STEM = 3
 _MIN_LIFT = 10
@@ -41,12 +46,15 @@ class Lexicon:
 
     A term that ends in ``*`` is a stem. Terms that lie inside one of the ``exceptions`` do not count.
     Every text is taken to be ``padding`` words longer, so that a stray hit does not condemn a short one.
+    An accent may make another, harmless word, so a term with accents needs just those. One without also matches
+    where some were put on it, unless it is ``exact``. Learned terms are, since labels tell their spellings apart.
     """
 
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 0.7))
     exceptions: tuple[str, ...] = EXCEPTIONS
     threshold: float = 0.005
     padding: int = 100
+    exact: frozenset[str] = frozenset()
 
     def density(self, matches: Column) -> Column:
         """The weight per word, from the ``weight`` and ``n_words`` of a text."""
@@ -96,7 +104,9 @@ def fit_lexicon(
     lift = F.col("found") / ((F.col("n_clean") + 0.5) * (n_toxic / n_clean) + 0.2)
     terms = terms.where((lift >= _MIN_LIFT) & (~F.col("term").endswith("*") | (F.col("n") >= _MIN_WORDS_PER_STEM)))
     best = terms.orderBy(F.desc("found"), "term").limit(max_terms).select("term", lift / (lift + _MIN_LIFT))
-    lexicon = replace(start, weights={**start.weights, **dict(best.collect())})
+    learned = dict(best.collect())
+    exact = start.exact.union(learned.keys() - start.weights.keys())
+    lexicon = replace(start, weights={**start.weights, **learned}, exact=exact)
     return replace(lexicon, threshold=_best_threshold(examples, lexicon))
 
 
@@ -117,26 +127,36 @@ def _matches(lexicon: Lexicon) -> Column:
     return per_text("text", partial(_matcher, lexicon), "struct<n_words: bigint, n_hits: bigint, weight: double>")
 
 
-def _fold_character(character: str) -> int:
+def _fold_character(digits: Mapping[str, str], character: str) -> int:
     """The code point that a character is read as: 0 if it is invisible, and a space if it is no part of a word."""
     if unicodedata.category(character) in ("Cf", "Mn", "Me"):
-        return 0
-    plain = unicodedata.normalize("NFKC", character).lower()[0]
+        return ord(character) if _ACCENTS.match(character) else 0
+    base, *rest = unicodedata.normalize("NFKD", character)
+    plain = CAPITAL_HOMOGLYPHS.get(base) or base.lower()
     if plain in "@$":
         return ord(plain)
-    is_in_word = plain.isalnum() or unicodedata.category(plain) == "Mc"
-    return ord(HOMOGLYPHS.get(plain) or SUBSTITUTIONS.get(plain, plain) if is_in_word else " ")
+    if not plain.isalnum() and unicodedata.category(plain) != "Mc":
+        return ord(" ")
+    letter = HOMOGLYPHS.get(plain) or digits.get(plain, plain)
+    return ord(unicodedata.normalize("NFC", "".join([letter, *rest]))[0])
 
 
-def text_folder() -> Callable[[pa.Array], list[str]]:
+def _without_accents(character: str) -> int:
+    base, *rest = unicodedata.normalize("NFD", character)
+    return ord(base if all(map(_ACCENTS.match, rest)) else character)
+
+
+def text_folder(digits: Mapping[str, str] = SUBSTITUTIONS) -> Callable[[pa.Array], list[str]]:
     """A function that rewrites texts as their plain lower-case words, with one space before and after each."""
-    fold_characters, signs = CharacterMap(_fold_character), re.compile(r"[@$]++(?=(\S)?)")
+    fold_characters, signs = CharacterMap(partial(_fold_character, digits)), re.compile(r"[@$]++(?=(\S)?)")
 
     def read_signs(found: re.Match) -> str:
         return "".join(map(SUBSTITUTIONS.get, found[0])) if found[1] else " "
 
     def tidy(text: str) -> str:
         text = text.replace("\0", "")
+        if not text.isascii():
+            text = _ACCENTS.sub("", unicodedata.normalize("NFC", text))
         words = (signs.sub(read_signs, text) if "@" in text or "$" in text else text).split()
         return " ".join(["", *words, ""])
 
@@ -148,19 +168,38 @@ def text_folder() -> Callable[[pa.Array], list[str]]:
     return fold
 
 
-def _matcher(lexicon: Lexicon) -> Callable[[pa.Array], pa.Array]:
+def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
+    """Finds the folded terms and exceptions, each as its length and its weight. An exception has no weight."""
     fold, automaton = text_folder(), ahocorasick.Automaton()
     phrases = [
         *sorted(lexicon.weights.items(), key=lambda item: item[1]), *((text, None) for text in lexicon.exceptions)
     ]
+    # A capital may fold to another letter than its small form.
+    phrases = [(case(term), weight) for term, weight in phrases for case in (str.lower, str.capitalize, str.upper)]
     for (term, weight), pattern in zip(phrases, fold(pa.array([term for term, _ in phrases], pa.string()))):
         if pattern.strip():
             pattern = pattern.rstrip() if term.endswith("*") else pattern
             automaton.add_word(pattern, (len(pattern), weight))
     automaton.make_automaton()
+    return automaton
+
+
+def _occurrences(automaton: ahocorasick.Automaton, text: str) -> list[tuple[int, int, float | None]]:
+    """The start, end and weight of each phrase in any reading of a folded text that still has its ones."""
+    readings = {text.replace("1", letter) for letter in READINGS_OF_ONE} if automaton else ()
+    return [(end - size, end, weight) for reading in readings for end, (size, weight) in automaton.iter(reading)]
+
+
+def _matcher(lexicon: Lexicon) -> Callable[[pa.Array], pa.Array]:
+    fold, drop_accents = text_folder(SUBSTITUTIONS | {"1": "1"}), CharacterMap(_without_accents)
+    lenient = {term: weight for term, weight in lexicon.weights.items() if term not in lexicon.exact}
+    all_terms, lenient_terms = _automaton(lexicon), _automaton(replace(lexicon, weights=lenient))
 
     def match(text: str) -> tuple[int, int, float]:
-        found = [(end - size, end, weight) for end, (size, weight) in (automaton.iter(text) if automaton else ())]
+        found = _occurrences(all_terms, text)
+        if not text.isascii():
+            bare = drop_accents(np.frombuffer(text.encode("utf-32-le"), np.int32)).tobytes().decode("utf-32-le")
+            found += _occurrences(lenient_terms, bare)
         # Of the terms that start at one word, such as a stem and the word itself, only the heaviest counts.
         heaviest, excused_until = {}, -1
         for start, end, weight in sorted(found, key=lambda hit: (hit[0], hit[2] is not None)):

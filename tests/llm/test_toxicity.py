@@ -1,6 +1,7 @@
 """Folding, exceptions and held-out accuracy. The insults and their disguises are made up for the tests."""
 
 import random
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -15,6 +16,32 @@ def test_disguises_are_folded():
     assert text_folder()(pa.array(texts)) == expected
 
 
+def test_composed_and_separate_accents_fold_alike():
+    spellings = [unicodedata.normalize(form, "Ídïôt İ ёж") for form in ("NFC", "NFD")]
+    assert text_folder()(pa.array(spellings)) == [" ídïôt i ëж "] * 2
+
+
+def test_every_character_can_be_folded_and_syllables_stay_apart():
+    characters = [chr(point) for point in range(0x20000) if unicodedata.category(chr(point)) not in ("Cs", "Cn")]
+    assert max(map(len, text_folder()(pa.array(characters)))) == len(" a ")
+    assert text_folder()(pa.array(["바보 바다"])) == [" 바보 바다 "]
+
+
+def test_disguises_with_two_readings_are_matched(spark):
+    lexicon = Lexicon({"loser": 1.0, "moron": 1.0, "idiot": 1.0, "ηλίθιος": 1.0}, ("sore loser",))
+    texts = ["1oser 1d1ot", "ΜΟRΟΝ", "ídíót", "ΗΛΊΘΙΟΣ Ηλίθιος ηλίθιος", "sore 1oser", "ioser 11 ldlot ΗΛΙΘΙΟΣ"]
+    assert list(by_id(score_toxicity(as_documents(spark, texts), lexicon), "n_hits").values()) == [2, 1, 1, 3, 0, 0]
+
+
+def test_an_accent_tells_a_learned_term_from_a_harmless_word(spark):
+    generator = random.Random(1)
+    texts = [" ".join([*invent_words(generator, 30), "grña" if number % 4 else "grna"]) for number in range(80)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(80)], "doc_id bigint, toxic int")
+    lexicon = fit_lexicon(as_documents(spark, texts), labels)
+    scored = score_toxicity(as_documents(spark, ["grna", "grña", "grn\u0303a", "stúpid"]), lexicon)
+    assert list(by_id(scored, "n_hits").values()) == [1, 0, 0, 1]
+
+
 def test_terms_match_whole_words_or_stems_outside_exceptions(spark):
     lexicon = Lexicon(
         {"scum": 1.0, "go away": 0.5, "vil*": 0.25, "vile": 0.5}, ("pond scum",), threshold=0.02, padding=25
