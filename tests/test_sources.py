@@ -183,7 +183,7 @@ def test_a_stage_counts_its_rows_without_computing_them_again(spark, tmp_path, f
     n_computed = spark.sparkContext.accumulator(0)
 
     @F.udf("bigint")
-    def counted(value: int) -> int:
+    def counted(value):
         n_computed.add(1)
         return value
 
