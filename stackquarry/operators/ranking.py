@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackquarry.operators.joins import skew_join
+from stackquarry.runtime.workspace import store
+
+# Spark's increasing ids hold the partition above this many bits, and the row's place in it below them.
+_PLACE_BITS = 33
+
 
 def in_order(report: DataFrame, *order: Column | str) -> DataFrame:
     """Sort the few aggregated rows of a report in one task, which spares ``orderBy``'s sample and shuffle."""
@@ -28,6 +34,27 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """Like :func:`top_per_group` for a ``k`` above 1,000, where Spark would send each group whole to one task.
+
+    The keys must not be null. ``rows`` are read twice, so they should be stored.
+    """
+    numbered = number_rows(rows, [*keys, *order], "rank")
+    starts = numbered.groupBy(*keys).agg(F.min("rank").alias("_start"))
+    ranked = skew_join(numbered, starts, keys).withColumn("rank", F.col("rank") - F.col("_start") + 1)
+    return ranked.where(F.col("rank") <= k).drop("_start")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number any amount of rows from 0 by a distributed sort. They are read twice, so they should be stored."""
+    placed = store(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, _PLACE_BITS).alias("_part")
+    earlier = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
+    shifts = placed.groupBy(part).count().select("_part", (earlier - F.shiftleft("_part", _PLACE_BITS)).alias("_shift"))
+    shifted = placed.select("*", part).join(F.broadcast(shifts), "_part")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_part", "_shift")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``order``. Nulls lose, and the other columns break ties."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
