@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackquarry.llm.collocations import mine_collocations
+from stackquarry.llm.conversations import repair_conversations, summarize_repairs
 from stackquarry.llm.decontamination import find_leaks
 from stackquarry.llm.jaccard_join import Partitioning, similar_components
+from stackquarry.llm.language_id import fit_languages, identify_languages
 from stackquarry.llm.language_model import score_documents, train_language_model
 from stackquarry.llm.line_dedup import deduplicate_lines
 from stackquarry.llm.main_text import extract_main_text, fit_block_weights
@@ -107,6 +110,24 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return plan_mix(documents, cycle_weights(documents), seed=seed).documents
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str, k: int = 2_000, min_count: int = 30) -> DataFrame:
+    """List for each language the phrases of two to four words that hold together most firmly."""
+    return mine_collocations(spread(read_corpus_table(spark, data_dir, "documents").select("lang", "text")), k, min_count)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each conversation's faults, and tell the cheapest edits that make its roles alternate."""
+    return summarize_repairs(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents, with profiles learned from two thirds of them."""
+    held_out = _is_in_fold(1, 3)
+    profiles = fit_languages(read_corpus_table(spark, data_dir, "documents").where(~held_out))
+    predicted = identify_languages(_documents(spark, data_dir), profiles)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 QUERIES = (
     line_dedup,
     language_model_scores,
@@ -118,4 +139,7 @@ QUERIES = (
     token_counts,
     benchmark_leaks,
     source_mix,
+    phrase_collocations,
+    conversation_repairs,
+    document_languages,
 )

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import zlib
 from pathlib import Path
 
 import duckdb
@@ -27,7 +28,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-@pytest.mark.parametrize("query", [queries.jaccard_components, queries.nearest_embeddings])
+@pytest.mark.parametrize("query", [queries.jaccard_components, queries.nearest_embeddings, queries.phrase_collocations])
 def test_query_equals_its_sql(spark, sample_dir, query):
     assert_same_rows(query(spark, sample_dir).toArrow(), run_sql(equivalent_sql(query), sample_dir))
 
@@ -38,6 +39,14 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir):
     assert np.mean(judged["predicted"].to_numpy() == judged["toxic"].to_numpy()) > 0.96
 
 
+def test_languages_are_accurate_on_held_out_documents(spark, sample_dir):
+    found = queries.document_languages(spark, sample_dir)
+    assert found.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")]
+    rows = found.join(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "right").collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) and 0 <= row.score <= 1 for row in rows)
+    assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.95
+
+
 def test_the_language_model_beats_word_counts_on_held_out_documents(spark, sample_dir):
     held_out = queries.language_model_scores(spark, sample_dir).where("held_out").toArrow()
     assert np.mean(held_out["score"].to_numpy() > held_out["base_score"].to_numpy()) > 0.9
