@@ -1,67 +1,92 @@
-"""Finding benchmark items inside documents by SimHash (Charikar 2002) and multi-index hashing (Norouzi et al. 2012).
+"""Finding benchmark items inside documents by the SimHash of item-sized windows.
 
-Every window of a document that is as long as an item gets a 128-bit fingerprint of its weighted word shingles.
-Fingerprints are cut into blocks. Two within the radius differ by few bits in at least one block, so looking up
-each block's near values finds them all. Each candidate is then verified on its words. The benchmark goes to the
-documents, which are read in place and never shuffled.
+A window of a document that is as long as an item gets a fingerprint of its weighted word shingles. The items of that
+length within a Hamming radius are its candidates, and each is verified on its words. Windows that provably cannot
+pass that verification get no fingerprint. The benchmark goes to the documents, which are read in place.
 """
 
-import string
+import re
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.llm.batches import find_all, gathered, offsets_of, per_text, run_starts
+from stackquarry.functions.arrays import or_empty
+from stackquarry.llm.batches import find_all, gathered, offsets_of, per_text, run_starts, text_slices
+from stackquarry.llm.simhash import HammingIndex, simhashes
 from stackquarry.llm.tables import settle
-from stackquarry.llm.texts import WHITE_SPACE, WORD_PATTERN, Runs, hash_shingles, hash_words, scramble, split_words
+from stackquarry.llm.texts import WORD_PATTERN, CharacterMap, Runs, fingerprint, hash_runs, hash_shingles
+from stackquarry.operators.joins import skew_join, union_all
 
-N_BLOCKS, BLOCK_BITS = 8, 16
-_SEPARATORS = WHITE_SPACE + string.punctuation.encode()
+# The Unicode names of the scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = re.compile("CJK|HIRAGANA|KATAKANA|THAI|LAO|KHMER|MYANMAR")
+_BETWEEN_WORDS, _IN_WORD, _OWN_WORD, _INVISIBLE = range(4)
 _FILTER_BITS = 24
 _WINDOWS_AT_ONCE = 128
-_LEAK = {"item_id": pa.int64(), "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()}
-_LEAKS = "array<struct<item_id: bigint, first_word: bigint, n_words: bigint, similarity: double>>"
+_ITEM_BYTES_AT_ONCE = 1 << 17
+_LEAK = {
+    **dict.fromkeys(("item_id", "first_word", "n_words"), pa.int64()),
+    "similarity": pa.float64(),
+    **dict.fromkeys(("first_line", "n_lines"), pa.int32()),
+}
+_LEAKS = """array<struct<item_id: bigint, first_word: bigint, n_words: bigint, similarity: double,
+                         first_line: int, n_lines: int>>"""
 
 
 @dataclass(frozen=True)
 class Matching:
     """A window matches an item within ``radius`` bits if their weighted Jaccard index is ``min_percent`` or more.
 
-    Shingles have ``width`` words and weigh their number of bytes, so that runs of short, common words count least.
-    Pairs with an index of 0.8 differ in 19 bits on average, and about 998 in 1,000 lie within the default radius.
-    The benchmark is sent to the tasks in parts of ``part_bytes``, each of which takes a pass over the documents.
+    Shingles have ``width`` words and weigh their number of letters, so that runs of short, common words count least.
+    By default one changed word leaves most items of 15 words or more above the threshold. Pairs right at it differ in
+    25 bits on average, and about 99 in 100 lie within the radius. The benchmark is sent to the tasks in parts of
+    ``part_bytes``, each of which takes a pass over the documents.
     """
 
-    width: int = 5
-    min_percent: int = 80
-    radius: int = 31
+    width: int = 2
+    min_percent: int = 70
+    radius: int = 35
     part_bytes: int = 16 << 20
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``leaks``: per benchmark ``item_id`` in the whole ``text``, its best window and their ``similarity``.
 
-    A window is given by its ``first_word`` from 0 and ``n_words``; of equally good ones the first counts. Words
-    are the runs between ASCII white space and punctuation, with A-Z in lower case. A document shorter than an item
-    is one window. Null texts and those shorter than a shingle match nothing, on either side. Repeated items count
-    once, and an item may have a null id. A column ``leaks`` is replaced; all others and all rows pass through.
+    A window has a ``first_word`` and a ``first_line``, both from 0, and ``n_words`` and ``n_lines``; of equally good
+    ones the first counts. Words are the runs of Unicode letters, digits and marks, after NFKC and case folding. In
+    scripts without spaces, each character is a word. A document shorter than an item is one window, and an item
+    shorter than a shingle, by default a single word, matches the documents that say nothing else.
+
+    Texts that are null or have no words match nothing, on either side. Repeated items count once, and an item may
+    have a null id. A column ``leaks`` is replaced; all others and all rows, be they repeated or none, pass through.
     """
     context = documents.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("binary")).dropna(subset="text")
     parts = gathered(items.distinct().toLocalIterator(), lambda item: len(item.text) + 16, matching.part_bytes)
-    documents = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, part in enumerate(parts):
-        shared = context.broadcast([tuple(item) for item in part])
-        found = per_text("text", lambda shared=shared: leak_finder(shared.value, matching), _LEAKS)
-        documents = (settle(documents) if number else documents).withColumn("leaks", F.concat("leaks", found))
-    return documents.withColumn("leaks", F.sort_array("leaks"))
+
+    def leaks_of(index: Broadcast) -> Column:
+        return per_text("text", lambda: leak_finder(index.value), _LEAKS)
+
+    if len(first_parts := list(islice(parts, 2))) < 2:
+        found = [leaks_of(context.broadcast(ItemIndex(part, matching))) for part in first_parts]
+        return documents.withColumn("leaks", F.sort_array(F.concat(F.array().cast(_LEAKS), *found)))
+
+    key, found = fingerprint("text").alias("key"), []
+    for part in chain(first_parts, parts):
+        index = context.broadcast(ItemIndex(part, matching))
+        found.append(settle(documents.select(key, F.explode(leaks_of(index)).alias("leak"))))
+        index.destroy()
+    leaks = settle(union_all(found).groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+    rows = skew_join(documents.select(key, F.struct("*").alias("row")), leaks, "key", "left")
+    return rows.select(F.col("row").withField("leaks", or_empty("leaks")).alias("row")).select("row.*")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -70,127 +95,172 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
+def drop_leak_remnants(
+    documents: DataFrame, originals: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """The unchanged rows that have no line left of any leak in the original with their ``doc_id``.
+
+    This is for texts that have lost lines since, and may hold too little of an item to be recognised. A text that has
+    lost every line of its leaks stays, and so does a row with a null id or text.
+    """
+    leaky = find_leaks(originals.select("doc_id", "text"), benchmark, matching).where(F.size("leaks") > 0)
+    passages = F.transform("leaks", lambda leak: F.slice("lines", leak["first_line"] + 1, leak["n_lines"]))
+    lines = leaky.withColumn("lines", F.split("text", "\n"))
+    lines = lines.select("doc_id", F.explode(F.flatten(passages)).alias("line"))
+    leaked = lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).groupBy("doc_id")
+    leaked = settle(leaked.agg(F.collect_set(F.xxhash64("line")).alias("leaked")))
+    rows = skew_join(documents.select("doc_id", F.struct("*").alias("row")), leaked, "doc_id", "left")
+    has_remnant = F.arrays_overlap("leaked", F.transform(F.split("row.text", "\n"), lambda line: F.xxhash64(line)))
+    return rows.where(~has_remnant.eqNullSafe(True)).select("row.*")
+
+
 def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
-    """The items, and their long lines as further items, for documents that have lost some lines of a leak."""
+    """The items, and their long lines as further items, for documents that quote only a part of one."""
     lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
     is_long = F.regexp_count("text", F.lit(WORD_PATTERN)) >= min_words
     return benchmark.select("item_id", "text").union(lines.where(is_long))
 
 
-class HammingIndex:
-    """Finds all of some fingerprints, which are rows of ``N_BLOCKS`` 16-bit values, within a radius of others."""
-
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
-        keys = self._block_keys(fingerprints).ravel()
-        self._owners = np.argsort(keys) // N_BLOCKS
-        self._keys = np.sort(keys)
-        self._flips = np.flatnonzero(np.bitwise_count(np.arange(1 << BLOCK_BITS)) <= radius // N_BLOCKS)
-
-    @staticmethod
-    def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
-        return fingerprints + (np.arange(N_BLOCKS) << BLOCK_BITS)
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the query and of the fingerprint of each pair within the radius, by query."""
-        probes, entries = find_all(self._keys, (self._block_keys(queries)[:, :, None] ^ self._flips).ravel())
-        pairs = probes // (N_BLOCKS * len(self._flips)) * len(self._fingerprints) + self._owners[entries]
-        rows, owners = np.divmod(np.unique(pairs), len(self._fingerprints))
-        is_near = np.bitwise_count(queries[rows] ^ self._fingerprints[owners]).sum(axis=1) <= self._radius
-        return rows[is_near], owners[is_near]
-
-
-def simhashes(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The fingerprints of windows of ``length`` shingles at ascending ``starts``, from running sums of the votes."""
-    covered = slice(starts[0], starts[-1] + length)
-    bits = np.unpackbits(np.column_stack([scramble(hashes[covered], salt) for salt in (1, 2)]).view(np.uint8), axis=1)
-    votes = np.zeros((len(bits) + 1, bits.shape[1]), np.int64)
-    np.cumsum((2 * bits.view(np.int8) - 1) * weights[covered, None], axis=0, out=votes[1:])
-    return np.packbits(votes[starts - starts[0] + length] > votes[starts - starts[0]], axis=1).view(np.uint16)
+def _role_of(character: str) -> int:
+    category = unicodedata.category(character)
+    if category[0] not in "LMN":
+        return _INVISIBLE if category == "Cf" else _BETWEEN_WORDS
+    return _OWN_WORD if _UNSPACED_SCRIPTS.match(unicodedata.name(character, "")) else _IN_WORD
 
 
 class _Shingled:
-    """Some texts with their words and shingles."""
-
-    def __init__(self, texts: pa.Array, width: int) -> None:
-        self._words, self._width = split_words(texts, _SEPARATORS), width
-        self.shingles: Runs = hash_shingles(hash_words(self._words), width)
-        self.n_shingles = np.maximum(self._words.lengths - width + 1, 0)
-
-    def words(self, text: int) -> pa.Array:
-        return self._words.values[self._words.offsets[text] : self._words.offsets[text + 1]]
-
-    def weighted(self, text: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes and the weights of a text's shingles."""
-        weights = _window_sums(pc.binary_length(self.words(text)).to_numpy(), self._width)
-        return self.shingles.values[self.shingles.offsets[text] : self.shingles.offsets[text + 1]], weights
-
-    def bag(self, text: int, start: int, length: int) -> Counter:
+    """The normalised words of some texts, and their ``shingles`` with their ``weights``."""
+
+    def __init__(self, texts: pa.Array, width: int, roles_of: CharacterMap) -> None:
+        decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist())
+        folded = [unicodedata.normalize("NFKC", text).casefold() + " " for text in decoded]
+        characters = np.frombuffer("".join(folded).encode("utf-32-le"), "<u4")
+        bounds = offsets_of(list(map(len, folded)))
+        roles = roles_of(characters).astype(np.int8)
+        if (invisible := np.flatnonzero(roles == _INVISIBLE)).size:
+            characters, roles = np.delete(characters, invisible), np.delete(roles, invisible)
+            bounds -= np.searchsorted(invisible, bounds)
+        is_inside, goes_on = roles != _BETWEEN_WORDS, (roles == _IN_WORD) & (np.roll(roles, 1) == _IN_WORD)
+        starts, ends = np.flatnonzero(is_inside & ~goes_on), np.flatnonzero(is_inside & ~np.roll(goes_on, -1)) + 1
+        self._characters, self._bounds, self._starts, self._ends, self._width = characters, bounds, starts, ends, width
+
+        self._words = Runs(hash_runs(characters[is_inside], ends - starts), np.searchsorted(starts, bounds))
+        self.shingles = hash_shingles(self._words, width)
+        owners, letters = self.shingles.owners, offsets_of(ends - starts)
+        first = np.arange(len(owners)) + (self._words.offsets - self.shingles.offsets)[owners]
+        self.weights = letters[np.minimum(first + width, self._words.offsets[1:][owners])] - letters[first]
+
+    def _span(self, text: int, start: int, n_shingles: int) -> slice:
+        first = self._words.offsets[text] + start
+        return slice(first, min(first + n_shingles + self._width - 1, self._words.offsets[text + 1]))
+
+    def bag(self, text: int, start: int, n_shingles: int) -> Counter:
         """The total weight of each different shingle in a window."""
-        words, bag = self.words(text)[start : start + length + self._width - 1].to_pylist(), Counter()
-        for shingle in zip(*(words[shift:] for shift in range(self._width))):
+        span, bag = self._span(text, start, n_shingles), Counter()
+        bounds = zip(self._starts[span].tolist(), self._ends[span].tolist())
+        words = [self._characters[first:last].tobytes() for first, last in bounds]
+        for shingle in zip(*(words[shift:] for shift in range(min(self._width, len(words))))):
             bag[shingle] += sum(map(len, shingle))
         return bag
 
+    def extent(self, text: int, start: int, n_shingles: int) -> tuple[int, int, int]:
+        """A window's number of words, its first line and its number of lines."""
+        span = self._span(text, start, n_shingles)
+        before = self._characters[self._bounds[text] : self._starts[span.start]]
+        inside = self._characters[self._starts[span.start] : self._ends[span.stop - 1]]
+        return span.stop - span.start, np.count_nonzero(before == ord("\n")), np.count_nonzero(inside == ord("\n")) + 1
 
-def _window_sums(values: np.ndarray, length: int) -> np.ndarray:
-    totals = offsets_of(values)
-    return totals[length:] - totals[:-length]
 
+class ItemIndex:
+    """Some items with their ``lengths`` in shingles and their ``fingerprints``, built once and sent to all tasks.
 
-def leak_finder(benchmark: Sequence[tuple[int | None, bytes]], matching: Matching) -> Callable[[pa.Array], pa.Array]:
+    An item's *anchors* are its rarest shingles among the items. They weigh twice what a match may lack of the item, so
+    a match holds at least half of them. A phrase that many items share is no anchor, and costs a document nothing.
+    """
+
+    def __init__(self, items: Sequence[tuple[int | None, bytes]], matching: Matching) -> None:
+        self.ids, self.matching = [item_id for item_id, _ in items], matching
+        self.texts = pa.array([text for _, text in items], pa.binary())
+        hashes, weights, self.lengths, self.fingerprints = map(np.concatenate, zip(*self._read_items()))
+
+        owners, bounds = np.repeat(np.arange(len(items), dtype=np.int32), self.lengths), offsets_of(self.lengths)
+        _, kinds, spreads = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.lexsort([-weights, spreads[kinds], owners])
+        hashes, weights, sums = hashes[order], weights[order], offsets_of(weights[order])
+        may_lack = np.diff(sums[bounds]) * (100 - matching.min_percent) // 100
+        anchors = np.flatnonzero(sums[:-1] - sums[bounds][owners] <= 2 * may_lack[owners])
+        anchors = anchors[np.argsort(hashes[anchors])]
+        self._anchors, self._owners, self._weights = hashes[anchors], owners[anchors], weights[anchors].astype(np.int32)
+        self._needed = np.bincount(self._owners, self._weights, len(items)).astype(np.int64) - may_lack
+        self._filter = np.zeros(1 << _FILTER_BITS - 3, np.uint8)
+        np.bitwise_or.at(self._filter, *_filter_bits(self._anchors))
+
+    def _read_items(self) -> Iterator[tuple[np.ndarray, ...]]:
+        roles_of = CharacterMap(_role_of)
+        for rows in text_slices(self.texts, _ITEM_BYTES_AT_ONCE):
+            items = _Shingled(self.texts[rows], self.matching.width, roles_of)
+            (hashes, bounds), weights = items.shingles, items.weights
+            yield hashes, weights, np.diff(bounds), simhashes(hashes, weights, bounds[:-1], bounds[1:])
+
+    def promising_windows(self, shingles: Runs) -> Iterator[tuple[int, int, np.ndarray]]:
+        """A text, an item length, and the ascending starts of the windows with enough of such an item's anchors."""
+        slots, bits = _filter_bits(shingles.values)
+        suspects = np.flatnonzero(self._filter.take(slots) & bits)
+        found, entries = find_all(self._anchors, shingles.values[suspects])
+        order = np.argsort(self._owners[entries], kind="stable")
+        places, entries = suspects[found[order]], entries[order]
+        items, sums = self._owners[entries], offsets_of(self._weights[entries])
+        # For each hit of an item's anchor, the later one at which their weights first suffice.
+        last = np.minimum(np.searchsorted(sums, sums[:-1] + self._needed[items]), len(places)) - 1
+        suffices = (items[last] == items) & (sums[last + 1] - sums[:-1] >= self._needed[items])
+        texts, lengths = np.searchsorted(shingles.offsets, places, side="right") - 1, self.lengths[items]
+        sizes = np.minimum(lengths, shingles.lengths[texts])
+        lowest = np.maximum(places[last] - sizes + 1, shingles.offsets[texts])
+        highest = np.minimum(places, shingles.offsets[texts + 1] - sizes)
+
+        starts = defaultdict(set)
+        stretches = np.column_stack([texts, lengths, lowest, highest])[suffices & (lowest <= highest)]
+        for text, length, low, high in stretches.tolist():
+            starts[text, length].update(range(low, high + 1))
+        return ((*key, np.array(sorted(found))) for key, found in starts.items())
+
+
+def _filter_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (hashes >> 64 - _FILTER_BITS + 3).view(np.int64), np.uint8(1) << (hashes.astype(np.uint8) & 7)
+
+
+def leak_finder(index: ItemIndex) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their leaks of some items."""
-    items = _Shingled(pa.array([text for _, text in benchmark], pa.binary()), matching.width)
-    lengths = items.n_shingles[items.shingles.owners].astype(np.uint64)
-    known, known_lengths = np.unique(np.column_stack([items.shingles.values, lengths])[lengths > 0], axis=0).T.copy()
-    might_be_known = np.zeros(1 << _FILTER_BITS, bool)
-    might_be_known[known >> (64 - _FILTER_BITS)] = True
+    matching, roles_of = index.matching, CharacterMap(_role_of)
 
     @cache
-    def index_of(length: int) -> tuple[np.ndarray, HammingIndex]:
-        members = np.flatnonzero(items.n_shingles == length)
-        fingerprints = [simhashes(*items.weighted(item), np.zeros(1, int), length) for item in members]
-        return members, HammingIndex(np.concatenate(fingerprints), matching.radius)
-
-    def verified(texts: _Shingled, text: int, length: int, hits: list[int]) -> Iterator[tuple]:
-        (members, index), size, best = index_of(length), min(length, texts.n_shingles[text]), {}
-        bag_of = cache(partial(items.bag, start=0, length=length))
-        for start, member in _candidates(index, *texts.weighted(text), hits, size, matching.min_percent):
-            window, item = texts.bag(text, start, size), members[member]
-            common = (window & bag_of(item)).total()
-            either = window.total() + bag_of(item).total() - common
-            if 100 * common >= matching.min_percent * either and common / either > best.get(item, (0,))[0]:
-                best[item] = common / either, start
+    def of_length(length: int) -> tuple[np.ndarray, HammingIndex]:
+        members = np.flatnonzero(index.lengths == length)
+        return members, HammingIndex(index.fingerprints[members], matching.radius)
+
+    @lru_cache(4_096)
+    def bag_of(item: int) -> Counter:
+        return _Shingled(index.texts[item : item + 1], matching.width, roles_of).bag(0, 0, index.lengths[item])
+
+    def verified(texts: _Shingled, text: int, length: int, starts: np.ndarray) -> Iterator[tuple]:
+        (members, fingerprints), (hashes, bounds), best = of_length(length), texts.shingles, {}
+        size = min(length, bounds[text + 1] - bounds[text])
+        for some in np.split(starts, run_starts((starts - starts[0]) // _WINDOWS_AT_ONCE))[1:]:
+            windows, near = fingerprints.search(simhashes(hashes, texts.weights, some, some + size))
+            for start, item in zip((some[windows] - bounds[text]).tolist(), members[near].tolist()):
+                window = texts.bag(text, start, size)
+                common = (window & bag_of(item)).total()
+                either = window.total() + bag_of(item).total() - common
+                if 100 * common >= matching.min_percent * either and common / either > best.get(item, (0,))[0]:
+                    best[item] = common / either, start
         for item, (similarity, start) in best.items():
-            yield benchmark[item][0], start, size + matching.width - 1, similarity
+            n_words, *lines = texts.extent(text, start, size)
+            yield index.ids[item], start, n_words, similarity, *lines
 
     def find(batch: pa.Array) -> pa.Array:
-        texts, hits, leaks = _Shingled(batch, matching.width), defaultdict(list), [[] for _ in range(len(batch))]
-        hashes, offsets = texts.shingles
-        suspects = np.flatnonzero(might_be_known.take((hashes >> (64 - _FILTER_BITS)).view(np.int64)))
-        found, entries = find_all(known, hashes[suspects])
-        owners = np.searchsorted(offsets, suspects[found], side="right") - 1
-        positions = suspects[found] - offsets[owners]
-        for text, length, place in zip(owners.tolist(), known_lengths[entries].tolist(), positions.tolist()):
-            hits[text, length].append(place)
-        for (text, length), places in hits.items():
-            leaks[text] += verified(texts, text, length, places)
-        return pa.array(leaks, pa.list_(pa.struct(_LEAK)))
+        texts, leaks = _Shingled(batch, matching.width, roles_of), [set() for _ in range(len(batch))]
+        for text, length, starts in index.promising_windows(texts.shingles):
+            leaks[text].update(verified(texts, text, length, starts))
+        return pa.array(map(list, leaks), pa.list_(pa.struct(_LEAK)))
 
     return find
-
-
-def _candidates(
-    index: HammingIndex, hashes: np.ndarray, weights: np.ndarray, hits: list[int], size: int, min_percent: int
-) -> Iterator[tuple[int, int]]:
-    """The start of each window and the item near it, by ascending start.
-
-    ``hits`` are the shingles that occur in any item of the index. A window with too little of its weight in them
-    would fail the verification against every item, so it needs no fingerprint.
-    """
-    shared = np.zeros_like(weights)
-    shared[hits] = weights[hits]
-    starts = np.flatnonzero(100 * _window_sums(shared, size) >= min_percent * _window_sums(weights, size))
-    for some in np.split(starts, run_starts(starts // _WINDOWS_AT_ONCE))[1:]:
-        windows, members = index.search(simhashes(hashes, weights, some, size))
-        yield from zip(some[windows].tolist(), members.tolist())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stackquarry.llm.batches import PORTION_BYTES, find_all, offsets_of, per_text, places_in_runs, portions, run_starts
 from stackquarry.llm.tables import settle
-from stackquarry.llm.texts import CharacterMap, Runs, code_points, hash_shingles, scramble
+from stackquarry.llm.texts import CharacterMap, Runs, code_points, hash_runs, hash_shingles, scramble
 from stackquarry.operators.ranking import total_before
 from stackquarry.runtime.sizing import collect_bounded
 
@@ -137,8 +137,7 @@ def _read_words(texts: pa.Array, fold: CharacterMap) -> tuple[_Words, np.ndarray
     is_inside = characters > 0
     edges = np.flatnonzero(np.diff(is_inside, prepend=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    mixed = scramble(places_in_runs(lengths) << 32 | characters[is_inside])
-    hashes, tokens = np.unique(np.diff(mixed.cumsum()[lengths.cumsum() - 1], prepend=np.uint64(0)), return_inverse=True)
+    hashes, tokens = np.unique(hash_runs(characters[is_inside], lengths), return_inverse=True)
     examples = np.empty(len(hashes), np.int64)
     examples[tokens] = np.arange(len(tokens))
     # Each text ends in a space, so the characters on both sides of a word are 0, even at the very start.

@@ -114,6 +114,12 @@ def hash_words(words: Runs) -> Runs:
     return Runs(np.diff(parts.cumsum()[n_reads.cumsum() - 1], prepend=np.uint64(0)), words.offsets)
 
 
+def hash_runs(characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of consecutive, non-empty runs of characters."""
+    mixed = scramble(places_in_runs(lengths) << 32 | characters)
+    return np.diff(mixed.cumsum()[lengths.cumsum() - 1], prepend=np.uint64(0))
+
+
 def hash_shingles(units: Runs, width: int) -> Runs:
     """A hash, of the units' type, of every ``width`` units in a row. A shorter text that has any is one shingle."""
     half = 4 * units.values.itemsize

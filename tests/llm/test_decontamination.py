@@ -4,23 +4,32 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stackquarry.llm.decontamination import HammingIndex, Matching, drop_contaminated, find_leaks, with_long_lines
+from stackquarry.llm import decontamination
+from stackquarry.llm.decontamination import ItemIndex, Matching, drop_contaminated, find_leaks, with_long_lines
+from stackquarry.llm.simhash import HammingIndex
 from tests.llm.corpora import as_documents, edited, invent_words
+from tests.tables import stored_rows
 
 BENCHMARK = "item_id bigint, text string"
 
 
-def similarity(first: list[str], second: list[str]) -> float:
+def leaks_in(texts: list[str], items: list[str]) -> list[list[dict]]:
+    index = ItemIndex([(number, item.encode()) for number, item in enumerate(items)], Matching())
+    return decontamination.leak_finder(index)(pa.array(texts)).to_pylist()
+
+
+def similarity(first: list[str], second: list[str], width: int) -> float:
     bags = [Counter(), Counter()]
     for bag, words in zip(bags, (first, second)):
-        for start in range(len(words) - 4):
-            bag[tuple(words[start : start + 5])] += len("".join(words[start : start + 5]).encode())
+        for start in range(len(words) - width + 1):
+            bag[tuple(words[start : start + width])] += len("".join(words[start : start + width]))
     return (bags[0] & bags[1]).total() / (bags[0] | bags[1]).total()
 
 
-@pytest.mark.parametrize("radius", [0, 7, 8, 31])
+@pytest.mark.parametrize("radius", [0, 7, 8, 12, 31, 35])
 def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     generator = np.random.default_rng(radius)
     bits = generator.random((80, 128)) < 0.5
@@ -30,8 +39,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     assert np.array_equal(HammingIndex(stored, radius).search(queries), expected)
 
 
-@pytest.mark.parametrize("part_bytes", [1500, 1 << 20])
-def test_leaks_equal_those_of_all_windows(spark, part_bytes):
+@pytest.mark.parametrize("matching", [Matching(), Matching(part_bytes=1500), Matching(5, 80, 31)])
+def test_leaks_equal_those_of_all_windows(spark, matching):
     generator = random.Random(0)
     items = [invent_words(generator, length) for length in (5, 15, 40, 40, 70, 120, 200)]
     texts = [items[5][:-6], items[2] + items[1] + items[2]]
@@ -42,12 +51,13 @@ def test_leaks_equal_those_of_all_windows(spark, part_bytes):
     expected = set()
     for doc, words in enumerate(texts):
         for item_id, item in enumerate(items):
-            scores = [similarity(words[at : at + len(item)], item) for at in range(max(len(words) - len(item), 0) + 1)]
-            if max(scores) >= 0.8:
+            starts = range(max(len(words) - len(item), 0) + 1)
+            scores = [similarity(words[at : at + len(item)], item, matching.width) for at in starts]
+            if 100 * max(scores) >= matching.min_percent:
                 expected.add((doc, item_id, scores.index(max(scores)), min(len(item), len(words)), max(scores)))
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK)
-    found = find_leaks(as_documents(spark, map(" ".join, texts)), benchmark, Matching(part_bytes=part_bytes))
-    assert {(row.doc_id, *leak) for row in found.collect() for leak in row.leaks} == expected
+    found = find_leaks(as_documents(spark, map(" ".join, texts)), benchmark, matching)
+    assert {(row.doc_id, *leak[:4]) for row in found.collect() for leak in row.leaks} == expected
     assert sum(leak[-1] < 1 for leak in expected) > 5
 
 
@@ -55,11 +65,11 @@ def test_odd_rows_and_clashing_columns(spark):
     item = "which river is the longest in the world"
     benchmark = spark.createDataFrame([(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "the")], BENCHMARK)
     rows = [
-        (None, None, "a"), (1, "", "b"), (2, "the", "c"), (2, "the", "c"), (3, "x " * 300_000 + item.upper() + "?", "d")
+        (None, None, "a"), (1, "", "b"), *[(2, "the end", "c")] * 2, (3, "x " * 300_000 + item.upper() + "?", "d")
     ]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, leaks string")
     leaks = [list(map(tuple, row.leaks)) for row in find_leaks(documents, benchmark).collect()]
-    assert leaks == [[], [], [], [], [(None, 300_000, 8, 1.0), (1, 300_000, 8, 1.0)]]
+    assert leaks == [[], [], [], [], [(None, 300_000, 8, 1.0, 0, 1), (1, 300_000, 8, 1.0, 0, 1)]]
     assert list(map(tuple, drop_contaminated(documents, benchmark).collect())) == rows[:4]
     assert drop_contaminated(documents, benchmark.where("item_id > 1")).count() == 5
     assert drop_contaminated(documents, benchmark.limit(0)).count() == 5
@@ -73,3 +83,48 @@ def test_a_long_line_of_an_item_can_count_as_a_leak(spark):
     documents = as_documents(spark, [f"well {question}", f"well {hint}"])
     assert drop_contaminated(documents, benchmark).count() == 2
     assert [row.doc_id for row in drop_contaminated(documents, with_long_lines(benchmark)).collect()] == [1]
+
+
+@pytest.mark.parametrize(
+    ("item", "holder", "other"),
+    [
+        ("Name the longest river", "Quiz. name the longest river!", "Name the longest road"),
+        ("Paris", "PARIS.", "Paris is large"),
+        ("世界上最长的河流是哪一条？", "请问世界上最长的河流是哪一条呢", "世界上最高的山是哪一座？"),
+        ("which café's the first", "He asked “which cafe\u0301’s\u00a0the ﬁr\u00adst”—twice", "which café's next"),
+    ],
+)
+def test_short_unspaced_and_typeset_items_are_found(item, holder, other):
+    found, spared = leaks_in([holder, other], [item])
+    assert ([leak["similarity"] for leak in found], spared) == ([1], [])
+
+
+def test_one_changed_word_hides_few_items_and_shuffled_words_are_no_leak(sample_dir):
+    generator, items = random.Random(2), [row["text"] for row in stored_rows(f"{sample_dir}/benchmark.parquet")]
+    changed, shuffled = [], []
+    for words in map(str.split, items):
+        shuffled.append(" ".join(generator.sample(words, len(words))))
+        words[generator.randrange(1, len(words) - 1)] = "changed"
+        changed.append(" ".join(invent_words(generator, 30) + words + invent_words(generator, 30)))
+    found = [[leak["item_id"] for leak in leaks] for leaks in leaks_in(changed, items)]
+    assert np.mean([item_ids == [number] for number, item_ids in enumerate(found)]) > 0.95
+    assert not any(leaks_in(shuffled, items))
+
+
+def test_a_stock_phrase_of_many_items_takes_no_fingerprint(monkeypatch):
+    generator = random.Random(3)
+    questions = [" ".join(["which of the following is", *invent_words(generator, 8 + n % 40)]) for n in range(1_000)]
+    items, texts = questions[:500], questions[500:]
+    find = decontamination.leak_finder(ItemIndex([(None, item.encode()) for item in items], Matching()))
+    monkeypatch.delattr(decontamination, "simhashes")
+    assert not any(find(pa.array(texts)).to_pylist())
+
+
+def test_only_documents_with_a_line_of_their_former_leak_go(spark):
+    generator = random.Random(4)
+    own, *lines = (" ".join(invent_words(generator, 10)) for _ in range(5))
+    benchmark = spark.createDataFrame([(1, "\n".join(lines))], BENCHMARK)
+    originals = as_documents(spark, ["\n\n".join([own, *lines, own])] * 3 + [lines[0]])
+    shortened = as_documents(spark, [f"{own}\n{lines[3]}", f"{own}\n\n", None, lines[0]])
+    kept = decontamination.drop_leak_remnants(shortened, originals, benchmark)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3]
