@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in DataFrame operations alone.
 
 Each source's documents are laid end to end in a seeded order, once per allowed epoch, and cut into blocks of equal
-size. Sources win the seats of the mix by the highest quotients ``weight / (2 * seats won + 1)``, until they run out
-of blocks. Consecutive seats form a shard, so every shard has a whole-number quota for each source. A seeded lottery
-then tells which blocks fill a source's seats, using up one epoch before the next.
+size. Sources win the seats of the mix by the highest quotients ``weight / (2 * seats won + 1)``, until they reach their
+targets. Consecutive seats form a shard, so every shard has a whole-number quota for each source. A seeded lottery
+then tells which blocks fill a source's seats, using up one epoch before the next. Its last seat takes only the words
+that its target still lacks.
 """
 
 import math
@@ -20,8 +21,7 @@ from stackquarry.operators.joins import skew_join
 from stackquarry.operators.ranking import total_before
 from stackquarry.runtime.sizing import broadcast_if_small
 
-MAX_BLOCK_WORDS = 2048
-_MIN_BLOCKS_PER_SOURCE = 256
+BLOCK_WORDS = 2048
 
 
 class Mix(NamedTuple):
@@ -48,40 +48,40 @@ def plan_mix(
     weights: DataFrame,
     share: float = 1.0,
     max_epochs: int = 3,
-    block_words: int | None = None,
+    block_words: int = BLOCK_WORDS,
     blocks_per_shard: int = 4096,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``share`` times all words of ``text``, divided by the ``weight`` of each ``source``.
 
     A target stops at ``max_epochs`` times its source's size, and the excess is shared by weight among the others.
-    Each source gets its target to within about a block. By default blocks have 2,048 words, or fewer if that
-    would give some source under 256 of them. The same rows and seed give the same plan on any partitioning.
+    Each source gets its target to the nearest word, in blocks of ``block_words`` and at most one shorter one. The same
+    rows and seed give the same plan on any partitioning.
 
     Null is a source like any other. A source without a positive weight gives nothing, and of repeated weights the
     largest holds. Equal quotients go to the smaller source name. A null or empty text has size 0. Rows with null or
-    repeated ids each count, a long text is spread over many blocks, and other columns are ignored.
+    repeated ids each count, a long text is spread over many blocks, and other columns are ignored. No rows give an
+    empty plan.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size")
     rows = settle(documents.select(*_keys(), size, F.monotonically_increasing_id().alias("row")))
-    sources = broadcast_if_small(_targets(rows, weights, share, max_epochs))
-    n_sources, smallest = sources.agg(F.count("*"), F.min(F.when(F.col("weight") > 0, F.col("claim")))).first()
-    block_words = block_words or int(min(max((smallest or 0) // _MIN_BLOCKS_PER_SOURCE, 1), MAX_BLOCK_WORDS))
-    # A source that gives all it has needs a whole seat for its last, shorter block.
-    quota = F.col("target") / block_words
-    quota = F.when(F.col("claim") >= max_epochs * F.col("source_size"), F.ceil(quota)).otherwise(quota)
-    n_seats, total_weight = (total or 0 for total in sources.agg(F.round(F.sum(quota)), F.sum("weight")).first())
+    n_wanted = F.round("target").cast("bigint")
+    quotas = {"n_wanted": n_wanted, "n_seats": _whole_times(n_wanted + block_words - 1, F.lit(block_words))}
+    sources = broadcast_if_small(_targets(rows, weights, share, max_epochs).withColumns(quotas))
+    n_seats, total_weight = (total or 0 for total in sources.agg(F.sum("n_seats"), F.sum("weight")).first())
 
     rows = skew_join(rows, sources, "origin")
     order = [F.xxhash64(F.lit(seed), "document"), "document", "row"]
     placed = total_before(rows, "size", "start", ["origin"], _bucket(order[0], F.col("n_rows")), order)
     spans = settle(_cut_into_blocks(placed, max_epochs, block_words))
     blocks = skew_join(spans.where(F.col("offset") == 0).select("origin", "block", "epoch"), sources, "origin")
-    seats = settle(_apportion(blocks, int(n_seats), total_weight, quota + n_sources))
+    seats = settle(_apportion(blocks, n_seats, total_weight))
     seats = seats.withColumn("shard", F.floor(F.col("seat") / blocks_per_shard))
 
-    drawn = _draw(blocks, block_words, seed).join(seats, ["origin", "turn"]).select("origin", "block", "shard", "seat")
-    spans = spans.join(drawn, ["origin", "block"]).drop("block")
+    drawn = _draw(blocks, block_words, seed).join(seats, ["origin", "turn"])
+    fitting = F.least("n_words", F.col("room") - F.col("offset"))
+    spans = spans.join(drawn, ["origin", "block"]).withColumn("n_words", fitting)
+    spans = spans.where(F.col("n_words") > 0).drop("block", "turn", "room")
     taken = rows.join(spans.groupBy("row").agg(F.sum("n_words").alias("taken")), "row", "left").fillna({"taken": 0})
     return Mix(
         taken.select("document.doc_id", "size", "source_size", "target", "taken"),
@@ -140,6 +140,10 @@ def _targets(rows: DataFrame, weights: DataFrame, share: float, max_epochs: int)
     return sources.withColumn("target", F.least("claim", supply.cast("double")))
 
 
+def _whole_times(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
+
+
 def _bucket(lottery: Column, n_rows: Column) -> Column:
     """One of about as many buckets as each has rows."""
     return F.pmod(lottery, F.ceil(F.sqrt(n_rows)))
@@ -150,7 +154,7 @@ def _cut_into_blocks(placed: DataFrame, max_epochs: int, block_words: int) -> Da
     placed = placed.where((F.col("size") > 0) & (F.col("target") > 0))
     placed = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     start = F.col("start") + F.col("epoch") * F.col("source_size")
-    first, last = (F.call_function("div", word, F.lit(block_words)) for word in (start, start + F.col("size") - 1))
+    first, last = (_whole_times(word, F.lit(block_words)) for word in (start, start + F.col("size") - 1))
     block_start = F.col("block") * block_words
     low, high = F.greatest(start, block_start), F.least(start + F.col("size"), block_start + block_words)
     return placed.withColumn("block", F.explode(F.sequence(first, last))).select(
@@ -161,18 +165,20 @@ def _cut_into_blocks(placed: DataFrame, max_epochs: int, block_words: int) -> Da
     )
 
 
-def _apportion(blocks: DataFrame, n_seats: int, total_weight: float, max_turns: Column) -> DataFrame:
-    """The ``seat`` that each winning ``turn`` of a source takes. A source bids once for each block that it has."""
-    bids = blocks.where(F.col("block") <= max_turns).select("origin", "weight", F.col("block").alias("turn"))
+def _apportion(blocks: DataFrame, n_seats: int, total_weight: float) -> DataFrame:
+    """The ``seat`` that each ``turn`` of a source wins. A source bids once for each block of its target."""
+    bids = blocks.where(F.col("block") < F.col("n_seats")).select("origin", "weight", F.col("block").alias("turn"))
     inverse_quotient = (2 * F.col("turn") + 1) / F.col("weight")
     bucket = F.floor(inverse_quotient * (total_weight / math.sqrt(4 * n_seats + 1)))
     ranked = total_before(bids.withColumn("one", F.lit(1)), "one", "seat", [], bucket, [inverse_quotient, "origin"])
-    return ranked.where(F.col("seat") < n_seats).select("origin", "turn", "seat")
+    return ranked.select("origin", "turn", "seat")
 
 
 def _draw(blocks: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """The ``turn`` at which each block of a source is used."""
-    lottery = F.xxhash64(F.lit(seed), "origin", "block")
-    bucket = F.struct("epoch", _bucket(lottery, F.col("source_size") / block_words).alias("lot"))
+    """The ``turn`` at which each block of a source is used, and the ``room`` that the target has left then."""
+    lottery, size = F.xxhash64(F.lit(seed), "origin", "block"), F.col("source_size")
+    # A block that reaches past the end of an epoch comes after all that lie within it.
+    first, last = (_whole_times(F.col("block") * block_words + offset, size) for offset in (0, block_words - 1))
+    bucket = F.struct((first + last).alias("stage"), _bucket(lottery, size / block_words).alias("lot"))
     drawn = total_before(blocks.withColumn("one", F.lit(1)), "one", "turn", ["origin"], bucket, [lottery, "block"])
-    return drawn.select("origin", "block", "turn")
+    return drawn.select("origin", "block", "turn", (F.col("n_wanted") - F.col("turn") * block_words).alias("room"))

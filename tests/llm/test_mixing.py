@@ -72,12 +72,22 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark, mix, rows):
     assert sorted(mix.documents.collect()) == sorted(same.documents.collect()) != sorted(other.documents.collect())
 
 
+def test_a_tiny_weight_leaves_the_blocks_of_other_sources_whole(spark, rows):
+    weights = spark.createDataFrame([("B", 1.0), ("a", 0.001), ("b", 9.0), (None, 1.0)], "source string, weight double")
+    mix = plan_mix(spark.createDataFrame(rows, DOCUMENTS), weights)
+    blocks = defaultdict(list)
+    for source, _, n_words in mix.spans.groupBy("origin.source", "seat").sum("n_words").orderBy("seat").collect():
+        blocks[source].append(n_words)
+    assert blocks == {"B": [2048, 201], "a": [2], "b": [1500], None: [2048, 201]}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [
         (None, "a b", "x"), (1, None, "x"), (2, " ", "y"), (3, "c", "x"), (3, "c", "x"), (4, "d e f g", "unweighted")
     ]
     documents = spark.createDataFrame([(*row, "clash", 1) for row in rows], f"{DOCUMENTS}, size string, seat int")
-    mix = plan_mix(documents, spark.createDataFrame([("x", 1), ("x", None), ("y", 5)], "source string, weight int"))
+    weights = spark.createDataFrame([("x", 1), ("x", None), ("y", 5)], "source string, weight int")
+    mix = plan_mix(documents, weights, block_words=1)
     assert Counter(map(tuple, mix.documents.collect())) == Counter(
         [(None, 2, 4, 8, 4), (1, 0, 4, 8, 0), (2, 0, 0, 0, 0), (3, 1, 4, 8, 2), (3, 1, 4, 8, 2), (4, 4, 4, 0, 0)]
     )
