@@ -6,10 +6,10 @@ exact corpus count plus one, and all unknown words together have one. The counts
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,13 @@ from stackquarry.llm.gru import Network, Trainer
 from stackquarry.llm.tables import settle
 from stackquarry.llm.texts import Runs, joined_bytes, split_words
 from stackquarry.operators.joins import skew_join
+from stackquarry.runtime.workspace import fresh_folder
 
 N_SPELLING_GROUPS = 251
 _COUNTED_BYTES = 2 << 20
 _SCORED_BYTES = 8 << 20
 _WORDS_PER_FLUSH = 600_000
-_SYMBOLS_PER_LESSON = 1 << 20
+_MIN_ROUNDS = 4
 _WEIGHTS_PER_SLICE = 512
 
 
@@ -81,15 +82,19 @@ def train_language_model(
     window: int = 16,
     n_listed: int = 4096 - N_SPELLING_GROUPS,
     n_cached: int = 250_000,
-    rates: Sequence[float] = (0.02, 0.015, 0.01, 0.005),
+    rate: float = 0.02,
+    shard_tokens: int = 1 << 20,
     seed: int = 0,
 ) -> LanguageModel:
     """Count all tokens of ``text``, and train a network of ``width`` units for one pass over all of them.
 
-    The pass has one round per learning rate, each on its own share of the documents. In a round every task trains
-    a copy on its partition, and the copies are averaged by their tokens. The counts of the ``n_cached`` commonest
-    words go to every task, which saves shuffling but changes no score. A null text is an end token alone, and
-    repeated rows count each time. Without rows the model stays untrained.
+    The rows are dealt, by a hash of their text and ``doc_id``, into shards of about ``shard_tokens``, and the shards
+    into rounds, whose number grows with the logarithm of theirs. In a round every shard trains a copy, at a ``rate``
+    that falls from round to round, and the copies are averaged by their tokens. So the model depends only on the rows
+    and the seed, not on files or cores.
+
+    The counts of the ``n_cached`` commonest words go to every task, which saves shuffling but changes no score. A null
+    text is an end token alone, and repeated rows count each time. Without rows the model stays untrained.
     """
     texts = documents.select("text")
     counted = texts.mapInArrow(_count_words, "word binary, n bigint")
@@ -98,14 +103,19 @@ def train_language_model(
     groups = groups.agg(F.sum("n").alias("n"), F.count("*").alias("n_types"), F.min("n").alias("least")).toArrow()
     vocabulary, frequencies = _choose_vocabulary(counts, groups, n_listed, max(n_cached, n_listed))
 
+    n_tokens, n_types = (int(groups[name].to_numpy().sum()) for name in ("n", "n_types"))
+    n_rounds = max(_MIN_ROUNDS, (n_tokens // shard_tokens).bit_length())
+    n_shards = n_tokens // (shard_tokens * n_rounds) + 1
+    dealt = _deal(documents, _listed_only(vocabulary), n_rounds, n_shards, seed)
+
     network = Network.from_frequencies(frequencies, width, seed)
-    for turn, rate in enumerate(rates):
-        share = texts.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(len(rates))) == turn)
-        train = partial(_train_copy, Trainer(network, vocabulary.end, window, rate), _listed_only(vocabulary))
-        copies = share.mapInArrow(train, "start bigint, n_tokens bigint, weights binary")
+    for turn in range(n_rounds):
+        shards = dealt.where(F.col("round") == turn).repartitionById(n_shards, "shard")
+        trainer = partial(Trainer, network, vocabulary.end, window, rate * (1 - turn / n_rounds))
+        train, schema = partial(_train_copies, trainer, shard_tokens), "start bigint, n_tokens bigint, weights binary"
+        copies = shards.sortWithinPartitions("shard", "lot").mapInArrow(train, schema)
         if slices := sorted(copies.groupBy("start").applyInArrow(_average, "start bigint, weights binary").collect()):
             network = network.with_weights(np.concatenate([np.frombuffer(part, np.float32) for _, part in slices]))
-    n_tokens, n_types = (int(groups[name].to_numpy().sum()) for name in ("n", "n_types"))
     return LanguageModel(network, vocabulary, counts, n_tokens, n_types)
 
 
@@ -183,20 +193,36 @@ def _listed_only(vocabulary: Vocabulary) -> Vocabulary:
     return replace(vocabulary, words=vocabulary.words.take(np.arange(n)), counts=vocabulary.counts[:n])
 
 
-def _train_copy(
-    trainer: Trainer, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The weights after training on a partition, in slices, so that no task has to average whole copies."""
+def _deal(documents: DataFrame, vocabulary: Vocabulary, n_rounds: int, n_shards: int, seed: int) -> DataFrame:
+    """Each row's ``symbols``, ``shard`` and ``lot``, stored in a folder per ``round``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            words = split_words(batch["text"])
+            symbols = vocabulary.to_symbols(vocabulary.slots_of(words.values)[0], words.offsets).astype(np.uint16)
+            rows = np.split(symbols, (words.lengths + 1).cumsum()[:-1])
+            yield pa.record_batch({"lot": batch["lot"], "symbols": [row.tobytes() for row in rows]})
 
-    def encode(batch: pa.RecordBatch) -> np.ndarray:
-        words = split_words(batch["text"])
-        return vocabulary.to_symbols(vocabulary.slots_of(words.values)[0], words.offsets)
+    if len(vocabulary.symbols) > 1 << 16:
+        raise ValueError("The network takes at most 65,536 listed words and spelling groups.")
+    lots = documents.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"), "text")
+    places = {"shard": F.pmod(F.hash("lot"), F.lit(n_shards)), "round": F.pmod("lot", F.lit(n_rounds))}
+    dealt = lots.mapInArrow(encode, "lot bigint, symbols binary").withColumns(places)
+    folder = fresh_folder(documents.sparkSession, "symbols")
+    dealt.write.partitionBy("round").parquet(folder)
+    return documents.sparkSession.read.schema(dealt.schema).parquet(folder)
 
-    n_tokens = 0
-    for lesson in map(np.concatenate, gathered(map(encode, portions(batches)), len, _SYMBOLS_PER_LESSON)):
-        trainer.learn(lesson)
-        n_tokens += len(lesson)
-    if n_tokens:
+
+def _train_copies(
+    new_trainer: Callable[[], Trainer], shard_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The weights after training on each shard, in slices, so that no task has to average whole copies."""
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["symbols"].to_pylist()))
+    for _, shard in groupby(rows, lambda row: row[0]):
+        trainer, n_tokens, documents = new_trainer(), 0, (np.frombuffer(symbols, np.uint16) for _, symbols in shard)
+        for lesson in gathered(documents, len, 2 * shard_tokens):
+            trainer.learn(np.concatenate(lesson, dtype=np.int32))
+            n_tokens += sum(map(len, lesson))
         starts = np.arange(0, len(trainer.network.weights), _WEIGHTS_PER_SLICE)
         slices = [part.tobytes() for part in np.split(trainer.network.weights, starts[1:])]
         yield pa.record_batch({"start": starts, "n_tokens": np.full(len(starts), n_tokens), "weights": slices})

@@ -67,7 +67,7 @@ def test_counts_are_exact_on_odd_rows_whatever_is_cached(spark):
     )
     scores = []
     for n_cached in (20, 10_000):
-        model = train_language_model(as_documents(spark, training), n_listed=10, n_cached=n_cached, rates=[0.01])
+        model = train_language_model(as_documents(spark, training), n_listed=10, n_cached=n_cached)
         assert (model.n_tokens, model.n_types) == (counts.total(), len(counts))
         smoothed = model.vocabulary.group_totals.sum() + (model.vocabulary.counts[:10] + 1).sum()
         assert smoothed == counts.total() + len(counts) + N_SPELLING_GROUPS
@@ -88,8 +88,41 @@ def test_held_out_text_is_likelier_in_its_own_order(spark):
     assert scores[1] < bases[0] < 2 * scores[0] < 0
 
 
+def test_scores_do_not_depend_on_the_partitions_of_the_input(spark):
+    generator = random.Random(5)
+    documents = as_documents(spark, [" ".join(invent_words(generator, 40)) for _ in range(200)])
+    models = (train_language_model(documents.repartition(n), n_listed=50, shard_tokens=1_000) for n in (1, 4, 64))
+    first, *others = (by_id(score_documents(documents, model), "score") for model in models)
+    assert others == [pytest.approx(first, rel=1e-6)] * 2
+
+
+def test_the_score_is_that_of_a_plain_network_reading_token_by_token(spark):
+    generator = random.Random(6)
+    training, words = [invent_words(generator, 50) for _ in range(60)], [*invent_words(generator, 300), "unseen"]
+    model = train_language_model(as_documents(spark, map(" ".join, training)), n_listed=40)
+    network, vocabulary, counts = model.network, model.vocabulary, Counter(word for text in training for word in text)
+    listed = [word.decode() for word in vocabulary.words[:40].to_pylist()]
+
+    def log_share(logits: np.ndarray, chosen: int) -> float:
+        return math.log10(math.exp(logits[chosen]) / np.exp(logits).sum())
+
+    state, previous, expected = np.zeros(network.width), vocabulary.end, 0
+    for word in [*words, ""]:
+        given = np.split(network.from_input @ network.embedding[previous] + network.gate_bias[:, 0], 3)
+        carried = np.split(network.from_state @ state, 3)
+        reset, keep = (1 / (1 + np.exp(-given[gate] - carried[gate])) for gate in (0, 1))
+        state = keep * state + (1 - keep) * np.tanh(given[2] + reset * carried[2])
+        group = int.from_bytes((word.encode() + b"\0")[:2]) % N_SPELLING_GROUPS
+        previous = vocabulary.symbols[listed.index(word) if word in listed else 40 + group]
+        expected += log_share(network.to_class @ [*state, 1], previous // 64)
+        expected += log_share(network.to_member[previous // 64] @ [*state, 1], previous % 64)
+        expected += 0 if word in listed else math.log10((counts[word] + 1) / vocabulary.group_totals[group])
+    (found,) = score_documents(as_documents(spark, [" ".join(words)]), model).collect()
+    assert found.score == pytest.approx(expected, rel=1e-5)
+
+
 def test_no_documents(spark):
-    model = train_language_model(as_documents(spark, []), rates=[0.01])
+    model = train_language_model(as_documents(spark, []))
     assert score_documents(as_documents(spark, []), model).collect() == []
     (row,) = score_documents(as_documents(spark, ["a b"]), model).collect()
     assert row[:4] == (0, 3, 0, 0.0) and -20 < row.score < 0
