@@ -26,24 +26,42 @@ _FURNITURE_WORDS = set(
     "notice pagination popup promo related replies reply search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
-_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_ARTICLE_WORDS = {"article", "entry", "hentry", "post", "story"}
+# First words of names that tell what a thing is about or has, not what it is, and words for a mere place or form.
+_TOPIC_PREFIXES = {"author", "category", "format", "has", "no", "tag", "topic", "with", "without"}
+_LAYOUT_WORDS = set(
+    "area articles bar block bottom box container content inline left links list main page panel posts reader right "
+    "section site stories top user wrap wrapper".split()
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``box`` is the nearest block element around it, and ``n_plain`` counts its text outside links."""
+    """An element. ``box`` is the nearest block element around it, and ``n_plain`` counts its text outside links.
+
+    It or an element around it may have the tag of furniture, a name of furniture, or an anchor that hints at some.
+    """
 
     tag: str
     parent: "Element | None" = None
     box: "Element | None" = None
+    classes: str = ""
     is_hidden: bool = False
-    is_furniture: bool = False
+    has_furniture_tag: bool = False
+    has_furniture_name: bool = False
+    has_furniture_hint: bool = False
+    is_main: bool = False
     is_article: bool = False
+    is_article_part: bool = False
     has_landmark: bool = False
     n_plain: int = 0
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.has_furniture_tag or self.has_furniture_name
+
 
 @dataclass(slots=True)
 class TextBlock:
@@ -69,10 +87,35 @@ def read_blocks(html: str) -> tuple[list[TextBlock], list[Element]]:
     # What holds the title and most of the text wraps the page, even if it is a form or is called "has-sidebar".
     for element in reader.elements[1:]:
         is_wrapper = element.has_landmark and 2 * element.n_plain > reader.elements[0].n_plain
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
+        element.has_furniture_tag = element.parent.has_furniture_tag or element.has_furniture_tag and not is_wrapper
+        element.has_furniture_name = element.parent.has_furniture_name or element.has_furniture_name and not is_wrapper
+        element.has_furniture_hint |= element.parent.has_furniture_hint
     return reader.blocks, reader.elements
 
 
+def _read_names(element: Element, attributes: dict[str, str], is_in_content: bool) -> None:
+    """Mark an element by its tag and by the words of each of its names."""
+    element.is_main = "main" in (element.tag, attributes.get("role"))
+    element.is_article, is_header = element.tag == "article", element.tag == "header"
+    for attribute in attributes.keys() & {"class", "id", "role", "itemprop"}:
+        for name in attributes[attribute].split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            if not words or words[0] in _TOPIC_PREFIXES:
+                continue
+            is_header |= "header" in words
+            element.is_article |= words[-1] in _ARTICLE_WORDS and element.tag in ("div", "section", "main")
+            element.is_article_part |= not _ARTICLE_WORDS.isdisjoint(words)
+            if not _FURNITURE_WORDS.isdisjoint(words):
+                # The id of a heading or section is usually made from its title, which may be about anything.
+                is_anchor = attribute == "id" and (element.tag in HEADINGS or element.tag == "section")
+                is_title = is_anchor and bool(set(words) - _FURNITURE_WORDS - _LAYOUT_WORDS - _ARTICLE_WORDS)
+                element.has_furniture_hint |= is_title
+                element.has_furniture_name |= not is_title
+    # The header of an article holds its title, whereas any other belongs to the site.
+    is_site_header = is_header and not element.is_article_part and not is_in_content
+    element.has_furniture_tag = element.tag in _FURNITURE_TAGS or is_site_header
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -90,13 +133,9 @@ class _BlockReader(HTMLParser):
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
         attributes, parent = {name: value or "" for name, value in attrs}, self._open[-1]
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        element = Element(tag if tag != "a" or "href" in attributes else "span", parent, self._box())
-        element.is_article = tag == "article" or bool(words & _ARTICLE_WORDS)
-        # The header of an article holds its title, whereas any other belongs to the site.
-        is_site_header = "header" in {tag, *words} and not element.is_article and not self._n_open["article"]
-        element.is_furniture = tag in _FURNITURE_TAGS or is_site_header or bool(words & _FURNITURE_WORDS)
+        shown_as = tag if tag != "a" or "href" in attributes else "span"
+        element = Element(shown_as, parent, self._box(), attributes.get("class", ""))
+        _read_names(element, attributes, parent.is_article or self._n_open["article"] + self._n_open["main"] > 0)
         element.is_hidden = (
             parent.is_hidden
             or tag in _HIDDEN_TAGS

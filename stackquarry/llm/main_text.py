@@ -1,12 +1,12 @@
 """Separating the article of a page from its boilerplate by a minimum cut.
 
-A logistic classifier gives each block of text its log odds of being content, and explicit markup shifts them.
-These are the capacities to the terminals. Edges tie each block to the next one and to its next sibling of the same
-tag, so that a short line between paragraphs stays with them and a sentence inside a menu goes with the menu.
+A logistic classifier gives each block of text its log odds of being content, from its words and the markup around it.
+These are the capacities to the terminals, up to a bound that two neighbours can outvote. Edges tie each block to the
+next one and to its next sibling of the same tag, so that a bare link between paragraphs stays with them and a
+sentence inside a menu goes with the menu. Where markup draws a border between two blocks, their edge is weak.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -15,25 +15,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackquarry.llm.article_region import find_region
 from stackquarry.llm.batches import per_text, portions
 from stackquarry.llm.html_blocks import HEADINGS, Element, TextBlock, read_blocks
 from stackquarry.llm.min_cut import source_side
 
 # The features of a block, and the weights that fitting starts from and is drawn back to.
-PRIOR_WEIGHTS = {
+_TEXT_WEIGHTS = {
     "constant": -5.0,
     "log_length": 0.7,
-    "link_share": -8.0,
+    "link_share": -10.0,
     "ends_sentence": 0.5,
     "is_heading": 1.5,
     "is_paragraph": 0.5,
-    "is_in_densest_part": 4.0,
+    "is_in_region": 5.25,
 }
-# What markup adds to the log odds: inside furniture, beside a marked article, and inside that article.
-_IN_FURNITURE, _BESIDE_ARTICLE, _IN_ARTICLE = -30.0, -8.0, 5.0
+_MARKUP_WEIGHTS = {
+    "is_in_marked_article": 2.0,
+    "is_beside_marked_article": -3.0,
+    "has_furniture_tag": -10.0,
+    "has_furniture_name": -9.0,
+    "has_furniture_hint": -1.0,
+}
+PRIOR_WEIGHTS = _TEXT_WEIGHTS | _MARKUP_WEIGHTS
 _PARAGRAPH_TAGS = {"p", "pre", "blockquote"}
+_LONG_BLOCK = 400
 _CAPACITY_PER_LOG_ODDS = 100
-_SIBLING_CAPACITY, _COUSIN_CAPACITY, _DISTANT_CAPACITY = 100, 50, 10
+_MAX_CAPACITY = 350
+_SIBLING_CAPACITY, _COUSIN_CAPACITY, _DISTANT_CAPACITY = 200, 50, 10
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values())) -> DataFrame:
@@ -41,7 +50,7 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = tuple(PRIOR_W
 
     Character references are decoded, and white space within a block becomes one space. A null page or one without
     content gives an empty text, and broken markup gives what a browser would show of it. A column ``text`` is
-    replaced; all others and all rows pass through.
+    replaced; all others and all rows, be they repeated or none, pass through.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -51,7 +60,7 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = tuple(PRIOR_W
 
 
 def fit_block_weights(pages: DataFrame, max_pages: int = 2_000, prior_strength: float = 0.01) -> tuple[float, ...]:
-    """Fit the classifier to the blocks that markup labels beyond doubt, so that it can judge pages without any.
+    """Fit the classifier to the blocks that markup labels, each with and without it, so that it can judge any page.
 
     It learns from the ``max_pages`` different pages with the least hashes. Their blocks are counted by feature
     values, of which there are a few thousand combinations. ``prior_strength`` is the penalty, per block, on the
@@ -76,9 +85,14 @@ def fit_block_weights(pages: DataFrame, max_pages: int = 2_000, prior_strength:
 def main_text(html: str, weights: Sequence[float]) -> str:
     """The content of one page."""
     blocks, elements = read_blocks(html)
-    features, shifts = _describe(blocks, elements)
-    capacities = np.rint((features @ weights + shifts) * _CAPACITY_PER_LOG_ODDS).astype(int).tolist()
-    return "\n".join(blocks[number].text for number in sorted(source_side(capacities, _smoothness_edges(blocks))))
+    features, _ = _describe(blocks, elements)
+    capacities = np.rint(features @ weights * _CAPACITY_PER_LOG_ODDS).clip(-_MAX_CAPACITY, _MAX_CAPACITY)
+    surroundings = features[:, len(_TEXT_WEIGHTS) - 1 : -1].tolist()
+    edges = (
+        (first, second, capacity if surroundings[first] == surroundings[second] else _DISTANT_CAPACITY)
+        for first, second, capacity in _smoothness_edges(blocks)
+    )
+    return "\n".join(blocks[number].text for number in sorted(source_side(capacities.astype(int).tolist(), edges)))
 
 
 def _decoded(htmls: pa.Array) -> Iterator[str]:
@@ -88,46 +102,27 @@ def _decoded(htmls: pa.Array) -> Iterator[str]:
 def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         pages = (_describe(*read_blocks(html)) for html in _decoded(batch["text"]))
-        features, shifts = map(np.concatenate, zip(*pages))
-        rows = pa.array(features[shifts != 0].tolist(), pa.list_(pa.float64()))
-        yield pa.record_batch({"features": rows, "is_content": shifts[shifts != 0] > 0})
+        features, labels = map(np.concatenate, zip(*pages))
+        marked, is_content = features[labels != 0], labels[labels != 0] > 0
+        for shown in marked, marked * (np.arange(len(PRIOR_WEIGHTS)) < len(_TEXT_WEIGHTS)):
+            rows = pa.array(shown.tolist(), pa.list_(pa.float64()))
+            yield pa.record_batch({"features": rows, "is_content": is_content})
 
 
 def _describe(blocks: Sequence[TextBlock], elements: Sequence[Element]) -> tuple[np.ndarray, np.ndarray]:
-    """Each block's features, and what markup adds to its log odds."""
-    densest = _densest_part(blocks, elements)
-    inside = {densest}
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    features, shifts = np.empty((len(blocks), len(PRIOR_WEIGHTS))), np.zeros(len(blocks))
+    """Each block's features, and its label by markup: 1 for content, -1 for boilerplate and 0 if there is none."""
+    region = find_region(blocks, elements)
+    features, labels = np.empty((len(blocks), len(PRIOR_WEIGHTS))), np.zeros(len(blocks))
     for number, block in enumerate(blocks):
-        tag, is_inside = block.element.tag, block.element in inside
-        shape = round(2 * math.log(len(block.text))) / 2, round(block.link_share, 1), block.text[-1] in ".!?。"
-        features[number] = 1, *shape, tag in HEADINGS, tag in _PARAGRAPH_TAGS, is_inside
-        if block.element.is_furniture:
-            shifts[number] = _IN_FURNITURE
-        elif densest.is_article:
-            shifts[number] = _IN_ARTICLE if is_inside else _BESIDE_ARTICLE
-    return features, shifts
-
-
-def _densest_part(blocks: Sequence[TextBlock], elements: Sequence[Element]) -> Element:
-    """The marked article, or else the container of blocks, with the most text outside links and furniture."""
-    articles = {}
-    for element in elements:
-        outer = articles.get(element.parent)
-        is_better = element.is_article and (not outer or element.tag == "article" != outer.tag)
-        articles[element] = element if is_better else outer
-    amounts = Counter({elements[0]: 0})
-    for block in blocks:
-        if not (element := block.element).is_furniture:
-            is_container = element.tag in ("html", "main", "td") or element.tag == "div" and element.box.tag == "html"
-            part = articles[element] or (element if is_container else element.box)
-            amounts[part] += len(block.text) * (1 - block.link_share)
-    # An article that holds the title wins however short it is; any other only counts a few times over.
-    titled = {articles[element] for element in elements if element.tag == "h1" and not element.is_furniture}
-    return max(amounts, key=lambda part: (part in titled, amounts[part] * (4 if part.is_article else 1)))
+        element, is_inside = block.element, block.element in region.elements
+        features[number] = (
+            *(1, round(2 * math.log(min(len(block.text), _LONG_BLOCK))) / 2, round(block.link_share, 1)),
+            *(block.text[-1] in ".!?。", element.tag in HEADINGS, element.tag in _PARAGRAPH_TAGS),
+            *(is_inside, region.is_marked and is_inside, region.is_marked and not is_inside),
+            *(element.has_furniture_tag, element.has_furniture_name, element.has_furniture_hint),
+        )
+        labels[number] = -1 if element.is_furniture else region.is_marked * (2 * is_inside - 1)
+    return features, labels
 
 
 def _smoothness_edges(blocks: Sequence[TextBlock]) -> Iterator[tuple[int, int, int]]:

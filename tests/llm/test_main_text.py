@@ -13,6 +13,16 @@ FIRST = "The river rose through the night and by morning it had covered the lowe
 SECOND = "Farmers moved their animals uphill, and the school stayed closed until Monday."
 BODY, TEXT = f"<p>{FIRST}</p><p>Ok</p><p>{SECOND}</p>", f"{FIRST}\nOk\n{SECOND}"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/b">Latest news</a></ul>'
+BESIDE = f"<div class='sidebar'>{BODY}</div><div id='comments'>{BODY * 3}</div>"
+MAP = "<p><a href='/m'>The map</a></p>"
+DECIDED_BY_NEIGHBOURS = {
+    **{
+        f"<{start}><p>{FIRST}</p>{MAP}<p>{SECOND}</p>": f"{FIRST}\nThe map\n{SECOND}"
+        for start in ("article", "main", "div", "div class='entry-content'", "table><tr><td")
+    },
+    f"<main>{BODY}<ul><li><a href='/1'>Earlier</a><li>Page 2<li><a href='/3'>Later</a></ul></main>": TEXT,
+    f"<div class='a'>{BODY * 4}</div><div class='b'>{MAP}<p>{FIRST * 6}</p>{MAP}</div>": "\n".join([TEXT] * 4),
+}
 PAGES = {
     f"<html><head><title>T</title><script>var a='</p>x'</script><style>p{{}}</style></head><body><header>Site</header>"
     f"<nav>{LINKS}</nav><div class='ad'>{SECOND}</div><article><header><h1>Flood</h1></header>{BODY}</article>"
@@ -28,6 +38,18 @@ PAGES = {
     "<article><p> a&amp;b&#33;&nbsp;\n<i>c</i>d<br>e &lt;p&gt; "
     "<!-- no --><span hidden>no</span><![x]></article>": "a&b! cd e <p>",
     f"<article></article><div class='cookie-notice'>{FIRST}</div>": "",
+    f"<h1 class='post-title'>Flood</h1><div class='post-content'>{BODY}</div>{BESIDE}": f"Flood\n{TEXT}",
+    f"<div class='entry-header'><h1>Flood</h1></div><div class='entry-content'>{BODY}</div>{BESIDE}": f"Flood\n{TEXT}",
+    f"<main>{BODY.replace('<p>', '<p class=story-text>')}</main>{BESIDE}": TEXT,
+    f"<h1>Flood</h1><div class='article-body'>{BODY}</div><div class='ad'>{FIRST}</div>"
+    f"<div class='article-body'>{BODY}</div>{BESIDE}": f"Flood\n{TEXT}\n{TEXT}",
+    f"<main><h1>Flood</h1><section>{BODY}</section><section>{BODY}</section></main>{BESIDE}": f"Flood\n{TEXT}\n{TEXT}",
+    f"<article>{BODY}<section id='related-work'>{BODY}</section><h2 id='search-and-rescue'>Rescue</h2>"
+    f"<section id='related-posts'>{BODY}</section></article>{BESIDE}": f"{TEXT}\n{TEXT}\nRescue",
+    f"<h1>Site</h1><div class='post category-social'>{BODY}</div>{BESIDE}": TEXT,
+    f"<h1>Flood</h1><div class='row'><div class='c'>{BODY}</div></div><div class='row'><div class='c'><p>{FIRST}</p>"
+    f"<ul><li>Eggs<li>Milk</ul></div></div><div>Contact us</div>": f"Flood\n{TEXT}\n{FIRST}\nEggs\nMilk",
+    **DECIDED_BY_NEIGHBOURS,
     "<div>" * 5000 + FIRST + "</span>" * 5000: FIRST,
     "<article>" + BODY * 3000: "\n".join([TEXT] * 3000),
     FIRST + "<a " * 50_000: FIRST,
@@ -40,17 +62,22 @@ BROKEN_MARKUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
 BROKEN_MARKUP += ["<", "<!", "<![", "<!--", "<?", "<a href", "<p class>", "&#", "&#xd800;", "&#" + "9" * 5000, FIRST]
 
 
+def best_labelling(preferences, edges) -> set[int]:
+    edges, nodes = list(edges), range(len(preferences))
+
+    def value(chosen: set[int]) -> int:
+        return sum(preferences[node] for node in chosen) - sum(w for a, b, w in edges if (a in chosen) != (b in chosen))
+
+    return max((set(chosen) for size in range(len(nodes) + 1) for chosen in combinations(nodes, size)), key=value)
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(st.integers(-9, 9), min_size=7, max_size=7),
     st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 6)), max_size=14),
 )
 def test_the_cut_is_the_best_labelling(preferences, edges):
-    def value(chosen: set[int]) -> int:
-        return sum(preferences[node] for node in chosen) - sum(w for a, b, w in edges if (a in chosen) != (b in chosen))
-
-    labellings = (set(nodes) for size in range(8) for nodes in combinations(range(7), size))
-    assert source_side(preferences, edges) == max(labellings, key=value)
+    assert source_side(preferences, edges) == best_labelling(preferences, edges)
 
 
 @pytest.mark.parametrize("html", PAGES, ids=range(len(PAGES)))
@@ -73,6 +100,22 @@ def test_neighbours_keep_a_doubtful_block():
     ) == f"{FIRST}\nSee the map\n{SECOND}"
 
 
+@pytest.mark.parametrize("html", DECIDED_BY_NEIGHBOURS, ids=range(len(DECIDED_BY_NEIGHBOURS)))
+def test_without_edges_these_pages_go_wrong(html, monkeypatch):
+    monkeypatch.setattr("stackquarry.llm.main_text._smoothness_edges", lambda blocks: ())
+    assert main_text(html, list(PRIOR_WEIGHTS.values())) != PAGES[html]
+
+
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.sampled_from([FIRST, "<p>Ok", MAP, "<li>Page", "<h1>A", "<div>", "</div>", "<nav>"]), max_size=9))
+def test_pages_are_labelled_as_by_trying_every_labelling(parts):
+    weights = list(PRIOR_WEIGHTS.values())
+    found = main_text("".join(parts), weights)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("stackquarry.llm.main_text.source_side", best_labelling)
+        assert found == main_text("".join(parts), weights)
+
+
 def test_fitted_weights_on_odd_rows_and_clashing_columns(spark):
     htmls = [*PAGES, FIRST, None]
     pages = spark.createDataFrame([(None, html, 1) for html in htmls], "page_id bigint, html string, text int")
