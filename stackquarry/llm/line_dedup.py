@@ -80,7 +80,7 @@ def deduplicate_lines(
     Returns every row with its ``text`` shortened, ``n_lines`` that are not blank and ``n_removed`` of them. These
     two replace columns of their names, and other columns pass through. A null text stays null. A null id comes
     after all others. Rows of equal id and text are one document, and each of them gets its result. Different
-    texts of one id are ordered by their hashes.
+    texts of one id are ordered by their hashes. No rows give no rows.
     """
     shortened = _keep_lines(documents, _first_lines(documents, min_percent, banding, block_bytes))
     row = F.col("row").withField("n_lines", F.col("n_lines")).withField("n_removed", F.col("n_removed"))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackquarry.llm.batches import gathered, portions
+from stackquarry.llm.overlaps import earlier_similar
 from stackquarry.llm.tables import settle
 from stackquarry.llm.texts import Runs, as_sets, scramble
 from stackquarry.llm.union_find import connected_components
@@ -32,6 +33,7 @@ BLOCK_BYTES = 1 << 19
 _LOAD_BYTES = 1 << 16
 _ROWS_PER_BATCH = 10_000
 _SLOT_BITS = 18
+_FAILURES_PER_MEMBER = 4
 
 
 class _Set(NamedTuple):
@@ -197,11 +199,11 @@ class _Judge:
     """Decides exactly whether two sets are similar, and is quickest when the first one stays the same."""
 
     def __init__(self, min_percent: int) -> None:
-        self._min_percent, self._marks, self._marked = min_percent, np.zeros(1 << _SLOT_BITS, bool), np.empty(0, int)
+        self.min_percent, self._marks, self._marked = min_percent, np.zeros(1 << _SLOT_BITS, bool), np.empty(0, int)
 
     def are_similar(self, first: _Set, second: _Set) -> bool:
         sizes = len(first.numbers), len(second.numbers)
-        needed = -(-self._min_percent * sum(sizes) // (100 + self._min_percent))
+        needed = -(-self.min_percent * sum(sizes) // (100 + self.min_percent))
         if min(sizes) < needed:
             return False
         if self._marked is not first.slots:
@@ -217,9 +219,10 @@ def _spanning_links(tile: Sequence, sets: Sequence[_Set], judge: _Judge) -> Iter
     """Verify each member against its earlier candidates that it is not yet connected with.
 
     A tile of two blocks has the sides 1 and 2, and only pairs across them count. Sets of members are bit masks.
+    Once many candidates have failed, as texts from one template do, all pairs of the tile are tested at once.
     """
     holders, probers, sides, connected = defaultdict(int), defaultdict(int), [0, 0, 0], {}
-    parents = list(range(len(tile)))
+    parents, may_be_similar, n_failures = list(range(len(tile))), [-1] * len(tile), 0
 
     def root_of(position: int) -> int:
         while (parent := parents[position]) != position:
@@ -239,7 +242,7 @@ def _spanning_links(tile: Sequence, sets: Sequence[_Set], judge: _Judge) -> Iter
             sides[member.side] |= own
             waiting &= ~sides[member.side]
         connected[root] = own
-        while waiting := waiting & ~connected[root]:
+        while waiting := waiting & may_be_similar[position] & ~connected[root]:
             other = waiting.bit_length() - 1
             waiting ^= 1 << other
             if judge.are_similar(sets[position], sets[other]):
@@ -247,6 +250,8 @@ def _spanning_links(tile: Sequence, sets: Sequence[_Set], judge: _Judge) -> Iter
                 connected[parents[root]] |= connected.pop(root)
                 root = parents[root]
                 yield tile[other].id, member.id
+            elif (n_failures := n_failures + 1) == _FAILURES_PER_MEMBER * len(tile):
+                may_be_similar = list(earlier_similar([numbers for numbers, _ in sets], judge.min_percent))
 
 
 def _link_counts(tile: Sequence, sets: Sequence[_Set], judge: _Judge) -> Iterable[tuple[int, int]]:

@@ -32,6 +32,17 @@ def test_one_line_of_each_component_stays(spark):
     assert by_id(found, "text") == expected
 
 
+def test_lines_from_one_template_lose_no_link(spark):
+    generator = random.Random(2)
+    template = " ".join(invent_words(generator, 12))
+    lines = [" ".join([template, *invent_words(generator, 3)]) for _ in range(600)]
+    shingles = {doc: {line[at : at + 5] for at in range(len(line) - 4)} for doc, line in enumerate(lines)}
+    firsts = jaccard_components(shingles)
+    found = deduplicate_lines(as_documents(spark, lines), banding=Banding(n_bands=60, band_rows=4), block_bytes=30_000)
+    assert by_id(found, "n_removed") == {doc: int(first != doc) for doc, first in firsts.items()}
+    assert 100 < len(set(firsts.values())) < 500
+
+
 def test_bands_find_pairs_just_above_the_threshold():
     generator, banding, lines = random.Random(1), Banding(), []
     while len(lines) < 4000:

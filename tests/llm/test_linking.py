@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from stackquarry.llm.collisions import Entries, shared_entries
 from stackquarry.llm.linking import verified_components
+from stackquarry.llm.overlaps import earlier_similar
 from stackquarry.llm.texts import code_points, hash_shingles, hash_words, number_shingles, scramble, split_words
 from stackquarry.llm.union_find import connected_components
 from tests.llm.corpora import by_id, smallest_reachable
@@ -42,6 +43,18 @@ def test_numbers_of_shingles_are_equal_where_the_characters_are(texts, width):
     assert len(set(zip(shingles, numbers, strict=True))) == len(set(shingles)) == len(set(numbers))
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.sets(st.integers(0, 5) | st.integers(0, 80), min_size=1), min_size=1, max_size=60), st.integers(1, 100)
+)
+def test_all_pairs_at_once_equal_each_pair_alone(sets, percent):
+    expected = [
+        sum(1 << at for at, other in enumerate(sets[:row]) if 100 * len(own & other) >= percent * len(own | other))
+        for row, own in enumerate(sets)
+    ]
+    assert list(earlier_similar([np.array(sorted(members)) for members in sets], percent)) == expected
+
+
 def test_shared_entries_keep_all_of_a_hot_key_and_no_purely_passive_key(spark):
     entries = {(0, number, -1 if number else 0) for number in range(500)}
     entries |= {(1, 1, 5), (1, 2, -3), (2, 1, -1), (2, 2, -1), (3, 3, 0)} | {(key, 4, 0) for key in range(10, 200)}
