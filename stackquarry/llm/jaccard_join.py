@@ -119,7 +119,7 @@ def similar_components(
     shingles; with fewer words than one takes, its whole sequence is the only one. No link is missed, and each is
     verified on the words themselves. A null text or one without words is linked with nothing. Repeated rows and
     ids are judged by their own texts. A null id links like any other, and names no component that has another id.
-    Other columns are ignored.
+    Other columns are ignored, and no rows give no rows.
     """
     labelled, _ = _label(documents, partitioning, block_bytes)
     return labelled.select("document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
@@ -157,6 +157,25 @@ def drop_near_duplicates(documents: DataFrame, partitioning: Partitioning = Part
     return kept.select("row.*")
 
 
+def drop_former_duplicates(
+    documents: DataFrame, originals: DataFrame, partitioning: Partitioning = Partitioning()
+) -> DataFrame:
+    """:func:`drop_near_duplicates` for texts that have been shortened since they were the ``originals`` of their ids.
+
+    A near copy that has lost its shared lines looks like nothing else, but it is only a stub. So a row also goes if
+    its original is in one component with that of a smaller id among ``documents``. Null ids, and ids whose originals
+    lie in several components, are judged by their present texts alone.
+    """
+    groups = similar_components(originals, partitioning).groupBy("doc_id")
+    groups = groups.agg(F.min("component_id").alias("group"), F.max("component_id").alias("other"))
+    groups = groups.where(F.col("group") == F.col("other"))
+    present = settle(groups.join(documents.select("doc_id").distinct(), "doc_id"))
+    ranked = skew_join(present, present.groupBy("group").agg(F.min("doc_id").alias("first")), "group")
+    stubs = settle(ranked.where(F.col("doc_id") > F.col("first")).select("doc_id"))
+    rows = drop_near_duplicates(documents, partitioning).select("doc_id", F.struct("*").alias("row"))
+    return skew_join(rows, stubs, "doc_id", "left_anti").select("row.*")
+
+
 def _label(documents: DataFrame, partitioning: Partitioning, block_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Each row's ``document`` key with the ``first`` one of its component, and the different texts that have links."""
     rows = documents.select(document_key().alias("document"), fingerprint("text").alias("content"), "text")
