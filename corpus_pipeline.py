@@ -3,6 +3,9 @@
 Run it as ``python corpus_pipeline.py run <data folder> --save <output folder>``. The data folder holds the tables
 ``documents``, ``labels`` and ``benchmark``. Every stage treats nulls, ties and repeated rows as its operator
 states, gives no rows for none, and passes further columns through.
+
+Removing repeated lines can leave too little of a near copy or of a leak to recognise it. The two stages after it
+therefore also look at the text that each of their documents had in the data folder.
 """
 
 from functools import partial
@@ -11,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackquarry.cli import main
-from stackquarry.llm.decontamination import drop_contaminated, with_long_lines
-from stackquarry.llm.jaccard_join import drop_near_duplicates
+from stackquarry.llm.decontamination import drop_contaminated, drop_leak_remnants, with_long_lines
+from stackquarry.llm.jaccard_join import drop_former_duplicates
 from stackquarry.llm.line_dedup import drop_repeated_lines
 from stackquarry.llm.mixing import cycle_weights, mixed_texts, plan_mix
 from stackquarry.llm.tables import read_corpus_table
@@ -26,6 +29,10 @@ def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _originals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from all labels rejects. Null and empty texts stay."""
     docs = spread(docs)
@@ -38,13 +45,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Texts without words are no copies."""
-    return drop_near_duplicates(spread(docs))
+    """Keep the smallest id of each group that are, or were, near copies. Texts without words are no copies."""
+    return drop_former_duplicates(spread(docs), _originals(spark, sf_dir))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, or a long line that is left of one. Null texts stay."""
-    return drop_contaminated(spread(docs), with_long_lines(read_corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold a benchmark item, a long line of one, or any line of one that they held whole.
+
+    Null texts stay.
+    """
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    clean = drop_contaminated(spread(docs), with_long_lines(benchmark))
+    return drop_leak_remnants(clean, _originals(spark, sf_dir), benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
