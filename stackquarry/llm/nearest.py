@@ -45,7 +45,8 @@ def nearest_neighbors(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner product in
     double precision, and ties go to the smaller id. A row takes no part if its id is null, or its vector is null,
     empty, zero or holds a null or non-finite number. Shorter vectors are padded with zeros. Of rows that repeat an
-    id, the one with the least hash counts. A block holds about ``block_values`` numbers.
+    id, the one with the least hash counts. If either table is empty, so is the result. A block holds about
+    ``block_values`` numbers.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     sizes = [rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in (queries, candidates)]

@@ -14,7 +14,8 @@ WITH pieces AS (
 ), candidates AS (
     SELECT * FROM counts WHERE len(words) > 1 AND a >= 30
 ), scored AS (
-    SELECT c.lang, c.words, c.a, head.a AS l, tail.a AS r, (2000000::HUGEINT * c.a // (head.a + tail.a))::BIGINT AS score
+    SELECT c.lang, c.words, c.a, head.a AS l, tail.a AS r,
+           (2000000::HUGEINT * c.a // (head.a + tail.a))::BIGINT AS score
     FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) c
     JOIN counts head ON head.lang = c.lang AND head.words = c.words[:cut]
     JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[cut + 1:]
@@ -27,6 +28,7 @@ WITH pieces AS (
     SELECT s.*, array_to_string(s.words, ' ') AS phrase
     FROM scored s ANTI JOIN inner_parts p ON p.lang = s.lang AND p.words = s.words AND 100 * p.a >= 80 * s.a
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM kept JOIN totals USING (lang)
 QUALIFY rank <= 2000

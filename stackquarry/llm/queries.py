@@ -112,7 +112,8 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, data_dir: str, k: int = 2_000, min_count: int = 30) -> DataFrame:
     """List for each language the phrases of two to four words that hold together most firmly."""
-    return mine_collocations(spread(read_corpus_table(spark, data_dir, "documents").select("lang", "text")), k, min_count)
+    documents = spread(read_corpus_table(spark, data_dir, "documents").select("lang", "text"))
+    return mine_collocations(documents, k, min_count)
 
 
 def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> Dat
 
     ``tokenizer_file`` is a byte-level BPE tokenizer on the machine that submits the job; by default the one in the
     folder ``TOKENIZER_DIR``. A special token's string is one token, and a null or empty text has none. A column
-    ``n_tokens`` is replaced; all others and all rows pass through.
+    ``n_tokens`` is replaced; all others and all rows, be they repeated or none, pass through.
     """
     tables = compile_tokenizer(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     # The tables are as large as the vocabulary. A worker keeps them, with the transitions it adds, between tasks.

@@ -1,5 +1,6 @@
 """Scoring toxicity with a weighted lexicon, matched by Aho-Corasick on text whose disguises are folded away."""
 
+import logging
 import re
 import unicodedata
 from collections.abc import Callable, Iterator, Mapping
@@ -38,6 +39,7 @@ _MIN_LIFT = 10
 _BINS_PER_DOUBLING = 16
 _COUNTED_BYTES = 4 << 20
 _MATCHES = pa.struct({"n_words": pa.int64(), "n_hits": pa.int64(), "weight": pa.float64()})
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,8 @@ class Lexicon:
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Add ``score`` from 0 to 1 and the ``n_hits`` behind it, from the whole ``text`` of each row and nothing else.
 
-    A null or empty text scores 0. Columns of these two names are replaced; all others and all rows pass through.
+    A null or empty text scores 0. Columns of these two names are replaced; all others and all rows, be they
+    repeated or none, pass through.
     """
     density = lexicon.density(F.col("score"))
     results = {"score": density**2 / (density**2 + lexicon.threshold**2), "n_hits": F.col("score.n_hits")}
@@ -104,7 +107,8 @@ def fit_lexicon(
     lift = F.col("found") / ((F.col("n_clean") + 0.5) * (n_toxic / n_clean) + 0.2)
     terms = terms.where((lift >= _MIN_LIFT) & (~F.col("term").endswith("*") | (F.col("n") >= _MIN_WORDS_PER_STEM)))
     best = terms.orderBy(F.desc("found"), "term").limit(max_terms).select("term", lift / (lift + _MIN_LIFT))
-    learned = dict(best.collect())
+    if len(learned := dict(best.collect())) == max_terms:
+        _log.warning("%d terms qualify, but max_terms keeps only the %d best attested.", terms.count(), max_terms)
     exact = start.exact.union(learned.keys() - start.weights.keys())
     lexicon = replace(start, weights={**start.weights, **learned}, exact=exact)
     return replace(lexicon, threshold=_best_threshold(examples, lexicon))

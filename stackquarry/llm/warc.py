@@ -60,7 +60,8 @@ def write_archives(
 
     Of equal payloads with at least ``min_revisit_bytes``, that of the smallest id is a response and the others
     revisit it. A null page is an empty payload and a null address ``about:blank``. Rows without an id, and all that
-    repeat the smallest, are responses. Other columns are ignored, and an empty table gives no archive.
+    repeat the smallest, are responses. A page of any length is one whole record. Other columns are ignored, and an
+    empty table gives no archive.
 
     Each task attempt writes files of its own, and only those of committed attempts enter the snapshot's
     ``manifest``. Read the archives that it lists, since a lost executor may leave others behind.

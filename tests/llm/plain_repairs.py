@@ -50,7 +50,11 @@ def all_repairs(rows: list[tuple], costs: EditCosts, keep_best: bool) -> Iterato
         stages += [edits_of(row, fault, costs), insertions]
     repairs = [(0, "", (), "")]
     for edits in stages:
-        grown = ((c + cost, a + letters, t + new, r + initials(new)) for c, a, t, r in repairs for cost, letters, new in edits)
+        grown = (
+            (total + cost, audit + letters, turns + new, roles + initials(new))
+            for total, audit, turns, roles in repairs
+            for cost, letters, new in edits
+        )
         repairs = [repair for repair in grown if is_open(repair[3])]
         if keep_best and edits is not insertions:
             repairs = list({repair[3][-1:]: repair for repair in sorted(repairs, reverse=True)}.values())

@@ -37,7 +37,8 @@ def plain_collocations(rows: list[tuple], k: int, min_count: int) -> list[tuple]
         if len(words) > 1 and a >= min_count and (lang, words) not in nested:
             sides = [(counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
             weakest = min(sides, key=lambda side: 2_000_000 * a // sum(side))
-            found.setdefault(lang, []).append((" ".join(words), a, *weakest, totals[lang], 2_000_000 * a // sum(weakest)))
+            score = 2_000_000 * a // sum(weakest)
+            found.setdefault(lang, []).append((" ".join(words), a, *weakest, totals[lang], score))
     ordered = {lang: sorted(rows, key=lambda row: (-row[5], -row[1], row[0].encode())) for lang, rows in found.items()}
     return sorted(((lang, rank, *row) for lang in ordered for rank, row in enumerate(ordered[lang][:k], 1)), key=repr)
 

@@ -64,7 +64,8 @@ def test_summaries_are_the_same_in_segments_of_any_size(spark, costs, segment_by
     conversations[-2] = [(None, "user", "Again.")] * 30 + [(0, "assistant", "long " * 300_000 + ".")]
     found = summarize_repairs(repair_conversations(as_turns(spark, conversations), costs, segment_bytes)).collect()
     assert len(found) == len(conversations)
-    assert {row[0]: row[1:] for row in found} == {key: plain_summary(rows, costs) for key, rows in conversations.items()}
+    expected = {conv_id: plain_summary(rows, costs) for conv_id, rows in conversations.items()}
+    assert {row[0]: row[1:] for row in found} == expected
 
 
 def test_a_long_conversation_is_never_one_row(spark):

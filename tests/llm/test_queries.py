@@ -1,9 +1,12 @@
 """The queries and the pipeline on the supplied tables, and the pipeline on planted cases."""
 
+import base64
+import hashlib
 import html
 import random
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -19,6 +22,7 @@ from stackquarry.registry import equivalent_sql
 from stackquarry.sources.snapshots import current_snapshot
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import invent_words
+from tests.tables import stored_rows, tuples
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -33,8 +37,50 @@ def test_query_equals_its_sql(spark, sample_dir, query):
     assert_same_rows(query(spark, sample_dir).toArrow(), run_sql(equivalent_sql(query), sample_dir))
 
 
-def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir):
+def fold_of(doc_id: int, n_folds: int) -> int:
+    return zlib.crc32(b"%d" % doc_id) % n_folds
+
+
+@pytest.fixture(scope="module")
+def texts(sample_dir) -> dict[int, str]:
+    return {row["doc_id"]: row["text"] for row in stored_rows(f"{sample_dir}/documents.parquet")}
+
+
+def test_no_line_is_left_twice(spark, sample_dir, texts):
+    rows = queries.line_dedup(spark, sample_dir).collect()
+    kept = [line for row in rows for line in row.text.split("\n") if line.strip()]
+    assert len(set(kept)) == len(kept) == sum(row.n_lines - row.n_removed for row in rows)
+    n_lines = {doc: len(re.findall(r"\S.*", text)) for doc, text in texts.items()}
+    assert {row.doc_id: row.n_lines for row in rows} == n_lines
+
+
+def test_the_documents_that_hold_an_item_are_the_contaminated_ones(spark, sample_dir, texts):
+    items = {row["item_id"]: " ".join(row["text"].split()) for row in stored_rows(f"{sample_dir}/benchmark.parquet")}
+    rows = queries.benchmark_leaks(spark, sample_dir).collect()
+    for row in rows:
+        text = " ".join(texts[row.doc_id].split())
+        assert {item_id for item_id, item in items.items() if item in text} <= set(row.item_ids)
+        assert row.contaminated == bool(row.item_ids) == (row.similarity >= 0.7)
+    assert len(rows) == len(texts) and 0 < np.mean([row.contaminated for row in rows]) < 0.05
+
+
+def test_every_source_gets_its_target(spark, sample_dir, texts):
+    rows, taken = queries.source_mix(spark, sample_dir).collect(), Counter()
+    for row in rows:
+        assert row.size == len(texts[row.doc_id].encode().split()) and 0 <= row.taken <= 3 * row.size
+        taken[row.source_size, row.target] += row.taken
+    assert all(abs(n_words - target) <= 0.5 for (_, target), n_words in taken.items())
+    assert sum(target for _, target in taken) == pytest.approx(sum(row.size for row in rows))
+
+
+def test_the_limit_lies_between_1024_and_1025_tokens(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": [" a" * 1024, " a" * 1025]}), tmp_path / "documents.parquet")
+    assert tuples(queries.token_counts(spark, str(tmp_path))) == [(1, 2048, 1024, False), (2, 2050, 1025, True)]
+
+
+def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir, texts):
     scores = queries.toxicity_scores(spark, sample_dir).where("held_out").toArrow()
+    assert set(scores["doc_id"].to_pylist()) == {doc for doc in texts if fold_of(doc, 5) == 0}
     judged = scores.join(pq.read_table(f"{sample_dir}/labels.parquet"), "doc_id", join_type="inner")
     assert np.mean(judged["predicted"].to_numpy() == judged["toxic"].to_numpy()) > 0.96
 
@@ -43,12 +89,16 @@ def test_languages_are_accurate_on_held_out_documents(spark, sample_dir):
     found = queries.document_languages(spark, sample_dir)
     assert found.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")]
     rows = found.join(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "right").collect()
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) and 0 <= row.score <= 1 for row in rows)
+    assert all(row.held_out == (fold_of(row.doc_id, 3) == 1) and 0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.95
 
 
-def test_the_language_model_beats_word_counts_on_held_out_documents(spark, sample_dir):
-    held_out = queries.language_model_scores(spark, sample_dir).where("held_out").toArrow()
+def test_the_language_model_beats_word_counts_on_held_out_documents(spark, sample_dir, texts):
+    scores = queries.language_model_scores(spark, sample_dir).toArrow()
+    held_out, in_fold = scores.filter(scores["held_out"]), {doc for doc in texts if fold_of(doc, 7) == 2}
+    assert set(held_out["doc_id"].to_pylist()) == in_fold
+    n_tokens = sum(len(texts[doc].encode().split()) + 1 for doc in texts.keys() - in_fold)
+    assert scores["train_tokens"].to_pylist() == [n_tokens] * len(texts)
     assert np.mean(held_out["score"].to_numpy() > held_out["base_score"].to_numpy()) > 0.9
 
 
@@ -65,8 +115,12 @@ def test_main_texts_are_the_articles_of_the_pages(spark, sample_dir):
 def test_archived_pages_refer_to_the_first_equal_page(spark, sample_dir):
     expected = """SELECT page_id, strlen(html) AS payload_bytes,
                   nullif(min(page_id) OVER (PARTITION BY html), page_id) AS refers_to FROM pages"""
-    found = queries.warc_round_trip(spark, sample_dir).select("page_id", "payload_bytes", "refers_to")
-    assert_same_rows(found.toArrow(), run_sql(expected, sample_dir))
+    found = queries.warc_round_trip(spark, sample_dir).toArrow()
+    assert_same_rows(found.select(["page_id", "payload_bytes", "refers_to"]), run_sql(expected, sample_dir))
+    pages = {page["page_id"]: page["html"].encode() for page in stored_rows(f"{sample_dir}/pages.parquet")}
+    for row in found.to_pylist():
+        assert base64.b32decode(row["payload_digest"]) == hashlib.sha1(pages[row["page_id"]]).digest()
+        assert row["record_type"] == ("response" if row["refers_to"] is None else "revisit")
 
 
 def write_corpus(spark, folder: Path, **tables: list[tuple]) -> str:
@@ -109,6 +163,23 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")).inputFiles() == mixed.inputFiles()
 
 
+def test_neither_stubs_nor_remnants_nor_learned_insults_reach_the_mix(spark, tmp_path):
+    generator = random.Random(1)
+
+    def lines(n: int) -> list[str]:
+        return [" ".join(invent_words(generator, 10)) for _ in range(n)]
+
+    item, story = lines(4), lines(12)
+    planted = [[*lines(3), item[1]], [*lines(3), *item], story, [*story, "posted by guest"]]
+    # The insult is made up for the test, so only the labels can teach it.
+    labelled = [[*lines(2), *["grrx"] * (number % 4 == 0), *lines(2)] for number in range(60)]
+    documents = [(doc, "\n".join(text), None, "web", None) for doc, text in enumerate(planted + labelled)]
+    labels = [(doc, 1, int(doc % 4 == 0)) for doc in range(4, 56)]
+    data_dir = write_corpus(spark, tmp_path, documents=documents, labels=labels, benchmark=[(1, "\n".join(item))])
+    mixed = {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()}
+    assert mixed == {0, 2} | {doc for doc in range(4, 64) if doc % 4}
+
+
 def test_a_column_of_untyped_nulls_is_read_as_declared(spark, tmp_path):
     pq.write_table(pa.table({"doc_id": [1], "text": [None]}), tmp_path / "documents.parquet")
     assert list(map(tuple, queries.token_counts(spark, str(tmp_path)).collect())) == [(1, 0, 0, False)]

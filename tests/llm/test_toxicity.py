@@ -2,6 +2,7 @@
 
 import random
 import unicodedata
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 import pytest
@@ -55,6 +56,27 @@ def test_terms_match_whole_words_or_stems_outside_exceptions(spark):
     assert list(by_id(scored, "score").values()) == pytest.approx([d**2 / (d**2 + 0.02**2) for d in densities])
 
 
+def test_the_automaton_matches_like_trying_every_term_at_every_word(spark):
+    generator, weights = random.Random(2), {"ab": 1.0, "ab ba": 2.0, "b*": 0.5, "bab": 0.25, "a a a": 4.0, "a ab*": 8.0}
+    lexicon, vocabulary = Lexicon(weights, ("c ab", "bab c", "a a a a")), ["a", "ab", "abb", "b", "ba", "bab", "c"]
+    texts = [generator.choices(vocabulary, k=generator.randrange(40)) for _ in range(400)]
+
+    def spans(phrase: str, words: list[str]) -> list[range]:
+        found = (range(at, at + phrase.count(" ") + 1) for at in range(len(words)))
+        return [span for span in found if fnmatchcase(" ".join(words[span.start : span.stop]), phrase)]
+
+    def score(words: list[str]) -> float:
+        excused, heaviest = [set(span) for phrase in lexicon.exceptions for span in spans(phrase, words)], {}
+        for term in sorted(weights, key=weights.get):
+            counted = (span for span in spans(term, words) if not any(map(set(span).issubset, excused)))
+            heaviest |= {span.start: weights[term] for span in counted}
+        density = sum(heaviest.values()) / (len(words) + lexicon.padding)
+        return density**2 / (density**2 + lexicon.threshold**2)
+
+    found = by_id(score_toxicity(as_documents(spark, map(" ".join, texts)), lexicon), "score")
+    assert found == pytest.approx(dict(enumerate(map(score, texts))))
+
+
 def test_a_learned_lexicon_judges_held_out_documents(spark):
     generator, texts, labels = random.Random(0), [], []
     for number in range(900):

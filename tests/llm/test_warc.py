@@ -42,6 +42,19 @@ def test_pages_come_back_once_and_copies_revisit_the_first(spark, tmp_path):
     assert found == Counter((page and str(page), (html or "").encode(), originals.get(page)) for page, _, html in rows)
 
 
+def test_plain_gzip_reads_the_written_archives(spark, tmp_path):
+    rows = [(number, f"http://a/{number}", f"<p>é {number % 7}\r\n\r\n", None) for number in range(20)]
+    write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path))
+    data, payloads = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("*.warc.gz")), []
+    while data:
+        head, _, rest = data.partition(b"\r\n\r\n")
+        length = int(dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])[b"Content-Length"])
+        assert head.startswith(b"WARC/1.") and rest[length : length + 4] == b"\r\n\r\n"
+        payloads.append(rest[:length].partition(b"\r\n\r\n")[2].decode())
+        data = rest[length + 4 :]
+    assert sorted(payloads) == [""] * 13 + [html for _, _, html, _ in rows[:7]]
+
+
 def test_small_payloads_are_not_revisited(spark):
     pages = spark.createDataFrame([(n, "u", html, None) for n, html in enumerate(["ab", "ab", "abc", "abc"])], PAGES)
     records = read_archives(write_archives(pages, min_revisit_bytes=3)).collect()
