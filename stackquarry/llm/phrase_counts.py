@@ -6,7 +6,7 @@ matrix. Frequent pairs are then ranked in turn and take the place of their two r
 the same step counts the phrases that are one word longer.
 
 Only a fixed number of the commonest words and pairs is sent to the tasks. Those are all the hot keys, so the others
-can be looked up by an even shuffle.
+can be looked up by an even shuffle, which a Bloom filter spares most windows of pairs that are not frequent.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from stackquarry.llm.batches import gathered, portions
 from stackquarry.llm.pair_tiles import PACKETS, PairMatrix, pack, positions_in, tally, unpack
-from stackquarry.llm.tables import settle
-from stackquarry.llm.texts import joined_bytes, split_words
+from stackquarry.llm.tables import MAX_FILTER_WORDS, settle
+from stackquarry.llm.texts import joined_bytes, scramble, split_words
 from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.operators.ranking import number_rows
 
@@ -210,19 +210,15 @@ def _advance(windows: _Windows, matrix: PairMatrix, pairs: _Ranked, n_occurrence
     is_cached = F.col("id") < tiling.n_cached_pairs
     cached = pairs.table.where(is_cached).select("address", "id").toArrow().sort_by("address")
     commonest = pairs.table.sparkSession.sparkContext.broadcast([column.to_numpy() for column in cached.columns])
-    has_rare_pairs = pairs.size > tiling.n_cached_pairs
+    sieve = pairs.table.sparkSession.sparkContext.broadcast(_sieve_of(pairs))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in read(batches):
             rows = rows[rows[:, 2] != _NO_WORD]
             rows[:, 1] = matrix.addresses(rows[:, 0], rows[:, 1])
-            yield _look_up(rows[:, 1:], *commonest.value)
-
-    def of_common_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_stored(found) for found, _ in split(batches))
-
-    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pack(missed, n_shards) for _, missed in split(batches))
+            slots, bits = _sieve_bits(rows[:, 1], len(sieve.value))
+            found, missed = _look_up(rows[sieve.value.take(slots) & bits == bits, 1:], *commonest.value)
+            yield from (_stored(found), pack(missed, n_shards))
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pack(np.column_stack(batch.columns), n_shards) for batch in batches)
@@ -232,12 +228,32 @@ def _advance(windows: _Windows, matrix: PairMatrix, pairs: _Ranked, n_occurrence
         found, _ = _look_up(unpack(asked["rows"].combine_chunks(), width), *ranks[np.argsort(ranks[:, 0])].T.copy())
         return pa.table(_stored(found))
 
-    table = windows.table.mapInArrow(of_common_pairs, "rows binary")
-    if has_rare_pairs:
+    both = settle(windows.table.mapInArrow(split, PACKETS))
+    table = both.where(F.col("shard").isNull())
+    if pairs.size > tiling.n_cached_pairs:
         rare = pairs.table.where(~is_cached).select("address", "id").mapInArrow(answers, PACKETS).groupBy("shard")
-        asked = windows.table.mapInArrow(questions, PACKETS).groupBy("shard")
-        table = table.union(asked.cogroup(rare).applyInArrow(of_rare_pairs, "rows binary"))
-    return _Windows(settle(table), partial(_read_stored, width), width, n_occurrences)
+        asked = both.where(F.col("shard").isNotNull()).groupBy("shard")
+        table = table.union(settle(asked.cogroup(rare).applyInArrow(of_rare_pairs, PACKETS)))
+    return _Windows(table, partial(_read_stored, width), width, n_occurrences)
+
+
+def _sieve_of(pairs: _Ranked) -> np.ndarray:
+    """A Bloom filter of the frequent pairs. It stops growing at a fixed size, and then lets more others through."""
+    sieve = np.zeros(min(pairs.size // 4 + 1, MAX_FILTER_WORDS), np.int64)
+    bits_of = partial(_sieve_bits, n_slots=len(sieve))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(bits_of(batch["address"].to_numpy())), ["slot", "bits"]) for batch in batches)
+
+    marks = pairs.table.select("address").mapInArrow(mark, "slot bigint, bits bigint")
+    slots, bits = (column.to_numpy() for column in marks.groupBy("slot").agg(F.bit_or("bits")).toArrow().columns)
+    sieve[slots] = bits
+    return sieve
+
+
+def _sieve_bits(addresses: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes = scramble(addresses, salt=1).view(np.int64)
+    return (hashes >> 18) % n_slots, 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
 
 
 def _look_up(rows: np.ndarray, addresses: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,9 +265,9 @@ def _look_up(rows: np.ndarray, addresses: np.ndarray, ranks: np.ndarray) -> tupl
 
 
 def _stored(rows: np.ndarray) -> pa.RecordBatch:
-    """Cells of a few kilobytes, because Spark reads thousands of them at once."""
+    """Packets without a shard, of a few kilobytes each because Spark reads thousands of them at once."""
     cells = [rows[start : start + _STORED_WINDOWS].tobytes() for start in range(0, len(rows), _STORED_WINDOWS)]
-    return pa.record_batch({"rows": pa.array(cells, pa.binary())})
+    return pa.record_batch({"shard": pa.nulls(len(cells), pa.int64()), "rows": pa.array(cells, pa.binary())})
 
 
 def _read_stored(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
