@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stackquarry.operators.listings import Search
-from stackquarry.plans.catalog.loading import load_catalog_csv
+from stackquarry.plans.catalog.loading import load_catalog_csv, load_file_table_csv
 from stackquarry.plans.catalog.report_run import explore_catalog, infer_catalog_types
 from stackquarry.plans.corpus.collecting import search_repositories, write_download_overview, write_file_table
 from stackquarry.registry import all_queries
@@ -56,6 +56,7 @@ FILE_JOBS = (
     explore_catalog,
     infer_catalog_types,
     load_catalog_csv,
+    load_file_table_csv,
     search,
     merge_downloads,
     write_file_table,

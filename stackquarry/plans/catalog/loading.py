@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stackquarry.operators.catalog import is_tested
 from stackquarry.operators.profile import null_missing
 from stackquarry.runtime.workspace import checkpoint
-from stackquarry.sources.csv_files import RAGGED_ROW, decoded_columns, read_cells
-from stackquarry.sources.schemas import CATALOG_KEYS, TYPED_CATALOG, Columns
+from stackquarry.sources.csv_files import RAGGED_ROW, RANGE_BYTES, decoded_columns, read_cells
+from stackquarry.sources.schemas import CATALOG_KEYS, TABLES, TYPED_CATALOG, Columns
 from stackquarry.sources.sinks import publish_result
 
 
@@ -40,9 +40,25 @@ def load_catalog_csv(spark: SparkSession, path: str, table: str, output_dir: str
     text = null_missing(read_cells(spark, path, columns, mark_ragged=True))
     if table == "programs":
         text = text.withColumn("has_tests", is_tested())
+    return _publish_typed(text, table, columns, CATALOG_KEYS[table], output_dir)
+
+
+def load_file_table_csv(
+    spark: SparkSession, path: str, output_dir: str | None = None, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Publish a CSV dump of downloaded files, however large one file of it is, as the table ``source_files``.
+
+    It is checked like a catalog file, but contents such as ``NA`` are text and not missing.
+    """
+    columns = TABLES["source_files"]
+    text = read_cells(spark, path, columns, mark_ragged=True, range_bytes=range_bytes)
+    return _publish_typed(text, "source_files", columns, "path", output_dir)
+
+
+def _publish_typed(text: DataFrame, table: str, columns: Columns, key: str, output_dir: str | None) -> DataFrame:
     ragged = F.struct(F.lit(None).cast("string").alias("column_name"), F.col(RAGGED_ROW).alias("raw_text"))
     problems = F.when(F.isnull(RAGGED_ROW), F.col("unreadable")).otherwise(F.concat("unreadable", F.array(ragged)))
     decoded = checkpoint(decode_table(text, columns).withColumn("unreadable", problems).drop(RAGGED_ROW))
     typed = decoded.withColumn("n_unreadable", F.size("unreadable")).drop("unreadable")
-    unreadable = decoded.select(CATALOG_KEYS[table], F.inline("unreadable"))
+    unreadable = decoded.select(key, F.inline("unreadable"))
     return publish_result(table, typed, output_dir, unreadable_cells=unreadable)

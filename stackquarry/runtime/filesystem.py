@@ -2,7 +2,7 @@
 
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark.sql import SparkSession
 
 # Hadoop's URI schemes that Arrow knows under another name.
@@ -32,12 +32,27 @@ def arrow_location(address: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(arrow_uri(address))
 
 
+def arrow_reaches(address: str) -> bool:
+    """Whether Arrow finds the file at a qualified Hadoop path. It knows fewer file systems than Spark does."""
+    try:
+        filesystem, path = arrow_location(address)
+        return filesystem.get_file_info(path).is_file
+    except (OSError, ArrowException):
+        return False
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The number of bytes of a file."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)

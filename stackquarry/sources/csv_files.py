@@ -1,6 +1,7 @@
 """Headed UTF-8 CSV with doubled quotes, in which any text survives a round trip.
 
-Cells may hold line breaks, so a file cannot be split between tasks. Large tables are folders of part files.
+Cells may hold line breaks, so Spark's own reader gives each file one task. Large files, and great numbers of files,
+are therefore cut into records by byte ranges first. Spark parses the cells either way.
 """
 
 import re
@@ -8,22 +9,29 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
+from operator import and_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from stackquarry.functions import cells
 from stackquarry.operators.joins import union_all
 from stackquarry.operators.profile import infer_column_types, null_missing
-from stackquarry.runtime.filesystem import read_start
+from stackquarry.runtime.filesystem import arrow_reaches, file_size, read_start
+from stackquarry.sources.csv_ranges import HEAD_BYTES, first_line_end, read_records
 from stackquarry.sources.schemas import Columns, ddl
 
 RAGGED_ROW = "_ragged_row"
+RANGE_BYTES = 32 << 20
 
-_HEADERS_AT_ONCE = 32
+_MAX_FILES_INSPECTED = 256
+_FILES_AT_ONCE = 32
+# The endings by which Spark knows a compressed file, which can only be read from its start.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -46,34 +54,76 @@ _DECODERS: dict[str, Callable[[Column], Column]] = {
 
 
 def read_cells(
-    spark: SparkSession, path: str | list[str], columns: Columns | None = None, mark_ragged: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Columns | None = None,
+    mark_ragged: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Read every cell of some files or folders as text: null if it is empty, and the empty string if it is ``""``.
 
     With ``columns``, reading fails on any file whose header names other columns or another order. A row with too
     few or too many cells is padded or cut; ``mark_ragged`` then adds its text as the column :data:`RAGGED_ROW`.
+
+    A file of over ``range_bytes`` is shared between tasks, unless it is compressed or Arrow cannot reach it.
     """
+    # Spark turns a quoted empty cell into null too, unless null is given a spelling that no cell has.
+    parsing = {**_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": RAGGED_ROW}
 
-    def read(paths: str | list[str], **options: str | None) -> DataFrame:
-        # Spark turns a quoted empty cell into null too, unless null is given a spelling that no cell has.
-        reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False)
+    def read(paths: str | list[str], line_end: str | None = None) -> DataFrame:
+        reader = spark.read.options(**parsing, enforceSchema=False)
         if columns is not None:
             reader = reader.schema(ddl(dict.fromkeys([*columns, RAGGED_ROW] if mark_ragged else columns, "string")))
-        return reader.csv(paths, columnNameOfCorruptRecord=RAGGED_ROW, **options)
-
-    table, by_line_end = read(path), defaultdict(list)
-    files = list(map(unquote, table.inputFiles()))
-    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        for file, line_end in zip(files, pool.map(partial(_line_end, spark), files), strict=True):
-            by_line_end[line_end].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
-    if not any(by_line_end):
-        return table
-    # Left to detect CRLF itself, Spark would also turn each one inside a cell into a line feed.
-    return union_all(read(paths, lineSep=line_end) for line_end, paths in by_line_end.items())
+        return reader.csv(paths, lineSep=line_end)
 
-
-def _line_end(spark: SparkSession, file: str) -> str | None:
-    return "\r\n" if read_start(spark, file).partition(b"\n")[0].endswith(b"\r") else None
+    table = read(path)
+    in_ranges, whole = _sort_files(spark, list(map(unquote, table.inputFiles())), range_bytes)
+    if not in_ranges and not any(whole):
+        return table
+    parts = [read([re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files], end) for end, files in whole.items()]
+    if in_ranges:
+        parts.append(_parse_records(read_records(spark, in_ranges, range_bytes), table.schema, parsing))
+    return union_all(parts)
+
+
+def _sort_files(
+    spark: SparkSession, files: list[str], range_bytes: int
+) -> tuple[list[str], dict[str | None, list[str]]]:
+    """The files to be read in ranges, and the others by the line end that Spark has to be told."""
+
+    def line_end(file: str) -> str | None:
+        # Left to detect CRLF itself, Spark would also turn each one inside a cell into a line feed.
+        return "\r\n" if first_line_end(read_start(spark, file, HEAD_BYTES)) == b"\r\n" else None
+
+    in_ranges, whole = [file for file in files if not file.endswith(_COMPRESSED)], defaultdict(list)
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        if len(in_ranges) <= _MAX_FILES_INSPECTED:
+            sizes = pool.map(partial(file_size, spark), in_ranges)
+            in_ranges = [file for file, size in zip(in_ranges, sizes, strict=True) if size > range_bytes]
+        if in_ranges and not arrow_reaches(in_ranges[0]):
+            in_ranges = []
+        others = sorted(set(files).difference(in_ranges))
+        for file, end in zip(others, pool.map(line_end, others), strict=True):
+            whole[end].append(file)
+    return in_ranges, whole
+
+
+def _parse_records(records: DataFrame, schema: StructType, parsing: dict[str, object]) -> DataFrame:
+    """The cells of all records but the headers, which have to name the schema's columns in any case."""
+    names, is_header = [name for name in schema.names if name != RAGGED_ROW], F.col("header_of").isNotNull()
+    numbered = [f"_{number}" for number in range(len(names))]
+    options = {name: str(value) for name, value in parsing.items() if name != "header"}
+    cells = F.from_csv(F.col("record").cast("string"), ddl(dict.fromkeys([*numbered, RAGGED_ROW], "string")), options)
+
+    def is_named(number: int, name: str) -> Column:
+        # Spark tells empty and repeated names apart by adding their positions.
+        given = F.lower(F.coalesce(F.nullif(cells[numbered[number]], F.lit("")), F.lit("_c")))
+        return F.lit(name.lower()).isin(given, F.concat(given, F.lit(str(number))))
+
+    is_expected = reduce(and_, starmap(is_named, enumerate(names)), cells[RAGGED_ROW].isNull())
+    refusal = F.raise_error(F.concat(F.lit("CSV header does not conform to the schema: "), "header_of"))
+    rows = records.where(F.when(~is_header, True).when(~is_expected, refusal)).select(cells.alias("cells"))
+    return rows.select("cells.*").select(*[*numbered, RAGGED_ROW][: len(schema)]).toDF(*schema.names)
 
 
 def decoded_columns(columns: Columns) -> dict[str, Column]:
