@@ -7,6 +7,7 @@ import pytest
 
 from stackquarry.functions.arrays import sorted_set
 from stackquarry.operators.graphs.components import connected_components
+from stackquarry.operators.graphs.cycles import strong_components
 from stackquarry.operators.graphs.depth import longest_paths
 from stackquarry.operators.graphs.edges import resolve_references
 from stackquarry.operators.graphs.labels import program_signatures
@@ -154,3 +155,20 @@ def test_an_architecture_is_shared_only_if_two_tools_wire_it_alike(spark, make_t
     data_dir = make_tables(program_resources=resources, resource_aliases=AWKWARD_TABLES["resource_aliases"])
     found = cross_tool_architectures(spark, data_dir).drop("signature")
     assert tuples(found) == [("AWS CDK", 2, 1, "1/a"), ("Pulumi", 1, 1, "2/c")]
+
+
+@pytest.mark.parametrize("links_per_task", [10_000, 20])
+def test_cycles_are_the_nodes_that_reach_each_other(spark, make_tables, links_per_task):
+    # Each pair depends on itself and on the next pair, so most of them only come apart in later rounds.
+    pairs = [resource("1/pairs", f"n{at}", refs=[f"n{at ^ 1}", f"n{at + 2}"]) for at in range(30)]
+    rows = tangled_resources() + pairs
+    targets, reached = targets_of(rows), {}
+    for node, ends in targets.items():
+        reached[node] = list(ends)
+        for end in reached[node]:
+            reached[node] += targets[end].difference(reached[node])
+    cycles = {node: [end for end in ends if node in reached[end]] for node, ends in reached.items()}
+    expected = [(*node, min(members)[1], len(members)) for node, members in cycles.items() if members]
+    found = strong_components(read_resources(spark, make_tables(program_resources=rows)), links_per_task)
+    assert tuples(found) == sorted(expected, key=repr)
+    assert {2, 30} <= {size for *_, size in expected}
