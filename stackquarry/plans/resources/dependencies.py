@@ -7,9 +7,12 @@ from stackquarry.functions.arrays import sorted_set
 from stackquarry.functions.numbers import chi_square
 from stackquarry.operators.graphs import structure
 from stackquarry.operators.graphs.components import connected_components
+from stackquarry.operators.graphs.cycles import strong_components
 from stackquarry.operators.graphs.depth import longest_paths
 from stackquarry.operators.graphs.edges import resolve_references
 from stackquarry.operators.graphs.labels import program_signatures
+from stackquarry.operators.graphs.subgraphs import mine_subgraphs
+from stackquarry.operators.itemsets import Support
 from stackquarry.operators.joins import skew_join
 from stackquarry.plans.corpus.source_code import program_lines
 from stackquarry.plans.resources import inputs
@@ -52,6 +55,12 @@ def dependency_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return longest_paths(inputs.read_resources(spark, data_dir))
 
 
+@query
+def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the resources that wait for one another in a circle, in the groups that have to be untangled together."""
+    return strong_components(inputs.read_resources(spark, data_dir))
+
+
 @query
 def graph_signatures(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
     """Fingerprint each program's architecture, whatever its tool and names, and group the programs that share one."""
@@ -78,6 +87,18 @@ def cross_tool_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     return motifs.where(F.size("solutions") > 1)
 
 
+@query
+def frequent_subgraphs(spark: SparkSession, data_dir: str, min_percent: int = 2, min_programs: int = 5) -> DataFrame:
+    """Mine every recurring architecture motif of two or more dependencies, and tell its support in each tool.
+
+    ``edges`` such as ``1>0,1>2`` refer to the positions in the sorted ``types``.
+    """
+    tools = inputs.read_known_resources(spark, data_dir).groupBy("program").agg(F.min("solution").alias("group"))
+    shapes = mine_subgraphs(inputs.read_typed_edges(spark, data_dir), tools, Support(min_percent, min_programs))
+    motifs = shapes.where(F.col("code").contains(",")).withColumn("types", F.array_join("types", ","))
+    return motifs.toDF("types", "edges", "solution", "n_programs", "support")
+
+
 @query
 def cross_tool_architectures(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
     """List the whole architectures that have been built with more than one tool, with an example for each tool.

@@ -1,5 +1,8 @@
 """Size checks in front of everything that leaves the executors or changes a scan's parallelism."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,6 +19,13 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def in_blocks(rows: DataFrame, key: str, block_rows: int) -> Iterator[pa.Table]:
+    """Fetch a stored table with a unique ``key`` in blocks of about ``block_rows`` at most, one at a time."""
+    n_blocks = -(-rows.count() // block_rows)
+    for block in range(n_blocks):
+        yield rows.where(F.pmod(F.xxhash64(key), F.lit(n_blocks)) == block).toArrow()
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute and count a table of narrow rows, and mark it for broadcasting only if it has few.
 

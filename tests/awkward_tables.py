@@ -198,6 +198,11 @@ AWKWARD_TABLES = {
         *(resource(f"30/{number}/cdk.json", "key", "cdk:aws:key") for number in range(10)),
         *(resource(f"30/{number}/cdk.json", "role", "cdk:aws:role") for number in range(9)),
         *(row for number in range(60) for row in _random_program(number)),
+        *(
+            resource(f"31/{number}/cdk.json", kind, f"cdk:aws:{kind}", refs)
+            for number in range(5)
+            for kind, refs in {"function": ["queue", "table"], "queue": ["function"], "table": None}.items()
+        ),
     ],
     "resource_changes": _CHANGES + _CHANGES[::9],
     "program_vectors": [
