@@ -37,3 +37,11 @@ def count_comment_lines(code: Column | str) -> Column:
 def distinct_lines(text: Column | str) -> Column:
     """The different non-blank lines of a text, trimmed."""
     return F.array_remove(F.array_distinct(F.transform(F.split(text, "\n"), trim_space)), "")
+
+
+def passages(text: Column | str) -> Column:
+    """The runs of trimmed lines between blank lines and ``#`` headings, each joined by single spaces."""
+    lines = F.transform(F.split(text, "\n"), trim_space)
+    prose = F.array_join(F.transform(lines, lambda line: F.when(line.startswith("#"), "").otherwise(line)), "\n")
+    runs = F.array_remove(F.split(F.btrim(prose, F.lit("\n")), "\n\n+"), "")
+    return F.transform(runs, lambda run: F.translate(run, "\n", " "))

@@ -12,6 +12,11 @@ def is_tested() -> Column:
     return has_items(F.col("testing"))
 
 
+def own_description(min_words: int = 3) -> Column:
+    """Aggregate: the smallest ``description`` with enough words to tell anything, if there is one."""
+    return F.min(F.when(F.regexp_count("description", F.lit(r"\S+")) >= min_words, F.col("description")))
+
+
 def program_test_status(programs: DataFrame) -> DataFrame:
     """Each ``program`` with ``tested``, which holds if any of its rows says so."""
     known = programs.where(F.col("id").isNotNull())

@@ -14,7 +14,8 @@ from stackquarry.runtime.sizing import spread
 from stackquarry.sources.tables import read_catalog, read_table
 
 
-def _read_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repositories' own readme files."""
     files = exclude_directories(read_table(spark, data_dir, "source_files"))
     return files.where(is_readme(F.col("path")))
 
@@ -35,7 +36,7 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def readme_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Pick the words that set each repository's readme files apart, as a stand-in for a missing description."""
-    keywords = top_keywords(spread(_read_readmes(spark, data_dir)), "repository", words("content"), k)
+    keywords = top_keywords(spread(read_readmes(spark, data_dir)), "repository", words("content"), k)
     return keywords.select("repository", "rank", "token", "tf", "df", "score")
 
 
@@ -45,7 +46,7 @@ def description_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     programs = read_catalog(spark, data_dir, "programs").dropna(subset=["id", "solution"])
     described = read_catalog(spark, data_dir, "repositories").where(F.col("description").isNotNull())
     programs = flag_matches(programs, described.withColumnRenamed("id", "repository"), "repository", "in_repository")
-    readmes = _read_readmes(spark, data_dir).withColumn("directory", directory(F.col("path")))
+    readmes = read_readmes(spark, data_dir).withColumn("directory", directory(F.col("path")))
     sources = {
         "own": F.col("description").isNotNull(), "repository": F.col("in_repository"), "readme": F.col("in_readme")
     }
