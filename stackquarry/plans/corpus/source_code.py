@@ -1,5 +1,7 @@
 """Statistics of the source code itself, and what can be extracted from it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,19 @@ from stackquarry.functions.paths import code_language, extension, project_soluti
 from stackquarry.operators import catalog, declarations
 from stackquarry.operators.corpus import code_files, exclude_directories, files_of
 from stackquarry.operators.distributions import median_count
-from stackquarry.operators.joins import skew_join, union_all
+from stackquarry.operators.joins import skew_join, union_all, union_labelled
 from stackquarry.operators.ownership import assign_to_program, catalog_roots, folder_owners
 from stackquarry.operators.resources import type_spellings
 from stackquarry.operators.terms import heavy_hitters
 from stackquarry.registry import query
 from stackquarry.runtime.sizing import spread
-from stackquarry.runtime.workspace import checkpoint
+from stackquarry.runtime.workspace import checkpoint, run_together
 from stackquarry.sources.rules import read_rules
 from stackquarry.sources.sinks import publish_result
 from stackquarry.sources.tables import read_catalog, read_table
 
+# The current checkout, and the archive of code whose repositories are gone.
+CODE_TABLES = ("source_files", "archived_files")
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # One task merges all sketches of an extension, so their number must not grow with the input.
 MAX_SKETCHES = 10_000
@@ -124,6 +128,12 @@ def parse_archived_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parse_resources(spark, data_dir, "archived_files")
 
 
+def all_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resources that the checkout and the archive declare, with the name of the ``table`` that each is from."""
+    parsed = run_together(spark, *(partial(_parse_resources, spark, data_dir, table) for table in CODE_TABLES))
+    return union_labelled("table", dict(zip(CODE_TABLES, parsed, strict=True)))
+
+
 def _parse_resources(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One row per ``path`` and ``position``. A computed name is replaced by the variable, or by type and position."""
     path, aliases = F.col("path"), read_table(spark, data_dir, "resource_aliases")
@@ -147,9 +157,8 @@ def _parse_resources(spark: SparkSession, data_dir: str, table: str) -> DataFram
 def training_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None, min_words: int = 3) -> DataFrame:
     """Pair the description of each shareable program with all of its code, and say whether it is tested."""
     programs = read_catalog(spark, data_dir, "programs")
-    is_telling = F.regexp_count("description", F.lit(r"\S+")) >= min_words
     described = programs.groupBy(F.col("id").alias("program")).agg(
-        F.min(F.when(is_telling, F.col("description"))).alias("description"),
+        catalog.own_description(min_words).alias("description"),
         F.bool_or(catalog.is_tested()).alias("tested"),
     )
     described = checkpoint(described.dropna())
