@@ -6,8 +6,9 @@ Types go by their shared names, so that a pattern is not tied to the tool that h
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackquarry.functions.arrays import sorted_set
 from stackquarry.functions.numbers import percent
-from stackquarry.operators import cooccurrence, itemsets
+from stackquarry.operators import cooccurrence, itemsets, significance
 from stackquarry.operators.itemsets import Support, itemset_name
 from stackquarry.operators.resources import type_baskets
 from stackquarry.plans.resources import inputs
@@ -87,6 +88,28 @@ def contrast_patterns(spark: SparkSession, data_dir: str, min_percent: int = 2,
     )
 
 
+@query
+def pattern_significance(spark: SparkSession, data_dir: str, false_share: float = 0.05) -> DataFrame:
+    """Tell which sets of types truly differ between tested and untested programs, counting evidence by repository."""
+    differences = significance.clustered_differences(_tested_against_untested(spark, data_dir))
+    named = itemset_name("pattern").alias("itemset"), F.col("n_clusters").alias("n_repositories")
+    return significance.with_discoveries(differences.select(*named, "difference", "std_error"), false_share)
+
+
+@query
+def pattern_intervals(spark: SparkSession, data_dir: str, n_draws: int = 200, level: float = 0.95) -> DataFrame:
+    """Bound how much commoner each set of types is in tested programs, by resampling whole repositories."""
+    intervals = significance.bootstrap_differences(_tested_against_untested(spark, data_dir), n_draws, level)
+    return intervals.withColumn("pattern", itemset_name("pattern")).withColumnRenamed("pattern", "itemset")
+
+
+def _tested_against_untested(spark: SparkSession, data_dir: str) -> significance.Comparison:
+    programs = inputs.read_typed_resources(spark, data_dir).groupBy("program")
+    baskets = programs.agg(sorted_set("shared_type").alias("items"), F.min("repository").alias("repository"))
+    listed = baskets.where(F.size("items") > 0).join(inputs.read_test_status(spark, data_dir), "program")
+    return significance.Comparison.of(listed, "tested", "repository")
+
+
 @query
 def patterns_by_provider(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Rank each cloud's pairs and triples of types by repositories, so that one gallery of examples counts once."""
