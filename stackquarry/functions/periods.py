@@ -7,10 +7,23 @@ _HOUR_SECONDS = 3_600
 _DAY_SECONDS = 86_400
 
 
+def _day_of(instant: Column | str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
+
+
+def month_start(instant: Column | str) -> Column:
+    """The first day of an instant's month."""
+    return F.trunc(_day_of(instant), "month")
+
+
+def month_name(day: Column | str) -> Column:
+    """The name of a date's month, such as ``2020-04``."""
+    return F.format_string("%04d-%02d", F.year(day), F.month(day))
+
+
 def quarter_start(instant: Column | str) -> Column:
     """The first day of an instant's quarter."""
-    day = F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int")
-    return F.trunc(F.date_from_unix_date(day), "quarter")
+    return F.trunc(_day_of(instant), "quarter")
 
 
 def quarter_name(day: Column | str) -> Column:

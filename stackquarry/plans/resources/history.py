@@ -1,9 +1,10 @@
 """How programs' resources change over time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stackquarry.functions.periods import quarter_name, quarter_start
+from stackquarry.functions.periods import month_name, month_start, quarter_name, quarter_start
+from stackquarry.operators.change_points import stable_stretches
 from stackquarry.operators.itemsets import Support
 from stackquarry.operators.joins import union_all
 from stackquarry.operators.ranking import running_total
@@ -55,3 +56,23 @@ def resource_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_adopters",
         running_total("n_adopters", "shared_type", "quarter").alias("cumulative_adopters"),
     )
+
+
+@query
+def usage_shifts(spark: SparkSession, data_dir: str, penalty: float = 2.0) -> DataFrame:
+    """Find the months in which a resource type's share of all added resources shifted, and the steady times between.
+
+    A type that never shifted has one ``stretch``. A lower ``penalty`` reports smaller and shorter shifts.
+    """
+    added = _read_known_changes(spark, data_dir).where(F.col("change_type") == "add")
+    events = added.select("change_id", "shared_type", month_start("committed_at").alias("month")).distinct()
+    share = F.col("n") / F.col("total")
+    return stable_stretches(events, "shared_type", "month", penalty).select(
+        "shared_type",
+        "stretch",
+        month_name("first").alias("first_month"),
+        month_name("last").alias("last_month"),
+        F.col("n").alias("n_added"),
+        share.alias("share"),
+        (share - F.lag(share).over(Window.partitionBy("shared_type").orderBy("stretch"))).alias("shift"),
+    )
