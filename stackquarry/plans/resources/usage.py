@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import literal, sorted_set
 from stackquarry.functions.numbers import percent
+from stackquarry.operators.aliasing import suggest_aliases
 from stackquarry.operators.catalog import in_redistributable
+from stackquarry.operators.covering import greedy_cover
 from stackquarry.operators.frequencies import value_counts
 from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.operators.resources import type_baskets, with_aliases
@@ -15,9 +17,13 @@ from stackquarry.plans.resources import inputs
 from stackquarry.registry import query
 from stackquarry.runtime.workspace import checkpoint
 from stackquarry.sources.schemas import LANGUAGES, PROVIDERS, SOLUTIONS
+from stackquarry.sources.sinks import publish_result
 from stackquarry.sources.snapshots import publish
 from stackquarry.sources.tables import read_catalog, read_table
 
+# Suggested aliases are judged apart on the types with at least so many resources.
+EVIDENCE_LEVELS = (1, 5, 20)
+
 
 @query
 def normalize_resources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,6 +43,32 @@ def normalize_resources(spark: SparkSession, data_dir: str, output_dir: str | No
     return written
 
 
+@query
+def infer_type_aliases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hidden_provider: str = "azure"
+) -> DataFrame:
+    """Suggest a shared type for each type without an alias, and write how well that recovers one provider's aliases.
+
+    The aliases of ``hidden_provider`` only serve to judge the suggestions. Name no provider to learn from all.
+    """
+    aliases, is_hidden = inputs.read_aliases(spark, data_dir), F.col("provider") == hidden_provider
+    suggested = suggest_aliases(inputs.read_resources(spark, data_dir), aliases.where(~is_hidden))
+    judged = checkpoint(suggested.join(aliases.where(is_hidden), "resource_type", "left"))
+    held_out = F.col("shared_type").isNotNull().alias("held_out")
+
+    levels = judged.where(held_out).withColumn("min_resources", F.explode(F.lit(list(EVIDENCE_LEVELS))))
+    n_right = F.count_if(F.col("suggested") == F.col("shared_type"))
+    quality = levels.where(F.col("n_resources") >= F.col("min_resources")).groupBy("min_resources")
+    quality = quality.agg(
+        F.count("*").alias("n_types"),
+        n_right.alias("n_right"),
+        F.try_divide(n_right, F.count("suggested")).alias("precision"),
+        (n_right / F.count("*")).alias("recall"),
+    )
+    suggestions = judged.select("resource_type", "n_resources", held_out, "suggested", "confidence")
+    return publish_result("aliases", suggestions, output_dir, quality=quality)
+
+
 @query
 def provider_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each tool's programs by the cloud, or mix of clouds, that they deploy to."""
@@ -62,18 +94,36 @@ def provider_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixes.withColumn("pct", percent("n_programs", F.sum("n_programs").over(Window.partitionBy("solution"))))
 
 
+def _shareable_uses(spark: SparkSession, data_dir: str, *traits: str) -> DataFrame:
+    """The shareable catalog programs of a declared tool and language, with the distinct traits of their resources."""
+    programs = read_catalog(spark, data_dir, "programs").withColumnRenamed("id", "program")
+    declared = programs.where(F.col("solution").isin(*SOLUTIONS) & F.col("language").isin(*LANGUAGES))
+    resources = inputs.read_known_resources(spark, data_dir).where(F.col("provider").isin(*PROVIDERS))
+    shareable = in_redistributable(declared, read_catalog(spark, data_dir, "repositories"))
+    return skew_join(shareable, resources.select("program", *traits).distinct(), "program")
+
+
+@query
+def training_subset(spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: int = 100) -> DataFrame:
+    """Pick the shareable programs that together show the most resource types in every tool, language and cloud.
+
+    Each pick has the ``n_new`` such cases that no earlier one has, so any first picks are a good smaller choice. The
+    cases that some program has but no pick are written as ``uncovered``.
+    """
+    case = F.struct("solution", "language", "provider", "shared_type").alias("item")
+    members = _shareable_uses(spark, data_dir, "provider", "shared_type").select("program", case)
+    picks, uncovered = greedy_cover(members, "program", budget)
+    n_covered = F.sum("n_new").over(Window.orderBy("rank"))
+    n_cases = F.sum("n_new").over(Window.partitionBy()) + uncovered.count()
+    progress = n_covered.alias("n_covered"), (n_covered / n_cases).alias("coverage")
+    subset = picks.select("rank", "program", "n_new", *progress)
+    return publish_result("subset", subset, output_dir, uncovered=uncovered.select("item.*"))
+
+
 @query
 def coverage_gaps(spark: SparkSession, data_dir: str, min_programs: int = 30) -> DataFrame:
     """Rate every combination of tool, language and cloud by how many shareable programs there are of it."""
-    axes = ["solution", "language", "provider"]
-    programs = read_catalog(spark, data_dir, "programs").withColumnRenamed("id", "program")
-    declared = programs.where(F.col("solution").isin(*SOLUTIONS) & F.col("language").isin(*LANGUAGES))
-    providers = inputs.read_known_resources(spark, data_dir).where(F.col("provider").isin(*PROVIDERS))
-    found = skew_join(
-        in_redistributable(declared, read_catalog(spark, data_dir, "repositories")),
-        providers.select("program", "provider").distinct(),
-        "program",
-    )
+    axes, found = ["solution", "language", "provider"], _shareable_uses(spark, data_dir, "provider")
     combinations = [dict(zip(axes, values, strict=True)) for values in product(SOLUTIONS, LANGUAGES, PROVIDERS)]
     grid = spark.range(1, numPartitions=1).select(
         F.inline(literal(combinations, "array<struct<solution:string,language:string,provider:string>>"))
