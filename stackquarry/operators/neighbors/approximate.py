@@ -1,11 +1,12 @@
 """Near neighbours for every vector of a corpus, without comparing all with all.
 
-Several random layouts each sort all vectors into cells of bounded size, within which all are compared. If the
-layouts keep finding different neighbours, the graph is refined by comparing the neighbours of each vector with
-one another (Dong, Charikar and Li, WWW 2011). A layout or a round costs a fixed number of comparisons per vector.
+Several random layouts each sort all vectors into cells of bounded size, within which all are compared. A fixed number
+of vectors is also searched exactly, which measures the recall. While that falls short, further layouts are added, and
+they report only the matches that beat what a vector has. A layout costs a fixed number of comparisons per vector.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,16 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackquarry.operators.joins import skew_join, union_all
-from stackquarry.operators.neighbors.exact import rank_matches, unit_rows
+from stackquarry.operators.joins import skew_join
+from stackquarry.operators.neighbors.exact import nearest_neighbors, rank_matches, unit_rows
 from stackquarry.operators.ranking import top_per_group
-from stackquarry.runtime.workspace import checkpoint, store
+from stackquarry.runtime.workspace import checkpoint, run_together, store
 
 ROWS_PER_CELL = 1_024
-N_LAYOUTS = 8
-GRAPH_DEGREE = 24
+N_FIRST_LAYOUTS = 8
+# This many exact searches know a recall of 0.97 to within about half a percent.
+N_PROBES = 1_000
 _ROWS_PER_TASK = 500_000
 _MATCHES = "query bigint, neighbor bigint, similarity double"
+_ROUNDING = 1e-9
 
 Batches = Iterator[pa.RecordBatch]
 _log = logging.getLogger(__name__)
@@ -49,35 +52,54 @@ def approximate_neighbors(
 
 
 def _neighbor_graph(points: DataFrame, k: int, recall: float, rows_per_cell: int) -> DataFrame:
-    """The ``k`` best matches found for each ``node``, itself included.
-
-    The share of them that was found only once, by one layout or by the latest round, estimates what is still missed.
-    """
-    n_points, degree = points.count(), max(GRAPH_DEGREE, 2 * k)
-    n_tasks = max(points.sparkSession.sparkContext.defaultParallelism, N_LAYOUTS * n_points // _ROWS_PER_TASK)
-    order = ("layout", "region", "height")
-    placed = points.mapInArrow(_place, f"{points.schema.toDDL()}, layout bigint, region bigint, height double")
-    placed = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    found = placed.mapInArrow(partial(_search_cells, 2 * k, rows_per_cell), _MATCHES).withColumn("times", F.lit(1))
-    n_compared, tally = N_LAYOUTS * n_points * rows_per_cell, F.sum
-    while True:
-        pairs = found.groupBy("query", "neighbor").agg(
-            F.max("similarity").alias("similarity"), tally("times").alias("times")
-        )
-        graph = checkpoint(rank_matches(pairs, degree))
-        is_new = F.when(F.col("rank").between(2, k), (F.col("times") == 1).cast("int"))
-        if (graph.agg(F.avg(is_new)).first()[0] or 0) <= (1 - recall) / 2:
-            _log.info("Compared at most %d pairs of %d vectors", n_compared, n_points)
-            return graph.where(F.col("rank") <= k)
-        found = union_all([graph.drop("rank").withColumn("times", F.lit(2)), _introduce(graph, points, degree)])
-        found, n_compared, tally = found.fillna({"times": 1}), n_compared + n_points * (2 * degree) ** 2, F.max
-
-
-def _place(batches: Batches) -> Batches:
+    """The ``k`` best matches found for each ``node``, itself included."""
+    n_points, n_layouts = points.count(), N_FIRST_LAYOUTS
+
+    def search(hurdled: DataFrame, layouts: range) -> DataFrame:
+        n_tasks = max(points.sparkSession.sparkContext.defaultParallelism, len(layouts) * n_points // _ROWS_PER_TASK)
+        schema = f"{hurdled.schema.toDDL()}, layout bigint, region bigint, height double"
+        order = "layout", "region", "height"
+        placed = hurdled.mapInArrow(partial(_place, layouts), schema).repartitionByRange(n_tasks, *order)
+        return placed.sortWithinPartitions(*order).mapInArrow(partial(_search_cells, k, rows_per_cell), _MATCHES)
+
+    def best_of(found: DataFrame) -> DataFrame:
+        pairs = found.groupBy("query", "neighbor").agg(F.max("similarity").alias("similarity"))
+        return checkpoint(rank_matches(pairs, k))
+
+    first_matches = search(points.withColumn("hurdle", F.lit(-math.inf)), range(n_layouts))
+    graph, exact = run_together(points.sparkSession, partial(best_of, first_matches), partial(_probe, points, k))
+    while (found := _measured_recall(graph, exact)) < recall:
+        # Each layout finds about the same share of what is still missed.
+        growth = math.log(max(1 - recall, 1e-3)) / math.log(1 - max(found, 0.01))
+        layouts = range(n_layouts, math.ceil(n_layouts * min(max(1.1 * growth, 1.25), 4)))
+        hurdle = F.when(F.count("*") == k, F.min("similarity") + _ROUNDING).otherwise(-math.inf).alias("hurdle")
+        hurdled = checkpoint(points.join(graph.groupBy(F.col("query").alias("node")).agg(hurdle), "node"))
+        graph, n_layouts = best_of(graph.drop("rank").unionByName(search(hurdled, layouts))), layouts.stop
+    n_compared = (n_layouts * rows_per_cell + min(N_PROBES, n_points)) * n_points
+    _log.info("Compared at most %d pairs of %d vectors, for a measured recall of %.3f", n_compared, n_points, found)
+    return graph
+
+
+def _probe(points: DataFrame, k: int) -> DataFrame:
+    """For a pseudo-random few as ``query``, the number and the ``least`` similarity of their exact matches."""
+    probes = points.orderBy(F.xxhash64("vector")).limit(N_PROBES)
+    matches = nearest_neighbors(*(side.toDF("id", "vector") for side in (probes, points)), k).groupBy("query")
+    return checkpoint(matches.agg(F.count("*").alias("n_exact"), F.min("similarity").alias("least")))
+
+
+def _measured_recall(graph: DataFrame, exact: DataFrame) -> float:
+    """The share of the probes' exact matches, other than themselves, that the graph has or equals."""
+    hits = F.count_if(F.col("similarity") >= F.col("least") - 4 * _ROUNDING).alias("n_hits")
+    probes = graph.join(F.broadcast(exact), "query").groupBy("query", "n_exact").agg(hits)
+    n_hits, n_exact = probes.agg(F.sum(F.col("n_hits") - 1), F.sum(F.col("n_exact") - 1)).first()
+    return n_hits / n_exact if n_exact else 1.0
+
+
+def _place(layouts: range, batches: Batches) -> Batches:
     """Per layout, each vector's side of 62 random planes. Its height above one more orders those that all agree."""
     for batch in batches:
         units = unit_rows(batch["vector"])
-        for layout in range(N_LAYOUTS):
+        for layout in layouts:
             heights = units @ np.random.default_rng(layout).normal(size=(units.shape[1], 63))
             regions = (heights[:, 1:] > 0) @ (1 << np.arange(62))
             columns = [*batch.columns, np.full(len(batch), layout), regions, heights[:, 0]]
@@ -87,8 +109,8 @@ def _place(batches: Batches) -> Batches:
 def _search_cells(k: int, rows_per_cell: int, batches: Batches) -> Batches:
     """Halve each run of a layout along the line between two of its vectors, until the parts are small enough."""
     for batch in batches:
-        nodes, units, layouts = batch["node"].to_numpy(), unit_rows(batch["vector"]), batch["layout"].to_numpy()
-        random = np.random.default_rng(layouts[0])
+        nodes, hurdles, layouts = (batch[name].to_numpy() for name in ("node", "hurdle", "layout"))
+        units, random = unit_rows(batch["vector"]), np.random.default_rng(layouts[0])
         parts = [np.flatnonzero(layouts == layout) for layout in np.unique(layouts)]
         for rows in parts:
             if len(rows) > rows_per_cell:
@@ -96,39 +118,15 @@ def _search_cells(k: int, rows_per_cell: int, batches: Batches) -> Batches:
                 parts += np.array_split(rows[np.argsort(units[rows] @ (first - second))], 2)
             else:
                 cosines = units[rows] @ units[rows].T
-                best = np.argpartition(-cosines, min(k, len(rows)) - 1, axis=1)[:, :k]
-                yield _as_matches(nodes[rows], cosines, np.arange(len(rows)).repeat(best.shape[1]), best.ravel())
-
-
-def _introduce(graph: DataFrame, points: DataFrame, degree: int) -> DataFrame:
-    """Matches among the vectors that a node points to and the ``degree`` nearest of those that point to it."""
-    backward = rank_matches(
-        graph.select(F.col("neighbor").alias("query"), F.col("query").alias("neighbor"), "similarity"), degree
-    )
-    circles = union_all([graph, backward]).select("query", F.col("neighbor").alias("node")).distinct()
-    hurdle = F.when(F.count("*") == degree, F.min("similarity")).otherwise(-2.0).alias("hurdle")
-    members = points.join(graph.groupBy(F.col("query").alias("node")).agg(hurdle), "node")
-    circles = skew_join(circles, members, "node").groupBy("query")
-    return circles.agg(
-        F.collect_list(F.struct("node", "vector", "hurdle")).alias("members")
-    ).mapInArrow(_search_circles, _MATCHES)
-
-
-def _search_circles(batches: Batches) -> Batches:
-    """Only a match that beats the worst one that its query has is worth a row."""
-
-    def improvements(members: pa.ListScalar) -> pa.RecordBatch:
-        nodes, vectors, hurdles = members.values.flatten()
-        units = unit_rows(vectors)
-        cosines = units @ units.T
-        return _as_matches(nodes.to_numpy(), cosines, *np.nonzero(cosines > hurdles.to_numpy()[:, None] + 1e-9))
-
-    for batch in batches:
-        for start in range(0, len(batch), 1_000):
-            found = pa.Table.from_batches(map(improvements, batch["members"][start : start + 1_000]))
-            distinct = found.group_by(["query", "neighbor"], use_threads=False).aggregate([("similarity", "max")])
-            yield from distinct.rename_columns({"similarity_max": "similarity"}).to_batches()
-
-
-def _as_matches(nodes: np.ndarray, cosines: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"query": nodes[rows], "neighbor": nodes[columns], "similarity": cosines[rows, columns]})
+                queries, neighbors = _improvements(cosines, hurdles[rows], k)
+                found = nodes[rows[queries]], nodes[rows[neighbors]], cosines[queries, neighbors]
+                yield pa.record_batch(list(found), ["query", "neighbor", "similarity"])
+
+
+def _improvements(cosines: np.ndarray, hurdles: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells above their row's hurdle, but only the ``k`` best of a row."""
+    is_better = cosines > hurdles[:, None]
+    if (crowded := np.flatnonzero(np.count_nonzero(is_better, axis=1) > k)).size:
+        is_better[crowded] = False
+        is_better[crowded[:, None], np.argpartition(cosines[crowded], -k, axis=1)[:, -k:]] = True
+    return np.divmod(np.flatnonzero(is_better), len(cosines))

@@ -10,7 +10,8 @@ from stackquarry.registry import query
 from stackquarry.sources.tables import read_table
 
 
-def _read_vectors(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
+def read_vectors(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
+    """The ``id`` and ``vector`` of the rows of a table whose embedding is usable."""
     vectors = read_table(spark, data_dir, table).select(key, "embedding").toDF("id", "vector")
     return vectors.where(is_usable(F.col("vector")))
 
@@ -18,13 +19,13 @@ def _read_vectors(spark: SparkSession, data_dir: str, table: str, key: str) -> D
 @query
 def embedding_similarity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Match each curated scenario with the real programs that are most like it, by exact cosine."""
-    scenarios = _read_vectors(spark, data_dir, "scenarios", "scenario_id")
-    matches = nearest_neighbors(scenarios, _read_vectors(spark, data_dir, "program_vectors", "program"), k)
+    scenarios = read_vectors(spark, data_dir, "scenarios", "scenario_id")
+    matches = nearest_neighbors(scenarios, read_vectors(spark, data_dir, "program_vectors", "program"), k)
     return matches.select(F.col("query").alias("scenario_id"), "rank", F.col("neighbor").alias("program"), "similarity")
 
 
 @query
 def approx_program_neighbors(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.97) -> DataFrame:
     """Give every program its most similar other programs, finding about ``recall`` of the exact ones."""
-    matches = approximate_neighbors(_read_vectors(spark, data_dir, "program_vectors", "program"), k, recall)
+    matches = approximate_neighbors(read_vectors(spark, data_dir, "program_vectors", "program"), k, recall)
     return matches.select(F.col("query").alias("program"), "rank", "neighbor", "similarity")

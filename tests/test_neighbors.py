@@ -69,6 +69,13 @@ def test_recall_holds_with_small_cells(spark, vectors):
     assert checked_recall(matches, list(range(len(vectors))), vectors, 5) >= 0.93
 
 
+def test_recall_is_measured_where_the_first_layouts_find_few(spark):
+    vectors = np.random.default_rng(0).normal(size=(20_000, 32)).astype(np.float32)
+    found = approximate_neighbors(as_table(spark, vectors), 5, rows_per_cell=400).where("query % 50 = 0").collect()
+    hurdles = np.sort(unit(vectors[::50]) @ unit(vectors).T, axis=1)[:, -6]
+    assert sum(row.similarity >= hurdles[row.query // 50] - 1e-6 for row in found) >= 0.95 * 5 * len(hurdles)
+
+
 def test_a_lone_vector_has_no_neighbor(spark):
     assert approximate_neighbors(as_table(spark, clustered_vectors(1)), 5).isEmpty()
 
