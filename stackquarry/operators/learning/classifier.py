@@ -3,11 +3,13 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import literal
+from stackquarry.operators.joins import skew_join
 from stackquarry.operators.learning.features import number_items, with_features
 from stackquarry.operators.ranking import total_before
 from stackquarry.runtime.sizing import collect_bounded
@@ -60,7 +62,7 @@ def _fit(rows: DataFrame, label: Column, family: str, regularization: float) ->
     if rows.where(is_example).isEmpty():
         return Classified(None, rows.withColumn("margins", F.lit(None).cast("array<double>")).drop("_row", "items"))
     items = number_items(rows.where(is_example))
-    vectors = checkpoint(with_features(rows, "_row", items).drop("_row", "items"))
+    vectors = checkpoint(with_features(rows, "_row", items).drop("items"))
     # Unstandardised, the penalty holds back rare items most, about which least is known.
     regression = LogisticRegression(
         family=family, regParam=regularization, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
@@ -68,12 +70,16 @@ def _fit(rows: DataFrame, label: Column, family: str, regularization: float) ->
 
     # A freshly fitted regression sends its whole session to the tasks, which fails once the session has used an
     # Observation. Its weights alone are enough.
-    def margin(weights: np.ndarray, intercept: float) -> Column:
-        known, present = literal(weights.tolist(), "array<double>"), F.unwrap_udt("features")["indices"]
-        return F.aggregate(present, F.lit(float(intercept)), lambda total, index: total + F.get(known, index))
-
-    margins = F.array(*map(margin, regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()))
-    return Classified(ItemModel(regression, items), vectors.withColumn("margins", margins).drop("features"))
+    matrix, intercepts = regression.coefficientMatrix.toArray(), regression.interceptVector.toArray().tolist()
+    columns = {f"_class_{number}": of_class for number, of_class in enumerate(matrix)}
+    weights = rows.sparkSession.createDataFrame(pa.table({"index": np.arange(matrix.shape[1]), **columns}))
+    present = vectors.select("_row", F.explode(F.unwrap_udt("features")["indices"]).alias("index"))
+    # Decimals add up to the same in any order, so rows with equal items tie exactly.
+    sums = (F.sum(F.col(name).cast("decimal(18, 12)")).cast("double").alias(name) for name in columns)
+    summed = vectors.join(skew_join(present, weights, "index").groupBy("_row").agg(*sums), "_row", "left")
+    margins = F.array(*(F.coalesce(name, F.lit(0.0)) + start for name, start in zip(columns, intercepts, strict=True)))
+    scored = summed.withColumn("margins", margins).drop("_row", "features", *columns)
+    return Classified(ItemModel(regression, items), scored)
 
 
 def held_out_quality(scored: DataFrame, label: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """K-means over sets."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -22,13 +23,26 @@ class Clustering(NamedTuple):
     clusters: DataFrame
 
 
-def cluster_sets(rows: DataFrame, key: str, k: int, unit_length: bool = False) -> Clustering:
+def assign_clusters(rows: DataFrame, key: str, k: int, unit_length: bool = False) -> DataFrame:
+    """The ``key``, ``items`` and ``cluster`` of each row, for items from a bounded vocabulary."""
+    rows = store(rows.select(key, "items"))
+    if not (n_rows := rows.count()):
+        return rows.withColumn("cluster", F.lit(0))
+    vectors = in_fixed_order(with_features(rows, key, number_items(rows), unit_length), key, n_rows)
+    # The block solver fails when there are fewer different vectors than clusters.
+    means = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=0.01, solver="row", predictionCol="cluster")
+    return means.fit(vectors).transform(vectors).select(key, "items", "cluster")
+
+
+def cluster_sets(
+    rows: DataFrame, key: str, k: int, unit_length: bool = False, assign: Callable[..., DataFrame] = assign_clusters
+) -> Clustering:
     """Cluster rows by their non-empty, distinct ``items``, as vectors of ones or, if asked, of length 1.
 
     Every item has a dimension of its own. Distances are squared distances to the true mean of each cluster.
     """
     weight = F.size("items") ** -0.5 if unit_length else F.lit(1.0)
-    assigned = assign_clusters(rows, key, k, unit_length)
+    assigned = assign(rows, key, k, unit_length)
     entries = assigned.select(key, "cluster", weight.alias("weight"), F.posexplode("items").alias("position", "item"))
 
     sums = checkpoint(
@@ -60,14 +74,3 @@ def commonest_items(counts: DataFrame, group: str) -> DataFrame:
     """The ``commonest`` items of each group in order, from rows with an ``item`` and its count ``n``."""
     ranked = top_per_group(counts, [group], [F.desc("n"), "item"], COMMONEST_ITEMS).groupBy(group)
     return ranked.agg(F.sort_array(F.collect_list(F.struct("rank", "item", "n"))).alias("commonest"))
-
-
-def assign_clusters(rows: DataFrame, key: str, k: int, unit_length: bool = False) -> DataFrame:
-    """The ``key``, ``items`` and ``cluster`` of each row."""
-    rows = store(rows.select(key, "items"))
-    if not (n_rows := rows.count()):
-        return rows.withColumn("cluster", F.lit(0))
-    vectors = in_fixed_order(with_features(rows, key, number_items(rows), unit_length), key, n_rows)
-    # The block solver fails when there are fewer different vectors than clusters.
-    means = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=0.01, solver="row", predictionCol="cluster")
-    return means.fit(vectors).transform(vectors).select(key, "items", "cluster")

@@ -13,6 +13,8 @@ from stackquarry.operators.ranking import total_before
 from stackquarry.runtime.workspace import checkpoint, store
 
 SEED = 7
+# MLlib keeps a number per item and class or cluster on the driver.
+MAX_ITEMS = 1_000_000
 MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 500_000
 _ITEM_BUCKETS = 4_096
@@ -27,11 +29,13 @@ def number_items(rows: DataFrame) -> DataFrame:
 
 def with_features(rows: DataFrame, key: str, items: DataFrame, unit_length: bool = False) -> DataFrame:
     """Add to rows with a unique ``key`` the sparse ``features`` of their numbered items: ones, or of length 1."""
+    if (n_items := items.count()) > MAX_ITEMS:
+        raise ValueError(f"Expected at most {MAX_ITEMS:,} items; the models in open_vocabulary take any number.")
     present = skew_join(rows.select(key, F.explode("items").alias("item")), items, "item")
     indices = or_empty("_indices")
     value = F.size(indices) ** -0.5 if unit_length else F.lit(1.0)
     # Spark has no function that makes a sparse vector, but it reads one from the JSON of its four fields.
-    fields = F.lit(0), F.lit(max(items.count(), 1)), indices, F.array_repeat(value, F.size(indices))
+    fields = F.lit(0), F.lit(max(n_items, 1)), indices, F.array_repeat(value, F.size(indices))
     stored = F.struct(*(field.alias(name) for field, name in zip(fields, VectorUDT.sqlType().names, strict=True)))
     rows = rows.join(present.groupBy(key).agg(sorted_set("index").alias("_indices")), key, "left")
     return rows.withColumn(

@@ -7,12 +7,13 @@ from stackquarry.functions.arrays import bind
 from stackquarry.functions.text import identifiers, words
 from stackquarry.functions.vectors import dot, norm
 from stackquarry.operators.edits import change_kind, complete_edits, with_line_changes
-from stackquarry.operators.learning.classifier import classify
 from stackquarry.operators.learning.features import level_items
-from stackquarry.plans.models.program_quality import HOLD_OUT_ONE_IN, publish_model
+from stackquarry.operators.learning.open_vocabulary import fit_item_weights, score_items
+from stackquarry.plans.models.program_quality import HOLD_OUT_ONE_IN
 from stackquarry.registry import query
 from stackquarry.runtime.sizing import spread
-from stackquarry.runtime.workspace import checkpoint
+from stackquarry.runtime.workspace import checkpoint, store
+from stackquarry.sources.sinks import publish_tables
 from stackquarry.sources.tables import read_table
 
 EDITS_PER_POOL = 256
@@ -33,7 +34,9 @@ def contrastive_edit_model(
     ``rank`` is 1 where the right edit beats all ``n_candidates``. All formats of a request are held out together.
     """
     edits = complete_edits(read_table(spark, data_dir, "template_edits")).where(F.col("request").isNotNull())
-    model, pairs = classify(_describe_pairs(candidate_pairs(edits, n_decoys)), "is_right", regularization=1e-4)
+    described = store(_describe_pairs(candidate_pairs(edits, n_decoys)))
+    weights = fit_item_weights(described.where(~F.col("held_out")), "is_right", regularization=1e-4)
+    pairs = score_items(described, weights)
 
     keys = [*_IDENTITY, "held_out"]
     contests = pairs.groupBy(*keys).agg(
@@ -54,7 +57,7 @@ def contrastive_edit_model(
         F.avg((F.col("rank") == 1).cast("int")).alias("accuracy"),
         F.avg(1 / F.col("rank")).alias("mean_reciprocal_rank"),
     )
-    publish_model(model, output_dir, quality)
+    publish_tables({"weights": weights, "quality": quality}, output_dir)
     return ranked
 
 

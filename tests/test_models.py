@@ -11,10 +11,12 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from stackquarry.operators.learning import features
 from stackquarry.operators.learning.classifier import classify
 from stackquarry.operators.learning.clustering import assign_clusters
 from stackquarry.operators.learning.density import DependenceTree
 from stackquarry.operators.learning.features import number_items
+from stackquarry.operators.learning.open_vocabulary import assign_by_tables, fit_item_weights, score_items
 from stackquarry.operators.learning.topics import fit_topics
 from stackquarry.plans.models import grouping, intents, program_quality
 from stackquarry.plans.models.edit_matching import candidate_pairs, contrastive_edit_model
@@ -251,3 +253,31 @@ def test_only_the_grouping_that_sees_wiring_agrees_with_the_votes(spark, voted_d
     nmi = (of_clusters + of_labels - entropy(15, 4, 16, 4)) / ((of_clusters + of_labels) / 2)
     assert figures["cluster_by_topology"] == pytest.approx((31 / 39, nmi, 39))
     assert figures["cluster_programs"] == figures["resource_topics"] == pytest.approx((16 / 39, 0, 39))
+
+
+@pytest.mark.parametrize("items_per_shard", [100_000, 4_000])
+def test_weights_in_a_table_score_like_those_of_mllib(spark, items_per_shard):
+    draw = random.Random(0)
+    effects = {f"w{number}": draw.gauss(0, 1) for number in range(30)}
+    sets = [draw.sample(sorted(effects), 4) for _ in range(3_000)]
+    labels = [draw.random() < 1 / (1 + math.exp(-sum(map(effects.get, items)))) for items in sets]
+    rows = [(number, items, label, False) for number, (items, label) in enumerate(zip(sets, labels, strict=True))]
+    examples = spark.createDataFrame(rows, "id int, items array<string>, label boolean, held_out boolean")
+    weights = fit_item_weights(examples, "label", 0.003, items_per_shard=items_per_shard)
+    found, expected = (
+        scored.orderBy("id").toPandas().score
+        for scored in (score_items(examples, weights), classify(examples, "label").scored)
+    )
+    assert (found - expected).abs().max() < 0.03
+
+
+def test_centres_in_a_table_find_planted_groups_among_unique_words(spark):
+    rows = [(number, [f"kind{number % 3}", f"sort{number % 3}", f"own{number}"]) for number in range(600)]
+    found = assign_by_tables(spark.createDataFrame(rows, "id int, items array<string>"), "id", 3).collect()
+    assert sorted(cluster for _, cluster in {(row.id % 3, row.cluster) for row in found}) == [0, 1, 2]
+
+
+def test_mllib_is_refused_a_vocabulary_beyond_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(features, "MAX_ITEMS", 2)
+    with pytest.raises(ValueError, match="at most 2 items"):
+        assign_clusters(spark.createDataFrame([(1, list("abc"))], "id int, items array<string>"), "id", 2)
