@@ -64,16 +64,20 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return matched.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _solve_batch(links: pa.Table) -> pa.Table:
+def smallest_connected(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Hook the larger of each edge's two roots under the smaller and flatten the trees, until all edges agree."""
-    graph = number_links(links)
-    known = graph.targets >= 0
-    sources, targets = graph.sources[known], graph.targets[known]
-    roots = np.arange(graph.nodes.num_rows)
+    roots = np.arange(n_nodes)
     while not np.array_equal(left := roots[sources], right := roots[targets]):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(roots, grandparents := roots[roots]):
             roots = grandparents
+    return roots
+
+
+def _solve_batch(links: pa.Table) -> pa.Table:
+    graph = number_links(links)
+    known = graph.targets >= 0
+    roots = smallest_connected(graph.nodes.num_rows, graph.sources[known], graph.targets[known])
     return pa.table(
         {
             "program": graph.nodes["program"],

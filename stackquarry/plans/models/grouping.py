@@ -7,11 +7,15 @@ from stackquarry.functions.arrays import sorted_set
 from stackquarry.functions.text import words
 from stackquarry.operators.graphs.edges import resolve_references
 from stackquarry.operators.graphs.structure import typed_chains
+from stackquarry.operators.itemsets import Support
 from stackquarry.operators.joins import union_all
 from stackquarry.operators.learning.clustering import Clustering, cluster_sets
 from stackquarry.operators.learning.embedding import embed_sets
+from stackquarry.operators.learning.hierarchy import cluster_by_density
+from stackquarry.operators.learning.open_vocabulary import assign_by_tables
 from stackquarry.operators.learning.topics import fit_topics
 from stackquarry.plans.resources import inputs
+from stackquarry.plans.semantics.similarity import read_vectors
 from stackquarry.registry import query
 from stackquarry.runtime.workspace import checkpoint
 from stackquarry.sources.sinks import publish_tables
@@ -49,10 +53,24 @@ def cluster_by_topology(spark: SparkSession, data_dir: str, output_dir: str | No
 def cluster_edit_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 8) -> DataFrame:
     """Sort edit requests into kinds of change by their words, and write the words that mark each kind."""
     requests = read_table(spark, data_dir, "template_edits").withColumn("items", F.array_distinct(words("request")))
-    clustering = cluster_sets(requests.where(F.size("items") > 0), "edit_id", k, unit_length=True)
+    worded = requests.where(F.size("items") > 0)
+    clustering = cluster_sets(worded, "edit_id", k, unit_length=True, assign=assign_by_tables)
     return _publish_clusters(clustering, "n_tokens", output_dir)
 
 
+@query
+def density_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_percent: int = 1, min_programs: int = 10
+) -> DataFrame:
+    """Find the families of programs with similar code, however many there are; loners get a null ``cluster``."""
+    vectors = read_vectors(spark, data_dir, "program_vectors", "program")
+    members = cluster_by_density(vectors, Support(min_percent, min_programs))
+    members = checkpoint(members.withColumnRenamed("id", "program"))
+    most_typical = F.min(F.struct("core_distance", "program"))["program"].alias("most_typical")
+    publish_tables({"clusters": members.groupBy("cluster").agg(F.count("*").alias("size"), most_typical)}, output_dir)
+    return members
+
+
 @query
 def resource_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """Learn themes, such as a serverless API, as weights of resource types, and write each program's mix of them."""
