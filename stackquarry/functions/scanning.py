@@ -13,9 +13,11 @@ from dataclasses import dataclass, field
 _STRING = r"""(?:"(?:[^"\\\n]++|\\.)*+"?+|'(?:[^'\\\n]++|\\.)*+'?+|`[^`]*+`?+)"""
 _NUMBER = r"-?\d[\w.]*+"
 _SLASH_COMMENT = r"//[^\n]*+|/\*(?s:.*?)(?:\*/|\Z)"
-_SKIPPED = {
-    "python": r"""#[^\n]*+|\"\"\"(?s:.*?)(?:\"\"\"|\Z)|'''(?s:.*?)(?:'''|\Z)""",
-    "hcl": rf"#[^\n]*+|{_SLASH_COMMENT}|<<-?(?P<mark>\w++)\r?\n(?s:.*?)(?:(?m:^)[ \t]*+(?P=mark)\b|\Z)",
+# The comments of a language, and its strings that may span lines or have a prefix.
+_OWN_SYNTAX = {
+    "python": r"#[^\n]*+|(?P<prefix>[fFrRuU]{0,2}+)(?P<mark>\"\"\"|''')(?P<body>(?s:\\.|.)*?)(?:(?P=mark)|\Z)"
+    rf"|(?P<short_prefix>[fFrRuU]{{1,2}}+)(?P<short>{_STRING})",
+    "hcl": rf"#[^\n]*+|{_SLASH_COMMENT}|<<-?(?P<mark>\w++)\r?\n(?P<body>(?s:.*?))(?:(?m:^)[ \t]*+(?P=mark)\b|\Z)",
 }
 # Go wraps its literals, as in jsii.String("logs").
 _TOKEN = (
@@ -63,9 +65,10 @@ class _Bracket:
 
 def scan_declarations(code: str, language: str, call_names: Container[str], follow_imports: bool) -> list[Declaration]:
     """The declarations of a text in order, at any depth. Settings and names belong to the innermost one."""
-    matches = re.finditer(f"{_SKIPPED.get(language, _SLASH_COMMENT)}|{_TOKEN}", code)
-    tokens = [token for match in matches if (token := match["wrapped"] or match["token"])] + [";"] * 5
-    imports = _imports(" ".join(tokens) if follow_imports else "")
+    matches = re.finditer(f"{_OWN_SYNTAX.get(language, _SLASH_COMMENT)}|{_TOKEN}", code)
+    tokens = [token for match in matches if (token := match["token"] or match["wrapped"] or _as_string(match))]
+    tokens += [";"] * 5
+    imports = _imports(" ".join(tokens)) if follow_imports else None
     found, brackets, closed = [], [_Bracket()], _Bracket()
     for at, token in enumerate(tokens[:-5]):
         bracket, before = brackets[-1], tokens[at - 1]
@@ -78,7 +81,7 @@ def scan_declarations(code: str, language: str, call_names: Container[str], foll
                     opened = _Bracket(len(found))
                 else:
                     opened.outer_key = opened.outer_key or before
-            elif token == "(" and (spelling := next((s for s in _spellings(before, imports) if s in call_names), None)):
+            elif token == "(" and (spelling := _resource_call(before, call_names, imports)):
                 found.append(
                     Declaration(spelling, None if bracket.position else _variable(tokens, at), bracket.position)
                 )
@@ -96,6 +99,17 @@ def scan_declarations(code: str, language: str, call_names: Container[str], foll
     return found
 
 
+def _as_string(match: re.Match) -> str | None:
+    """A heredoc or a long or prefixed Python string as a plain one, which interpolates by ``${``."""
+    parts = match.groupdict()
+    text = parts["short"][1:-1] if parts.get("short") else parts.get("body")
+    if text is None:
+        return None
+    if "f" in (parts.get("prefix") or parts.get("short_prefix") or "").lower():
+        text = re.sub(r"\{\{|\}\}|\{", lambda brace: "${" if brace[0] == "{" else brace[0][0], text)
+    return '"' + text.replace("\r\n", "\n") + '"'
+
+
 def _read_value(tokens: list[str], at: int, bracket: _Bracket, declaration: Declaration, is_hcl: bool) -> None:
     """Take a token as the name of a property, as a literal that is a whole value, or as the use of a variable."""
     before, token, after = tokens[at - 1], tokens[at], tokens[at + 1]
@@ -142,6 +156,14 @@ def _imports(statements: str) -> dict[str, list[str]]:
     return paths
 
 
+def _resource_call(called: str, call_names: Container[str], imports: dict[str, list[str]] | None) -> str | None:
+    """The call name that a call means, if any. Without imports to follow, its module and class as they are written."""
+    if imports is None:
+        written = ".".join(called.split(".")[-2:])
+        return written if written.lower() in call_names else None
+    return next((spelling for spelling in _spellings(called, imports) if spelling in call_names), None)
+
+
 def _spellings(called: str, imports: dict[str, list[str]]) -> Iterator[str]:
     """The ``module.class`` names that a call may mean. ``ec2.NewVpc`` and ``Ec2.Vpc`` are both ``ec2.vpc``."""
     called = called.removesuffix(".Builder.create")
@@ -152,3 +174,23 @@ def _spellings(called: str, imports: dict[str, list[str]]) -> Iterator[str]:
         yield f"{module.rpartition('.')[2]}.{name.removeprefix('New')}".lower()
         if path != called:
             yield f"{re.split('[._-]', module)[-1]}.{name}".lower()
+
+
+def block_style(yaml: str) -> str:
+    """Rewrite the YAML mappings that stand in braces after a key as indented lines. Lists stay on one line."""
+    parts, brackets, indent = [], [], ""
+    for token in re.findall(rf"(?<![^\s,:\[{{]){_STRING}|\$\{{[^{{}}\n]*+\}}|\n[ \t]*+|[ \t]++|\w++|.", yaml):
+        if token.isspace():
+            indent = token[1:] if token[0] == "\n" and not brackets else indent
+            token = "" if brackets and parts[-1].isspace() else " " if brackets else token
+        elif token == "{" and "".join(parts[-3:]).rstrip().endswith(":") and brackets[-1:] != ["kept"]:
+            brackets.append("opened")
+            token = f"\n{indent}{' ' * len(brackets)}"
+        elif brackets and token in ("{", "["):
+            brackets.append("kept")
+        elif brackets and token in ("}", "]"):
+            token = token if brackets.pop() == "kept" else " "
+        elif token == "," and brackets[-1:] == ["opened"]:
+            token = f"\n{indent}{' ' * len(brackets)}"
+        parts += filter(None, [token])
+    return "".join(parts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stackquarry.functions.arrays import bind, or_empty, sorted_set
-from stackquarry.functions.scanning import scan_declarations
+from stackquarry.functions.scanning import block_style, scan_declarations
 from stackquarry.operators.joins import skew_join
 from stackquarry.runtime.sizing import collect_bounded
 from stackquarry.runtime.workspace import checkpoint
@@ -24,9 +24,10 @@ _YAML_QUOTED = r""""(?:[^"\\\n]++|\\.)*+"|'[^'\n]*+'"""
 # A key with all that is indented under it, and with a list that follows at its own indentation.
 _YAML_ENTRY = r"""(?md)^([ \t]++)(?!- )[^\s:][^:\n]*+:.*+(?:\n(?:\1(?:[ \t]|- ).*+|[ \t]*+$))*+"""
 _YAML_LITERAL = r"(?!.*\$\{|null\s*$)[^\s\[{|>!~](?:.*\S)?"
-_YAML_SETTING = rf"(?md)^[ \t]++(?![tT]ype:|[dD]ependsOn:|Ref:)([\w.-]++):[ \t]++({_YAML_LITERAL})"
+_YAML_SETTING = rf"(?md)^[ \t]++(?!Ref:)([\w.-]++):[ \t]++({_YAML_LITERAL})"
 _YAML_DEPENDS_ON = r"(?d)[dD]ependsOn:(.*+(?:\n[ \t]*+- .*+)*+)"
-_YAML_MENTION = r"(?U)(?:\$\{|(?:!Ref|!GetAtt|\bRef:|Fn::GetAtt:)[ \t\[]++)([\w-]++)"
+_YAML_NO_SETTING = r"\A\s++(?:[tT]ype|[dD]ependsOn):"
+_YAML_MENTION = r"""(?U)(?:\$\{|(?:!Ref|!GetAtt|(?:\bRef|Fn::GetAtt)["']?:)[\s\["'-]++)([\w-]++)"""
 
 _SETTINGS = pa.list_(pa.struct({"prop": pa.string(), "val": pa.string()}))
 _DECLARATION = pa.struct(
@@ -94,17 +95,23 @@ def find_declarations(
         found = (list(map(as_row, scan_declarations(*pair, call_names, follow_imports))) for pair in pairs)
         return pa.array(found, pa.list_(_DECLARATION))
 
-    content, is_yaml = F.col("content"), F.col("language") == "yaml"
-    entries = F.transform(_yaml_entries(content, yaml_section), _read_yaml_entry)
-    declarations = F.when(is_yaml, entries).otherwise(scan(F.when(~is_yaml, content), "language"))
-    kept = sources.drop("content").columns
+    @F.arrow_udf("string")
+    def indented(texts: pa.Array) -> pa.Array:
+        return pa.array([text and block_style(text) for text in texts.to_pylist()], pa.string())
+
+    content, is_yaml, kept = F.col("content"), F.col("language") == "yaml", sources.drop("content").columns
+    bare = F.when(is_yaml, F.regexp_replace(content, rf"(?d)(?<=\s)({_YAML_QUOTED})|\r|(?<!\S)#.*", "$1"))
+    sources = sources.withColumns({"_yaml": bare, "_scanned": scan(F.when(~is_yaml, content), "language")})
+    yaml = F.coalesce(indented(F.when(F.col("_yaml").rlike(r":\s*+\{"), F.col("_yaml"))), "_yaml")
+    entries = F.transform(_yaml_entries(yaml, yaml_section), _read_yaml_entry)
+    declarations = F.when(is_yaml, entries).otherwise(F.col("_scanned"))
     found = sources.select(*kept, F.posexplode(declarations).alias("position", "declaration"))
     return found.select(*kept, (F.col("position") + 1).alias("position"), "declaration.*")
 
 
 def _yaml_entries(text: Column, section: str) -> Column:
-    """The text of each entry under a top-level key, without comments."""
-    bare = F.regexp_replace(text, rf"(?d)(?<=\s)({_YAML_QUOTED})|\r|(?<!\S)#.*", "$1")
+    """The text of each entry under a top-level key, with plain keys out of their quotes."""
+    bare = F.regexp_replace(text, r"""(?md)^([ \t]*+)(["'])([\w.-]++)\2:[ \t]*+""", "$1$3: ")
     return _matches(F.regexp_extract(bare, rf"(?md)^{section}:[ \t]*+((?:\n(?!\S).*+)*+)", 1), _YAML_ENTRY)
 
 
@@ -113,7 +120,8 @@ def _read_yaml_entry(entry: Column) -> Column:
         return _matches(F.regexp_replace(parent, r"(?d)\A.*", ""), _YAML_ENTRY)
 
     def properties(child: Column) -> Column:
-        return F.when(child.rlike(r"\A\s++[pP]roperties:"), children(child)).otherwise(F.array(child))
+        own = F.when(child.rlike(_YAML_NO_SETTING), F.array()).otherwise(F.array(child))
+        return F.when(child.rlike(r"\A\s++[pP]roperties:"), children(child)).otherwise(own)
 
     def settings(lines: Column) -> Column:
         def setting(line: Column) -> Column:
@@ -130,12 +138,15 @@ def _read_yaml_entry(entry: Column) -> Column:
             F.lit(None).cast("int"),
             name,
             settings(own),
-            settings(F.array_except(_matches(entry, _YAML_SETTING), own)),
+            settings(F.array_except(F.filter(_matches(entry, _YAML_SETTING), is_setting), own)),
             _matches(F.regexp_extract(entry, _YAML_DEPENDS_ON, 1), r"(?U)\w[\w-]*+"),
             _matches(entry, _YAML_MENTION, 1),
         )
         return F.struct(*(part.alias(field.name) for part, field in zip(parts, _DECLARATION, strict=True)))
 
+    def is_setting(line: Column) -> Column:
+        return ~line.rlike(_YAML_NO_SETTING)
+
     def first_lines(entries: Column) -> Column:
         return F.transform(entries, lambda text: F.substring_index(text, "\n", 1))
 

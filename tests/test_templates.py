@@ -74,9 +74,9 @@ def test_every_language_gives_the_same_resources(spark, with_edits):
         edit(8, "go", 's3.Bucket(scope, "other language")'), edit(9, "python", None, "s3.Bucket(a)\ns3.Bucket(a)")
     ]
     found = template_structure.parse_template_resources(spark, with_edits(*edits))
-    types = [("cdk:aws:function", "aws_bucket")] * 2 + [("lambda.function", "s3.bucket")] * 2
+    types = [("cdk:aws:function", "aws_bucket")] * 2 + [("lambda.Function", "s3.Bucket")] * 2
     settings = ['note=resource \\"x\\" \\"y\\" {', "public=true"]
-    expected = [(9, "expected", position, "s3.bucket", None, [], []) for position in (1, 2)]
+    expected = [(9, "expected", position, "s3.Bucket", None, [], []) for position in (1, 2)]
     for number, (function, bucket) in enumerate(types):
         expected += [
             (number, "initial", 1, function, "worker", ["memory=128"], ["files"]),
@@ -116,3 +116,39 @@ def test_templates_and_programs_are_measured_alike(spark, with_edits):
         ("template", "TF", "hcl", 2, 14, 3, 1, 1.5, 14 / 3, 1 / 3),
         ("template", "TF", "yaml", 1, 1, 0, 0, 0.0, None, None),
     ]
+
+
+def test_less_common_forms_of_properties_and_references(spark, make_tables):
+    forms = {
+        "a property called Type": ("yaml", "  B:\n    Type: T\n    Properties:\n      Type: String\n"),
+        "properties in braces": ("yaml", "  B:\n   Type: T\n   Properties: {Public: true, In: {X: 1},\n  N: 'a, }'}"),
+        "a resource in braces": ("yaml", '  B: {"Type": "T", DependsOn: [A, Z], Properties: {L: [{X: 1}], Size: 2}}\n'),
+        "an attribute as a list": ("yaml", "  B:\n    Type: T\n    Arn:\n      Fn::GetAtt:\n      - A\n      - Arn\n"),
+        "a heredoc": ("hcl", 'resource "T" "B" {\n  policy = <<EOF\n{"on": "${T.A.arn}"}\nEOF\n  size = 2\n}'),
+        "a long string": ("python", 's3.Bucket(self, "B", note="""hi""", path=r"a{a}", plain=f"{{a}}")'),
+        "a formatted string": ("python", 's3.Bucket(self, "B", on=f"{a.arn}/*")'),
+    }
+    starts = {
+        "yaml": "Resources:\n  A:\n    Type: T\n",
+        "hcl": 'resource "T" "A" {}\n',
+        "python": 'a = s3.Bucket(self, "A")\n',
+    }
+    edits = [
+        {"edit_id": number, "language": language, "initial_text": starts[language] + text}
+        for number, (language, text) in enumerate(forms.values())
+    ]
+    edits[0]["expected_text"] = edits[0]["initial_text"].replace("String", "Number")
+    data_dir = make_tables(template_edits=edits, resource_aliases=AWKWARD_TABLES["resource_aliases"])
+    parsed = template_structure.parse_template_resources(spark, data_dir)
+    found = parsed.where("name = 'B' AND side = 'initial'").orderBy("edit_id")
+    assert dict(zip(forms, found.select("resource_type", "settings", "refs").collect(), strict=True)) == {
+        "a property called Type": ("T", ["Type=String"], []),
+        "properties in braces": ("T", ["N=a, }", "Public=true"], []),
+        "a resource in braces": ("T", ["Size=2"], ["A"]),
+        "an attribute as a list": ("T", [], ["A"]),
+        "a heredoc": ("T", ["size=2"], ["A"]),
+        "a long string": ("s3.Bucket", ["note=hi", "path=a{a}", "plain={a}"], []),
+        "a formatted string": ("s3.Bucket", [], ["A"]),
+    }
+    mutations = template_structure.edit_mutation_types(spark, data_dir)
+    assert tuples(mutations, "changed_props", "mutation_type") == [(["Type"], "modify_property")]
