@@ -14,6 +14,7 @@ from stackquarry.operators.graphs.subgraphs import mine_subgraphs
 from stackquarry.operators.itemsets import Support
 from stackquarry.plans.resources.dependencies import frequent_subgraphs
 from tests.awkward_tables import AWKWARD_TABLES
+from tests.comparison import run_sql
 from tests.tables import resource, tuples
 
 EDGES = "program string, source string, target string, source_type string, target_type string"
@@ -83,6 +84,37 @@ def test_mined_shapes_equal_full_enumeration(spark, n_nodes, limits):
     assert tuples(found) == sorted(expected, key=repr)
 
 
+def test_the_supplied_motifs_equal_growing_every_set_of_edges(spark, sample_dir):
+    statement = """SELECT min(tool) AS tool, list([source, source_type, target, target_type]) AS edges FROM (
+        WITH nodes AS (SELECT *, min(solution) OVER (PARTITION BY program) AS tool
+                       FROM program_resources JOIN resource_aliases USING (resource_type))
+        SELECT DISTINCT program, s.tool, s.name AS source, s.shared_type AS source_type,
+                        t.name AS target, t.shared_type AS target_type
+        FROM nodes s JOIN nodes t USING (program) WHERE list_contains(s.refs, t.name) AND s.name <> t.name
+    ) GROUP BY program"""
+    programs, graphs, expected = run_sql(statement, sample_dir).to_pylist(), [], []
+    for program in programs:
+        nodes = sorted({tuple(edge[at : at + 2]) for edge in program["edges"] for at in (0, 2)})
+        edges = tuple((nodes.index(tuple(edge[:2])), nodes.index(tuple(edge[2:]))) for edge in program["edges"])
+        graphs.append(Shape(tuple(kind for _, kind in nodes), edges))
+    tools = Counter(program["tool"] for program in programs)
+    subsets = {(at, frozenset([edge])) for at, graph in enumerate(graphs) for edge in graph.edges}
+    while subsets:
+        codes = {(at, edges): least_code(Shape(graphs[at].types, tuple(edges))) for at, edges in subsets}
+        held = {(code, at) for (at, _), code in codes.items()}
+        frequent = {code for code, n in Counter(code for code, _ in held).items() if 50 * n >= len(graphs)}
+        counts = Counter((*code, programs[at]["tool"]) for code, at in held if code in frequent and "," in code[1])
+        expected += [(",".join(types), code, tool, n, n / tools[tool]) for (types, code, tool), n in counts.items()]
+        growing = ((at, edges, set().union(*edges)) for (at, edges), code in codes.items() if code in frequent)
+        subsets = {
+            (at, edges | {edge})
+            for at, edges, nodes in growing
+            for edge in graphs[at].edges
+            if edge not in edges and not nodes.isdisjoint(edge)
+        }
+    assert tuples(frequent_subgraphs(spark, sample_dir)) == sorted(expected, key=repr)
+
+
 def test_the_combinations_around_a_hub_are_never_listed(spark):
     n = 3_000
     spokes = [(spoke, 0) for spoke in range(1, n + 1)] + [(spoke, n + spoke) for spoke in range(1, n + 1)]
