@@ -1,7 +1,7 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by MinHash (Broder 1997)."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import or_empty
 from stackquarry.functions.text import ASCII_SPACE
+from stackquarry.llm.batches import per_text
 from stackquarry.llm.collisions import Entries, shared_entries
 from stackquarry.llm.linking import BLOCK_BYTES, verified_components
 from stackquarry.llm.tables import probably_among, settle
-from stackquarry.llm.texts import Runs, code_points, document_key, fingerprint, hash_shingles, number_shingles, scramble
+from stackquarry.llm.texts import (
+    Runs,
+    as_sets,
+    code_points,
+    document_key,
+    fingerprint,
+    hash_shingles,
+    number_shingles,
+    scramble,
+)
 from stackquarry.operators.joins import skew_join
 
 
@@ -36,6 +46,16 @@ class Banding:
         """The exact shingles of some lines. A line shorter than the width is its only shingle."""
         return number_shingles(code_points(lines), self.width)
 
+    def hashed_sets(self, lines: pa.Array) -> Runs:
+        """The distinct shingles of some lines, as 64-bit hashes that are the same in every task."""
+        characters, offsets = code_points(lines)
+        return as_sets(hash_shingles(Runs(scramble(characters), offsets), self.width))
+
+    def shingle_entries(self, lines: pa.RecordBatch) -> Entries:
+        """One key per shingle for each ``id`` and ``text``."""
+        sets = self.hashed_sets(lines["text"])
+        return Entries(sets.values, lines["id"].to_numpy()[sets.owners], np.zeros(len(sets.values), np.int32))
+
     def signatures(self, lines: pa.Array) -> np.ndarray:
         """One row per non-empty line, whose values each equal another line's with the chance of their Jaccard index.
 
@@ -110,9 +130,8 @@ def _first_lines(documents: DataFrame, min_percent: int, banding: Banding, block
     # Should two lines share an id, only the one with the smaller check is compared, and the other stays.
     texts = texts.groupBy("id").agg(F.min(F.struct("check", "document", "number", "text")))
     texts = settle(texts.toDF("id", "first").select("id", "first.*"))
-    components = verified_components(
-        entries.withColumn("probes", F.lit(True)), texts, banding.shingles, min_percent, block_bytes
-    )
+    probing, loners_among = entries.withColumn("probes", F.lit(True)), partial(_loners, banding, min_percent)
+    components = verified_components(probing, texts, banding.shingles, min_percent, block_bytes, loners_among)
 
     linked = components.join(texts, "id")
     linked = skew_join(linked, linked.groupBy("component").agg(first), "component")
@@ -121,6 +140,19 @@ def _first_lines(documents: DataFrame, min_percent: int, banding: Banding, block
     return kept.select("document", F.array_except("kept", or_empty("outdone")).alias("kept"))
 
 
+def _loners(banding: Banding, min_percent: int, lines: DataFrame) -> DataFrame:
+    """The lines with so many shingles of their own that no two of them are similar, like filled-in templates.
+
+    Two similar lines differ in at most ``(1 - t) / (1 + t)`` of their summed sizes, so at least one of them has no
+    greater share of shingles that no other line has.
+    """
+    n_entries = lines.agg(F.sum(F.length("text"))).first()[0]
+    shared = shared_entries(lines, banding.shingle_entries, n_entries).groupBy("id").count()
+    size = per_text("text", lambda: lambda texts: pa.array(banding.hashed_sets(texts).lengths), "bigint")
+    counted = lines.select("id", size.alias("size")).join(shared, "id", "left").fillna(0)
+    return counted.where((100 + min_percent) * (F.col("size") - F.col("count")) > (100 - min_percent) * F.col("size"))
+
+
 def _has_words(line: Column) -> Column:
     return F.ltrim(line, F.lit(ASCII_SPACE)) != ""
 

@@ -26,7 +26,7 @@ from stackquarry.llm.overlaps import earlier_similar
 from stackquarry.llm.tables import settle
 from stackquarry.llm.texts import Runs, as_sets, scramble
 from stackquarry.llm.union_find import connected_components
-from stackquarry.operators.joins import skew_join
+from stackquarry.operators.joins import flag_matches, skew_join
 from stackquarry.runtime.sizing import broadcast_if_small
 
 BLOCK_BYTES = 1 << 19
@@ -34,6 +34,7 @@ _LOAD_BYTES = 1 << 16
 _ROWS_PER_BATCH = 10_000
 _SLOT_BITS = 18
 _FAILURES_PER_MEMBER = 4
+_BYTES_PER_STRAY = 128
 
 
 class _Set(NamedTuple):
@@ -47,11 +48,13 @@ def verified_components(
     shingles_of: Callable[[pa.Array], Runs],
     min_percent: int,
     block_bytes: int = BLOCK_BYTES,
+    loners_among: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The ``component`` of each ``id`` that has a link: a candidate with a Jaccard index of ``min_percent`` or more.
 
     ``entries`` is a stored table of ``key``, ``id`` and ``probes``. ``texts`` has one ``text`` per ``id``,
-    and ``shingles_of`` numbers the shingles of an array of them.
+    and ``shingles_of`` numbers the shingles of an array of them. If a bucket stays open with many texts,
+    ``loners_among`` is asked for the ``id`` of texts of which no two are similar, and those need not meet each other.
     """
     buckets = entries.groupBy("key").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.bool_or("probes").alias("is_probed")
@@ -76,9 +79,14 @@ def verified_components(
     components = connected_components(links)
 
     placed = members.drop("text").join(components, "id", "left")
-    visits = _open_visits(settle(placed.withColumn("component", F.coalesce("component", "id"))), block_bytes)
-    if visits is None:
+    placed = settle(placed.withColumn("component", F.coalesce("component", "id")))
+    buckets = _open_buckets(placed)
+    if (n_strays := buckets.agg(F.max("n_strays")).first()[0]) is None:
         return components
+    if loners_among and n_strays * _BYTES_PER_STRAY > block_bytes:
+        waiting = skew_join(placed.select("id", _keys()), buckets, "key").select("id").distinct()
+        placed = _set_apart(placed, loners_among(settle(members.select("id", "text").join(waiting, "id"))))
+    visits = _open_visits(placed, buckets, block_bytes)
     return connected_components(links.union(verify(skew_join(visits, members, "id"))))
 
 
@@ -113,26 +121,42 @@ def _block_number(salt: int = 0) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(salt)), F.col("n_blocks"))
 
 
-def _open_visits(members: DataFrame, block_bytes: int) -> DataFrame | None:
-    """The tiles that each ``id`` must visit to meet its remaining candidates, or nothing if no bucket is open."""
+def _keys() -> Column:
+    return F.posexplode(F.concat("probed", "unprobed")).alias("place", "key")
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """Each open ``key`` with its ``main`` component, and the ``n_strays`` of its texts that lie outside that."""
     # Members of a home that fitted one tile have met. Those of a crowded home count as having met nobody.
     met_in = F.when(F.col("n_blocks") == 1, F.col("home")).otherwise(F.xxhash64("id")).alias("met_in")
-    keys = F.posexplode(F.concat("probed", "unprobed")).alias("place", "key")
-    parts = members.select("component", met_in, keys).groupBy("key", "component")
+    parts = members.select("component", met_in, _keys()).groupBy("key", "component")
     parts = parts.agg(F.count("*").alias("n"), *_value_range("met_in", "met_in"))
     buckets = parts.groupBy("key").agg(
         F.max(F.struct("n", "component"))["component"].alias("main"),
+        (F.sum("n") - F.max("n")).alias("n_strays"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
     )
-    buckets = settle(buckets.where(F.col("is_open")))
-    if buckets.isEmpty():
-        return None
+    return settle(buckets.where(F.col("is_open")))
+
+
+def _set_apart(members: DataFrame, loners: DataFrame) -> DataFrame:
+    """Loners probe no key, and get homes of their own so that the texts that they must meet fill few blocks."""
+    probed = F.when(F.col("is_loner"), F.array()).otherwise(F.col("probed"))
+    changes = {
+        "probed": probed,
+        "unprobed": F.array_except(F.concat("probed", "unprobed"), probed),
+        "home": F.xxhash64("home", "is_loner"),
+    }
+    return settle(flag_matches(members, loners, "id", "is_loner").withColumns(changes))
+
 
+def _open_visits(members: DataFrame, buckets: DataFrame, block_bytes: int) -> DataFrame:
+    """The tiles that each ``id`` must visit to meet its remaining candidates in the open buckets."""
     # A large component gets blocks of its own, so that the few texts outside it are not strewn among them.
     group = F.when(F.col("n_blocks") > 1, F.xxhash64("component")).otherwise(F.col("home"))
     members = _count_blocks(members, "component", block_bytes).withColumn("group", group)
     members = _count_blocks(members, "group", block_bytes).withColumn("number", _block_number())
-    entries = members.select("id", "component", "group", "number", F.size("probed").alias("n_probed"), keys)
+    entries = members.select("id", "component", "group", "number", F.size("probed").alias("n_probed"), _keys())
     entries = skew_join(entries, buckets.hint("shuffle_hash"), "key")
     roles = {"in_main": F.col("component") == F.col("main"), "probes": F.col("place") < F.col("n_probed")}
     cells = entries.withColumns(roles).groupBy("key", *roles, "group", "number")

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from stackquarry.llm.line_dedup import Banding, deduplicate_lines
 from tests.llm.corpora import as_documents, by_id, edited, invent_words, jaccard_components
@@ -32,10 +33,17 @@ def test_one_line_of_each_component_stays(spark):
     assert by_id(found, "text") == expected
 
 
-def test_lines_from_one_template_lose_no_link(spark):
+@pytest.mark.parametrize(
+    "filling",
+    [
+        pytest.param(lambda draw: " ".join(invent_words(draw, 3)), id="common words"),
+        pytest.param(lambda draw: draw.randbytes(draw.randint(3, 9)).hex(), id="unique numbers"),
+    ],
+)
+def test_lines_from_one_template_lose_no_link(spark, filling):
     generator = random.Random(2)
     template = " ".join(invent_words(generator, 12))
-    lines = [" ".join([template, *invent_words(generator, 3)]) for _ in range(600)]
+    lines = [f"{template} {filling(generator)}" for _ in range(600)]
     shingles = {doc: {line[at : at + 5] for at in range(len(line) - 4)} for doc, line in enumerate(lines)}
     firsts = jaccard_components(shingles)
     found = deduplicate_lines(as_documents(spark, lines), banding=Banding(n_bands=60, band_rows=4), block_bytes=30_000)
