@@ -15,17 +15,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from stackquarry.functions.arrays import literal
 from stackquarry.llm.batches import PORTION_BYTES, find_all, offsets_of, per_text, places_in_runs, portions, run_starts
-from stackquarry.llm.tables import settle
 from stackquarry.llm.texts import CharacterMap, Runs, code_points, hash_runs, hash_shingles, scramble
-from stackquarry.operators.ranking import total_before
 from stackquarry.runtime.sizing import collect_bounded
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
+_LEVELS_PER_DOUBLING = 16
 _WHOLE_WORD = 0
 # What a language lacks counts as this share of one occurrence in the largest sample.
 _UNSEEN_COUNT = 0.1
@@ -59,21 +59,18 @@ class _Words(NamedTuple):
 def fit_languages(documents: DataFrame, sample_bytes: int = 16 << 20, max_gram: int = 5) -> LanguageProfiles:
     """Count the words of each ``lang`` and their n-grams of up to ``max_gram`` characters.
 
-    The languages share ``sample_bytes`` equally. Each takes its different whole texts in the order of their hashes
-    until its share is full, which bounds the model and makes it the same on any partitioning. Rows with a null
-    language or a text without letters teach nothing, repeated texts count once and other columns are ignored.
-    Without such rows the model has no languages.
+    The languages share ``sample_bytes`` equally. Each takes its different whole texts in the order of their hashes,
+    in steps of about 4%, until its share is full. That bounds the model and makes it the same on any partitioning.
+    Rows with a null language or a text without letters teach nothing, repeated texts count once and other columns
+    are ignored. With nothing to learn from, the model has no languages.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
-    sizes = settle(labelled.groupBy("lang", "hash").agg(F.max(F.octet_length("text")).alias("size")))
-    n_texts = dict(collect_bounded(sizes.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
-    languages = sorted(n_texts, key=lambda lang: (-n_texts[lang], lang))
-
-    placed = total_before(sizes, "size", "start", ["lang"], F.shiftright("hash", 52), ["hash"])
-    chosen = placed.where(F.col("start") * len(languages) < sample_bytes)
-    limits = F.broadcast(chosen.groupBy("lang").agg(F.max("hash").alias("last")))
-    sample = labelled.join(limits, "lang").where(F.col("hash") <= F.col("last")).dropDuplicates(["lang", "hash"])
+    # Each level holds about 4% as many texts as all levels below it, however many there are.
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.shiftrightunsigned("hash", 1) + 1.0))
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash")).withColumn("level", level)
+    languages, last_levels = _fill_shares(labelled, sample_bytes)
+    is_chosen = F.col("level") <= literal(last_levels, "map<string, bigint>")[F.col("lang")]
+    sample = labelled.where(is_chosen).dropDuplicates(["lang", "hash"])
     schema = "feature bigint, owner smallint, length tinyint, n bigint"
     counted = sample.mapInArrow(partial(_count_features, languages, max_gram), schema)
     counted = counted.groupBy("feature", "owner", "length").agg(F.sum("n").cast("float")).toArrow()
@@ -87,6 +84,21 @@ def fit_languages(documents: DataFrame, sample_bytes: int = 16 << 20, max_gram:
     return LanguageProfiles(languages if len(order) else [], max_gram, *entries)
 
 
+def _fill_shares(labelled: DataFrame, sample_bytes: int) -> tuple[list[str], dict[str, int]]:
+    """The languages from the one with the most texts, and the ``level`` at which each one's share is full."""
+    texts = labelled.groupBy("lang", "level", "hash").agg(F.max(F.octet_length("text")).alias("size"))
+    levels = texts.groupBy("lang", "level").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    histogram = F.sort_array(F.collect_list(F.struct("level", "size"))).alias("levels")
+    rows = collect_bounded(levels.groupBy("lang").agg(histogram, F.sum("n").alias("n")), MAX_LANGUAGES, "languages")
+
+    def last_level(row: Row) -> int:
+        numbers, sizes = zip(*row.levels)
+        return numbers[np.searchsorted(np.cumsum(sizes[:-1]), sample_bytes / len(rows))]
+
+    rows.sort(key=lambda row: (-row.n, row.lang))
+    return [row.lang for row in rows], {row.lang: last_level(row) for row in rows}
+
+
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add the likeliest language of each whole ``text`` as ``lang_pred``, and a ``score`` from 0 to 1 for it.
 
