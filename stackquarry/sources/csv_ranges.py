@@ -86,7 +86,11 @@ def _describe_files(batches: Batches) -> Batches:
 
 
 def _lines(file: str, start: int, stop: int, ending: bytes) -> Iterator[tuple[bytes, bool]]:
-    """Runs of whole lines from the first that starts in a range to the file's end, and whether they start in it."""
+    """Runs of whole lines from the first that starts in a range to the file's end, and whether they start in it.
+
+    Reading begins one byte early, to see whether a line starts right at ``start``. If none starts before ``stop``,
+    the range has no lines.
+    """
     with _open(file) as stream:
         position, parts, is_begun = max(start - 1, 0), [], start == 0
         if is_begun and stream.read(len(_BYTE_ORDER_MARK)) == _BYTE_ORDER_MARK:
