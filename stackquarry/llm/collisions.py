@@ -41,24 +41,31 @@ def shared_entries(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entr
 
     ``entries_of`` indexes a batch of rows with ``id`` and ``text``, and gives about ``n_entries`` for all of them.
     No shared entry is missed. Some come twice, and since keys are shortened to their shard and 32 bits, about
-    one in 8,000 of the others comes too.
+    one in 8,000 of the others comes too. A row that a task holds many times is indexed once per batch.
     """
     n_shards = max(texts.sparkSession.sparkContext.defaultParallelism, n_entries // ENTRIES_PER_SHARD + 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in _in_loads(map(entries_of, portions(batches, _PORTION_BYTES))):
+        for entries in _in_loads(map(entries_of, portions(map(_without_copies, batches), _PORTION_BYTES))):
             keys = (entries.keys >> 32) % np.uint64(n_shards) << 32 | entries.keys & 0xFFFFFFFF
             witnesses, surplus = _set_surplus_aside(entries._replace(keys=keys.view(np.int64)))
             yield _packets(witnesses)
             yield _packets(surplus, route=-1 - int(scramble(surplus.ids).sum() >> 1))
 
-    # A task that is run again must route each entry as before, but rows arrive from a shuffle in any order.
-    if "Exchange" in texts._jdf.queryExecution().executedPlan().toString():
-        texts = texts.sortWithinPartitions("id")
-    packets = texts.mapInArrow(pack, "route bigint, shard bigint, keys binary, ids binary, tags binary")
+    # A task that is run again must route each entry as before, in whatever order its rows arrive.
+    ordered = texts.sortWithinPartitions("id", *texts.drop("id").columns)
+    packets = ordered.mapInArrow(pack, "route bigint, shard bigint, keys binary, ids binary, tags binary")
     return packets.groupBy("route").applyInArrow(_shared_on_route, "key bigint, id bigint, tag int")
 
 
+def _without_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of a sorted batch that differ from the one before."""
+    is_new = np.arange(len(batch)) == 0
+    for column in batch.columns:
+        is_new[1:] |= pc.not_equal(column[1:], column[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+    return batch if is_new.all() else batch.filter(is_new)
+
+
 def _in_loads(parts: Iterable[Entries]) -> Iterator[Entries]:
     return map(_concatenate, gathered(parts, lambda part: len(part.keys), ENTRIES_PER_SHARD * 5 // 4))
 

@@ -96,3 +96,16 @@ def test_every_candidate_pair_counts_and_no_other(spark):
         block_bytes=600,
     )
     assert groups_of(by_id(found, "component", "id")) == groups_of(smallest_reachable(range(400), links))
+
+
+def test_a_task_indexes_its_rows_in_one_order_and_its_copies_once(spark):
+    def tagged_by_place(batch: pa.RecordBatch) -> Entries:
+        ids = batch["id"].to_numpy()
+        return Entries(scramble(np.ones_like(ids)), ids, np.arange(len(ids), dtype=np.int32))
+
+    rows = [(number % 10, f"text {number % 10}") for number in range(300)]
+    for seed in range(2):
+        random.Random(seed).shuffle(rows)
+        texts = spark.createDataFrame(rows, "id bigint, text string").coalesce(1)
+        found = shared_entries(texts, tagged_by_place, len(rows)).select("id", "tag").collect()
+        assert sorted(map(tuple, found)) == [(number, number) for number in range(10)]
