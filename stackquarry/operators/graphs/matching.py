@@ -4,10 +4,16 @@ A partial match lists the *places* of a shape's first nodes. A node is *open* wh
 other places only matter because later nodes must avoid them. So among the matches with the same open places, a
 *representative* few are enough (Monien 1985), and their number depends only on the size of the shape. That is what
 keeps the combinations of a hub's neighbours from being listed.
+
+A cycle keeps two nodes open, so there the order of the edges matters too. It is chosen by how widely each kind of edge
+fans out: a triangle through a hub is matched along its rim and closed at the hub, not from spoke to spoke.
 """
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +27,7 @@ from stackquarry.runtime.workspace import store
 
 # An edge leads to a new node that has further edges, to a new node that has none, or to one that is placed.
 _INNER, _LEAF, _CLOSING = range(3)
+_KIND = ("anchor_type", "is_outward", "type")
 _STEP = pa.struct(
     {
         "anchor": pa.int32(),
@@ -35,6 +42,26 @@ _STEP = pa.struct(
 )
 
 
+class _Way(NamedTuple):
+    """An edge of a shape as seen from one of its ends."""
+
+    anchor: int
+    other: int
+    is_outward: bool
+
+    @property
+    def back(self) -> "_Way":
+        return _Way(self.other, self.anchor, not self.is_outward)
+
+
+class _Fan(NamedTuple):
+    """For one kind of edge, the most anchors and the most edges in any program, and the most edges at any anchor."""
+
+    n_anchors: int = 0
+    n_edges: int = 0
+    widest: int = 0
+
+
 def half_edges(edges: DataFrame) -> DataFrame:
     """Each edge as seen from both ends: the ``node`` and its ``anchor_type``, and the ``other`` and its ``type``."""
     columns = "program", "node", "anchor_type", "other", "type", "is_outward"
@@ -47,21 +74,21 @@ def held_across_cluster(halves: DataFrame, shapes: DataFrame, n_edges: int) -> D
     """Each ``program`` with the ``key`` of each shape that it holds. Shapes have ``types``, ``code`` and one size."""
 
     @F.arrow_udf(from_arrow_type(pa.list_(_STEP)))
-    def plan(types: pa.Array, codes: pa.Array) -> pa.Array:
+    def plan(types: pa.Array, codes: pa.Array, fans: pa.Array) -> pa.Array:
         read = map(Shape.read, types.to_pylist(), codes.to_pylist())
-        return pa.array([list(_steps(shape)) for shape in read], pa.list_(_STEP))
+        return pa.array(list(map(_cheapest_steps, read, fans.to_pylist())), pa.list_(_STEP))
 
-    kind, steps = ["anchor_type", "is_outward", "type"], plan("types", "code")
+    plans = store(_with_fans(shapes, halves).select("key", plan("types", "code", "fans").alias("steps")))
     # The other nodes can take at most as many places from a leaf as there are edges.
-    leaves = top_per_group(halves, ["program", "node", *kind], ["other"], n_edges + 1).drop("rank")
+    leaves = top_per_group(halves, ["program", "node", *_KIND], ["other"], n_edges + 1).drop("rank")
     ways = {_INNER: halves, _LEAF: leaves, _CLOSING: halves.withColumn("partner", F.col("other"))}
     offers = union_all(rows.withColumn("mode", F.lit(mode)) for mode, rows in ways.items())
-    offers, plans = store(offers.fillna("").hint("rebalance")), store(shapes.withColumn("steps", steps))
+    offers = store(offers.fillna("").hint("rebalance"))
 
     step, places, matches = F.col("step"), F.col("places"), None
     for number in range(n_edges):
         asking = plans.select("key", F.col("steps")[number].alias("step"))
-        wanted = {name: step[name] for name in (*kind, "mode")}
+        wanted = {name: step[name] for name in (*_KIND, "mode")}
         if number:
             asking, partner = skew_join(matches, asking, "key"), F.coalesce(F.get(places, step["partner"]), F.lit(""))
             wanted |= {"program": F.col("program"), "node": F.get(places, step["anchor"]), "partner": partner}
@@ -75,32 +102,59 @@ def held_across_cluster(halves: DataFrame, shapes: DataFrame, n_edges: int) -> D
     return extended.select("program", "key").distinct()
 
 
-def _steps(shape: Shape) -> Iterator[dict]:
-    """An order of the edges that closes cycles first and goes deep before it goes wide, so that few nodes are open."""
-    left = set(shape.edges)
-
-    def degree(node: int) -> int:
-        return sum(node in edge for edge in left)
+def _with_fans(shapes: DataFrame, halves: DataFrame) -> DataFrame:
+    """Add the ``fans`` of the kinds of edge between each shape's types. No program holds a shape that has none."""
+    anchors = halves.groupBy("program", "node", *_KIND).count()
+    programs = anchors.groupBy("program", *_KIND).agg(F.count("*"), F.sum("count"), F.max("count"))
+    kinds = programs.toDF("program", *_KIND, *_Fan._fields).groupBy(*_KIND)
+    kinds = kinds.agg(F.array(*map(F.max, _Fan._fields)).alias("fan"))
+    met = skew_join(shapes.withColumn("anchor_type", F.explode(F.array_distinct("types"))), kinds, "anchor_type")
+    own = met.where(F.array_contains("types", F.col("type"))).groupBy(*shapes.columns)
+    return own.agg(F.collect_list(F.struct(*_KIND, "fan")).alias("fans"))
+
+
+def _cheapest_steps(shape: Shape, kinds: list[dict]) -> list[dict]:
+    """Of the greedy orders from each first node, the one with the lowest estimate of listed matches."""
+    by_kind, fans = {tuple(kind[name] for name in _KIND): _Fan(*kind["fan"]) for kind in kinds}, {}
+    for outward in (_Way(*edge, True) for edge in shape.edges):
+        for way in outward, outward.back:
+            fans[way] = by_kind.get((shape.types[way.anchor], way.is_outward, shape.types[way.other]), _Fan())
+    orders = (list(_greedy_steps(shape, first, fans)) for first in range(len(shape.types)))
+    return [step for _, step in min(orders, key=lambda order: sum(n_listed for n_listed, _ in order))]
+
+
+def _greedy_steps(shape: Shape, first: int, fans: dict[_Way, _Fan]) -> Iterator[tuple[int, dict]]:
+    """Close a cycle if possible, or else take the edge that keeps the fewest matches. Tells what each step lists."""
+    left, degrees, placed = list(fans), Counter(way.anchor for way in fans), [first]
+    n_places = {node: min(fan.n_anchors for way, fan in fans.items() if way.anchor == node) for node in degrees}
+    n_kept = n_places[first]
+
+    def kept_and_listed(way: _Way) -> tuple[int, int]:
+        beside = math.prod(n_places[node] for node in placed if node != way.anchor and degrees[node])
+        growth = fans[way].widest if way.other not in placed and degrees[way.other] > 1 else 1
+        n_listed = min(n_kept * growth, beside * fans[way].n_edges)
+        still_open = (node for node in {*placed, way.other} if degrees[node] > (node in (way.anchor, way.other)))
+        return min(n_listed, math.prod(n_places[node] for node in still_open)), n_listed
 
-    placed = [min(range(len(shape.types)), key=degree)]
     while left:
-        ways = [(*edge[::turn], turn > 0) for edge in sorted(left) for turn in (1, -1) if edge[::turn][0] in placed]
-        anchor, other, is_outward = min(
-            ways, key=lambda way: (way[1] not in placed, -placed.index(way[0]), degree(way[1]))
-        )
-        left.remove((anchor, other) if is_outward else (other, anchor))
-        mode = _CLOSING if other in placed else _INNER if degree(other) else _LEAF
-        placed += [other] * (mode != _CLOSING)
-        yield {
-            "anchor": placed.index(anchor),
-            "anchor_type": shape.types[anchor],
-            "is_outward": is_outward,
-            "type": shape.types[other],
+        ways = (way for way in left if way.anchor in placed)
+        way = min(ways, key=lambda way: (way.other not in placed, kept_and_listed(way), -placed.index(way.anchor)))
+        n_kept, n_listed = kept_and_listed(way)
+        left = [remaining for remaining in left if remaining not in (way, way.back)]
+        degrees.subtract([way.anchor, way.other])
+        mode = _CLOSING if way.other in placed else _INNER if degrees[way.other] else _LEAF
+        placed += [way.other] * (mode != _CLOSING)
+        step = {
+            "anchor": placed.index(way.anchor),
+            "anchor_type": shape.types[way.anchor],
+            "is_outward": way.is_outward,
+            "type": shape.types[way.other],
             "mode": mode,
-            "partner": placed.index(other) if mode == _CLOSING else None,
-            "open": [position for position, node in enumerate(placed) if degree(node)],
+            "partner": placed.index(way.other) if mode == _CLOSING else None,
+            "open": [position for position, node in enumerate(placed) if degrees[node]],
             "n_unplaced": len(shape.types) - len(placed),
         }
+        yield n_listed, step
 
 
 def _representatives(matches: DataFrame) -> DataFrame:

@@ -145,3 +145,22 @@ def test_a_branching_motif_by_hand(spark, make_tables):
         ("bucket,function,role", "1>0,1>2", "AWS CDK", 3, 1.0),
         ("bucket,function,role", "1>0,1>2", "Pulumi", 2, 0.5),
     ]
+
+
+def test_cycles_through_hubs_are_matched_without_pairing_their_spokes(spark):
+    # Every app and every disk hangs on both hubs, so going from spoke to spoke would list 100 million pairs.
+    wiring = """stack(5,
+        'app' || id, 'app', 'disk' || id, 'disk',
+        'app' || id, 'app', 'key', 'key', 'app' || id, 'app', 'net', 'net',
+        'disk' || id, 'disk', 'key', 'key', 'disk' || id, 'disk', 'net', 'net'
+    ) as (source, source_type, target, target_type)"""
+    halves = half_edges(spark.range(10_000).selectExpr("'large' as program", wiring))
+    shapes = [
+        ("square over both hubs", ["app", "disk", "key", "net"], "0>2,0>3,1>2,1>3"),
+        ("triangle with a tail", ["app", "disk", "key", "net"], "0>1,0>2,1>2,1>3"),
+        ("two apps on one disk", ["app", "app", "disk", "net"], "0>2,0>3,1>2,1>3"),
+        ("hubs on each other", ["app", "disk", "key", "net"], "0>1,0>2,1>3,2>3"),
+    ]
+    shapes = spark.createDataFrame(shapes, "key string, types array<string>, code string")
+    held = held_across_cluster(halves, shapes, n_edges=4).collect()
+    assert sorted(row.key for row in held) == ["square over both hubs", "triangle with a tail"]
