@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stackquarry.functions.arrays import or_empty
 from stackquarry.functions.text import ASCII_SPACE
 from stackquarry.llm.batches import per_text
+from stackquarry.llm.buckets import split_buckets
 from stackquarry.llm.collisions import Entries, shared_entries
 from stackquarry.llm.linking import BLOCK_BYTES, verified_components
 from stackquarry.llm.tables import probably_among, settle
@@ -130,6 +131,7 @@ def _first_lines(documents: DataFrame, min_percent: int, banding: Banding, block
     # Should two lines share an id, only the one with the smaller check is compared, and the other stays.
     texts = texts.groupBy("id").agg(F.min(F.struct("check", "document", "number", "text")))
     texts = settle(texts.toDF("id", "first").select("id", "first.*"))
+    entries = settle(split_buckets(entries, texts, banding.hashed_sets, min_percent))
     probing, loners_among = entries.withColumn("probes", F.lit(True)), partial(_loners, banding, min_percent)
     components = verified_components(probing, texts, banding.shingles, min_percent, block_bytes, loners_among)
 

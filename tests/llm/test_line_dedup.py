@@ -1,11 +1,14 @@
 """Line deduplication against a comparison of all pairs of lines."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from stackquarry.llm import linking
+from stackquarry.llm.buckets import split_buckets
 from stackquarry.llm.line_dedup import Banding, deduplicate_lines
 from tests.llm.corpora import as_documents, by_id, edited, invent_words, jaccard_components
 
@@ -51,6 +54,49 @@ def test_lines_from_one_template_lose_no_link(spark, filling):
     assert 100 < len(set(firsts.values())) < 500
 
 
+def shingles_of(line: str) -> set[str]:
+    return {line[at : at + 5] for at in range(max(len(line) - 4, 1))}
+
+
+def test_lines_that_share_a_band_by_chance_are_sent_to_no_tile(spark, monkeypatch):
+    generator, in_tiles, n_sent = random.Random(3), linking._in_tiles, []
+    vocabulary = [generator.randbytes(4).hex() for _ in range(150)]
+    lines = [" ".join(generator.choices(vocabulary, k=60)) for _ in range(400)]
+
+    def counting(visits, *arguments):
+        n_sent.append(visits.count())
+        return in_tiles(visits, *arguments)
+
+    monkeypatch.setattr(linking, "_in_tiles", counting)
+    # With bands this short, a few lines collide as often as those of a large corpus do.
+    found = deduplicate_lines(as_documents(spark, [*lines, lines[0] + " more"]), banding=Banding(band_rows=2))
+    assert by_id(found, "n_removed") == {doc: int(doc == 400) for doc in range(401)}
+    assert sum(n_sent) <= 4
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_splitting_buckets_parts_no_similar_lines_and_joins_no_others(spark, percent):
+    generator, lines = random.Random(4), ["ababab", "abababab"]
+    for n_words in range(2, 120, 4):
+        words = invent_words(generator, n_words)
+        lines += [" ".join(words + invent_words(generator, generator.randint(0, n_words // 2))) for _ in range(8)]
+    entries = [(key, at) for at in range(len(lines)) for key in (at // 50, 10 + at % 3, 20 + (at % 7 > 0))]
+    found = split_buckets(
+        spark.createDataFrame(entries, "key bigint, id bigint"),
+        spark.createDataFrame(list(enumerate(lines)), "id bigint, text string"),
+        Banding().hashed_sets,
+        percent,
+        largest_split=100,
+    )
+    before, after = (
+        {(a, b) for (key, a), (other, b) in combinations(sorted(rows), 2) if key == other}
+        for rows in (entries, found.collect())
+    )
+    sets = list(map(shingles_of, lines))
+    similar = {(a, b) for a, b in before if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    assert set() < similar <= after < before
+
+
 def test_bands_find_pairs_just_above_the_threshold():
     generator, banding, lines = random.Random(1), Banding(), []
     while len(lines) < 4000:
