@@ -133,7 +133,9 @@ def _first_lines(documents: DataFrame, min_percent: int, banding: Banding, block
     texts = settle(texts.toDF("id", "first").select("id", "first.*"))
     entries = settle(split_buckets(entries, texts, banding.hashed_sets, min_percent))
     probing, loners_among = entries.withColumn("probes", F.lit(True)), partial(_loners, banding, min_percent)
-    components = verified_components(probing, texts, banding.shingles, min_percent, block_bytes, loners_among)
+    components = verified_components(
+        probing, texts, banding.shingles, min_percent, block_bytes, loners_among, banding.hashed_sets
+    )
 
     linked = components.join(texts, "id")
     linked = skew_join(linked, linked.groupBy("component").agg(first), "component")

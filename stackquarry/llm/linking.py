@@ -8,6 +8,9 @@ Two texts are candidates if they share a key that at least one of them probes. C
 2. A bucket is still open if it spans several components and its texts have not all met. Its texts are then
    compared block against block, except that the bucket's main component is never compared with itself.
 
+Where each text has only a few keys, the second pass can go by *families* instead: the open buckets of one main
+component. A text is then sent once per small family, and a large family is swept in much larger blocks.
+
 So every candidate pair is verified or known to be connected, and only links that join components become rows.
 """
 
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from stackquarry.llm.batches import gathered, portions
 from stackquarry.llm.overlaps import earlier_similar
+from stackquarry.llm.sweeps import sweep_tile
 from stackquarry.llm.tables import settle
 from stackquarry.llm.texts import Runs, as_sets, scramble
 from stackquarry.llm.union_find import connected_components
@@ -35,6 +39,10 @@ _ROWS_PER_BATCH = 10_000
 _SLOT_BITS = 18
 _FAILURES_PER_MEMBER = 4
 _BYTES_PER_STRAY = 128
+# A family is swept from this fraction of a block upwards, in blocks of this many times the usual size.
+_SWEEP_FACTOR = 8
+# The bits of a text's role in a family. Two texts need not meet if their roles have a bit in common.
+_IN_MAIN, _PROBES_NOTHING, _N_ROLES = 1, 2, 4
 
 
 class _Set(NamedTuple):
@@ -49,12 +57,14 @@ def verified_components(
     min_percent: int,
     block_bytes: int = BLOCK_BYTES,
     loners_among: Callable[[DataFrame], DataFrame] | None = None,
+    sets_of: Callable[[pa.Array], Runs] | None = None,
 ) -> DataFrame:
     """The ``component`` of each ``id`` that has a link: a candidate with a Jaccard index of ``min_percent`` or more.
 
     ``entries`` is a stored table of ``key``, ``id`` and ``probes``. ``texts`` has one ``text`` per ``id``,
     and ``shingles_of`` numbers the shingles of an array of them. If a bucket stays open with many texts,
     ``loners_among`` is asked for the ``id`` of texts of which no two are similar, and those need not meet each other.
+    With ``sets_of``, which gives the distinct shingle hashes of an array of texts, open buckets go by families.
     """
     buckets = entries.groupBy("key").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.bool_or("probes").alias("is_probed")
@@ -86,8 +96,15 @@ def verified_components(
     if loners_among and n_strays * _BYTES_PER_STRAY > block_bytes:
         waiting = skew_join(placed.select("id", _keys()), buckets, "key").select("id").distinct()
         placed = _set_apart(placed, loners_among(settle(members.select("id", "text").join(waiting, "id"))))
-    visits = _open_visits(placed, buckets, block_bytes)
-    return connected_components(links.union(verify(skew_join(visits, members, "id"))))
+    if sets_of is None:
+        visits = _open_visits(placed, buckets, block_bytes)
+        return connected_components(links.union(verify(skew_join(visits, members, "id"))))
+
+    small, large = _open_families(placed, buckets, members, block_bytes)
+    swept = large.groupBy("tile").applyInArrow(
+        lambda tile: sweep_tile(tile, shingles_of, sets_of, min_percent), "left bigint, right bigint"
+    )
+    return connected_components(links.union(verify(small)).union(settle(swept)))
 
 
 def count_links(
@@ -150,6 +167,32 @@ def _set_apart(members: DataFrame, loners: DataFrame) -> DataFrame:
     return settle(flag_matches(members, loners, "id", "is_loner").withColumns(changes))
 
 
+def _open_families(
+    placed: DataFrame, buckets: DataFrame, members: DataFrame, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The texts of the open buckets by ``tile``: one for each small family, and pairs of blocks for the large ones."""
+    entries = placed.select("id", "component", "size", (F.size("probed") == 0).alias("is_passive"), _keys())
+    entries = skew_join(entries, buckets.select("key", "main").hint("shuffle_hash"), "key")
+    in_main = (F.col("component") == F.col("main")).cast("int")
+    role = (_IN_MAIN * in_main + _PROBES_NOTHING * F.col("is_passive").cast("int")).alias("role")
+    visits = entries.select("main", "id", "component", "size", role).distinct()
+    texts = members.select("id", F.col("text").cast("binary"), "probed", "unprobed")
+    visits = settle(visits.hint("shuffle_hash").join(texts, "id"))
+
+    loads = (F.sum(F.when(F.col("role") == number, F.col("size")).otherwise(0)) for number in range(_N_ROLES))
+    counts = F.array(*(F.ceil(load / (_SWEEP_FACTOR * block_bytes)) for load in loads)).alias("blocks_by_role")
+    families = visits.groupBy("main").agg(counts, F.sum("size").alias("load"))
+    crowded = broadcast_if_small(families.where(F.col("load") * _SWEEP_FACTOR > block_bytes))
+    small = skew_join(visits, crowded, "main", "left_anti").withColumns({"tile": F.col("main"), "side": F.lit(0)})
+
+    large = skew_join(visits, crowded, "main").withColumn("n_blocks", F.col("blocks_by_role")[F.col("role")])
+    large = large.select("*", F.posexplode("blocks_by_role").alias("other_role", "n_others"))
+    large = large.where((F.col("role").bitwiseAND(F.col("other_role")) == 0) & (F.col("n_others") > 0))
+    large = large.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
+    tile = _tile_of(F.xxhash64("main", "role", _block_number()), F.xxhash64("main", "other_role", "other"))
+    return small, large.select(*tile, "id", "component", "text", "probed", "unprobed")
+
+
 def _open_visits(members: DataFrame, buckets: DataFrame, block_bytes: int) -> DataFrame:
     """The tiles that each ``id`` must visit to meet its remaining candidates in the open buckets."""
     # A large component gets blocks of its own, so that the few texts outside it are not strewn among them.

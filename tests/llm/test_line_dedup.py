@@ -97,6 +97,27 @@ def test_splitting_buckets_parts_no_similar_lines_and_joins_no_others(spark, per
     assert set() < similar <= after < before
 
 
+def test_a_large_family_near_the_threshold_loses_no_link_and_is_copied_a_few_times(spark):
+    generator, n_read = random.Random(5), spark.sparkContext.accumulator(0)
+    words = [generator.randbytes(3).hex() for _ in range(24)]
+    lines = sorted({" ".join(edited(generator, words, generator.randint(2, 5))) for _ in range(900)})
+
+    class Counting(Banding):
+        def shingles(self, lines):
+            n_read.add(len(lines))
+            return Banding.shingles(self, lines)
+
+        def hashed_sets(self, lines):
+            n_read.add(len(lines))
+            return Banding.hashed_sets(self, lines)
+
+    firsts = jaccard_components(dict(enumerate(map(shingles_of, lines))))
+    found = deduplicate_lines(as_documents(spark, lines), banding=Counting(n_bands=60, band_rows=4), block_bytes=4_000)
+    assert by_id(found, "n_removed") == {doc: int(first != doc) for doc, first in firsts.items()}
+    assert 100 < len(set(firsts.values())) < 800
+    assert n_read.value < 20 * len(lines)
+
+
 def test_bands_find_pairs_just_above_the_threshold():
     generator, banding, lines = random.Random(1), Banding(), []
     while len(lines) < 4000:
