@@ -19,6 +19,8 @@ from stackquarry.operators.joins import skew_join
 from stackquarry.runtime.sizing import broadcast_if_small
 
 LINKS_PER_TASK = 500_000
+# A task solves its batches one after another, so this sets its memory, unless a single program has more links.
+LINKS_PER_BATCH = 25_000
 
 
 class NumberedLinks(NamedTuple):
@@ -60,7 +62,8 @@ def solve_small_graphs(
     if n_large:
         programs = broadcast_if_small(sizes.where(is_large).select("program"))
         small, large = (skew_join(links, programs, "program", how) for how in ("left_anti", "left_semi"))
-    n_batches = max(links.sparkSession.sparkContext.defaultParallelism, (n_links or 0) // links_per_task)
+    n_batches = (n_links or 0) // min(links_per_task, LINKS_PER_BATCH) + 1
+    n_batches = max(links.sparkSession.sparkContext.defaultParallelism, n_batches)
     batches = small.withColumn("batch", F.pmod(F.xxhash64("program"), F.lit(n_batches))).groupBy("batch")
     return batches.applyInArrow(lambda batch: solve(batch.drop_columns("batch")), schema), large
 

@@ -3,9 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from stackquarry.functions.arrays import sorted_set
+from stackquarry.operators.graphs.batching import solve_small_graphs
 from stackquarry.operators.graphs.components import connected_components
 from stackquarry.operators.graphs.cycles import strong_components
 from stackquarry.operators.graphs.depth import longest_paths
@@ -172,3 +174,17 @@ def test_cycles_are_the_nodes_that_reach_each_other(spark, make_tables, links_pe
     found = strong_components(read_resources(spark, make_tables(program_resources=rows)), links_per_task)
     assert tuples(found) == sorted(expected, key=repr)
     assert {2, 30} <= {size for *_, size in expected}
+
+
+def test_batches_of_whole_programs_stay_small_however_many_links_there_are(spark):
+    n_links = 60_000 * spark.sparkContext.defaultParallelism
+    links = spark.range(n_links).selectExpr("string(id div 10) as program", "string(id) as source", "'' as target")
+    batches, large = solve_small_graphs(
+        links,
+        lambda batch: pa.table({"n_links": [len(batch)], "n_programs": [len(batch["program"].unique())]}),
+        "n_links bigint, n_programs bigint",
+        links_per_task=500_000,
+    )
+    sizes, n_programs = zip(*batches.collect(), strict=True)
+    assert (sum(sizes), sum(n_programs), large) == (n_links, n_links // 10, None)
+    assert max(sizes) < 30_000
