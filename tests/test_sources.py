@@ -17,6 +17,7 @@ from stackquarry.plans.corpus.analysis import analyze_programs
 from stackquarry.runtime.filesystem import arrow_uri
 from stackquarry.runtime.sizing import collect_bounded
 from stackquarry.runtime.workspace import fresh_folder, shared_folder
+from stackquarry.sources import file_tree
 from stackquarry.sources.csv_files import read_cells, read_csv, write_csv
 from stackquarry.sources.file_tree import list_tree, scan_sources, write_tree
 from stackquarry.sources.schemas import TABLES, ddl
@@ -150,6 +151,20 @@ def test_a_large_repository_is_listed_by_several_tasks(spark, tmp_path):
     assert tuples(list_tree(spark, str(tmp_path), entries_per_task=3)) == [(path,) for path in paths]
 
 
+def test_a_folder_is_written_by_one_task_unless_a_run_of_paths_ends_in_it(spark, tmp_path, monkeypatch):
+    n_visits, write_files = spark.sparkContext.accumulator(0), file_tree._write_files
+
+    def counting(location, batches):
+        for batch in batches:
+            n_visits.add(len({path.rpartition("/")[0] for path in batch["path"].to_pylist()}))
+            yield from write_files(location, [batch])
+
+    monkeypatch.setattr(file_tree, "_write_files", counting)
+    files = spark.range(800).selectExpr("concat(id % 100, '/src/', id) as path", "'x' as content")
+    assert write_tree(files, str(tmp_path / "root")) == 800
+    assert 100 <= n_visits.value < 100 + spark.sparkContext.defaultParallelism
+
+
 def test_a_stopped_run_leaves_the_previous_snapshot_current(spark, tmp_path):
     with publish(spark, str(tmp_path)) as first:
         write_report(spark.range(1), first)
