@@ -16,8 +16,9 @@ from stackquarry.operators.graphs.forest import components_of, spanning_forest
 from stackquarry.operators.itemsets import Support
 from stackquarry.operators.joins import skew_join
 from stackquarry.operators.neighbors.approximate import approximate_neighbors
+from stackquarry.operators.ranking import number_rows
 from stackquarry.runtime.sizing import collect_bounded
-from stackquarry.runtime.workspace import checkpoint
+from stackquarry.runtime.workspace import checkpoint, store
 
 N_LEVELS = 32
 MAX_COMPONENTS = 1_000_000
@@ -48,18 +49,28 @@ def cluster_by_density(vectors: DataFrame, min_size: Support, n_core: int = 5, n
     Distances are Euclidean between the vectors scaled to length 1. Equal vectors count once and share their result,
     so copies alone make no cluster. ``min_size`` says how many of the different vectors a cluster needs.
     """
-    originals = checkpoint(vectors.groupBy("vector").agg(F.min("id").alias("id")))
+    named = store(vectors.groupBy("vector").agg(F.min("id").alias("name")))
+    n_originals = named.count()
+    codes = _short_codes(named.select("name").distinct(), n_originals)
+    originals = store(named.join(codes, "name", "left").select("vector", "id"))
     distance = F.sqrt(F.greatest(2 - 2 * F.round("similarity", 9), F.lit(1e-12))).alias("distance")
-    near = checkpoint(approximate_neighbors(originals, n_neighbors).select("query", "neighbor", "rank", distance))
+    near = store(approximate_neighbors(originals, n_neighbors).select("query", "neighbor", "rank", distance))
     cores = near.where(F.col("rank") <= n_core).groupBy("query").agg(F.max("distance").alias("core_distance"))
     reach = skew_join(near.join(cores, "query"), cores.toDF("neighbor", "other_core"), "neighbor")
     lengths = reach.select("query", "neighbor", F.greatest("distance", "core_distance", "other_core"))
-    labels = cut_forest(spanning_forest(lengths.toDF("left", "right", "weight")), min_size.min_count(originals.count()))
+    labels = cut_forest(spanning_forest(lengths.toDF("left", "right", "weight")), min_size.min_count(n_originals))
+    labels = skew_join(labels.toDF("query", "id"), codes.toDF("cluster", "id"), "id").drop("id")
     results = originals.withColumnRenamed("id", "query").join(cores, "query", "left")
-    results = results.join(labels.withColumnRenamed("name", "query"), "query", "left")
+    results = results.join(labels, "query", "left")
     return skew_join(vectors, results, "vector").select("id", "cluster", "core_distance")
 
 
+def _short_codes(names: DataFrame, n_names: int) -> DataFrame:
+    """Each ``name`` with an ``id`` of a few letters that sorts alike, to stand for it in all its edges and levels."""
+    code = F.lpad(F.conv(F.col("id").cast("string"), 10, 36), len(np.base_repr(n_names, 36)), "0")
+    return store(number_rows(names, ["name"], "id").select("name", code.alias("id")))
+
+
 def cut_forest(forest: DataFrame, min_size: int) -> DataFrame:
     """The ``cluster`` of each ``name`` that is in one, from a spanning forest with positive weights."""
     forest = checkpoint(forest)

@@ -63,7 +63,8 @@ def _neighbor_graph(points: DataFrame, k: int, recall: float, rows_per_cell: int
         return placed.sortWithinPartitions(*order).mapInArrow(partial(_search_cells, k, rows_per_cell), _MATCHES)
 
     def best_of(found: DataFrame) -> DataFrame:
-        pairs = found.groupBy("query", "neighbor").agg(F.max("similarity").alias("similarity"))
+        # A query has at most k matches per layout, and one shuffle by it serves both to merge and to rank them.
+        pairs = found.repartition("query").groupBy("query", "neighbor").agg(F.max("similarity").alias("similarity"))
         return checkpoint(rank_matches(pairs, k))
 
     first_matches = search(points.withColumn("hurdle", F.lit(-math.inf)), range(n_layouts))

@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from stackquarry.operators.graphs.forest import spanning_forest
+from stackquarry.operators.itemsets import Support
+from stackquarry.operators.learning import hierarchy
 from stackquarry.plans.models.grouping import density_clusters
 from tests.awkward_tables import UNUSABLE_VECTORS
 from tests.tables import tuples
@@ -45,3 +47,21 @@ def test_a_ring_around_a_blob_and_a_thin_line_are_told_from_noise(spark, make_ta
     sorted_into = Counter((row.program.split("/")[0], row.cluster and row.cluster.split("/")[0]) for row in found)
     assert sorted_into == {(name, name if name in plane else None): len(points) for name, points in shapes.items()}
     assert len({row.cluster for row in found}) == 4
+
+
+def test_long_ids_stay_out_of_the_edges_and_still_name_the_clusters(spark, monkeypatch):
+    ends = set()
+
+    def watched(edges):
+        ends.update(name for edge in tuples(edges, "left", "right") for name in edge)
+        return spanning_forest(edges)
+
+    monkeypatch.setattr(hierarchy, "spanning_forest", watched)
+    points = np.random.default_rng(1).normal(np.eye(3)[np.arange(120) % 2], 0.02).tolist()
+    rows = [(f"{'deep/' * 40}{number}", point) for number, point in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "id string, vector array<float>")
+    members = tuples(hierarchy.cluster_by_density(vectors, Support(30, 10)), "id", "cluster")
+    clusters = {cluster for _, cluster in members} - {None}
+    assert len(members) == len(ends) == 120 and len(clusters) == 2
+    assert all(cluster == min(name for name, own in members if own == cluster) for cluster in clusters)
+    assert max(map(len, ends)) == 2
