pattern_significance: add up matches where they arise

Symptom: The query shuffled 398 MB to read 16 MB of tables.
Evidence: Three million rows of pattern and repository crossed three shuffles of 110 to 120 MB each: to be summed, to meet the repository sizes and to meet the pattern rates.
Fix: Deal the baskets by repository before they meet the patterns, over as many tasks as the matches need, with large repositories cut into slices. Patterns and rates come to those rows by broadcast, but only up to 100,000 rows.
Effect: at 1 GB of input CPU 835 -> 854 s, shuffle 3.63 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.72 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 570 -> 109 MB; at 6 GB of input CPU 3962 -> 2894 s, shuffle 16.44 -> 1.90 GB, spill 2.29 -> 0.00 GB, read 3.60 -> 4.41 GB, longest task 55 -> 25 s, peak JVM execution memory of a task 839 -> 252 MB; with hot keys, at 1 GB of input CPU 570 -> 605 s, shuffle 0.77 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.59 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 109 MB.

@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 
 from stackquarry.functions.arrays import bind
 from stackquarry.operators.itemsets import DEFAULT_SUPPORT, Support, baskets_holding, mine_itemsets
-from stackquarry.operators.joins import skew_join
+from stackquarry.operators.joins import skew_join, union_all
 from stackquarry.operators.ranking import total_before
-from stackquarry.runtime.workspace import checkpoint
+from stackquarry.runtime.sizing import broadcast_if_small
+from stackquarry.runtime.workspace import checkpoint, store
 
 # Standard errors below this are rounding noise, and so are the digits of smaller probabilities.
 NEGLIGIBLE = 1e-9
+# A task adds up about this many matches of a basket and a pattern, so this sets its memory.
+MATCHES_PER_TASK = 75_000
+KINDS_PER_SLICE = 500
 _POISSON_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(n) for n in range(13)))
 _P_VALUE_RANGES = 4_096
 
 
 class Comparison(NamedTuple):
-    """The frequent ``patterns``, and as ``kinds`` each ``cluster``'s ``n_with`` and ``n_without`` equal baskets."""
+    """The frequent ``patterns``, and as ``kinds`` each ``cluster``'s ``n_with`` and ``n_without`` equal baskets.
+
+    Each pattern comes with the ``n`` baskets that hold it.
+    """
 
     patterns: DataFrame
     kinds: DataFrame
@@ -34,7 +41,7 @@ class Comparison(NamedTuple):
         """Compare the baskets with and without ``flag``."""
         baskets = checkpoint(baskets.select("items", flag, F.col(cluster).alias("cluster")))
         counts = F.count_if(flag).alias("n_with"), F.count_if(~F.col(flag)).alias("n_without")
-        patterns = mine_itemsets(baskets, support).select("pattern")
+        patterns = mine_itemsets(baskets, support).select("pattern", "n")
         return cls(checkpoint(patterns), checkpoint(baskets.groupBy("cluster", "items").agg(*counts)))
 
 
@@ -46,19 +53,21 @@ def _difference(size_with: Column, size_without: Column) -> Column:
     return (F.try_divide("n_with", size_with) - F.try_divide("n_without", size_without)).alias("difference")
 
 
-def clustered_differences(comparison: Comparison) -> DataFrame:
+def clustered_differences(comparison: Comparison, kinds_per_slice: int = KINDS_PER_SLICE) -> DataFrame:
     """Each ``pattern``'s ``difference`` in support, its ``std_error``, and the ``n_clusters`` that hold it.
 
     Both figures are null if a group is empty. The clusters that lack a pattern count too, but they are never
     visited for it: their residuals follow from the squares and products of all clusters' sizes.
+
+    A cluster of over ``kinds_per_slice`` different baskets is shared between tasks, with the same result.
     """
-    sizes = checkpoint(comparison.kinds.groupBy("cluster").agg(*_sums("size")))
+    n_slices = F.ceil(F.count("*") / kinds_per_slice).alias("n_slices")
+    sizes = checkpoint(comparison.kinds.groupBy("cluster").agg(*_sums("size"), n_slices))
     first, second = (F.col(f"size_{group}").cast("decimal(18, 0)") for group in ("with", "without"))
     moments = F.sum(first * first), F.sum(first * second), F.sum(second * second)
     n_with, n_without, *totals = map(F.lit, sizes.agg(F.sum("size_with"), F.sum("size_without"), *moments).first())
 
-    held = baskets_holding(comparison.kinds, comparison.patterns).groupBy("pattern", "cluster").agg(*_sums("n"))
-    held = checkpoint(skew_join(held, sizes, "cluster"))
+    held = store(_held_by_cluster(comparison, sizes))
     # What a basket of either group subtracts from its cluster's residual, or adds to it, by lacking the pattern.
     lack = F.try_divide("n_with", n_with**2).alias("down"), F.try_divide("n_without", n_without**2).alias("up")
     rates = held.groupBy("pattern").agg(*_sums("n")).select("pattern", _difference(n_with, n_without), *lack)
@@ -69,11 +78,28 @@ def clustered_differences(comparison: Comparison) -> DataFrame:
     of_first, mixed, of_second = ((total - moment).cast("double") for total, moment in zip(totals, moments))
     completed = (down * of_first - up * mixed) ** 2 + up**2 * F.greatest(of_first * of_second - mixed**2, F.lit(0.0))
     of_others = F.coalesce(F.try_divide(completed, of_first), up**2 * of_second)
-    patterns = skew_join(held, rates, "pattern").groupBy("pattern", "difference", "down", "up")
+    patterns = skew_join(held, broadcast_if_small(rates), "pattern").groupBy("pattern", "difference", "down", "up")
     std_error = F.sqrt(F.sum(residual**2) + of_others).alias("std_error")
     return patterns.agg(F.count("*").alias("n_clusters"), std_error).drop("down", "up")
 
 
+def _held_by_cluster(comparison: Comparison, sizes: DataFrame) -> DataFrame:
+    """For each ``pattern`` and cluster that has it, the ``n_with`` and ``n_without`` holders and the cluster's sizes.
+
+    Matches far outnumber baskets, so the baskets are dealt by cluster and their matches are added up where they arise.
+    A cluster of several slices is matched in as many tasks, and only their sums are shuffled.
+    """
+    n_matches = comparison.patterns.agg(F.sum("n")).first()[0] or 0
+    n_tasks = max(sizes.sparkSession.sparkContext.defaultParallelism, n_matches // MATCHES_PER_TASK + 1)
+    patterns = broadcast_if_small(comparison.patterns.select("pattern"))
+    kinds, is_whole = checkpoint(skew_join(comparison.kinds, sizes, "cluster")), F.col("n_slices") == 1
+    whole = kinds.where(is_whole).repartition(n_tasks, "cluster")
+    sliced = kinds.where(~is_whole).repartition(n_tasks, "cluster", F.pmod(F.xxhash64("items"), "n_slices"))
+    keys = "pattern", "cluster", "size_with", "size_without"
+    held = (baskets_holding(part, patterns).groupBy(*keys).agg(*_sums("n")) for part in (whole, sliced))
+    return union_all(held).drop("cluster")
+
+
 def bootstrap_differences(comparison: Comparison, n_draws: int = 200, level: float = 0.95, seed: int = 0) -> DataFrame:
     """Each ``pattern``'s ``difference`` in support, with its ``std_error`` and the ``low`` and ``high`` percentile.
 

@@ -1,11 +1,15 @@
 """Properties of physical plans that decide whether a job holds up on a large cluster."""
 
 import re
+from collections.abc import Callable
+from types import ModuleType
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackquarry.operators import significance
 from stackquarry.operators.joins import skew_join
 from stackquarry.operators.ranking import top_per_group
 from stackquarry.operators.reshaping import crosstab_density
@@ -13,7 +17,7 @@ from stackquarry.plans.catalog import exploration
 from stackquarry.plans.corpus.analysis import assign_files_to_programs
 from stackquarry.plans.corpus.source_code import approx_size_quantiles
 from stackquarry.runtime.sizing import broadcast_if_small
-from stackquarry.runtime.workspace import keep_summary
+from stackquarry.runtime.workspace import checkpoint, keep_summary, store
 
 
 @pytest.fixture
@@ -25,6 +29,25 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffles_of(plan_of, monkeypatch):
+    """Runs a job, and gives the columns of each shuffle behind its result and the tables that a module keeps for it."""
+
+    def run(module: ModuleType, job: Callable[[], DataFrame]) -> list[set[str]]:
+        keepers, shuffles = {keep.__name__: Mock(wraps=keep) for keep in (checkpoint, store)}, []
+        for name, keep in keepers.items():
+            monkeypatch.setattr(module, name, keep, raising=False)
+        for rows in job(), *(call.args[0] for keep in keepers.values() for call in keep.call_args_list):
+            rows.collect()
+            plan = plan_of(rows)
+            as_run = plan.partition("== Initial Plan ==")[0]
+            exchanges = re.findall(r"(\(\d+\)) Exchange\nInput.*?: (.*)", plan)
+            shuffles += [set(re.findall(r"(\w+)#", columns)) for number, columns in exchanges if number in as_run]
+        return shuffles
+
+    return run
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -48,6 +71,18 @@ def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, plan_of, n_rows, is_b
     assert ("BroadcastHashJoin" in plan_of(joined), joined.count()) == (is_broadcast, n_rows)
 
 
+def test_the_matches_of_small_clusters_are_never_shuffled(spark, shuffles_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    items = "array('a' || id % 2, 'b' || id % 3, 'c' || id % 5) AS items"
+    baskets = session.range(300).selectExpr("id div 4 AS repository", "id % 7 = 0 AS tested", items)
+    comparison = significance.Comparison.of(baskets, "tested", "repository")
+    shuffles = shuffles_of(significance, lambda: significance.clustered_differences(comparison))
+    of_patterns = [columns for columns in shuffles if "pattern" in columns]
+    assert of_patterns
+    assert not any(columns & {"cluster", "size_with", "items"} for columns in of_patterns)
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, plan_of):
     top = top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3)
     assert "row_number(), 3, Partial" in plan_of(top)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -38,6 +39,34 @@ def test_one_gallery_proves_nothing_but_a_planted_difference_holds(baskets):
     assert all(resampled[item].std_error == pytest.approx(sandwich[item].std_error, rel=0.25) for item in sandwich)
 
 
+@pytest.mark.parametrize("limits", [{}, {"kinds_per_slice": 3}])
+def test_standard_errors_follow_their_definition_on_odd_baskets(spark, limits):
+    draw, types = random.Random(2), ["alarm", "bucket", "queue", "role"]
+    repositories = [0] * 60 + [None] * 9 + draw.choices(range(1, 80), k=200)
+    flags = draw.choices([True, False, None], [4, 8, 1], k=len(repositories))
+    rows = [(*case, sorted(draw.sample(types, draw.randrange(5)))) for case in zip(repositories, flags)]
+    rows += rows[::5]
+    comparison = significance.Comparison.of(spark.createDataFrame(rows, BASKETS), "tested", "repository")
+    found, sizes = significance.clustered_differences(comparison, **limits).collect(), Counter(row[1] for row in rows)
+    assert len(found) == 2 ** len(types) - 1
+    for row in found:
+        # A basket without a repository adds to the size of its group, but holds nothing.
+        cases = [(owner, flag, owner is not None and {*row.pattern} <= {*items}) for owner, flag, items in rows]
+        supports = {group: sum(holds for _, flag, holds in cases if flag == group) / sizes[group] for group in sizes}
+        residuals = Counter()
+        for owner, flag, holds in cases:
+            residuals[owner] += {True: 1, False: -1, None: 0}[flag] * (holds - supports[flag]) / sizes[flag]
+        assert row.n_clusters == len({owner for owner, _, holds in cases if holds})
+        assert row.difference == pytest.approx(supports[True] - supports[False])
+        assert row.std_error == pytest.approx(math.hypot(*residuals.values()))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, True, ["role"]), (2, False, [])]])
+def test_no_frequent_patterns_give_no_differences(spark, rows):
+    comparison = significance.Comparison.of(spark.createDataFrame(rows, BASKETS), "tested", "repository")
+    assert significance.clustered_differences(comparison).collect() == []
+
+
 def test_q_values_follow_their_definition(spark):
     draw = random.Random(1)
     scores = [round(draw.gauss(0, 2.5), 1) for _ in range(400)] + [40.0]
