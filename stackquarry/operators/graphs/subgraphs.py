frequent_subgraphs: shuffle each program's edges once

Symptom: The query shuffled 159 MB to read 11 MB of tables.
Evidence: The miner moved the edges four times: 13 and 19 MB to join their groups and count single edges, then 26 and 37 MB to join the groups again and gather each graph with its edge hashes.
Fix: Gather the edges by program once and join the groups on that partitioning. Single edges and their hashes now come from the distinct graphs. Oversized programs are set aside first, so none is gathered into one row.
Effect: at 1 GB of input CPU 1463 -> 1426 s, shuffle 1.58 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 6211 -> 5435 s, shuffle 9.41 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 105 -> 92 s, peak JVM execution memory of a task 755 -> 336 MB; with hot keys, at 1 GB of input CPU 1344 -> 1250 s, shuffle 1.62 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 203 -> 168 MB.

@@ -19,7 +19,7 @@ from stackquarry.operators.graphs.matching import half_edges, held_across_cluste
 from stackquarry.operators.graphs.shapes import Host, Shape, larger_shapes, smaller_shapes
 from stackquarry.operators.itemsets import DEFAULT_SUPPORT, Support
 from stackquarry.operators.joins import skew_join, union_all
-from stackquarry.runtime.sizing import in_blocks
+from stackquarry.runtime.sizing import broadcast_if_small, in_blocks
 from stackquarry.runtime.workspace import checkpoint, store
 
 EDGES_PER_ROW = 10_000
@@ -45,18 +45,27 @@ def mine_subgraphs(
     """
     edges = checkpoint(edges.select("program", "source", "target", "source_type", "target_type"))
     is_large = (F.col("count") > edges_per_row).alias("is_large")
-    programs = checkpoint(edges.groupBy("program").count().join(groups, "program").select("program", "group", is_large))
-    n_programs, n_large = programs.agg(F.count("*"), F.count_if("is_large")).first()
-    edges = skew_join(edges, programs, "program")
-    graphs = _as_rows(edges.where(~F.col("is_large")))
-    large = half_edges(edges.where(F.col("is_large"))) if n_large else None
+    sizes = edges.groupBy("program").count().join(groups.withColumn("is_counted", F.lit(True)), "program", "left")
+    sizes = checkpoint(sizes.select("program", "group", "is_counted", is_large))
+    n_programs, n_large = sizes.agg(F.count_if("is_counted"), F.count_if("is_large")).first()
+    programs = sizes.where("is_counted").select("program", "group")
+    small, large, single_edges = edges, None, []
+    if n_large:
+        oversized = broadcast_if_small(sizes.where("is_large"))
+        small = skew_join(edges, oversized, "program", "left_anti")
+        of_large = skew_join(edges, oversized, "program").where("is_counted")
+        large, shape = half_edges(of_large), _shape_of_edge(F.col("source_type"), F.col("target_type"))
+        single_edges.append(of_large.groupBy(shape, "group").agg(F.count_distinct("program").alias("n")))
+    graphs = checkpoint(_as_rows(small, programs))
+    single_edges.append(graphs.select(F.explode("shapes").alias("shape"), "group", "n"))
+    graphs = graphs.withColumn("held", F.transform("shapes", _key_of)).drop("shapes")
 
     def frequent(counts: DataFrame) -> DataFrame:
         by_group = F.collect_list(F.struct("group", "n")).alias("counts")
         shapes = counts.groupBy("shape").agg(by_group, F.sum("n").alias("n"))
         return store(shapes.where(F.col("n") >= support.min_count(n_programs)).drop("n"))
 
-    levels = [frequent(edges.groupBy(_shape_of_edge(), "group").agg(F.count_distinct("program").alias("n")))]
+    levels = [frequent(union_all(single_edges).groupBy("shape", "group").agg(F.sum("n").alias("n")))]
     while True:
         candidates = _candidates(levels[-1], levels[0])
         blocks = in_blocks(candidates, "key", candidates_per_pass)
@@ -74,9 +83,9 @@ def mine_subgraphs(
     return counts.select("types", "code", "group", "n", (F.col("n") / F.col("count")).alias("support"))
 
 
-def _shape_of_edge() -> Column:
-    code = F.when(F.col("source_type") <= F.col("target_type"), "0>1").otherwise("1>0")
-    types = F.sort_array(F.array("source_type", "target_type"))
+def _shape_of_edge(source_type: Column, target_type: Column) -> Column:
+    code = F.when(source_type <= target_type, "0>1").otherwise("1>0")
+    types = F.sort_array(F.array(source_type, target_type))
     return F.struct(types.alias("types"), code.alias("code")).alias("shape")
 
 
@@ -85,17 +94,23 @@ def _key_of(shape: Column) -> Column:
     return F.unhex(F.md5(F.to_json(shape)))
 
 
-def _as_rows(edges: DataFrame) -> DataFrame:
-    """One row for the ``n`` programs of a group whose numbered graphs are equal, with the single edges ``held``."""
+def _as_rows(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row for the ``n`` programs of a group whose numbered graphs are equal, with the ``shapes`` of single edges.
+
+    Edges are shuffled once, and the join uses that same partitioning. What follows from a graph is added last.
+    """
     ends = [F.struct(F.col(f"{end}_type").alias("type"), F.col(end).alias("name")) for end in ("source", "target")]
-    programs = edges.groupBy("program", "group").agg(
-        F.sort_array(F.collect_list(F.array(*ends))).alias("edges"),
-        F.sort_array(F.collect_set(_key_of(_shape_of_edge()))).alias("held"),
-    )
+    programs = edges.groupBy("program").agg(F.sort_array(F.collect_list(F.array(*ends))).alias("edges"))
     programs = programs.withColumn("nodes", F.sort_array(F.array_distinct(F.flatten("edges"))))
     numbered = F.transform(F.flatten("edges"), lambda node: F.array_position("nodes", node).cast("int") - 1)
-    graphs = programs.groupBy("group", F.col("nodes.type").alias("types"), numbered.alias("ends"), "held")
-    return graphs.agg(F.count("*").alias("n"))
+    programs = programs.select("program", F.col("nodes.type").alias("types"), numbered.alias("ends"))
+    graphs = programs.join(groups.distinct(), "program").groupBy("group", "types", "ends").agg(F.count("*").alias("n"))
+
+    def shape_at(start: Column) -> Column:
+        return _shape_of_edge(*(F.get("types", F.get("ends", position)) for position in (start, start + 1)))
+
+    starts = F.sequence(F.lit(0), F.size("ends") - 2, F.lit(2))
+    return graphs.withColumn("shapes", F.array_distinct(F.transform(starts, shape_at)))
 
 
 def _candidates(shapes: DataFrame, single_edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackquarry.operators import significance
+from stackquarry.operators.graphs import subgraphs
 from stackquarry.operators.joins import skew_join
 from stackquarry.operators.ranking import top_per_group
 from stackquarry.operators.reshaping import crosstab_density
@@ -83,6 +84,16 @@ def test_the_matches_of_small_clusters_are_never_shuffled(spark, shuffles_of):
     assert not any(columns & {"cluster", "size_with", "items"} for columns in of_patterns)
 
 
+def test_the_edges_of_small_programs_are_shuffled_only_as_whole_graphs(spark, shuffles_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    groups = session.range(20).selectExpr("'p' || id AS program", "'cdk' AS group")
+    wiring = "stack(1, 'worker', 'access', 'function', 'role') AS (source, target, source_type, target_type)"
+    shuffles = shuffles_of(subgraphs, lambda: subgraphs.mine_subgraphs(groups.selectExpr("program", wiring), groups))
+    assert not any(columns & {"source", "source_type"} for columns in shuffles)
+    assert [columns for columns in shuffles if "ends" in columns] == [{"group", "types", "ends", "count"}]
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, plan_of):
     top = top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3)
     assert "row_number(), 3, Partial" in plan_of(top)

@@ -84,6 +84,20 @@ def test_mined_shapes_equal_full_enumeration(spark, n_nodes, limits):
     assert tuples(found) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("limits", [{}, {"edges_per_row": 2}])
+def test_programs_with_a_null_repeated_or_missing_group(spark, limits):
+    chain = [("x", "y", "a", "b"), ("y", "z", "b", "c")]
+    longer = [*chain, ("z", "w", "c", "d")]
+    programs = {"plain": chain, "repeated": chain, "null group": longer, "no group": longer, None: longer}
+    edges = spark.createDataFrame([(name, *edge) for name, graph in programs.items() for edge in graph], EDGES)
+    listed = [("plain", "g"), ("repeated", "g"), ("repeated", "g"), ("null group", None), (None, "g"), ("empty", "g")]
+    groups = spark.createDataFrame(listed, "program string, group string")
+    shapes = [(["a", "b"], "0>1"), (["b", "c"], "0>1"), (["a", "b", "c"], "0>1,1>2")]
+    # The null group makes the shapes frequent but has no rows, and a repeat adds only to the size of its group.
+    expected = [(*shape, "g", 2, 2 / 3) for shape in shapes]
+    assert tuples(mine_subgraphs(edges, groups, Support(2, 3), **limits)) == sorted(expected, key=repr)
+
+
 def test_the_supplied_motifs_equal_growing_every_set_of_edges(spark, sample_dir):
     statement = """SELECT min(tool) AS tool, list([source, source_type, target, target_type]) AS edges FROM (
         WITH nodes AS (SELECT *, min(solution) OVER (PARTITION BY program) AS tool
