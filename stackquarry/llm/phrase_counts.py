@@ -3,7 +3,8 @@
 Frequent words are replaced by their ranks, and every position becomes a *window*: the rank of what starts there,
 followed by the ranks of the next words. The first two ranks of each window are counted as a cell of a tiled
 matrix. Frequent pairs are then ranked in turn and take the place of their two ranks, other windows end there, and
-the same step counts the phrases that are one word longer.
+the same step counts the phrases that are one word longer. No phrase is commoner than any two neighbours in it, so a
+window also ends wherever two of its later words are known not to be a frequent pair.
 
 Only a fixed number of the commonest words and pairs is sent to the tasks. Those are all the hot keys, so the others
 can be looked up by an even shuffle, which a Bloom filter spares most windows of pairs that are not frequent.
@@ -100,7 +101,7 @@ def count_phrases(
         levels.append(settle(spelled.select("id", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n")))
         if windows.width == 2:
             break
-        windows = _advance(windows, matrix, ranked, n_occurrences, tiling)
+        windows = _advance(windows, matrix, ranked, n_occurrences, tiling, of_words=windows.width == max_words)
     return PhraseCounts(union_all(levels).drop("id"), counts.groupBy(lang).agg(F.sum("n").alias("n")))
 
 
@@ -204,20 +205,33 @@ def _frequent_pairs(windows: _Windows, matrix: PairMatrix, min_count: int, tilin
     return shards.applyInArrow(merge, "address bigint, left bigint, right bigint, n bigint")
 
 
-def _advance(windows: _Windows, matrix: PairMatrix, pairs: _Ranked, n_occurrences: int, tiling: Tiling) -> _Windows:
-    """Replace the first two ranks of each window by that of their pair, if it is frequent and a word follows."""
+def _advance(
+    windows: _Windows, matrix: PairMatrix, pairs: _Ranked, n_occurrences: int, tiling: Tiling, of_words: bool
+) -> _Windows:
+    """Replace the first two ranks of each window by that of their pair, if it is frequent and a word follows.
+
+    Pairs ``of_words`` also tell how far into each window a frequent phrase can reach.
+    """
     read, width, n_shards = windows.read, windows.width - 1, windows.at_most // tiling.load + 1
     is_cached = F.col("id") < tiling.n_cached_pairs
     cached = pairs.table.where(is_cached).select("address", "id").toArrow().sort_by("address")
     commonest = pairs.table.sparkSession.sparkContext.broadcast([column.to_numpy() for column in cached.columns])
     sieve = pairs.table.sparkSession.sparkContext.broadcast(_sieve_of(pairs))
 
+    def may_be_frequent(rows: np.ndarray, start: int) -> np.ndarray:
+        slots, bits = _sieve_bits(matrix.addresses(rows[:, start], rows[:, start + 1]), len(sieve.value))
+        return sieve.value.take(slots) & bits == bits
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in read(batches):
             rows = rows[rows[:, 2] != _NO_WORD]
+            rows = rows[may_be_frequent(rows, 0)]
+            if of_words:
+                rows = rows[may_be_frequent(rows, 1)]
+                for start in range(2, width):
+                    rows[~may_be_frequent(rows, start), start + 1 :] = _NO_WORD
             rows[:, 1] = matrix.addresses(rows[:, 0], rows[:, 1])
-            slots, bits = _sieve_bits(rows[:, 1], len(sieve.value))
-            found, missed = _look_up(rows[sieve.value.take(slots) & bits == bits, 1:], *commonest.value)
+            found, missed = _look_up(rows[:, 1:], *commonest.value)
             yield from (_stored(found), pack(missed, n_shards))
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,12 @@ import random
 import re
 import string
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from stackquarry.llm import phrase_counts
 from stackquarry.llm.collocations import mine_collocations, score_collocations
 from stackquarry.llm.pair_tiles import PairMatrix, pack, tally, unpack
 from stackquarry.llm.phrase_counts import PhraseCounts, Tiling, count_phrases
@@ -87,6 +89,24 @@ def test_phrases_of_other_lengths(spark, rows, max_words):
     assert tuples(counts.phrases) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(n_cached_words=9, n_cached_pairs=1)])
+def test_windows_end_where_two_words_are_no_frequent_pair(spark, monkeypatch, tiling):
+    # Every word is frequent, but each numbered one follows "b" and "c" too rarely.
+    rows = [(None, f"a b w{number}. a b c w{number}. w{number}") for number in range(200)] * 2
+    rows += [("en", None), ("en", "")]
+    counter = Mock(wraps=phrase_counts._frequent_pairs)
+    monkeypatch.setattr(phrase_counts, "_frequent_pairs", counter)
+    counts = count_phrases(spark.createDataFrame(rows, "lang string, text string"), 5, tiling=tiling)
+    expected = [(lang, " ".join(words), n) for (lang, words), n in plain_counts(rows).items() if n >= 5]
+    assert tuples(counts.phrases) == sorted(expected, key=repr)
+
+    levels = (call.args[0] for call in counter.call_args_list[1:])
+    of_three, of_four = (sum(map(len, windows.read(windows.table.toArrow().to_batches()))) for windows in levels)
+    # Beside the 400 windows of "a b c", the Bloom filter may let a few others through.
+    assert 400 <= of_three < 440
+    assert of_four < 40
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     a, left, right = 2**62 + 1, 2**63 - 1, 2**62 + 7
     rows = [("en", "x y", a), ("en", "x", left), ("en", "y", right)]
